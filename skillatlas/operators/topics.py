@@ -1,0 +1,135 @@
+"""Putting the curators' topics to use: filing new skills, and naming fitted clusters."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skillatlas.clustering.scaling import Z_COLUMNS, standardize
+from skillatlas.functions.fields import name_terms
+from skillatlas.plans.joins import attach
+from skillatlas.plans.lineage import materialize
+from skillatlas.plans.ranking import joined_in_order, top_per_group
+
+# A word's first and last letters survive most typos. They vote with a fraction of its weight.
+_STEM_LENGTH = 5
+_STEM_WEIGHT = 0.2
+
+# What a cluster is called whose mean z-score lies farthest above or below 0 in each metric.
+_TRAITS = {
+    "z_count": ("Widely Held", "Niche"),
+    "z_proficiency": ("Expert", "Entry-Level"),
+    "z_experience": ("Veteran", "Emerging"),
+}
+
+
+def classify_skills(skills: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predict each skill's topic from its name, and flag filings that the prediction contradicts.
+
+    Each word votes for topics in the proportion in which it occurs in labelled names. The model is
+    only counts, so a labelled skill is left out of it exactly by subtracting its own. A name with
+    no known word gets the most common topic.
+    """
+    labels = materialize(labels.select("skill", F.col("cluster_id").alias("catalog_group")))
+    named = materialize(skills.select("skill").distinct().join(labels, "skill", "left"))
+    evidence = (
+        labels.select(F.col("catalog_group").alias("topic"), _clues())
+        .groupBy("clue", "topic")
+        .agg(F.count("*").alias("names"))
+        .withColumn("all_names", F.sum("names").over(Window.partitionBy("clue")))
+    )
+    others = F.col("names") - F.col("topic").eqNullSafe(F.col("catalog_group")).cast("int")
+    all_others = F.col("all_names") - F.isnotnull("catalog_group").cast("int")
+    # Whole numbers add up the same in any order, so reruns agree.
+    vote = F.floor(1e9 * F.col("weight") * others / (all_others + 1))
+    tallies = (
+        attach(named.select("*", _clues()), evidence, "clue")
+        .where(others > 0)
+        .groupBy("skill", "topic")
+        .agg(F.sum(vote).alias("votes"))
+    )
+    winners = top_per_group(tallies, "skill", [F.desc("votes"), "topic"], 1).select("skill", "topic")
+    predicted = F.coalesce("topic", _most_common_topic(labels))
+    return named.join(winners, "skill", "left").select(
+        "skill",
+        "catalog_group",
+        predicted.alias("predicted_group"),
+        F.coalesce(predicted != F.col("catalog_group"), F.lit(False)).alias("is_doubtful"),
+    )
+
+
+def _clues() -> Column:
+    """Generator: the distinct words and word stems of ``skill``, as ``(clue, weight)`` rows."""
+
+    def clue(text: Column, weight: float) -> Column:
+        return F.struct(text.alias("clue"), F.lit(weight).alias("weight"))
+
+    def of_word(word: Column) -> Column:
+        head = F.concat(F.left(word, F.lit(_STEM_LENGTH)), F.lit("-"))
+        tail = F.concat(F.lit("-"), F.right(word, F.lit(_STEM_LENGTH)))
+        return F.array(clue(word, 1.0), clue(head, _STEM_WEIGHT), clue(tail, _STEM_WEIGHT))
+
+    return F.inline(F.array_distinct(F.flatten(F.transform(name_terms("skill"), of_word))))
+
+
+def _most_common_topic(labels: DataFrame) -> Column:
+    """The most common topic among the labels other than the row's own."""
+    sizes = labels.groupBy("catalog_group").count()
+    leaders = sizes.orderBy(F.desc("count"), "catalog_group").limit(2).collect()
+
+    def standing(topic: int, names: int) -> Column:
+        others = names - F.col("catalog_group").eqNullSafe(topic).cast("bigint")
+        return F.when(others > 0, F.struct((-others).alias("order"), F.lit(topic).cast("bigint").alias("topic")))
+
+    if not leaders:
+        return F.lit(None).cast("bigint")
+    return F.array_min(F.array(*[standing(*leader) for leader in leaders]))["topic"]
+
+
+def theme_names(assignments: DataFrame, labels: DataFrame, names: DataFrame) -> DataFrame:
+    """A short, unique name for each cluster, such as 'Veteran Ledger Work & People Care'.
+
+    The first word is the cluster's strongest trait. The topics are those with the most holders
+    beyond their usual share; a second is named if the first has under half of them.
+    ``theme_share`` is the part of the cluster's holders that the named topics cover.
+    """
+    scaled = materialize(standardize(materialize(assignments)))
+    topics = labels.join(names.where(F.trim("name") != ""), "cluster_id").select("skill", "name")
+    cells = materialize(
+        scaled.join(topics, "skill", "left")
+        .groupBy("cluster_id", "name")
+        .agg(F.sum("employee_count").alias("holders"))
+    )
+    everyone = cells.select(F.sum("holders")).scalar()
+    shares = cells.withColumns(
+        {
+            "share": F.col("holders") / F.sum("holders").over(Window.partitionBy("cluster_id")),
+            "usual": F.sum("holders").over(Window.partitionBy("name")),
+        }
+    ).where(F.isnotnull("name"))
+    surplus = F.col("share") - F.col("usual") / everyone
+    leading = top_per_group(shares.withColumn("surplus", surplus), "cluster_id", [F.desc("surplus"), "name"], 2)
+    first_share = F.first("share").over(Window.partitionBy("cluster_id").orderBy("rank"))
+    themes = (
+        leading.withColumn("first_share", first_share)
+        .where((F.col("rank") == 1) | (F.col("first_share") < 0.5))
+        .groupBy("cluster_id")
+        .agg(joined_in_order("name", "rank", " & ").alias("theme"), F.sum("share").alias("theme_share"))
+    )
+
+    def trait(z_column: str) -> Column:
+        mean, (above, below) = F.avg(z_column), _TRAITS[z_column]
+        return F.struct(F.abs(mean).alias("strength"), F.when(mean > 0, above).otherwise(below).alias("word"))
+
+    clusters = scaled.groupBy("cluster_id").agg(
+        F.count("*").alias("num_skills"),
+        F.greatest(*map(trait, Z_COLUMNS))["word"].alias("trait"),
+        F.min(F.struct(-F.col("employee_count"), "skill"))["skill"].alias("leading_skill"),
+    )
+    name = F.concat_ws(" ", "trait", F.coalesce("theme", F.lit("Skills")))
+    namesake = F.row_number().over(Window.partitionBy(name).orderBy("cluster_id"))
+    return clusters.join(themes, "cluster_id", "left").select(
+        "cluster_id",
+        F.concat_ws(" ", name, F.when(namesake > 1, namesake)).alias("theme_name"),
+        F.coalesce("theme_share", F.lit(0.0)).alias("theme_share"),
+        "num_skills",
+        "leading_skill",
+    )
