@@ -10,7 +10,7 @@ from skillatlas.clustering.names import NameVectorizer
 from skillatlas.clustering.points import Points
 from skillatlas.clustering.scaling import Scaler
 from skillatlas.operators.profiles import skill_profile
-from skillatlas.operators.snapshots import snapshot_dates
+from skillatlas.operators.snapshots import dates_literal, is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.folders import is_complete
 from skillatlas.sources.tables import small_table
@@ -77,10 +77,9 @@ def cluster_drift(history: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each skill's cluster on every date, under one model that is fitted on the first date."""
     profiles = materialize(skill_profile(history, by=["snapshot_date"]))
     dates = snapshot_dates(profiles)
-    first_date = F.lit(dates[0] if dates else None)
-    placed = SkillModel.fit(profiles.where(F.col("snapshot_date") == first_date), k).transform(profiles)
+    placed = SkillModel.fit(profiles.where(is_on(*dates[:1])), k).transform(profiles)
 
-    date_no = F.array_position(F.lit([day.isoformat() for day in dates]).cast("array<date>"), F.col("snapshot_date"))
+    date_no = F.array_position(dates_literal(dates), F.col("snapshot_date"))
     date_before = Window.partitionBy("skill").orderBy(date_no).rangeBetween(-1, -1)
     previous = F.max("cluster_id").over(date_before)
     return placed.select(

@@ -7,7 +7,6 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skillatlas import schemas
 from skillatlas.clustering.points import Points
@@ -16,7 +15,7 @@ from skillatlas.clustering.selection import choose_by_silhouette
 from skillatlas.functions.fields import compact_date
 from skillatlas.operators.clusters import cluster_stats, run_summary
 from skillatlas.operators.profiles import METRICS, skill_profile
-from skillatlas.operators.snapshots import snapshot_dates
+from skillatlas.operators.snapshots import is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.folders import complete_folders
 from skillatlas.sources.tables import small_table
@@ -116,13 +115,11 @@ def run_for_every_date(history: DataFrame, results_path: str, at_once: int = 8)
     complete = set(results.stamps())
     pending = [day for day, stamp in stamps.items() if stamp not in complete]
     if pending:
-        of_pending = history.where(F.col("snapshot_date").isin(pending))
-        profiles = materialize(skill_profile(of_pending, by=["snapshot_date"]))
+        profiles = materialize(skill_profile(history.where(is_on(*pending)), by=["snapshot_date"]))
 
         @inheritable_thread_target(spark)
         def run(day) -> ClusteringRun:
-            profile = profiles.where(F.col("snapshot_date") == F.lit(day))
-            return cluster_and_store(profile, results, stamps[day])
+            return cluster_and_store(profiles.where(is_on(day)), results, stamps[day])
 
         with ThreadPoolExecutor(at_once) as pool:
             list(pool.map(run, pending))

@@ -7,7 +7,7 @@ from skillatlas.jobs.clustering import STAMP_FORMAT, Results, cluster_and_store
 from skillatlas.jobs.etl import publish_processed
 from skillatlas.operators.clusters import cluster_report
 from skillatlas.operators.profiles import skill_profile
-from skillatlas.operators.snapshots import latest_uploads, newest_uploads, scan_snapshots
+from skillatlas.operators.snapshots import newest_upload, scan_snapshots
 from skillatlas.plans.lineage import materialize
 from skillatlas.schemas import CLUSTER_REPORT, CLUSTER_TABLE, PROCESSED_TABLE
 from skillatlas.sources.folders import is_complete
@@ -26,19 +26,19 @@ def run_upload_report(uploads: DataFrame, output: str, redo_from: str | None = N
     if redo_from not in (None, *STAGES):
         raise ValueError(f"redo_from must be one of {STAGES}, not {redo_from!r}.")
     spark = uploads.sparkSession
-    uploads = newest_uploads(uploads)
-    upload = latest_uploads(uploads).first()
-    if upload is None:
+    newest = newest_upload(uploads)
+    if not newest:
         return small_table(spark, [], CLUSTER_REPORT)
 
-    stamp = upload.uploaded_at.strftime(STAMP_FORMAT)
-    folder = f"{output}/{compact_date(upload.snapshot_date)}_uploaded_{stamp}"
+    ((day, uploaded_at),) = newest.items()
+    stamp = uploaded_at.strftime(STAMP_FORMAT)
+    folder = f"{output}/{compact_date(day)}_uploaded_{stamp}"
     processed_path, report_path = f"{folder}/{PROCESSED_TABLE}", f"{folder}/{CLUSTER_TABLE}"
     results = Results(spark, f"{folder}/results")
 
     redo = redo_from == "clean" or not is_complete(spark, processed_path)
     if redo:
-        publish_processed(scan_snapshots(uploads), processed_path)
+        publish_processed(scan_snapshots(uploads, newest), processed_path)
     clean = register_table(spark, PROCESSED_TABLE, processed_path)
 
     redo = redo or redo_from == "cluster" or stamp not in results.stamps()

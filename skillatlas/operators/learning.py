@@ -7,7 +7,7 @@ from skillatlas.operators.affinity import holdings_of
 from skillatlas.operators.changes import score_comparisons
 from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.profiles import holder_counts
-from skillatlas.operators.snapshots import snapshot_dates
+from skillatlas.operators.snapshots import is_on, snapshot_dates
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, measure
 from skillatlas.plans.pairs import shared_holders, shared_holders_across
@@ -97,14 +97,10 @@ def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 20) -> Data
 def backtest_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
     """Recommend from the last date but one, and mark what was ``acquired`` by the last."""
     dates = snapshot_dates(history)
-    base_date, last_date = dates[-2:] if len(dates) > 1 else (None, None)
-
-    def held_on(day) -> DataFrame:
-        return history.where(F.col("snapshot_date") == F.lit(day)).select(*CLAIM_KEY)
-
-    outcome = held_on(last_date).withColumn("acquired", F.lit(True))
+    base = history.where(is_on(*dates[-2:-1])).select(*CLAIM_KEY)
+    outcome = history.where(is_on(*dates[-1:])).select(*CLAIM_KEY, F.lit(True).alias("acquired"))
     return (
-        recommend_skills(materialize(held_on(base_date)), k)
+        recommend_skills(materialize(base), k)
         .join(outcome, list(CLAIM_KEY), "left")
         .fillna({"acquired": False})
         .select("employee_id", "recommendation_rank", "skill", "acquired")

@@ -4,55 +4,74 @@ There are only as many dates as the calendar has, however large the uploads grow
 tables with a row per date may be broadcast or listed.
 """
 
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import compact_date, date_in_file_name, empty_as_null
-from skillatlas.operators.cleaning import clean_records
+from skillatlas.functions.literals import array_literal
+from skillatlas.operators.cleaning import clean_records, drop_null_keys
 from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.sources.tables import small_table
 
 
-def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """``(snapshot_date, uploaded_at)`` of the upload that counts for each date."""
-    return (
-        uploads.groupBy("file_name")
-        .agg(F.max("uploaded_at").alias("uploaded_at"))
-        .groupBy(date_in_file_name("file_name").alias("snapshot_date"))
-        .agg(F.max("uploaded_at").alias("uploaded_at"))
-        .where(F.isnotnull("snapshot_date"))
-    )
+def _name_ending(day: date) -> str:
+    return f"_{compact_date(day)}.csv"
 
 
-def uploads_for(uploads: DataFrame, day: date) -> DataFrame:
-    """The uploads named for one date. The scan applies the filter and skips the other files."""
-    return uploads.where(F.col("file_name").endswith(f"_{compact_date(day)}.csv"))
+def latest_uploads(uploads: DataFrame) -> dict[date, datetime]:
+    """For each date, the ``uploaded_at`` of the upload that counts. Each name is parsed once."""
+    per_file = uploads.groupBy("file_name").agg(F.max("uploaded_at").alias("uploaded_at"))
+    per_date = per_file.groupBy(date_in_file_name("file_name")).agg(F.max("uploaded_at"))
+    return {day: uploaded_at for day, uploaded_at in per_date.collect() if day is not None}
 
 
-def scan_snapshots(uploads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def scan_snapshots(uploads: DataFrame, wanted: Mapping[date, datetime] | None = None) -> DataFrame:
     """The raw rows of each date's last upload, tagged with the date in the file's name.
 
-    ``wanted`` may name the uploads to take instead, at most one ``uploaded_at`` per date.
+    ``wanted`` may name the uploads to take instead.
     """
     wanted = latest_uploads(uploads) if wanted is None else wanted
-    dated = uploads.withColumn("snapshot_date", date_in_file_name("file_name"))
-    return dated.join(F.broadcast(wanted), ["snapshot_date", "uploaded_at"], "semi").select(
-        "snapshot_date", *[empty_as_null(column).alias(column) for column in RECORD_COLUMNS]
+    counted = small_table(
+        uploads.sparkSession,
+        [(_name_ending(day), uploaded_at, day) for day, uploaded_at in wanted.items()],
+        "name_ending string, uploaded_at timestamp_ntz, snapshot_date date",
+    )
+    if len(wanted) == 1:
+        # A plain test on the name reaches the scan, which then skips the other files.
+        uploads = uploads.where(F.col("file_name").endswith(_name_ending(*wanted)))
+    endings = F.right("file_name", F.lit(len(_name_ending(date.min))))
+    return (
+        uploads.withColumn("name_ending", endings)
+        .join(F.broadcast(counted), ["name_ending", "uploaded_at"])
+        .select("snapshot_date", *[empty_as_null(name).alias(name) for name in RECORD_COLUMNS])
     )
 
 
-def build_history(uploads: DataFrame) -> DataFrame:
+def build_history(uploads: DataFrame, wanted: Mapping[date, datetime] | None = None) -> DataFrame:
     """Clean each date's last upload on its own."""
-    return clean_records(scan_snapshots(uploads), by=["snapshot_date"])
+    return clean_records(scan_snapshots(uploads, wanted), by=["snapshot_date"])
+
+
+def newest_upload(uploads: DataFrame) -> dict[date, datetime]:
+    """The entry of ``latest_uploads`` for the greatest date that has clean rows, if any."""
+    for day, uploaded_at in sorted(latest_uploads(uploads).items(), reverse=True):
+        if not drop_null_keys(scan_snapshots(uploads, {day: uploaded_at})).isEmpty():
+            return {day: uploaded_at}
+    return {}
 
 
 def snapshot_dates(history: DataFrame) -> list[date]:
     """The dates that occur in a history, oldest first."""
-    return sorted(row.snapshot_date for row in history.select("snapshot_date").distinct().collect())
+    return sorted(day for (day,) in history.select("snapshot_date").distinct().collect())
+
+
+def dates_literal(dates: Sequence[date]) -> Column:
+    return array_literal([day.isoformat() for day in dates], "string").cast("array<date>")
 
 
-def newest_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads for the greatest date of the history, whatever the order of arrival."""
-    dates = snapshot_dates(build_history(uploads))
-    return uploads_for(uploads, dates[-1]) if dates else uploads.limit(0)
+def is_on(*dates: date) -> Column:
+    """Whether a row's ``snapshot_date`` is one of the dates; false if there are none."""
+    return F.col("snapshot_date").isin([F.lit(day.isoformat()).cast("date") for day in dates])

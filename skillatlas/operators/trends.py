@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skillatlas.functions.exact import fraction_order
 from skillatlas.operators.gaps import rate_gaps, required_totals
 from skillatlas.operators.profiles import METRICS, holder_counts, skill_profile
-from skillatlas.operators.snapshots import snapshot_dates
+from skillatlas.operators.snapshots import dates_literal, is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
 from skillatlas.plans.ranking import top_per_group
 
@@ -16,8 +16,7 @@ SKETCH_BITS = 14
 
 def _on_every_date(skills: DataFrame, figures: DataFrame) -> DataFrame:
     """A row for each of ``skills`` on each date that occurs in ``figures``, with its figures."""
-    dates = F.lit([day.isoformat() for day in snapshot_dates(figures)]).cast("array<date>")
-    grid = skills.withColumn("snapshot_date", F.explode(dates))
+    grid = skills.withColumn("snapshot_date", F.explode(dates_literal(snapshot_dates(figures))))
     return grid.join(figures, ["snapshot_date", "skill"], "left")
 
 
@@ -51,8 +50,8 @@ def rising_and_fading(history: DataFrame, k: int = 20, min_holders: int = 10) ->
 
     Growth is the difference in holders over their sum, so it runs from -1 to 1.
     """
-    dates = snapshot_dates(history) or [None]
-    on_first, on_last = (F.col("snapshot_date") == F.lit(day) for day in (dates[0], dates[-1]))
+    dates = snapshot_dates(history)
+    on_first, on_last = is_on(*dates[:1]), is_on(*dates[-1:])
     counts = (
         history.where(on_first | on_last)
         .groupBy("skill")

@@ -1,15 +1,18 @@
 """The shared datasets in DuckDB SQL, as common table expressions over the input tables."""
 
 
-def normalized(text: str) -> str:
-    """DuckDB upper-cases ß to a capital ß, so it is spelled out first."""
-    return f"upper(replace(trim(nullif({text}, ''), ' '), 'ß', 'SS'))"
-
-
 def stripped(text: str) -> str:
     return f"trim(nullif({text}, ''), ' ')"
 
 
+def normalized(text: str) -> str:
+    """DuckDB upper-cases letter by letter, so those that become two are spelled out first."""
+    text = stripped(text)
+    for letter in "ßﬀﬁﬂ":
+        text = f"replace({text}, '{letter}', '{letter.upper()}')"
+    return f"upper({text})"
+
+
 def priority(gap: str) -> str:
     return f"CASE WHEN {gap} >= 5 THEN 'High' WHEN {gap} >= 3 THEN 'Medium' ELSE 'Low' END"
 

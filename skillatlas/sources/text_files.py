@@ -2,6 +2,7 @@
 
 import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize
 from skillatlas.schemas import RECORD_COLUMNS
-from skillatlas.sources.folders import replacing
+from skillatlas.sources.folders import as_pattern, replacing
 
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -18,6 +19,9 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 # Reading with a null marker that never occurs keeps "" (empty text) apart from a missing cell.
 _NO_NULL_MARKER = "\x00\x00"
 
+# In a table of one column a missing cell would be a blank line, which readers skip.
+_LONE_NULL_MARKER = "\\N"
+
 
 class MissingColumnsError(ValueError):
     """A CSV file's header lacks columns that the job needs."""
@@ -26,7 +30,11 @@ class MissingColumnsError(ValueError):
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder with headed CSV files. A sorted frame keeps its order across the files."""
     replacing(_flattened(frame)).csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT
+        path,
+        nullValue=_LONE_NULL_MARKER if len(frame.columns) == 1 else "",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        **CSV_DIALECT,
     )
 
 
@@ -46,8 +54,10 @@ def _flattened(frame: DataFrame) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | T.StructType) -> DataFrame:
     """Read back what ``write_csv`` stored. A cell that does not fit its type raises an error."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    marker = _LONE_NULL_MARKER if len(fields) == 1 else _NO_NULL_MARKER
     return spark.read.csv(
-        path, schema, multiLine=True, mode="FAILFAST", nullValue=_NO_NULL_MARKER, **CSV_DIALECT
+        path, fields, multiLine=True, mode="FAILFAST", nullValue=marker, **CSV_DIALECT
     )
 
 
@@ -78,12 +88,10 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
         .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
         .withColumn("position", F.monotonically_increasing_id())
     )
-    headers = first_splits.groupBy(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))).agg(
-        F.min_by("value", "position")
-    )
+    headers = first_splits.groupBy("file_path").agg(F.min_by("value", "position"))
     files: dict[tuple[str, ...], list[str]] = {}
     for file_path, header in headers.collect():
-        files.setdefault(tuple(next(csv.reader([header]))), []).append(file_path)
+        files.setdefault(tuple(next(csv.reader([header]))), []).append(unquote(file_path))
     return files
 
 
@@ -101,7 +109,7 @@ def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -
         if missing := [column for column in RECORD_COLUMNS if column not in header]:
             raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(missing)}.")
         by_position = ", ".join(f"cell_{position} string" for position in range(len(header)))
-        source = path if len(layouts) == 1 else files
+        source = path if len(layouts) == 1 else [as_pattern(file) for file in files]
         cells = spark.read.csv(source, by_position, multiLine=multi_line, **CSV_DIALECT)
         parts.append(cells.select([F.col(f"cell_{header.index(c)}").alias(c) for c in RECORD_COLUMNS]))
     return reduce(DataFrame.union, parts)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims, scored_records
-from skillatlas.operators.snapshots import latest_uploads, scan_snapshots
+from skillatlas.operators.snapshots import is_on, latest_uploads, scan_snapshots
 from skillatlas.schemas import CLEAN, CLEAN_COLUMNS, HISTORY, HISTORY_TABLE, PROCESSED_TABLE
 from skillatlas.sources.folders import exists, replacing
 from skillatlas.sources.tables import replace_dates, small_table
 from skillatlas.streaming.follower import Follower
 
-_UPLOAD = "snapshot_date date, uploaded_at timestamp_ntz"
-_LEDGER = f"{_UPLOAD}, has_rows boolean"
+_LEDGER = "snapshot_date date, uploaded_at timestamp_ntz, has_rows boolean"
 
 
 class HistoryTable(Follower):
@@ -37,8 +36,8 @@ class HistoryTable(Follower):
 
     def current(self) -> DataFrame:
         """The clean rows of the greatest date."""
-        newest = self._ledger.latest().where("has_rows").agg(F.max("snapshot_date")).first()[0]
-        return self.read().where(F.col("snapshot_date") == F.lit(newest)).drop("snapshot_date")
+        dates = sorted(row.snapshot_date for row in self._ledger.latest().collect() if row.has_rows)
+        return self.read().where(is_on(*dates[-1:])).drop("snapshot_date")
 
     def views(self) -> dict[str, DataFrame]:
         return {HISTORY_TABLE: self.read(), PROCESSED_TABLE: self.current()}
@@ -50,7 +49,7 @@ class HistoryTable(Follower):
         shown = {day: row.uploaded_at for day, row in ledger.items()}
         affected = {
             day: uploaded_at
-            for day, uploaded_at in latest_uploads(batch).collect()
+            for day, uploaded_at in latest_uploads(batch).items()
             if uploaded_at >= shown.get(day, uploaded_at)
         }
         if affected:
@@ -65,12 +64,10 @@ class HistoryTable(Follower):
 
     def _rewrite(self, batch: DataFrame, uploads: dict, continued: list[date], version: int) -> set[date]:
         """Write the dates of ``uploads``, and return those that have clean rows."""
-        wanted = small_table(self.spark, list(uploads.items()), _UPLOAD)
-        rows = scored_records(drop_null_keys(scan_snapshots(batch, wanted)))
+        rows = scored_records(drop_null_keys(scan_snapshots(batch, uploads)))
         if continued:
             # The rows so far are put aside first, so a stop during the rewrite cannot lose them.
-            so_far = self.read().where(F.col("snapshot_date").isin(continued))
-            self._carried.write_once(version, lambda: so_far)
+            self._carried.write_once(version, lambda: self.read().where(is_on(*continued)))
             rows = rows.unionByName(self._carried.read([version]))
         written = Observation()
         clean = keep_best_claims(rows, by=["snapshot_date"])

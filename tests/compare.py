@@ -20,6 +20,11 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return _as_rows(frame.toArrow())
 
