@@ -141,12 +141,14 @@ def upload_report(spark, args) -> dict:
 
 def refresh(spark, args) -> dict:
     """Add newly arrived uploads to the history table."""
-    return _follow(HistoryTable(spark, args.store), stream_upload_files(spark, args.uploads), args.every)
+    uploads = stream_upload_files(spark, args.uploads)
+    return _follow(HistoryTable(spark, args.store), uploads, args.every)
 
 
 def audit(spark, args) -> dict:
     """Add newly arrived uploads to the upload log."""
-    return _follow(UploadLog(spark, args.store), stream_upload_files(spark, args.uploads), args.every)
+    uploads = stream_upload_files(spark, args.uploads)
+    return _follow(UploadLog(spark, args.store), uploads, args.every)
 
 
 def edits(spark, args) -> dict:
@@ -203,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command, print ``{"status": "succeeded" or "failed", ...}`` and return the exit code."""
+    """Run a command, print its figures or its error with a ``status``, and return the exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skillatlas").setLevel(logging.INFO)

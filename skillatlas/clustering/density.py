@@ -65,7 +65,9 @@ class _Grid:
         return sum(step * step for step in steps) <= self.radius**2
 
 
-def dbscan(rows: DataFrame, key: str = "skill", radius: float = 0.5, min_points: int = 5) -> DataFrame:
+def dbscan(
+    rows: DataFrame, key: str = "skill", radius: float = 0.5, min_points: int = 5
+) -> DataFrame:
     """``key``, ``cluster_id`` and ``point_type`` ('core', 'border' or 'noise') for each row.
 
     A point is its own neighbour. Clusters are numbered from 0 by their smallest core key, a border
@@ -74,7 +76,9 @@ def dbscan(rows: DataFrame, key: str = "skill", radius: float = 0.5, min_points:
     kept = measure(rows.select(key, "features"), dimensions=F.max(F.size("features")))
     grid = _Grid(radius, kept.totals["dimensions"] or 1)
     if grid.dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"The grid suits at most {MAX_DIMENSIONS} dimensions, not {grid.dimensions}.")
+        raise ValueError(
+            f"The grid suits at most {MAX_DIMENSIONS} dimensions, not {grid.dimensions}."
+        )
 
     points = materialize(
         kept.frame.groupBy("features")
@@ -104,7 +108,9 @@ def dbscan(rows: DataFrame, key: str = "skill", radius: float = 0.5, min_points:
             "component", (F.col("rank") - 1).cast("int").alias("cluster_id")
         )
     )
-    touched = contacts.where(~F.col("is_core")).select("features", F.col("other_cell").alias("cell"))
+    touched = contacts.where(~F.col("is_core")).select(
+        "features", F.col("other_cell").alias("cell")
+    )
     borders = (
         attach(attach(touched, cell_facts, "cell"), numbers, "component")
         .groupBy("features")
@@ -142,7 +148,8 @@ def _neighbouring_cells(cells: DataFrame, grid: _Grid) -> DataFrame:
     stepped = cells.withColumn("step", F.explode(array_literal(grid.offsets(), "array<bigint>")))
     target = grid.per_axis(lambda axis: F.col("cell")[axis] + F.col("step")[axis])
     surely_touch = F.exists(
-        "outermost", lambda one: F.exists("other_outermost", lambda other: grid.points_touch(one, other))
+        "outermost",
+        lambda one: F.exists("other_outermost", lambda other: grid.points_touch(one, other)),
     )
     return (
         stepped.withColumn("other_cell", target)
@@ -159,7 +166,9 @@ def _core_contacts(points: DataFrame, neighbours: DataFrame, grid: _Grid, min_po
     A point is compared with the fewer than ``min_points`` points of each sparse cell around it,
     so the work is linear however crowded its own cell is.
     """
-    around_sparse = neighbours.where(~F.col("is_dense")).select("cell", "other_cell", "other_is_dense")
+    around_sparse = neighbours.where(~F.col("is_dense")).select(
+        "cell", "other_cell", "other_is_dense"
+    )
     probes = attach(points.select("features", "cell"), around_sparse, "cell")
     sparse_other = F.when(~F.col("other_is_dense"), F.col("other_features")).alias("sparse_other")
     near = (
@@ -176,7 +185,9 @@ def _core_contacts(points: DataFrame, neighbours: DataFrame, grid: _Grid, min_po
     return to_cores.select("features", "cell", "is_core", "other_cell").distinct()
 
 
-def _cell_components(points: DataFrame, neighbours: DataFrame, core_contacts: DataFrame, grid: _Grid):
+def _cell_components(
+    points: DataFrame, neighbours: DataFrame, core_contacts: DataFrame, grid: _Grid
+):
     """``(cell, component)`` for the cells whose core points touch those of another cell.
 
     Outermost points settle nearly all links between dense cells. Points are compared only for the

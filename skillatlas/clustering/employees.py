@@ -19,8 +19,8 @@ TYPICAL_CENTRES = ((5.0, 4.5, 2.5, 4.5), (1.5, 1.5, 4.5, 1.0))
 
 # In the sketch that segmentation starts from, the heaviest skills keep a coordinate of their own
 # and all others are hashed into a few shared ones.
-OWN_COORDINATES = 48
-SHARED_COORDINATES = 16
+OWN_COORDINATES = 24
+SHARED_COORDINATES = 72
 
 
 def cluster_employees(
@@ -71,8 +71,9 @@ def skill_segments(
             moved=F.count_if(F.get("squared", F.col("own")) > F.array_min("squared") + 1e-9),
             **sizes,
         )
+        has_settled = proposal.totals["moved"] <= settings.max_moved_share * members.rows
         would_empty_a_cluster = not all(proposal.totals[name] for name in sizes)
-        if proposal.totals["moved"] <= settings.max_moved_share * members.rows or would_empty_a_cluster:
+        if has_settled or would_empty_a_cluster:
             break
         members = proposal
 
@@ -98,7 +99,9 @@ def _sketch(scores: DataFrame) -> DataFrame:
     shared = OWN_COORDINATES + 1 + F.pmod(F.xxhash64("skill"), F.lit(SHARED_COORDINATES))
     sign = F.when(F.isnull("rank") & (F.xxhash64("skill") < 0), -1).otherwise(1)
     coordinates = scores.join(F.broadcast(heaviest), "skill", "left").select(
-        "employee_id", F.coalesce("rank", shared).alias("slot"), (sign * F.col("score")).alias("value")
+        "employee_id",
+        F.coalesce("rank", shared).alias("slot"),
+        (sign * F.col("score")).alias("value"),
     )
     slots = range(1, OWN_COORDINATES + SHARED_COORDINATES + 1)
     sums = ", ".join(f"sum(if(slot = {slot}, value, 0))" for slot in slots)
@@ -123,11 +126,13 @@ def _squared_distances(placed: DataFrame, sizes: list[int]) -> DataFrame:
         norms=per_cluster(lambda c: F.coalesce(F.sum(mean(c) * mean(c)), F.lit(0.0))),
     )
     norms = array_literal(centres.totals["norms"], "double")
-    squared = per_cluster(
-        lambda c: F.sum(score * score) - 2 * F.sum(score * F.col("sums")[c]) / max(1, sizes[c]) + norms[c]
-    )
+
+    def squared_distance(cluster: int) -> Column:
+        product = F.sum(score * F.col("sums")[cluster]) / max(1, sizes[cluster])
+        return F.sum(score * score) - 2 * product + norms[cluster]
+
     return (
         attach(placed, centres, "skill")
         .groupBy("employee_id", "cluster_id")
-        .agg(F.count("*").alias("n_skills"), squared.alias("squared"))
+        .agg(F.count("*").alias("n_skills"), per_cluster(squared_distance).alias("squared"))
     )

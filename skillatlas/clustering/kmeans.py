@@ -97,7 +97,9 @@ def fit_kmeans(
         return {k: KMeansModel((), 0.0) for k in ks}
     candidates = Candidates.draw(points, settings.seed)
     starts = [
-        candidates.start(k, np.random.default_rng([settings.seed, k, start]), settings.max_iterations)
+        candidates.start(
+            k, np.random.default_rng([settings.seed, k, start]), settings.max_iterations
+        )
         for k in ks
         for start in range(settings.starts)
     ]
@@ -114,13 +116,15 @@ def fit_kmeans(
 def fit_from_centres(
     points: Points, centres: Sequence[Sequence[float]], max_iterations: int = 300
 ) -> KMeansModel:
-    """Iterate from given centres until no point moves. Centres keep their numbers, even if empty."""
+    """Iterate from given centres until no point moves. Even an empty one keeps its number."""
     exact = KMeansSettings(max_iterations=max_iterations, max_shift=0.0, max_moved_share=0.0)
     first = _take_steps(points, [np.array(centres, dtype=float)])
     return _iterate(points, first, exact, refill=False)[0].model(renumber=False)
 
 
-def _iterate(points: Points, steps: list[_Step], settings: KMeansSettings, refill: bool) -> list[_Step]:
+def _iterate(
+    points: Points, steps: list[_Step], settings: KMeansSettings, refill: bool
+) -> list[_Step]:
     """Advance the runs together until each has settled."""
     steps = list(steps)
     running = range(len(steps))

@@ -9,7 +9,7 @@ from skillatlas.clustering.kmeans import KMeansModel, KMeansSettings, fit_kmeans
 from skillatlas.clustering.names import NameVectorizer
 from skillatlas.clustering.points import Points
 from skillatlas.clustering.scaling import Scaler
-from skillatlas.operators.profiles import skill_profile
+from skillatlas.operators.profiles import METRICS, skill_profile
 from skillatlas.operators.snapshots import dates_literal, is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.folders import is_complete
@@ -47,6 +47,15 @@ class SkillModel:
         scaled = self.scaler.transform(profile if self.clustering_model.k else profile.limit(0))
         return self.clustering_model.transform(scaled).drop("features")
 
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """Each cluster's centre as holders, mean score and mean years."""
+        rows = [
+            (cluster_id, *self.scaler.unscale(centre))
+            for cluster_id, centre in enumerate(self.clustering_model.centres)
+        ]
+        metrics = ", ".join(f"{metric} double" for metric in METRICS)
+        return small_table(spark, rows, f"cluster_id int, {metrics}")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write each part to its own folder under ``path``, replacing those of an earlier model."""
         for name, schema in _PARTS.items():
@@ -81,12 +90,14 @@ def cluster_drift(history: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
     date_no = F.array_position(dates_literal(dates), F.col("snapshot_date"))
     date_before = Window.partitionBy("skill").orderBy(date_no).rangeBetween(-1, -1)
-    previous = F.max("cluster_id").over(date_before)
-    return placed.select(
+    followed = placed.withColumn("previous_cluster_id", F.max("cluster_id").over(date_before))
+    moved = F.coalesce(F.col("cluster_id") != F.col("previous_cluster_id"), F.lit(False))
+    return followed.select(
         "snapshot_date",
         "skill",
         "employee_count",
         "cluster_id",
         "centre",
-        previous.alias("previous_cluster_id"),
-    ).withColumn("moved", F.coalesce(F.col("cluster_id") != F.col("previous_cluster_id"), F.lit(False)))
+        "previous_cluster_id",
+        moved.alias("moved"),
+    )

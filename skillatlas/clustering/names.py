@@ -49,7 +49,9 @@ class NameVectorizer:
             return skills.withColumn(output, F.array().cast("array<double>"))
         stages = [
             CountVectorizerModel.from_vocabulary(list(self.terms), "_words", "_counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_raw"),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_raw"
+            ),
             Normalizer(inputCol="_raw", outputCol="_unit"),
         ]
         weighted = skills.withColumn("_words", name_terms("skill"))
@@ -60,7 +62,8 @@ class NameVectorizer:
     def term_weights(self, skills: DataFrame) -> DataFrame:
         """A row per skill and term in its name; a name with none gets a null term and weight 0."""
         entries = F.transform(
-            "name_weights", lambda weight, index: F.struct(index.alias("term_index"), weight.alias("weight"))
+            "name_weights",
+            lambda weight, index: F.struct(index.alias("term_index"), weight.alias("weight")),
         )
         present = F.inline_outer(F.filter(entries, lambda entry: entry.weight > 0))
         return (

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillatlas.functions.vectors import as_matrix, nearest_centres
-from skillatlas.plans.lineage import measure
+from skillatlas.plans.lineage import materialize, measure
+
+POINTS_PER_TASK = 4_096
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,13 @@ class Points:
     def of(cls, rows: DataFrame) -> "Points":
         weighted = rows.groupBy("features").agg(F.count("*").alias("weight"))
         kept = measure(weighted, total=F.sum("weight"))
-        return cls(kept.frame, kept.rows, kept.totals["total"] or 0)
+        spread = kept.spread(POINTS_PER_TASK)
+        frame = kept.frame if spread is kept.frame else materialize(spread)
+        return cls(frame, kept.rows, kept.totals["total"] or 0)
 
-    def add_up(self, tally: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+    def add_up(
+        self, tally: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple
+    ) -> np.ndarray:
         """The sum over all batches of ``tally(points, weights)``, an array of the given shape."""
 
         def add_batches(batches):

@@ -1,6 +1,7 @@
 """Z-scores of a profile's reach, proficiency and experience."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,10 @@ class Scaler:
             scores[name] = F.when(F.abs(score) > _NOISE, score).otherwise(0.0)
         return profile.withColumns(scores).withColumn("features", F.array(*Z_COLUMNS))
 
+    def unscale(self, point: Sequence[float]) -> tuple[float, ...]:
+        """The metrics that have the given z-scores."""
+        return tuple(m + z * d for z, m, d in zip(point, self.means, self.deviations))
+
 
 def _moments(metric: str) -> Column:
     value = F.col(metric).cast("double")

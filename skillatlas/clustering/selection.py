@@ -93,7 +93,9 @@ def inertia_curve(
 
 def curve_table(spark: SparkSession, curve: list[CurvePoint]) -> DataFrame:
     rows = [(each.k, each.model.inertia, each.second_difference, each.is_elbow) for each in curve]
-    return small_table(spark, rows, "k int, inertia double, second_difference double, is_elbow boolean")
+    return small_table(
+        spark, rows, "k int, inertia double, second_difference double, is_elbow boolean"
+    )
 
 
 def choose_by_elbow(

@@ -20,14 +20,16 @@ from skillatlas.functions.vectors import as_matrix, distances, row_slices
 from skillatlas.plans.joins import attach, task_count
 from skillatlas.plans.lineage import Measured, materialize, measure
 
-PROBES_PER_TILE = 1_024
+PROBES_PER_TILE = 4_096
 POINTS_PER_TILE = 65_536
+SUMS_PER_TILE = 1 << 22
 
 # Silhouettes scatter by about 0.25, so these sample sizes give standard errors of about 0.002
 # for a whole grouping and 0.005 for one cluster.
 PROBES = 16_384
 PROBES_PER_CLUSTER = 2_500
 
+_FEW_PROBES = 512
 _SEED = 42
 _NOISE = 1e-9
 _TILE_SUMS = (
@@ -77,7 +79,9 @@ def estimated_cluster_silhouettes(
         .join(sizes.frame, "cluster_id")
     )
     overall = means.select(_weighted_mean("cluster_silhouette", "num_skills")).scalar()
-    return means.select("cluster_id", "num_skills", "cluster_silhouette", overall.alias("mean_silhouette"))
+    return means.select(
+        "cluster_id", "num_skills", "cluster_silhouette", overall.alias("mean_silhouette")
+    )
 
 
 def mean_silhouettes(
@@ -92,7 +96,9 @@ def mean_silhouettes(
     labels = F.array(*[model.cluster_id().cast("bigint") for model in models])
     labelled = _numbered(points.frame.withColumn("labels", labels))
     rate = 1.0 if points.distinct <= probes else probes / points.total
-    scores = _silhouettes(_draw(labelled.frame, F.lit(rate)), min(probes, points.distinct), labelled)
+    scores = _silhouettes(
+        _draw(labelled.frame, F.lit(rate)), min(probes, points.distinct), labelled
+    )
     means = dict(scores.groupBy("grouping_no").agg(_weighted_mean()).collect())
     return [means.get(number) for number in range(len(models))]
 
@@ -103,7 +109,8 @@ def _distinct_labelled(rows: DataFrame) -> DataFrame:
 
 
 def _numbered(points: DataFrame) -> Measured:
-    return measure(points.withColumn("point", F.monotonically_increasing_id()))
+    numbered = points.withColumn("point", F.monotonically_increasing_id())
+    return measure(numbered, kinds=F.approx_count_distinct(F.xxhash64("labels")))
 
 
 def _draw(points: DataFrame, rate: Column) -> DataFrame:
@@ -118,42 +125,43 @@ def _without_noise(score: Column) -> Column:
 
 
 def _weighted_mean(score: str = "silhouette", weight: str = "counts_for") -> Column:
-    """Aggregate. Decimal sums do not depend on the order of the rows, so reruns agree."""
+    """Aggregate, cut to the digits that do not depend on the order of the rows."""
     exact_weight = F.col(weight).cast("decimal(28,12)")
     total = F.sum((F.col(score) * F.col(weight)).cast("decimal(28,12)")).cast("double")
-    return _without_noise(F.round(total / F.sum(exact_weight).cast("double"), 12))
+    return _without_noise(F.round(total / F.sum(exact_weight).cast("double"), 11))
 
 
 def _silhouettes(probes: DataFrame, probe_count: int, points: Measured) -> DataFrame:
     """Each probe's ``cluster_id`` and ``silhouette`` in each grouping of the ``labels`` arrays."""
-    probe_blocks = max(1, math.ceil(probe_count / PROBES_PER_TILE))
     point_blocks = max(1, math.ceil(points.rows / POINTS_PER_TILE))
-
-    def dealt(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("point"), F.lit(blocks))
-
-    def copied(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
-
-    def side(frame: DataFrame, mass: str, is_probe: bool, row: Column, column: Column) -> DataFrame:
-        return frame.select(
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores // point_blocks, probe_count // _FEW_PROBES)
+    kinds = min(POINTS_PER_TILE, max(1, points.totals["kinds"]))
+    probes_per_tile = min(PROBES_PER_TILE, SUMS_PER_TILE // kinds)
+    probe_blocks = max(1, to_fill_cores, math.ceil(probe_count / probes_per_tile))
+
+    def side(frame: DataFrame, mass: str, is_probe: bool) -> DataFrame:
+        """A probe goes to one row of tiles, and a point to one column."""
+        own, across = (probe_blocks, point_blocks) if is_probe else (point_blocks, probe_blocks)
+        dealt, copy = F.pmod(F.xxhash64("point"), F.lit(own)), F.col("copy")
+        row, column = (dealt, copy) if is_probe else (copy, dealt)
+        return frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))).select(
             "point",
             "features",
             "labels",
             F.col(mass).cast("double").alias("mass"),
             F.lit(is_probe).alias("is_probe"),
-            row.alias("row"),
-            column.alias("column"),
+            (row.cast("bigint") * point_blocks + column).alias("tile"),
         )
 
-    tiles = side(probes, "counts_for", True, dealt(probe_blocks), copied(point_blocks)).union(
-        side(points.frame, "weight", False, copied(probe_blocks), dealt(point_blocks))
-    )
-    # Tiles are small to read but costly to work out, so their partitions must not be coalesced.
-    tasks = min(2 * probe_blocks * point_blocks, max(task_count(probes), point_blocks))
+    # Tiles are small to read but costly to work out, so they are dealt to the tasks in turn.
+    tasks = min(probe_blocks * point_blocks, max(cores, task_count(probes), point_blocks))
     sums = (
-        tiles.repartition(tasks, "row", "column")
-        .groupBy("row", "column")
+        side(probes, "counts_for", True)
+        .union(side(points.frame, "weight", False))
+        .withColumn("task", (F.col("tile") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(_tile_kernel(), _TILE_SUMS)
     )
     probe = ["point", "counts_for", "grouping_no"]

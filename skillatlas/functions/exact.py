@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 def rounded_mean(column: str, decimals: int) -> Column:
     """Aggregate: the exact mean, rounded with halves away from zero (41/40 gives 1.03)."""
     total = F.sum(F.col(column).cast("decimal(18,6)"))
-    count = F.count(column)
+    count = F.greatest(F.count(column), F.lit(1))
     unit = 10**decimals
-    steps = F.call_function("div", F.abs(total) * (2 * unit) + count, 2 * F.greatest(count, F.lit(1)))
+    steps = F.call_function("div", F.abs(total) * (2 * unit) + count, 2 * count)
     return F.when(total < 0, -steps).otherwise(steps) / F.lit(float(unit))
 
 

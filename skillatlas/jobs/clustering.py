@@ -58,7 +58,9 @@ class Results:
         return moment.strftime(STAMP_FORMAT)
 
     def write(self, assignments: DataFrame, score: float | None, stamp: str) -> ClusteringRun:
-        write_csv(assignments.select("skill", *METRICS, "cluster_id"), self._folder(_ASSIGNMENTS, stamp))
+        write_csv(
+            assignments.select("skill", *METRICS, "cluster_id"), self._folder(_ASSIGNMENTS, stamp)
+        )
         stored = self.assignments(stamp)
         write_csv(cluster_stats(stored), self._folder(_STATS, stamp))
         summary = run_summary(stored, score, stamp).first()
@@ -84,7 +86,10 @@ class Results:
 
 
 def run_clustering(
-    spark: SparkSession, results_path: str, table: str = schemas.PROCESSED_TABLE, stamp: str | None = None
+    spark: SparkSession,
+    results_path: str,
+    table: str = schemas.PROCESSED_TABLE,
+    stamp: str | None = None,
 ) -> ClusteringRun:
     """Cluster the skills of the registered table and store the results beside earlier ones."""
     results = Results(spark, results_path)

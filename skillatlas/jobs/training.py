@@ -40,10 +40,15 @@ class TrainingRun:
     def assignments(self) -> DataFrame:
         """Every skill's cluster under every k, with that k's score and whether it won."""
         trials = [
-            F.struct(F.lit(k), each.model.cluster_id(), F.lit(each.silhouette), F.lit(k == self.best_k))
-            for k, each in self.sweep.items()
+            F.struct(
+                F.lit(k).alias("k"),
+                grouping.model.cluster_id().alias("cluster_id"),
+                F.lit(grouping.silhouette).alias("silhouette_score"),
+                F.lit(k == self.best_k).alias("is_best"),
+            )
+            for k, grouping in self.sweep.items()
         ]
-        listed = self.skills.select("skill", F.array(*[t.cast(_TRIAL) for t in trials]).cast(f"array<{_TRIAL}>").alias("trials"))
+        listed = self.skills.withColumn("trials", F.array(*trials).cast(f"array<{_TRIAL}>"))
         return listed.select("skill", F.inline("trials")).select(
             "k", "skill", "cluster_id", "silhouette_score", "is_best"
         )

@@ -28,13 +28,17 @@ SMALL_SET = 12
 MINHASHES = 72
 BAND_WIDTHS = (3, 6, 12)
 
+_SETS_PER_TASK = 2_048
+_CANDIDATE = ("set", "partner", "partner_size")
+
 
 def employee_backups(clean: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """``(employee_id, backup_id, shared_skills, similarity)``, by exact Jaccard similarity."""
     holdings = materialize(clean.select("employee_id", "skill"))
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(lane), "skill")) for lane in (1, 2)])
     people = materialize(
-        holdings.groupBy("employee_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        holdings.groupBy("employee_id")
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
     )
     alike = people.groupBy("size", "fingerprint").agg(
         F.min("employee_id").alias("first"), F.max("employee_id").alias("last")
@@ -56,10 +60,11 @@ def employee_backups(clean: DataFrame, min_similarity: float = 0.6) -> DataFrame
     candidates = _partners_by_subsets(contents.frame, min_similarity).unionByName(
         _partners_by_minhash(contents.frame, min_similarity)
     )
+    best = _best_partners(_verified(candidates.distinct(), contents, min_similarity))
     loners = sets.frame.where(~has_twin).select("set", F.col("first").alias("employee_id"))
-    best = _best_verified(candidates.distinct().join(loners, "set"), contents, min_similarity)
     backups = sets.select(F.col("set").alias("partner"), F.col("first").alias("backup_id"))
-    return twins.unionByName(attach(best, backups, "partner").drop("partner"))
+    others = attach(best.join(loners, "set"), backups, "partner")
+    return twins.unionByName(others.select(*twins.columns))
 
 
 def _similarity(shared: Column) -> Column:
@@ -70,46 +75,64 @@ def _least_overlap(size: int, min_similarity: float) -> int:
     return max(1, math.ceil(Fraction(str(min_similarity)) * size))
 
 
-def _both_ways(met: DataFrame, *carried: str) -> DataFrame:
-    """Each meeting of a set with a leader, once as seen from either side."""
+def _best_partners(pairs: DataFrame) -> DataFrame:
+    """Each set's most similar partner, on whichever side of the ``pairs`` the set stands."""
 
-    def seen_from(*columns: str) -> Column:
-        names = ("set", "size", "partner", "partner_size")
-        return F.struct(*[F.col(column).alias(name) for column, name in zip(columns, names)])
+    def seen_from(own: str, other: str, other_size: str) -> Column:
+        match = F.struct(
+            _similarity(F.col("shared_skills")).alias("similarity"),
+            "shared_skills",
+            F.col(other).alias("partner"),
+            F.col(other_size).alias("partner_size"),
+        )
+        return F.struct(F.col(own).alias("set"), match.alias("match"))
 
     views = F.array(
-        seen_from("set", "size", "partner", "partner_size"),
-        seen_from("partner", "partner_size", "set", "size"),
+        seen_from("set", "partner", "partner_size"), seen_from("partner", "set", "size")
     )
-    return met.where(F.col("set") != F.col("partner")).select(F.inline(views), *carried)
+    best = pairs.select(F.inline(views)).groupBy("set").agg(F.max("match").alias("match"))
+    return best.select("set", "match.*")
 
 
 def _partners_by_subsets(contents: DataFrame, min_similarity: float) -> DataFrame:
     """Each small set's most similar small set: for a given overlap, that is the smallest one."""
     masks_by_size = [
-        [mask for mask in range(1 << size) if mask.bit_count() >= _least_overlap(size, min_similarity)]
+        [
+            mask
+            for mask in range(1 << size)
+            if mask.bit_count() >= _least_overlap(size, min_similarity)
+        ]
         for size in range(SMALL_SET + 1)
     ]
-    small = materialize(
+    small = measure(
         contents.where(F.col("size") <= SMALL_SET)
         .groupBy("set", "size")
         .agg(F.collect_list(F.xxhash64("skill")).alias("hashes"))
-    )
+    ).spread(_SETS_PER_TASK)
     masks = F.get(array_literal(masks_by_size, "array<int>"), F.col("size").cast("int"))
-    chosen = " ^ ".join(f"if(getbit(mask, {bit}) = 1, hashes[{bit}], 0)" for bit in range(SMALL_SET))
+    chosen = " ^ ".join(
+        f"if(getbit(mask, {bit}) = 1, hashes[{bit}], 0)" for bit in range(SMALL_SET)
+    )
     subsets = small.withColumn("mask", F.explode(masks)).select(
-        "set", "size", F.bit_count("mask").alias("overlap"), F.expr(chosen).alias("signature")
+        "set",
+        "size",
+        F.bit_count("mask").cast("bigint").alias("shared_skills"),
+        F.expr(chosen).alias("signature"),
     )
     leaders = (
         subsets.groupBy("signature")
-        .agg(F.min("set").alias("partner"), F.min("size").alias("partner_size"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-        .drop("sets")
+        .agg(
+            F.min("set").alias("partner"),
+            F.min("size").alias("partner_size"),
+            (F.count("*") > 1).alias("is_needed"),
+        )
+        .where("is_needed")
+        .drop("is_needed")
+    )
+    met = attach(subsets, leaders, "signature").where(
+        (F.col("set") != F.col("partner")) & (_similarity(F.col("shared_skills")) >= min_similarity)
     )
-    similarity = _similarity(F.col("overlap"))
-    met = attach(subsets, leaders, "signature").where(similarity >= min_similarity)
-    best = F.max(F.struct(similarity, -F.col("partner"), "partner", "partner_size")).alias("best")
-    return _both_ways(met, "overlap").groupBy("set").agg(best).select("set", "best.partner", "best.partner_size")
+    return _best_partners(met).select(*_CANDIDATE)
 
 
 def _partners_by_minhash(contents: DataFrame, min_similarity: float) -> DataFrame:
@@ -139,23 +162,21 @@ def _partners_by_minhash(contents: DataFrame, min_similarity: float) -> DataFram
         .where("is_needed")
         .drop("is_needed")
     )
-    could_match = _similarity(F.least("size", "partner_size")) >= min_similarity
     met = attach(signatures, leaders, "signature").where(
-        could_match & (F.greatest("size", "partner_size") > SMALL_SET)
+        (F.col("set") != F.col("partner"))
+        & (F.greatest("size", "partner_size") > SMALL_SET)
+        & (_similarity(F.least("size", "partner_size")) >= min_similarity)
     )
-    return _both_ways(met).drop("size")
+    return met.select(*_CANDIDATE)
 
 
-def _best_verified(candidates: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:
-    """Count the skills that each candidate pair really shares, and keep each employee's best."""
+def _verified(candidates: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:
+    """The candidate pairs that are similar enough, counted on the skills and not on hashes."""
     own_skills = attach(contents.frame, candidates, "set")
     partner_skills = contents.select(F.col("set").alias("partner"), "skill")
-    verified = (
+    return (
         attach(own_skills, partner_skills, ["partner", "skill"], "semi")
-        .groupBy("employee_id", "size", "partner", "partner_size")
+        .groupBy(*_CANDIDATE, "size")
         .agg(F.count("*").alias("shared_skills"))
-        .withColumn("similarity", _similarity(F.col("shared_skills")))
-        .where(F.col("similarity") >= min_similarity)
+        .where(_similarity(F.col("shared_skills")) >= min_similarity)
     )
-    best = F.max(F.struct("similarity", "shared_skills", "partner")).alias("best")
-    return verified.groupBy("employee_id").agg(best).select("employee_id", "best.*")

@@ -1,63 +1,68 @@
 """What happened to people and their skills between consecutive snapshots.
 
-Every window here covers one key's dates, or a handful of score pairs, so none can grow large.
+The operators on scores take a history or the scored rows that it is made from: of repeats they
+keep the highest score, as cleaning does, which saves the shuffle of cleaning first.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillatlas.operators.snapshots import snapshot_dates
+from skillatlas.operators.snapshots import dates_literal, snapshot_dates
 from skillatlas.schemas import CLAIM_KEY
 from skillatlas.sources.tables import small_table
 
+# A timeline spans at most this many steps from date to date, which bounds the width of its row.
+STEPS_PER_TIMELINE = 12
 
-def _with_adjacent_dates(rows: DataFrame, dates: Sequence) -> DataFrame:
-    """Add the ``previous_date`` and ``next_date`` of each row's snapshot date."""
-    calendar = small_table(
-        rows.sparkSession,
-        list(zip([None, *dates], dates, [*dates[1:], None])),
-        "previous_date date, snapshot_date date, next_date date",
-    )
-    return rows.join(F.broadcast(calendar), "snapshot_date")
 
-
-def compare_with_previous(
-    rows: DataFrame, keys: Sequence[str], state: Column, dates: Sequence
+def timelines(
+    rows: DataFrame, keys: Sequence[str], state: Column, dates: Sequence[date]
 ) -> DataFrame:
-    """A row for each key that is present on a date or the one before, with ``old`` and ``new``.
+    """Pivot each key's highest ``state`` per date into arrays of ``dates`` and ``states``.
 
-    These hold the never-null ``state`` on ``previous_date`` and on ``snapshot_date``, and are null
-    where the key is absent. The first date has nothing to be compared with.
+    A long history is cut into several timelines, each beginning on the date where the last ends.
     """
-    by_date = Window.partitionBy(*keys).orderBy("snapshot_date")
-    stays = F.lead("snapshot_date").over(by_date) == F.col("next_date")
-    was_there = F.lag("snapshot_date").over(by_date) == F.col("previous_date")
-    states = _with_adjacent_dates(rows.select("snapshot_date", *keys, state.alias("state")), dates)
-    linked = states.withColumns(
-        {"before": F.when(was_there, F.lag("state").over(by_date)), "stays": F.coalesce(stays, F.lit(False))}
+    steps = max(1, min(STEPS_PER_TIMELINE, len(dates) - 1))
+    places = [
+        (day, start, offset)
+        for start in range(0, len(dates) - 1, steps)
+        for offset, day in enumerate(dates[start : start + steps + 1])
+    ]
+    calendar = small_table(rows.sparkSession, places, "snapshot_date date, start int, offset int")
+    states = [F.max(F.when(F.col("offset") == offset, state)) for offset in range(steps + 1)]
+    spanned = F.slice(dates_literal(dates), F.col("start") + 1, steps + 1)
+    return (
+        rows.join(F.broadcast(calendar), "snapshot_date")
+        .groupBy(*keys, "start")
+        .agg(F.array(*states).alias("states"))
+        .select(*keys, spanned.alias("dates"), "states")
     )
 
-    def comparison(earlier: str, later: str, old: Column, new: Column) -> Column:
-        return F.struct(
-            F.col(later).alias("snapshot_date"),
-            F.col(earlier).alias("previous_date"),
-            old.alias("old"),
-            new.alias("new"),
-        )
 
-    present = comparison("previous_date", "snapshot_date", F.col("before"), F.col("state"))
-    gone = comparison("snapshot_date", "next_date", F.col("state"), F.lit(None))
-    return linked.select(*keys, F.inline(F.array(present, F.when(~F.col("stays"), gone)))).where(
-        F.isnotnull("snapshot_date") & F.isnotnull("previous_date")
-    )
+def score_timelines(history: DataFrame) -> DataFrame:
+    return timelines(history, CLAIM_KEY, F.col("proficiency_score"), snapshot_dates(history))
+
 
+def compare_dates(lines: DataFrame) -> DataFrame:
+    """From timelines, a row for each key that is present on a date or on the one before.
 
-def score_comparisons(history: DataFrame) -> DataFrame:
-    """``compare_with_previous`` for each employee's score in each skill."""
-    return compare_with_previous(
-        history, CLAIM_KEY, F.col("proficiency_score"), snapshot_dates(history)
+    ``old`` is its state on ``previous_date`` and ``new`` that on ``snapshot_date``; null is absent.
+    """
+    keys, step = lines.columns[:-2], F.col("step")
+    return (
+        lines.select("*", F.posexplode("dates").alias("step", "snapshot_date"))
+        .where(step > 0)
+        .select(
+            *keys,
+            "snapshot_date",
+            F.get("dates", step - 1).alias("previous_date"),
+            F.get("states", step - 1).alias("old"),
+            F.get("states", step).alias("new"),
+        )
+        .where(F.isnotnull("old") | F.isnotnull("new"))
     )
 
 
@@ -71,7 +76,7 @@ def change_log(history: DataFrame) -> DataFrame:
         .otherwise("lowered")
     )
     return (
-        score_comparisons(history)
+        compare_dates(score_timelines(history))
         .where(~old.eqNullSafe(new))
         .select(
             "snapshot_date",
@@ -84,42 +89,21 @@ def change_log(history: DataFrame) -> DataFrame:
     )
 
 
-def validity_intervals(history: DataFrame) -> DataFrame:
-    """Compact the history to runs of dates with an unchanged score and department.
+def proficiency_transitions(history: DataFrame) -> DataFrame:
+    """How the skills of people present on two consecutive dates move between scores (0: not held).
 
-    ``valid_to`` is exclusive, and null for a run that reaches the latest date.
+    Each person's skills are counted per pair of scores first, so a window sees at most 24 rows.
     """
-    state = ["proficiency_score", "department"]
-    rows = history.select("snapshot_date", *CLAIM_KEY, *state)
-    by_date = Window.partitionBy(*CLAIM_KEY).orderBy("snapshot_date")
-    expected = F.struct(F.col("previous_date").alias("snapshot_date"), *state)
-    continues = F.lag(F.struct("snapshot_date", *state)).over(by_date).eqNullSafe(expected)
-    runs = (
-        _with_adjacent_dates(rows, snapshot_dates(history))
-        .withColumn("starts", F.when(~continues, F.col("snapshot_date")))
-        .withColumn("valid_from", F.max("starts").over(by_date))
-    )
-    is_current = F.bool_or(F.isnull("next_date"))
-    return (
-        runs.groupBy(*CLAIM_KEY, "valid_from", *state)
-        .agg(F.when(~is_current, F.max("next_date")).alias("valid_to"), is_current.alias("is_current"))
-        .select(*CLAIM_KEY, "valid_from", "valid_to", *state, "is_current")
+    per_person = (
+        compare_dates(score_timelines(history))
+        .groupBy(
+            "snapshot_date",
+            "employee_id",
+            F.coalesce("old", F.lit(0)).alias("from_score"),
+            F.coalesce("new", F.lit(0)).alias("to_score"),
+        )
+        .count()
     )
-
-
-def as_of(intervals: DataFrame, day) -> DataFrame:
-    """The skills that people held on any given day, from validity intervals."""
-    has_not_ended = F.col("is_current") | (F.col("valid_to") > F.lit(day))
-    return intervals.where((F.col("valid_from") <= F.lit(day)) & has_not_ended)
-
-
-def proficiency_transitions(history: DataFrame) -> DataFrame:
-    """How the skills of people present on two consecutive dates move between scores (0: not held)."""
-    scores = [
-        F.coalesce("old", F.lit(0)).alias("from_score"),
-        F.coalesce("new", F.lit(0)).alias("to_score"),
-    ]
-    per_person = score_comparisons(history).groupBy("snapshot_date", "employee_id", *scores).count()
     person = Window.partitionBy("snapshot_date", "employee_id")
     on_both_dates = F.least(F.max("from_score").over(person), F.max("to_score").over(person)) > 0
     totals = (
@@ -132,14 +116,63 @@ def proficiency_transitions(history: DataFrame) -> DataFrame:
     return totals.withColumn("share", F.col("transitions") / from_same_score)
 
 
+def validity_intervals(history: DataFrame) -> DataFrame:
+    """Compact clean history rows to runs of dates with an unchanged score and department.
+
+    ``valid_to`` is exclusive, and null for a run that reaches the latest date. A window sees the
+    dates of one key only.
+    """
+    dates = snapshot_dates(history)
+    calendar = small_table(
+        history.sparkSession,
+        list(zip([None, *dates], dates, [*dates[1:], None])),
+        "previous_date date, snapshot_date date, next_date date",
+    )
+    state = ["proficiency_score", "department"]
+    by_date = Window.partitionBy(*CLAIM_KEY).orderBy("snapshot_date")
+
+    def goes_on(neighbour, on: str) -> Column:
+        expected = F.struct(F.col(on).alias("snapshot_date"), *state)
+        return neighbour(F.struct("snapshot_date", *state)).over(by_date).eqNullSafe(expected)
+
+    edges = (
+        history.select("snapshot_date", *CLAIM_KEY, *state)
+        .join(F.broadcast(calendar), "snapshot_date")
+        .withColumns(
+            {"starts": ~goes_on(F.lag, "previous_date"), "ends": ~goes_on(F.lead, "next_date")}
+        )
+        .where(F.col("starts") | F.col("ends"))
+    )
+    valid_from = F.when(F.col("starts"), F.col("snapshot_date")).otherwise(
+        F.lag("snapshot_date").over(by_date)
+    )
+    return (
+        edges.withColumn("valid_from", valid_from)
+        .where("ends")
+        .select(
+            *CLAIM_KEY,
+            "valid_from",
+            F.col("next_date").alias("valid_to"),
+            *state,
+            F.isnull("next_date").alias("is_current"),
+        )
+    )
+
+
+def as_of(intervals: DataFrame, day: date) -> DataFrame:
+    """The skills that people held on any given day, from validity intervals."""
+    has_not_ended = F.col("is_current") | (F.col("valid_to") > F.lit(day))
+    return intervals.where((F.col("valid_from") <= F.lit(day)) & has_not_ended)
+
+
 def department_turnover(history: DataFrame) -> DataFrame:
-    """Explain each department's change in headcount by joiners, leavers and internal moves."""
+    """From clean history rows: each department's joiners, leavers and moves between the dates."""
     people = history.groupBy("snapshot_date", "employee_id").agg(
         F.min("department").alias("department"), F.count("*").alias("skills")
     )
-    compared = compare_with_previous(
-        people, ["employee_id"], F.struct("department", "skills"), snapshot_dates(history)
-    )
+    state = F.struct("department", "skills")
+    compared = compare_dates(timelines(people, ["employee_id"], state, snapshot_dates(history)))
+
     # Each person is entered once under the earlier department and once under the later one.
     is_later = F.col("is_later")
     entries = compared.withColumn("is_later", F.explode(F.lit([False, True]))).withColumns(
@@ -150,6 +183,7 @@ def department_turnover(history: DataFrame) -> DataFrame:
     )
     outside = F.isnull("there")
     moved = ~outside & ~F.col("here.department").eqNullSafe(F.col("there.department"))
+    lost = F.when(~is_later & outside, F.col("here.skills")).otherwise(0)
     return (
         entries.where(F.isnotnull("here"))
         .groupBy("snapshot_date", F.col("here.department").alias("department"))
@@ -160,6 +194,6 @@ def department_turnover(history: DataFrame) -> DataFrame:
             F.count_if(~is_later & outside).alias("leavers"),
             F.count_if(is_later & moved).alias("moved_in"),
             F.count_if(~is_later & moved).alias("moved_out"),
-            F.sum(F.when(~is_later & outside, F.col("here.skills")).otherwise(0)).alias("skills_lost"),
+            F.sum(lost).alias("skills_lost"),
         )
     )

@@ -15,7 +15,9 @@ from skillatlas.plans.ranking import joined_in_order, top_per_group
 def curated_labels(catalog: DataFrame) -> DataFrame:
     """The curators' filing as labels. A skill filed more than once takes its smallest group."""
     filed = catalog.where((F.col("skill") != "") & F.isnotnull("group_id"))
-    return filed.groupBy(normalized("skill").alias("skill")).agg(F.min("group_id").alias("cluster_id"))
+    return filed.groupBy(normalized("skill").alias("skill")).agg(
+        F.min("group_id").alias("cluster_id")
+    )
 
 
 def curated_names(groups: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ def headline_tiles(clean: DataFrame, labels: DataFrame) -> DataFrame:
     skills = clean.select("skill").distinct().join(labels, "skill", "left")
     counts = skills.agg(
         F.struct(
-            F.count("*").alias("total_skills"), F.count_distinct("cluster_id").alias("total_clusters")
+            F.count("*").alias("total_skills"),
+            F.count_distinct("cluster_id").alias("total_clusters"),
         )
     )
     people = clean.agg(
@@ -38,7 +39,10 @@ def drilldown(clean: DataFrame, labels: DataFrame) -> DataFrame:
         )
 
     rows = attach(
-        clean.select("employee_id", "department", "skill", "proficiency_score"), labels, "skill", "left"
+        clean.select("employee_id", "department", "skill", "proficiency_score"),
+        labels,
+        "skill",
+        "left",
     )
     people = rolled_up(
         rows.select(*cell, "employee_id").distinct(),

@@ -19,13 +19,21 @@ from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS, RECORD_COLUMNS
 
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``cells``, its file's ``header`` and the flag ``is_record``."""
+    """Each line with its ``cells``, its role, and what its file's ``header`` has and lacks."""
     header_text = without_byte_order_mark(F.min_by("line_text", "line_no"))
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), header_text.alias("header")
     )
     no_cells = F.array().cast("array<string>")
-    headers = first_lines.withColumn("header", F.coalesce(split_cells(F.col("header")), no_cells))
+    positions = [F.array_position("header", name).cast("int") - 1 for name in RECORD_COLUMNS]
+    headers = first_lines.withColumn(
+        "header", F.coalesce(split_cells(F.col("header")), no_cells)
+    ).withColumns(
+        {
+            "positions": F.array(*positions),
+            "missing": F.array_except(F.lit(list(RECORD_COLUMNS)), "header"),
+        }
+    )
     return attach(lines, headers, "file_name").withColumns(
         {
             "is_header": F.col("line_no") == F.col("header_line_no"),
@@ -37,12 +45,8 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     """The cell under the first header cell of this name; null if it is absent or empty."""
-    position = F.array_position("header", name).cast("int")
-    return empty_as_null(F.get("cells", position - 1)).alias(name)
-
-
-def _missing_columns() -> Column:
-    return F.array_except(F.lit(list(RECORD_COLUMNS)), "header")
+    position = F.col("positions")[RECORD_COLUMNS.index(name)]
+    return empty_as_null(F.get("cells", position)).alias(name)
 
 
 def scan_records(lines: DataFrame) -> DataFrame:
@@ -68,24 +72,16 @@ def check_format(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.count_if(is_record).alias("n_records"),
-            F.any_value("header").alias("header"),
+            F.any_value("header").alias("header_columns"),
+            F.any_value("missing").alias("missing_columns"),
             F.min_by("line_text", F.when(is_record, F.col("line_no"))).alias("sample_record"),
             F.count_if(is_record & F.isnull("cells")).alias("malformed_records"),
             F.count_if(is_record & (surplus < 0)).alias("short_records"),
             F.count_if(is_record & (surplus > 0)).alias("long_records"),
         )
     )
-    return files.select(
-        "file_name",
-        "n_records",
-        F.col("header").alias("header_columns"),
-        _missing_columns().alias("missing_columns"),
-        "sample_record",
-        "malformed_records",
-        "short_records",
-        "long_records",
-        ((F.size(_missing_columns()) == 0) & (F.col("malformed_records") == 0)).alias("is_valid"),
-    )
+    is_valid = (F.size("missing_columns") == 0) & (F.col("malformed_records") == 0)
+    return files.withColumn("is_valid", is_valid)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -102,7 +98,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     widest = F.max(F.when(F.isnotnull("value"), type_width(F.col("value"))))
     inferred = F.element_at(F.lit(list(CELL_TYPES)), F.coalesce(widest, F.lit(len(CELL_TYPES))))
-    return values.groupBy("file_name", (F.col("position") + 1).alias("column_no"), "column_name").agg(
+    return values.groupBy(
+        "file_name", (F.col("position") + 1).alias("column_no"), "column_name"
+    ).agg(
         inferred.alias("inferred_type"),
         F.count("value").alias("n_values"),
         (F.count_if("is_readable") - F.count("value")).alias("n_missing"),
@@ -114,7 +112,7 @@ def triage(lines: DataFrame) -> DataFrame:
 
     A file that lacks a column is rejected whole, and its header line is listed with its records.
     """
-    parsed = _parsed_lines(lines).withColumn("missing", _missing_columns())
+    parsed = _parsed_lines(lines)
     is_rejected = F.size("missing") > 0
     fields = parsed.where(F.col("is_record") | (F.col("is_header") & is_rejected)).select(
         "file_name", "line_no", "line_text", "missing", "cells", *map(_field, RECORD_COLUMNS)
@@ -135,7 +133,9 @@ def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     details = [column for column in CLEAN_COLUMNS if column not in CLAIM_KEY]
     old = stored.select(*CLAIM_KEY, F.struct(*details).alias("old"))
     new = incoming.select(*CLAIM_KEY, F.struct(*details).alias("new"))
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    outcome = (
+        F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    )
     return (
         old.join(new, list(CLAIM_KEY), "full")
         .select(*CLAIM_KEY, F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))

@@ -77,7 +77,9 @@ def missing_critical_skills(clean: DataFrame, requirements: DataFrame) -> DataFr
     asked = stated_needs(requirements).groupBy("skill").agg(
         F.sum("required").alias("required"), F.count_distinct("department").alias("departments")
     )
-    return asked.where(F.col("required") > 0).join(clean.select("skill").distinct(), "skill", "anti")
+    return asked.where(F.col("required") > 0).join(
+        clean.select("skill").distinct(), "skill", "anti"
+    )
 
 
 def missing_skills_by_department(clean: DataFrame, requirements: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ def missing_skills_by_department(clean: DataFrame, requirements: DataFrame) -> D
     """
     held = materialize(holder_counts(clean, ["department"]))
     named = held.where(F.isnotnull("department"))
-    departments = measure(number_rows(named.select("department").distinct(), [], ["department"], "no"))
+    departments = measure(
+        number_rows(named.select("department").distinct(), [], ["department"], "no")
+    )
     company = held.groupBy("skill").agg(F.sum("holders").alias("holders_elsewhere"))
     critical = critical_skills(requirements).join(company, "skill", "left").fillna(0)
 
@@ -210,4 +214,6 @@ def cluster_gap_summary(gaps: DataFrame, labels: DataFrame, names: DataFrame) ->
             F.when(F.sum("gap") > 0, widest).alias("widest_gap_skill"),
         )
     )
-    return totals.join(names, "cluster_id", "left").select("cluster_id", "name", *totals.columns[1:])
+    return totals.join(names, "cluster_id", "left").select(
+        "cluster_id", "name", *totals.columns[1:]
+    )

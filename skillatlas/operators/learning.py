@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.operators.affinity import holdings_of
-from skillatlas.operators.changes import score_comparisons
+from skillatlas.operators.changes import compare_dates, score_timelines
 from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.profiles import holder_counts
 from skillatlas.operators.snapshots import is_on, snapshot_dates
@@ -22,18 +22,15 @@ def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
     """Steps from a skill held on one date to a skill gained by the next.
 
     ``employees`` counts the people who ever made the step, and ``could_have`` those who ever held
-    ``from_skill`` on the earlier of two dates.
+    ``from_skill`` and went on to gain any skill.
     """
-    compared = materialize(
-        score_comparisons(history).select(
-            F.col("employee_id").alias("holder"),
-            F.col("snapshot_date").alias("occasion"),
-            F.col("skill").alias("item"),
-            F.isnotnull("old").alias("was_held"),
-        )
+    compared = compare_dates(materialize(score_timelines(history))).withColumnsRenamed(
+        {"employee_id": "holder", "snapshot_date": "occasion", "skill": "item"}
     )
-    held = compared.where("was_held").drop("was_held")
-    gained = compared.where(~F.col("was_held")).drop("was_held")
+    basket = ["holder", "occasion"]
+    gained = materialize(compared.where(F.isnull("old")).select(*basket, "item"))
+    held = compared.where(F.isnotnull("old")).select(*basket, "item")
+    held = materialize(attach(held, gained.select(*basket).distinct(), basket, "semi"))
     return shared_holders_across(held, gained, min_employees).select(
         F.col("item_a").alias("from_skill"),
         F.col("item_b").alias("to_skill"),
@@ -45,11 +42,13 @@ def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
 def next_skills(history: DataFrame, k: int = 3, min_employees: int = 3) -> DataFrame:
     """For each skill, the ``k`` skills that its holders most often went on to learn."""
     order = [F.desc("employees"), "to_skill"]
-    ranked = top_per_group(learning_steps(history, min_employees), "from_skill", order, k, "step_rank")
+    ranked = top_per_group(
+        learning_steps(history, min_employees), "from_skill", order, k, "step_rank"
+    )
     return ranked.select("from_skill", "step_rank", "to_skill", "employees")
 
 
-def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 12) -> DataFrame:
     """``k`` skills for each employee to learn, by item-based collaborative filtering.
 
     The model is each skill's closest ``neighbours``: those its holders most often also have,
@@ -63,12 +62,18 @@ def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 20) -> Data
         # Whole numbers add up the same in any order, so reruns agree.
         vote = F.ceil(1e9 * share / F.pow(f"holders_{target}", 0.25))
         return F.struct(
-            F.col(f"item_{source}").alias("skill"), F.col(f"item_{target}").alias("other"), vote.alias("vote")
+            F.col(f"item_{source}").alias("skill"),
+            F.col(f"item_{target}").alias("other"),
+            vote.alias("vote"),
         )
 
-    edges = shared_holders(holdings_of(held), 3).select(F.inline(F.array(edge("a", "b"), edge("b", "a"))))
+    edges = shared_holders(holdings_of(held), 3).select(
+        F.inline(F.array(edge("a", "b"), edge("b", "a")))
+    )
     model = top_per_group(edges, "skill", [F.desc("vote"), "other"], neighbours).drop("rank")
-    votes = attach(held, model, "skill").select("employee_id", F.col("other").alias("skill"), "vote")
+    votes = attach(held, model, "skill").select(
+        "employee_id", F.col("other").alias("skill"), "vote"
+    )
     tallies = (
         votes.unionByName(held, allowMissingColumns=True)
         .groupBy(*CLAIM_KEY)
@@ -76,13 +81,14 @@ def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 20) -> Data
         .where(~F.col("is_held"))
     )
     voted = materialize(
-        top_per_group(tallies, "employee_id", [F.desc("votes"), "skill"], k).select(*CLAIM_KEY, "rank")
+        top_per_group(tallies, "employee_id", [F.desc("votes"), "skill"], k)
+        .select(*CLAIM_KEY, "rank")
     )
 
     taken = held.withColumn("rank", F.lit(0)).unionByName(voted)
-    short = taken.groupBy("employee_id").agg(F.max("rank").alias("filled")).where(F.col("filled") < k)
+    filled = taken.groupBy("employee_id").agg(F.max("rank").alias("filled"))
+    short = measure(filled.where(F.col("filled") < k))
     popularity = number_rows(holder_counts(held), [], [F.desc("holders"), "skill"], "place")
-    short = measure(short)
     extra = _first_lacking(attach(taken, short, "employee_id", "semi"), popularity, k)
     topped_up = (
         attach(extra, short, "employee_id")
@@ -125,11 +131,10 @@ def learning_paths(
     gaps = materialize(gap_table(held, requirements).where(F.col("gap") > 0).select("skill", "gap"))
     routes = _routes_to_gaps(learning_steps(history), gaps, max_steps)
 
-    reachable = attach(held, routes, "skill").join(
-        held.withColumnRenamed("skill", "goal"), ["employee_id", "goal"], "anti"
-    )
-    per_goal = top_per_group(reachable, ["employee_id", "goal"], _by_promise(), 1).drop("rank")
-    routed = materialize(top_per_group(per_goal, "employee_id", _by_promise(), goals, "goal_no"))
+    aim = ["employee_id", "goal"]
+    per_goal = top_per_group(attach(held, routes, "skill"), aim, _by_promise(), 1).drop("rank")
+    still_open = per_goal.join(held.withColumnRenamed("skill", "goal"), aim, "anti")
+    routed = materialize(top_per_group(still_open, "employee_id", _by_promise(), goals, "goal_no"))
 
     unrouted = attach(held, routed.select("employee_id").distinct(), "employee_id", "anti")
     by_gap = number_rows(gaps, [], [F.desc("gap"), "skill"], "place")
@@ -170,7 +175,9 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int
     Routes grow backwards from the goals, by one join per step.
     """
     share = F.col("employees") / (F.col("could_have") + _DOUBT)
-    steps = materialize(steps.select("from_skill", F.col("to_skill").alias("skill"), share.alias("share")))
+    steps = materialize(
+        steps.select("from_skill", F.col("to_skill").alias("skill"), share.alias("share"))
+    )
     goals = gaps.select(
         "skill",
         F.col("skill").alias("goal"),
@@ -205,7 +212,9 @@ def _first_lacking(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     ranking = measure(ranking)
     places = attach(taken.select(*CLAIM_KEY), ranking.select("skill", "place"), "skill", "left")
     own = F.coalesce("place", F.lit(0))
-    proposed = F.array_union(F.sequence(F.lit(1).cast("bigint"), F.lit(k)), F.sequence(own, own + k))
+    proposed = F.array_union(
+        F.sequence(F.lit(1).cast("bigint"), F.lit(k)), F.sequence(own, own + k)
+    )
     free = (
         places.select("employee_id", own.alias("own"), F.explode(proposed).alias("place"))
         .groupBy("employee_id", "place")

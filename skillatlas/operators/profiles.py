@@ -121,7 +121,9 @@ def team_composition(clean: DataFrame) -> DataFrame:
         F.count("*").alias("holders"), F.avg("proficiency_score").alias("avg_proficiency")
     )
     staff = clean.groupBy("department").agg(F.count_distinct("employee_id").alias("headcount"))
-    return attach(held, staff, "department").withColumn("share", F.col("holders") / F.col("headcount"))
+    return attach(held, staff, "department").withColumn(
+        "share", F.col("holders") / F.col("headcount")
+    )
 
 
 def signature_skills(clean: DataFrame, k: int = 5, min_holders: int = 3) -> DataFrame:

@@ -64,7 +64,9 @@ def conflicting_claims(records: DataFrame) -> DataFrame:
             F.min("years_experience").alias("min_years"),
             F.max("years_experience").alias("max_years"),
         )
-        .where((F.col("min_score") < F.col("max_score")) | (F.col("min_years") < F.col("max_years")))
+        .where(
+            (F.col("min_score") < F.col("max_score")) | (F.col("min_years") < F.col("max_years"))
+        )
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import compact_date, date_in_file_name, empty_as_null
 from skillatlas.functions.literals import array_literal
-from skillatlas.operators.cleaning import clean_records, drop_null_keys
+from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims, scored_records
 from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 
@@ -50,15 +50,22 @@ def scan_snapshots(uploads: DataFrame, wanted: Mapping[date, datetime] | None =
     )
 
 
+def scored_snapshots(
+    uploads: DataFrame, wanted: Mapping[date, datetime] | None = None
+) -> DataFrame:
+    """The rows of the history before its repeats are removed, which takes no shuffle."""
+    return scored_records(drop_null_keys(scan_snapshots(uploads, wanted)))
+
+
 def build_history(uploads: DataFrame, wanted: Mapping[date, datetime] | None = None) -> DataFrame:
     """Clean each date's last upload on its own."""
-    return clean_records(scan_snapshots(uploads, wanted), by=["snapshot_date"])
+    return keep_best_claims(scored_snapshots(uploads, wanted), by=["snapshot_date"])
 
 
 def newest_upload(uploads: DataFrame) -> dict[date, datetime]:
     """The entry of ``latest_uploads`` for the greatest date that has clean rows, if any."""
     for day, uploaded_at in sorted(latest_uploads(uploads).items(), reverse=True):
-        if not drop_null_keys(scan_snapshots(uploads, {day: uploaded_at})).isEmpty():
+        if not scored_snapshots(uploads, {day: uploaded_at}).isEmpty():
             return {day: uploaded_at}
     return {}
 

@@ -21,14 +21,15 @@ def spelling_variants(profile: DataFrame, min_length: int = 5) -> DataFrame:
     """
     by_popularity = [F.desc("employee_count"), "skill"]
     ranked = measure(number_rows(profile.select("skill", "employee_count"), [], by_popularity))
+    names = ranked.spread(_NAMES_AT_ONCE)
     corrections = (
-        _patterns(ranked.frame.where(F.col("employee_count") > 1), as_typo=False)
+        _patterns(names.where(F.col("employee_count") > 1), as_typo=False)
         .groupBy("high", "low")
         .agg(F.min("rank").alias("best"))
     )
     # A pattern fits at most one name per character of the alphabet, so this join cannot skew.
     best = (
-        _patterns(ranked.frame.where(F.length("skill") >= min_length), as_typo=True)
+        _patterns(names.where(F.length("skill") >= min_length), as_typo=True)
         .join(corrections.hint("shuffle_hash"), ["high", "low"])
         .where(F.col("best") < F.col("rank"))
         .groupBy("rank")
@@ -52,6 +53,8 @@ def _patterns(ranked: DataFrame, as_typo: bool) -> DataFrame:
             for start in range(0, len(batch), _NAMES_AT_ONCE):
                 names = batch.slice(start, _NAMES_AT_ONCE)
                 (high, low), owners = patterns(names["skill"].to_pylist(), as_typo)
-                yield pa.record_batch({"high": high, "low": low, "rank": names["rank"].take(owners)})
+                yield pa.record_batch(
+                    {"high": high, "low": low, "rank": names["rank"].take(owners)}
+                )
 
     return ranked.select("skill", "rank").mapInArrow(expand, "high bigint, low bigint, rank bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skillatlas.functions.fields import QUALIFIED_SCORE, normalized
 from skillatlas.operators.profiles import headcount
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, measure
+from skillatlas.plans.lineage import Measured, materialize, measure
 from skillatlas.plans.ranking import top_per_group
 from skillatlas.sources.tables import small_table
 
@@ -18,11 +18,14 @@ _TEAM = (
 
 def requested_skills(requests: DataFrame) -> DataFrame:
     """``(request_id, threshold, n_skills, skill)`` for each distinct skill that a request names."""
-    skills = F.array_distinct(F.array_compact(F.transform("skill_categories", lambda s: normalized(s))))
+    skills = F.array_distinct(F.array_compact(F.transform("skill_categories", normalized)))
     threshold = F.coalesce("threshold", F.lit(QUALIFIED_SCORE))
     listed = requests.select("request_id", threshold.alias("threshold"), skills.alias("skills"))
     return listed.select(
-        "request_id", "threshold", F.size("skills").alias("n_skills"), F.explode("skills").alias("skill")
+        "request_id",
+        "threshold",
+        F.size("skills").alias("n_skills"),
+        F.explode("skills").alias("skill"),
     )
 
 
@@ -65,7 +68,9 @@ def staffing_matches(clean: DataFrame, requests: DataFrame, k: int = 10) -> Data
     return (
         top_per_group(matches, "request_id", order, k, "match_rank")
         .join(totals, "request_id")
-        .select("request_id", "match_rank", "employee_id", "total_score", "total_years", "n_matches")
+        .select(
+            "request_id", "match_rank", "employee_id", "total_score", "total_years", "n_matches"
+        )
     )
 
 
@@ -77,45 +82,43 @@ def form_teams(clean: DataFrame, requests: DataFrame) -> DataFrame:
     All requests make their next pick in the same pass.
     """
     offer = F.sort_array(F.collect_list(F.struct("skill", "proficiency_score")))
-    candidates = (
+    offers = _distinct_offers(
         _qualified_holdings(clean, requests)
-        .groupBy("request_id", F.col("n_skills").alias("open_skills"), "employee_id")
+        .groupBy("request_id", F.col("n_skills").alias("remaining"), "employee_id")
         .agg(offer.alias("offer"))
     )
-    total_score = F.aggregate("offer", F.lit(0), lambda total, held: total + held.proficiency_score)
-    merit = F.struct(-F.size("offer"), -total_score, "employee_id", "offer")
-    teams = small_table(clean.sparkSession, [], _TEAM)
-
-    pick_no = 0
-    while True:
-        distinct_offers = measure(
-            candidates.groupBy("request_id", "open_skills", "offer").agg(
-                F.min("employee_id").alias("employee_id")
-            ),
-            as_table=True,
-        )
-        if distinct_offers.rows == 0:
-            return teams
+    teams, pick_no = small_table(clean.sparkSession, [], _TEAM), 0
+    while offers.rows:
         pick_no += 1
-        best = distinct_offers.frame.groupBy("request_id", "open_skills").agg(F.min(merit).alias("best"))
-        picks = measure(
-            best.select(
-                "request_id",
-                F.lit(pick_no).alias("pick_no"),
-                "best.employee_id",
-                F.col("best.offer.skill").alias("covered_skills"),
-                (F.col("open_skills") - F.size("best.offer")).alias("remaining"),
-            )
-        )
-        teams = teams.unionByName(picks.frame)
+        picks = measure(_best_offers(offers.frame))
+        teams = teams.unionByName(picks.frame.withColumn("pick_no", F.lit(pick_no)))
+        progress = picks.select("request_id", "covered_skills", "remaining")
         still_open = F.filter("offer", lambda held: ~F.array_contains("covered_skills", held.skill))
-        candidates = (
-            attach(distinct_offers.frame, picks.select("request_id", "covered_skills", "remaining"), "request_id")
-            .select(
-                "request_id",
-                F.col("remaining").alias("open_skills"),
-                "employee_id",
-                still_open.alias("offer"),
-            )
+        offers = _distinct_offers(
+            attach(offers.frame.drop("remaining"), progress, "request_id")
+            .withColumn("offer", still_open)
             .where(F.size("offer") > 0)
         )
+    return teams
+
+
+def _distinct_offers(offers: DataFrame) -> Measured:
+    firsts = offers.groupBy("request_id", "remaining", "offer").agg(
+        F.min("employee_id").alias("employee_id")
+    )
+    return measure(firsts, as_table=True)
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    total_score = F.aggregate("offer", F.lit(0), lambda total, held: total + held.proficiency_score)
+    merit = F.struct(-F.size("offer"), -total_score, "employee_id", "offer")
+    return (
+        offers.groupBy("request_id", "remaining")
+        .agg(F.min(merit).alias("best"))
+        .select(
+            "request_id",
+            "best.employee_id",
+            F.col("best.offer.skill").alias("covered_skills"),
+            (F.col("remaining") - F.size("best.offer")).alias("remaining"),
+        )
+    )

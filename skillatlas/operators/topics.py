@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from skillatlas.clustering.scaling import Z_COLUMNS, standardize
 from skillatlas.functions.fields import name_terms
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize
+from skillatlas.plans.lineage import materialize, measure
 from skillatlas.plans.ranking import joined_in_order, top_per_group
 
 # A word's first and last letters survive most typos. They vote with a fraction of its weight.
 _STEM_LENGTH = 5
 _STEM_WEIGHT = 0.2
+_NAMES_PER_TASK = 1_024
 
 # What a cluster is called whose mean z-score lies farthest above or below 0 in each metric.
 _TRAITS = {
@@ -28,10 +29,11 @@ def classify_skills(skills: DataFrame, labels: DataFrame) -> DataFrame:
     only counts, so a labelled skill is left out of it exactly by subtracting its own. A name with
     no known word gets the most common topic.
     """
-    labels = materialize(labels.select("skill", F.col("cluster_id").alias("catalog_group")))
-    named = materialize(skills.select("skill").distinct().join(labels, "skill", "left"))
+    labels = measure(labels.select("skill", F.col("cluster_id").alias("catalog_group")))
+    named = measure(skills.select("skill").distinct().join(labels.frame, "skill", "left"))
     evidence = (
-        labels.select(F.col("catalog_group").alias("topic"), _clues())
+        labels.spread(_NAMES_PER_TASK)
+        .select(F.col("catalog_group").alias("topic"), _clues())
         .groupBy("clue", "topic")
         .agg(F.count("*").alias("names"))
         .withColumn("all_names", F.sum("names").over(Window.partitionBy("clue")))
@@ -41,14 +43,16 @@ def classify_skills(skills: DataFrame, labels: DataFrame) -> DataFrame:
     # Whole numbers add up the same in any order, so reruns agree.
     vote = F.floor(1e9 * F.col("weight") * others / (all_others + 1))
     tallies = (
-        attach(named.select("*", _clues()), evidence, "clue")
+        attach(named.spread(_NAMES_PER_TASK).select("*", _clues()), evidence, "clue")
         .where(others > 0)
         .groupBy("skill", "topic")
         .agg(F.sum(vote).alias("votes"))
     )
-    winners = top_per_group(tallies, "skill", [F.desc("votes"), "topic"], 1).select("skill", "topic")
-    predicted = F.coalesce("topic", _most_common_topic(labels))
-    return named.join(winners, "skill", "left").select(
+    winners = top_per_group(
+        tallies, "skill", [F.desc("votes"), "topic"], 1
+    ).select("skill", "topic")
+    predicted = F.coalesce("topic", _most_common_topic(labels.frame))
+    return named.frame.join(winners, "skill", "left").select(
         "skill",
         "catalog_group",
         predicted.alias("predicted_group"),
@@ -77,7 +81,10 @@ def _most_common_topic(labels: DataFrame) -> Column:
 
     def standing(topic: int, names: int) -> Column:
         others = names - F.col("catalog_group").eqNullSafe(topic).cast("bigint")
-        return F.when(others > 0, F.struct((-others).alias("order"), F.lit(topic).cast("bigint").alias("topic")))
+        return F.when(
+            others > 0,
+            F.struct((-others).alias("order"), F.lit(topic).cast("bigint").alias("topic")),
+        )
 
     if not leaders:
         return F.lit(None).cast("bigint")
@@ -106,18 +113,25 @@ def theme_names(assignments: DataFrame, labels: DataFrame, names: DataFrame) ->
         }
     ).where(F.isnotnull("name"))
     surplus = F.col("share") - F.col("usual") / everyone
-    leading = top_per_group(shares.withColumn("surplus", surplus), "cluster_id", [F.desc("surplus"), "name"], 2)
+    leading = top_per_group(
+        shares.withColumn("surplus", surplus), "cluster_id", [F.desc("surplus"), "name"], 2
+    )
     first_share = F.first("share").over(Window.partitionBy("cluster_id").orderBy("rank"))
     themes = (
         leading.withColumn("first_share", first_share)
         .where((F.col("rank") == 1) | (F.col("first_share") < 0.5))
         .groupBy("cluster_id")
-        .agg(joined_in_order("name", "rank", " & ").alias("theme"), F.sum("share").alias("theme_share"))
+        .agg(
+            joined_in_order("name", "rank", " & ").alias("theme"),
+            F.sum("share").alias("theme_share"),
+        )
     )
 
     def trait(z_column: str) -> Column:
         mean, (above, below) = F.avg(z_column), _TRAITS[z_column]
-        return F.struct(F.abs(mean).alias("strength"), F.when(mean > 0, above).otherwise(below).alias("word"))
+        return F.struct(
+            F.abs(mean).alias("strength"), F.when(mean > 0, above).otherwise(below).alias("word")
+        )
 
     clusters = scaled.groupBy("cluster_id").agg(
         F.count("*").alias("num_skills"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FIELD_OVERHEAD_BYTES = 16
+_SMALL_PARTITION_BYTES = 4 << 20
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -66,6 +67,16 @@ class Measured:
         """Some of the columns, possibly renamed; the measured size remains an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def spread(self, rows_per_task: int) -> DataFrame:
+        """The frame in enough partitions for work that is costly per row.
+
+        Spark sizes partitions by bytes, and would leave a small frame to one or two tasks.
+        """
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, self.rows // rows_per_task)
+        is_small = self.size_bytes < cores * _SMALL_PARTITION_BYTES
+        return self.frame.repartition(tasks) if is_small and tasks > 1 else self.frame
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether it is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""

@@ -61,8 +61,8 @@ def _count_pairs(
     are looked up afterwards for just the pairs that were found.
     """
     shared = (F.count("*") if len(basket) == 1 else F.count_distinct("holder")).alias("shared")
-    holders = left.select("holder") if left is right else left.select("holder").union(right.select("holder"))
-    large = measure(holders.groupBy("holder").count().where(F.col("count") > LARGE_HOLDER_ROWS))
+    rows = left if left is right else left.unionByName(right)
+    large = measure(rows.groupBy("holder").count().where(F.col("count") > LARGE_HOLDER_ROWS))
     if large.rows == 0:
         met = _side(left, "a").join(_side(right, "b").hint("shuffle_hash"), basket)
         return met.where(keep).groupBy(*_PAIR).agg(shared).where(F.col("shared") >= min_shared)

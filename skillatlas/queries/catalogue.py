@@ -17,9 +17,11 @@ from skillatlas.queries import (
     topics,
 )
 
+_AREAS = (records, deliveries, profiles, gaps, history, topics, similarity, clustering, streams)
+
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (records, deliveries, profiles, gaps, history, topics, similarity, clustering, streams)
+    for module in _AREAS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

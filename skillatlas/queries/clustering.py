@@ -12,7 +12,7 @@ from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_da
 from skillatlas.jobs.etl import publish_processed
 from skillatlas.jobs.training import run_scoring
 from skillatlas.jobs.upload_report import run_upload_report
-from skillatlas.operators import assessments, topics
+from skillatlas.operators import assessments, dashboard, topics
 from skillatlas.operators.profiles import METRICS, skill_profile
 from skillatlas.operators.snapshots import build_history, newest_upload
 from skillatlas.plans.lineage import materialize, new_folder
@@ -70,12 +70,15 @@ def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     sweep = selection.silhouette_sweep(Points.of(_scaled(spark, data_dir)), selection.JOB_KS)
     best = selection.best_k(sweep)
     rows = [(k, each.model.inertia, each.silhouette, k == best) for k, each in sweep.items()]
-    return small_table(spark, rows, "k int, inertia double, silhouette_score double, is_best boolean")
+    return small_table(
+        spark, rows, "k int, inertia double, silhouette_score double, is_best boolean"
+    )
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the clustering error falls as k grows, and where it stops falling fast."""
-    return selection.curve_table(spark, selection.inertia_curve(Points.of(_scaled(spark, data_dir))))
+    curve = selection.inertia_curve(Points.of(_scaled(spark, data_dir)))
+    return selection.curve_table(spark, curve)
 
 
 def skill_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +98,27 @@ def results_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.stats(run.timestamp)
 
 
+def summary_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the clustering job, and return the figures of the JSON summary that it stored."""
+    results, _ = _clustering_run(spark, data_dir)
+    return results.summaries().drop("timestamp")
+
+
+def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit five clusters, save and reload the model, and show its centres in the original units."""
+    path = new_folder(spark, "model")
+    SkillModel.fit(inputs.profile_once(spark, data_dir)).save(spark, path)
+    return SkillModel.load(spark, path).describe(spark)
+
+
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four tiles when the clusters are fitted ones."""
+    clean = inputs.clean_once(spark, data_dir, "proficiency_score", "years_experience")
+    scaled = scaling.standardize(materialize(skill_profile(clean)))
+    labels = selection.choose_by_silhouette(Points.of(scaled)).label(scaled)
+    return dashboard.headline_tiles(clean, labels.select("skill", "cluster_id"))
+
+
 def clustering_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job for every snapshot date, and return the stored summaries."""
     return run_for_every_date(inputs.history(spark, data_dir), new_folder(spark, "run-history"))
@@ -111,7 +135,9 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = inputs.uploads(spark, data_dir)
     snapshot = build_history(uploads, newest_upload(uploads))
     SkillModel.fit(materialize(skill_profile(snapshot))).save(spark, f"{folder}/model")
-    scored = run_scoring(inputs.profile(spark, data_dir), f"{folder}/model", f"{folder}/assignments")
+    scored = run_scoring(
+        inputs.profile(spark, data_dir), f"{folder}/model", f"{folder}/assignments"
+    )
     return scored.drop(*METRICS)
 
 
@@ -158,7 +184,8 @@ def cluster_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean scores of the clusters that grow from a typical engineer and analyst."""
     scores = read_input(spark, data_dir, "employee_scores")
-    return assessments.cluster_profile(employees.cluster_employees(scores, centres=employees.TYPICAL_CENTRES))
+    clustered = employees.cluster_employees(scores, centres=employees.TYPICAL_CENTRES)
+    return assessments.cluster_profile(clustered)
 
 
 def employee_skill_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from skillatlas.queries.inputs_sql import DISTANCE, POINTS, PROFILE, rounded_mea
 _WEIGHTS = r"""
 words AS (
     SELECT skill, term, count(*) AS tf
-    FROM (SELECT skill, unnest(regexp_extract_all(lower(skill), '[\pL\pN_]{2,}')) AS term FROM profile)
+    FROM (
+        SELECT skill, unnest(regexp_extract_all(lower(skill), '[\pL\pN_]{2,}')) AS term FROM profile
+    )
     GROUP BY ALL
 ), frequent AS (
     SELECT term, count(*) AS df FROM words GROUP BY term ORDER BY sum(tf) DESC, term LIMIT 50
@@ -32,8 +34,9 @@ FROM profile LEFT JOIN weights USING (skill)"""
 
 COMBINED_FEATURES = f"""
 WITH {POINTS}, {_WEIGHTS},
-slots AS (SELECT skill, unnest((SELECT list(term_index) FROM vocabulary)) AS term_index FROM profile),
-vectors AS (
+slots AS (
+    SELECT skill, unnest((SELECT list(term_index) FROM vocabulary)) AS term_index FROM profile
+), vectors AS (
     SELECT skill, list(coalesce(weight, 0) ORDER BY term_index) AS name_weights
     FROM slots LEFT JOIN weights USING (skill, term_index) GROUP BY skill
 )
@@ -46,7 +49,8 @@ near AS (SELECT a.skill, b.skill AS other FROM points a JOIN points b ON {DISTAN
 cores AS (SELECT skill FROM near GROUP BY skill HAVING count(*) >= 5),
 near_core AS (SELECT * FROM near WHERE other IN (SELECT skill FROM cores)),
 seeds AS (
-    SELECT skill FROM near_core SEMI JOIN cores USING (skill) GROUP BY skill HAVING min(other) = skill
+    SELECT skill FROM near_core SEMI JOIN cores USING (skill)
+    GROUP BY skill HAVING min(other) = skill
 ), reach AS (
     SELECT skill AS seed, skill FROM seeds
     UNION SELECT seed, other FROM reach JOIN near_core USING (skill)
@@ -70,11 +74,12 @@ def _mean_of(cluster: int) -> str:
 EMPLOYEE_CLUSTER_PROFILE = f"""
 WITH RECURSIVE
 people AS (
-    SELECT *, [coalesce(score, 0)::DOUBLE FOR score IN [python_score, aws_score, sql_score, ml_score]]
-        AS point
+    SELECT *, [coalesce(score, 0)::DOUBLE
+               FOR score IN [python_score, aws_score, sql_score, ml_score]] AS point
     FROM employee_scores
 ), passes AS (
-    SELECT 1 AS pass, [5, 4.5, 2.5, 4.5]::DOUBLE[] AS centre_0, [1.5, 1.5, 4.5, 1]::DOUBLE[] AS centre_1
+    SELECT 1 AS pass, [5, 4.5, 2.5, 4.5]::DOUBLE[] AS centre_0,
+        [1.5, 1.5, 4.5, 1]::DOUBLE[] AS centre_1
     UNION ALL
     SELECT pass + 1, {_mean_of(0)} AS next_0, {_mean_of(1)} AS next_1
     FROM (SELECT *, {_NEAREST} AS cluster_id FROM passes JOIN people ON pass < 300)

@@ -22,7 +22,8 @@ numbered AS (
     FROM numbered
 ), headers AS (
     SELECT file_name, coalesce(cells, []) AS header,
-        [wanted FOR wanted IN {list(RECORD_COLUMNS)} IF NOT list_contains(header, wanted)] AS missing
+        [wanted FOR wanted IN {list(RECORD_COLUMNS)} IF NOT list_contains(header, wanted)]
+            AS missing
     FROM split WHERE is_header
 ), records AS (
     SELECT file_name, line_no, line_text, cells, missing, {_FIELDS}
@@ -32,7 +33,8 @@ numbered AS (
 
 DELIVERED_RECORDS = f"""
 WITH {_FILES}
-SELECT file_name, line_no, {", ".join(RECORD_COLUMNS)}, cells IS NULL AS is_malformed FROM records"""
+SELECT file_name, line_no, {", ".join(RECORD_COLUMNS)}, cells IS NULL AS is_malformed
+FROM records"""
 
 FORMAT_CHECK = f"""
 WITH {_FILES}

@@ -46,7 +46,9 @@ def hire_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom to train for each short skill."""
-    clean = inputs.clean_once(spark, data_dir, "department", "proficiency_score", "years_experience")
+    clean = inputs.clean_once(
+        spark, data_dir, "department", "proficiency_score", "years_experience"
+    )
     return gaps.training_candidates(clean, inputs.requirements(spark, data_dir))
 
 

@@ -14,7 +14,8 @@ shortages AS (
 _ASKED = f"""{CLEAN},
 asked AS (
     SELECT *, count(*) OVER (PARTITION BY request_id) AS n_skills FROM (
-        SELECT DISTINCT request_id, coalesce(threshold, 3) AS threshold, {normalized("entry")} AS skill
+        SELECT DISTINCT request_id, coalesce(threshold, 3) AS threshold,
+            {normalized("entry")} AS skill
         FROM (SELECT *, unnest(skill_categories) AS entry FROM analysis_requests) WHERE entry <> ''
     )
 )"""

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillatlas.jobs.history_tables import publish_intervals, reach_from_sketches, store_holder_sketches
+from skillatlas.jobs.history_tables import (
+    publish_intervals,
+    reach_from_sketches,
+    store_holder_sketches,
+)
 from skillatlas.operators import changes, learning, snapshots, trends
 from skillatlas.plans.lineage import new_folder
 from skillatlas.queries import inputs
@@ -31,13 +35,13 @@ def rising_and_fading_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_skill_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people ever held each skill, from stored sketches per date."""
     path = new_folder(spark, "holder-sketches")
-    store_holder_sketches(inputs.history(spark, data_dir), path)
+    store_holder_sketches(inputs.history_with_repeats(spark, data_dir), path)
     return reach_from_sketches(spark, path)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of skills gained, lost and regraded."""
-    return changes.change_log(inputs.history(spark, data_dir))
+    return changes.change_log(inputs.history_with_repeats(spark, data_dir))
 
 
 def skill_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def skill_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proficiency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people who stay move between levels."""
-    return changes.proficiency_transitions(inputs.history(spark, data_dir))
+    return changes.proficiency_transitions(inputs.history_with_repeats(spark, data_dir))
 
 
 def department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_skill_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three skills that most often follow each skill."""
-    return learning.next_skills(inputs.history(spark, data_dir))
+    return learning.next_skills(inputs.history_with_repeats(spark, data_dir))
 
 
 def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +72,7 @@ def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each employee, the skills to learn in turn to help close the company's gaps."""
     return learning.learning_paths(
-        inputs.clean(spark, data_dir), inputs.history(spark, data_dir), inputs.requirements(spark, data_dir)
+        inputs.clean(spark, data_dir),
+        inputs.history_with_repeats(spark, data_dir),
+        inputs.requirements(spark, data_dir),
     )

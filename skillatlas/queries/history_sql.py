@@ -7,7 +7,8 @@ _BY_SKILL = "(PARTITION BY skill ORDER BY snapshot_date)"
 
 _COMPARED = f"""{HISTORY},
 earlier AS (
-    SELECT next_date AS snapshot_date, employee_id, skill, department, proficiency_score AS old_score
+    SELECT next_date AS snapshot_date, employee_id, skill, department,
+        proficiency_score AS old_score
     FROM history JOIN dates USING (snapshot_date) WHERE next_date IS NOT NULL
 ), later AS (
     SELECT snapshot_date, employee_id, skill, department, proficiency_score AS new_score

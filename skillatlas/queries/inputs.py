@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.operators import clusters, profiles
 from skillatlas.operators.cleaning import clean_records
-from skillatlas.operators.snapshots import build_history
+from skillatlas.operators.snapshots import build_history, scored_snapshots
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.tables import read_input
 
@@ -26,7 +26,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Employee, skill and ``columns`` of the clean rows, for a report that reads them repeatedly."""
+    """Employee, skill and ``columns`` of the clean rows, for a report that reads them twice."""
     return materialize(clean(spark, data_dir).select("employee_id", "skill", *columns))
 
 
@@ -42,6 +42,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(uploads(spark, data_dir))
 
 
+def history_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reports that settle repeated claims in a shuffle they need anyway."""
+    return scored_snapshots(uploads(spark, data_dir))
+
+
 def curated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.curated_labels(read_input(spark, data_dir, "skill_catalog"))
 

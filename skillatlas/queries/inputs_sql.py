@@ -20,7 +20,8 @@ def priority(gap: str) -> str:
 def rounded_mean(column: str, unit: int) -> str:
     """The mean to 1 / ``unit`` with halves away from zero, in whole-number arithmetic."""
     total, count = f"sum({column})", f"count({column})"
-    return f"(sign({total}) * ((2 * {unit} * abs({total}) + {count}) // (2 * {count})) / {unit})::DOUBLE"
+    steps = f"(2 * {unit} * abs({total}) + {count}) // (2 * {count})"
+    return f"(sign({total}) * ({steps}) / {unit})::DOUBLE"
 
 
 SCORE = f"""

@@ -41,12 +41,14 @@ def approx_experience_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def team_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills of each department, and the share of its people who hold them."""
-    return profiles.team_composition(inputs.clean_once(spark, data_dir, "department", "proficiency_score"))
+    clean = inputs.clean_once(spark, data_dir, "department", "proficiency_score")
+    return profiles.team_composition(clean)
 
 
 def department_signature_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills that most set each department apart."""
-    return profiles.signature_skills(inputs.clean_once(spark, data_dir, "department", "proficiency_score"))
+    clean = inputs.clean_once(spark, data_dir, "department", "proficiency_score")
+    return profiles.signature_skills(clean)
 
 
 def employee_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ core AS (
         [entry[1] FOR entry IN scores IF entry[2] IS NULL] AS missing
     FROM core
 )
-SELECT employee_id, department, 'Needs ' || needs[1] || ' Training' AS recommendation, needs, missing
+SELECT employee_id, department, 'Needs ' || needs[1] || ' Training' AS recommendation,
+    needs, missing
 FROM listed WHERE len(needs) > 0"""
 
 TRAINING_RECOMMENDATION = """

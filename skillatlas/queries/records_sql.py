@@ -71,4 +71,5 @@ WITH {CLEAN}
 SELECT 1 AS filter_id, * FROM clean WHERE department = 'Insight Lab'
 UNION ALL SELECT 2, * FROM clean WHERE skill = 'PYTHON'
 UNION ALL SELECT 3, * FROM clean
-    WHERE department = 'Core Platforms' AND (contains(skill, 'RÉ') OR contains(upper(name), 'RÉ'))"""
+    WHERE department = 'Core Platforms'
+        AND (contains(skill, 'RÉ') OR contains(upper(name), 'RÉ'))"""

@@ -34,11 +34,13 @@ SPELLING_VARIANTS = f"""
 WITH {PROFILE},
 names AS (SELECT skill, employee_count, length(skill) AS size FROM profile),
 candidates AS (
-    SELECT a.skill, a.employee_count, b.skill AS suggested_skill, b.employee_count AS suggested_count,
+    SELECT a.skill, a.employee_count,
+        b.skill AS suggested_skill, b.employee_count AS suggested_count,
         a.size AS size_a, b.size AS size_b, unnest(range(greatest(a.size, b.size))) AS kept
     FROM names a JOIN names b
         ON b.size BETWEEN a.size - 1 AND a.size + 1 AND b.employee_count > a.employee_count
-    WHERE a.size >= 5 AND (left(a.skill, 2) = left(b.skill, 2) OR right(a.skill, 2) = right(b.skill, 2))
+    WHERE a.size >= 5
+        AND (left(a.skill, 2) = left(b.skill, 2) OR right(a.skill, 2) = right(b.skill, 2))
 )
 SELECT skill, employee_count, suggested_skill, suggested_count FROM candidates
 WHERE left(skill, kept) = left(suggested_skill, kept)

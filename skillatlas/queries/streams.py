@@ -52,7 +52,9 @@ def stream_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gap_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps after all edits, with an alert where the priority has risen."""
-    monitor = GapMonitor(spark, new_folder(spark, "gap-monitor"), inputs.requirements(spark, data_dir))
+    monitor = GapMonitor(
+        spark, new_folder(spark, "gap-monitor"), inputs.requirements(spark, data_dir)
+    )
     _apply_edits(monitor, data_dir)
     return monitor.gaps()
 

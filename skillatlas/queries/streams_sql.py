@@ -18,7 +18,8 @@ deciding AS (
     QUALIFY row_number() OVER (
         PARTITION BY employee_id, skill ORDER BY changed_at DESC, update_id DESC) = 1
 ), edited AS (
-    SELECT *, NULL::BIGINT AS last_update_id FROM clean ANTI JOIN deciding USING (employee_id, skill)
+    SELECT *, NULL::BIGINT AS last_update_id
+    FROM clean ANTI JOIN deciding USING (employee_id, skill)
     UNION ALL
     SELECT * EXCLUDE (update_id, changed_at, action_type), update_id
     FROM deciding WHERE action_type = 'upsert'
@@ -28,8 +29,9 @@ HISTORY_ROWS = f"WITH {HISTORY} SELECT * FROM history"
 
 UPLOAD_LOG = f"""
 WITH {DATED_UPLOADS},
-arrivals AS (SELECT file_name, uploaded_at, snapshot_date, count(*) AS raw_rows FROM dated GROUP BY ALL),
-kept AS (
+arrivals AS (
+    SELECT file_name, uploaded_at, snapshot_date, count(*) AS raw_rows FROM dated GROUP BY ALL
+), kept AS (
     SELECT file_name, uploaded_at, count(*) AS clean_rows, count(DISTINCT employee_id) AS employees
     FROM ({cleaned("skill_uploads", "file_name", "uploaded_at")}) GROUP BY ALL
 )

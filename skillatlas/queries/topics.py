@@ -82,7 +82,9 @@ def dashboard_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster's experts know Python, asked in SQL of the three published tables."""
     folder = new_folder(spark, "analyst")
-    publish_analyst_tables(inputs.records(spark, data_dir), inputs.curated_labels(spark, data_dir), folder)
+    publish_analyst_tables(
+        inputs.records(spark, data_dir), inputs.curated_labels(spark, data_dir), folder
+    )
     return run_sql(spark, PYTHON_AMONG_EXPERTS, f"{folder}/result")
 
 
@@ -98,4 +100,6 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic that each held skill's name suggests, against the one it is filed under."""
-    return topics.classify_skills(inputs.clean(spark, data_dir), inputs.curated_labels(spark, data_dir))
+    return topics.classify_skills(
+        inputs.clean(spark, data_dir), inputs.curated_labels(spark, data_dir)
+    )

@@ -111,7 +111,9 @@ def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -
         by_position = ", ".join(f"cell_{position} string" for position in range(len(header)))
         source = path if len(layouts) == 1 else [as_pattern(file) for file in files]
         cells = spark.read.csv(source, by_position, multiLine=multi_line, **CSV_DIALECT)
-        parts.append(cells.select([F.col(f"cell_{header.index(c)}").alias(c) for c in RECORD_COLUMNS]))
+        parts.append(
+            cells.select([F.col(f"cell_{header.index(c)}").alias(c) for c in RECORD_COLUMNS])
+        )
     return reduce(DataFrame.union, parts)
 
 

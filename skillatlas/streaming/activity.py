@@ -66,7 +66,9 @@ class ActivityTable(Follower):
         return {ACTIVITY_TABLE: self.read()}
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._events.write_once(version, lambda: as_events(batch).sortWithinPartitions("activity_date"))
+        self._events.write_once(
+            version, lambda: as_events(batch).sortWithinPartitions("activity_date")
+        )
         self._daily.write_once(version, lambda: self._recounted(version))
 
     def _recounted(self, version: int) -> DataFrame:

@@ -10,7 +10,9 @@ from skillatlas.schemas import CLAIM_KEY, UPLOAD_LOG_TABLE
 from skillatlas.streaming.follower import Follower
 
 _UPLOAD = ["file_name", "uploaded_at"]
-_CLAIMS = "file_name string, uploaded_at timestamp_ntz, employee_id string, skill string, copies bigint"
+_CLAIMS = (
+    "file_name string, uploaded_at timestamp_ntz, employee_id string, skill string, copies bigint"
+)
 _LOG = (
     "file_name string, uploaded_at timestamp_ntz, snapshot_date date, raw_rows bigint, "
     "clean_rows bigint, employees bigint, status string, first_version int"
@@ -54,7 +56,9 @@ def with_status(log: DataFrame) -> DataFrame:
         .when(F.col("uploaded_at") > F.col("overtaken_at"), "late")
         .otherwise("on_time")
     )
-    return log.join(F.broadcast(dates), "snapshot_date", "left").select(*log.columns, status.alias("status"))
+    return log.join(F.broadcast(dates), "snapshot_date", "left").select(
+        *log.columns, status.alias("status")
+    )
 
 
 class UploadLog(Follower):
@@ -81,7 +85,9 @@ class UploadLog(Follower):
         arrived = materialize(claims.select(*_UPLOAD).distinct())
         since = logged.join(arrived, _UPLOAD, "semi").agg(F.min("first_version")).first()[0]
         if since is not None:
-            in_parts = attach(self._claims.read(range(since, version + 1)), arrived, _UPLOAD, "semi")
+            in_parts = attach(
+                self._claims.read(range(since, version + 1)), arrived, _UPLOAD, "semi"
+            )
             claims = in_parts.groupBy(*_UPLOAD, *CLAIM_KEY).agg(F.sum("copies").alias("copies"))
         recounted = upload_sizes(claims).withColumn("first_version", F.lit(since or version))
         return logged.join(arrived, _UPLOAD, "anti").unionByName(recounted)

@@ -11,6 +11,7 @@ from skillatlas import schemas
 from skillatlas.operators.cleaning import drop_null_keys, scored_records
 from skillatlas.operators.gaps import PRIORITIES, rate_gaps, required_totals
 from skillatlas.operators.profiles import METRICS
+from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import measure
 from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS
 from skillatlas.streaming.follower import Follower
@@ -105,8 +106,7 @@ class EditedTable(Follower):
             F.when(alive, F.col("proficiency_score")).alias("old_score"),
             F.when(alive, F.col("years_experience")).alias("old_years"),
         )
-        keys = F.broadcast(incoming.frame.select(*_KEY)) if incoming.fits_broadcast else incoming.frame
-        replaced = _deciding(stored.join(keys, _KEY, "semi")).select(
+        replaced = _deciding(attach(stored, incoming.select(*_KEY), _KEY, "semi")).select(
             *_KEY, F.struct(*_RANK).alias("old_rank"), "old_score", "old_years"
         )
         return (
@@ -146,7 +146,9 @@ class EditedProfile(EditedTable):
 class GapMonitor(EditedProfile):
     """Also keeps the gap table, flagging the skills whose priority is higher than at the start."""
 
-    def __init__(self, spark: SparkSession, path: str, requirements: DataFrame, fold_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, requirements: DataFrame, fold_every: int = 32
+    ):
         super().__init__(spark, path, fold_every)
         self._requirements = requirements
         self._gaps = self._versions("gaps", _MONITOR)
@@ -154,7 +156,9 @@ class GapMonitor(EditedProfile):
     def start_from(self, clean: DataFrame):
         super().start_from(clean)
         rated = self._rate(required_totals(self._requirements), 0)
-        at_start = rated.withColumns({"start_gap": F.col("gap"), "start_priority": F.col("priority")})
+        at_start = rated.withColumns(
+            {"start_gap": F.col("gap"), "start_priority": F.col("priority")}
+        )
         self._gaps.write_once(0, lambda: _with_alerts(at_start))
         return self
 
@@ -170,7 +174,9 @@ class GapMonitor(EditedProfile):
         self._gaps.write_once(version, lambda: _with_alerts(self._rate(watched, version)))
 
     def _rate(self, needs: DataFrame, version: int) -> DataFrame:
-        supply = self._profiles.read([version]).select("skill", F.col("employee_count").alias("current"))
+        supply = self._profiles.read([version]).select(
+            "skill", F.col("employee_count").alias("current")
+        )
         return rate_gaps(needs.join(supply, "skill", "left"))
 
 
@@ -193,5 +199,7 @@ def _total(parts: DataFrame) -> DataFrame:
 
 
 def _with_alerts(gaps: DataFrame) -> DataFrame:
-    now, at_start = (F.array_position(F.lit(list(PRIORITIES)), F.col(c)) for c in ("priority", "start_priority"))
-    return gaps.withColumn("is_alert", now > at_start)
+    def urgency(column: str):
+        return F.array_position(F.lit(list(PRIORITIES)), F.col(column))
+
+    return gaps.withColumn("is_alert", urgency("priority") > urgency("start_priority"))

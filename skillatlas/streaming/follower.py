@@ -36,7 +36,8 @@ class Follower(ABC):
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.absorb(batch, batch_id + 1)
-            self.register()
+            if every:
+                self.register()
 
         writer = stream.writeStream.foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.path}/progress")

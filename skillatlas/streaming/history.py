@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims, scored_records
-from skillatlas.operators.snapshots import is_on, latest_uploads, scan_snapshots
+from skillatlas.operators.cleaning import keep_best_claims
+from skillatlas.operators.snapshots import is_on, latest_uploads, scored_snapshots
 from skillatlas.schemas import CLEAN, CLEAN_COLUMNS, HISTORY, HISTORY_TABLE, PROCESSED_TABLE
 from skillatlas.sources.folders import exists, replacing
 from skillatlas.sources.tables import replace_dates, small_table
@@ -62,14 +62,18 @@ class HistoryTable(Follower):
         entries = small_table(self.spark, list(ledger.values()), _LEDGER)
         self._ledger.write_once(version, lambda: entries.coalesce(1))
 
-    def _rewrite(self, batch: DataFrame, uploads: dict, continued: list[date], version: int) -> set[date]:
+    def _rewrite(
+        self, batch: DataFrame, uploads: dict, continued: list[date], version: int
+    ) -> set[date]:
         """Write the dates of ``uploads``, and return those that have clean rows."""
-        rows = scored_records(drop_null_keys(scan_snapshots(batch, uploads)))
+        rows = scored_snapshots(batch, uploads)
         if continued:
             # The rows so far are put aside first, so a stop during the rewrite cannot lose them.
             self._carried.write_once(version, lambda: self.read().where(is_on(*continued)))
             rows = rows.unionByName(self._carried.read([version]))
         written = Observation()
         clean = keep_best_claims(rows, by=["snapshot_date"])
-        replace_dates(clean.observe(written, F.collect_set("snapshot_date").alias("dates")), self.rows_path)
+        replace_dates(
+            clean.observe(written, F.collect_set("snapshot_date").alias("dates")), self.rows_path
+        )
         return set(written.get["dates"])

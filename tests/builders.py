@@ -24,12 +24,22 @@ LEVEL_NAMES = ("Beginner", "Intermediate", "Advanced", "Expert")
 
 _SKILLS = [
     *["Python", " python ", "PYTHON", "Pythn", "Pythons", "Pithon", "SQL", "sql", "AWS", "ML", "R"],
-    *["Maßband", "MASSBAND", 'Say "hi", twice', "12\" Lathing", "CI/CD", "Café Sales", "Cafe Sales"],
+    *[
+        "Maßband",
+        "MASSBAND",
+        'Say "hi", twice',
+        "12\" Lathing",
+        "CI/CD",
+        "Café Sales",
+        "Cafe Sales",
+    ],
     *["帳簿 Audit", "帳簿 Audits", "😀 Design", "😁 Design", "ﬀ Type", "\tSQL", "SQL ", "NA"],
     *["Line\nBreak", "back\\slash", "Sales Sales B2B", "Résumé " * 300, "Résumé " * 300 + "x"],
     *[None, "", "   "],
 ]
-_DEPARTMENTS = ["Insight Lab", " Insight Lab ", "Core Platforms", "ops", "Ops", "研究", None, "", "  "]
+_DEPARTMENTS = [
+    "Insight Lab", " Insight Lab ", "Core Platforms", "ops", "Ops", "研究", None, "", "  "
+]
 _PROFICIENCIES = [*LEVEL_NAMES * 3, " expert ", "Expert\t", "guru", "3", None, "", " "]
 _YEARS = [
     *map(str, range(12)),
@@ -49,7 +59,9 @@ def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     fields = [field.split() for field in INPUT_TABLES[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def input_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -187,23 +199,33 @@ def _updates(rng: random.Random, record) -> list[tuple]:
 def _csv_lines(rng: random.Random, record) -> list[tuple]:
     def body(columns, quote_all=False) -> list[str]:
         records = [dict(zip(RECORD_COLUMNS, record())) for _ in range(25)]
-        lines = [csv_line([row.get(column, "7") for column in columns], quote_all) for row in records]
+        lines = [
+            csv_line([row.get(column, "7") for column in columns], quote_all) for row in records
+        ]
         return [line for line in lines if "\n" not in line]
 
     header = csv_line(RECORD_COLUMNS)
     backwards = RECORD_COLUMNS[::-1]
-    broken = ['e1,"Ann,Ops,SQL,Expert,1', 'e1,A"n,Ops,SQL,Expert,1', '"e1"x,Ann', ' "e1",Ann', '"""']
+    broken = [
+        'e1,"Ann,Ops,SQL,Expert,1', 'e1,A"n,Ops,SQL,Expert,1', '"e1"x,Ann', ' "e1",Ann', '"""'
+    ]
     uneven = ["", "   ", "\t", ",", '""', "e1,Ann", "e1,Ann,Ops,Go,Expert,1,x,y", header]
     files = {
         "plain.csv": [header, *body(RECORD_COLUMNS), *broken, *uneven],
-        "quoted.csv": ["﻿" + csv_line(backwards, True), *body(backwards, True), csv_line(backwards)],
+        "quoted.csv": [
+            "﻿" + csv_line(backwards, True), *body(backwards, True), csv_line(backwards)
+        ],
         "extra.csv": [f"{header},skill,,n", *body([*RECORD_COLUMNS, "x", "y", "z"])],
         "lacking.csv": ["employee_id,Name, skill,skill", *body(RECORD_COLUMNS[:4])],
         "only_header.csv": [header],
         "only_bad_header.csv": ["employee_id"],
         "broken_header.csv": ['employee_id,"name', *body(RECORD_COLUMNS)],
         "blank_header.csv": ["", header],
-        "types.csv": ["a,b,c,d,e,f", f"1, +2 ,{'9' * 18},.5,.,1", f"-1,2E-3,{'9' * 19},5.,1,NaN", "1"],
+        "types.csv": [
+            "a,b,c,d,e,f", f"1, +2 ,{'9' * 18},.5,.,1", f"-1,2E-3,{'9' * 19},5.,1,NaN", "1"
+        ],
     }
-    lines = [(name, 3 + 2 * at, text) for name, texts in files.items() for at, text in enumerate(texts)]
+    lines = [
+        (name, 3 + 2 * at, text) for name, texts in files.items() for at, text in enumerate(texts)
+    ]
     return rng.sample(lines, len(lines))

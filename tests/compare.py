@@ -78,4 +78,6 @@ def _sort_key(row: tuple) -> tuple:
             return repr([coarse(element) for element in value])
         return f"{value + 0.0:.5f}" if isinstance(value, float) else repr(value)
 
-    return tuple(sorted(((isinstance(value, float), at, coarse(value)) for at, value in enumerate(row))))
+    return tuple(
+        sorted(((isinstance(value, float), at, coarse(value)) for at, value in enumerate(row)))
+    )

@@ -3,6 +3,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from skillatlas.operators import changes
+from skillatlas.plans import joins, pairs
 from skillatlas.session import build_session
 from tests.builders import odd_tables, write_tables
 
@@ -59,3 +61,11 @@ def no_broadcast(setting):
     """Force the shuffle joins that large data would get."""
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def as_if_large(no_broadcast, monkeypatch):
+    """Also make a few rows count as a hot key, a large holder and a long history."""
+    monkeypatch.setattr(joins, "SLICE_ROWS", 15)
+    monkeypatch.setattr(pairs, "LARGE_HOLDER_ROWS", 10)
+    monkeypatch.setattr(changes, "STEPS_PER_TIMELINE", 2)

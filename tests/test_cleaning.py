@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import date_in_file_name, whole_years
 from skillatlas.operators.browsing import RecordFilter, filter_records, preview
-from skillatlas.operators.cleaning import clean_records, normalize_text, score_proficiency, scored_records
+from skillatlas.operators.cleaning import (
+    clean_records,
+    normalize_text,
+    score_proficiency,
+    scored_records,
+)
 from skillatlas.operators.profiles import parse_metrics, skill_profile, skill_profile_by_rows
 from skillatlas.sources.tables import small_table
 from tests.builders import claim, input_table
@@ -30,7 +35,9 @@ YEARS = {
     **{"5": 5, " 5 ": 5, "5.": 5, "+4": 4, "\t6\n": 6, "\x0b7": 7, "0" * 30 + "8": 8},
     **{"3.7": 3, "-3.7": -3, "2.99999999999999999999": 2, ".5": 0, ".": 0, "-.": 0, "-0.5": 0},
     **{"2147483647.9": 2147483647, "-2147483648": -2147483648, "2147483648": None},
-    **dict.fromkeys(["1e2", "abc", "", " ", "+", "5 yrs", "- 5", "1.2.3", "５", "\x1c5", "\xa05", None]),
+    **dict.fromkeys(
+        ["1e2", "abc", "", " ", "+", "5 yrs", "- 5", "1.2.3", "５", "\x1c5", "\xa05", None]
+    ),
 }
 
 DATES = {
@@ -72,10 +79,19 @@ def test_repeats_are_settled_in_a_fixed_order(spark):
     rivals = {
         "score": [claim("e", "score", 3, "1"), claim("e", "score", 2, "9")],
         "years": [claim("e", "years", 2, "-2147483648", "Z"), claim("e", "years", 2, None, "A")],
-        "department": [claim("e", "department", department="Z", name="Z"), claim("e", "department", department=None)],
-        "name": [claim("e", "name", name="Z"), claim("e", "name", name="a"), claim("e", "name", name=None)],
+        "department": [
+            claim("e", "department", department="Z", name="Z"),
+            claim("e", "department", department=None),
+        ],
+        "name": [
+            claim("e", "name", name="Z"),
+            claim("e", "name", name="a"),
+            claim("e", "name", name=None),
+        ],
     }
-    everyone = input_table(spark, "skill_records", [row for rows in rivals.values() for row in rows])
+    everyone = input_table(
+        spark, "skill_records", [row for rows in rivals.values() for row in rows]
+    )
     winners = input_table(spark, "skill_records", [rows[0] for rows in rivals.values()])
     assert_rows(clean_records(everyone), rows_of(scored_records(winners)))
 
@@ -113,18 +129,26 @@ def test_cleaning_is_idempotent_and_ignores_order_and_copies(spark, rows):
 
 def test_stored_metrics_may_be_empty_but_not_junk(spark):
     schema = "skill string, employee_count string, avg_proficiency string, avg_experience string"
-    assert_rows(parse_metrics(small_table(spark, [("A", "3", "2.5", "")], schema)), [("A", 3, 2.5, None)])
+    assert_rows(
+        parse_metrics(small_table(spark, [("A", "3", "2.5", "")], schema)), [("A", 3, 2.5, None)]
+    )
     for junk in ("many", "NaN"):
         with pytest.raises(Exception, match="avg_proficiency is not a number"):
             parse_metrics(small_table(spark, [("A", "3", junk, "1")], schema)).collect()
 
 
 def test_filters_combine_and_search_literally(spark):
-    rows = [claim("e1", "C++", name="René"), claim("e2", "C", name=None, department=None), claim("e3", "R%")]
+    rows = [
+        claim("e1", "C++", name="René"),
+        claim("e2", "C", name=None, department=None),
+        claim("e3", "R%"),
+    ]
     clean = clean_records(input_table(spark, "skill_records", rows))
 
     def passing(**conditions) -> list[str]:
-        return sorted(row.employee_id for row in filter_records(clean, RecordFilter(**conditions)).collect())
+        return sorted(
+            row.employee_id for row in filter_records(clean, RecordFilter(**conditions)).collect()
+        )
 
     assert passing() == ["e1", "e2", "e3"]
     assert passing(department="Ops") == ["e1", "e3"]

@@ -7,7 +7,9 @@ from skillatlas.cli import main
 from skillatlas.schemas import CLEAN_COLUMNS
 from tests.builders import claim, write_records_csv, write_rows, write_tables
 
-STAFF = [claim(f"e{e}", f"Skill {s}", 1 + s % 4, str(s * s)) for s in range(6) for e in range(1 + s)]
+STAFF = [
+    claim(f"e{e}", f"Skill {s}", 1 + s % 4, str(s * s)) for s in range(6) for e in range(1 + s)
+]
 
 
 @pytest.fixture
@@ -23,20 +25,30 @@ def run(spark, capsys):
 
 def test_from_a_csv_file_to_every_batch_result(run, tmp_path):
     source, processed = write_records_csv(tmp_path / "raw.csv", STAFF), tmp_path / "processed"
-    tables = write_tables(tmp_path / "tables", skill_records=STAFF, skill_requirements=[("Skill 0", 9, None)])
+    tables = write_tables(
+        tmp_path / "tables", skill_records=STAFF, skill_requirements=[("Skill 0", 9, None)]
+    )
 
-    assert run("etl", source, processed) == {"status": "succeeded", "rows": 21, "columns": list(CLEAN_COLUMNS)}
+    assert run("etl", source, processed) == {
+        "status": "succeeded", "rows": 21, "columns": list(CLEAN_COLUMNS)
+    }
     assert run("cluster", processed, tmp_path / "results")["num_skills"] == 6
     assert list(run("train", source, tmp_path / "model")["scores"]) == ["3", "4", "5"]
     assert run("score", processed, tmp_path / "model", tmp_path / "scored")["num_skills"] == 6
-    assert run("sql", "SELECT DISTINCT skill FROM t", tmp_path / "sql", "--table", f"t={processed}")["rows"] == 6
-    assert run("gaps", processed, f"{tables}/skill_requirements.parquet", tmp_path / "gaps")["High"] == 1
+    assert run(
+        "sql", "SELECT DISTINCT skill FROM t", tmp_path / "sql", "--table", f"t={processed}"
+    )["rows"] == 6
+    assert run(
+        "gaps", processed, f"{tables}/skill_requirements.parquet", tmp_path / "gaps"
+    )["High"] == 1
     assert run("dashboard", processed, tables, tmp_path / "site")["total_employees"] == 6
     assert run("report", "skill_distribution", tables, tmp_path / "report")["rows"] == 6
 
     write_records_csv(tmp_path / "sites" / "a.csv", [claim("e9", "New")])
     write_records_csv(tmp_path / "sites" / "b.csv", [], ["employee_id"])
-    assert run("check-files", tmp_path / "sites", tmp_path / "checked") == {"status": "succeeded", "files": 2, "valid": 1}
+    assert run("check-files", tmp_path / "sites", tmp_path / "checked") == {
+        "status": "succeeded", "files": 2, "valid": 1
+    }
     assert run("merge-files", tmp_path / "sites", processed, tmp_path / "delivery")["inserted"] == 1
 
 
@@ -50,7 +62,9 @@ def test_uploads_and_edits_are_followed(run, tmp_path):
     assert run("upload-report", tmp_path / "uploads", tmp_path / "chain")["num_skills"] == 2
     assert run("activity", tmp_path / "feed", tmp_path / "activity")["update_activity"] == 1
     run("etl", source, tmp_path / "processed")
-    assert run("edits", tmp_path / "processed", tmp_path / "feed", tmp_path / "edited")["skills_data"] == 4
+    assert run(
+        "edits", tmp_path / "processed", tmp_path / "feed", tmp_path / "edited"
+    )["skills_data"] == 4
 
 
 def test_a_failure_is_reported_with_its_error(run, tmp_path):

@@ -22,7 +22,10 @@ from tests.compare import assert_rows, rows_of
 
 def frame_of(spark, points, labels=None):
     labels = [None] * len(points) if labels is None else np.asarray(labels).tolist()
-    rows = [(f"p{at:06}", point, label) for at, (point, label) in enumerate(zip(np.asarray(points, float).tolist(), labels))]
+    rows = [
+        (f"p{at:06}", point, label)
+        for at, (point, label) in enumerate(zip(np.asarray(points, float).tolist(), labels))
+    ]
     frame = small_table(spark, rows, "skill string, features array<double>, cluster_id bigint")
     return frame if labels and labels[0] is not None else frame.drop("cluster_id")
 
@@ -55,7 +58,9 @@ def test_name_weights_are_smoothed_and_of_unit_length(spark):
     assert vectorizer.idf == pytest.approx((2.252763,) * 6 + (1.847298,))
     assert NameVectorizer.fit(profile, max_terms=2).terms == ("b2b", "sales")
     halved = dict(rows_of(combined_features(profile, text_weight=0.5).select("skill", "features")))
-    assert halved["B2B Sales"] == pytest.approx([0] * 3 + [0.773262 / 2] + [0] * 5 + [0.634086 / 2], abs=1e-6)
+    assert halved["B2B Sales"] == pytest.approx(
+        [0] * 3 + [0.773262 / 2] + [0] * 5 + [0.634086 / 2], abs=1e-6
+    )
     assert halved["R"] == [0] * 10
     wordless = profile.where("skill = 'R'")
     assert_rows(NameVectorizer.fit(wordless).term_weights(wordless), [("R", None, None, 0.0)])
@@ -63,14 +68,18 @@ def test_name_weights_are_smoothed_and_of_unit_length(spark):
 
 def test_kmeans_on_more_points_than_it_draws_candidates(spark):
     """A cloud, a point that makes up a third of the rows, and outliers that deserve a cluster."""
-    points = np.vstack([blobs([(0, 0, 0)], 6_000, 1), np.ones((3_000, 3)), [(400, 0, 0), (0, -300, 0)]])
+    points = np.vstack(
+        [blobs([(0, 0, 0)], 6_000, 1), np.ones((3_000, 3)), [(400, 0, 0), (0, -300, 0)]]
+    )
     frame = frame_of(spark, points)
     groupings = []
     for partitions in (1, 5):
         weighted = Points.of(frame)
         weighted = Points(weighted.frame.repartition(partitions), weighted.distinct, weighted.total)
         models = fit_kmeans(weighted, [3, 8])
-        groupings.append([column_of(model.transform(frame), "cluster_id") for model in models.values()])
+        groupings.append(
+            [column_of(model.transform(frame), "cluster_id") for model in models.values()]
+        )
     assert groupings[0] == groupings[1]
     for (k, model), labels in zip(models.items(), groupings[0]):
         laws.assert_good_kmeans(points, labels, k, np.array(model.centres)[labels])
@@ -84,7 +93,9 @@ def test_kmeans_gives_each_of_too_few_points_a_cluster(spark):
 
 def test_an_empty_cluster_is_refilled(spark, monkeypatch):
     monkeypatch.setattr(Candidates, "start", lambda *_: np.array([[0.0], [500.0], [900.0]]))
-    model = fit_kmeans(Points.of(frame_of(spark, [(0,), (1,), (10,), (30,)])), [3], KMeansSettings(starts=1))[3]
+    model = fit_kmeans(
+        Points.of(frame_of(spark, [(0,), (1,), (10,), (30,)])), [3], KMeansSettings(starts=1)
+    )[3]
     assert model.centres == ((0.5,), (10.0,), (30.0,))
 
 
@@ -95,7 +106,9 @@ def test_given_centres_keep_their_numbers_and_ties_go_to_the_first(spark):
 
 def test_four_assessed_employees_form_two_pairs(spark):
     scores = [(5, 4, 3, 5), (2, 1, 4, 1), (5, 5, 2, 4), (1, 2, 5, 1)]
-    wide = input_table(spark, "employee_scores", [(f"e{at}", None, *row) for at, row in enumerate(scores)])
+    wide = input_table(
+        spark, "employee_scores", [(f"e{at}", None, *row) for at, row in enumerate(scores)]
+    )
     high, low = [5.0, 4.5, 2.5, 4.5], [1.5, 1.5, 4.5, 1.0]
     assert_rows(
         employees.cluster_employees(wide).select("employee_id", "centre"),
@@ -109,7 +122,9 @@ def test_planted_groups_decide_k(spark):
     assert [each.k for each in inertia_curve(points) if each.is_elbow] == [4]
 
 
-@pytest.mark.parametrize("points, clusters", [([(1,)] * 9, 1), ([(1,), (2,), (3,)], 1), ([(1,), (2,), (3,), (3,)], 3)])
+@pytest.mark.parametrize(
+    "points, clusters", [([(1,)] * 9, 1), ([(1,), (2,), (3,)], 1), ([(1,), (2,), (3,), (3,)], 3)]
+)
 def test_impossible_ks_are_skipped(spark, points, clusters):
     grouping = choose_by_silhouette(Points.of(frame_of(spark, points)))
     assert (grouping.num_clusters, grouping.silhouette is None) == (clusters, clusters == 1)
@@ -121,7 +136,9 @@ def test_a_short_curve_takes_its_smallest_k(spark):
 
 
 def test_silhouettes_use_plain_distances(spark):
-    scores = silhouette.exact_silhouettes(frame_of(spark, [(0,), (1,), (4,), (6,), (20,)], [0, 0, 1, 1, 2]))
+    scores = silhouette.exact_silhouettes(
+        frame_of(spark, [(0,), (1,), (4,), (6,), (20,)], [0, 0, 1, 1, 2])
+    )
     assert column_of(scores, "silhouette") == pytest.approx([0.8, 0.75, 3 / 7, 7 / 11, 0])
     assert scores.first().mean_silhouette == pytest.approx(0.522987, abs=1e-6)
     alone = silhouette.exact_silhouettes(frame_of(spark, [(0,), (1,)], [4, 4]))
@@ -134,15 +151,20 @@ def test_tiles_add_up_to_the_exact_silhouettes(spark, monkeypatch):
     rng = np.random.default_rng(4)
     points, labels = rng.integers(0, 3, (60, 2)) + 1000.1, rng.choice([-1, 7, 2**40], 60)
     scores = silhouette.exact_silhouettes(frame_of(spark, points, labels))
-    assert column_of(scores, "silhouette") == pytest.approx(laws.silhouettes(points, labels), abs=1e-9)
+    assert column_of(scores, "silhouette") == pytest.approx(
+        laws.silhouettes(points, labels), abs=1e-9
+    )
 
 
 def test_sampled_silhouettes_are_close_and_repeatable(spark):
-    points = np.vstack([blobs([(0, 0), (3, 0)], 2_500, 1), np.full((2_000, 2), 1.2), blobs([(0, 4)], 40, 1)])
+    points = np.vstack(
+        [blobs([(0, 0), (3, 0)], 2_500, 1), np.full((2_000, 2), 1.2), blobs([(0, 4)], 40, 1)]
+    )
     labels = np.repeat([0, 1, 1, 2], [2_500, 2_500, 2_000, 40])
     frame, truth = frame_of(spark, points, labels), laws.silhouettes(points, labels)
     first, second = (
-        sorted(rows_of(silhouette.estimated_cluster_silhouettes(frame, 3_000, 1_000))) for _ in range(2)
+        sorted(rows_of(silhouette.estimated_cluster_silhouettes(frame, 3_000, 1_000)))
+        for _ in range(2)
     )
     assert first == second
     for cluster, size, estimate, overall in first:
@@ -158,18 +180,26 @@ def test_sampled_silhouettes_are_close_and_repeatable(spark):
 
 
 def _facing_cells() -> np.ndarray:
-    """Pairs of dense cells that touch, or just fail to, only through points that are not outermost."""
+    """Dense cells that touch, or just fail to, only through points that are not outermost."""
     left = [(0.01, 0.01), (0.3, 0.01), (0.01, 0.3), (0.29, 0.29), (0.1, 0.1)]
     pairs = []
     for shift, nearest in [(0.0, 0.64), (10 * 0.5 / 2**0.5, 0.66)]:
-        right = [(0.7, 0.7), (nearest - 0.005, 0.7), (0.7, nearest - 0.005), (nearest, nearest), (0.69, 0.69)]
+        right = [
+            (0.7, 0.7),
+            (nearest - 0.005, 0.7),
+            (0.7, nearest - 0.005),
+            (nearest, nearest),
+            (0.69, 0.69),
+        ]
         pairs.append(np.array(left + right) + (shift, 0))
     return np.vstack(pairs)
 
 
 LAYOUTS = {
     "clouds": np.vstack([blobs([(0, 0, 0), (3, 0, 0), (0, 9, 0)], 250, 0.7), np.zeros((300, 3))]),
-    "exact radius": np.array([[0.0]] * 3 + [[0.5], [1.0], [1.5], [2.0]] + [[2.5]] * 3 + [[-0.0], [7.0]]),
+    "exact radius": np.array(
+        [[0.0]] * 3 + [[0.5], [1.0], [1.5], [2.0]] + [[2.5]] * 3 + [[-0.0], [7.0]]
+    ),
     "facing cells": _facing_cells(),
     "only noise": np.array([[0.0, 0.0], [5.0, 5.0]]),
 }
@@ -185,7 +215,10 @@ def test_segments_use_every_skill(spark):
     """One person holds a great many rare skills, and is far enough away to be a segment alone."""
     rng = np.random.default_rng(5)
     people = {
-        f"e{n}": {f"S{n % 4}-{s}": int(rng.integers(1, 5)) for s in rng.choice(30, 6, p=np.arange(30, 0, -1) / 465)}
+        f"e{n}": {
+            f"S{n % 4}-{s}": int(rng.integers(1, 5))
+            for s in rng.choice(30, 6, p=np.arange(30, 0, -1) / 465)
+        }
         for n in range(200)
     }
     people |= {"twin": people["e0"], "hoarder": {f"RARE{s}": 4 for s in range(400)}}
@@ -196,7 +229,9 @@ def test_segments_use_every_skill(spark):
 
     laws.assert_good_kmeans(points, labels, 5)
     own_means = laws.cluster_means(points, labels)[labels]
-    assert [row[3] for row in found] == pytest.approx(np.linalg.norm(points - own_means, axis=1), abs=1e-5)
+    assert [row[3] for row in found] == pytest.approx(
+        np.linalg.norm(points - own_means, axis=1), abs=1e-5
+    )
     for employee, n_skills, cluster, _, label in found:
         holders = (points[labels == cluster] > 0).sum(axis=0)
         assert label == " / ".join(skills[at] for at in np.argsort(-holders, kind="stable")[:3])

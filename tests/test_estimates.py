@@ -54,13 +54,18 @@ def test_quantiles_are_within_a_percent_in_rank(spark, data_dir):
 
 def test_quantile_sketches_merge_over_many_partitions(spark):
     years = (F.col("id") * F.col("id") % 100_003).cast("int").alias("years_experience")
-    clean = spark.range(200_000, numPartitions=16).select(F.lit("A").alias("skill"), F.lit(2).alias("proficiency_score"), years)
-    assert_quantiles(rows_of(experience_quantiles(clean)), {("A", 2): [n * n % 100_003 for n in range(200_000)]})
+    clean = spark.range(200_000, numPartitions=16).select(
+        F.lit("A").alias("skill"), F.lit(2).alias("proficiency_score"), years
+    )
+    assert_quantiles(
+        rows_of(experience_quantiles(clean)), {("A", 2): [n * n % 100_003 for n in range(200_000)]}
+    )
 
 
 def test_reach_counts_each_person_once(spark, data_dir):
     statement = f"""
-        WITH {HISTORY} SELECT skill, min(snapshot_date), max(snapshot_date), count(DISTINCT employee_id)
+        WITH {HISTORY}
+        SELECT skill, min(snapshot_date), max(snapshot_date), count(DISTINCT employee_id)
         FROM history GROUP BY skill"""
     expected = {skill: rest for skill, *rest in sql_rows(data_dir, statement)}
     rows = rows_of(history.approx_skill_reach(spark, data_dir))
@@ -94,7 +99,9 @@ def assert_backups(rows, people: dict[str, set]) -> None:
 
 
 def test_backups_are_nearly_the_best_possible(spark, data_dir):
-    assert_backups(rows_of(similarity.approx_employee_backups(spark, data_dir)), skill_sets(data_dir))
+    assert_backups(
+        rows_of(similarity.approx_employee_backups(spark, data_dir)), skill_sets(data_dir)
+    )
 
 
 def test_backups_among_long_lists_and_many_twins(spark, no_broadcast):
@@ -103,7 +110,9 @@ def test_backups_among_long_lists_and_many_twins(spark, no_broadcast):
     for family in range(40):
         pool = [f"S{rng.randrange(600)}" for _ in range(rng.choice([13, 16, 30, 200]))]
         for member in range(rng.choice([2, 3, 12])):
-            people[f"e{family}-{member}"] = set(rng.sample(pool, int(len(pool) * rng.uniform(0.7, 0.95))))
+            people[f"e{family}-{member}"] = set(
+                rng.sample(pool, int(len(pool) * rng.uniform(0.7, 0.95)))
+            )
     assert_backups(rows_of(employee_backups(clean_table(spark, people))), people)
 
 
@@ -119,14 +128,25 @@ def test_spelling_variants_equal_a_comparison_of_all_pairs(spark):
     # Random strings over a tiny alphabet, made up so that most have several near misses.
     rng = random.Random(7)
     names = {"".join(rng.choices("ab 😀\0", k=rng.randrange(7))) for _ in range(2_000)}
-    holders = {name: rng.randrange(1, 5) for name in sorted(names)} | {"x" * 50_000: 1, "x" * 50_001: 2}
+    holders = {name: rng.randrange(1, 5) for name in sorted(names)} | {
+        "x" * 50_000: 1, "x" * 50_001: 2
+    }
     expected = []
     for name, count in holders.items():
-        better = [(-n, other) for other, n in holders.items() if n > count and len(name) >= 5 and one_edit_apart(name, other)]
+        better = [
+            (-n, other)
+            for other, n in holders.items()
+            if n > count and len(name) >= 5 and one_edit_apart(name, other)
+        ]
         if better:
             expected.append((name, count, min(better)[1], -min(better)[0]))
     assert len(expected) > 100
-    assert_rows(spelling_variants(small_table(spark, list(holders.items()), "skill string, employee_count bigint")), expected)
+    assert_rows(
+        spelling_variants(
+            small_table(spark, list(holders.items()), "skill string, employee_count bigint")
+        ),
+        expected,
+    )
 
 
 def test_swapped_characters_share_no_pattern():
@@ -139,7 +159,9 @@ def test_held_out_skills_are_filed_correctly(spark, sample_dir):
     labelled = [row for row in rows if row.catalog_group is not None]
     assert len(rows) == len(set().union(*skill_sets(sample_dir).values()))
     assert sum(row.predicted_group == row.catalog_group for row in labelled) >= 0.9 * len(labelled)
-    assert all(row.is_doubtful == (row.catalog_group not in (None, row.predicted_group)) for row in rows)
+    assert all(
+        row.is_doubtful == (row.catalog_group not in (None, row.predicted_group)) for row in rows
+    )
 
 
 def test_a_prediction_never_depends_on_the_skills_own_label(spark):
@@ -147,7 +169,9 @@ def test_a_prediction_never_depends_on_the_skills_own_label(spark):
     for name, predicted in [("TAX TOOLING AUDIT", 1), ("TOOLNG", None), ("TOOLINGS", 2), ("Q", 1)]:
         skill = small_table(spark, [(name,)], "skill string")
         found = {
-            topics.classify_skills(skill, small_table(spark, others + own, LABELS)).first().predicted_group
+            topics.classify_skills(skill, small_table(spark, others + own, LABELS))
+            .first()
+            .predicted_group
             for own in ([], [(name, 2)], [(name, 9)])
         }
         assert len(found) == 1 and predicted in (None, *found)
@@ -166,8 +190,12 @@ def test_clusters_are_named_after_their_trait_and_topics(spark):
     }
     themes = topics.theme_names(
         small_table(spark, [(name, *row[:4]) for name, row in skills.items()], ASSIGNMENTS),
-        small_table(spark, [(name, row[4]) for name, row in skills.items() if row[4] is not None], LABELS),
-        small_table(spark, [(0, "Code"), (1, "Ledgers"), (2, "Rules")], "cluster_id bigint, name string"),
+        small_table(
+            spark, [(name, row[4]) for name, row in skills.items() if row[4] is not None], LABELS
+        ),
+        small_table(
+            spark, [(0, "Code"), (1, "Ledgers"), (2, "Rules")], "cluster_id bigint, name string"
+        ),
     )
     assert_rows(
         themes,
@@ -182,7 +210,9 @@ def test_clusters_are_named_after_their_trait_and_topics(spark):
 
 def test_recommendations_beat_the_most_popular_skills(spark, sample_dir):
     held = defaultdict(lambda: defaultdict(set))
-    for day, employee, skill in sql_rows(sample_dir, f"WITH {HISTORY} SELECT snapshot_date, employee_id, skill FROM history"):
+    for day, employee, skill in sql_rows(
+        sample_dir, f"WITH {HISTORY} SELECT snapshot_date, employee_id, skill FROM history"
+    ):
         held[day][employee].add(skill)
     base, later = (held[day] for day in sorted(held)[-2:])
     holders = Counter(skill for skills in base.values() for skill in skills)
@@ -190,18 +220,26 @@ def test_recommendations_beat_the_most_popular_skills(spark, sample_dir):
     baseline = sum(len(set([s for s in popular if s not in base[e]][:5]) & later[e]) for e in base)
 
     rows = rows_of(history.skill_recommendations(spark, sample_dir))
-    assert sorted(row[:2] for row in rows) == [(e, rank) for e in sorted(base) for rank in range(1, 6)]
+    assert sorted(row[:2] for row in rows) == [
+        (e, rank) for e in sorted(base) for rank in range(1, 6)
+    ]
     assert len({(employee, skill) for employee, _, skill, _ in rows}) == len(rows)
     for employee, _, skill, acquired in rows:
-        assert skill in holders and skill not in base[employee] and acquired == (skill in later[employee])
+        assert skill in holders and skill not in base[employee] and acquired == (
+            skill in later[employee]
+        )
     assert sum(row[3] for row in rows) > 2 * baseline
 
 
 def test_recommendations_are_topped_up_with_what_is_left(spark):
     people = {"a": "PQ", "b": "PQ", "c": "PQ", "learner": "P", "loner": "Z", "master": "PQRSZ"}
     rows = sorted(rows_of(learning.recommend_skills(clean_table(spark, people), k=3)))
-    suggested = {name: "".join(skill for employee, _, skill in rows if employee == name) for name in people}
-    assert suggested == {"a": "ZRS", "b": "ZRS", "c": "ZRS", "learner": "QZR", "loner": "PQR", "master": ""}
+    suggested = {
+        name: "".join(skill for employee, _, skill in rows if employee == name) for name in people
+    }
+    assert suggested == {
+        "a": "ZRS", "b": "ZRS", "c": "ZRS", "learner": "QZR", "loner": "PQR", "master": ""
+    }
 
 
 def test_a_plan_follows_the_steps_that_colleagues_made(spark):
@@ -230,7 +268,9 @@ def test_every_plan_is_in_order_and_ends_at_a_gap(spark, data_dir):
     people = skill_sets(data_dir)
     gaps = dict(sql_rows(data_dir, f"WITH {GAPS} SELECT skill, gap FROM gaps WHERE gap > 0"))
     plans = defaultdict(list)
-    for row in sorted(history.learning_path_plans(spark, data_dir).collect(), key=lambda row: row[:2]):
+    for row in sorted(
+        history.learning_path_plans(spark, data_dir).collect(), key=lambda row: row[:2]
+    ):
         plans[row.employee_id].append(row)
     assert set(plans) == {employee for employee, skills in people.items() if set(gaps) - skills}
     for employee, steps in plans.items():

@@ -5,7 +5,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from skillatlas.queries import clustering, clustering_sql, history, profiles, similarity, topics, topics_sql
+from skillatlas.queries import (
+    clustering,
+    clustering_sql,
+    history,
+    profiles,
+    similarity,
+    topics,
+    topics_sql,
+)
 from skillatlas.queries.inputs_sql import CLEAN, HISTORY, METRICS, PROFILE
 from tests import laws
 from tests.compare import assert_same_rows, rows_of, sql_rows
@@ -30,7 +38,9 @@ def profile_of(data_dir: str) -> dict[str, np.ndarray]:
 
 
 def profiles_by_date(data_dir: str) -> dict:
-    statement = f"WITH {HISTORY} SELECT snapshot_date, skill, {METRICS} FROM history GROUP BY ALL ORDER BY 1"
+    statement = f"""
+        WITH {HISTORY}
+        SELECT snapshot_date, skill, {METRICS} FROM history GROUP BY ALL ORDER BY snapshot_date"""
     by_date = defaultdict(list)
     for day, *row in sql_rows(data_dir, statement):
         by_date[day].append(row)
@@ -41,7 +51,9 @@ def assert_good_grouping(rows, points: dict, ks) -> None:
     """``rows`` have a skill, a cluster_id, num_clusters and silhouette_score."""
     assert sorted(row.skill for row in rows) == sorted(points)
     ((k, score),) = {(row.num_clusters, row.silhouette_score) for row in rows}
-    matrix, labels = np.array([points[row.skill] for row in rows]), np.array([row.cluster_id for row in rows])
+    matrix, labels = np.array([points[row.skill] for row in rows]), np.array(
+        [row.cluster_id for row in rows]
+    )
     assert k in ks
     laws.assert_good_kmeans(matrix, labels, k)
     assert score == pytest.approx(laws.silhouettes(matrix, labels).mean(), abs=1e-6)
@@ -49,7 +61,9 @@ def assert_good_grouping(rows, points: dict, ks) -> None:
 
 def test_five_clusters_of_skills(spark, data_dir):
     points, rows = scaled(profile_of(data_dir)), clustering.kmeans_fit(spark, data_dir).collect()
-    matrix, centres = np.array([points[row.skill] for row in rows]), np.array([row.centre for row in rows])
+    matrix, centres = np.array([points[row.skill] for row in rows]), np.array(
+        [row.centre for row in rows]
+    )
     assert len(rows) == len(points)
     laws.assert_good_kmeans(matrix, [row.cluster_id for row in rows], 5, centres)
     assert [row.distance for row in rows] == pytest.approx(np.linalg.norm(matrix - centres, axis=1))
@@ -69,11 +83,34 @@ def test_the_job_takes_the_k_with_the_best_silhouette(spark, data_dir):
 def test_stored_statistics_cover_every_skill(spark, odd_dir):
     profile, stats = profile_of(odd_dir), clustering.results_csv_sink(spark, odd_dir).collect()
     assert sum(row.num_skills for row in stats) == len(profile)
-    assert sum(row.total_employees for row in stats) == sum(metrics[0] for metrics in profile.values())
+    assert sum(row.total_employees for row in stats) == sum(
+        metrics[0] for metrics in profile.values()
+    )
+
+
+def test_the_summary_and_the_tiles_describe_the_same_run(spark, odd_dir):
+    summary = clustering.summary_json_sink(spark, odd_dir).first()
+    ((skills, _, employees, mean),) = sql_rows(odd_dir, topics_sql.HEADLINE_TILES)
+    tiles = rows_of(clustering.dashboard_kpis(spark, odd_dir))
+    assert summary.num_skills == skills
+    assert tiles == [(skills, summary.num_clusters, employees, mean)]
+
+
+def test_saved_centres_are_their_clusters_mean_metrics(spark, odd_dir):
+    profile, members = profile_of(odd_dir), defaultdict(list)
+    usual = np.nanmean(list(profile.values()), axis=0)
+    for row in clustering.kmeans_fit(spark, odd_dir).collect():
+        members[row.cluster_id].append(
+            np.where(np.isnan(profile[row.skill]), usual, profile[row.skill])
+        )
+    expected = [(cluster, *np.mean(rows, axis=0).tolist()) for cluster, rows in members.items()]
+    assert_same_rows(rows_of(clustering.model_save(spark, odd_dir)), expected)
 
 
 def test_the_elbow_is_the_sharpest_bend(spark, data_dir):
-    matrix, rows = np.array(list(scaled(profile_of(data_dir)).values())), clustering.elbow_curve(spark, data_dir).collect()
+    matrix, rows = np.array(
+        list(scaled(profile_of(data_dir)).values())
+    ), clustering.elbow_curve(spark, data_dir).collect()
     bends = np.diff([row.inertia for row in rows], 2)
     assert [row.k for row in rows] == list(range(3, 10))
     assert [row.second_difference for row in rows] == pytest.approx([None, *bends, None])
@@ -84,18 +121,26 @@ def test_the_elbow_is_the_sharpest_bend(spark, data_dir):
 def test_clusters_by_name_and_by_both(spark, data_dir):
     combined = vectors(sql_rows(data_dir, clustering_sql.COMBINED_FEATURES))
     names = {skill: vector[3:].round(12) for skill, vector in combined.items()}
-    assert_good_grouping(clustering.skill_text_clusters(spark, data_dir).collect(), names, range(4, 9))
-    assert_good_grouping(clustering.combined_feature_clusters(spark, data_dir).collect(), combined, range(3, 10))
+    assert_good_grouping(
+        clustering.skill_text_clusters(spark, data_dir).collect(), names, range(4, 9)
+    )
+    assert_good_grouping(
+        clustering.combined_feature_clusters(spark, data_dir).collect(), combined, range(3, 10)
+    )
 
 
 def test_todays_skills_are_scored_with_the_snapshots_scaling(spark, data_dir):
     training = list(profiles_by_date(data_dir).values())[-1]
-    points, rows = scaled(profile_of(data_dir), training), clustering.model_score(spark, data_dir).collect()
+    points, rows = scaled(
+        profile_of(data_dir), training
+    ), clustering.model_score(spark, data_dir).collect()
     centres = np.array(list({row.cluster_id: row.centre for row in rows}.values()))
     assert len(rows) == len(points)
     for row in rows:
         assert row[1:4] == pytest.approx(tuple(points[row.skill]), abs=1e-8)
-        assert row.distance == pytest.approx(np.linalg.norm(points[row.skill] - row.centre), abs=1e-8)
+        assert row.distance == pytest.approx(
+            np.linalg.norm(points[row.skill] - row.centre), abs=1e-8
+        )
         assert row.distance <= np.linalg.norm(centres - points[row.skill], axis=1).min() + 1e-8
 
 
@@ -105,7 +150,9 @@ def test_drift_follows_one_model_through_the_dates(spark, data_dir):
     points = {day: scaled(profile, by_date[dates[0]]) for day, profile in by_date.items()}
     first = [row for row in rows if row.snapshot_date == dates[0]]
     matrix = [points[dates[0]][row.skill] for row in first]
-    laws.assert_good_kmeans(matrix, [row.cluster_id for row in first], 5, [row.centre for row in first])
+    laws.assert_good_kmeans(
+        matrix, [row.cluster_id for row in first], 5, [row.centre for row in first]
+    )
 
     centres = np.array(list({row.cluster_id: row.centre for row in first}.values()))
     cluster = {(row.snapshot_date, row.skill): row.cluster_id for row in rows}
@@ -113,8 +160,12 @@ def test_drift_follows_one_model_through_the_dates(spark, data_dir):
     assert len(rows) == len(cluster) == sum(map(len, by_date.values()))
     for row in rows:
         point = points[row.snapshot_date][row.skill]
-        assert np.linalg.norm(point - row.centre) <= np.linalg.norm(centres - point, axis=1).min() + 1e-8
-        assert row.previous_cluster_id == cluster.get((date_before.get(row.snapshot_date), row.skill))
+        assert np.linalg.norm(point - row.centre) <= np.linalg.norm(
+            centres - point, axis=1
+        ).min() + 1e-8
+        assert row.previous_cluster_id == cluster.get(
+            (date_before.get(row.snapshot_date), row.skill)
+        )
         assert row.moved == (row.previous_cluster_id not in (None, row.cluster_id))
 
 
@@ -122,17 +173,25 @@ def test_the_newest_upload_becomes_the_cluster_table(spark, data_dir):
     profile = list(profiles_by_date(data_dir).values())[-1]
     points, rows = scaled(profile), clustering.upload_to_cluster_table(spark, data_dir).collect()
     labels = [row.skill_cluster_id for row in rows]
-    assert_same_rows([(row.skill_name, *row[3:]) for row in rows], [(s, int(m[0]), float(m[1])) for s, m in profile.items()])
+    assert_same_rows(
+        [(row.skill_name, *row[3:]) for row in rows],
+        [(s, int(m[0]), float(m[1])) for s, m in profile.items()],
+    )
     laws.assert_good_kmeans([points[row.skill_name] for row in rows], labels, max(labels) + 1)
     by_reach = sorted(rows, key=lambda row: (-row.employee_count, row.skill_name))
     for row in rows:
-        members = [other.skill_name for other in by_reach if other.skill_cluster_id == row.skill_cluster_id]
+        members = [
+            other.skill_name for other in by_reach if other.skill_cluster_id == row.skill_cluster_id
+        ]
         assert row.cluster_label == " / ".join(members[:3])
 
 
 def test_every_date_gets_a_run(spark, odd_dir):
     runs = clustering.clustering_run_history(spark, odd_dir).collect()
-    expected = {f"{day.isoformat().replace('-', '')}_000000": len(p) for day, p in profiles_by_date(odd_dir).items()}
+    expected = {
+        f"{day.isoformat().replace('-', '')}_000000": len(p)
+        for day, p in profiles_by_date(odd_dir).items()
+    }
     assert {run.run_stamp: run.num_skills for run in runs} == expected
     assert all(3 <= run.num_clusters <= 7 and 0 < run.silhouette_score <= 1 for run in runs)
 
@@ -141,12 +200,16 @@ def test_assessed_employees_form_two_clusters(spark, data_dir):
     rows = clustering.cluster_employees(spark, data_dir).collect()
     assert_same_rows([tuple(row[:6]) for row in rows], sql_rows(data_dir, "FROM employee_scores"))
     points = [[score or 0 for score in row[2:6]] for row in rows]
-    laws.assert_good_kmeans(points, [row.cluster_id for row in rows], 2, [row.centre for row in rows])
+    laws.assert_good_kmeans(
+        points, [row.cluster_id for row in rows], 2, [row.centre for row in rows]
+    )
 
 
 def test_all_employees_form_five_segments(spark, odd_dir):
     scores = defaultdict(dict)
-    for employee, skill, score in sql_rows(odd_dir, f"WITH {CLEAN} SELECT employee_id, skill, proficiency_score FROM clean"):
+    for employee, skill, score in sql_rows(
+        odd_dir, f"WITH {CLEAN} SELECT employee_id, skill, proficiency_score FROM clean"
+    ):
         scores[employee][skill] = score
     skills = sorted(set().union(*scores.values()))
     rows = clustering.employee_skill_segments(spark, odd_dir).collect()
@@ -159,7 +222,9 @@ def test_cluster_silhouettes_are_estimated(spark, data_dir):
     statement = f"""
         SELECT cluster_id, count(*), avg(silhouette), min(mean_silhouette)
         FROM ({topics_sql.SILHOUETTES}) GROUP BY cluster_id"""
-    assert_same_rows(rows_of(topics.approx_silhouette(spark, data_dir)), sql_rows(data_dir, statement))
+    assert_same_rows(
+        rows_of(topics.approx_silhouette(spark, data_dir)), sql_rows(data_dir, statement)
+    )
 
 
 def test_every_fitted_cluster_gets_its_own_name(spark, data_dir):
@@ -177,6 +242,7 @@ def test_every_fitted_cluster_gets_its_own_name(spark, data_dir):
         clustering.elbow_curve,
         clustering.skill_clustering_job,
         clustering.results_csv_sink,
+        clustering.model_save,
         clustering.clustering_run_history,
         clustering.upload_to_cluster_table,
         clustering.model_score,

@@ -29,7 +29,11 @@ from tests.builders import claim, csv_line, input_table, odd_tables, write_recor
 from tests.compare import assert_matches_sql, assert_rows, assert_same_rows, rows_of, sql_rows
 
 # Twelve skills that differ in reach, score and years.
-STAFF = [claim(f"{e:03}", f"Skill {s}", 1 + s % 4, str(s * s)) for s in range(12) for e in range(1 + s % 5)]
+STAFF = [
+    claim(f"{e:03}", f"Skill {s}", 1 + s % 4, str(s * s))
+    for s in range(12)
+    for e in range(1 + s % 5)
+]
 
 
 def parts(folder: Path) -> list[Path]:
@@ -47,7 +51,11 @@ def json_rows(folder: Path) -> list[dict]:
 
 
 def uploads_of(spark, days: dict[str, list[tuple]]):
-    rows = [(f"s_{day}.csv", datetime(2025, 5, 6, 7, 8, 9), *row) for day, records in days.items() for row in records]
+    rows = [
+        (f"s_{day}.csv", datetime(2025, 5, 6, 7, 8, 9), *row)
+        for day, records in days.items()
+        for row in records
+    ]
     return input_table(spark, "skill_uploads", rows)
 
 
@@ -79,15 +87,21 @@ def test_bad_input_leaves_the_processed_table_alone(spark, tmp_path):
 def test_each_clustering_run_keeps_three_results_under_one_stamp(spark, tmp_path):
     publish_processed(input_table(spark, "skill_records", STAFF), str(tmp_path / "processed"))
     results = Results(spark, str(tmp_path / "results"))
-    earlier, run = run_clustering(spark, results.path, stamp="20200101_000000"), run_clustering(spark, results.path)
+    earlier, run = run_clustering(spark, results.path, stamp="20200101_000000"), run_clustering(
+        spark, results.path
+    )
     assert re.fullmatch(r"\d{8}_\d{6}", run.timestamp)
     assert results.stamps() == [earlier.timestamp, run.timestamp]
     assert json_rows(tmp_path / "results" / f"clustering_summary_{run.timestamp}") == [vars(run)]
 
     headers, assigned = csv_rows(tmp_path / "results" / f"skill_clusters_{run.timestamp}")
-    assert headers == {("skill", "employee_count", "avg_proficiency", "avg_experience", "cluster_id")}
+    assert headers == {
+        ("skill", "employee_count", "avg_proficiency", "avg_experience", "cluster_id")
+    }
     assert (len(assigned), len({row[-1] for row in assigned})) == (run.num_skills, run.num_clusters)
-    assert_rows(results.stats(run.timestamp), rows_of(cluster_stats(results.assignments(run.timestamp))))
+    assert_rows(
+        results.stats(run.timestamp), rows_of(cluster_stats(results.assignments(run.timestamp)))
+    )
     with pytest.raises(FileExistsError):
         run_clustering(spark, results.path, stamp=earlier.timestamp)
 
@@ -97,7 +111,9 @@ def test_too_few_skills_give_a_run_without_a_score(spark, tmp_path, records, cou
     publish_processed(input_table(spark, "skill_records", records), str(tmp_path / "processed"))
     run = run_clustering(spark, str(tmp_path / "results"))
     (summary,) = json_rows(tmp_path / "results" / f"clustering_summary_{run.timestamp}")
-    assert (summary["num_clusters"], summary["num_skills"], summary["silhouette_score"]) == (*counts, None)
+    assert (
+        summary["num_clusters"], summary["num_skills"], summary["silhouette_score"]
+    ) == (*counts, None)
 
 
 def test_only_dates_without_a_complete_run_are_redone(spark, tmp_path, monkeypatch):
@@ -116,7 +132,9 @@ def test_only_dates_without_a_complete_run_are_redone(spark, tmp_path, monkeypat
 def test_training_saves_the_best_model_from_raw_or_scored_files(spark, tmp_path):
     clean = clean_records(input_table(spark, "skill_records", STAFF))
     write_csv(clean, str(tmp_path / "scored"))
-    raw = run_training(spark, write_records_csv(tmp_path / "raw.csv", STAFF), str(tmp_path / "model"))
+    raw = run_training(
+        spark, write_records_csv(tmp_path / "raw.csv", STAFF), str(tmp_path / "model")
+    )
     scored = run_training(spark, str(tmp_path / "scored"), str(tmp_path / "model"))
     assert list(raw.scores) == list(range(3, 10)) and raw.scores == pytest.approx(scored.scores)
     assert raw.scores[raw.best_k] == max(raw.scores.values())
@@ -128,12 +146,18 @@ def test_training_saves_the_best_model_from_raw_or_scored_files(spark, tmp_path)
 
 
 def test_training_without_a_possible_k_saves_nothing(spark, tmp_path):
-    run = run_training(spark, write_records_csv(tmp_path / "raw.csv", STAFF[:3]), str(tmp_path / "model"))
-    assert (run.best_k, run.assignments().count(), (tmp_path / "model").exists()) == (None, 0, False)
+    run = run_training(
+        spark, write_records_csv(tmp_path / "raw.csv", STAFF[:3]), str(tmp_path / "model")
+    )
+    assert (
+        run.best_k, run.assignments().count(), (tmp_path / "model").exists()
+    ) == (None, 0, False)
 
 
 def test_sql_results_are_stored_whole_and_errors_raised(spark, tmp_path):
-    result = run_sql(spark, "SELECT id, array(id, 7) AS `a pair` FROM range(2500)", str(tmp_path / "out"))
+    result = run_sql(
+        spark, "SELECT id, array(id, 7) AS `a pair` FROM range(2500)", str(tmp_path / "out")
+    )
     assert_rows(result, [(n, f"[{n},7]") for n in range(2_500)])
     assert csv_rows(tmp_path / "out")[0] == {("id", "a pair")}
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
@@ -142,9 +166,14 @@ def test_sql_results_are_stored_whole_and_errors_raised(spark, tmp_path):
 
 def test_the_gap_export_is_ordered_across_its_files(spark, setting, tmp_path, odd_dir):
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        export_gaps(gap_table(inputs.clean(spark, odd_dir), inputs.requirements(spark, odd_dir)), str(tmp_path))
+        export_gaps(
+            gap_table(inputs.clean(spark, odd_dir), inputs.requirements(spark, odd_dir)),
+            str(tmp_path),
+        )
     headers, rows = csv_rows(tmp_path)
-    assert len(parts(tmp_path)) > 1 and headers == {("Skill", "Required", "Current", "Gap", "Priority")}
+    assert len(parts(tmp_path)) > 1 and headers == {
+        ("Skill", "Required", "Current", "Gap", "Priority")
+    }
     assert rows == [list(map(str, row)) for row in sql_rows(odd_dir, gaps_sql.GAP_TABLE)]
 
 
@@ -152,16 +181,32 @@ def test_a_publication_replaces_the_one_before(spark, tmp_path, sample_dir, odd_
     for data_dir in (sample_dir, odd_dir):
         readers = (inputs.clean, inputs.curated_labels, inputs.curated_names, inputs.requirements)
         publish_dashboard(*[read(spark, data_dir) for read in readers], str(tmp_path))
-    expected = {"tiles": topics_sql.HEADLINE_TILES, "clusters": topics_sql.CLUSTER_MEMBERS, "gaps": gaps_sql.GAP_TABLE}
+    expected = {
+        "tiles": topics_sql.HEADLINE_TILES,
+        "clusters": topics_sql.CLUSTER_MEMBERS,
+        "gaps": gaps_sql.GAP_TABLE,
+    }
     for name, statement in expected.items():
-        assert_same_rows([tuple(row.values()) for row in json_rows(tmp_path / name)], sql_rows(odd_dir, statement))
+        assert_same_rows(
+            [tuple(row.values()) for row in json_rows(tmp_path / name)],
+            sql_rows(odd_dir, statement),
+        )
 
 
 def test_a_delivery_survives_a_stop_while_the_table_is_replaced(spark, tmp_path, monkeypatch):
     table, folder = str(tmp_path / "processed"), str(tmp_path / "delivery")
-    publish_processed(input_table(spark, "skill_records", [claim("e1", "Go", 4), claim("e2", "Go")]), table)
-    texts = [csv_line(RECORD_COLUMNS), csv_line(claim("e1", "go", 1)), csv_line(claim("e3", "R")), '"broken']
-    lines = input_table(spark, "skill_csv_lines", [("site.csv", at, text) for at, text in enumerate(texts, 1)])
+    publish_processed(
+        input_table(spark, "skill_records", [claim("e1", "Go", 4), claim("e2", "Go")]), table
+    )
+    texts = [
+        csv_line(RECORD_COLUMNS),
+        csv_line(claim("e1", "go", 1)),
+        csv_line(claim("e3", "R")),
+        '"broken',
+    ]
+    lines = input_table(
+        spark, "skill_csv_lines", [("site.csv", at, text) for at, text in enumerate(texts, 1)]
+    )
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(deliveries, "write_json", stop)
         deliveries.merge_delivery(lines, table, folder)
@@ -170,7 +215,9 @@ def test_a_delivery_survives_a_stop_while_the_table_is_replaced(spark, tmp_path,
 
     merged = deliveries.merge_delivery(lines, table, folder).select("employee_id", "outcome")
     assert_rows(merged, [("e1", "replaced"), ("e2", "kept"), ("e3", "inserted")])
-    assert_rows(spark.read.parquet(f"{folder}/quarantine"), [("site.csv", 4, '"broken', "malformed record")])
+    assert_rows(
+        spark.read.parquet(f"{folder}/quarantine"), [("site.csv", 4, '"broken', "malformed record")]
+    )
     stored = rows_of(spark.table("skills_data"))
     assert sorted((row[0], row[6]) for row in stored) == [("e1", 1), ("e2", 2), ("e3", 2)]
     deliveries.merge_delivery(lines, table, str(tmp_path / "same files again"))
@@ -186,7 +233,9 @@ def test_the_chain_resumes_from_the_last_stored_stage(spark, tmp_path, monkeypat
     monkeypatch.setattr(upload_report, "cluster_and_store", stop)
 
     assert upload_report.run_upload_report(uploads, str(tmp_path)).count() == 12
-    assert (spark.table("skill_clusters").count(), spark.table("skills_data").count()) == (12, len(STAFF))
+    assert (
+        spark.table("skill_clusters").count(), spark.table("skills_data").count()
+    ) == (12, len(STAFF))
     assert len(list(tmp_path.glob("20240229_*/results/*_20250506_070809"))) == 3
     with pytest.raises(InterruptedError):
         upload_report.run_upload_report(uploads, str(tmp_path), redo_from="cluster")
@@ -195,7 +244,12 @@ def test_the_chain_resumes_from_the_last_stored_stage(spark, tmp_path, monkeypat
 def test_sketches_accumulate_date_by_date(spark, tmp_path):
     days = {"20240229": ["e1", "e2"], "20240131": ["e2", "e3"]}
     for day, people in days.items():
-        history = build_history(uploads_of(spark, {day: [claim(person, "Go") for person in people]}))
+        history = build_history(
+            uploads_of(spark, {day: [claim(person, "Go") for person in people]})
+        )
         store_holder_sketches(history, str(tmp_path / "sketches"))
     reach = reach_from_sketches(spark, str(tmp_path / "sketches"))
-    assert_rows(reach.select("skill", F.month("first_date"), F.month("last_date"), "reach"), [("GO", 1, 2, 3)])
+    assert_rows(
+        reach.select("skill", F.month("first_date"), F.month("last_date"), "reach"),
+        [("GO", 1, 2, 3)],
+    )

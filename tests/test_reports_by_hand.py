@@ -14,8 +14,12 @@ from tests.compare import assert_rows
 
 def test_gaps_are_rated_and_ordered(spark):
     cases = {"A": (5, 0), "B": (8, 3), "C": (6, 2), "D": (7, 4), "E": (5, 3), "F": (1, 4)}
-    clean = clean_table(spark, {f"e{n}": [s for s, (_, held) in cases.items() if n < held] for n in range(4)})
-    needs = input_table(spark, "skill_requirements", [(f" {s.lower()}", n, None) for s, (n, _) in cases.items()])
+    clean = clean_table(
+        spark, {f"e{n}": [s for s, (_, held) in cases.items() if n < held] for n in range(4)}
+    )
+    needs = input_table(
+        spark, "skill_requirements", [(f" {s.lower()}", n, None) for s, (n, _) in cases.items()]
+    )
     assert_rows(
         gaps.gap_table(clean, needs).orderBy(*gaps.gap_order()),
         [
@@ -33,7 +37,9 @@ def test_gaps_are_rated_and_ordered(spark):
 
 
 def test_missing_skills_with_very_many_departments(spark):
-    rows = [(f"e{n}", None, f"D{n:04}", "GO" if n % 1024 else "R", None, 1, 2) for n in range(2_500)]
+    rows = [
+        (f"e{n}", None, f"D{n:04}", "GO" if n % 1024 else "R", None, 1, 2) for n in range(2_500)
+    ]
     needs = input_table(spark, "skill_requirements", [("Go", 1, None)])
     missing = gaps.missing_skills_by_department(small_table(spark, rows, CLEAN), needs)
     assert_rows(missing, [(name, "GO", 1, 2_497) for name in ("D0000", "D1024", "D2048")])
@@ -42,7 +48,9 @@ def test_missing_skills_with_very_many_departments(spark):
 def test_means_are_rounded_from_their_exact_value(spark):
     scores = {"up": [2] + [1] * 39, "down": [-2] + [-1] * 39, "none": [None]}
     rows = [("e", name, score, 1, 1, 1) for name, values in scores.items() for score in values]
-    heatmap = assessments.department_heatmap(input_table(spark, "employee_scores", rows), ["Python"])
+    heatmap = assessments.department_heatmap(
+        input_table(spark, "employee_scores", rows), ["Python"]
+    )
     assert_rows(heatmap, [("down", -1.03, 40), ("up", 1.03, 40), ("none", None, 1)], in_order=True)
 
 
@@ -66,7 +74,9 @@ def test_a_team_is_picked_greedily(spark):
         "e4": {"C": 3},
         "e5": {"D": 2},
     }
-    requests = input_table(spark, "analysis_requests", [(1, ["a", "b", "c", "d"], None), (2, ["z"], 1)])
+    requests = input_table(
+        spark, "analysis_requests", [(1, ["a", "b", "c", "d"], None), (2, ["z"], 1)]
+    )
     assert_rows(
         staffing.form_teams(clean_table(spark, people), requests),
         [(1, 1, "e2", ["A", "B"], 2), (1, 2, "e3", ["C"], 1)],
@@ -84,9 +94,15 @@ def test_a_skill_that_returns_starts_a_new_interval(spark):
     intervals = changes.validity_intervals(build_history(uploads)).where("employee_id = 'e1'")
     assert_rows(
         intervals.select("valid_from", "valid_to", "proficiency_score"),
-        [(date(2024, 1, 1), date(2024, 3, 1), 2), (date(2024, 4, 1), date(2024, 5, 1), 2), (date(2024, 5, 1), None, 3)],
+        [
+            (date(2024, 1, 1), date(2024, 3, 1), 2),
+            (date(2024, 4, 1), date(2024, 5, 1), 2),
+            (date(2024, 5, 1), None, 3),
+        ],
     )
-    assert [changes.as_of(intervals, date(2024, month, 15)).count() for month in (2, 3, 9)] == [1, 0, 1]
+    assert [
+        changes.as_of(intervals, date(2024, month, 15)).count() for month in (2, 3, 9)
+    ] == [1, 0, 1]
     assert newest_upload(uploads) == {date(2024, 5, 1): datetime(2025, 1, 4)}
 
 
@@ -100,7 +116,9 @@ def test_cells_are_split_strictly_however_long_the_line(spark):
         '"open,Ann',
         " \\N ,NA",
     ]
-    lines = input_table(spark, "skill_csv_lines", [("f", at, text) for at, text in enumerate(texts)])
+    lines = input_table(
+        spark, "skill_csv_lines", [("f", at, text) for at, text in enumerate(texts)]
+    )
     assert_rows(
         deliveries.scan_records(lines).select("line_no", "skill", "name", "is_malformed"),
         [
@@ -115,11 +133,16 @@ def test_cells_are_split_strictly_however_long_the_line(spark):
 
 def test_each_set_aside_line_has_a_reason(spark):
     header = ",".join(RECORD_COLUMNS)
-    files = {"good": [header, "e1,,,Go", 'e1,"x', header], "bad": ["employee_id,name,department,skill", "e1"]}
+    files = {
+        "good": [header, "e1,,,Go", 'e1,"x', header],
+        "bad": ["employee_id,name,department,skill", "e1"],
+    }
     rows = [(name, at + 1, text) for name, texts in files.items() for at, text in enumerate(texts)]
     lacking = "missing columns: proficiency, years_experience"
     assert_rows(
-        deliveries.triage(input_table(spark, "skill_csv_lines", rows)).select("file_name", "line_no", "reason"),
+        deliveries.triage(input_table(spark, "skill_csv_lines", rows)).select(
+            "file_name", "line_no", "reason"
+        ),
         [
             ("good", 2, None),
             ("good", 3, "malformed record"),

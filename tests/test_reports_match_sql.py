@@ -107,9 +107,23 @@ ORDERED = {
     clustering.employee_cluster_profile,
 }
 
+each_report = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 
-@pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_report_matches_sql(spark, request, tables, report):
-    data_dir = request.getfixturevalue(tables)
+
+def check(spark, report, data_dir: str) -> None:
     assert_matches_sql(report(spark, data_dir), data_dir, STATEMENTS[report], report in ORDERED)
+
+
+@each_report
+def test_on_the_sample(spark, sample_dir, report):
+    check(spark, report, sample_dir)
+
+
+@each_report
+def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, as_if_large, report):
+    check(spark, report, odd_dir)
+
+
+@each_report
+def test_on_no_rows(spark, empty_dir, report):
+    check(spark, report, empty_dir)

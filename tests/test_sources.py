@@ -20,7 +20,23 @@ from tests.builders import claim, write_records_csv
 from tests.compare import assert_rows, rows_of
 
 # Text that was made up to break a careless CSV round trip.
-AWKWARD = [None, "", " ", " a ", 'a"b', '"', '""', "a,b", "a\nb", "a\r\nb", "\\", 'a\\"', "#x", "NA", "\x00"]
+AWKWARD = [
+    None,
+    "",
+    " ",
+    " a ",
+    'a"b',
+    '"',
+    '""',
+    "a,b",
+    "a\nb",
+    "a\r\nb",
+    "\\",
+    'a\\"',
+    "#x",
+    "NA",
+    "\x00",
+]
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
@@ -50,9 +66,18 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 def test_records_are_read_by_each_files_own_header(spark, tmp_path):
     first, second = claim("e1", 'Say "hi", twice'), claim("e2", "back\\slash")
-    write_records_csv(tmp_path / "a b+c%20[1].csv", [first, ("e3", "Short")], ("﻿employee_id", *RECORD_COLUMNS[1:]))
-    write_records_csv(tmp_path / "b.csv", [("x", *second[::-1], "surplus")], ("note", *RECORD_COLUMNS[::-1]))
-    assert_rows(read_records_csv(spark, str(tmp_path)), [first, second, ("e3", "Short", None, None, None, None)])
+    write_records_csv(
+        tmp_path / "a b+c%20[1].csv",
+        [first, ("e3", "Short")],
+        ("﻿employee_id", *RECORD_COLUMNS[1:]),
+    )
+    write_records_csv(
+        tmp_path / "b.csv", [("x", *second[::-1], "surplus")], ("note", *RECORD_COLUMNS[::-1])
+    )
+    assert_rows(
+        read_records_csv(spark, str(tmp_path)),
+        [first, second, ("e3", "Short", None, None, None, None)],
+    )
 
 
 def test_a_missing_column_in_any_file_is_named(spark, tmp_path):
@@ -63,12 +88,19 @@ def test_a_missing_column_in_any_file_is_named(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_splits(spark, setting, tmp_path):
-    files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(1, 400)], "short.csv": ["only"]}
+    files = {
+        "long.csv": [f"line {n}" if n % 9 else "" for n in range(1, 400)], "short.csv": ["only"]
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\n")
     with setting("spark.sql.files.maxPartitionBytes", "500"):
-        found = [(os.path.basename(name), *rest) for name, *rest in rows_of(read_lines(spark, str(tmp_path)))]
-    assert sorted(found) == [(name, at + 1, text) for name, lines in files.items() for at, text in enumerate(lines)]
+        found = [
+            (os.path.basename(name), *rest)
+            for name, *rest in rows_of(read_lines(spark, str(tmp_path)))
+        ]
+    assert sorted(found) == [
+        (name, at + 1, text) for name, lines in files.items() for at, text in enumerate(lines)
+    ]
 
 
 def test_upload_files_carry_their_name_and_utc_time(spark, setting, tmp_path):
@@ -77,8 +109,13 @@ def test_upload_files_carry_their_name_and_utc_time(spark, setting, tmp_path):
         os.utime(path, (seconds, seconds))
     with setting("spark.sql.session.timeZone", "Asia/Tokyo"):
         uploads = read_upload_files(spark, str(tmp_path))
-        assert_rows(uploads.select("uploaded_at", "skill"), [(datetime(1970, 1, 2), "Old"), (datetime(1970, 1, 3), "New")])
-        assert_rows(build_history(uploads).select("snapshot_date", "skill"), [(date(2024, 3, 31), "NEW")])
+        assert_rows(
+            uploads.select("uploaded_at", "skill"),
+            [(datetime(1970, 1, 2), "Old"), (datetime(1970, 1, 3), "New")],
+        )
+        assert_rows(
+            build_history(uploads).select("snapshot_date", "skill"), [(date(2024, 3, 31), "NEW")]
+        )
 
 
 @pytest.mark.parametrize("name", ["numbers", "analytics.numbers"])
@@ -91,7 +128,9 @@ def test_a_republished_table_shows_its_new_rows_and_columns(spark, tmp_path, nam
 
 
 def test_a_partitioned_folder_can_join_the_catalog(spark, tmp_path):
-    small_table(spark, [(1, "a"), (2, "b")], "n int, part string").write.partitionBy("part").parquet(str(tmp_path / "t"))
+    small_table(
+        spark, [(1, "a"), (2, "b")], "n int, part string"
+    ).write.partitionBy("part").parquet(str(tmp_path / "t"))
     assert_rows(register_table(spark, "analytics.parts", str(tmp_path / "t")), [(1, "a"), (2, "b")])
 
 

@@ -1,4 +1,4 @@
-"""However the input is cut into batches, stopped and replayed, the stored tables end up the same."""
+"""However the input is batched, stopped and replayed, the stored tables end up the same."""
 
 import os
 import random
@@ -33,7 +33,9 @@ class Feed:
         os.utime(path, (self.files, self.files))
 
     def stream(self):
-        return stream_parquet(self.spark, str(self.folder), INPUT_TABLES[self.table], files_per_batch=1)
+        return stream_parquet(
+            self.spark, str(self.folder), INPUT_TABLES[self.table], files_per_batch=1
+        )
 
 
 def follow_with_a_stop(spark, tmp_path, monkeypatch, open_table, source: str, last_write: str):
@@ -51,7 +53,9 @@ def follow_with_a_stop(spark, tmp_path, monkeypatch, open_table, source: str, la
             raise InterruptedError("stopped by the test")
         write_once(versions, number, build)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped by the test"
+    ):
         patch.setattr(Versions, "write_once", failing)
         open_table().follow(feed.stream())
     feed.deliver(rows[2::3])
@@ -67,10 +71,17 @@ def stored_files(folder) -> dict:
 def test_history_survives_split_uploads_and_a_stop(spark, tmp_path, monkeypatch, odd_dir):
     store = tmp_path / "store"
     table, feed = follow_with_a_stop(
-        spark, tmp_path, monkeypatch, lambda: HistoryTable(spark, str(store)), "skill_uploads", "ledger"
+        spark,
+        tmp_path,
+        monkeypatch,
+        lambda: HistoryTable(spark, str(store)),
+        "skill_uploads",
+        "ledger",
     )
     assert_matches_sql(spark.table("skills_history"), odd_dir, streams_sql.HISTORY_ROWS)
-    newest = f"SELECT * EXCLUDE (snapshot_date) FROM ({streams_sql.HISTORY_ROWS}) WHERE snapshot_date = '2024-05-31'"
+    newest = f"""
+        SELECT * EXCLUDE (snapshot_date) FROM ({streams_sql.HISTORY_ROWS})
+        WHERE snapshot_date = '2024-05-31'"""
     assert_matches_sql(spark.table("skills_data"), odd_dir, newest)
     before = stored_files(store)
     table.follow(feed.stream())
@@ -89,7 +100,10 @@ def test_a_late_or_repeated_file_touches_only_its_own_date(spark, tmp_path):
     arrive("s_20240331.csv", [claim("e1", "Cut Short"), claim("e2", "Cut Short")], 20)
     arrive("again/s_20240331.csv", [claim("e1", "March")], 30)
     arrive("stale/s_20240331.csv", [claim("e1", "Stale")], 5)
-    assert_rows(table.read().select("snapshot_date", "skill"), [(date(2024, 3, 31), "MARCH"), (date(2024, 6, 30), "JUNE")])
+    assert_rows(
+        table.read().select("snapshot_date", "skill"),
+        [(date(2024, 3, 31), "MARCH"), (date(2024, 6, 30), "JUNE")],
+    )
     assert stored_files(tmp_path / "store" / "history" / "snapshot_date=2024-06-30") == june
 
     arrive("again/s_20240630.csv", [claim(None, "Unusable")], 40)
@@ -98,16 +112,27 @@ def test_a_late_or_repeated_file_touches_only_its_own_date(spark, tmp_path):
 
 
 def test_the_upload_log_survives_split_uploads_and_a_stop(spark, tmp_path, monkeypatch, odd_dir):
-    follow_with_a_stop(spark, tmp_path, monkeypatch, lambda: UploadLog(spark, str(tmp_path / "store")), "skill_uploads", "log")
+    follow_with_a_stop(
+        spark,
+        tmp_path,
+        monkeypatch,
+        lambda: UploadLog(spark, str(tmp_path / "store")),
+        "skill_uploads",
+        "log",
+    )
     assert_matches_sql(spark.table("upload_log"), odd_dir, streams_sql.UPLOAD_LOG)
 
 
 def test_edits_survive_disorder_folding_and_a_stop(spark, tmp_path, monkeypatch, odd_dir):
     def open_monitor() -> GapMonitor:
-        monitor = GapMonitor(spark, str(tmp_path / "store"), inputs.requirements(spark, odd_dir), fold_every=2)
+        monitor = GapMonitor(
+            spark, str(tmp_path / "store"), inputs.requirements(spark, odd_dir), fold_every=2
+        )
         return monitor.start_from(inputs.clean(spark, odd_dir))
 
-    monitor, _ = follow_with_a_stop(spark, tmp_path, monkeypatch, open_monitor, "skill_updates", "profile")
+    monitor, _ = follow_with_a_stop(
+        spark, tmp_path, monkeypatch, open_monitor, "skill_updates", "profile"
+    )
     assert_matches_sql(monitor.read(), odd_dir, streams_sql.EDITED_ROWS)
     assert_matches_sql(spark.table("skill_profiles"), odd_dir, streams_sql.EDITED_PROFILE)
     assert_matches_sql(spark.table("skill_gaps"), odd_dir, streams_sql.EDITED_GAPS)
@@ -118,19 +143,42 @@ def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path, no_broadcast):
         return (update_id, datetime(2025, 1, day), datetime(2025, 2, 1), action, *claim(*record))
 
     table = EditedProfile(spark, str(tmp_path / "store"), fold_every=1)
-    table.start_from(clean_records(input_table(spark, "skill_records", [claim("e1", "Go"), claim("e2", "R")])))
+    table.start_from(
+        clean_records(input_table(spark, "skill_records", [claim("e1", "Go"), claim("e2", "R")]))
+    )
     feed = Feed(spark, tmp_path / "feed", "skill_updates")
-    feed.deliver([edit(1, 9, "delete", "e1", "go"), edit(2, 9, "delete", "e3", "go"), edit(4, 5, "upsert", "e2", "R", 4)])
-    feed.deliver([edit(5, 8, "upsert", "e1", "Go"), edit(6, 8, "upsert", "e3", "Go"), edit(3, 5, "upsert", "e2", "R", 1)])
+    feed.deliver(
+        [
+            edit(1, 9, "delete", "e1", "go"),
+            edit(2, 9, "delete", "e3", "go"),
+            edit(4, 5, "upsert", "e2", "R", 4),
+        ]
+    )
+    feed.deliver(
+        [
+            edit(5, 8, "upsert", "e1", "Go"),
+            edit(6, 8, "upsert", "e3", "Go"),
+            edit(3, 5, "upsert", "e2", "R", 1),
+        ]
+    )
     table.follow(feed.stream())
-    assert_rows(table.read().select("employee_id", "proficiency_score", "last_update_id"), [("e2", 4, 4)])
+    assert_rows(
+        table.read().select("employee_id", "proficiency_score", "last_update_id"), [("e2", 4, 4)]
+    )
     assert_rows(table.profile(), [("R", 1, 4.0, 1.0)])
 
 
-def test_activity_counts_each_edit_once_in_any_time_zone(spark, setting, tmp_path, monkeypatch, odd_dir):
+def test_activity_counts_each_edit_once_in_any_time_zone(
+    spark, setting, tmp_path, monkeypatch, odd_dir
+):
     with setting("spark.sql.session.timeZone", "Europe/Berlin"):
         follow_with_a_stop(
-            spark, tmp_path, monkeypatch, lambda: ActivityTable(spark, str(tmp_path / "store")), "skill_updates", "daily"
+            spark,
+            tmp_path,
+            monkeypatch,
+            lambda: ActivityTable(spark, str(tmp_path / "store")),
+            "skill_updates",
+            "daily",
         )
         assert_matches_sql(spark.table("update_activity"), odd_dir, streams_sql.DAILY_ACTIVITY)
 
@@ -138,7 +186,9 @@ def test_activity_counts_each_edit_once_in_any_time_zone(spark, setting, tmp_pat
 def test_a_running_stream_keeps_its_table_registered(spark, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "skill_uploads")
     feed.deliver([("s_20240331.csv", datetime(2024, 4, 1), *claim("e1", "Go"))])
-    query = UploadLog(spark, str(tmp_path / "store")).follow(feed.stream(), every="100 milliseconds")
+    query = UploadLog(spark, str(tmp_path / "store")).follow(
+        feed.stream(), every="100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         assert_rows(spark.table("upload_log").select("status"), [("on_time",)])
