@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas import schemas
-from skillatlas.jobs.analyst_sql import run_sql
-from skillatlas.jobs.clustering import run_clustering
+from skillatlas.jobs.analyst_sql import publish_analyst_tables, run_sql
+from skillatlas.jobs.clustering import Results, run_clustering
 from skillatlas.jobs.dashboard import export_gaps, publish_dashboard, read_gap_export
 from skillatlas.jobs.deliveries import merge_delivery
 from skillatlas.jobs.etl import run_etl
@@ -20,6 +20,7 @@ from skillatlas.jobs.upload_report import STAGES, run_upload_report
 from skillatlas.operators.deliveries import check_format
 from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.profiles import skill_profile
+from skillatlas.operators.themes import theme_names
 from skillatlas.plans.lineage import measure
 from skillatlas.queries import inputs
 from skillatlas.queries.catalogue import REPORTS
@@ -54,6 +55,9 @@ _ARGUMENTS = {
     "--register": {"default": schemas.PROCESSED_TABLE, "help": "name or database.name to give it"},
     "--stamp": {"help": "yyyyMMdd_HHmmss to store the run under, instead of the time"},
     "--table": {"action": "append", "default": [], "metavar": "NAME=FOLDER", "help": "a table"},
+    "--database": {"help": "catalog database to register the tables in"},
+    "--employee-clusters": {"type": int, "metavar": "K", "help": "also cluster the employees"},
+    "--results": {"help": "show the latest fitted clusters from here instead of the curated ones"},
     "--min-score": {"type": int, "help": "count only holders who reach this score"},
     "--redo-from": {"choices": STAGES, "help": "run this stage and the later ones again"},
     "--requirements": {"help": "Parquet table of staffing needs, to watch the gaps too"},
@@ -108,16 +112,25 @@ def gaps(spark, args) -> dict:
     return dict(read_gap_export(spark, args.output).groupBy("priority").count().collect())
 
 
+def tables(spark, args) -> dict:
+    """Publish the wide table and the latest run's cluster table for analysts."""
+    labels = Results(spark, args.results).latest_assignments()
+    published = publish_analyst_tables(
+        args.processed, labels, args.output, args.database, args.employee_clusters
+    )
+    return {name: table.count() for name, table in published.items()}
+
+
 def dashboard(spark, args) -> dict:
     """Publish the dashboard's tiles, bubbles and gaps as JSON."""
-    tiles = publish_dashboard(
-        _processed(spark, args.processed),
-        inputs.curated_labels(spark, args.data_dir),
-        inputs.curated_names(spark, args.data_dir),
-        inputs.requirements(spark, args.data_dir),
-        args.output,
-    )
-    return tiles.first().asDict()
+    labels = inputs.curated_labels(spark, args.data_dir)
+    names = inputs.curated_names(spark, args.data_dir)
+    if args.results:
+        fitted = Results(spark, args.results).latest_assignments()
+        names = theme_names(fitted, labels, names).withColumnRenamed("theme_name", "name")
+        labels = fitted.select("skill", "cluster_id")
+    clean, needs = _processed(spark, args.processed), inputs.requirements(spark, args.data_dir)
+    return publish_dashboard(clean, labels, names, needs, args.output).first().asDict()
 
 
 def check_files(spark, args) -> dict:
@@ -180,7 +193,8 @@ _COMMANDS = {
     score: ("processed", "model", "output"),
     sql: ("statement", "output", "--table"),
     gaps: ("processed", "requirements", "output", "--min-score"),
-    dashboard: ("processed", "data_dir", "output"),
+    tables: ("processed", "results", "output", "--database", "--employee-clusters"),
+    dashboard: ("processed", "data_dir", "output", "--results"),
     check_files: ("files", "output"),
     merge_files: ("files", "processed", "delivery"),
     upload_report: ("uploads", "output", "--redo-from"),

@@ -29,7 +29,7 @@ SUMS_PER_TILE = 1 << 22
 PROBES = 16_384
 PROBES_PER_CLUSTER = 2_500
 
-_FEW_PROBES = 512
+_FEW_PROBES = 128
 _SEED = 42
 _NOISE = 1e-9
 _TILE_SUMS = (

@@ -2,22 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillatlas.jobs.etl import publish_processed
+from skillatlas.clustering.employees import cluster_employees
 from skillatlas.operators.assessments import employee_matrix
 from skillatlas.operators.clusters import attach_clusters, cluster_report
 from skillatlas.operators.profiles import METRICS, parse_metrics, skill_profile
+from skillatlas.plans.lineage import materialize
 from skillatlas.schemas import CLUSTER_TABLE, PROCESSED_TABLE, WIDE_TABLE
-from skillatlas.sources.tables import publish_table
+from skillatlas.sources.tables import publish_table, register_table
 from skillatlas.sources.text_files import read_csv, stored_schema, write_csv
 
 
-def publish_analyst_tables(records: DataFrame, labels: DataFrame, folder: str) -> None:
-    """Write and register the processed, wide and cluster tables, each in a folder of its name."""
-    publish_processed(records, f"{folder}/{PROCESSED_TABLE}")
-    clean = records.sparkSession.table(PROCESSED_TABLE)
-    publish_table(employee_matrix(clean), WIDE_TABLE, f"{folder}/{WIDE_TABLE}")
+def publish_analyst_tables(
+    processed_path: str,
+    labels: DataFrame,
+    folder: str,
+    database: str | None = None,
+    employee_clusters: int | None = None,
+) -> dict[str, DataFrame]:
+    """Derive the wide and cluster tables from the processed one, and register all three.
+
+    With ``database`` they join the catalog. With ``employee_clusters``, the wide table also gets a
+    ``cluster_id`` from K-Means on its scores.
+    """
+    prefix = f"{database}." if database else ""
+    clean = register_table(labels.sparkSession, prefix + PROCESSED_TABLE, processed_path)
+    wide = employee_matrix(clean)
+    if employee_clusters:
+        wide = cluster_employees(materialize(wide), k=employee_clusters).drop("centre")
     report = cluster_report(attach_clusters(skill_profile(clean), labels))
-    publish_table(report, CLUSTER_TABLE, f"{folder}/{CLUSTER_TABLE}")
+    return {prefix + PROCESSED_TABLE: clean} | {
+        prefix + name: publish_table(table, prefix + name, f"{folder}/{name}")
+        for name, table in {WIDE_TABLE: wide, CLUSTER_TABLE: report}.items()
+    }
 
 
 def run_sql(spark: SparkSession, statement: str, result_path: str) -> DataFrame:

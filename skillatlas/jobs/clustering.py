@@ -71,6 +71,12 @@ class Results:
     def assignments(self, stamp: str) -> DataFrame:
         return read_csv(self.spark, self._folder(_ASSIGNMENTS, stamp), schemas.ASSIGNMENTS)
 
+    def latest_assignments(self) -> DataFrame:
+        stamps = self.stamps()
+        if not stamps:
+            raise FileNotFoundError(f"{self.path} holds no complete clustering run.")
+        return self.assignments(stamps[-1])
+
     def stats(self, stamp: str) -> DataFrame:
         return read_csv(self.spark, self._folder(_STATS, stamp), schemas.CLUSTER_STATS)
 

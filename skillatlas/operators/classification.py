@@ -1,25 +1,18 @@
-"""Putting the curators' topics to use: filing new skills, and naming fitted clusters."""
+"""Filing skills under the curators' topics by the words in their names."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillatlas.clustering.scaling import Z_COLUMNS, standardize
 from skillatlas.functions.fields import name_terms
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, measure
-from skillatlas.plans.ranking import joined_in_order, top_per_group
+from skillatlas.plans.lineage import measure
+from skillatlas.plans.ranking import top_per_group
 
 # A word's first and last letters survive most typos. They vote with a fraction of its weight.
 _STEM_LENGTH = 5
 _STEM_WEIGHT = 0.2
-_NAMES_PER_TASK = 1_024
 
-# What a cluster is called whose mean z-score lies farthest above or below 0 in each metric.
-_TRAITS = {
-    "z_count": ("Widely Held", "Niche"),
-    "z_proficiency": ("Expert", "Entry-Level"),
-    "z_experience": ("Veteran", "Emerging"),
-}
+_NAMES_PER_TASK = 1_024
 
 
 def classify_skills(skills: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,9 +41,7 @@ def classify_skills(skills: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("skill", "topic")
         .agg(F.sum(vote).alias("votes"))
     )
-    winners = top_per_group(
-        tallies, "skill", [F.desc("votes"), "topic"], 1
-    ).select("skill", "topic")
+    winners = top_per_group(tallies, "skill", [F.desc("votes"), "topic"], 1)
     predicted = F.coalesce("topic", _most_common_topic(labels.frame))
     return named.frame.join(winners, "skill", "left").select(
         "skill",
@@ -89,61 +80,3 @@ def _most_common_topic(labels: DataFrame) -> Column:
     if not leaders:
         return F.lit(None).cast("bigint")
     return F.array_min(F.array(*[standing(*leader) for leader in leaders]))["topic"]
-
-
-def theme_names(assignments: DataFrame, labels: DataFrame, names: DataFrame) -> DataFrame:
-    """A short, unique name for each cluster, such as 'Veteran Ledger Work & People Care'.
-
-    The first word is the cluster's strongest trait. The topics are those with the most holders
-    beyond their usual share; a second is named if the first has under half of them.
-    ``theme_share`` is the part of the cluster's holders that the named topics cover.
-    """
-    scaled = materialize(standardize(materialize(assignments)))
-    topics = labels.join(names.where(F.trim("name") != ""), "cluster_id").select("skill", "name")
-    cells = materialize(
-        scaled.join(topics, "skill", "left")
-        .groupBy("cluster_id", "name")
-        .agg(F.sum("employee_count").alias("holders"))
-    )
-    everyone = cells.select(F.sum("holders")).scalar()
-    shares = cells.withColumns(
-        {
-            "share": F.col("holders") / F.sum("holders").over(Window.partitionBy("cluster_id")),
-            "usual": F.sum("holders").over(Window.partitionBy("name")),
-        }
-    ).where(F.isnotnull("name"))
-    surplus = F.col("share") - F.col("usual") / everyone
-    leading = top_per_group(
-        shares.withColumn("surplus", surplus), "cluster_id", [F.desc("surplus"), "name"], 2
-    )
-    first_share = F.first("share").over(Window.partitionBy("cluster_id").orderBy("rank"))
-    themes = (
-        leading.withColumn("first_share", first_share)
-        .where((F.col("rank") == 1) | (F.col("first_share") < 0.5))
-        .groupBy("cluster_id")
-        .agg(
-            joined_in_order("name", "rank", " & ").alias("theme"),
-            F.sum("share").alias("theme_share"),
-        )
-    )
-
-    def trait(z_column: str) -> Column:
-        mean, (above, below) = F.avg(z_column), _TRAITS[z_column]
-        return F.struct(
-            F.abs(mean).alias("strength"), F.when(mean > 0, above).otherwise(below).alias("word")
-        )
-
-    clusters = scaled.groupBy("cluster_id").agg(
-        F.count("*").alias("num_skills"),
-        F.greatest(*map(trait, Z_COLUMNS))["word"].alias("trait"),
-        F.min(F.struct(-F.col("employee_count"), "skill"))["skill"].alias("leading_skill"),
-    )
-    name = F.concat_ws(" ", "trait", F.coalesce("theme", F.lit("Skills")))
-    namesake = F.row_number().over(Window.partitionBy(name).orderBy("cluster_id"))
-    return clusters.join(themes, "cluster_id", "left").select(
-        "cluster_id",
-        F.concat_ws(" ", name, F.when(namesake > 1, namesake)).alias("theme_name"),
-        F.coalesce("theme_share", F.lit(0.0)).alias("theme_share"),
-        "num_skills",
-        "leading_skill",
-    )

@@ -26,13 +26,10 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     )
     no_cells = F.array().cast("array<string>")
     positions = [F.array_position("header", name).cast("int") - 1 for name in RECORD_COLUMNS]
-    headers = first_lines.withColumn(
-        "header", F.coalesce(split_cells(F.col("header")), no_cells)
-    ).withColumns(
-        {
-            "positions": F.array(*positions),
-            "missing": F.array_except(F.lit(list(RECORD_COLUMNS)), "header"),
-        }
+    headers = (
+        first_lines.withColumn("header", F.coalesce(split_cells(F.col("header")), no_cells))
+        .withColumn("positions", F.array(*positions))
+        .withColumn("missing", F.array_except(F.lit(list(RECORD_COLUMNS)), "header"))
     )
     return attach(lines, headers, "file_name").withColumns(
         {
@@ -98,9 +95,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     widest = F.max(F.when(F.isnotnull("value"), type_width(F.col("value"))))
     inferred = F.element_at(F.lit(list(CELL_TYPES)), F.coalesce(widest, F.lit(len(CELL_TYPES))))
-    return values.groupBy(
-        "file_name", (F.col("position") + 1).alias("column_no"), "column_name"
-    ).agg(
+    column_no = (F.col("position") + 1).alias("column_no")
+    return values.groupBy("file_name", column_no, "column_name").agg(
         inferred.alias("inferred_type"),
         F.count("value").alias("n_values"),
         (F.count_if("is_readable") - F.count("value")).alias("n_missing"),

@@ -1,22 +1,17 @@
-"""What people learn next, what they could learn, and how to steer that toward the gaps."""
+"""What people go on to learn, and how to steer that toward the company's gaps."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillatlas.operators.affinity import holdings_of
 from skillatlas.operators.changes import compare_dates, score_timelines
 from skillatlas.operators.gaps import gap_table
-from skillatlas.operators.profiles import holder_counts
-from skillatlas.operators.snapshots import is_on, snapshot_dates
+from skillatlas.operators.recommendations import DOUBT, first_lacking
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, measure
-from skillatlas.plans.pairs import shared_holders, shared_holders_across
+from skillatlas.plans.lineage import materialize
+from skillatlas.plans.pairs import shared_holders_across
 from skillatlas.plans.ranking import number_rows, top_per_group
 from skillatlas.schemas import CLAIM_KEY
 
-# Shares are taken as if this many more people had not followed, which discounts rare skills.
-_DOUBT = 5
-
 
 def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
     """Steps from a skill held on one date to a skill gained by the next.
@@ -41,78 +36,11 @@ def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
 
 def next_skills(history: DataFrame, k: int = 3, min_employees: int = 3) -> DataFrame:
     """For each skill, the ``k`` skills that its holders most often went on to learn."""
-    order = [F.desc("employees"), "to_skill"]
-    ranked = top_per_group(
-        learning_steps(history, min_employees), "from_skill", order, k, "step_rank"
-    )
+    steps = learning_steps(history, min_employees)
+    ranked = top_per_group(steps, "from_skill", [F.desc("employees"), "to_skill"], k, "step_rank")
     return ranked.select("from_skill", "step_rank", "to_skill", "employees")
 
 
-def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 12) -> DataFrame:
-    """``k`` skills for each employee to learn, by item-based collaborative filtering.
-
-    The model is each skill's closest ``neighbours``: those its holders most often also have,
-    discounted for being popular anyway. A person's skills vote for their neighbours. Whoever gets
-    too few suggestions that way is topped up with the most widely held skills they lack.
-    """
-    held = clean.select(*CLAIM_KEY)
-
-    def edge(source: str, target: str) -> Column:
-        share = F.col("shared") / (F.col(f"holders_{source}") + _DOUBT)
-        # Whole numbers add up the same in any order, so reruns agree.
-        vote = F.ceil(1e9 * share / F.pow(f"holders_{target}", 0.25))
-        return F.struct(
-            F.col(f"item_{source}").alias("skill"),
-            F.col(f"item_{target}").alias("other"),
-            vote.alias("vote"),
-        )
-
-    edges = shared_holders(holdings_of(held), 3).select(
-        F.inline(F.array(edge("a", "b"), edge("b", "a")))
-    )
-    model = top_per_group(edges, "skill", [F.desc("vote"), "other"], neighbours).drop("rank")
-    votes = attach(held, model, "skill").select(
-        "employee_id", F.col("other").alias("skill"), "vote"
-    )
-    tallies = (
-        votes.unionByName(held, allowMissingColumns=True)
-        .groupBy(*CLAIM_KEY)
-        .agg(F.sum("vote").alias("votes"), F.bool_or(F.isnull("vote")).alias("is_held"))
-        .where(~F.col("is_held"))
-    )
-    voted = materialize(
-        top_per_group(tallies, "employee_id", [F.desc("votes"), "skill"], k)
-        .select(*CLAIM_KEY, "rank")
-    )
-
-    taken = held.withColumn("rank", F.lit(0)).unionByName(voted)
-    filled = taken.groupBy("employee_id").agg(F.max("rank").alias("filled"))
-    short = measure(filled.where(F.col("filled") < k))
-    popularity = number_rows(holder_counts(held), [], [F.desc("holders"), "skill"], "place")
-    extra = _first_lacking(attach(taken, short, "employee_id", "semi"), popularity, k)
-    topped_up = (
-        attach(extra, short, "employee_id")
-        .select(*CLAIM_KEY, (F.col("filled") + F.col("rank")).alias("rank"))
-        .where(F.col("rank") <= k)
-    )
-    return voted.unionByName(topped_up).select(
-        "employee_id", F.col("rank").alias("recommendation_rank"), "skill"
-    )
-
-
-def backtest_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
-    """Recommend from the last date but one, and mark what was ``acquired`` by the last."""
-    dates = snapshot_dates(history)
-    base = history.where(is_on(*dates[-2:-1])).select(*CLAIM_KEY)
-    outcome = history.where(is_on(*dates[-1:])).select(*CLAIM_KEY, F.lit(True).alias("acquired"))
-    return (
-        recommend_skills(materialize(base), k)
-        .join(outcome, list(CLAIM_KEY), "left")
-        .fillna({"acquired": False})
-        .select("employee_id", "recommendation_rank", "skill", "acquired")
-    )
-
-
 def learning_paths(
     clean: DataFrame,
     history: DataFrame,
@@ -123,29 +51,17 @@ def learning_paths(
     """For each employee, an ordered series of skills that leads to up to ``goals`` short skills.
 
     A route starts at a skill the person holds and follows steps that colleagues really made. Its
-    ``likelihood`` is the product of the shares who made each step, and routes compete on that
-    times the goal's gap. Somebody with no route is pointed straight at the widest gap they lack.
-    ``fills_gap`` marks the likeliest people for each goal, as many as its gap needs.
+    ``likelihood`` is the product of the shares who made each step. Routes compete on that times
+    the logarithm of the goal's gap, so that one huge gap does not draw everybody. Somebody with no
+    route is pointed straight at the widest gap they lack. ``fills_gap`` marks the likeliest people
+    for each goal, as many as its gap needs.
     """
     held = materialize(clean.select(*CLAIM_KEY))
     gaps = materialize(gap_table(held, requirements).where(F.col("gap") > 0).select("skill", "gap"))
     routes = _routes_to_gaps(learning_steps(history), gaps, max_steps)
-
-    aim = ["employee_id", "goal"]
-    per_goal = top_per_group(attach(held, routes, "skill"), aim, _by_promise(), 1).drop("rank")
-    still_open = per_goal.join(held.withColumnRenamed("skill", "goal"), aim, "anti")
-    routed = materialize(top_per_group(still_open, "employee_id", _by_promise(), goals, "goal_no"))
-
+    routed = materialize(_chosen_routes(held, routes, goals))
     unrouted = attach(held, routed.select("employee_id").distinct(), "employee_id", "anti")
-    by_gap = number_rows(gaps, [], [F.desc("gap"), "skill"], "place")
-    direct = _first_lacking(unrouted, by_gap, 1).select(
-        "employee_id",
-        F.col("skill").alias("goal"),
-        "gap",
-        F.array(F.lit(None).cast("string"), "skill").alias("path"),
-        F.col("rank").alias("goal_no"),
-    )
-    plans = routed.drop("skill").unionByName(direct, allowMissingColumns=True)
+    plans = routed.unionByName(_straight_to_widest_gap(unrouted, gaps), allowMissingColumns=True)
     queued = number_rows(plans, "goal", [F.desc_nulls_last("likelihood"), "employee_id"], "turn")
     steps = (
         queued.select("*", F.posexplode(F.slice("path", 2, max_steps)).alias("position", "skill"))
@@ -165,8 +81,30 @@ def learning_paths(
     )
 
 
+def _chosen_routes(held: DataFrame, routes: DataFrame, goals: int) -> DataFrame:
+    """Each employee's most promising routes, to different goals that they do not hold yet."""
+    aim = ["employee_id", "goal"]
+    per_goal = top_per_group(attach(held, routes, "skill"), aim, _by_promise(), 1)
+    reached = held.select("employee_id", F.col("skill").alias("goal"), F.lit(True).alias("is_held"))
+    still_open = per_goal.join(reached, aim, "left").where(F.isnull("is_held"))
+    chosen = top_per_group(still_open, "employee_id", _by_promise(), goals, "goal_no")
+    return chosen.select(*aim, "gap", "path", "likelihood", "goal_no")
+
+
+def _straight_to_widest_gap(held: DataFrame, gaps: DataFrame) -> DataFrame:
+    """A route of one step, which builds on nothing, for each employee in ``held``."""
+    by_gap = number_rows(gaps, [], [F.desc("gap"), "skill"], "place")
+    return first_lacking(held, by_gap, 1).select(
+        "employee_id",
+        F.col("skill").alias("goal"),
+        "gap",
+        F.array(F.lit(None).cast("string"), "skill").alias("path"),
+        F.col("rank").alias("goal_no"),
+    )
+
+
 def _by_promise() -> list[Column]:
-    return [(F.col("likelihood") * F.col("gap")).desc(), F.size("path").asc(), F.asc("path")]
+    return [(F.col("likelihood") * F.log1p("gap")).desc(), F.size("path").asc(), F.asc("path")]
 
 
 def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int = 5) -> DataFrame:
@@ -174,7 +112,7 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int
 
     Routes grow backwards from the goals, by one join per step.
     """
-    share = F.col("employees") / (F.col("could_have") + _DOUBT)
+    share = F.col("employees") / (F.col("could_have") + DOUBT)
     steps = materialize(
         steps.select("from_skill", F.col("to_skill").alias("skill"), share.alias("share"))
     )
@@ -201,25 +139,3 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int
         per_goal = top_per_group(longer, ["skill", "goal"], _by_promise(), 1).drop("rank")
         routes = top_per_group(per_goal, "skill", _by_promise(), kept).drop("rank")
     return routes
-
-
-def _first_lacking(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """For each employee in ``taken``, the first ``k`` skills of ``ranking`` not among their rows.
-
-    A free place is one of the first ``k`` or at most ``k`` after a taken one, so each taken row
-    proposes a fixed number of places however long the ranking is.
-    """
-    ranking = measure(ranking)
-    places = attach(taken.select(*CLAIM_KEY), ranking.select("skill", "place"), "skill", "left")
-    own = F.coalesce("place", F.lit(0))
-    proposed = F.array_union(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(k)), F.sequence(own, own + k)
-    )
-    free = (
-        places.select("employee_id", own.alias("own"), F.explode(proposed).alias("place"))
-        .groupBy("employee_id", "place")
-        .agg(F.bool_or(F.col("own") == F.col("place")).alias("is_taken"))
-        .where(~F.col("is_taken"))
-    )
-    first = top_per_group(free, "employee_id", ["place"], k).drop("is_taken")
-    return attach(first, ranking, "place")

@@ -25,9 +25,8 @@ def top_per_group(
 
 def top_overall(frame: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in order, numbered from 1. Only those ``k`` reach the window."""
-    return (
-        frame.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-    )
+    first = frame.orderBy(*order).limit(k)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def number_rows(

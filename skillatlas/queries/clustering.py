@@ -12,7 +12,7 @@ from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_da
 from skillatlas.jobs.etl import publish_processed
 from skillatlas.jobs.training import run_scoring
 from skillatlas.jobs.upload_report import run_upload_report
-from skillatlas.operators import assessments, dashboard, topics
+from skillatlas.operators import assessments, dashboard, themes
 from skillatlas.operators.profiles import METRICS, skill_profile
 from skillatlas.operators.snapshots import build_history, newest_upload
 from skillatlas.plans.lineage import materialize, new_folder
@@ -164,7 +164,7 @@ def cluster_theme_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short thematic name for each cluster that the clustering job would find."""
     scaled = _scaled(spark, data_dir)
     assignments = selection.choose_by_silhouette(Points.of(scaled)).label(scaled)
-    return topics.theme_names(
+    return themes.theme_names(
         assignments.select("skill", *METRICS, "cluster_id"),
         inputs.curated_labels(spark, data_dir),
         inputs.curated_names(spark, data_dir),

@@ -7,7 +7,7 @@ from skillatlas.jobs.history_tables import (
     reach_from_sketches,
     store_holder_sketches,
 )
-from skillatlas.operators import changes, learning, snapshots, trends
+from skillatlas.operators import changes, learning, recommendations, snapshots, trends
 from skillatlas.plans.lineage import new_folder
 from skillatlas.queries import inputs
 
@@ -66,7 +66,7 @@ def next_skill_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five skills for each person to learn, checked against the snapshot that followed."""
-    return learning.backtest_recommendations(inputs.history(spark, data_dir))
+    return recommendations.backtest_recommendations(inputs.history(spark, data_dir))
 
 
 def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:

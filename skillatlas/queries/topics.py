@@ -6,7 +6,8 @@ from skillatlas.clustering import silhouette
 from skillatlas.clustering.scaling import standardize
 from skillatlas.jobs.analyst_sql import publish_analyst_tables, run_sql
 from skillatlas.jobs.dashboard import publish_dashboard
-from skillatlas.operators import clusters, dashboard, topics
+from skillatlas.jobs.etl import publish_processed
+from skillatlas.operators import classification, clusters, dashboard
 from skillatlas.plans.lineage import new_folder
 from skillatlas.queries import inputs
 from skillatlas.schemas import CLUSTER_TABLE
@@ -82,9 +83,8 @@ def dashboard_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster's experts know Python, asked in SQL of the three published tables."""
     folder = new_folder(spark, "analyst")
-    publish_analyst_tables(
-        inputs.records(spark, data_dir), inputs.curated_labels(spark, data_dir), folder
-    )
+    publish_processed(inputs.records(spark, data_dir), f"{folder}/processed")
+    publish_analyst_tables(f"{folder}/processed", inputs.curated_labels(spark, data_dir), folder)
     return run_sql(spark, PYTHON_AMONG_EXPERTS, f"{folder}/result")
 
 
@@ -100,6 +100,5 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic that each held skill's name suggests, against the one it is filed under."""
-    return topics.classify_skills(
-        inputs.clean(spark, data_dir), inputs.curated_labels(spark, data_dir)
-    )
+    labels = inputs.curated_labels(spark, data_dir)
+    return classification.classify_skills(inputs.clean(spark, data_dir), labels)

@@ -32,7 +32,9 @@ def test_from_a_csv_file_to_every_batch_result(run, tmp_path):
     assert run("etl", source, processed) == {
         "status": "succeeded", "rows": 21, "columns": list(CLEAN_COLUMNS)
     }
-    assert run("cluster", processed, tmp_path / "results")["num_skills"] == 6
+    results = tmp_path / "results"
+    clustering = run("cluster", processed, results)
+    assert clustering["num_skills"] == 6
     assert list(run("train", source, tmp_path / "model")["scores"]) == ["3", "4", "5"]
     assert run("score", processed, tmp_path / "model", tmp_path / "scored")["num_skills"] == 6
     assert run(
@@ -42,6 +44,14 @@ def test_from_a_csv_file_to_every_batch_result(run, tmp_path):
         "gaps", processed, f"{tables}/skill_requirements.parquet", tmp_path / "gaps"
     )["High"] == 1
     assert run("dashboard", processed, tables, tmp_path / "site")["total_employees"] == 6
+    fitted = run("dashboard", processed, tables, tmp_path / "site", "--results", results)
+    assert fitted["total_clusters"] == clustering["num_clusters"]
+
+    run("tables", processed, results, tmp_path / "hr", "--database=hr", "--employee-clusters=2")
+    statement = """
+        SELECT DISTINCT skill_name, cluster_id FROM hr.skill_clusters
+        JOIN hr.skills_data ON skill = skill_name JOIN hr.employee_skills USING (employee_id)"""
+    assert run("sql", statement, tmp_path / "sql")["rows"] == 6
     assert run("report", "skill_distribution", tables, tmp_path / "report")["rows"] == 6
 
     write_records_csv(tmp_path / "sites" / "a.csv", [claim("e9", "New")])

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillatlas.functions.edit_patterns import patterns
-from skillatlas.operators import learning, topics
 from skillatlas.operators.backups import employee_backups
+from skillatlas.operators.classification import classify_skills
+from skillatlas.operators.learning import learning_paths
 from skillatlas.operators.profiles import experience_quantiles
+from skillatlas.operators.recommendations import recommend_skills
 from skillatlas.operators.spelling import spelling_variants
+from skillatlas.operators.themes import theme_names
 from skillatlas.operators.trends import holder_sketches, skill_reach
-from skillatlas.queries import history, profiles, similarity
-from skillatlas.queries import topics as topic_reports
+from skillatlas.queries import history, profiles, similarity, topics
 from skillatlas.queries.inputs_sql import CLEAN, GAPS, HISTORY
 from skillatlas.schemas import ASSIGNMENTS
 from skillatlas.sources.tables import small_table
@@ -155,7 +157,7 @@ def test_swapped_characters_share_no_pattern():
 
 
 def test_held_out_skills_are_filed_correctly(spark, sample_dir):
-    rows = topic_reports.skill_group_classifier(spark, sample_dir).collect()
+    rows = topics.skill_group_classifier(spark, sample_dir).collect()
     labelled = [row for row in rows if row.catalog_group is not None]
     assert len(rows) == len(set().union(*skill_sets(sample_dir).values()))
     assert sum(row.predicted_group == row.catalog_group for row in labelled) >= 0.9 * len(labelled)
@@ -169,14 +171,14 @@ def test_a_prediction_never_depends_on_the_skills_own_label(spark):
     for name, predicted in [("TAX TOOLING AUDIT", 1), ("TOOLNG", None), ("TOOLINGS", 2), ("Q", 1)]:
         skill = small_table(spark, [(name,)], "skill string")
         found = {
-            topics.classify_skills(skill, small_table(spark, others + own, LABELS))
+            classify_skills(skill, small_table(spark, others + own, LABELS))
             .first()
             .predicted_group
             for own in ([], [(name, 2)], [(name, 9)])
         }
         assert len(found) == 1 and predicted in (None, *found)
     only = small_table(spark, [("Q", 4)], LABELS)
-    assert_rows(topics.classify_skills(only, only), [("Q", 4, None, False)])
+    assert_rows(classify_skills(only, only), [("Q", 4, None, False)])
 
 
 def test_clusters_are_named_after_their_trait_and_topics(spark):
@@ -188,7 +190,7 @@ def test_clusters_are_named_after_their_trait_and_topics(spark):
         "MYSTERY": (1, 4.0, 5.0, 2, None),
         "RIDDLE": (1, 4.0, 5.0, 3, None),
     }
-    themes = topics.theme_names(
+    themes = theme_names(
         small_table(spark, [(name, *row[:4]) for name, row in skills.items()], ASSIGNMENTS),
         small_table(
             spark, [(name, row[4]) for name, row in skills.items() if row[4] is not None], LABELS
@@ -233,7 +235,7 @@ def test_recommendations_beat_the_most_popular_skills(spark, sample_dir):
 
 def test_recommendations_are_topped_up_with_what_is_left(spark):
     people = {"a": "PQ", "b": "PQ", "c": "PQ", "learner": "P", "loner": "Z", "master": "PQRSZ"}
-    rows = sorted(rows_of(learning.recommend_skills(clean_table(spark, people), k=3)))
+    rows = sorted(rows_of(recommend_skills(clean_table(spark, people), k=3)))
     suggested = {
         name: "".join(skill for employee, _, skill in rows if employee == name) for name in people
     }
@@ -248,7 +250,7 @@ def test_a_plan_follows_the_steps_that_colleagues_made(spark):
 
     before = {f"{skill}{n}": skill for skill in "AB" for n in range(3)}
     after = {name: {"A": "AB", "B": "BC"}[skill] for name, skill in before.items()}
-    plans = learning.learning_paths(
+    plans = learning_paths(
         clean_table(spark, {"far": "A", "near": "AB", "done": "ACZ", "apart": "Q"}),
         snapshot("2024-01-01", before).union(snapshot("2024-02-01", after)),
         input_table(spark, "skill_requirements", [("C", 2, None), ("Z", 4, None)]),
