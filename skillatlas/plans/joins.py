@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from skillatlas.plans.lineage import Measured, measure
 
-# A key with more rows than this is dealt out in slices of about this size.
-SLICE_ROWS = 100_000
-
-# At most this many keys are sliced, which bounds the broadcast list of them. Any further key
-# holds under 0.01% of the rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
-MAX_SLICES = 4_096
+# A hot key is dealt out in slices of half a task's fair share, but never smaller than this.
+MIN_SLICE_ROWS = 2_000
 
 
 def as_list(columns: str | Sequence[str]) -> list[str]:
@@ -40,15 +35,7 @@ def attach(
         return _join(facts, F.broadcast(lookup.frame), keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    slices = F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(MAX_SLICES))
-    hot_keys = measure(
-        facts.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > SLICE_ROWS)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", slices.alias("_slices"))
-    )
+    hot_keys = _hot_keys(facts.select(key_hash))
     if hot_keys.rows == 0:
         return _join(facts, lookup.frame.hint("merge"), keys, how)
 
@@ -61,6 +48,14 @@ def attach(
     return _join(dealt, copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
+def _hot_keys(hashes: DataFrame) -> Measured:
+    """The keys that need more than one slice. There are under two per task, whatever the data."""
+    counts = hashes.groupBy("_key_hash").count()
+    half_a_share = counts.select(F.sum("count") / (2 * task_count(hashes))).scalar()
+    slices = F.ceil(F.col("count") / F.greatest(half_a_share, F.lit(MIN_SLICE_ROWS)))
+    return measure(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 512
 ) -> DataFrame:

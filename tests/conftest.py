@@ -66,6 +66,6 @@ def no_broadcast(setting):
 @pytest.fixture
 def as_if_large(no_broadcast, monkeypatch):
     """Also make a few rows count as a hot key, a large holder and a long history."""
-    monkeypatch.setattr(joins, "SLICE_ROWS", 15)
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(pairs, "LARGE_HOLDER_ROWS", 10)
     monkeypatch.setattr(changes, "STEPS_PER_TIMELINE", 2)
