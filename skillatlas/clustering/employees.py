@@ -103,10 +103,12 @@ def _sketch(scores: DataFrame) -> DataFrame:
         F.coalesce("rank", shared).alias("slot"),
         (sign * F.col("score")).alias("value"),
     )
-    slots = range(1, OWN_COORDINATES + SHARED_COORDINATES + 1)
-    sums = ", ".join(f"sum(if(slot = {slot}, value, 0))" for slot in slots)
-    features = F.expr(f"array({sums})").cast("array<double>")
-    return coordinates.groupBy("employee_id").agg(features.alias("features"))
+    slots = list(range(1, OWN_COORDINATES + SHARED_COORDINATES + 1))
+    # A person's few sums are brought together first, so that no wide row is ever shuffled.
+    sums = coordinates.groupBy("employee_id", "slot").agg(F.sum("value").alias("value"))
+    wide = sums.repartition("employee_id").groupBy("employee_id").pivot("slot", slots).sum("value")
+    values = ", ".join(f"coalesce(`{slot}`, 0D)" for slot in slots)
+    return wide.select("employee_id", F.expr(f"array({values})").alias("features"))
 
 
 def _squared_distances(placed: DataFrame, sizes: list[int]) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillatlas.schemas import RECORD_COLUMNS
+
 # A cell is wholly quoted, with inner quotes doubled, or holds neither quote nor comma.
 # The possessive quantifiers keep matching linear however long the line is.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -28,8 +30,21 @@ def split_cells(line: Column) -> Column:
     )
 
 
-def without_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, "\\A\ufeff", "")
+def header_layout(line: Column) -> Column:
+    """Generator of one row: a header line's cells as ``header``, the record columns' ``positions``
+    in it (from 0, or -1), and those that are ``missing``. A malformed header names no column.
+    """
+    cells = split_cells(F.regexp_replace(line, "\\A\ufeff", ""))
+
+    def layout(header: Column) -> Column:
+        positions = [F.array_position(header, name).cast("int") - 1 for name in RECORD_COLUMNS]
+        return F.struct(
+            header.alias("header"),
+            F.array(*positions).alias("positions"),
+            F.array_except(F.lit(list(RECORD_COLUMNS)), header).alias("missing"),
+        )
+
+    return F.inline(F.transform(F.array(F.coalesce(cells, F.array())), layout))
 
 
 def type_width(cell: Column) -> Column:

@@ -15,7 +15,7 @@ from skillatlas.operators.cleaning import clean_records
 from skillatlas.operators.profiles import skill_profile_by_rows
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.folders import replacing
-from skillatlas.sources.text_files import files_by_header, read_csv_typed, read_records_csv
+from skillatlas.sources.text_files import RecordFiles, read_csv_typed
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,13 @@ def load_training_rows(spark: SparkSession, path: str, multi_line: bool = False)
 
     Raw files are read as text, because inference would turn an id such as 007 into a number.
     """
-    headers = list(files_by_header(spark, path))
-    if not any("proficiency_score" in header for header in headers):
-        return clean_records(read_records_csv(spark, path, multi_line))
-    if len(headers) > 1:
+    files = RecordFiles(spark, path)
+    if not files.is_scored:
+        return clean_records(files.read(multi_line))
+    if not files.is_uniform:
         raise ValueError(f"The scored files under {path} do not all have the same header.")
-    return read_csv_typed(spark, path).withColumn("skill", F.col("skill").cast("string"))
+    typed = read_csv_typed(spark, path, multi_line)
+    return typed.withColumn("skill", F.col("skill").cast("string"))
 
 
 def run_training(

@@ -7,12 +7,7 @@ parsed where they lie and only the headers travel, so one huge file needs no spe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillatlas.functions.csv_cells import (
-    CELL_TYPES,
-    split_cells,
-    type_width,
-    without_byte_order_mark,
-)
+from skillatlas.functions.csv_cells import CELL_TYPES, header_layout, split_cells, type_width
 from skillatlas.functions.fields import empty_as_null
 from skillatlas.plans.joins import attach
 from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS, RECORD_COLUMNS
@@ -20,17 +15,10 @@ from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS, RECORD_COLUMNS
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
     """Each line with its ``cells``, its role, and what its file's ``header`` has and lacks."""
-    header_text = without_byte_order_mark(F.min_by("line_text", "line_no"))
     first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"), header_text.alias("header")
-    )
-    no_cells = F.array().cast("array<string>")
-    positions = [F.array_position("header", name).cast("int") - 1 for name in RECORD_COLUMNS]
-    headers = (
-        first_lines.withColumn("header", F.coalesce(split_cells(F.col("header")), no_cells))
-        .withColumn("positions", F.array(*positions))
-        .withColumn("missing", F.array_except(F.lit(list(RECORD_COLUMNS)), "header"))
+        F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("line")
     )
+    headers = first_lines.select("file_name", "header_line_no", header_layout(F.col("line")))
     return attach(lines, headers, "file_name").withColumns(
         {
             "is_header": F.col("line_no") == F.col("header_line_no"),

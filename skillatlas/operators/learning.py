@@ -3,30 +3,50 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillatlas.operators.changes import compare_dates, score_timelines
 from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.recommendations import DOUBT, first_lacking
+from skillatlas.operators.snapshots import dates_literal, snapshot_dates
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize
+from skillatlas.plans.lineage import materialize, materialize_as_table
 from skillatlas.plans.pairs import shared_holders_across
 from skillatlas.plans.ranking import number_rows, top_per_group
 from skillatlas.schemas import CLAIM_KEY
 
+# The steps from date to date that fit one positive 64-bit integer.
+STEPS_PER_WORD = 63
+
 
 def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
     """Steps from a skill held on one date to a skill gained by the next.
 
-    ``employees`` counts the people who ever made the step, and ``could_have`` those who ever held
-    ``from_skill`` and went on to gain any skill.
+    ``employees`` counts the people who ever made the step, and ``could_have`` those who held
+    ``from_skill`` on any date but the last. The steps from date to date are bits, so that a person
+    has one row per skill however long the history is.
     """
-    compared = compare_dates(materialize(score_timelines(history))).withColumnsRenamed(
-        {"employee_id": "holder", "snapshot_date": "occasion", "skill": "item"}
+    dates = snapshot_dates(history)
+    steps = len(dates) - 1
+    firsts = range(0, max(1, steps), STEPS_PER_WORD)
+    date_no = F.array_position(dates_literal(dates), F.col("snapshot_date")).cast("int") - 1
+
+    def as_bits(step: Column, first: int) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), step - first)
+        is_in_word = step.between(first, min(first + STEPS_PER_WORD, steps) - 1)
+        return F.bit_or(F.when(is_in_word, bit).otherwise(0))
+
+    held = [as_bits(date_no, first) for first in firsts]
+    gained = [as_bits(date_no - 1, f).bitwiseAND(F.bitwise_not(h)) for f, h in zip(firsts, held)]
+    skills = materialize_as_table(
+        history.groupBy(F.col("employee_id").alias("holder"), F.col("skill").alias("item")).agg(
+            F.array(*held).alias("held"), F.array(*gained).alias("gained")
+        )
     )
-    basket = ["holder", "occasion"]
-    gained = materialize(compared.where(F.isnull("old")).select(*basket, "item"))
-    held = compared.where(F.isnotnull("old")).select(*basket, "item")
-    held = materialize(attach(held, gained.select(*basket).distinct(), basket, "semi"))
-    return shared_holders_across(held, gained, min_employees).select(
+
+    def ever(kind: str) -> DataFrame:
+        return skills.where(F.array_max(kind) > 0).select("holder", "item", F.col(kind).alias("at"))
+
+    in_common = [F.col("at_a")[word].bitwiseAND(F.col("at_b")[word]) for word in range(len(firsts))]
+    in_one_step = F.greatest(F.lit(0), *in_common) > 0
+    return shared_holders_across(ever("held"), ever("gained"), min_employees, in_one_step).select(
         F.col("item_a").alias("from_skill"),
         F.col("item_b").alias("to_skill"),
         F.col("shared").alias("employees"),

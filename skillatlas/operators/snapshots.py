@@ -6,6 +6,9 @@ tables with a row per date may be broadcast or listed.
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import islice
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims, scor
 from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 
+# Up to this many uploads are picked out by a plain condition, and more by a join.
+UPLOADS_PER_CONDITION = 12
+
 
 def _name_ending(day: date) -> str:
     return f"_{compact_date(day)}.csv"
@@ -34,19 +40,33 @@ def scan_snapshots(uploads: DataFrame, wanted: Mapping[date, datetime] | None =
     ``wanted`` may name the uploads to take instead.
     """
     wanted = latest_uploads(uploads) if wanted is None else wanted
+    tag = _tagged_by_condition if 0 < len(wanted) <= UPLOADS_PER_CONDITION else _tagged_by_join
+    fields = [empty_as_null(name).alias(name) for name in RECORD_COLUMNS]
+    return tag(uploads, wanted).select("snapshot_date", *fields)
+
+
+def _tagged_by_condition(uploads: DataFrame, wanted: Mapping[date, datetime]) -> DataFrame:
+    """The test on the names reaches the scan, which then skips the other uploads."""
+    named = {day: F.col("file_name").endswith(_name_ending(day)) for day in wanted}
+    counted = {
+        day: (F.col("uploaded_at") == F.lit(moment.isoformat()).cast("timestamp_ntz")) & named[day]
+        for day, moment in wanted.items()
+    }
+    day_of_row = F.coalesce(*[F.when(test, _date_literal(day)) for day, test in counted.items()])
+    return uploads.where(reduce(or_, counted.values()) & reduce(or_, named.values())).withColumn(
+        "snapshot_date", day_of_row
+    )
+
+
+def _tagged_by_join(uploads: DataFrame, wanted: Mapping[date, datetime]) -> DataFrame:
     counted = small_table(
         uploads.sparkSession,
         [(_name_ending(day), uploaded_at, day) for day, uploaded_at in wanted.items()],
         "name_ending string, uploaded_at timestamp_ntz, snapshot_date date",
     )
-    if len(wanted) == 1:
-        # A plain test on the name reaches the scan, which then skips the other files.
-        uploads = uploads.where(F.col("file_name").endswith(_name_ending(*wanted)))
     endings = F.right("file_name", F.lit(len(_name_ending(date.min))))
-    return (
-        uploads.withColumn("name_ending", endings)
-        .join(F.broadcast(counted), ["name_ending", "uploaded_at"])
-        .select("snapshot_date", *[empty_as_null(name).alias(name) for name in RECORD_COLUMNS])
+    return uploads.withColumn("name_ending", endings).join(
+        F.broadcast(counted), ["name_ending", "uploaded_at"]
     )
 
 
@@ -62,12 +82,24 @@ def build_history(uploads: DataFrame, wanted: Mapping[date, datetime] | None = N
     return keep_best_claims(scored_snapshots(uploads, wanted), by=["snapshot_date"])
 
 
+def outer_uploads(uploads: DataFrame, oldest: int = 0, newest: int = 0) -> dict[date, datetime]:
+    """The entries of ``latest_uploads`` for the ``oldest`` and ``newest`` dates with clean rows.
+
+    A report on just these dates then never reads the rows of the others.
+    """
+
+    def has_rows(entry: tuple[date, datetime]) -> bool:
+        return not scored_snapshots(uploads, dict([entry])).isEmpty()
+
+    entries = sorted(latest_uploads(uploads).items())
+    first = islice(filter(has_rows, entries), oldest)
+    last = islice(filter(has_rows, reversed(entries)), newest)
+    return dict(sorted([*first, *last]))
+
+
 def newest_upload(uploads: DataFrame) -> dict[date, datetime]:
     """The entry of ``latest_uploads`` for the greatest date that has clean rows, if any."""
-    for day, uploaded_at in sorted(latest_uploads(uploads).items(), reverse=True):
-        if not scored_snapshots(uploads, {day: uploaded_at}).isEmpty():
-            return {day: uploaded_at}
-    return {}
+    return outer_uploads(uploads, newest=1)
 
 
 def snapshot_dates(history: DataFrame) -> list[date]:
@@ -75,10 +107,14 @@ def snapshot_dates(history: DataFrame) -> list[date]:
     return sorted(day for (day,) in history.select("snapshot_date").distinct().collect())
 
 
+def _date_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def dates_literal(dates: Sequence[date]) -> Column:
     return array_literal([day.isoformat() for day in dates], "string").cast("array<date>")
 
 
 def is_on(*dates: date) -> Column:
     """Whether a row's ``snapshot_date`` is one of the dates; false if there are none."""
-    return F.col("snapshot_date").isin([F.lit(day.isoformat()).cast("date") for day in dates])
+    return F.col("snapshot_date").isin([_date_literal(day) for day in dates])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FIELD_OVERHEAD_BYTES = 16
-_SMALL_PARTITION_BYTES = 4 << 20
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -61,12 +60,17 @@ class Measured:
     frame: DataFrame
     rows: int
     size_bytes: int
+    partitions: int
     totals: dict
 
     def select(self, *columns: Column | str) -> "Measured":
         """Some of the columns, possibly renamed; the measured size remains an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column) -> "Measured":
+        """Some of the rows; the measured count and size remain upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
     def spread(self, rows_per_task: int) -> DataFrame:
         """The frame in enough partitions for work that is costly per row.
 
@@ -74,8 +78,7 @@ class Measured:
         """
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         tasks = min(cores, self.rows // rows_per_task)
-        is_small = self.size_bytes < cores * _SMALL_PARTITION_BYTES
-        return self.frame.repartition(tasks) if is_small and tasks > 1 else self.frame
+        return self.frame.repartition(tasks) if tasks > self.partitions else self.frame
 
     @property
     def fits_broadcast(self) -> bool:
@@ -90,12 +93,17 @@ def measure(frame: DataFrame, as_table: bool = False, **totals: Column) -> Measu
     fixed_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(frame.columns)).cast("bigint")
     lengths = [_content_bytes(field) for field in frame.schema]
     row_bytes = sum((F.coalesce(n, F.lit(0)) for n in lengths if n is not None), fixed_bytes)
-    wanted = {"rows": F.count("*"), "size_bytes": F.sum(row_bytes), **totals}
+    sizes = {
+        "rows": F.count("*"),
+        "size_bytes": F.sum(row_bytes),
+        "partitions": F.max(F.spark_partition_id() + 1),
+    }
+    wanted = sizes | totals
     observation = Observation()
     observed = frame.observe(observation, *[total.alias(name) for name, total in wanted.items()])
     kept = materialize_as_table(observed) if as_table else materialize(observed)
     found = dict(observation.get)
-    return Measured(kept, found.pop("rows"), found.pop("size_bytes") or 0, found)
+    return Measured(kept, *[found.pop(name) or 0 for name in sizes], found)
 
 
 def _content_bytes(field: T.StructField) -> Column | None:

@@ -1,4 +1,10 @@
-"""Counting the holders that two items share, without pairing up a very large holder's items."""
+"""Counting the holders that two items share, without pairing up a very large holder's items.
+
+Ordinary holders have few items, and a join on the holder pairs them. Large holders go through
+prefix filtering (Chaudhuri et al., 2006): among the holders that share a pair, the smallest has
+``min_shared - 1`` larger ones for both items. So that many of each item's largest holders can be
+held back without losing a pair, and are looked up afterwards for just the pairs that were found.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,80 +22,94 @@ _PAIR = ("item_a", "holders_a", "item_b", "holders_b")
 def shared_holders(holdings: DataFrame, min_shared: int, keep: Column | None = None) -> DataFrame:
     """The pairs of items that at least ``min_shared`` holders have in common, counted exactly.
 
-    ``holdings`` has distinct rows ``(holder, item)`` and is read twice. The result has the columns
-    ``item_a < item_b``, each one's ``holders_a`` and ``holders_b``, and ``shared``. A ``keep``
-    condition on the first four discards pairs before they are shuffled.
+    ``holdings`` has distinct rows ``(holder, item)`` and is read several times. The result has the
+    columns ``item_a < item_b``, each one's ``holders_a`` and ``holders_b``, and ``shared``.
+    A ``keep`` condition on the first four discards pairs before they are shuffled.
     """
-    frequent = _with_frequent_items(holdings, F.count("*"), min_shared)
+    large = _large_holders(holdings)
+    rows = _with_frequent_items(holdings, large, min_shared)
     in_order = F.col("item_a") < F.col("item_b")
     keep = in_order if keep is None else in_order & keep
-    return _count_pairs(frequent, frequent, ["holder"], min_shared, keep)
+    return _count_pairs(rows, rows, large, min_shared, keep)
 
 
-def shared_holders_across(left: DataFrame, right: DataFrame, min_shared: int) -> DataFrame:
+def shared_holders_across(
+    left: DataFrame, right: DataFrame, min_shared: int, keep: Column
+) -> DataFrame:
     """Like ``shared_holders``, for an ``item_a`` of ``left`` and an ``item_b`` of ``right``.
 
-    Both sides have distinct rows ``(holder, occasion, item)``. A holder shares a pair if both items
-    occur on one occasion, and counts once however many such occasions there are.
+    Each side has one row per holder and item. Its further columns get the ending ``_a`` or ``_b``,
+    and a holder shares a pair only if its two rows meet the condition ``keep``.
     """
-    holders = F.count_distinct("holder")
-    return _count_pairs(
-        _with_frequent_items(left, holders, min_shared),
-        _with_frequent_items(right, holders, min_shared),
-        ["holder", "occasion"],
-        min_shared,
-        F.lit(True),
-    )
+    large = _large_holders(left.select("holder").union(right.select("holder")))
+    left, right = (_with_frequent_items(rows, large, min_shared) for rows in (left, right))
+    return _count_pairs(left, right, large, min_shared, keep)
 
 
-def _with_frequent_items(rows: DataFrame, holders: Column, min_shared: int) -> DataFrame:
-    frequent = rows.groupBy("item").agg(holders.alias("holders"))
-    return materialize(attach(rows, frequent.where(F.col("holders") >= min_shared), "item"))
+def _large_holders(rows: DataFrame) -> Measured:
+    sizes = rows.groupBy("holder").agg(F.count("*").alias("bulk"))
+    return measure(sizes.where(F.col("bulk") > LARGE_HOLDER_ROWS))
 
 
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.withColumnsRenamed({"item": f"item_{suffix}", "holders": f"holders_{suffix}"})
+def _with_frequent_items(rows: DataFrame, large: Measured, min_shared: int) -> DataFrame:
+    """The rows of items with enough ``holders``, of which ``large`` have a ``bulk`` of rows."""
+    if large.rows:
+        rows = attach(rows, large, "holder", "left")
+    else:
+        rows = rows.withColumn("bulk", F.lit(None).cast("bigint"))
+    items = rows.groupBy("item").agg(F.count("*").alias("holders"), F.count("bulk").alias("large"))
+    frequent = attach(rows, items.where(F.col("holders") >= min_shared), "item")
+    return materialize(frequent) if large.rows else frequent
+
+
+def _side(rows: DataFrame | Measured, suffix: str, *without: str):
+    columns = (rows.frame if isinstance(rows, Measured) else rows).columns
+    others = [column for column in columns if column not in ("holder", *without)]
+    return rows.select("holder", *[F.col(column).alias(f"{column}_{suffix}") for column in others])
 
 
 def _count_pairs(
-    left: DataFrame, right: DataFrame, basket: list[str], min_shared: int, keep: Column
+    left: DataFrame, right: DataFrame, large: Measured, min_shared: int, keep: Column
 ) -> DataFrame:
-    """Count pairs within baskets, using prefix filtering (Chaudhuri et al., 2006) on large ones.
-
-    Among the holders that share a pair, the smallest has ``min_shared - 1`` larger ones for both
-    items. So that many of each item's largest holders can be held back without losing a pair, and
-    are looked up afterwards for just the pairs that were found.
-    """
-    shared = (F.count("*") if len(basket) == 1 else F.count_distinct("holder")).alias("shared")
-    rows = left if left is right else left.unionByName(right)
-    large = measure(rows.groupBy("holder").count().where(F.col("count") > LARGE_HOLDER_ROWS))
+    shared, is_ordinary = F.count("*").alias("shared"), F.isnull("bulk")
+    met = _side(left.where(is_ordinary), "a").join(
+        _side(right.where(is_ordinary), "b").hint("shuffle_hash"), "holder"
+    )
     if large.rows == 0:
-        met = _side(left, "a").join(_side(right, "b").hint("shuffle_hash"), basket)
         return met.where(keep).groupBy(*_PAIR).agg(shared).where(F.col("shared") >= min_shared)
 
-    open_a, held_a = _hold_back(left, large, min_shared - 1)
-    open_b, held_b = (open_a, held_a) if left is right else _hold_back(right, large, min_shared - 1)
-    met = tiled_join(_side(open_a, "a"), _side(open_b, "b"), basket, LARGE_HOLDER_ROWS)
-    found = materialize(met.where(keep).groupBy(*_PAIR).agg(shared))
-
-    def confirmed(held: DataFrame, own: str, rows: DataFrame, other: str) -> DataFrame:
-        claims = attach(found, _side(held.drop("holders"), own), f"item_{own}")
-        of_large = _side(attach(rows, large, "holder", "semi").drop("holders"), other)
-        return attach(claims, of_large, [*basket, f"item_{other}"], "semi").select(*_PAIR, "holder")
-
-    late = confirmed(held_a, "a", right, "b").union(confirmed(held_b, "b", left, "a")).distinct()
-    return (
-        found.unionByName(late.select(*_PAIR, F.lit(1).alias("shared")))
+    large_a = _hold_back(left.where(~is_ordinary), min_shared - 1)
+    large_b = large_a if left is right else _hold_back(right.where(~is_ordinary), min_shared - 1)
+    is_held_back = F.isnotnull("rank")
+    open_a = large_a.where(~is_held_back)
+    if large_a.totals["open"] and large_b.totals["open"]:
+        open_b = large_b.where(~is_held_back)
+        sides = _side(open_a.frame, "a", "rank"), _side(open_b.frame, "b", "rank")
+        met = met.unionByName(tiled_join(*sides, "holder", LARGE_HOLDER_ROWS))
+
+    # A pair that would stay too rare even with all its items' large holders needs no lookup.
+    found = materialize(
+        met.where(keep)
         .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        .agg(shared, F.max(F.least("large_a", "large_b")).alias("at_most_late"))
+        .where(F.col("shared") + F.col("at_most_late") >= min_shared)
+        .drop("at_most_late")
     )
 
+    def confirmed(held_back: Measured, own: str, others: Measured, other: str) -> DataFrame:
+        claims = attach(found, _side(held_back, own, "holders"), f"item_{own}")
+        both = attach(claims, _side(others, other, "holders"), ["holder", f"item_{other}"])
+        return both.where(keep).select(*_PAIR, F.lit(1).alias("shared"))
+
+    counts = found.unionByName(confirmed(large_a.where(is_held_back), "a", large_b, "b"))
+    if large_a.totals["open"]:
+        counts = counts.unionByName(confirmed(large_b.where(is_held_back), "b", open_a, "a"))
+    totals = counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return totals.where(F.col("shared") >= min_shared)
+
 
-def _hold_back(rows: DataFrame, large: Measured, per_item: int) -> tuple[DataFrame, DataFrame]:
-    """Split off the rows of each item's ``per_item`` largest holders among the large ones."""
-    of_large = attach(rows.select("holder", "item"), large, "holder").distinct()
-    largest = top_per_group(of_large, "item", [F.desc("count"), "holder"], per_item)
-    marked = materialize(attach(rows, largest.drop("count"), ["holder", "item"], "left"))
-    is_held_back = F.col("rank").isNotNull()
-    return marked.where(~is_held_back).drop("rank"), marked.where(is_held_back).drop("rank")
+def _hold_back(of_large: DataFrame, per_item: int) -> Measured:
+    """Give a ``rank`` to each item's ``per_item`` largest holders; the other rows stay ``open``."""
+    largest = top_per_group(of_large, "item", [F.desc("bulk"), "holder"], per_item)
+    marked = of_large.join(largest.select("holder", "item", "rank"), ["holder", "item"], "left")
+    return measure(marked, open=F.count_if(F.isnull("rank")))

@@ -14,7 +14,6 @@ from skillatlas.jobs.training import run_scoring
 from skillatlas.jobs.upload_report import run_upload_report
 from skillatlas.operators import assessments, dashboard, themes
 from skillatlas.operators.profiles import METRICS, skill_profile
-from skillatlas.operators.snapshots import build_history, newest_upload
 from skillatlas.plans.lineage import materialize, new_folder
 from skillatlas.queries import inputs
 from skillatlas.sources.tables import read_input, small_table
@@ -132,8 +131,7 @@ def upload_to_cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's skills in the clusters of a model that was fitted and saved on the last snapshot."""
     folder = new_folder(spark, "scoring")
-    uploads = inputs.uploads(spark, data_dir)
-    snapshot = build_history(uploads, newest_upload(uploads))
+    snapshot = inputs.history_ends(spark, data_dir, newest=1)
     SkillModel.fit(materialize(skill_profile(snapshot))).save(spark, f"{folder}/model")
     scored = run_scoring(
         inputs.profile(spark, data_dir), f"{folder}/model", f"{folder}/assignments"

@@ -29,7 +29,7 @@ def gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_and_fading_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty skills that grew fastest, and the twenty that shrank fastest."""
-    return trends.rising_and_fading(inputs.history(spark, data_dir))
+    return trends.rising_and_fading(inputs.history_ends(spark, data_dir, oldest=1, newest=1))
 
 
 def approx_skill_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def next_skill_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five skills for each person to learn, checked against the snapshot that followed."""
-    return recommendations.backtest_recommendations(inputs.history(spark, data_dir))
+    return recommendations.backtest_recommendations(inputs.history_ends(spark, data_dir, newest=2))
 
 
 def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:

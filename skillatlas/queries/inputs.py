@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.operators import clusters, profiles
 from skillatlas.operators.cleaning import clean_records
-from skillatlas.operators.snapshots import build_history, scored_snapshots
+from skillatlas.operators.snapshots import build_history, outer_uploads, scored_snapshots
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.tables import read_input
 
@@ -42,6 +42,12 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(uploads(spark, data_dir))
 
 
+def history_ends(spark: SparkSession, data_dir: str, oldest: int = 0, newest: int = 0) -> DataFrame:
+    """The history of just its ``oldest`` and ``newest`` dates."""
+    files = uploads(spark, data_dir)
+    return build_history(files, outer_uploads(files, oldest, newest))
+
+
 def history_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reports that settle repeated claims in a shuffle they need anyway."""
     return scored_snapshots(uploads(spark, data_dir))

@@ -12,7 +12,7 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def as_pattern(path: str) -> str:
+def _as_pattern(path: str) -> str:
     """A glob pattern that matches just this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -44,7 +44,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of the completely written folders in ``parent``."""
-    file_system, pattern = _locate(spark, f"{as_pattern(parent)}/{prefix}*/{_MARKER}")
+    file_system, pattern = _locate(spark, f"{_as_pattern(parent)}/{prefix}*/{_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName()[len(prefix) :] for marker in markers)
 

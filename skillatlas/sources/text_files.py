@@ -1,17 +1,18 @@
 """CSV and JSON files: raw records coming in, and results going out without loss."""
 
-import csv
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillatlas.functions.csv_cells import header_layout
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize
+from skillatlas.plans.lineage import materialize, measure
 from skillatlas.schemas import RECORD_COLUMNS
-from skillatlas.sources.folders import as_pattern, replacing
+from skillatlas.sources.folders import replacing
 
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -61,10 +62,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | T.StructT
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files, inferring each column's type from all of its values."""
     return spark.read.csv(
-        path, inferSchema=True, multiLine=True, nullValue=_NO_NULL_MARKER, **CSV_DIALECT
+        path, inferSchema=True, multiLine=multi_line, nullValue=_NO_NULL_MARKER, **CSV_DIALECT
     )
 
 
@@ -77,44 +78,77 @@ def read_json(spark: SparkSession, path: str | list[str], schema: str | T.Struct
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under ``path``, grouped by the cells of their header.
+class RecordFiles:
+    """The CSV files of skill records under ``path``, each with its own header.
 
-    Only the first split of each file is read, and the answer is no larger than the file listing.
+    Finding the headers takes one pass over the text, in which no record is parsed or sorted. They
+    stay in a table, so the number of files does not matter.
     """
-    first_splits = (
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._layouts = measure(
+            _first_lines(spark, path).select("file_path", header_layout(F.col("line"))),
+            fault=F.min(F.when(F.size("missing") > 0, F.struct("file_path", "missing"))),
+            is_scored=F.bool_or(F.array_contains("header", "proficiency_score")),
+            is_uniform=F.min("header") == F.max("header"),
+            some_positions=F.min("positions"),
+            width=F.max(F.size("header")),
+        )
+
+    @property
+    def is_scored(self) -> bool:
+        """Whether any of the files has a ``proficiency_score`` column."""
+        return bool(self._layouts.totals["is_scored"])
+
+    @property
+    def is_uniform(self) -> bool:
+        """Whether all files have the same header."""
+        return bool(self._layouts.totals["is_uniform"])
+
+    def read(self, multi_line: bool = False) -> DataFrame:
+        """The records as six text columns, found by name.
+
+        Raises ``MissingColumnsError`` at once if a file lacks one. ``multi_line`` allows line
+        breaks inside quoted cells, at the price that a file can no longer be split between tasks.
+        """
+        found = self._layouts.totals
+        if self._layouts.rows == 0:
+            raise MissingColumnsError(f"{self.path} holds no CSV header.")
+        if fault := found["fault"]:
+            missing = ", ".join(fault.missing)
+            raise MissingColumnsError(f"{unquote(fault.file_path)} lacks the columns {missing}.")
+
+        names = [f"cell_{position}" for position in range(found["width"])]
+        by_position = ", ".join(f"{name} string" for name in names)
+        cells = self.spark.read.csv(self.path, by_position, multiLine=multi_line, **CSV_DIALECT)
+        if self.is_uniform:
+            return cells.select([names[at] for at in found["some_positions"]]).toDF(*RECORD_COLUMNS)
+        rows = cells.select("_metadata.file_path", F.array(*names).alias("cells"))
+        return attach(rows, self._layouts.select("file_path", "positions"), "file_path").select(
+            [F.get("cells", F.col("positions")[n]).alias(c) for n, c in enumerate(RECORD_COLUMNS)]
+        )
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first ``line`` that is not blank, or null if that names none of the columns."""
+    names_a_column = reduce(or_, [F.col("value").contains(name) for name in RECORD_COLUMNS])
+    return (
         spark.read.text(path)
         .select("value", "_metadata.file_path", "_metadata.file_block_start")
         .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
         .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path", F.when(names_a_column, F.col("value")).alias("line"))
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", "position").alias("line"))
     )
-    headers = first_splits.groupBy("file_path").agg(F.min_by("value", "position"))
-    files: dict[tuple[str, ...], list[str]] = {}
-    for file_path, header in headers.collect():
-        files.setdefault(tuple(next(csv.reader([header]))), []).append(unquote(file_path))
-    return files
 
 
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read skill records as six text columns, found by name in each file's own header.
-
-    Raises ``MissingColumnsError`` at once if a file lacks one. ``multi_line`` allows line breaks
-    inside quoted cells, at the price that a file can no longer be split between tasks.
-    """
-    layouts = files_by_header(spark, path)
-    if not layouts:
-        raise MissingColumnsError(f"{path} holds no CSV header.")
-    parts = []
-    for header, files in layouts.items():
-        if missing := [column for column in RECORD_COLUMNS if column not in header]:
-            raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(missing)}.")
-        by_position = ", ".join(f"cell_{position} string" for position in range(len(header)))
-        source = path if len(layouts) == 1 else [as_pattern(file) for file in files]
-        cells = spark.read.csv(source, by_position, multiLine=multi_line, **CSV_DIALECT)
-        parts.append(
-            cells.select([F.col(f"cell_{header.index(c)}").alias(c) for c in RECORD_COLUMNS])
-        )
-    return reduce(DataFrame.union, parts)
+    """Read the skill records under ``path``, after checking every file's header."""
+    return RecordFiles(spark, path).read(multi_line)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from skillatlas.operators import changes
+from skillatlas.operators import changes, learning, snapshots
 from skillatlas.plans import joins, pairs
 from skillatlas.session import build_session
 from tests.builders import odd_tables, write_tables
@@ -69,3 +69,5 @@ def as_if_large(no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(pairs, "LARGE_HOLDER_ROWS", 10)
     monkeypatch.setattr(changes, "STEPS_PER_TIMELINE", 2)
+    monkeypatch.setattr(learning, "STEPS_PER_WORD", 2)
+    monkeypatch.setattr(snapshots, "UPLOADS_PER_CONDITION", 1)
