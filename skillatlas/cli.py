@@ -5,21 +5,28 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas import schemas
 from skillatlas.jobs.analyst_sql import publish_analyst_tables, run_sql
-from skillatlas.jobs.clustering import Results, run_clustering
+from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_date
 from skillatlas.jobs.dashboard import export_gaps, publish_dashboard, read_gap_export
 from skillatlas.jobs.deliveries import merge_delivery
 from skillatlas.jobs.etl import run_etl
+from skillatlas.jobs.history_tables import (
+    publish_intervals,
+    reach_from_sketches,
+    store_holder_sketches,
+)
 from skillatlas.jobs.training import run_scoring, run_training
 from skillatlas.jobs.upload_report import STAGES, run_upload_report
 from skillatlas.operators.deliveries import check_format
 from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.profiles import skill_profile
+from skillatlas.operators.snapshots import is_on
 from skillatlas.operators.themes import theme_names
 from skillatlas.plans.lineage import measure
 from skillatlas.queries import inputs
@@ -50,6 +57,8 @@ _ARGUMENTS = {
     "uploads": {"help": "folder in which CSV files named *_yyyyMMdd.csv arrive"},
     "feed": {"help": "folder in which Parquet files of edits arrive"},
     "store": {"help": "folder of the stored table and of the stream's progress"},
+    "history": {"help": "the folder that the refresh command keeps"},
+    "sketches": {"help": "folder that keeps a summary of the holders per date and skill"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
     "--register": {"default": schemas.PROCESSED_TABLE, "help": "name or database.name to give it"},
@@ -61,6 +70,7 @@ _ARGUMENTS = {
     "--min-score": {"type": int, "help": "count only holders who reach this score"},
     "--redo-from": {"choices": STAGES, "help": "run this stage and the later ones again"},
     "--requirements": {"help": "Parquet table of staffing needs, to watch the gaps too"},
+    "--date": {"type": date.fromisoformat, "help": "summarize only this date, as yyyy-MM-dd"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
@@ -158,6 +168,25 @@ def refresh(spark, args) -> dict:
     return _follow(HistoryTable(spark, args.store), uploads, args.every)
 
 
+def cluster_history(spark, args) -> dict:
+    """Cluster every date of the history that has no stored run yet."""
+    summaries = run_for_every_date(HistoryTable(spark, args.history).read(), args.results)
+    return {"runs": summaries.count()}
+
+
+def intervals(spark, args) -> dict:
+    """Compact the history into the table of when each claim was valid."""
+    table = publish_intervals(HistoryTable(spark, args.history).read(), args.output)
+    return {"rows": table.count()}
+
+
+def reach(spark, args) -> dict:
+    """Summarize the history's holders by date, and estimate how many ever held each skill."""
+    rows = HistoryTable(spark, args.history).read()
+    store_holder_sketches(rows.where(is_on(args.date)) if args.date else rows, args.sketches)
+    return {"num_skills": write_parquet(reach_from_sketches(spark, args.sketches), args.output)}
+
+
 def audit(spark, args) -> dict:
     """Add newly arrived uploads to the upload log."""
     uploads = stream_upload_files(spark, args.uploads)
@@ -199,6 +228,9 @@ _COMMANDS = {
     merge_files: ("files", "processed", "delivery"),
     upload_report: ("uploads", "output", "--redo-from"),
     refresh: ("uploads", "store", "--every"),
+    cluster_history: ("history", "results"),
+    intervals: ("history", "output"),
+    reach: ("history", "sketches", "output", "--date"),
     audit: ("uploads", "store", "--every"),
     edits: ("processed", "feed", "store", "--requirements", "--every"),
     activity: ("feed", "store", "--every"),

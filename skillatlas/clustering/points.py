@@ -1,5 +1,6 @@
 """A distributed set of points, and the one kind of pass that K-Means makes over it."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillatlas.functions.vectors import as_matrix, nearest_centres
-from skillatlas.plans.lineage import materialize, measure
+from skillatlas.plans.lineage import measure
 
 POINTS_PER_TASK = 4_096
 
+# The tasks' partial sums are fetched as they are up to this many, and else added up by a shuffle.
+PARTIAL_SUMS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Points:
@@ -25,14 +29,15 @@ class Points:
     frame: DataFrame
     distinct: int
     total: int
+    partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Points":
         weighted = rows.groupBy("features").agg(F.count("*").alias("weight"))
         kept = measure(weighted, total=F.sum("weight"))
         spread = kept.spread(POINTS_PER_TASK)
-        frame = kept.frame if spread is kept.frame else materialize(spread)
-        return cls(frame, kept.rows, kept.totals["total"] or 0)
+        placed = kept if spread is kept.frame else measure(spread)
+        return cls(placed.frame, kept.rows, kept.totals["total"] or 0, placed.partitions)
 
     def add_up(
         self, tally: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple
@@ -46,15 +51,12 @@ class Points:
             slots = np.flatnonzero(total)
             yield pa.record_batch({"slot": slots, "value": total.ravel()[slots]})
 
-        sums = (
-            self.frame.mapInArrow(add_batches, "slot bigint, value double")
-            .groupBy("slot")
-            .agg(F.sum("value").alias("value"))
-            .toArrow()
-        )
-        total = np.zeros(shape)
-        total.flat[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-        return total
+        size = math.prod(shape)
+        sums = self.frame.mapInArrow(add_batches, "slot bigint, value double")
+        if self.partitions * size > PARTIAL_SUMS:
+            sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
+        slots, values = (column.to_numpy() for column in sums.toArrow().columns)
+        return np.bincount(slots, values, size).reshape(shape)
 
     def top(self, priority: Column, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` points with the highest priority above 0, and their weights."""

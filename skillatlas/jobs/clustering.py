@@ -61,9 +61,8 @@ class Results:
         write_csv(
             assignments.select("skill", *METRICS, "cluster_id"), self._folder(_ASSIGNMENTS, stamp)
         )
-        stored = self.assignments(stamp)
-        write_csv(cluster_stats(stored), self._folder(_STATS, stamp))
-        summary = run_summary(stored, score, stamp).first()
+        write_csv(cluster_stats(self.assignments(stamp)), self._folder(_STATS, stamp))
+        summary = run_summary(self.stats(stamp), score, stamp).first()
         record = small_table(self.spark, [summary], schemas.RUN_SUMMARY)
         write_json(record.coalesce(1), self._folder(_SUMMARY, stamp))
         return ClusteringRun(**summary.asDict())

@@ -40,12 +40,12 @@ def cluster_stats(assignments: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(assignments: DataFrame, score: float | None, stamp: str) -> DataFrame:
-    """The one-row summary of a clustering run."""
-    return assignments.agg(
+def run_summary(stats: DataFrame, score: float | None, stamp: str) -> DataFrame:
+    """The one-row summary of a clustering run, from its ``cluster_stats``."""
+    return stats.agg(
         F.lit(stamp).alias("timestamp"),
-        F.count_distinct("cluster_id").cast("int").alias("num_clusters"),
-        F.count("*").alias("num_skills"),
+        F.count("*").cast("int").alias("num_clusters"),
+        F.coalesce(F.sum("num_skills"), F.lit(0)).alias("num_skills"),
         F.lit(score).cast("double").alias("silhouette_score"),
     )
 

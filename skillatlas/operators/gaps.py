@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from skillatlas.functions.fields import QUALIFIED_SCORE, normalized, stripped
 from skillatlas.operators.profiles import holder_counts
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, measure
+from skillatlas.plans.lineage import Measured, materialize, measure
 from skillatlas.plans.ranking import number_rows
+from skillatlas.schemas import CLAIM_KEY
 
 # The smallest gaps that are rated High and Medium. Any smaller one is Low.
 HIGH_GAP = 5
 MEDIUM_GAP = 3
 PRIORITIES = ("Low", "Medium", "High")
 
+_CLAIM_DETAILS = ("employee_id", "department", "proficiency_score", "years_experience")
+
 
 def stated_needs(requirements: DataFrame) -> DataFrame:
     """The normalized requirement rows that name both a skill and a number."""
@@ -166,15 +169,79 @@ def training_candidates(
 
     One skill may need a large part of the company, so the ranking itself is distributed.
     """
-    places = hire_or_train(clean, requirements, threshold).where(F.col("to_train") > 0)
-    details = ["employee_id", "department", "proficiency_score", "years_experience"]
-    learners = clean.where(F.col("proficiency_score") < threshold).select("skill", *details)
+    return _learners(clean, _training_places(clean, requirements, threshold), threshold).select(
+        "skill", "candidate_rank", *_CLAIM_DETAILS
+    )
+
+
+def mentor_matches(
+    clean: DataFrame, requirements: DataFrame, threshold: int = QUALIFIED_SCORE
+) -> DataFrame:
+    """Give each training candidate a qualified holder of the skill as a mentor, if there is one.
+
+    A skill's candidates are dealt out in turn to its mentors, strongest mentor first, so the loads
+    differ by at most one. Both sides are numbered and joined by number, never paired up.
+    """
+    places = _training_places(clean, requirements, threshold)
+    holders = attach(clean.where(F.col("proficiency_score") >= threshold), places, "skill")
+    spare_learners = F.col("to_train") - F.col("turn")
+    mentors = (
+        _strongest_first(holders, "turn")
+        .where(spare_learners >= 0)
+        .select(
+            "skill",
+            "turn",
+            F.col("employee_id").alias("mentor_id"),
+            F.col("department").alias("mentor_department"),
+            F.col("proficiency_score").alias("mentor_score"),
+            (F.call_function("div", spare_learners, F.col("qualified")) + 1).alias("mentor_load"),
+        )
+    )
+    turn = F.try_mod(F.col("candidate_rank") - 1, "qualified") + 1
+    learners = _learners(clean, places, threshold).select(
+        "skill", "candidate_rank", "employee_id", "department", turn.alias("turn")
+    )
+    return attach(learners, mentors, ["skill", "turn"], "left").drop("turn")
+
+
+def _training_places(clean: DataFrame, requirements: DataFrame, threshold: int) -> Measured:
+    shortages = hire_or_train(clean, requirements, threshold)
+    return measure(shortages.where(F.col("to_train") > 0).select("skill", "to_train", "qualified"))
+
+
+def _learners(clean: DataFrame, places: Measured, threshold: int) -> DataFrame:
+    pool = attach(clean.where(F.col("proficiency_score") < threshold), places, "skill")
+    ranked = _strongest_first(pool, "rank").where(F.col("rank") <= F.col("to_train"))
+    return ranked.withColumn("candidate_rank", F.col("rank").cast("int"))
+
+
+def _strongest_first(holders: DataFrame, rank: str) -> DataFrame:
     order = [F.desc("proficiency_score"), F.desc_nulls_last("years_experience"), "employee_id"]
-    pool = attach(learners, places.select("skill", "to_train"), "skill")
+    narrow = holders.select("skill", "to_train", "qualified", *_CLAIM_DETAILS)
+    return number_rows(narrow, "skill", order, rank)
+
+
+def misspelled_gaps(clean: DataFrame, requirements: DataFrame, variants: DataFrame) -> DataFrame:
+    """The gaps that correcting typos would narrow, before and after.
+
+    ``variants`` maps a mistyped ``skill`` to its ``suggested_skill``; a name that planners ask for
+    is taken as no typo. ``hidden_holders`` are the people who list a skill only in a mistyped form.
+    """
+    gaps = materialize(gap_table(clean, requirements))
+    typos = variants.select("skill", "suggested_skill").join(gaps, "skill", "anti")
+    hidden = (
+        attach(clean, typos, "skill")
+        .select("employee_id", F.col("suggested_skill").alias("skill"))
+        .distinct()
+        .join(clean, list(CLAIM_KEY), "anti")
+        .groupBy("skill")
+        .agg(F.count("*").alias("hidden_holders"))
+    )
+    corrected = F.greatest(F.col("gap") - F.col("hidden_holders"), F.lit(0))
     return (
-        number_rows(pool, "skill", order)
-        .where(F.col("rank") <= F.col("to_train"))
-        .select("skill", F.col("rank").cast("int").alias("candidate_rank"), *details)
+        gaps.where(F.col("gap") > 0)
+        .join(hidden, "skill")
+        .withColumns({"corrected_gap": corrected, "corrected_priority": gap_priority(corrected)})
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.jobs.dashboard import export_gaps, read_gap_export
 from skillatlas.operators import gaps, staffing
-from skillatlas.plans.lineage import new_folder
+from skillatlas.operators.profiles import holder_counts
+from skillatlas.operators.spelling import spelling_variants
+from skillatlas.plans.lineage import materialize, new_folder
 from skillatlas.queries import inputs
 from skillatlas.sources.tables import read_input
 
@@ -17,6 +19,10 @@ def _supply_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return inputs.clean(spark, data_dir), read_input(spark, data_dir, "analysis_requests")
 
 
+def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.clean_once(spark, data_dir, "department", "proficiency_score", "years_experience")
+
+
 def gap_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """People required against people available for each skill, as exported to CSV."""
     path = new_folder(spark, "gap-export")
@@ -46,10 +52,20 @@ def hire_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom to train for each short skill."""
-    clean = inputs.clean_once(
-        spark, data_dir, "department", "proficiency_score", "years_experience"
-    )
-    return gaps.training_candidates(clean, inputs.requirements(spark, data_dir))
+    return gaps.training_candidates(_graded(spark, data_dir), inputs.requirements(spark, data_dir))
+
+
+def mentor_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who could teach each of the people to train."""
+    return gaps.mentor_matches(_graded(spark, data_dir), inputs.requirements(spark, data_dir))
+
+
+def misspelled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps that are partly on paper only, because some holders mistyped the skill."""
+    clean = inputs.clean_once(spark, data_dir)
+    holders = materialize(holder_counts(clean).withColumnRenamed("holders", "employee_count"))
+    needs = inputs.requirements(spark, data_dir)
+    return gaps.misspelled_gaps(clean, needs, spelling_variants(holders))
 
 
 def key_person_risk(spark: SparkSession, data_dir: str) -> DataFrame:

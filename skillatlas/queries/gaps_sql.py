@@ -1,6 +1,7 @@
 """The results of ``gaps`` in DuckDB SQL."""
 
 from skillatlas.queries.inputs_sql import CLEAN, GAPS, LABELS, REQUIRED, normalized, priority
+from skillatlas.queries.similarity_sql import SPELLING_VARIANTS
 
 _SHORTAGES = f"""{CLEAN}, {REQUIRED},
 shortages AS (
@@ -61,6 +62,33 @@ SELECT skill,
 FROM clean JOIN shortages USING (skill) WHERE proficiency_score < 3
 QUALIFY candidate_rank <= to_train"""
 
+MENTOR_MATCHES = f"""
+WITH learners AS ({TRAINING_CANDIDATES}), {CLEAN},
+mentors AS (
+    SELECT skill AS taught, employee_id AS mentor_id, department AS mentor_department,
+        proficiency_score AS mentor_score, count(*) OVER (PARTITION BY skill) AS qualified,
+        row_number() OVER (
+            PARTITION BY skill
+            ORDER BY proficiency_score DESC, years_experience DESC NULLS LAST, employee_id
+        ) AS turn
+    FROM clean WHERE proficiency_score >= 3
+)
+SELECT skill, candidate_rank, employee_id, department, mentor_id, mentor_department, mentor_score,
+    nullif(count(mentor_id) OVER (PARTITION BY skill, mentor_id), 0) AS mentor_load
+FROM learners LEFT JOIN mentors ON taught = skill AND turn = (candidate_rank - 1) % qualified + 1"""
+
+MISSPELLED_GAPS = f"""
+WITH variants AS ({SPELLING_VARIANTS}), {GAPS},
+hidden AS (
+    SELECT employee_id, suggested_skill AS skill
+    FROM clean JOIN variants USING (skill) ANTI JOIN gaps USING (skill)
+    EXCEPT SELECT employee_id, skill FROM clean
+)
+SELECT *, greatest(gap - hidden_holders, 0) AS corrected_gap,
+    {priority("corrected_gap")} AS corrected_priority
+FROM gaps JOIN (SELECT skill, count(*) AS hidden_holders FROM hidden GROUP BY skill) USING (skill)
+WHERE gap > 0"""
+
 KEY_PEOPLE = f"""
 WITH {GAPS},
 sole AS (

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from skillatlas.clustering import points
 from skillatlas.operators import changes, learning, snapshots
 from skillatlas.plans import joins, pairs
 from skillatlas.session import build_session
@@ -65,9 +66,10 @@ def no_broadcast(setting):
 
 @pytest.fixture
 def as_if_large(no_broadcast, monkeypatch):
-    """Also make a few rows count as a hot key, a large holder and a long history."""
+    """Also make a few rows count as a hot key, a large holder, a long history and many sums."""
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
     monkeypatch.setattr(pairs, "LARGE_HOLDER_ROWS", 10)
     monkeypatch.setattr(changes, "STEPS_PER_TIMELINE", 2)
     monkeypatch.setattr(learning, "STEPS_PER_WORD", 2)
     monkeypatch.setattr(snapshots, "UPLOADS_PER_CONDITION", 1)
+    monkeypatch.setattr(points, "PARTIAL_SUMS", 0)

@@ -68,6 +68,11 @@ def test_uploads_and_edits_are_followed(run, tmp_path):
     write_rows(tmp_path / "feed" / "1.parquet", "skill_updates", [edit])
 
     assert run("refresh", tmp_path / "uploads", tmp_path / "history")["skills_history"] == 3
+    assert run("cluster-history", tmp_path / "history", tmp_path / "runs")["runs"] == 1
+    assert run("intervals", tmp_path / "history", tmp_path / "intervals")["rows"] == 3
+    reach = ["reach", tmp_path / "history", tmp_path / "sketches", tmp_path / "reach"]
+    assert run(*reach, "--date=2024-03-31")["num_skills"] == 2
+    assert run(*reach, "--date=2024-06-30")["num_skills"] == 2
     assert run("audit", tmp_path / "uploads", tmp_path / "log")["upload_log"] == 1
     assert run("upload-report", tmp_path / "uploads", tmp_path / "chain")["num_skills"] == 2
     assert run("activity", tmp_path / "feed", tmp_path / "activity")["update_activity"] == 1

@@ -75,7 +75,8 @@ def test_kmeans_on_more_points_than_it_draws_candidates(spark):
     groupings = []
     for partitions in (1, 5):
         weighted = Points.of(frame)
-        weighted = Points(weighted.frame.repartition(partitions), weighted.distinct, weighted.total)
+        dealt = weighted.frame.repartition(partitions)
+        weighted = Points(dealt, weighted.distinct, weighted.total, partitions)
         models = fit_kmeans(weighted, [3, 8])
         groupings.append(
             [column_of(model.transform(frame), "cluster_id") for model in models.values()]

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from skillatlas.operators import assessments, changes, deliveries, gaps, staffing
-from skillatlas.operators.snapshots import build_history, newest_upload
+from skillatlas.operators.snapshots import build_history, newest_upload, outer_uploads
 from skillatlas.schemas import CLEAN, RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 from tests.builders import claim, clean_table, input_table
@@ -36,6 +36,30 @@ def test_gaps_are_rated_and_ordered(spark):
     assert_rows(strict, [("A", 5, 0, 5, "Low"), ("B", 8, 0, 8, "High"), ("C", 6, 0, 6, "Medium")])
 
 
+def test_learners_are_dealt_out_to_the_strongest_mentors_first(spark):
+    learners = {f"l{n}": {"GO": 2} for n in range(3)} | {"alone": {"R": 1}}
+    clean = clean_table(spark, learners | {"good": {"GO": 3}, "top": {"GO": 4}})
+    needs = input_table(spark, "skill_requirements", [("Go", 9, None), ("R", 1, None)])
+    assert_rows(
+        gaps.mentor_matches(clean, needs).select("employee_id", "mentor_id", "mentor_load"),
+        [("l0", "top", 2), ("l1", "good", 1), ("l2", "top", 2), ("alone", None, None)],
+    )
+
+
+def test_a_typo_narrows_a_gap_once_per_person(spark):
+    people = {"e1": ["SCALA"], "both": ["SCALA", "SCALS"], "twice": ["SCALS", "SCALLA"]}
+    clean = clean_table(spark, people | {"other": ["SCALE"]})
+    needs = input_table(spark, "skill_requirements", [("Scala", 7, None), ("Scale", 1, None)])
+    variants = small_table(
+        spark,
+        [(name, "SCALA") for name in ("SCALS", "SCALLA", "SCALE")],
+        "skill string, suggested_skill string",
+    )
+    assert_rows(
+        gaps.misspelled_gaps(clean, needs, variants), [("SCALA", 7, 2, 5, "High", 1, 4, "Medium")]
+    )
+
+
 def test_missing_skills_with_very_many_departments(spark):
     rows = [
         (f"e{n}", None, f"D{n:04}", "GO" if n % 1024 else "R", None, 1, 2) for n in range(2_500)
@@ -151,3 +175,12 @@ def test_each_set_aside_line_has_a_reason(spark):
             ("bad", 2, lacking),
         ],
     )
+
+
+def test_the_outer_uploads_skip_dates_without_clean_rows(spark):
+    moment = datetime(2025, 1, 1)
+    employees = {1: None, 2: "e1", 3: "e1", 4: "e1", 5: ""}
+    rows = [(f"s_2024010{day}.csv", moment, *claim(who, "Go")) for day, who in employees.items()]
+    uploads = input_table(spark, "skill_uploads", rows)
+    assert [day.day for day in outer_uploads(uploads, oldest=1, newest=1)] == [2, 4]
+    assert [day.day for day in outer_uploads(uploads, newest=9)] == [2, 3, 4]

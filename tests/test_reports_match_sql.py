@@ -57,6 +57,8 @@ STATEMENTS = {
     gaps.department_gap_analysis: gaps_sql.DEPARTMENT_GAPS,
     gaps.hire_or_train: gaps_sql.HIRE_OR_TRAIN,
     gaps.training_candidates: gaps_sql.TRAINING_CANDIDATES,
+    gaps.mentor_matches: gaps_sql.MENTOR_MATCHES,
+    gaps.misspelled_gaps: gaps_sql.MISSPELLED_GAPS,
     gaps.key_person_risk: gaps_sql.KEY_PEOPLE,
     gaps.cluster_gap_summary: gaps_sql.GAPS_BY_CLUSTER,
     gaps.threshold_coverage: gaps_sql.THRESHOLD_COVERAGE,

@@ -87,6 +87,21 @@ def test_a_missing_column_in_any_file_is_named(spark, tmp_path):
         read_records_csv(spark, str(tmp_path))
 
 
+def test_a_later_line_never_stands_in_for_a_missing_header(spark, tmp_path):
+    (tmp_path / "late.csv").write_text(f"e1,Ann,Ops,Go,Expert,1\n{','.join(RECORD_COLUMNS)}\n")
+    with pytest.raises(MissingColumnsError, match="late.csv lacks the columns employee_id, name"):
+        read_records_csv(spark, str(tmp_path))
+
+
+def test_many_layouts_are_read_in_one_scan(spark, setting, no_broadcast, tmp_path):
+    records = [claim(f"e{n}", f"the name of skill {n}") for n in range(120)]
+    for shift in range(6):
+        rotated = [(*row[shift:], *row[:shift]) for row in (RECORD_COLUMNS, *records[shift::6])]
+        write_records_csv(tmp_path / f"{shift}.csv", rotated[1:], rotated[0])
+    with setting("spark.sql.files.maxPartitionBytes", "300"):
+        assert_rows(read_records_csv(spark, str(tmp_path)), records)
+
+
 def test_lines_are_numbered_across_splits(spark, setting, tmp_path):
     files = {
         "long.csv": [f"line {n}" if n % 9 else "" for n in range(1, 400)], "short.csv": ["only"]
