@@ -16,7 +16,7 @@ from skillatlas.functions.fields import compact_date
 from skillatlas.operators.clusters import cluster_stats, run_summary
 from skillatlas.operators.profiles import METRICS, skill_profile
 from skillatlas.operators.snapshots import is_on, snapshot_dates
-from skillatlas.plans.lineage import materialize
+from skillatlas.plans.lineage import materialize, materialize_as_table
 from skillatlas.sources.folders import complete_folders
 from skillatlas.sources.tables import small_table
 from skillatlas.sources.text_files import read_csv, read_json, write_csv, write_json
@@ -117,7 +117,7 @@ def run_for_every_date(history: DataFrame, results_path: str, at_once: int = 8)
     """Cluster each snapshot date that has no complete run yet, and return all stored summaries.
 
     A date's stamp is its midnight. The dates are profiled in one pass and then fitted side by
-    side, since a single fit rarely keeps a cluster busy.
+    side, each from its own partition, since a single fit rarely keeps a cluster busy.
     """
     spark = history.sparkSession
     results = Results(spark, results_path)
@@ -125,7 +125,8 @@ def run_for_every_date(history: DataFrame, results_path: str, at_once: int = 8)
     complete = set(results.stamps())
     pending = [day for day, stamp in stamps.items() if stamp not in complete]
     if pending:
-        profiles = materialize(skill_profile(history.where(is_on(*pending)), by=["snapshot_date"]))
+        by_date = skill_profile(history.where(is_on(*pending)), by=["snapshot_date"])
+        profiles = materialize_as_table(by_date, partition_by="snapshot_date")
 
         @inheritable_thread_target(spark)
         def run(day) -> ClusteringRun:

@@ -42,14 +42,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that Spark learns the frame's true size.
 
     Loops need this, because a checkpoint inherits an estimate that compounds with every join.
-    Readers also get column pruning and filter pushdown.
+    Readers also get column pruning and filter pushdown, and skip the partitions they do not need.
     """
     path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
