@@ -4,14 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillatlas.plans.lineage import Measured, measure
 
-# A hot key is dealt out in slices of half a task's fair share, but never smaller than this.
-MIN_SLICE_ROWS = 2_000
-
 
 def as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -22,38 +19,17 @@ def attach(
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``facts``, whose keys may be skewed.
 
-    The lookup is computed once and measured. It is broadcast if it is within the session's limit;
-    otherwise the hot keys of ``facts`` are salted for a shuffle join. Adaptive execution alone
-    would miss these, since it splits no join whose input was just grouped by the join key.
+    Each side is computed once. A measured lookup is broadcast if it is within the session's limit;
+    any other is left to Spark. Null keys match each other. Such a join always shuffles on keys of
+    its own, so adaptive execution can split a hot key even if a side was just grouped by it.
 
-    Null keys match each other. ``how`` is "inner", "left", "semi" or "anti".
+    ``how`` is "inner", "left", "semi" or "anti".
     """
-    keys = as_list(on)
-    if isinstance(lookup, DataFrame):
-        lookup = measure(lookup)
-    if lookup.fits_broadcast:
-        return _join(facts, F.broadcast(lookup.frame), keys, how)
-
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = _hot_keys(facts.select(key_hash))
-    if hot_keys.rows == 0:
-        return _join(facts, lookup.frame.hint("merge"), keys, how)
-
-    def sliced(frame: DataFrame, slice_no: Column) -> DataFrame:
-        marked = frame.select("*", key_hash).join(F.broadcast(hot_keys.frame), "_key_hash", "left")
-        return marked.fillna({"_slices": 1}).select(*frame.columns, slice_no.alias("_slice"))
-
-    dealt = sliced(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_slices")))
-    copied = sliced(lookup.frame, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return _join(dealt, copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
-
-
-def _hot_keys(hashes: DataFrame) -> Measured:
-    """The keys that need more than one slice. There are under two per task, whatever the data."""
-    counts = hashes.groupBy("_key_hash").count()
-    half_a_share = counts.select(F.sum("count") / (2 * task_count(hashes))).scalar()
-    slices = F.ceil(F.col("count") / F.greatest(half_a_share, F.lit(MIN_SLICE_ROWS)))
-    return measure(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
+    if isinstance(lookup, Measured):
+        lookup = lookup.frame.hint("broadcast" if lookup.fits_broadcast else "merge")
+    renamed = {key: f"_lookup_{key}" for key in as_list(on)}
+    same_keys = reduce(and_, [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()])
+    return facts.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def tiled_join(
@@ -101,9 +77,3 @@ def tiled_join(
 def task_count(frame: DataFrame) -> int:
     """The number of shuffle partitions that the frame's session is configured for."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = reduce(and_, [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()])
-    return facts.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -1,7 +1,6 @@
 """Cutting lineage in shared storage, so that a lost executor costs only its running tasks."""
 
 import re
-import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from urllib.parse import urlparse
@@ -17,7 +16,7 @@ _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made the context's checkpoint folder too.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then works in its warehouse folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="skillatlas-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

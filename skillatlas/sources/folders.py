@@ -27,14 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as Spark would resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
 
-    def qualified(text: str) -> str:
-        file_system, location = _locate(spark, text)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -5,7 +5,7 @@ import pytest
 
 from skillatlas.clustering import points
 from skillatlas.operators import changes, learning, snapshots
-from skillatlas.plans import joins, pairs
+from skillatlas.plans import pairs
 from skillatlas.session import build_session
 from tests.builders import odd_tables, write_tables
 
@@ -66,8 +66,7 @@ def no_broadcast(setting):
 
 @pytest.fixture
 def as_if_large(no_broadcast, monkeypatch):
-    """Also make a few rows count as a hot key, a large holder, a long history and many sums."""
-    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
+    """Also make a few rows count as a large holder, a long history and many sums."""
     monkeypatch.setattr(pairs, "LARGE_HOLDER_ROWS", 10)
     monkeypatch.setattr(changes, "STEPS_PER_TIMELINE", 2)
     monkeypatch.setattr(learning, "STEPS_PER_WORD", 2)
