@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.functions.vectors import as_matrix
@@ -36,7 +36,7 @@ _ANGLE_MARGIN = 1e-6
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
-    recall: float = 0.999,
+    recall: float = 0.99,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     seed: int = 0,
@@ -153,9 +153,13 @@ def _crowded_centres(decoded: DataFrame) -> Measured:
 
 def _groups_that_meet(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Each pair of groups that share a filter, once, and each group of several with itself."""
-    entries = materialize_as_table(
-        members.select("group", F.explode("filters").alias("filter")).distinct()
-    )
+    passed = members.select("group", F.explode("filters").alias("filter"), "angle")
+    # Only crowded cells, which have angles, repeat their filters often enough to collapse first.
+    crowded, plain = (passed.where(f"angle is {no} null").drop("angle") for no in ("not", ""))
+    passing = Window.partitionBy("filter")
+    is_shared = F.min("group").over(passing) < F.max("group").over(passing)
+    marked = plain.union(crowded.distinct()).withColumn("is_shared", is_shared)
+    entries = materialize_as_table(marked.where("is_shared").drop("is_shared").distinct())
     left, right = (entries.withColumnRenamed("group", f"group_{side}") for side in "ab")
     between = tiled_join(left, right, "filter").where("group_a < group_b")
     within = groups.where("size > 1").selectExpr("group as group_a", "group as group_b")

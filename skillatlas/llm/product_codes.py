@@ -12,12 +12,12 @@ import numpy as np
 
 from skillatlas.llm.arrays import scramble, unroll
 
-# Independent codes. Several that each find half of the pairs are cheaper than one that finds all.
-CODES = 8
+# Independent codes. Many that each find some pairs need fewer filters than one that finds all.
+CODES = 32
 
 _MAX_BITS_PER_BLOCK = 8
 _MAX_BITS = 48
-_TRIAL_PAIRS = 600
+_TRIAL_PAIRS = 2000
 # Checking a pair moves two vectors, and costs about as much as this many filter entries.
 _COST_OF_A_PAIR = 10
 
