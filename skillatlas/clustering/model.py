@@ -12,18 +12,18 @@ from skillatlas.clustering.scaling import Scaler
 from skillatlas.operators.profiles import METRICS, skill_profile
 from skillatlas.operators.snapshots import dates_literal, is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
-from skillatlas.sources.folders import is_complete
 from skillatlas.sources.tables import small_table
 from skillatlas.sources.text_files import read_json, write_json
+from skillatlas.sources.versions import current_and_next
 
 DEFAULT_K = 5
 
-# The saved parts of a model. Each is one JSON record, which any tool can read.
-_PARTS = {
-    "scaler": "means array<double>, deviations array<double>",
-    "vectorizer": "terms array<string>, idf array<double>",
-    "clustering_model": "centres array<array<double>>, inertia double",
-}
+# A saved model is one JSON record, which any tool can read.
+_SAVED = (
+    "scaler struct<means array<double>, deviations array<double>>, "
+    "clustering_model struct<centres array<array<double>>, inertia double>, "
+    "vectorizer struct<terms array<string>, idf array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -57,25 +57,17 @@ class SkillModel:
         return small_table(spark, rows, f"cluster_id int, {metrics}")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write each part to its own folder under ``path``, replacing those of an earlier model."""
-        for name, schema in _PARTS.items():
-            part = getattr(self, name)
-            record = small_table(spark, [astuple(part)] if part else [], schema)
-            write_json(record.coalesce(1), f"{path}/{name}")
+        """Write the model as the next version under ``path``. Until then the last one counts."""
+        record = small_table(spark, [astuple(self)], _SAVED)
+        write_json(record.coalesce(1), current_and_next(spark, path)[1])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SkillModel":
-        def stored(name: str, kind: type):
-            if not is_complete(spark, f"{path}/{name}"):
-                raise FileNotFoundError(f"{path} holds no completely saved {name}.")
-            record = read_json(spark, f"{path}/{name}", _PARTS[name]).first()
-            return kind(*map(_as_tuples, record)) if record else None
-
-        return cls(
-            stored("scaler", Scaler),
-            stored("clustering_model", KMeansModel),
-            stored("vectorizer", NameVectorizer),
-        )
+        folder, _ = current_and_next(spark, path)
+        if not folder:
+            raise FileNotFoundError(f"{path} holds no completely saved model.")
+        parts = zip((Scaler, KMeansModel, NameVectorizer), read_json(spark, folder, _SAVED).first())
+        return cls(*[kind(*map(_as_tuples, part)) if part else None for kind, part in parts])
 
 
 def _as_tuples(value):

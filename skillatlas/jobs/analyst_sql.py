@@ -39,11 +39,12 @@ def publish_analyst_tables(
 def run_sql(spark: SparkSession, statement: str, result_path: str) -> DataFrame:
     """Run a statement, store its whole result as headed CSV and return the stored rows.
 
-    Spark's own error is raised if it fails. Arrays, maps and structs are stored as JSON text.
+    Spark's own error is raised if it fails. The rows keep their order, and ``write_csv`` tells how
+    repeated names and the types that CSV lacks are stored.
     """
     result = spark.sql(statement)
     write_csv(result, result_path)
-    return read_csv(spark, result_path, stored_schema(result))
+    return read_csv(spark, result_path, stored_schema(result), in_order=True)
 
 
 def store_profile(spark: SparkSession, result_path: str, table: str = PROCESSED_TABLE) -> DataFrame:

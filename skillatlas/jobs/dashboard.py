@@ -1,14 +1,18 @@
 """Publishing the dashboard's data and its gap export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillatlas.operators.clusters import attach_clusters, cluster_members
-from skillatlas.operators.dashboard import headline_tiles
-from skillatlas.operators.gaps import gap_order, gap_table
+from skillatlas.operators.clusters import cluster_members
+from skillatlas.operators.dashboard import tiles_of
+from skillatlas.operators.gaps import gap_order, rate_gaps, required_totals
 from skillatlas.operators.profiles import skill_profile
 from skillatlas.plans.lineage import materialize
 from skillatlas.schemas import GAPS
 from skillatlas.sources.text_files import read_csv, read_json, write_csv, write_json
+from skillatlas.sources.versions import current_and_next
+
+_WRITTEN_LAST = "tiles"
 
 # The gap export's headings, by column.
 GAP_HEADINGS = {
@@ -27,22 +31,31 @@ def export_gaps(gaps: DataFrame, path: str) -> None:
 
 
 def read_gap_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, GAPS)
+    """The exported rows, in their order."""
+    return read_csv(spark, path, GAPS, in_order=True)
 
 
 def publish_dashboard(
     clean: DataFrame, labels: DataFrame, names: DataFrame, requirements: DataFrame, folder: str
 ) -> DataFrame:
-    """Replace the JSON folders ``clusters``, ``gaps`` and ``tiles``, and return the stored tiles.
+    """Publish the JSON folders ``clusters``, ``gaps`` and ``tiles``, and return the stored tiles.
 
-    All three are computed before the first is written, so bad input leaves the previous
-    publication as it was.
+    They go into a new version, which replaces the one before when the tiles, written last, are
+    complete. After a stop or bad input, ``current_publication`` is still the previous one, whole.
     """
-    labels = materialize(labels)
-    bubbles = materialize(cluster_members(attach_clusters(skill_profile(clean), labels), names))
-    gaps = materialize(gap_table(clean, requirements))
-    tiles = materialize(headline_tiles(clean, labels))
-    write_json(bubbles.orderBy("cluster_id"), f"{folder}/clusters")
-    write_json(gaps.orderBy(*gap_order()), f"{folder}/gaps")
-    write_json(tiles, f"{folder}/tiles")
-    return read_json(clean.sparkSession, f"{folder}/tiles", tiles.schema)
+    spark = clean.sparkSession
+    _, version = current_and_next(spark, folder, _WRITTEN_LAST)
+    skills = materialize(skill_profile(clean).join(labels, "skill", "left"))
+    bubbles = cluster_members(skills.where(F.isnotnull("cluster_id")), names)
+    supply = skills.select("skill", F.col("employee_count").alias("current"))
+    gaps = rate_gaps(required_totals(requirements).join(supply, "skill", "left"))
+    tiles = tiles_of(clean, skills)
+    write_json(materialize(bubbles).orderBy("cluster_id"), f"{version}/clusters")
+    write_json(gaps.select(*GAP_HEADINGS).orderBy(*gap_order()), f"{version}/gaps")
+    write_json(tiles, f"{version}/{_WRITTEN_LAST}")
+    return read_json(spark, f"{version}/{_WRITTEN_LAST}", tiles.schema)
+
+
+def current_publication(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the newest complete publication, if there is one."""
+    return current_and_next(spark, folder, _WRITTEN_LAST)[0]

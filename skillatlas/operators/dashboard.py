@@ -9,7 +9,11 @@ from skillatlas.plans.joins import attach
 
 def headline_tiles(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """One row: distinct skills, clusters and employees, and the mean score to one decimal."""
-    skills = clean.select("skill").distinct().join(labels, "skill", "left")
+    return tiles_of(clean, clean.select("skill").distinct().join(labels, "skill", "left"))
+
+
+def tiles_of(clean: DataFrame, skills: DataFrame) -> DataFrame:
+    """``headline_tiles``, given a row for each held skill with its possibly null ``cluster_id``."""
     counts = skills.agg(
         F.struct(
             F.count("*").alias("total_skills"),

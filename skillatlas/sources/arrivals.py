@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillatlas.schemas import RECORD_COLUMNS, RECORDS
+from skillatlas.functions.csv_cells import split_cells
+from skillatlas.functions.fields import empty_as_null
+from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.sources.first_lines import column_positions, first_line
 from skillatlas.sources.folders import is_file
-from skillatlas.sources.text_files import CSV_DIALECT
 
-# A file whose header differs from the declared columns stops the read instead of being misread.
-_UPLOAD_OPTIONS = {**CSV_DIALECT, "enforceSchema": False, "recursiveFileLookup": True}
+_TEXT = "value string"
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All CSV uploads below the folder, each row tagged with its file's name and time."""
-    return _tagged(spark.read.schema(RECORDS).options(**_UPLOAD_OPTIONS).csv(folder))
+    """The records of all CSV uploads below the folder, tagged with their file's name and time.
+
+    Each file's columns are found by the names in its own header. A file that lacks one gives no
+    rows and disturbs no other; the landing table lists it with the reason. Malformed lines and
+    repeated headers are skipped.
+    """
+    return _records(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_upload_files(spark: SparkSession, folder: str, files_per_batch: int | None = None):
@@ -22,8 +28,22 @@ def stream_upload_files(spark: SparkSession, folder: str, files_per_batch: int |
     A stream reads each path once, so a corrected upload must arrive under a new path, such as the
     same file name in another subfolder.
     """
-    reader = _stream_reader(spark, RECORDS, files_per_batch)
-    return _tagged(reader.options(**_UPLOAD_OPTIONS).csv(folder))
+    reader = _stream_reader(spark, _TEXT, files_per_batch)
+    return _records(reader.text(folder, recursiveFileLookup=True))
+
+
+def stream_upload_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    """The unparsed lines of arriving files, as ``(file_name, line_no, line_text)``.
+
+    A stream cannot count lines across splits, so the header is line 1 and all others are line 2.
+    """
+    lines = _stream_reader(spark, _TEXT, files_per_batch).text(folder, recursiveFileLookup=True)
+    is_header = F.col("value") == first_line("_metadata.file_path")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.when(is_header, 1).otherwise(2).cast("bigint").alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None):
@@ -41,10 +61,19 @@ def _stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _tagged(records: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return records.select(
+    parsed = lines.where(F.trim("value") != "").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
-        *RECORD_COLUMNS,
+        column_positions("_metadata.file_path").alias("positions"),
+        split_cells(F.regexp_replace("value", "\\A\ufeff", "")).alias("cells"),
+    )
+    fields = [
+        empty_as_null(F.get("cells", F.col("positions")[at])).alias(name)
+        for at, name in enumerate(RECORD_COLUMNS)
+    ]
+    records = parsed.dropna(subset=["positions", "cells"]).select(
+        "file_name", "uploaded_at", *fields
     )
+    return records.where(F.array(*RECORD_COLUMNS) != F.lit(list(RECORD_COLUMNS)))

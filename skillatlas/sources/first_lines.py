@@ -1,0 +1,58 @@
+"""Reading just the header of a file from within a task, which Spark's own readers cannot do.
+
+Files are opened with ``pyarrow.fs``, which knows local and shared mounts, HDFS, S3, GCS and Azure.
+"""
+
+import csv
+import io
+import sys
+from collections.abc import Callable
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from skillatlas.schemas import RECORD_COLUMNS
+
+# Tasks carry these helpers with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it, for a fully qualified path as Spark names it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def first_line(file_uri: Column | str) -> Column:
+    """The file's first line that is not blank, or null. Compression is told by the name."""
+    return _per_file(file_uri, _read_first_line, "string", pa.string())
+
+
+def column_positions(file_uri: Column | str) -> Column:
+    """Where the record columns stand in the file's header, or null if it lacks one."""
+
+    def positions(uri: str) -> list[int] | None:
+        names = next(csv.reader([_read_first_line(uri) or ""]), [])
+        return [*map(names.index, RECORD_COLUMNS)] if {*RECORD_COLUMNS} <= {*names} else None
+
+    return _per_file(file_uri, positions, "array<int>", pa.list_(pa.int32()))
+
+
+def _per_file(file_uri: Column | str, read: Callable, result: str, kind: pa.DataType) -> Column:
+    def for_rows(uris: pa.Array) -> pa.Array:
+        files = uris.dictionary_encode()
+        return pa.array(map(read, files.dictionary.to_pylist()), kind).take(files.indices)
+
+    # Being marked so keeps Spark from opening each file once more for a filter on the result.
+    return F.arrow_udf(for_rows, result).asNondeterministic()(file_uri)
+
+
+def _read_first_line(uri: str) -> str | None:
+    store, path = locate(unquote(uri))
+    with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace") as text:
+        return next((line.rstrip("\n") for line in text if line.strip(" \n")), None)

@@ -43,11 +43,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_MARKER}")
 
 
-def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """What follows ``prefix`` in the names of the completely written folders in ``parent``."""
-    file_system, pattern = _locate(spark, f"{_as_pattern(parent)}/{prefix}*/{_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName()[len(prefix) :] for marker in markers)
+def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[list[str]]:
+    """The paths below ``parent`` that match a glob pattern, each as the names of its levels."""
+    file_system, location = _locate(spark, f"{_as_pattern(parent)}/{pattern}")
+    found = file_system.globStatus(location) or []
+    return [status.getPath().toString().split("/")[-1 - pattern.count("/") :] for status in found]
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str, last: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of the completely written folders in ``parent``.
+
+    A folder that is written in parts is complete when its subfolder ``last`` is.
+    """
+    marker = f"{last}/{_MARKER}" if last else _MARKER
+    found = matching_paths(spark, parent, f"{prefix}*/{marker}")
+    return sorted(folder[len(prefix) :] for folder, *_ in found)
 
 
 def replacing(frame: DataFrame) -> DataFrameWriter:

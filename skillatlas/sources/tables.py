@@ -66,5 +66,6 @@ def publish_table(frame: DataFrame, name: str, path: str) -> DataFrame:
 
 def replace_dates(frame: DataFrame, path: str) -> None:
     """In a table stored by ``snapshot_date``, replace just the dates that occur in the frame."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_date = frame.hint("rebalance", "snapshot_date")
+    writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(path)

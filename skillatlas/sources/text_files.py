@@ -1,10 +1,9 @@
 """CSV and JSON files: raw records coming in, and results going out without loss."""
 
-from functools import reduce
-from operator import or_
+from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +11,7 @@ from skillatlas.functions.csv_cells import header_layout
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, measure
 from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.sources.first_lines import first_line
 from skillatlas.sources.folders import replacing
 
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
@@ -20,17 +20,32 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 # Reading with a null marker that never occurs keeps "" (empty text) apart from a missing cell.
 _NO_NULL_MARKER = "\x00\x00"
 
-# In a table of one column a missing cell would be a blank line, which readers skip.
+# In a table of one column a missing cell would be a blank line, which readers skip. It is marked
+# instead, and text that looks like the mark gets one more backslash.
 _LONE_NULL_MARKER = "\\N"
 
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_CELL_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 class MissingColumnsError(ValueError):
     """A CSV file's header lacks columns that the job needs."""
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the folder with headed CSV files. A sorted frame keeps its order across the files."""
-    replacing(_flattened(frame)).csv(
+    """Replace the folder with headed CSV files. A sorted frame keeps its order across the files.
+
+    Repeated column names are numbered, as in ``name_2``. Nested values are stored as JSON, bytes as
+    hex digits, and values of any other type that CSV lacks as text.
+    """
+    cells = _as_cells(frame)
+    if _is_lone_text(cells.schema):
+        cells = _rewritten(cells, r"\A(\\+N)\z", r"\\$1")
+    replacing(cells).options(**_TIME_FORMATS).csv(
         path,
         nullValue=_LONE_NULL_MARKER if len(frame.columns) == 1 else "",
         ignoreLeadingWhiteSpace=False,
@@ -41,25 +56,58 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def stored_schema(frame: DataFrame) -> T.StructType:
     """The schema under which ``read_csv`` gives back what ``write_csv`` stored for the frame."""
-    return _flattened(frame).schema
+    return _as_cells(frame).schema
+
+
+def _as_cells(frame: DataFrame) -> DataFrame:
+    def cell(column: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, _NESTED_TYPES):
+            return F.to_json(column, _TIME_FORMATS)
+        if isinstance(kind, T.BinaryType):
+            return F.hex(column)
+        return column if isinstance(kind, _CELL_TYPES) else column.cast("string")
+
+    numbered = frame.toDF(*[f"cell_{at}" for at in range(len(frame.columns))])
+    cells = numbered.select([cell(F.col(field.name), field.dataType) for field in numbered.schema])
+    return cells.toDF(*_distinct_names(frame.columns))
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    taken, seen, distinct = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in seen:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name.lower()}_{n}" not in taken)
+            taken.add(name.lower())
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
 
 
-def _flattened(frame: DataFrame) -> DataFrame:
-    nested = {
-        field.name: F.to_json(frame[f"`{field.name}`"])
-        for field in frame.schema
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
-    }
-    return frame.withColumns(nested) if nested else frame
+def _is_lone_text(fields: T.StructType) -> bool:
+    return len(fields) == 1 and isinstance(fields[0].dataType, T.StringType)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: str | T.StructType) -> DataFrame:
-    """Read back what ``write_csv`` stored. A cell that does not fit its type raises an error."""
+def _rewritten(lone: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    text = lone.toDF("text").select(F.regexp_replace("text", pattern, replacement))
+    return text.toDF(*lone.columns)
+
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: str | T.StructType, in_order: bool = False
+) -> DataFrame:
+    """Read back what ``write_csv`` stored. A cell that does not fit its type raises an error.
+
+    Spark reads the largest file first; ``in_order`` restores the order in which rows were written.
+    """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     marker = _LONE_NULL_MARKER if len(fields) == 1 else _NO_NULL_MARKER
-    return spark.read.csv(
-        path, fields, multiLine=True, mode="FAILFAST", nullValue=marker, **CSV_DIALECT
-    )
+    reader = spark.read.options(**CSV_DIALECT, **_TIME_FORMATS)
+    rows = reader.csv(path, fields, multiLine=True, mode="FAILFAST", nullValue=marker)
+    if in_order and len(rows.inputFiles()) > 1:
+        file = rows.metadataColumn("_metadata")["file_name"]
+        place = F.struct(F.length(file), file, F.monotonically_increasing_id()).alias("place")
+        rows = rows.select(F.struct("*").alias("row"), place).orderBy("place").select("row.*")
+    return _rewritten(rows, r"\A\\(\\+N)\z", "$1") if _is_lone_text(fields) else rows
 
 
 def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -81,8 +129,8 @@ def read_json(spark: SparkSession, path: str | list[str], schema: str | T.Struct
 class RecordFiles:
     """The CSV files of skill records under ``path``, each with its own header.
 
-    Finding the headers takes one pass over the text, in which no record is parsed or sorted. They
-    stay in a table, so the number of files does not matter.
+    Tasks share the list of files and read one line of each. The headers stay in a table, so the
+    number of files does not matter.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -132,18 +180,9 @@ class RecordFiles:
 
 
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's first ``line`` that is not blank, or null if that names none of the columns."""
-    names_a_column = reduce(or_, [F.col("value").contains(name) for name in RECORD_COLUMNS])
-    return (
-        spark.read.text(path)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path", F.when(names_a_column, F.col("value")).alias("line"))
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "position").alias("line"))
-    )
+    """The first ``line`` that is not blank of each file that has one."""
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return files.withColumn("line", first_line("file_path")).dropna()
 
 
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

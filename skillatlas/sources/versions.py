@@ -9,6 +9,19 @@ from skillatlas.sources.folders import complete_folders, is_complete, replacing
 from skillatlas.sources.tables import small_table
 
 
+def version_folder(path: str, number: int) -> str:
+    return f"{path}/v{number:09d}"
+
+
+def current_and_next(spark: SparkSession, path: str, last: str = "") -> tuple[str | None, str]:
+    """The newest complete version under ``path``, if any, and the folder for the one after it.
+
+    Writing there and reading here replaces something wholly or, after a stop, not at all.
+    """
+    newest = max(map(int, complete_folders(spark, path, "v", last)), default=0)
+    return version_folder(path, newest) if newest else None, version_folder(path, newest + 1)
+
+
 @dataclass(frozen=True)
 class Versions:
     """Folders ``<path>/v<number>``, of which only the completely written ones count.
@@ -44,4 +57,4 @@ class Versions:
         return self.read(self.numbers(before)[-1:])
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:09d}"
+        return version_folder(self.path, number)

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillatlas.clustering.model import SkillModel
-from skillatlas.jobs import clustering, deliveries, upload_report
+from skillatlas.jobs import clustering, dashboard, deliveries, upload_report
 from skillatlas.jobs.analyst_sql import run_sql
 from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_date
-from skillatlas.jobs.dashboard import export_gaps, publish_dashboard
+from skillatlas.jobs.dashboard import current_publication, export_gaps, publish_dashboard
 from skillatlas.jobs.etl import publish_processed, run_etl
 from skillatlas.jobs.history_tables import reach_from_sketches, store_holder_sketches
 from skillatlas.jobs.training import run_scoring, run_training
@@ -24,7 +24,7 @@ from skillatlas.operators.profiles import skill_profile
 from skillatlas.operators.snapshots import build_history
 from skillatlas.queries import gaps_sql, inputs, records_sql, topics_sql
 from skillatlas.schemas import CLEAN_COLUMNS, RECORD_COLUMNS
-from skillatlas.sources.text_files import MissingColumnsError, write_csv
+from skillatlas.sources.text_files import MissingColumnsError, write_csv, write_json
 from tests.builders import claim, csv_line, input_table, odd_tables, write_records_csv
 from tests.compare import assert_matches_sql, assert_rows, assert_same_rows, rows_of, sql_rows
 
@@ -164,6 +164,42 @@ def test_sql_results_are_stored_whole_and_errors_raised(spark, tmp_path):
         run_sql(spark, "SELECT * FROM nowhere", str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize(
+    "statement, columns, rows",
+    [
+        ("SELECT 1 AS a, 2 AS A, 3 AS a_2, 4 AS a", ["a", "A_3", "a_2", "a_4"], [(1, 2, 3, 4)]),
+        ("SELECT 1 AS `a.b`, NULL AS x", ["a.b", "x"], [(1, None)]),
+        (
+            "SELECT TIMESTAMP_NTZ'2024-02-29 01:02:03.456789' AS t, "
+            "X'0AFF' AS b, make_interval(1) AS i",
+            ["t", "b", "i"],
+            [(datetime(2024, 2, 29, 1, 2, 3, 456789), "0AFF", "1 years")],
+        ),
+        (
+            r"SELECT explode(array(r'\N', r'\\N', NULL, 'N', '')) AS v",
+            ["v"],
+            [("\\N",), ("\\\\N",), (None,), ("N",), ("",)],
+        ),
+    ],
+)
+def test_any_valid_result_can_be_stored(spark, tmp_path, statement, columns, rows):
+    result = run_sql(spark, statement, str(tmp_path))
+    assert result.columns == columns
+    assert_rows(result, rows)
+
+
+def test_stored_times_keep_their_microseconds(spark, tmp_path):
+    result = run_sql(spark, "SELECT timestamp_micros(1234567) AS t", str(tmp_path))
+    assert_rows(result.select(F.unix_micros("t")), [(1_234_567,)])
+
+
+def test_a_sorted_result_comes_back_in_order_from_many_files(spark, setting, tmp_path):
+    statement = "SELECT id, repeat('x', id) AS growing FROM range(400) ORDER BY id"
+    with setting("spark.sql.files.maxRecordsPerFile", "30"):
+        result = run_sql(spark, statement, str(tmp_path))
+    assert len(parts(tmp_path)) > 8 and [row.id for row in result.collect()] == list(range(400))
+
+
 def test_the_gap_export_is_ordered_across_its_files(spark, setting, tmp_path, odd_dir):
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
         export_gaps(
@@ -177,10 +213,22 @@ def test_the_gap_export_is_ordered_across_its_files(spark, setting, tmp_path, od
     assert rows == [list(map(str, row)) for row in sql_rows(odd_dir, gaps_sql.GAP_TABLE)]
 
 
-def test_a_publication_replaces_the_one_before(spark, tmp_path, sample_dir, odd_dir):
-    for data_dir in (sample_dir, odd_dir):
+def test_a_publication_replaces_the_one_before_wholly_or_not_at_all(
+    spark, tmp_path, monkeypatch, sample_dir, odd_dir
+):
+    def publish(data_dir: str) -> None:
         readers = (inputs.clean, inputs.curated_labels, inputs.curated_names, inputs.requirements)
         publish_dashboard(*[read(spark, data_dir) for read in readers], str(tmp_path))
+
+    def stop_at_the_tiles(frame, path: str) -> None:
+        (stop if path.endswith("tiles") else write_json)(frame, path)
+
+    publish(sample_dir)
+    publish(odd_dir)
+    monkeypatch.setattr(dashboard, "write_json", stop_at_the_tiles)
+    with pytest.raises(InterruptedError):
+        publish(sample_dir)
+    published = Path(current_publication(spark, str(tmp_path)))
     expected = {
         "tiles": topics_sql.HEADLINE_TILES,
         "clusters": topics_sql.CLUSTER_MEMBERS,
@@ -188,7 +236,7 @@ def test_a_publication_replaces_the_one_before(spark, tmp_path, sample_dir, odd_
     }
     for name, statement in expected.items():
         assert_same_rows(
-            [tuple(row.values()) for row in json_rows(tmp_path / name)],
+            [tuple(row.values()) for row in json_rows(published / name)],
             sql_rows(odd_dir, statement),
         )
 

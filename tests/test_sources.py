@@ -1,3 +1,4 @@
+import gzip
 import os
 from datetime import date, datetime
 
@@ -9,6 +10,7 @@ from skillatlas.sources.arrivals import read_upload_files
 from skillatlas.sources.tables import publish_table, register_table, small_table, write_parquet
 from skillatlas.sources.text_files import (
     MissingColumnsError,
+    RecordFiles,
     read_csv,
     read_csv_typed,
     read_lines,
@@ -118,6 +120,24 @@ def test_lines_are_numbered_across_splits(spark, setting, tmp_path):
     ]
 
 
+def test_a_header_costs_one_line_of_its_file(spark, tmp_path):
+    """The file is cut off far behind its header, on which any read to its end would fail."""
+    body = "\n".join(f"{n},{n * n}" for n in range(400_000))
+    text = f"\n  \n{','.join(RECORD_COLUMNS)},proficiency_score\n{body}"
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(text.encode())[:-1_000])
+    assert RecordFiles(spark, str(tmp_path)).is_scored
+
+
+def test_uploads_are_read_by_name_and_a_file_lacking_a_column_gives_nothing(spark, tmp_path):
+    first, second = claim("e1", 'Say "hi", twice'), claim("e2", "Go")
+    marked = ("\ufeffemployee_id", *RECORD_COLUMNS[1:])
+    write_records_csv(tmp_path / "a b.csv", [first, RECORD_COLUMNS], marked)
+    write_records_csv(tmp_path / "c.csv", [("x", *second[::-1])], ("note", *RECORD_COLUMNS[::-1]))
+    write_records_csv(tmp_path / "lacking.csv", [second[1:]], RECORD_COLUMNS[1:])
+    uploads = read_upload_files(spark, str(tmp_path))
+    assert_rows(uploads.select(*RECORD_COLUMNS), [first, second])
+
+
 def test_upload_files_carry_their_name_and_utc_time(spark, setting, tmp_path):
     for folder, skill, seconds in [("first", "Old", 86_400), ("again", "New", 2 * 86_400)]:
         path = write_records_csv(tmp_path / folder / "skills_20240331.csv", [claim("e1", skill)])
