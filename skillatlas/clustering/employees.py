@@ -1,27 +1,17 @@
-"""Clusters of people: by a few assessed scores, or by every skill there is."""
+"""Clusters of people by a few assessed scores."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skillatlas.clustering.kmeans import KMeansSettings, fit_from_centres, fit_kmeans
+from skillatlas.clustering.kmeans import fit_from_centres, fit_kmeans
 from skillatlas.clustering.points import Points
 from skillatlas.clustering.scaling import assemble_features
-from skillatlas.functions.literals import array_literal
 from skillatlas.operators.assessments import ASSESSED_SKILLS, score_column
-from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, materialize_as_table, measure
-from skillatlas.plans.ranking import joined_in_order, top_overall, top_per_group
 
 # Typical scores in Python, AWS, SQL and ML of an engineer and of an analyst.
 TYPICAL_CENTRES = ((5.0, 4.5, 2.5, 4.5), (1.5, 1.5, 4.5, 1.0))
 
-# In the sketch that segmentation starts from, the heaviest skills keep a coordinate of their own
-# and all others are hashed into a few shared ones.
-OWN_COORDINATES = 24
-SHARED_COORDINATES = 72
-
 
 def cluster_employees(
     wide: DataFrame,
@@ -37,104 +27,3 @@ def cluster_employees(
     points = Points.of(rows)
     model = fit_from_centres(points, centres) if centres else fit_kmeans(points, [k])[k]
     return model.transform(rows).drop("features", "distance")
-
-
-def skill_segments(
-    clean: DataFrame, k: int = 5, settings: KMeansSettings = KMeansSettings()
-) -> DataFrame:
-    """K-Means over people with one coordinate per skill, labelled by each segment's top skills.
-
-    The number of skills grows with the data, so neither a person nor a centre is ever one vector.
-    The starts compete on a short sketch of each person. The winner then iterates on all skills,
-    with the centres kept as a table of a row per skill.
-    """
-    scores = materialize(
-        clean.select("employee_id", "skill", F.col("proficiency_score").alias("score"))
-    )
-    sketches = materialize(_sketch(scores))
-    start = fit_kmeans(Points.of(sketches), [k], settings)[k]
-    labels = sketches.select("employee_id", start.cluster_id().alias("cluster_id"))
-    clusters = range(max(1, start.k))
-    sizes = {f"size_{c}": F.count_if(F.col("cluster_id") == c) for c in clusters}
-    members = measure(labels, as_table=True, **sizes)
-
-    for _ in range(settings.max_iterations):
-        counts = [members.totals[name] for name in sizes]
-        placed = materialize_as_table(
-            attach(scores, members.select("employee_id", "cluster_id"), "employee_id")
-        )
-        distances = _squared_distances(placed, counts)
-        nearest = F.array_position("squared", F.array_min("squared")).cast("int") - 1
-        proposal = measure(
-            distances.withColumns({"own": F.col("cluster_id"), "cluster_id": nearest}),
-            as_table=True,
-            moved=F.count_if(F.get("squared", F.col("own")) > F.array_min("squared") + 1e-9),
-            **sizes,
-        )
-        has_settled = proposal.totals["moved"] <= settings.max_moved_share * members.rows
-        would_empty_a_cluster = not all(proposal.totals[name] for name in sizes)
-        if has_settled or would_empty_a_cluster:
-            break
-        members = proposal
-
-    holders = placed.groupBy("cluster_id", "skill").count()
-    names = (
-        top_per_group(holders, "cluster_id", [F.desc("count"), "skill"], 3)
-        .groupBy("cluster_id")
-        .agg(joined_in_order("skill", "rank", " / ").alias("segment_label"))
-    )
-    people = proposal.frame.select(
-        "employee_id",
-        "n_skills",
-        F.col("own").alias("cluster_id"),
-        F.sqrt(F.greatest(F.get("squared", F.col("own")), F.lit(0.0))).alias("distance"),
-    )
-    return attach(people, names, "cluster_id")
-
-
-def _sketch(scores: DataFrame) -> DataFrame:
-    """Short ``features`` per person. Hashing with random signs keeps distances right on average."""
-    mass = scores.groupBy("skill").agg(F.sum(F.col("score") * F.col("score")).alias("mass"))
-    heaviest = top_overall(mass, [F.desc("mass"), "skill"], OWN_COORDINATES).select("skill", "rank")
-    shared = OWN_COORDINATES + 1 + F.pmod(F.xxhash64("skill"), F.lit(SHARED_COORDINATES))
-    sign = F.when(F.isnull("rank") & (F.xxhash64("skill") < 0), -1).otherwise(1)
-    coordinates = scores.join(F.broadcast(heaviest), "skill", "left").select(
-        "employee_id",
-        F.coalesce("rank", shared).alias("slot"),
-        (sign * F.col("score")).alias("value"),
-    )
-    slots = list(range(1, OWN_COORDINATES + SHARED_COORDINATES + 1))
-    # A person's few sums are brought together first, so that no wide row is ever shuffled.
-    sums = coordinates.groupBy("employee_id", "slot").agg(F.sum("value").alias("value"))
-    wide = sums.repartition("employee_id").groupBy("employee_id").pivot("slot", slots).sum("value")
-    values = ", ".join(f"coalesce(`{slot}`, 0D)" for slot in slots)
-    return wide.select("employee_id", F.expr(f"array({values})").alias("features"))
-
-
-def _squared_distances(placed: DataFrame, sizes: list[int]) -> DataFrame:
-    """Per person: ``n_skills`` and the ``squared`` distance to the mean of each cluster."""
-    clusters = range(len(sizes))
-    score = F.col("score")
-
-    def per_cluster(figure) -> Column:
-        return F.array(*[figure(cluster) for cluster in clusters])
-
-    def mean(cluster: int) -> Column:
-        return F.col("sums")[cluster] / max(1, sizes[cluster])
-
-    sums = per_cluster(lambda c: F.sum(F.when(F.col("cluster_id") == c, score).otherwise(0)))
-    centres = measure(
-        placed.groupBy("skill").agg(sums.alias("sums")),
-        norms=per_cluster(lambda c: F.coalesce(F.sum(mean(c) * mean(c)), F.lit(0.0))),
-    )
-    norms = array_literal(centres.totals["norms"], "double")
-
-    def squared_distance(cluster: int) -> Column:
-        product = F.sum(score * F.col("sums")[cluster]) / max(1, sizes[cluster])
-        return F.sum(score * score) - 2 * product + norms[cluster]
-
-    return (
-        attach(placed, centres, "skill")
-        .groupBy("employee_id", "cluster_id")
-        .agg(F.count("*").alias("n_skills"), per_cluster(squared_distance).alias("squared"))
-    )

@@ -17,9 +17,6 @@ from skillatlas.clustering.seeding import Candidates
 from skillatlas.functions.literals import array_literal
 from skillatlas.functions.vectors import nearest_centres, squared_norms, sums_by_label
 
-# A point closer than this to a centre cannot found a cluster of its own.
-_LEAST_SEPARATION = 1e-5
-
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -80,7 +77,7 @@ class _Step:
         centres = [tuple(centre) for centre in self.centres.tolist()]
         if renumber:
             filled = [centre for centre, size in zip(centres, self.sizes) if size]
-            centres = sorted(filled, key=lambda centre: np.round(centre, 6).tolist())
+            centres = sorted(filled, key=lambda centre: (np.round(centre, 6).tolist(), centre))
         return KMeansModel(tuple(centres), self.inertia)
 
 
@@ -89,28 +86,28 @@ def fit_kmeans(
 ) -> dict[int, KMeansModel]:
     """The best model for each k, with one cluster per distinct point if there are fewer than k.
 
-    All starts are rated on all points in one pass, and the best for each k iterates to the end.
-    Clusters are numbered in the order of their centres.
+    Every start iterates on all points until it settles, and the lowest inertia then wins. Clusters
+    are numbered in the order of their centres.
     """
     ks = list(ks)
     if not ks or points.distinct == 0:
         return {k: KMeansModel((), 0.0) for k in ks}
     candidates = Candidates.draw(points, settings.seed)
-    starts = [
-        candidates.start(
-            k, np.random.default_rng([settings.seed, k, start]), settings.max_iterations
-        )
-        for k in ks
-        for start in range(settings.starts)
-    ]
-    rated = _take_steps(points, starts)
-    best = [
+    # Starts that were seeded alike would take the same steps, so they share one run.
+    runs: dict[tuple, np.ndarray] = {}
+    for k in ks:
+        for start in range(settings.starts):
+            random = np.random.default_rng([settings.seed, k, start])
+            centres = candidates.start(k, random, settings.max_iterations)
+            runs.setdefault((k, frozenset(map(bytes, centres))), centres)
+    settled = _iterate(points, _take_steps(points, list(runs.values())), settings, refill=True)
+
+    def best(k: int) -> _Step:
+        ends = [step for (wanted, _), step in zip(runs, settled) if wanted == k]
         # Single precision hides summation noise, so equally good starts rank the same every time.
-        min(rated[first : first + settings.starts], key=lambda step: np.float32(step.inertia))
-        for first in range(0, len(rated), settings.starts)
-    ]
-    settled = _iterate(points, best, settings, refill=True)
-    return {k: step.model(renumber=True) for k, step in zip(ks, settled)}
+        return min(ends, key=lambda step: (-np.count_nonzero(step.sizes), np.float32(step.inertia)))
+
+    return {k: best(k).model(renumber=True) for k in ks}
 
 
 def fit_from_centres(
@@ -150,7 +147,7 @@ def _iterate(
 def _next_centres(points: Points, step: _Step, refill: bool) -> np.ndarray | None:
     """The clusters' means, with an empty cluster moved to the farthest point; None at the end."""
     if refill and not step.sizes.all():
-        spare = nearest(step.means[step.sizes > 0])["distance"] - _LEAST_SEPARATION
+        spare = nearest(step.means[step.sizes > 0])["distance"]
         farthest, _ = points.top(spare, 1)
         if len(farthest):
             centres = step.means.copy()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.clustering.kmeans import KMeansModel, KMeansSettings, fit_kmeans
+from skillatlas.clustering.mean_silhouette import mean_silhouettes
 from skillatlas.clustering.points import Points
-from skillatlas.clustering.silhouette import mean_silhouettes
 from skillatlas.sources.tables import small_table
 
 log = logging.getLogger(__name__)

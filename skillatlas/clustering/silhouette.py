@@ -7,15 +7,13 @@ of probes, each still measured against every point, the work is linear.
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillatlas.clustering.kmeans import KMeansModel
-from skillatlas.clustering.points import Points, lottery_number
+from skillatlas.clustering.points import lottery_number
 from skillatlas.functions.vectors import as_matrix, distances, row_slices
 from skillatlas.plans.joins import attach, task_count
 from skillatlas.plans.lineage import Measured, materialize, measure
@@ -33,8 +31,7 @@ _FEW_PROBES = 128
 _SEED = 42
 _NOISE = 1e-9
 _TILE_SUMS = (
-    "point bigint, counts_for double, grouping_no int, is_own boolean, "
-    "cluster bigint, total double, members double"
+    "point bigint, counts_for double, is_own boolean, cluster bigint, total double, members double"
 )
 
 
@@ -59,18 +56,18 @@ def exact_silhouettes(rows: DataFrame, key: str = "skill") -> DataFrame:
 def estimated_cluster_silhouettes(
     rows: DataFrame, probes: int = PROBES, probes_per_cluster: int = PROBES_PER_CLUSTER
 ) -> DataFrame:
-    """Per cluster: ``num_skills``, its estimated mean silhouette and that of the whole grouping."""
+    """Per cluster: ``num_skills``, its estimated mean silhouette and that of the whole grouping.
+
+    About ``probes`` skills overall, and at least ``probes_per_cluster`` of each cluster, are each
+    measured against every point. The error falls with the root of these numbers.
+    """
     points = _numbered(_distinct_labelled(rows))
     sizes = measure(
-        points.frame.groupBy("cluster_id").agg(
-            F.sum("weight").alias("num_skills"), F.count("*").alias("distinct")
-        ),
+        points.frame.groupBy("cluster_id").agg(F.sum("weight").alias("num_skills")),
         total=F.sum("num_skills"),
     )
     overall_rate = probes / (sizes.totals["total"] or 1)
-    rate = F.when(F.col("distinct") <= probes_per_cluster, 1.0).otherwise(
-        F.greatest(probes_per_cluster / F.col("num_skills"), F.lit(overall_rate))
-    )
+    rate = F.greatest(probes_per_cluster / F.col("num_skills"), F.lit(overall_rate))
     drawn = measure(_draw(attach(points.frame, sizes, "cluster_id"), rate))
     means = materialize(
         _silhouettes(drawn.frame, drawn.rows, points)
@@ -84,33 +81,13 @@ def estimated_cluster_silhouettes(
     )
 
 
-def mean_silhouettes(
-    points: Points, models: Sequence[KMeansModel], probes: int = PROBES
-) -> list[float | None]:
-    """The mean silhouette of each model's grouping, exact for up to ``probes`` distinct points.
-
-    All groupings share one set of distances.
-    """
-    if not models:
-        return []
-    labels = F.array(*[model.cluster_id().cast("bigint") for model in models])
-    labelled = _numbered(points.frame.withColumn("labels", labels))
-    rate = 1.0 if points.distinct <= probes else probes / points.total
-    scores = _silhouettes(
-        _draw(labelled.frame, F.lit(rate)), min(probes, points.distinct), labelled
-    )
-    means = dict(scores.groupBy("grouping_no").agg(_weighted_mean()).collect())
-    return [means.get(number) for number in range(len(models))]
-
-
 def _distinct_labelled(rows: DataFrame) -> DataFrame:
-    weighted = rows.groupBy("features", "cluster_id").agg(F.count("*").alias("weight"))
-    return weighted.withColumn("labels", F.array(F.col("cluster_id").cast("bigint")))
+    return rows.groupBy("features", "cluster_id").agg(F.count("*").alias("weight"))
 
 
 def _numbered(points: DataFrame) -> Measured:
     numbered = points.withColumn("point", F.monotonically_increasing_id())
-    return measure(numbered, kinds=F.approx_count_distinct(F.xxhash64("labels")))
+    return measure(numbered, kinds=F.approx_count_distinct("cluster_id"))
 
 
 def _draw(points: DataFrame, rate: Column) -> DataFrame:
@@ -132,7 +109,7 @@ def _weighted_mean(score: str = "silhouette", weight: str = "counts_for") -> Col
 
 
 def _silhouettes(probes: DataFrame, probe_count: int, points: Measured) -> DataFrame:
-    """Each probe's ``cluster_id`` and ``silhouette`` in each grouping of the ``labels`` arrays."""
+    """Each probe's ``cluster_id`` and ``silhouette``."""
     point_blocks = max(1, math.ceil(points.rows / POINTS_PER_TILE))
     cores = probes.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(cores // point_blocks, probe_count // _FEW_PROBES)
@@ -148,7 +125,7 @@ def _silhouettes(probes: DataFrame, probe_count: int, points: Measured) -> DataF
         return frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))).select(
             "point",
             "features",
-            "labels",
+            F.col("cluster_id").cast("bigint"),
             F.col(mass).cast("double").alias("mass"),
             F.lit(is_probe).alias("is_probe"),
             (row.cast("bigint") * point_blocks + column).alias("tile"),
@@ -164,7 +141,7 @@ def _silhouettes(probes: DataFrame, probe_count: int, points: Measured) -> DataF
         .groupBy("task", "tile")
         .applyInArrow(_tile_kernel(), _TILE_SUMS)
     )
-    probe = ["point", "counts_for", "grouping_no"]
+    probe = ["point", "counts_for"]
     if point_blocks > 1:
         sums = sums.groupBy(*probe, "is_own", "cluster").agg(
             F.sum("total").alias("total"), F.sum("members").alias("members")
@@ -185,39 +162,28 @@ def _tile_kernel():
 
     def sum_distances(tile: pa.Table) -> pa.Table:
         is_probe = tile["is_probe"].to_numpy()
-        features, labels = as_matrix(tile["features"]), as_matrix(tile["labels"])
+        features, labels = as_matrix(tile["features"]), tile["cluster_id"].to_numpy()
         mass = tile["mass"].to_numpy()
-        probes = np.flatnonzero(is_probe)
-
-        # Points that agree in every grouping form a run, and are summed once for all groupings.
-        others = np.flatnonzero(~is_probe)
-        others = others[np.lexsort(labels[others].T)]
-        kinds = labels[others]
-        runs = np.flatnonzero(np.r_[True, (kinds[1:] != kinds[:-1]).any(axis=1)][: len(others)])
-        to_runs = np.zeros((len(probes), len(runs)))
+        probes, others = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        others = others[np.argsort(labels[others])]
+        clusters, firsts = np.unique(labels[others], return_index=True)
+        totals = np.zeros((len(probes), len(clusters)))
         targets, weights = features[others], mass[others]
         for rows in row_slices(len(probes) if len(others) else 0, len(others)):
             weighted = distances(features[probes[rows]], targets)
             weighted *= weights
-            to_runs[rows] = np.add.reduceat(weighted, runs, axis=1)
-        run_weights = np.add.reduceat(weights, runs)
-
-        parts = []
-        for number, run_labels in enumerate(kinds[runs].T):
-            order = np.argsort(run_labels)
-            clusters, firsts = np.unique(run_labels[order], return_index=True)
-            probe = np.repeat(probes, len(clusters))
-            cluster = np.tile(clusters, len(probes))
-            part = {
+            totals[rows] = np.add.reduceat(weighted, firsts, axis=1)
+
+        probe, cluster = np.repeat(probes, len(clusters)), np.tile(clusters, len(probes))
+        return pa.table(
+            {
                 "point": tile["point"].to_numpy()[probe],
                 "counts_for": mass[probe],
-                "grouping_no": np.full(len(probe), number, dtype=np.int32),
-                "is_own": labels[probe, number] == cluster,
+                "is_own": labels[probe] == cluster,
                 "cluster": cluster,
-                "total": np.add.reduceat(to_runs[:, order], firsts, axis=1).ravel(),
-                "members": np.tile(np.add.reduceat(run_weights[order], firsts), len(probes)),
+                "total": totals.ravel(),
+                "members": np.tile(np.add.reduceat(weights, firsts), len(probes)),
             }
-            parts.append(pa.table(part))
-        return pa.concat_tables(parts)
+        )
 
     return sum_distances

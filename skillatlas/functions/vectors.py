@@ -24,6 +24,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``as_matrix``."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def row_slices(rows: int, partners: int):
     step = max(1, PAIRS_AT_ONCE // max(1, partners))
     return (slice(start, start + step) for start in range(0, rows, step))
@@ -52,13 +58,22 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the lowest-numbered on ties, and its squared distance."""
+    """Each point's nearest centre, the lowest-numbered on ties, and its squared distance.
+
+    Centres that the matrix product cannot tell apart are compared by direct differences.
+    """
     labels = np.empty(len(points), dtype=np.int32)
     for rows in row_slices(len(points), len(centres)):
-        squared = squared_distances(centres, points[rows])
+        some = points[rows]
+        squared = squared_distances(centres, some)
         least = squared.min(axis=0)
-        slack = TIE_TOLERANCE * (1 + np.abs(least) + squared_norms(points[rows]))
-        labels[rows] = (squared <= least + slack).argmax(axis=0)
+        is_close = squared <= least + TIE_TOLERANCE * (np.abs(least) + squared_norms(some))
+        if np.count_nonzero(is_close) > len(some):
+            centre, point = np.nonzero(is_close)
+            squared[centre, point] = squared_norms(some[point] - centres[centre])
+            squared[~is_close] = np.inf
+            is_close = squared <= squared.min(axis=0) * (1 + TIE_TOLERANCE)
+        labels[rows] = is_close.argmax(axis=0)
     return labels, squared_norms(points - centres[labels])
 
 

@@ -8,6 +8,7 @@ from skillatlas.clustering.kmeans import fit_kmeans
 from skillatlas.clustering.model import DEFAULT_K, SkillModel
 from skillatlas.clustering.points import Points
 from skillatlas.clustering.scaling import Z_COLUMNS
+from skillatlas.clustering.segments import skill_segments
 from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_date
 from skillatlas.jobs.etl import publish_processed
 from skillatlas.jobs.training import run_scoring
@@ -188,4 +189,4 @@ def employee_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_skill_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of all employees, by their scores in every skill."""
-    return employees.skill_segments(inputs.clean(spark, data_dir))
+    return skill_segments(inputs.clean(spark, data_dir))

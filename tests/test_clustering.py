@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillatlas.clustering import employees, silhouette
+from skillatlas.clustering import employees, kmeans, mean_silhouette, silhouette
 from skillatlas.clustering.density import dbscan
 from skillatlas.clustering.kmeans import KMeansSettings, fit_from_centres, fit_kmeans
 from skillatlas.clustering.model import SkillModel
@@ -12,7 +12,14 @@ from skillatlas.clustering.names import NameVectorizer, combined_features
 from skillatlas.clustering.points import Points
 from skillatlas.clustering.scaling import Scaler, standardize
 from skillatlas.clustering.seeding import Candidates
-from skillatlas.clustering.selection import choose_by_elbow, choose_by_silhouette, inertia_curve
+from skillatlas.clustering.segments import skill_segments
+from skillatlas.clustering.selection import (
+    TRAINING_KS,
+    choose_by_elbow,
+    choose_by_silhouette,
+    inertia_curve,
+    silhouette_sweep,
+)
 from skillatlas.schemas import PROFILE
 from skillatlas.sources.tables import small_table
 from tests import laws
@@ -92,6 +99,34 @@ def test_kmeans_gives_each_of_too_few_points_a_cluster(spark):
     assert (model.centres, model.inertia) == (((1.0, 1.0), (5.0, 5.0)), 0.0)
 
 
+def test_one_huge_value_does_not_hide_the_other_points(spark):
+    years = [1, 2, 5, 9, 14, 20, 30, 2_000_000_000]
+    scaled = standardize(small_table(spark, [(f"s{y}", 1, 2.0, float(y)) for y in years], PROFILE))
+    sweep = silhouette_sweep(Points.of(scaled), TRAINING_KS)
+    assert list(sweep) == [3, 4, 5, 6, 7]
+    for k, grouping in sweep.items():
+        points, labels = zip(*rows_of(grouping.label(scaled).select("features", "cluster_id")))
+        assert set(labels) == set(range(k))
+        truth = laws.silhouettes(np.array(points), np.array(labels)).mean()
+        assert grouping.silhouette == pytest.approx(truth, abs=1e-6)
+
+
+def test_the_start_that_ends_best_wins_and_all_share_their_passes(spark, monkeypatch):
+    """The first start is already settled. The second looks far worse, but ends better."""
+    starts = iter([[[0.0], [1.0], [15.5]], [[-50.0], [60.0], [-40.0]]])
+    monkeypatch.setattr(Candidates, "start", lambda *_: np.array(next(starts)))
+    runs_per_pass, take_steps = [], kmeans._take_steps
+
+    def counted(points, runs, *earlier):
+        runs_per_pass.append(len(runs))
+        return take_steps(points, runs, *earlier)
+
+    monkeypatch.setattr(kmeans, "_take_steps", counted)
+    points = Points.of(frame_of(spark, [(0,), (1,), (10,), (11,), (20,), (21,)]))
+    model = fit_kmeans(points, [3], KMeansSettings(starts=2))[3]
+    assert (model.centres, runs_per_pass[0]) == (((0.5,), (10.5,), (20.5,)), 2)
+
+
 def test_an_empty_cluster_is_refilled(spark, monkeypatch):
     monkeypatch.setattr(Candidates, "start", lambda *_: np.array([[0.0], [500.0], [900.0]]))
     model = fit_kmeans(
@@ -173,11 +208,17 @@ def test_sampled_silhouettes_are_close_and_repeatable(spark):
         assert estimate == pytest.approx(truth[labels == cluster].mean(), abs=0.03)
         assert overall == pytest.approx(truth.mean(), abs=0.01)
 
-    weighted = Points.of(frame)
-    model = fit_kmeans(weighted, [3])[3]
-    fitted = np.array(column_of(model.transform(frame.drop("cluster_id")), "cluster_id"))
-    estimate = silhouette.mean_silhouettes(weighted, [model], probes=3_000)
-    assert estimate == pytest.approx([laws.silhouettes(points, fitted).mean()], abs=0.01)
+
+def test_every_point_counts_in_the_mean_silhouette_of_many(spark, monkeypatch):
+    """Too few landmarks at first, so the cells must be refined until the bound holds."""
+    monkeypatch.setattr(mean_silhouette, "FIRST_LANDMARKS", 64)
+    points = np.vstack([blobs([(0, 0), (3, 0)], 8_300, 1), np.full((400, 2), 1.2), [(90, 0)]])
+    frame = frame_of(spark, points)
+    model = kmeans.KMeansModel(((0.0, 0.0), (3.0, 0.0), (90.0, 0.0)), 0.0)
+    truth = laws.silhouettes(points, np.array(column_of(model.transform(frame), "cluster_id")))
+    lone = kmeans.KMeansModel(((0.0, 0.0),), 0.0)
+    found = mean_silhouette.mean_silhouettes(Points.of(frame), [lone, model])
+    assert found == [None, pytest.approx(truth.mean(), abs=0.01)]
 
 
 def _facing_cells() -> np.ndarray:
@@ -224,7 +265,7 @@ def test_segments_use_every_skill(spark):
     }
     people |= {"twin": people["e0"], "hoarder": {f"RARE{s}": 4 for s in range(400)}}
     skills = sorted({skill for held in people.values() for skill in held})
-    found = sorted(rows_of(employees.skill_segments(clean_table(spark, people))))
+    found = sorted(rows_of(skill_segments(clean_table(spark, people))))
     points = np.array([[people[row[0]].get(skill, 0) for skill in skills] for row in found], float)
     labels = np.array([row[2] for row in found])
 
@@ -239,6 +280,27 @@ def test_segments_use_every_skill(spark):
         assert n_skills == len(people[employee])
 
 
+@pytest.mark.parametrize("k, segments", [(5, 5), (7, 5)])
+def test_one_rare_skill_is_enough_to_tell_segments_apart(spark, no_broadcast, k, segments):
+    common = {f"COMMON {n}": 3 for n in range(24)}
+    people = {f"e{n}": common | {f"NICHE {(0, 211, 1, 2, 3)[n % 5]}": 4} for n in range(50)}
+    found = skill_segments(clean_table(spark, people), k).groupBy("cluster_id", "distance").count()
+    assert_rows(found, [(cluster, 0.0, 10) for cluster in range(segments)])
+
+
+def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
+    old, new = (
+        SkillModel(Scaler((mean,), (1.0,)), kmeans.KMeansModel(((mean,),), 0.0))
+        for mean in (1.0, 2.0)
+    )
+    old.save(spark, str(tmp_path))
+    new.save(spark, str(tmp_path))
+    max(tmp_path.glob("v*/_SUCCESS")).unlink()
+    assert SkillModel.load(spark, str(tmp_path)) == old
+    new.save(spark, str(tmp_path))
+    assert SkillModel.load(spark, str(tmp_path)) == new
+
+
 def test_a_reloaded_model_is_the_saved_one(spark, tmp_path):
     profile = small_table(spark, [(f"Café {n}", n * n, n / 7, None) for n in range(12)], PROFILE)
     fitted = SkillModel.fit(profile, 3)
