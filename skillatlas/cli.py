@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from skillatlas import schemas
 from skillatlas.jobs.analyst_sql import publish_analyst_tables, run_sql
 from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_date
-from skillatlas.jobs.dashboard import export_gaps, publish_dashboard, read_gap_export
+from skillatlas.jobs.dashboard import (
+    current_publication,
+    export_gaps,
+    publish_dashboard,
+    read_gap_export,
+)
 from skillatlas.jobs.deliveries import merge_delivery
 from skillatlas.jobs.etl import run_etl
 from skillatlas.jobs.history_tables import (
@@ -32,7 +37,12 @@ from skillatlas.plans.lineage import measure
 from skillatlas.queries import inputs
 from skillatlas.queries.catalogue import REPORTS
 from skillatlas.session import build_session
-from skillatlas.sources.arrivals import read_upload_files, stream_parquet, stream_upload_files
+from skillatlas.sources.arrivals import (
+    read_upload_files,
+    stream_parquet,
+    stream_upload_files,
+    stream_upload_lines,
+)
 from skillatlas.sources.tables import register_table, write_parquet
 from skillatlas.sources.text_files import read_lines, write_json
 from skillatlas.streaming.activity import ActivityTable
@@ -40,6 +50,7 @@ from skillatlas.streaming.audit import UploadLog
 from skillatlas.streaming.edits import EditedProfile, GapMonitor
 from skillatlas.streaming.follower import Follower
 from skillatlas.streaming.history import HistoryTable
+from skillatlas.streaming.intake import LandingTable
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +151,8 @@ def dashboard(spark, args) -> dict:
         names = theme_names(fitted, labels, names).withColumnRenamed("theme_name", "name")
         labels = fitted.select("skill", "cluster_id")
     clean, needs = _processed(spark, args.processed), inputs.requirements(spark, args.data_dir)
-    return publish_dashboard(clean, labels, names, needs, args.output).first().asDict()
+    tiles = publish_dashboard(clean, labels, names, needs, args.output).first().asDict()
+    return tiles | {"folder": current_publication(spark, args.output)}
 
 
 def check_files(spark, args) -> dict:
@@ -162,6 +174,12 @@ def upload_report(spark, args) -> dict:
     return {"num_skills": table.count()}
 
 
+def intake(spark, args) -> dict:
+    """Clean newly arrived files into the landing table, and quarantine those that lack a column."""
+    lines = stream_upload_lines(spark, args.uploads)
+    return _follow(LandingTable(spark, args.store), lines, args.every)
+
+
 def refresh(spark, args) -> dict:
     """Add newly arrived uploads to the history table."""
     uploads = stream_upload_files(spark, args.uploads)
@@ -227,6 +245,7 @@ _COMMANDS = {
     check_files: ("files", "output"),
     merge_files: ("files", "processed", "delivery"),
     upload_report: ("uploads", "output", "--redo-from"),
+    intake: ("uploads", "store", "--every"),
     refresh: ("uploads", "store", "--every"),
     cluster_history: ("history", "results"),
     intervals: ("history", "output"),

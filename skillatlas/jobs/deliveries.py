@@ -35,7 +35,7 @@ def merge_delivery(
         set_aside = records.where(F.isnotnull("reason"))
         quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
         replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
-        incoming = clean_records(records.where(F.isnull("reason")))
+        incoming = materialize_as_table(clean_records(records.where(F.isnull("reason"))))
         stored = spark.read.schema(CLEAN).parquet(table_path)
         replacing(upsert(stored, incoming)).parquet(merged_path)
 

@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from skillatlas.functions.csv_cells import CELL_TYPES, header_layout, split_cells, type_width
 from skillatlas.functions.fields import empty_as_null
+from skillatlas.operators.cleaning import clean_records
 from skillatlas.plans.joins import attach
+from skillatlas.plans.lineage import measure
+from skillatlas.plans.sieve import with_suspects
 from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS, RECORD_COLUMNS
 
 
-def _parsed_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``cells``, its role, and what its file's ``header`` has and lacks."""
+def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("line")
     )
-    headers = first_lines.select("file_name", "header_line_no", header_layout(F.col("line")))
-    return attach(lines, headers, "file_name").withColumns(
+    return first_lines.select("file_name", "header_line_no", header_layout(F.col("line")))
+
+
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``cells``, its role, and what its file's ``header`` has and lacks."""
+    return attach(lines, measure(_headers(lines)), "file_name").withColumns(
         {
             "is_header": F.col("line_no") == F.col("header_line_no"),
             "is_record": (F.col("line_no") > F.col("header_line_no")) & (F.trim("line_text") != ""),
@@ -109,13 +115,30 @@ def triage(lines: DataFrame) -> DataFrame:
     return fields.withColumn("reason", reason).drop("missing", "cells")
 
 
+def land(lines: DataFrame) -> DataFrame:
+    """Each file's clean rows as 'accepted', or one 'quarantined' row with what it lacks."""
+    accepted = clean_records(triage(lines).where(F.isnull("reason")), by=["file_name"]).select(
+        "file_name",
+        F.lit("accepted").alias("status"),
+        F.array().cast("array<string>").alias("missing_columns"),
+        *CLEAN_COLUMNS,
+    )
+    quarantined = _headers(lines).where(F.size("missing") > 0).select(
+        "file_name", F.lit("quarantined").alias("status"), F.col("missing").alias("missing_columns")
+    )
+    return accepted.unionByName(quarantined, allowMissingColumns=True)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two tables of clean rows; an incoming row replaces the stored one completely.
 
-    ``outcome`` tells whether a row was 'inserted', 'replaced' or 'kept'.
+    ``outcome`` tells whether a row was 'inserted', 'replaced' or 'kept'. Both tables are read
+    twice, but stored rows that no incoming one can replace are never shuffled.
     """
     details = [column for column in CLEAN_COLUMNS if column not in CLAIM_KEY]
-    old = stored.select(*CLAIM_KEY, F.struct(*details).alias("old"))
+    marked = with_suspects(stored, incoming, CLAIM_KEY)
+    untouched = marked.where(~F.col("is_suspect")).select(*CLEAN_COLUMNS, F.lit("kept"))
+    old = marked.where("is_suspect").select(*CLAIM_KEY, F.struct(*details).alias("old"))
     new = incoming.select(*CLAIM_KEY, F.struct(*details).alias("new"))
     outcome = (
         F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
@@ -125,4 +148,5 @@ def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(*CLAIM_KEY, F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
         .select(*CLAIM_KEY, "row.*", "outcome")
         .select(*CLEAN_COLUMNS, "outcome")
+        .union(untouched)
     )

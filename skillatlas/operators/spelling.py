@@ -30,7 +30,7 @@ def spelling_variants(profile: DataFrame, min_length: int = 5) -> DataFrame:
     # A pattern fits at most one name per character of the alphabet, so this join cannot skew.
     best = (
         _patterns(names.where(F.length("skill") >= min_length), as_typo=True)
-        .join(corrections.hint("shuffle_hash"), ["high", "low"])
+        .join(corrections, ["high", "low"])
         .where(F.col("best") < F.col("rank"))
         .groupBy("rank")
         .agg(F.min("best").alias("best"))

@@ -72,9 +72,7 @@ def _count_pairs(
     left: DataFrame, right: DataFrame, large: Measured, min_shared: int, keep: Column
 ) -> DataFrame:
     shared, is_ordinary = F.count("*").alias("shared"), F.isnull("bulk")
-    met = _side(left.where(is_ordinary), "a").join(
-        _side(right.where(is_ordinary), "b").hint("shuffle_hash"), "holder"
-    )
+    met = _side(left.where(is_ordinary), "a").join(_side(right.where(is_ordinary), "b"), "holder")
     if large.rows == 0:
         return met.where(keep).groupBy(*_PAIR).agg(shared).where(F.col("shared") >= min_shared)
 

@@ -11,6 +11,7 @@ from skillatlas.streaming.activity import ActivityTable
 from skillatlas.streaming.audit import UploadLog
 from skillatlas.streaming.edits import EditedProfile, EditedTable, GapMonitor
 from skillatlas.streaming.history import HistoryTable
+from skillatlas.streaming.intake import LandingTable
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +37,13 @@ def stream_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
+def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table: each delivered file's clean rows, or why it was quarantined."""
+    table = LandingTable(spark, new_folder(spark, "landing"))
+    table.follow(_stream(spark, data_dir, "skill_csv_lines"))
+    return table.read()
+
+
 def stream_skill_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after all edits."""
     table = EditedTable(spark, new_folder(spark, "edited-table"))

@@ -53,3 +53,4 @@ PROFILE_TABLE = "skill_profiles"
 GAP_TABLE = "skill_gaps"
 ACTIVITY_TABLE = "update_activity"
 UPLOAD_LOG_TABLE = "upload_log"
+LANDING_TABLE = "upload_landing"

@@ -1,6 +1,6 @@
 """Edits per day and department, kept current as they stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import empty_as_null, stripped
@@ -51,12 +51,12 @@ def daily_activity(events: DataFrame) -> DataFrame:
 class ActivityTable(Follower):
     """The daily table. A batch stores its events and recounts only the days that they fall on.
 
-    Events are stored sorted by day, so a recount skips the row groups of all other days.
+    Events are stored in a folder for each day and batch, so a recount opens no other day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._events = self._versions("events", _EVENT)
+        self._events_path = f"{path}/events"
         self._daily = self._versions("daily", _DAILY)
 
     def read(self) -> DataFrame:
@@ -66,14 +66,27 @@ class ActivityTable(Follower):
         return {ACTIVITY_TABLE: self.read()}
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._events.write_once(
-            version, lambda: as_events(batch).sortWithinPartitions("activity_date")
+        self._daily.write_once(
+            version, lambda: self._recounted(self._store(batch, version), version)
         )
-        self._daily.write_once(version, lambda: self._recounted(version))
-
-    def _recounted(self, version: int) -> DataFrame:
-        days = self._events.read([version]).agg(F.collect_set("activity_date")).first()[0]
-        is_touched = F.col("activity_date").isin(days)
-        events = self._events.read(self._events.numbers(before=version + 1))
-        settled = self._daily.latest(before=version).where(~is_touched)
-        return settled.unionByName(daily_activity(events.where(is_touched)))
+
+    def _store(self, batch: DataFrame, version: int) -> list[str]:
+        """Store the batch's events, in place of those of a stopped attempt; give their days."""
+        seen = Observation()
+        events = as_events(batch).withColumns({"day": _day(), "batch": F.lit(version)})
+        observed = events.hint("rebalance", "day").observe(seen, F.collect_set("day").alias("days"))
+        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._events_path, partitionBy=["day", "batch"])
+        return seen.get.get("days") or []
+
+    def _recounted(self, days: list[str], version: int) -> DataFrame:
+        before = self._daily.latest(before=version)
+        if not days:
+            return before
+        reader = self.spark.read.schema(_EVENT).option("recursiveFileLookup", True)
+        events = reader.parquet(*[f"{self._events_path}/day={day}" for day in days])
+        return before.where(~_day().isin(days)).unionByName(daily_activity(events))
+
+
+def _day() -> Column:
+    return F.coalesce(F.date_format("activity_date", "yyyyMMdd"), F.lit("unknown"))

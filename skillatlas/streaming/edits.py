@@ -11,9 +11,11 @@ from skillatlas import schemas
 from skillatlas.operators.cleaning import drop_null_keys, scored_records
 from skillatlas.operators.gaps import PRIORITIES, rate_gaps, required_totals
 from skillatlas.operators.profiles import METRICS
-from skillatlas.plans.joins import attach
+from skillatlas.plans.joins import task_count
 from skillatlas.plans.lineage import measure
+from skillatlas.plans.sieve import with_suspects
 from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS
+from skillatlas.sources.buckets import BucketedVersions
 from skillatlas.streaming.follower import Follower
 
 _KEY = list(CLAIM_KEY)
@@ -36,6 +38,13 @@ def _deciding(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_KEY).agg(latest).select(*_KEY, "entry.*")
 
 
+def _overlaid(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The base with the changes applied. Only rows that may have changed are shuffled."""
+    marked = with_suspects(base, changes, _KEY)
+    contested = marked.where("is_suspect").drop("is_suspect").unionByName(changes)
+    return marked.where(~F.col("is_suspect")).drop("is_suspect").unionByName(_deciding(contested))
+
+
 def edits_as_entries(updates: DataFrame) -> DataFrame:
     """The usable updates, normalized and scored like any record."""
     usable = drop_null_keys(updates).where(F.col("action_type").isin("upsert", "delete"))
@@ -50,63 +59,69 @@ def edits_as_entries(updates: DataFrame) -> DataFrame:
 class EditedTable(Follower):
     """The processed table under a stream of upserts and deletes.
 
-    A batch writes only the rows it changes, each with the values it replaces; the table is
-    neither shuffled nor rewritten for it. Every ``fold_every`` batches the changes are folded into
-    a new base. Deletes stay on record, so that an older upsert cannot bring a row back.
+    The rows are stored in hash buckets of their key. A batch opens only the buckets of its own
+    keys, sets the other rows aside without shuffling them, and writes only the rows it changes,
+    each with the values it replaces. Every ``fold_every`` batches the changes are folded into the
+    buckets that they touch. Deletes stay on record, so an older upsert cannot bring a row back.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_every: int = 32):
         super().__init__(spark, path)
         self.fold_every = fold_every
-        self._bases = self._versions("base", _ENTRY)
+        self._bases = BucketedVersions(spark, f"{path}/base", _ENTRY, CLAIM_KEY)
         self._changes = self._versions("changes", _CHANGE)
 
-    def start_from(self, clean: DataFrame):
-        """Store the starting rows, unless the table already has them, and return the table."""
+    def start_from(self, clean: DataFrame, buckets: int | None = None):
+        """Store the starting rows, unless the table already has them, and return the table.
+
+        There are as many ``buckets`` as shuffle partitions, unless given.
+        """
         unedited = {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "last_update_id": F.lit(None).cast("bigint"),
             "is_deleted": F.lit(False),
         }
-        self._bases.write_once(0, lambda: clean.select(*CLEAN_COLUMNS).withColumns(unedited))
+        rows = clean.select(*CLEAN_COLUMNS).withColumns(unedited)
+        self._bases.create(rows, buckets or task_count(clean))
         return self
 
     def read(self) -> DataFrame:
         """The clean rows as they stand, with the ``last_update_id`` that decided each."""
-        return self._entries().where(~F.col("is_deleted")).select(*CLEAN_COLUMNS, "last_update_id")
+        entries = _overlaid(self._bases.read(), self._unfolded())
+        return entries.where(~F.col("is_deleted")).select(*CLEAN_COLUMNS, "last_update_id")
 
     def views(self) -> dict[str, DataFrame]:
         return {schemas.PROCESSED_TABLE: self.read().drop("last_update_id")}
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        if not self._bases.has(0):
+        if not self._bases.numbers():
             raise RuntimeError(f"{self.path} has no starting rows yet; call start_from first.")
         self._changes.write_once(version, lambda: self._accepted(batch, version))
-        if version % self.fold_every == 0:
-            self._bases.write_once(version, lambda: self._entries(before=version + 1))
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        """The latest base, and the changes made since."""
-        base = self._bases.numbers(before)[-1:]
-        later = [number for number in self._changes.numbers(before) if [number] > base]
-        return self._bases.read(base), self._changes.read(later).select(*_ENTRY_COLUMNS)
+        if version % self.fold_every == 0 and version not in self._bases.numbers():
+            changes = self._unfolded(version + 1)
+            touched = changes.agg(F.collect_set(self._bases.bucket())).first()[0]
+            self._bases.write(version, _overlaid(self._bases.read(version, set(touched)), changes))
 
-    def _entries(self, before: int | None = None) -> DataFrame:
-        base, changes = self._layers(before)
-        untouched = base.join(changes.select(*_KEY), _KEY, "anti")
-        return untouched.unionByName(_deciding(changes)).select(*_ENTRY_COLUMNS)
+    def _unfolded(self, before: int | None = None) -> DataFrame:
+        """The changes made since the last fold."""
+        folded = max(self._bases.numbers(before), default=0)
+        later = [number for number in self._changes.numbers(before) if number > folded]
+        return self._changes.read(later).select(*_ENTRY_COLUMNS)
 
     def _accepted(self, batch: DataFrame, version: int) -> DataFrame:
         """The batch's edits that outrank what is stored, with the score and years they replace."""
-        incoming = measure(_deciding(edits_as_entries(batch)))
+        touched = F.collect_set(self._bases.bucket())
+        incoming = measure(_deciding(edits_as_entries(batch)), buckets=touched)
         alive = ~F.col("is_deleted")
-        stored = DataFrame.unionByName(*self._layers(version)).select(
+        base = self._bases.read(version, set(incoming.totals["buckets"]))
+        stored = base.unionByName(self._unfolded(version)).select(
             *_KEY,
             *_RANK,
             F.when(alive, F.col("proficiency_score")).alias("old_score"),
             F.when(alive, F.col("years_experience")).alias("old_years"),
         )
-        replaced = _deciding(attach(stored, incoming.select(*_KEY), _KEY, "semi")).select(
+        suspects = with_suspects(stored, incoming.frame, _KEY).where("is_suspect")
+        replaced = _deciding(suspects).select(
             *_KEY, F.struct(*_RANK).alias("old_rank"), "old_score", "old_years"
         )
         return (
@@ -123,9 +138,9 @@ class EditedProfile(EditedTable):
         super().__init__(spark, path, fold_every)
         self._profiles = self._versions("profile", _PROFILE)
 
-    def start_from(self, clean: DataFrame):
-        super().start_from(clean)
-        self._profiles.write_once(0, lambda: _total(_counted(self._bases.read([0]), 1)))
+    def start_from(self, clean: DataFrame, buckets: int | None = None):
+        super().start_from(clean, buckets)
+        self._profiles.write_once(0, lambda: _total(_counted(self._bases.read(before=1), 1)))
         return self
 
     def profile(self) -> DataFrame:
@@ -153,8 +168,8 @@ class GapMonitor(EditedProfile):
         self._requirements = requirements
         self._gaps = self._versions("gaps", _MONITOR)
 
-    def start_from(self, clean: DataFrame):
-        super().start_from(clean)
+    def start_from(self, clean: DataFrame, buckets: int | None = None):
+        super().start_from(clean, buckets)
         rated = self._rate(required_totals(self._requirements), 0)
         at_start = rated.withColumns(
             {"start_gap": F.col("gap"), "start_priority": F.col("priority")}

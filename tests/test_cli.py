@@ -67,6 +67,7 @@ def test_uploads_and_edits_are_followed(run, tmp_path):
     edit = (1, datetime(2025, 1, 1), datetime(2025, 1, 1), "upsert", *claim("e9", "New"))
     write_rows(tmp_path / "feed" / "1.parquet", "skill_updates", [edit])
 
+    assert run("intake", tmp_path / "uploads", tmp_path / "landing")["upload_landing"] == 3
     assert run("refresh", tmp_path / "uploads", tmp_path / "history")["skills_history"] == 3
     assert run("cluster-history", tmp_path / "history", tmp_path / "runs")["runs"] == 1
     assert run("intervals", tmp_path / "history", tmp_path / "intervals")["rows"] == 3

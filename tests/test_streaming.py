@@ -8,16 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skillatlas.operators.cleaning import clean_records
+from skillatlas.operators.deliveries import land
 from skillatlas.queries import inputs, streams_sql
-from skillatlas.schemas import INPUT_TABLES
-from skillatlas.sources.arrivals import stream_parquet, stream_upload_files
+from skillatlas.schemas import INPUT_TABLES, RECORD_COLUMNS
+from skillatlas.sources.arrivals import stream_parquet, stream_upload_files, stream_upload_lines
 from skillatlas.sources.versions import Versions
 from skillatlas.streaming.activity import ActivityTable
 from skillatlas.streaming.audit import UploadLog
-from skillatlas.streaming.edits import EditedProfile, GapMonitor
+from skillatlas.streaming.edits import EditedProfile, EditedTable, GapMonitor
 from skillatlas.streaming.history import HistoryTable
+from skillatlas.streaming.intake import LandingTable
 from tests.builders import claim, input_table, odd_tables, write_records_csv, write_rows
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.effort import effort
 
 
 class Feed:
@@ -138,6 +141,63 @@ def test_edits_survive_disorder_folding_and_a_stop(spark, tmp_path, monkeypatch,
     assert_matches_sql(spark.table("skill_gaps"), odd_dir, streams_sql.EDITED_GAPS)
 
 
+def test_a_small_batch_opens_its_own_buckets_and_shuffles_no_other_row(
+    spark, tmp_path, no_broadcast
+):
+    staff = [claim(f"e{n}", "Go") for n in range(8_000)]
+    table = EditedTable(spark, str(tmp_path), fold_every=2)
+    table.start_from(clean_records(input_table(spark, "skill_records", staff)), buckets=20)
+    edit = (1, datetime(2025, 1, 1), datetime(2025, 1, 1), "upsert", *claim("e7", "Go", 4))
+    with effort(spark) as spent:
+        table.absorb(input_table(spark, "skill_updates", [edit]), 1)
+    assert spent.rows_read < 500 and spent.rows_shuffled < 10
+
+    table.absorb(input_table(spark, "skill_updates", []), 2)
+    assert len(list(tmp_path.glob("base/v*2/bucket=*"))) == 1
+    assert_rows(table.read().groupBy("proficiency_score").count(), [(2, 7_999), (4, 1)])
+
+
+def test_a_small_batch_recounts_only_its_own_day(spark, tmp_path):
+    def edits(numbers):
+        moments = {n: datetime(2025, 1, 1 + n % 20) for n in numbers}
+        rows = [(n, at, at, "upsert", *claim(f"e{n}", "Go")) for n, at in moments.items()]
+        return input_table(spark, "skill_updates", rows)
+
+    table = ActivityTable(spark, str(tmp_path))
+    table.absorb(edits(range(4_000)), 1)
+    table.absorb(edits([]), 2)
+    with effort(spark) as spent:
+        table.absorb(edits([0, 4_000]), 3)
+    assert spent.rows_read < 300
+    assert_rows(table.read().groupBy("upserts").count(), [(200, 19), (201, 1)])
+
+
+def test_the_landing_table_survives_split_files_and_a_stop(spark, tmp_path, monkeypatch):
+    def open_table() -> LandingTable:
+        return LandingTable(spark, str(tmp_path / "store"))
+
+    follow_with_a_stop(spark, tmp_path, monkeypatch, open_table, "skill_csv_lines", "files")
+    at_once = land(input_table(spark, "skill_csv_lines", odd_tables()["skill_csv_lines"]))
+    assert_rows(spark.table("upload_landing"), rows_of(at_once))
+
+
+def test_a_reordered_file_is_taken_and_one_lacking_a_column_is_quarantined(spark, tmp_path):
+    history, landing = HistoryTable(spark, f"{tmp_path}/h"), LandingTable(spark, f"{tmp_path}/l")
+    files = {
+        "s_20240331.csv": ([claim("e1", "Go", n)[::-1] for n in (1, 3)], RECORD_COLUMNS[::-1]),
+        "again/s_20240331.csv": ([claim("e2", "R")[2:]], RECORD_COLUMNS[2:]),
+    }
+    for name, content in files.items():
+        write_records_csv(tmp_path / "in" / name, *content)
+        history.follow(stream_upload_files(spark, f"{tmp_path}/in"))
+        landing.follow(stream_upload_lines(spark, f"{tmp_path}/in"))
+    assert_rows(history.read().select("skill", "proficiency_score"), [("GO", 3)])
+    assert_rows(
+        landing.read().select("status", "missing_columns", "skill", "proficiency_score"),
+        [("accepted", [], "GO", 3), ("quarantined", ["employee_id", "name"], None, None)],
+    )
+
+
 def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path, no_broadcast):
     def edit(update_id: int, day: int, action: str, *record) -> tuple:
         return (update_id, datetime(2025, 1, day), datetime(2025, 2, 1), action, *claim(*record))
