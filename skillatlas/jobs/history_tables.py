@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.operators.changes import validity_intervals
+from skillatlas.operators.snapshots import Dates
 from skillatlas.operators.trends import holder_sketches, skill_reach
 from skillatlas.sources.folders import exists
 from skillatlas.sources.tables import publish_table, replace_dates, small_table
@@ -11,9 +12,9 @@ INTERVAL_TABLE = "skill_intervals"
 _SKETCHES = "snapshot_date date, skill string, holders binary"
 
 
-def publish_intervals(history: DataFrame, path: str) -> DataFrame:
+def publish_intervals(history: DataFrame, path: str, dates: Dates = None) -> DataFrame:
     """Write and register the validity intervals, and return the stored table."""
-    return publish_table(validity_intervals(history), INTERVAL_TABLE, path)
+    return publish_table(validity_intervals(history, dates), INTERVAL_TABLE, path)
 
 
 def store_holder_sketches(history: DataFrame, path: str) -> None:

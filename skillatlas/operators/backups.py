@@ -1,39 +1,33 @@
 """For each employee, a colleague with nearly the same skills.
 
-Employees are never compared pairwise. Each gives off signatures, and is compared only with the one
-leader of each signature, so the work is linear however many people share their skills:
-
-* equal skill sets are found by fingerprint, and from then on count as one;
-* a small set gives off every subset large enough to matter, which finds its best small partner
-  exactly;
-* pairs with a larger set meet under MinHash bands (Broder, 1997), the one approximate step.
+Employees are never compared pairwise. Equal skill sets are found by fingerprint, and from then on
+count as one. Every set, whatever its size, then gives off MinHash bands (Broder, 1997) and is
+compared exactly with a fixed number of leaders of each band, so the work is linear however many
+people share their skills.
 """
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillatlas.functions.literals import array_literal
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import Measured, materialize, measure
 from skillatlas.plans.ranking import number_rows
 
-# Sets up to this size list their subsets: at most 794 each at a similarity of 0.6.
-SMALL_SET = 12
-
-# 24 bands of three hashes bring two sets of similarity 0.6 together 99.7% of the time. The wider
+# 32 bands of three hashes bring two sets of similarity 0.6 together 99.96% of the time. The wider
 # bands single out close partners where the narrow ones are crowded.
-MINHASHES = 72
-BAND_WIDTHS = (3, 6, 12)
+MINHASHES = 96
+BAND_WIDTHS = (3, 4, 6, 12)
 
-_SETS_PER_TASK = 2_048
 _CANDIDATE = ("set", "partner", "partner_size")
 
 
-def employee_backups(clean: DataFrame, min_similarity: float = 0.6) -> DataFrame:
-    """``(employee_id, backup_id, shared_skills, similarity)``, by exact Jaccard similarity."""
+def employee_backups(
+    clean: DataFrame, min_similarity: float = 0.6, minhashes: int = MINHASHES
+) -> DataFrame:
+    """``(employee_id, backup_id, shared_skills, similarity)``, by exact Jaccard similarity.
+
+    More ``minhashes`` make it likelier that each person's best partner is among the candidates.
+    """
     holdings = materialize(clean.select("employee_id", "skill"))
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(lane), "skill")) for lane in (1, 2)])
     people = materialize(
@@ -57,9 +51,7 @@ def employee_backups(clean: DataFrame, min_similarity: float = 0.6) -> DataFrame
 
     first_holders = sets.select(F.col("first").alias("employee_id"), "set", "size")
     contents = measure(attach(holdings, first_holders, "employee_id").drop("employee_id"))
-    candidates = _partners_by_subsets(contents.frame, min_similarity).unionByName(
-        _partners_by_minhash(contents.frame, min_similarity)
-    )
+    candidates = _likely_partners(contents.frame, min_similarity, minhashes)
     best = _best_partners(_verified(candidates.distinct(), contents, min_similarity))
     loners = sets.frame.where(~has_twin).select("set", F.col("first").alias("employee_id"))
     backups = sets.select(F.col("set").alias("partner"), F.col("first").alias("backup_id"))
@@ -71,10 +63,6 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("partner_size") - shared)
 
 
-def _least_overlap(size: int, min_similarity: float) -> int:
-    return max(1, math.ceil(Fraction(str(min_similarity)) * size))
-
-
 def _best_partners(pairs: DataFrame) -> DataFrame:
     """Each set's most similar partner, on whichever side of the ``pairs`` the set stands."""
 
@@ -94,80 +82,37 @@ def _best_partners(pairs: DataFrame) -> DataFrame:
     return best.select("set", "match.*")
 
 
-def _partners_by_subsets(contents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each small set's most similar small set: for a given overlap, that is the smallest one."""
-    masks_by_size = [
-        [
-            mask
-            for mask in range(1 << size)
-            if mask.bit_count() >= _least_overlap(size, min_similarity)
-        ]
-        for size in range(SMALL_SET + 1)
-    ]
-    small = measure(
-        contents.where(F.col("size") <= SMALL_SET)
-        .groupBy("set", "size")
-        .agg(F.collect_list(F.xxhash64("skill")).alias("hashes"))
-    ).spread(_SETS_PER_TASK)
-    masks = F.get(array_literal(masks_by_size, "array<int>"), F.col("size").cast("int"))
-    chosen = " ^ ".join(
-        f"if(getbit(mask, {bit}) = 1, hashes[{bit}], 0)" for bit in range(SMALL_SET)
-    )
-    subsets = small.withColumn("mask", F.explode(masks)).select(
-        "set",
-        "size",
-        F.bit_count("mask").cast("bigint").alias("shared_skills"),
-        F.expr(chosen).alias("signature"),
-    )
-    leaders = (
-        subsets.groupBy("signature")
-        .agg(
-            F.min("set").alias("partner"),
-            F.min("size").alias("partner_size"),
-            (F.count("*") > 1).alias("is_needed"),
-        )
-        .where("is_needed")
-        .drop("is_needed")
-    )
-    met = attach(subsets, leaders, "signature").where(
-        (F.col("set") != F.col("partner")) & (_similarity(F.col("shared_skills")) >= min_similarity)
-    )
-    return _best_partners(met).select(*_CANDIDATE)
-
-
-def _partners_by_minhash(contents: DataFrame, min_similarity: float) -> DataFrame:
-    """Likely partners for the pairs in which at least one set is not small."""
-    minima = ", ".join(f"min(xxhash64(hash, {number}))" for number in range(MINHASHES))
+def _likely_partners(contents: DataFrame, min_similarity: float, minhashes: int) -> DataFrame:
+    """Each set with the leaders of its bands: one drawn by lot, and the smallest set."""
+    minima = ", ".join(f"min(xxhash64(hash, {number}))" for number in range(minhashes))
     bands = ", ".join(
         f"xxhash64(slice(minima, {start + 1}, {width}))"
         for width in BAND_WIDTHS
-        for start in range(0, MINHASHES, width)
+        for start in range(0, minhashes - width + 1, width)
     )
     signatures = materialize(
-        contents.where(F.col("size") >= _least_overlap(SMALL_SET + 1, min_similarity))
-        .withColumn("hash", F.xxhash64("skill"))
+        contents.withColumn("hash", F.xxhash64("skill"))
         .groupBy("set", "size")
         .agg(F.expr(f"array({minima})").alias("minima"))
         .select("set", "size", F.expr(f"array({bands})").alias("signatures"))
     ).select("set", "size", F.explode("signatures").alias("signature"))
 
+    def leader(number: Column, size: Column) -> Column:
+        return F.struct(number.alias("partner"), size.alias("partner_size"))
+
     lot = F.xxhash64("signature", "set")
+    drawn = leader(F.min_by("set", lot), F.min_by("size", lot))
     leaders = (
         signatures.groupBy("signature")
         .agg(
-            F.min_by("set", lot).alias("partner"),
-            F.min_by("size", lot).alias("partner_size"),
-            ((F.max("size") > SMALL_SET) & (F.count("*") > 1)).alias("is_needed"),
+            F.array(drawn, leader(F.min("set"), F.min("size"))).alias("leaders"),
+            F.count("*").alias("sets"),
         )
-        .where("is_needed")
-        .drop("is_needed")
-    )
-    met = attach(signatures, leaders, "signature").where(
-        (F.col("set") != F.col("partner"))
-        & (F.greatest("size", "partner_size") > SMALL_SET)
-        & (_similarity(F.least("size", "partner_size")) >= min_similarity)
+        .where(F.col("sets") > 1)
     )
-    return met.select(*_CANDIDATE)
+    met = attach(signatures, leaders, "signature").select("set", "size", F.inline("leaders"))
+    could_match = _similarity(F.least("size", "partner_size")) >= min_similarity
+    return met.where((F.col("set") != F.col("partner")) & could_match).select(*_CANDIDATE)
 
 
 def _verified(candidates: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillatlas.operators.snapshots import dates_literal, snapshot_dates
+from skillatlas.operators.snapshots import Dates, dates_literal, snapshot_dates
 from skillatlas.schemas import CLAIM_KEY
 from skillatlas.sources.tables import small_table
 
@@ -42,8 +42,8 @@ def timelines(
     )
 
 
-def score_timelines(history: DataFrame) -> DataFrame:
-    return timelines(history, CLAIM_KEY, F.col("proficiency_score"), snapshot_dates(history))
+def score_timelines(history: DataFrame, dates: Dates = None) -> DataFrame:
+    return timelines(history, CLAIM_KEY, F.col("proficiency_score"), snapshot_dates(history, dates))
 
 
 def compare_dates(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def compare_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def change_log(history: DataFrame) -> DataFrame:
+def change_log(history: DataFrame, dates: Dates = None) -> DataFrame:
     """The skills that each employee had 'added', 'removed', 'raised' or 'lowered' by each date."""
     old, new = F.col("old"), F.col("new")
     change_type = (
@@ -76,7 +76,7 @@ def change_log(history: DataFrame) -> DataFrame:
         .otherwise("lowered")
     )
     return (
-        compare_dates(score_timelines(history))
+        compare_dates(score_timelines(history, dates))
         .where(~old.eqNullSafe(new))
         .select(
             "snapshot_date",
@@ -89,13 +89,13 @@ def change_log(history: DataFrame) -> DataFrame:
     )
 
 
-def proficiency_transitions(history: DataFrame) -> DataFrame:
+def proficiency_transitions(history: DataFrame, dates: Dates = None) -> DataFrame:
     """How the skills of people present on two consecutive dates move between scores (0: not held).
 
     Each person's skills are counted per pair of scores first, so a window sees at most 24 rows.
     """
     per_person = (
-        compare_dates(score_timelines(history))
+        compare_dates(score_timelines(history, dates))
         .groupBy(
             "snapshot_date",
             "employee_id",
@@ -116,13 +116,13 @@ def proficiency_transitions(history: DataFrame) -> DataFrame:
     return totals.withColumn("share", F.col("transitions") / from_same_score)
 
 
-def validity_intervals(history: DataFrame) -> DataFrame:
+def validity_intervals(history: DataFrame, dates: Dates = None) -> DataFrame:
     """Compact clean history rows to runs of dates with an unchanged score and department.
 
     ``valid_to`` is exclusive, and null for a run that reaches the latest date. A window sees the
     dates of one key only.
     """
-    dates = snapshot_dates(history)
+    dates = snapshot_dates(history, dates)
     calendar = small_table(
         history.sparkSession,
         list(zip([None, *dates], dates, [*dates[1:], None])),
@@ -165,13 +165,15 @@ def as_of(intervals: DataFrame, day: date) -> DataFrame:
     return intervals.where((F.col("valid_from") <= F.lit(day)) & has_not_ended)
 
 
-def department_turnover(history: DataFrame) -> DataFrame:
+def department_turnover(history: DataFrame, dates: Dates = None) -> DataFrame:
     """From clean history rows: each department's joiners, leavers and moves between the dates."""
     people = history.groupBy("snapshot_date", "employee_id").agg(
         F.min("department").alias("department"), F.count("*").alias("skills")
     )
     state = F.struct("department", "skills")
-    compared = compare_dates(timelines(people, ["employee_id"], state, snapshot_dates(history)))
+    compared = compare_dates(
+        timelines(people, ["employee_id"], state, snapshot_dates(history, dates))
+    )
 
     # Each person is entered once under the earlier department and once under the later one.
     is_later = F.col("is_later")

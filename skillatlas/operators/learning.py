@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.operators.gaps import gap_table
-from skillatlas.operators.recommendations import DOUBT, first_lacking
-from skillatlas.operators.snapshots import dates_literal, snapshot_dates
+from skillatlas.operators.recommendations import DOUBT, first_lacking, leading_options
+from skillatlas.operators.snapshots import Dates, dates_literal, snapshot_dates
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, materialize_as_table
+from skillatlas.plans.lineage import materialize, materialize_as_table, measure
 from skillatlas.plans.pairs import shared_holders_across
 from skillatlas.plans.ranking import number_rows, top_per_group
 from skillatlas.schemas import CLAIM_KEY
@@ -16,14 +16,14 @@ from skillatlas.schemas import CLAIM_KEY
 STEPS_PER_WORD = 63
 
 
-def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
+def learning_steps(history: DataFrame, dates: Dates = None, min_employees: int = 3) -> DataFrame:
     """Steps from a skill held on one date to a skill gained by the next.
 
     ``employees`` counts the people who ever made the step, and ``could_have`` those who held
     ``from_skill`` on any date but the last. The steps from date to date are bits, so that a person
     has one row per skill however long the history is.
     """
-    dates = snapshot_dates(history)
+    dates = snapshot_dates(history, dates)
     steps = len(dates) - 1
     firsts = range(0, max(1, steps), STEPS_PER_WORD)
     date_no = F.array_position(dates_literal(dates), F.col("snapshot_date")).cast("int") - 1
@@ -54,9 +54,11 @@ def learning_steps(history: DataFrame, min_employees: int = 3) -> DataFrame:
     )
 
 
-def next_skills(history: DataFrame, k: int = 3, min_employees: int = 3) -> DataFrame:
+def next_skills(
+    history: DataFrame, dates: Dates = None, k: int = 3, min_employees: int = 3
+) -> DataFrame:
     """For each skill, the ``k`` skills that its holders most often went on to learn."""
-    steps = learning_steps(history, min_employees)
+    steps = learning_steps(history, dates, min_employees)
     ranked = top_per_group(steps, "from_skill", [F.desc("employees"), "to_skill"], k, "step_rank")
     return ranked.select("from_skill", "step_rank", "to_skill", "employees")
 
@@ -67,6 +69,7 @@ def learning_paths(
     requirements: DataFrame,
     goals: int = 2,
     max_steps: int = 3,
+    dates: Dates = None,
 ) -> DataFrame:
     """For each employee, an ordered series of skills that leads to up to ``goals`` short skills.
 
@@ -78,8 +81,17 @@ def learning_paths(
     """
     held = materialize(clean.select(*CLAIM_KEY))
     gaps = materialize(gap_table(held, requirements).where(F.col("gap") > 0).select("skill", "gap"))
-    routes = _routes_to_gaps(learning_steps(history), gaps, max_steps)
-    routed = materialize(_chosen_routes(held, routes, goals))
+    # A goal further down than this on a skill's list is outranked by enough that are not held.
+    depth = goals + F.count("gap")
+    people = measure(
+        attach(held, gaps, "skill", "left").groupBy("employee_id").agg(depth.alias("depth")),
+        deepest=F.max("depth"),
+    )
+    routes = _routes_to_gaps(
+        learning_steps(history, dates), gaps, max_steps, people.totals["deepest"] or 1
+    )
+    offered = leading_options(attach(held, people, "employee_id"), routes)
+    routed = materialize(_chosen_routes(held, offered, goals))
     unrouted = attach(held, routed.select("employee_id").distinct(), "employee_id", "anti")
     plans = routed.unionByName(_straight_to_widest_gap(unrouted, gaps), allowMissingColumns=True)
     queued = number_rows(plans, "goal", [F.desc_nulls_last("likelihood"), "employee_id"], "turn")
@@ -101,10 +113,10 @@ def learning_paths(
     )
 
 
-def _chosen_routes(held: DataFrame, routes: DataFrame, goals: int) -> DataFrame:
+def _chosen_routes(held: DataFrame, offered: DataFrame, goals: int) -> DataFrame:
     """Each employee's most promising routes, to different goals that they do not hold yet."""
     aim = ["employee_id", "goal"]
-    per_goal = top_per_group(attach(held, routes, "skill"), aim, _by_promise(), 1)
+    per_goal = top_per_group(offered, aim, _by_promise(), 1)
     reached = held.select("employee_id", F.col("skill").alias("goal"), F.lit(True).alias("is_held"))
     still_open = per_goal.join(reached, aim, "left").where(F.isnull("is_held"))
     chosen = top_per_group(still_open, "employee_id", _by_promise(), goals, "goal_no")
@@ -127,10 +139,11 @@ def _by_promise() -> list[Column]:
     return [(F.col("likelihood") * F.log1p("gap")).desc(), F.size("path").asc(), F.asc("path")]
 
 
-def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int = 5) -> DataFrame:
-    """Per starting skill, the best route to each of its ``kept`` most promising goals.
+def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, depth: int) -> DataFrame:
+    """Per starting skill, the best route to each of its first ``depth`` goals, with its ``place``.
 
-    Routes grow backwards from the goals, by one join per step.
+    Routes grow backwards from the goals, by one join per step. A goal that is not among the first
+    of a skill on the way cannot be among the first of the starting skill by that way.
     """
     share = F.col("employees") / (F.col("could_have") + DOUBT)
     steps = materialize(
@@ -143,10 +156,10 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int
         F.array("skill").alias("path"),
         F.lit(1.0).alias("likelihood"),
     )
-    routes = goals.limit(0)
+    routes = goals.limit(0).withColumn("place", F.lit(0))
     for _ in range(max_steps):
         longer = (
-            attach(steps, goals.unionByName(routes), "skill")
+            attach(steps, goals.unionByName(routes.drop("place")), "skill")
             .where(~F.array_contains("path", F.col("from_skill")))
             .select(
                 F.col("from_skill").alias("skill"),
@@ -157,5 +170,5 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, kept: int
             )
         )
         per_goal = top_per_group(longer, ["skill", "goal"], _by_promise(), 1).drop("rank")
-        routes = top_per_group(per_goal, "skill", _by_promise(), kept).drop("rank")
+        routes = top_per_group(per_goal, "skill", _by_promise(), depth, "place")
     return routes

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skillatlas.operators.affinity import holdings_of
 from skillatlas.operators.profiles import holder_counts
-from skillatlas.operators.snapshots import is_on, snapshot_dates
+from skillatlas.operators.snapshots import Dates, is_on, snapshot_dates
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, measure
+from skillatlas.plans.lineage import materialize, materialize_as_table, measure
 from skillatlas.plans.pairs import shared_holders
 from skillatlas.plans.ranking import number_rows, top_per_group
 from skillatlas.schemas import CLAIM_KEY
@@ -19,19 +19,27 @@ DOUBT = 5
 _POPULARITY_EXPONENT = 0.25
 
 
-def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 12) -> DataFrame:
-    """``k`` skills for each employee: those that the skills they hold vote for most.
+def recommend_skills(clean: DataFrame, k: int = 5, past: DataFrame | None = None) -> DataFrame:
+    """``k`` skills for each employee: those that one of their own skills speaks for most strongly.
 
-    Whoever gets too few suggestions that way is topped up with the most widely held skills that
-    they lack. The clean rows are read several times.
+    Every pair of skills with enough common holders counts, in ``past`` if given, which has a row
+    for each employee and skill that they ever held. Whoever gets too few suggestions that way is
+    topped up with the most widely held skills that they lack. The rows are read several times.
     """
     held = clean.select(*CLAIM_KEY)
-    votes = attach(held, skill_neighbours(held, neighbours), "skill")
+    neighbours = skill_neighbours(held if past is None else past)
+    if past is not None:
+        still_held = held.select(F.col("skill").alias("other")).distinct()
+        neighbours = attach(neighbours, still_held, "other", "semi")
+    ranked = number_rows(neighbours, "skill", [F.desc("vote"), "other"], "place")
+    # Among this many neighbours of any skill are k that the person lacks, if there are so many.
+    depths = held.groupBy("employee_id").agg((F.count("*") + k - 1).alias("depth"))
     tallies = (
-        votes.select("employee_id", F.col("other").alias("skill"), "vote")
+        leading_options(attach(held, depths, "employee_id"), ranked)
+        .select("employee_id", F.col("other").alias("skill"), "vote")
         .unionByName(held, allowMissingColumns=True)
         .groupBy(*CLAIM_KEY)
-        .agg(F.sum("vote").alias("votes"), F.bool_or(F.isnull("vote")).alias("is_held"))
+        .agg(F.max("vote").alias("votes"), F.bool_or(F.isnull("vote")).alias("is_held"))
         .where(~F.col("is_held"))
     )
     best = top_per_group(tallies, "employee_id", [F.desc("votes"), "skill"], k)
@@ -41,13 +49,24 @@ def recommend_skills(clean: DataFrame, k: int = 5, neighbours: int = 12) -> Data
     )
 
 
-def skill_neighbours(clean: DataFrame, neighbours: int, min_shared: int = 3) -> DataFrame:
-    """The model: for each ``skill``, the ``other`` ones that its holders most often also have."""
+def leading_options(held: DataFrame, options: DataFrame) -> DataFrame:
+    """Join each held ``skill`` to its options from ``place`` 1 to the row's own ``depth``.
+
+    The join is on the place too, so the many holders of a popular skill never meet all its options.
+    """
+    listed = measure(options.withColumn("place", F.col("place").cast("bigint")), as_table=True)
+    lengths = listed.frame.groupBy("skill").agg(F.max("place").alias("length"))
+    places = F.explode(F.sequence(F.lit(1), F.least("depth", "length")))
+    asked = attach(held, measure(lengths), "skill").withColumn("place", places)
+    return attach(asked, listed, ["skill", "place"]).drop("depth", "length", "place")
+
+
+def skill_neighbours(clean: DataFrame, min_shared: int = 3) -> DataFrame:
+    """The model: for each ``skill``, a ``vote`` for each ``other`` that its holders also have."""
 
     def edge(source: str, target: str) -> Column:
         share = F.col("shared") / (F.col(f"holders_{source}") + DOUBT)
-        # Whole numbers add up the same in any order, so reruns agree.
-        vote = F.ceil(1e9 * share / F.pow(f"holders_{target}", _POPULARITY_EXPONENT))
+        vote = share / F.pow(f"holders_{target}", _POPULARITY_EXPONENT)
         return F.struct(
             F.col(f"item_{source}").alias("skill"),
             F.col(f"item_{target}").alias("other"),
@@ -55,8 +74,7 @@ def skill_neighbours(clean: DataFrame, neighbours: int, min_shared: int = 3) ->
         )
 
     pairs = shared_holders(holdings_of(clean), min_shared)
-    edges = pairs.select(F.inline(F.array(edge("a", "b"), edge("b", "a"))))
-    return top_per_group(edges, "skill", [F.desc("vote"), "other"], neighbours).drop("rank")
+    return materialize(pairs.select(F.inline(F.array(edge("a", "b"), edge("b", "a")))))
 
 
 def _topped_up(voted: DataFrame, held: DataFrame, k: int) -> DataFrame:
@@ -94,13 +112,22 @@ def first_lacking(taken: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     return attach(top_per_group(free, "employee_id", ["place"], k), ranked, "place")
 
 
-def backtest_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
-    """Recommend from the last date but one, and mark what was ``acquired`` by the last."""
-    dates = snapshot_dates(history)
-    base = history.where(is_on(*dates[-2:-1])).select(*CLAIM_KEY)
-    outcome = history.where(is_on(*dates[-1:])).select(*CLAIM_KEY, F.lit(True).alias("acquired"))
+def backtest_recommendations(history: DataFrame, dates: Dates = None, k: int = 5) -> DataFrame:
+    """Recommend on the last date but one, and mark what was ``acquired`` by the last.
+
+    The model learns from all dates before the last. The history may hold repeated claims.
+    """
+    dates = snapshot_dates(history, dates)
+    claims = materialize_as_table(
+        history.groupBy(*CLAIM_KEY).agg(
+            F.bool_or(is_on(*dates[:-1])).alias("is_past"),
+            F.bool_or(is_on(*dates[-2:-1])).alias("is_base"),
+            F.bool_or(is_on(*dates[-1:])).alias("acquired"),
+        )
+    )
+    outcome = claims.where("acquired").select(*CLAIM_KEY, "acquired")
     return (
-        recommend_skills(materialize(base), k)
+        recommend_skills(claims.where("is_base"), k, claims.where("is_past"))
         .join(outcome, list(CLAIM_KEY), "left")
         .fillna({"acquired": False})
         .select("employee_id", "recommendation_rank", "skill", "acquired")

@@ -4,7 +4,7 @@ There are only as many dates as the calendar has, however large the uploads grow
 tables with a row per date may be broadcast or listed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 from itertools import islice
@@ -22,6 +22,9 @@ from skillatlas.sources.tables import small_table
 # Up to this many uploads are picked out by a plain condition, and more by a join.
 UPLOADS_PER_CONDITION = 12
 
+# The dates of a history, where the caller already knows them.
+Dates = Collection[date] | None
+
 
 def _name_ending(day: date) -> str:
     return f"_{compact_date(day)}.csv"
@@ -34,6 +37,18 @@ def latest_uploads(uploads: DataFrame) -> dict[date, datetime]:
     return {day: uploaded_at for day, uploaded_at in per_date.collect() if day is not None}
 
 
+def filled_uploads(uploads: DataFrame) -> dict[date, datetime]:
+    """The entries of ``latest_uploads`` that have clean rows, and so the dates of the history.
+
+    One pass finds both, where a report would otherwise scan the history again for its dates.
+    """
+    is_usable = ((F.col("employee_id") != "") & (F.col("skill") != "")).eqNullSafe(True)
+    per_upload = uploads.groupBy("file_name", "uploaded_at").agg(F.max(is_usable).alias("has_rows"))
+    last = F.max(F.struct("uploaded_at", "has_rows"))
+    per_date = per_upload.groupBy(date_in_file_name("file_name")).agg(last)
+    return {day: moment for day, (moment, has_rows) in per_date.collect() if day and has_rows}
+
+
 def scan_snapshots(uploads: DataFrame, wanted: Mapping[date, datetime] | None = None) -> DataFrame:
     """The raw rows of each date's last upload, tagged with the date in the file's name.
 
@@ -102,8 +117,10 @@ def newest_upload(uploads: DataFrame) -> dict[date, datetime]:
     return outer_uploads(uploads, newest=1)
 
 
-def snapshot_dates(history: DataFrame) -> list[date]:
-    """The dates that occur in a history, oldest first."""
+def snapshot_dates(history: DataFrame, known: Dates = None) -> list[date]:
+    """The dates that occur in a history, oldest first. It is not read if they are ``known``."""
+    if known is not None:
+        return sorted(known)
     return sorted(day for (day,) in history.select("snapshot_date").distinct().collect())
 
 

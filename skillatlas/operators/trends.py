@@ -1,10 +1,10 @@
 """How skills and gaps develop over the snapshot dates of a history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.functions.exact import fraction_order
-from skillatlas.operators.gaps import rate_gaps, required_totals
+from skillatlas.operators.gaps import gap_priority, rate_gaps, required_totals
 from skillatlas.operators.profiles import METRICS, holder_counts, skill_profile
 from skillatlas.operators.snapshots import dates_literal, is_on, snapshot_dates
 from skillatlas.plans.lineage import materialize
@@ -13,6 +13,12 @@ from skillatlas.plans.ranking import top_per_group
 # Sketches of 2^14 registers have a standard error of 0.8%, and count small sets exactly.
 SKETCH_BITS = 14
 
+# In a skill's own trend, each step counts this much less than the one after it.
+TREND_MEMORY = 0.7
+
+# A skill with this many holders follows its own trend and the company's growth in equal parts.
+HOLDERS_FOR_OWN_TREND = 5
+
 
 def _on_every_date(skills: DataFrame, figures: DataFrame) -> DataFrame:
     """A row for each of ``skills`` on each date that occurs in ``figures``, with its figures."""
@@ -45,6 +51,54 @@ def gap_trend(history: DataFrame, requirements: DataFrame) -> DataFrame:
     return rated.withColumn("gap_change", _change("gap"))
 
 
+def gap_forecast(history: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Each required skill's holders and gap on the next date, with dates as equal steps.
+
+    The next step blends the skill's own recent steps with the growth of all skills together; the
+    fewer holders it has, the less its own say. ``backtest_holders`` is the same forecast made a
+    date earlier, and null if there was none. Without any date there are no rows.
+    """
+    supply = materialize(holder_counts(history, ["snapshot_date"]))
+    totals = dict(supply.groupBy("snapshot_date").agg(F.sum("holders")).collect())
+    dates = sorted(totals)
+    counts = supply.groupBy("skill").agg(
+        F.map_from_entries(F.collect_list(F.struct("snapshot_date", "holders"))).alias("by_date")
+    )
+    series = F.transform(
+        dates_literal(dates), lambda day: F.coalesce(F.col("by_date")[day], F.lit(0))
+    )
+    needs = required_totals(requirements).where(F.lit(bool(dates)))
+    known = needs.join(counts, "skill", "left").withColumn("series", series)
+    overall = [totals[day] for day in dates]
+    forecast = _next_count(overall)
+    gap = F.greatest(F.col("required") - forecast, F.lit(0))
+    return known.select(
+        "skill",
+        "required",
+        F.try_element_at("series", F.lit(-1)).alias("current"),
+        _next_count(overall[:-1]).alias("backtest_holders"),
+        forecast.alias("forecast_holders"),
+        gap.alias("forecast_gap"),
+        gap_priority(gap).alias("forecast_priority"),
+    )
+
+
+def _next_count(overall: list[int]) -> Column:
+    """The count to follow the start of ``series``, for whose dates these are all skills' totals."""
+    if not overall:
+        return F.lit(None).cast("bigint")
+    weights = [TREND_MEMORY**age for age in range(len(overall) - 1)]
+
+    def recent_step(counts):
+        steps = (counts[-1 - age] - counts[-2 - age] for age in range(len(weights)))
+        return sum(step * weight for step, weight in zip(steps, weights)) / (sum(weights) or 1)
+
+    own = [F.col("series")[at] for at in range(len(overall))]
+    trust = own[-1] / (own[-1] + HOLDERS_FOR_OWN_TREND)
+    step = trust * recent_step(own) + (1 - trust) * own[-1] * (recent_step(overall) / overall[-1])
+    return F.greatest(F.round(own[-1] + step), F.lit(0)).cast("bigint")
+
+
 def rising_and_fading(history: DataFrame, k: int = 20, min_holders: int = 10) -> DataFrame:
     """The ``k`` fastest growing and shrinking skills between the first and the latest date.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.jobs.dashboard import export_gaps, read_gap_export
-from skillatlas.operators import gaps, staffing
+from skillatlas.operators import gaps, redeployment, staffing
 from skillatlas.operators.profiles import holder_counts
 from skillatlas.operators.spelling import spelling_variants
 from skillatlas.plans.lineage import materialize, new_folder
@@ -27,7 +27,7 @@ def gap_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """People required against people available for each skill, as exported to CSV."""
     path = new_folder(spark, "gap-export")
     export_gaps(gaps.gap_table(*_supply_and_demand(spark, data_dir)), path)
-    return read_gap_export(spark, path).orderBy(*gaps.gap_order())
+    return read_gap_export(spark, path)
 
 
 def missing_critical_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,11 @@ def training_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.training_candidates(_graded(spark, data_dir), inputs.requirements(spark, data_dir))
 
 
+def redeployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between departments that fill gaps without opening or widening another."""
+    return redeployment.redeployment_plan(*_supply_and_demand(spark, data_dir))
+
+
 def mentor_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who could teach each of the people to train."""
     return gaps.mentor_matches(_graded(spark, data_dir), inputs.requirements(spark, data_dir))

@@ -27,6 +27,12 @@ def gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.gap_trend(inputs.history(spark, data_dir), inputs.requirements(spark, data_dir))
 
 
+def skill_gap_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each required skill's holders and gap on the next date, and how the last forecast fared."""
+    needs = inputs.requirements(spark, data_dir)
+    return trends.gap_forecast(inputs.history(spark, data_dir), needs)
+
+
 def rising_and_fading_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty skills that grew fastest, and the twenty that shrank fastest."""
     return trends.rising_and_fading(inputs.history_ends(spark, data_dir, oldest=1, newest=1))
@@ -41,38 +47,41 @@ def approx_skill_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of skills gained, lost and regraded."""
-    return changes.change_log(inputs.history_with_repeats(spark, data_dir))
+    return changes.change_log(*inputs.history_and_dates(spark, data_dir, with_repeats=True))
 
 
 def skill_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of when each claim was valid."""
-    return publish_intervals(inputs.history(spark, data_dir), new_folder(spark, "intervals"))
+    rows, dates = inputs.history_and_dates(spark, data_dir)
+    return publish_intervals(rows, new_folder(spark, "intervals"), dates)
 
 
 def proficiency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people who stay move between levels."""
-    return changes.proficiency_transitions(inputs.history_with_repeats(spark, data_dir))
+    return changes.proficiency_transitions(
+        *inputs.history_and_dates(spark, data_dir, with_repeats=True)
+    )
 
 
 def department_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joiners, leavers and moves per department and date."""
-    return changes.department_turnover(inputs.history(spark, data_dir))
+    return changes.department_turnover(*inputs.history_and_dates(spark, data_dir))
 
 
 def next_skill_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three skills that most often follow each skill."""
-    return learning.next_skills(inputs.history_with_repeats(spark, data_dir))
+    return learning.next_skills(*inputs.history_and_dates(spark, data_dir, with_repeats=True))
 
 
 def skill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five skills for each person to learn, checked against the snapshot that followed."""
-    return recommendations.backtest_recommendations(inputs.history_ends(spark, data_dir, newest=2))
+    return recommendations.backtest_recommendations(
+        *inputs.history_and_dates(spark, data_dir, with_repeats=True)
+    )
 
 
 def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each employee, the skills to learn in turn to help close the company's gaps."""
-    return learning.learning_paths(
-        inputs.clean(spark, data_dir),
-        inputs.history_with_repeats(spark, data_dir),
-        inputs.requirements(spark, data_dir),
-    )
+    past, dates = inputs.history_and_dates(spark, data_dir, with_repeats=True)
+    clean, needs = inputs.clean(spark, data_dir), inputs.requirements(spark, data_dir)
+    return learning.learning_paths(clean, past, needs, dates=dates)

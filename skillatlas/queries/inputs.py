@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.operators import clusters, profiles
 from skillatlas.operators.cleaning import clean_records
-from skillatlas.operators.snapshots import build_history, outer_uploads, scored_snapshots
+from skillatlas.operators.snapshots import (
+    Dates,
+    build_history,
+    filled_uploads,
+    outer_uploads,
+    scored_snapshots,
+)
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.tables import read_input
 
@@ -53,6 +59,15 @@ def history_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_snapshots(uploads(spark, data_dir))
 
 
+def history_and_dates(
+    spark: SparkSession, data_dir: str, with_repeats: bool = False
+) -> tuple[DataFrame, Dates]:
+    """The history, or ``history_with_repeats``, and its dates, for one narrow pass beforehand."""
+    files = uploads(spark, data_dir)
+    wanted = filled_uploads(files)
+    return (scored_snapshots if with_repeats else build_history)(files, wanted), list(wanted)
+
+
 def curated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.curated_labels(read_input(spark, data_dir, "skill_catalog"))
 

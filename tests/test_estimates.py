@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from skillatlas.operators.profiles import experience_quantiles
 from skillatlas.operators.recommendations import recommend_skills
 from skillatlas.operators.spelling import spelling_variants
 from skillatlas.operators.themes import theme_names
-from skillatlas.operators.trends import holder_sketches, skill_reach
+from skillatlas.operators.trends import gap_forecast, holder_sketches, skill_reach
 from skillatlas.queries import history, profiles, similarity, topics
 from skillatlas.queries.inputs_sql import CLEAN, GAPS, HISTORY
 from skillatlas.schemas import ASSIGNMENTS
@@ -266,6 +267,55 @@ def test_a_plan_follows_the_steps_that_colleagues_made(spark):
     )
 
 
+def test_held_goals_do_not_crowd_out_the_one_still_open(spark):
+    goals = [f"G{n}" for n in range(1, 7)]
+    learners = {f"{goal}-{n}": goal for goal in goals for n in range(3 if goal == "G6" else 5)}
+    before = clean_table(spark, dict.fromkeys(learners, ["A"]))
+    after = clean_table(spark, {name: ["A", goal] for name, goal in learners.items()})
+    plans = learning_paths(
+        clean_table(spark, {"nearly": ["A", *goals[:5]]}),
+        before.withColumn("snapshot_date", F.lit("2024-01-01").cast("date")).union(
+            after.withColumn("snapshot_date", F.lit("2024-02-01").cast("date"))
+        ),
+        input_table(spark, "skill_requirements", [(s, 9, None) for s in goals] + [("Z", 99, None)]),
+    )
+    assert_rows(plans.select("skill", "builds_on"), [("G6", "A")])
+
+
+def test_a_broad_holder_is_still_advised_by_the_model(spark):
+    """All close neighbours are held already, and the popular skill has nothing to do with them."""
+    core = [f"CORE{n}" for n in range(20)]
+    people = {f"c{n}": core + ["NEXT"] * (n < 3) for n in range(9)}
+    people |= {f"p{n}": ["POPULAR"] for n in range(30)}
+    advice = recommend_skills(clean_table(spark, people), k=1).where("employee_id = 'c8'")
+    assert_rows(advice.select("skill"), [("NEXT",)])
+
+
+def test_the_forecast_follows_a_trend_and_backtests_itself(spark):
+    holders = {"UP": [100, 110, 120, 130], "GONE": [3, 2, 1, 0], "OTHER": [27, 18, 9, 0]}
+    rows = [
+        (date(2024, month, 1), f"e{n}", skill)
+        for skill, counts in holders.items()
+        for month, count in enumerate(counts, 1)
+        for n in range(count)
+    ]
+    past = small_table(spark, rows, "snapshot_date date, employee_id string, skill string")
+    needs = input_table(
+        spark, "skill_requirements", [("up", 150, None), ("gone", 3, None), ("new", 0, None)]
+    )
+    assert_rows(
+        gap_forecast(past, needs),
+        [
+            ("UP", 150, 130, 130, 140, 10, "High"),
+            ("GONE", 3, 0, 1, 0, 3, "Medium"),
+            ("NEW", 0, 0, 0, 0, 0, "Low"),
+        ],
+    )
+    first = gap_forecast(past.where("month(snapshot_date) = 1"), needs).where("skill = 'UP'")
+    assert_rows(first.select("backtest_holders", "forecast_holders"), [(None, 100)])
+    assert gap_forecast(past.limit(0), needs).count() == 0
+
+
 def test_every_plan_is_in_order_and_ends_at_a_gap(spark, data_dir):
     people = skill_sets(data_dir)
     gaps = dict(sql_rows(data_dir, f"WITH {GAPS} SELECT skill, gap FROM gaps WHERE gap > 0"))

@@ -5,10 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from skillatlas.jobs.clustering import Results, run_for_every_date
 from skillatlas.queries import (
     clustering,
     clustering_sql,
+    gaps,
     history,
+    inputs,
     profiles,
     similarity,
     topics,
@@ -186,14 +189,52 @@ def test_the_newest_upload_becomes_the_cluster_table(spark, data_dir):
         assert row.cluster_label == " / ".join(members[:3])
 
 
-def test_every_date_gets_a_run(spark, odd_dir):
-    runs = clustering.clustering_run_history(spark, odd_dir).collect()
-    expected = {
-        f"{day.isoformat().replace('-', '')}_000000": len(p)
-        for day, p in profiles_by_date(odd_dir).items()
+def test_every_date_gets_a_run_that_keeps_the_laws(spark, odd_dir, tmp_path):
+    runs = run_for_every_date(inputs.history(spark, odd_dir), str(tmp_path)).collect()
+    by_stamp = {
+        f"{day.isoformat().replace('-', '')}_000000": profile
+        for day, profile in profiles_by_date(odd_dir).items()
     }
-    assert {run.run_stamp: run.num_skills for run in runs} == expected
-    assert all(3 <= run.num_clusters <= 7 and 0 < run.silhouette_score <= 1 for run in runs)
+    assert {run.run_stamp: run.num_skills for run in runs} == {
+        s: len(p) for s, p in by_stamp.items()
+    }
+    for run in runs:
+        profile = by_stamp[run.run_stamp]
+        stored = Results(spark, str(tmp_path)).assignments(run.run_stamp)
+        cluster_of = dict(rows_of(stored.select("skill", "cluster_id")))
+        points = laws.z_scores(np.array(list(profile.values())))
+        labels = np.array([cluster_of[skill] for skill in profile])
+        assert 3 <= run.num_clusters <= 7
+        laws.assert_good_kmeans(points, labels, run.num_clusters)
+        assert run.silhouette_score == pytest.approx(
+            laws.silhouettes(points, labels).mean(), abs=0.01
+        )
+
+
+def test_a_redeployment_keeps_its_laws_and_leaves_no_move_undone(spark, sample_dir):
+    people = defaultdict(dict)
+    statement = f"WITH {CLEAN} SELECT employee_id, skill, department, proficiency_score FROM clean"
+    for employee, skill, *held in sql_rows(sample_dir, statement):
+        people[employee][skill] = tuple(held)
+    needs = gaps.department_gap_analysis(spark, sample_dir).collect()
+    open_places = {(need.department, need.skill): need.gap for need in needs}
+    spare = {(need.department, need.skill): max(need.current - need.required, 0) for need in needs}
+
+    def can_move(held: dict, skill: str, to: str) -> bool:
+        is_free = all(spare.get((home, own), 1) > 0 for own, (home, _) in held.items())
+        is_away = all(home != to for home, _ in held.values())
+        return open_places[to, skill] > 0 and skill in held and is_free and is_away
+
+    moves = rows_of(gaps.redeployment_plan(spark, sample_dir))
+    for employee, skill, home, to, score in moves:
+        held = people.pop(employee)
+        assert can_move(held, skill, to) and held[skill] == (home, score)
+        open_places[to, skill] -= 1
+        for left in {(home, own) for own, (home, _) in held.items()} & spare.keys():
+            spare[left] -= 1
+    assert moves and not any(
+        can_move(held, skill, to) for to, skill in open_places for held in people.values()
+    )
 
 
 def test_assessed_employees_form_two_clusters(spark, data_dir):
@@ -252,7 +293,9 @@ def test_every_fitted_cluster_gets_its_own_name(spark, data_dir):
         clustering.cluster_theme_names,
         clustering.cluster_employees,
         clustering.employee_skill_segments,
+        gaps.redeployment_plan,
         history.approx_skill_reach,
+        history.skill_gap_forecast,
         history.skill_recommendations,
         history.learning_path_plans,
         profiles.approx_experience_quantiles,

@@ -8,6 +8,7 @@ import pytest
 from skillatlas.operators import changes, clusters, profiles, snapshots
 from skillatlas.queries import deliveries, gaps, history, inputs, records, topics
 from skillatlas.queries import profiles as profile_reports
+from tests.effort import effort
 
 
 def plan_of(frame) -> str:
@@ -75,3 +76,19 @@ def test_leaders_are_cut_before_the_shuffle(spark, sample_dir):
 )
 def test_no_cross_join_and_no_python(spark, odd_dir, report):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(report(spark, odd_dir)))
+
+
+def test_comparing_dates_reads_the_uploads_twice_at_most(spark, sample_dir):
+    rows = inputs.uploads(spark, sample_dir).count()
+    with effort(spark) as spent:
+        history.snapshot_changes(spark, sample_dir).write.format("noop").mode("overwrite").save()
+    assert spent.rows_read <= 2 * rows
+
+
+def test_staffing_matches_read_the_records_once_without_a_broadcast(
+    spark, sample_dir, no_broadcast
+):
+    rows = inputs.records(spark, sample_dir).count()
+    with effort(spark) as spent:
+        gaps.request_staffing_matches(spark, sample_dir).collect()
+    assert spent.rows_read < 1.2 * rows
