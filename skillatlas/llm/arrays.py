@@ -52,7 +52,9 @@ def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[Chunk]:
     while first < len(texts):
         fitting = np.searchsorted(bounds, bounds[first] + chunk_bytes, "right") - 1
         end = min(max(fitting, first + 1), first + TEXTS_PER_CHUNK)
-        yield Chunk(first, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+        yield Chunk(
+            first, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
+        )
         first = end
 
 
@@ -92,7 +94,9 @@ class SliceHasher:
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self._powers[: len(values)], out=sums[1:])
         lengths = (ends - starts).astype(np.uint64)
-        return scramble((sums[ends] - sums[starts]) * self._inverse_powers[starts] + (lengths << 56))
+        return scramble(
+            (sums[ends] - sums[starts]) * self._inverse_powers[starts] + (lengths << 56)
+        )
 
 
 def occurrence_numbers(sorted_values: np.ndarray) -> np.ndarray:

@@ -107,7 +107,9 @@ def _decode(vectors: DataFrame, filters: dict[int, CapFilters]) -> DataFrame:
                     )
 
     schema = "node bigint, unit array<double>, cell bigint, filters array<bigint>"
-    return materialize_as_table(vectors.select("node", "vector", "length").mapInArrow(decode, schema))
+    return materialize_as_table(
+        vectors.select("node", "vector", "length").mapInArrow(decode, schema)
+    )
 
 
 def _find_links(decoded: DataFrame, min_cosine: float) -> DataFrame:
@@ -133,7 +135,8 @@ def _find_links(decoded: DataFrame, min_cosine: float) -> DataFrame:
         pairs = attach(pairs, described, f"group_{side}", "left")
     widest = _angle("centre_a", "centre_b") + F.col("radius_a") + F.col("radius_b")
     pairs = materialize_as_table(
-        pairs.withColumn("whole", F.coalesce(widest <= reach, F.lit(False))).drop("centre_a", "centre_b")
+        pairs.withColumn("whole", F.coalesce(widest <= reach, F.lit(False)))
+        .drop("centre_a", "centre_b")
     )
     counted = _count_whole_pairs(members, pairs.where("whole"))
     verified = _verify(members, groups, pairs.where("not whole"), min_cosine)
@@ -147,7 +150,9 @@ def _crowded_centres(decoded: DataFrame) -> Measured:
     some = top_per_group(inside, "cell", [F.xxhash64("unit")], _VECTORS_PER_CENTRE)
     units = some.groupBy("cell").agg(F.sort_array(F.collect_list("unit")).alias("units"))
     zero = F.transform(F.col("units")[0], lambda x: x * 0)
-    total = F.aggregate("units", zero, lambda sums, unit: F.zip_with(sums, unit, lambda a, b: a + b))
+    total = F.aggregate(
+        "units", zero, lambda sums, unit: F.zip_with(sums, unit, lambda a, b: a + b)
+    )
     return measure(units.select("cell", total.alias("centre")))
 
 
@@ -172,8 +177,12 @@ def _count_whole_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
     forth = pairs.select("group_a", F.col("size_b") - itself.cast("int"), "root_b")
     back = pairs.where(~itself).select("group_b", "size_a", "root_a")
     credits = forth.union(back).toDF("group", "links", "root")
-    totals = measure(credits.groupBy("group").agg(F.sum("links").alias("links"), F.min("root").alias("root")))
-    bridges = pairs.select(F.col("root_a").alias("node"), F.lit(0).alias("links"), F.col("root_b").alias("root"))
+    totals = measure(
+        credits.groupBy("group").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    )
+    bridges = pairs.select(
+        F.col("root_a").alias("node"), F.lit(0).alias("links"), F.col("root_b").alias("root")
+    )
     credited = attach(members.where("core").select("group", "node"), totals, "group")
     return credited.select("node", "links", "root").unionByName(bridges)
 
@@ -187,7 +196,12 @@ def _verify(members: DataFrame, groups: Measured, pairs: DataFrame, min_cosine:
         .fillna({"blocks": 1})
         .groupBy("group", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("node", "unit")).alias("held"))
-        .select("group", "block", F.col("held.node").alias("nodes"), F.flatten("held.unit").alias("units")),
+        .select(
+            "group",
+            "block",
+            F.col("held.node").alias("nodes"),
+            F.flatten("held.unit").alias("units"),
+        ),
         as_table=True,
     )
     tiles = pairs.select("group_a", "group_b")
@@ -195,7 +209,7 @@ def _verify(members: DataFrame, groups: Measured, pairs: DataFrame, min_cosine:
         sized = attach(tiles, _as_side(large, side, "blocks"), f"group_{side}", "left")
         numbers = F.sequence(F.lit(0), F.coalesce(f"blocks_{side}", F.lit(1)) - 1)
         tiles = sized.withColumn(f"block_{side}", F.explode(numbers))
-    # Tiles are small to list but costly to fill, so they are spread before their blocks are fetched.
+    # Tiles are small to list but costly to fill, so they are spread before that.
     tiles = tiles.where("group_a != group_b or block_a <= block_b")
     tiles = tiles.repartition(task_count(tiles), *tiles.columns)
     for side in "ab":

@@ -12,7 +12,7 @@ from skillatlas.plans.lineage import measure
 class Forest:
     """Union-find on the numbers below ``size``, for the links that one task finds.
 
-    A task passes on each node's root instead of its links, so dense groups cost no more than chains.
+    A task passes on each node's root and not its links, so dense groups cost no more than chains.
     """
 
     def __init__(self, size: int):

@@ -50,10 +50,13 @@ class Corpus:
     ) -> "Corpus":
         source = F.col(source_column)
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 64 - DRAW_BITS)
-        size = word_count(text_column) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+        size = word_count(text_column) if size is None else size.cast("bigint")
         ledger = materialize_as_table(
             documents.select(
-                F.col(id_column).alias("id"), source.alias("source"), size.alias("size"), draw.alias("draw")
+                F.col(id_column).alias("id"),
+                source.alias("source"),
+                F.greatest(size, F.lit(0)).alias("size"),
+                draw.alias("draw"),
             )
         )
         sources = materialize(ledger.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -120,7 +123,9 @@ def mix_sources(
     targets = targets.withColumn("epochs", whole_epochs.cast("int"))
     missing = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("missing")
     thresholds = _thresholds(corpus.ledger, targets.select("source", "budget", missing))
-    plan = measure(attach(targets, thresholds, ["source", "budget"], "left").fillna({"threshold": 0}))
+    plan = measure(
+        attach(targets, thresholds, ["source", "budget"], "left").fillna({"threshold": 0})
+    )
     return [Mix(corpus, plan.where(F.col("budget") == number)) for number in range(len(shares))]
 
 
@@ -153,7 +158,9 @@ def _thresholds(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
         placed = ledger.where("size > 0").withColumn("prefix", F.shiftright(bucket, BITS_PER_LEVEL))
         inside = attach(placed, searching, ["source", "prefix"], "semi") if settled else placed
         histogram = inside.groupBy("source", "prefix", bucket.alias("bucket")).agg(
-            F.sum("size").alias("size"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+            F.sum("size").alias("size"),
+            F.min("draw").alias("lowest"),
+            F.max("draw").alias("highest")
         )
         through = F.sum("size").over(Window.partitionBy("source", "budget").orderBy("bucket"))
         single = F.col("lowest") == F.col("highest")
@@ -164,7 +171,9 @@ def _thresholds(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
             unsettled=F.count_if(~single),
         )
         threshold = F.col("lowest") + (2 * F.col("missing") >= F.col("size")).cast("int")
-        settled.append(boundaries.frame.where(single).select("source", "budget", threshold.alias("threshold")))
+        settled.append(
+            boundaries.frame.where(single).select("source", "budget", threshold.alias("threshold"))
+        )
         if not boundaries.totals["unsettled"]:
             break
         searching = boundaries.where(~single).select(

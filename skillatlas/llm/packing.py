@@ -18,14 +18,16 @@ from pyspark.sql import types as T
 from skillatlas.llm.arrays import binary_array, running_bounds, unroll
 from skillatlas.llm.tokenizer import Encoder, Vocabulary, encodable
 
-_PIECE_SCHEMA = "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
+_PIECE_SCHEMA = (
+    "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
+)
 _ID_TYPE = np.dtype("<u4")
 _SEQUENCE_BITS_PER_TASK = 36
 _PIECES_PER_BATCH = 1024
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit ``n`` of a bitset tells whether any has ``n`` places free."""
+    """At most ``limit`` open bins. Bit ``n`` of a bitset is set if one has ``n`` places free."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity, self._limit = capacity, limit
@@ -107,7 +109,9 @@ def pack_documents(
                 yield from pieces.to_batches(_PIECES_PER_BATCH)
 
     texts = documents.select(id_column, encodable(text_column))
-    return texts.mapInArrow(pack, T.StructType([texts.schema[0], *T.StructType.fromDDL(_PIECE_SCHEMA)]))
+    return texts.mapInArrow(
+        pack, T.StructType([texts.schema[0], *T.StructType.fromDDL(_PIECE_SCHEMA)])
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

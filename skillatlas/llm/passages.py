@@ -13,6 +13,8 @@ _CHUNK_BYTES = 1 << 19
 _WORD_BUCKETS = 96
 _WORD_LENGTHS = 16
 _RUNS = (1, 2, 4)
+# A sort key holds a text's number in its chunk, the hash of a run and the run's place in the text.
+_RUN_BITS, _PLACE_BITS = 25, 24
 
 
 def _byte_classes() -> np.ndarray:
@@ -54,9 +56,13 @@ def _describe(chunk: Chunk, hasher: SliceHasher) -> tuple[np.ndarray, np.ndarray
     text_words = np.diff(first_word)
     counts = np.maximum(1, -(-text_words // PASSAGE_WORDS))
     texts, numbers = unroll(counts)
-    word_bounds = np.append(first_word[texts] + numbers * text_words[texts] // counts[texts], len(starts))
+    word_bounds = np.append(
+        first_word[texts] + numbers * text_words[texts] // counts[texts], len(starts)
+    )
     later_starts = np.append(starts, 0)[word_bounds[:-1]]
-    byte_bounds = np.append(np.where(numbers == 0, chunk.bounds[texts], later_starts), len(chunk.data))
+    byte_bounds = np.append(
+        np.where(numbers == 0, chunk.bounds[texts], later_starts), len(chunk.data)
+    )
     words, sizes = np.diff(word_bounds), np.diff(byte_bounds)
 
     hashes = hasher(chunk.data, starts, ends)
@@ -100,9 +106,12 @@ def _repeats(hashes: np.ndarray, text_words: np.ndarray) -> Iterator[np.ndarray]
         if run > 1:
             before = np.where(places >= run // 2, np.roll(hashes, run // 2), 0)
             hashes = scramble(hashes + scramble(before))
-        # One sort brings equal runs of a text together, in the order of their positions.
-        keys = np.sort(texts.astype(np.uint64) << 49 | (hashes >> 39) << 24 | (places % (1 << 24)).astype(np.uint64))
-        again = keys[1:][keys[1:] >> 24 == keys[:-1] >> 24]
+        # One sort brings equal runs of a text together, in the order of their places in it.
+        runs = texts.astype(np.uint64) << _RUN_BITS | hashes >> (64 - _RUN_BITS)
+        keys = np.sort(runs << _PLACE_BITS | places.astype(np.uint64) % (1 << _PLACE_BITS))
+        runs, sorted_places = np.divmod(keys, np.uint64(1 << _PLACE_BITS))
+        again = np.flatnonzero(runs[1:] == runs[:-1]) + 1
+        firsts = running_bounds(text_words)[runs[again] >> _RUN_BITS]
         repeats = np.zeros(len(hashes), bool)
-        repeats[running_bounds(text_words)[again >> 49] + (again % (1 << 24)).astype(np.int64)] = True
+        repeats[firsts + sorted_places[again].astype(np.int64)] = True
         yield repeats

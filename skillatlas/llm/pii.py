@@ -20,7 +20,11 @@ SUPPORT, DOUBT = 0.3, 0.2
 
 # Words that suggest a number belongs to a thing and not to a person.
 DOUBTING_WORDS = ("order", "invoice", "serial", "tracking", "version", "isbn", "sku", "part")
-_CALLING_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax", "telefon", "teléfono", "téléphone")
+
+# Words that announce a phone number.
+_CALLING_WORDS = (
+    "phone", "telephone", "tel", "mobile", "call", "fax", "telefon", "teléfono", "téléphone"
+)
 
 # The length of an IBAN in each country (ISO 13616).
 IBAN_LENGTHS = {
@@ -83,7 +87,10 @@ def _digits(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda d: F.when(F.length(d).between(14, 19), passes_luhn(d)).otherwise(False))
+    return let(
+        _digits(match),
+        lambda d: F.when(F.length(d).between(14, 19), passes_luhn(d)).otherwise(False),
+    )
 
 
 def _is_ip(match: Column) -> Column:
@@ -158,7 +165,9 @@ _SPANS = "array<struct<start: int, turn: int, end: int, kind: string, score: dou
 
 
 def personal_spans(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    text: Column | str,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE
 ) -> Column:
     """An array of (kind, start, end, score), by start and then in the order of the recognizers.
 
@@ -174,18 +183,24 @@ def personal_spans(
         by_clue: dict[str, list[Column]] = {}
         for turn, recognizer in enumerate(recognizers):
             by_clue.setdefault(recognizer.clue, []).append(_spans_of(whole, recognizer, turn))
-        found = [F.when(whole.rlike(clue), F.concat(*spans)).otherwise(none) for clue, spans in by_clue.items()]
+        found = [
+            F.when(whole.rlike(clue), F.concat(*spans)).otherwise(none)
+            for clue, spans in by_clue.items()
+        ]
         return F.concat(none, *found)
 
     kept = F.filter(let(text_or_empty(text), all_kinds), lambda span: span["score"] >= min_score)
     return F.transform(
         F.sort_array(kept),
-        lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "score")]),
+        lambda span: F.struct(
+            *[span[name].alias(name) for name in ("kind", "start", "end", "score")]
+        ),
     )
 
 
 def masked(text: Column | str, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans share one."""
+    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlaps share one."""
+    text = F.col(text) if isinstance(text, str) else text
 
     def replace(found: Column, covered: Column, points: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -206,7 +221,7 @@ def masked(text: Column | str, spans: Column) -> Column:
         points = F.encode(F.make_valid_utf8(text), "UTF-32")
         covered = running(found["end"], F.greatest)
         replaced = let(covered, lambda c: let(points, lambda p: replace(found, c, p)))
-        return F.when(F.size(found) > 0, replaced).otherwise(F.col(text) if isinstance(text, str) else text)
+        return F.when(F.size(found) > 0, replaced).otherwise(text)
 
     return let(spans, mask)
 
@@ -230,19 +245,24 @@ def _spans_of(text: Column, recognizer: Recognizer, turn: int) -> Column:
 
     def scored(matches: Column, gaps: Column, ends: Column) -> Column:
         def span(match: Column, i: Column) -> Column:
-            around = F.concat_ws(" ", F.right(gaps[i], F.lit(CONTEXT_LENGTH)), F.left(gaps[i + 1], F.lit(CONTEXT_LENGTH)))
+            around = F.concat_ws(
+                " ",
+                F.right(gaps[i], F.lit(CONTEXT_LENGTH)),
+                F.left(gaps[i + 1], F.lit(CONTEXT_LENGTH)),
+            )
             score = let(
                 around,
                 lambda words: recognizer.score
                 + SUPPORT * _mentions(words, recognizer.supporting)
                 - DOUBT * _mentions(words, DOUBTING_WORDS),
             )
+            at_most_one = F.round(F.least(score, F.lit(1.0)), 6)
             return F.struct(
                 (ends[i] - F.length(match)).alias("start"),
                 F.lit(turn).alias("turn"),
                 ends[i].alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                F.when(recognizer.confirm(match), F.round(F.least(score, F.lit(1.0)), 6)).alias("score"),
+                F.when(recognizer.confirm(match), at_most_one).alias("score"),
             )
 
         return F.transform(matches, span)

@@ -46,7 +46,7 @@ def fit_quality_model(documents: DataFrame, data_dir: str) -> quality.QualityMod
 
 
 def weighted_mix(documents: DataFrame) -> mixing.Mix:
-    """As many words as the documents have, shared out among the sources by the production weights."""
+    """As many words as the documents have, shared among the sources by the production weights."""
     corpus = mixing.Corpus.of(documents)
     weights = mixing.cyclic_weights(corpus, SOURCE_WEIGHTS)
     return mixing.mix_sources(corpus, weights, [1.0], MAX_EPOCHS)[0]
@@ -56,7 +56,9 @@ def checksummed_pieces(documents: DataFrame) -> DataFrame:
     """The packed pieces, each with the CRC-32 of its token ids and then the ids themselves."""
     pieces = packing.pack_documents(documents, Vocabulary.load(), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +126,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every length in tokens: its documents, its quantile and what a limit there would keep."""
-    return token_counts.length_histogram(read_table(spark, data_dir, "documents"), Vocabulary.load())
+    return token_counts.length_histogram(
+        read_table(spark, data_dir, "documents"), Vocabulary.load()
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of four kinds."""
+    """Each document's personal data as ``kind:start:end``, with four kinds counted and hashed."""
     documents = read_table(spark, data_dir, "documents")
     found = documents.select("doc_id", pii.personal_spans("text").alias("found"))
 

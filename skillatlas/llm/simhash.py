@@ -52,7 +52,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(data.as_py()) for data in texts.cast(pa.large_binary())], pa.int64())
+        return pa.array(
+            [of_text(data.as_py()) for data in texts.cast(pa.large_binary())], pa.int64()
+        )
 
     return fingerprints(text)
 
@@ -100,14 +102,16 @@ def drop_near_duplicates(
 
 
 def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the distinct values in ``node`` just as all close pairs would."""
+    """Links ``(a, b)`` that connect the distinct values in ``node`` as all close pairs would."""
     masks = _bucket_masks(max_distance)
     shards = max(1, math.ceil(2 * fingerprints.rows * len(masks) / PART_SIZE))
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     placed = fingerprints.frame.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     placed = placed.withColumn("shard", F.pmod("bucket", F.lit(shards)))
     crowded = measure(
-        placed.groupBy("shard").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts")).where("parts > 1")
+        placed.groupBy("shard")
+        .agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
+        .where("parts > 1")
     )
     parts = (
         attach(placed, crowded, "shard", "left")
@@ -118,7 +122,8 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     )
     tree_columns = [f"{name} array<bigint>" for name in BKTrees._fields]
     built = measure(
-        parts.mapInArrow(_with_trees, ", ".join([parts.schema.toDDL(), *tree_columns])), as_table=True
+        parts.mapInArrow(_with_trees, ", ".join([parts.schema.toDDL(), *tree_columns])),
+        as_table=True
     )
     later_parts = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
     probes = built.frame.select("shard", later_parts, "bucket", "node")
@@ -129,7 +134,9 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
             for row in range(batch.num_rows):
                 trees = BKTrees(*(_numbers(batch, name, row) for name in BKTrees._fields))
                 buckets, probing = _numbers(batch, "bucket", row), _numbers(batch, "node", row)
-                known, slots = np.unique(np.append(probing, trees.fingerprints), return_inverse=True)
+                known, slots = np.unique(
+                    np.append(probing, trees.fingerprints), return_inverse=True
+                )
                 forest = Forest(len(known))
                 for probe, node in search_trees(trees, buckets, probing, max_distance):
                     forest.link(slots[probe], slots[len(probing) + node])
@@ -148,7 +155,9 @@ def _identity(id_column: str, text_column: str) -> Column:
     )
 
 
-def _signed(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+def _signed(
+    documents: DataFrame, shingle_words: int, id_column: str, text_column: str
+) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     return materialize_as_table(

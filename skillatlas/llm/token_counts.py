@@ -50,7 +50,9 @@ def length_histogram(
     counted = measure(
         documents.groupBy(token_count(text_column, vocabulary).alias("length"))
         .agg(F.count("*").alias("documents"))
-        .withColumns({"tokens": length * F.col("documents"), "band": F.floor(length / LENGTHS_PER_BAND)}),
+        .withColumns(
+            {"tokens": length * F.col("documents"), "band": F.floor(length / LENGTHS_PER_BAND)}
+        ),
         documents=F.sum("documents"),
         tokens=F.sum("tokens"),
     )
@@ -58,13 +60,17 @@ def length_histogram(
     bands = counted.frame.groupBy("band").agg(*[F.sum(name).alias(name) for name in amounts])
     downward = Window.orderBy(F.desc("band"))
     above = bands.select(
-        "band", *[(F.sum(name).over(downward) - F.col(name)).alias(f"{name}_above") for name in amounts]
+        "band",
+        *[(F.sum(name).over(downward) - F.col(name)).alias(f"{name}_above") for name in amounts]
     )
     within = Window.partitionBy("band").orderBy(length.desc())
     summed = attach(counted.frame, above, "band").select(
         "length",
         "documents",
-        *[(F.sum(name).over(within) + F.col(f"{name}_above")).alias(f"{name}_from") for name in amounts],
+        *[
+            (F.sum(name).over(within) + F.col(f"{name}_above")).alias(f"{name}_from")
+            for name in amounts
+        ],
         *[F.lit(counted.totals[name]).cast("bigint").alias(f"total_{name}") for name in amounts],
     )
     no_longer = F.col("total_documents") - F.col("documents_from") + F.col("documents")
@@ -89,7 +95,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     asked = histogram.withColumn("limit", F.explode(array_literal(list(limits), "bigint")))
     beyond = F.col("length") > F.col("limit")
     sums = asked.groupBy("limit", "total_tokens").agg(
-        *[F.max(F.when(beyond, F.col(name)).otherwise(0)).alias(name) for name in ("documents_from", "tokens_from")]
+        *[
+            F.max(F.when(beyond, F.col(name)).otherwise(0)).alias(name)
+            for name in ("documents_from", "tokens_from")
+        ]
     )
     kept = _kept(F.col("limit"))
     return sums.select(

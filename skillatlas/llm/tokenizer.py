@@ -86,13 +86,16 @@ class Encoder:
 
     @cached_property
     def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray] | None:
-        """The same merges in ``tiktoken`` and the bytes that each id spans, if they are the same."""
+        """The merges in ``tiktoken`` and the bytes that each id spans, if it can apply them."""
         ranks = _byte_ranks(json.loads(self._definition))
         if ranks is None:
             return None
         spans = np.zeros(max(ranks.values()) + 1, np.int64)
         spans[list(ranks.values())] = list(map(len, ranks))
-        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), spans
+        merger = tiktoken.Encoding(
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        return merger, spans
 
     def _distinct_words(self, words: pa.Array) -> pa.LargeListArray:
         data, bounds = bytes_and_bounds(words)
@@ -100,7 +103,9 @@ class Encoder:
         plain = (lengths > 1) & (lengths <= _PLAIN_WORD_BYTES)
         plain &= np.maximum.reduceat(data, starts) <= _LAST_PLAIN_BYTE
         plain &= (data[starts] == 0x20) & _VISIBLE[data.take(starts + 1, mode="clip")]
-        encoded = pa.concat_arrays([self._quickly(words.filter(plain)), self._slowly(words.filter(~plain))])
+        encoded = pa.concat_arrays(
+            [self._quickly(words.filter(plain)), self._slowly(words.filter(~plain))]
+        )
         return encoded.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     def _quickly(self, words: pa.Array) -> pa.LargeListArray:
@@ -108,7 +113,9 @@ class Encoder:
         merger, spans = self._merger
         data, bounds = bytes_and_bounds(words)
         ids = merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-        return pa.LargeListArray.from_arrays(np.searchsorted(running_bounds(spans[ids]), bounds), ids)
+        return pa.LargeListArray.from_arrays(
+            np.searchsorted(running_bounds(spans[ids]), bounds), ids
+        )
 
     def _slowly(self, texts: pa.Array) -> pa.LargeListArray:
         kind = pa.large_list(pa.uint32())
@@ -151,4 +158,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or not all(letter in model["vocab"] for letter in alphabet):
         return None
-    return {token.translate(hidden).encode("latin-1"): model["vocab"][token] for token in alphabet + merged}
+    return {
+        token.translate(hidden).encode("latin-1"): model["vocab"][token]
+        for token in alphabet + merged
+    }

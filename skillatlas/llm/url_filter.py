@@ -87,7 +87,9 @@ def _keyed_rules(rules: DataFrame) -> Measured:
     valid = rules.where(
         (host != "") & ~F.concat(host, path).contains(_END) & F.col("verdict").isin(*VERDICTS)
     )
-    key = F.concat(_host_key(_labels(host)), F.when(path == "", "").otherwise(F.concat(F.lit(_END), path)))
+    key = F.concat(
+        _host_key(_labels(host)), F.when(path == "", "").otherwise(F.concat(F.lit(_END), path))
+    )
     fit = F.struct(
         F.length(F.concat(host, path)).alias("length"),
         F.length(host).alias("host_length"),
@@ -128,9 +130,13 @@ def _stacks(rules: Measured) -> DataFrame:
 
 def _sweep(stacks: DataFrame, probes: DataFrame, ranges: KeyRanges) -> DataFrame:
     """The best ``fit`` among the rules that are active at each probe, where there is any."""
-    stacks, probes = (side.withColumn("range", ranges.number(F.col("key"))) for side in (stacks, probes))
+    stacks, probes = (
+        side.withColumn("range", ranges.number(F.col("key"))) for side in (stacks, probes)
+    )
     # A range starts with the last stack of the ranges before it. There is one row for each range.
-    last = stacks.groupBy("range").agg(F.max("key").alias("key"), F.max_by("stack", "key").alias("stack"))
+    last = stacks.groupBy("range").agg(
+        F.max("key").alias("key"), F.max_by("stack", "key").alias("stack")
+    )
     until = F.lead("range", 1, ranges.count - 1).over(Window.orderBy("range"))
     carried = (
         last.withColumn("until", until)
@@ -138,7 +144,9 @@ def _sweep(stacks: DataFrame, probes: DataFrame, ranges: KeyRanges) -> DataFrame
         .select("key", "stack", F.explode(F.sequence(F.col("range") + 1, "until")).alias("range"))
     )
     events = stacks.unionByName(carried).unionByName(probes, allowMissingColumns=True)
-    so_far = Window.partitionBy("range").orderBy("key", "host").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range").orderBy("key", "host").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     swept = ranges.deal(events, "range").withColumn("stack", F.last("stack", True).over(so_far))
     active = F.filter("stack", lambda fit: F.col("key").startswith(fit["key"]))
     return swept.select("host", "path", F.array_max(active).alias("fit")).dropna()

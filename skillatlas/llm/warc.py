@@ -19,7 +19,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from skillatlas.llm.ranges import KeyRanges, even_ranges
 from skillatlas.llm.warc_records import Capture, file_info, gzip_member, page_record, read_pages
 from skillatlas.plans.joins import task_count
 from skillatlas.plans.lineage import measure
+from skillatlas.sources.first_lines import locate
 from skillatlas.sources.folders import complete_folders, qualified
 
 MANIFEST_SCHEMA = "file string, records bigint, bytes bigint, sha256 string"
@@ -45,7 +45,7 @@ _BATCH_BYTES = 1 << 23
 
 @dataclass(frozen=True)
 class ArchiveFormat:
-    """``date`` is every record's WARC-Date. Payloads below ``min_revisit_bytes`` are always stored."""
+    """Every record bears ``date``. Payloads below ``min_revisit_bytes`` are always stored."""
 
     date: str = "1970-01-01T00:00:00Z"
     max_file_bytes: int = 1_000_000_000
@@ -127,12 +127,14 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     schema = to_arrow_schema(T.StructType.fromDDL(_PAGE_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _locate(folder)
+        store, path = locate(folder)
         for name, expected in _rows(batches):
             rows, held, found = [], 0, 0
             with store.open_input_stream(f"{path}/{name}", None, _BUFFER_BYTES) as packed:
                 for page in read_pages(io.BufferedReader(gzip.open(packed), _BUFFER_BYTES)):
-                    rows.append(page._asdict() | {"file": name} | ({} if payloads else {"payload": None}))
+                    rows.append(
+                        page._asdict() | {"file": name} | ({} if payloads else {"payload": None})
+                    )
                     held, found = held + page.payload_bytes + 1024, found + 1
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -181,7 +183,7 @@ def _write_files(
     folder: str, shard: int, members: Iterator[bytes], archive_format: ArchiveFormat
 ) -> list[dict]:
     """Fill one file after another up to the compressed size, giving their manifest entries."""
-    store, path = _locate(folder)
+    store, path = locate(folder)
     store.create_dir(path)
     entries, member = [], next(members, None)
     while member is not None:
@@ -191,12 +193,16 @@ def _write_files(
         size, records, digest = len(opening), 0, hashlib.sha256(opening)
         with store.open_output_stream(temporary, None, _BUFFER_BYTES) as file:
             file.write(opening)
-            while member is not None and (not records or size + len(member) <= archive_format.max_file_bytes):
+            while member is not None and (
+                not records or size + len(member) <= archive_format.max_file_bytes
+            ):
                 file.write(member)
                 digest.update(member)
                 size, records, member = size + len(member), records + 1, next(members, None)
         store.move(temporary, f"{path}/{name}")
-        entries.append({"file": name, "records": records, "bytes": size, "sha256": digest.hexdigest()})
+        entries.append(
+            {"file": name, "records": records, "bytes": size, "sha256": digest.hexdigest()}
+        )
     return entries
 
 
@@ -204,10 +210,3 @@ def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[tup
     for batch in batches:
         for start in range(0, batch.num_rows, at_once):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a folder as Spark names it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

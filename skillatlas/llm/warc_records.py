@@ -19,7 +19,7 @@ _GZIP_FRAMING = 31
 
 
 class Capture(NamedTuple):
-    """What names a record: the page's id and URL, its payload's SHA-1, and its number of repeats."""
+    """What names a record: the page's id and URL, its payload's SHA-1, and which repeat it is."""
 
     id: str | None
     url: str | None

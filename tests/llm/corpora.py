@@ -15,7 +15,9 @@ CLASHING = (
     "target", "weight", "shard", "range", "ids", "piece", "fit", "a.b", "_lookup_source", "col",
 )
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Two  words", "naïve Ünï 😀 \ufeff\x00 漢字\u00a0x\u2003y", "a" * 5_000]
+ODD_TEXTS = [
+    None, "", " \t\n", "one", "Two  words", "naïve Ünï 😀 \ufeff\x00 漢字\u00a0x\u2003y", "a" * 5_000
+]
 
 
 def prose(seed: int, words: int) -> str:

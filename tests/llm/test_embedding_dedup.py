@@ -53,7 +53,9 @@ def test_crowds_chains_and_near_misses_equal_all_pairs(spark, no_broadcast, monk
     monkeypatch.setattr(embedding_dedup, "BLOCK_SIZE", 16)
     rng = np.random.default_rng(2)
     seeds = unit_rows(rng.standard_normal((60, 64)))
-    chain = list(itertools.accumulate(range(12), lambda v, _: at_cosine(v, 0.95, rng), initial=seeds[:1]))
+    chain = list(
+        itertools.accumulate(range(12), lambda v, _: at_cosine(v, 0.95, rng), initial=seeds[:1])
+    )
     vectors = np.vstack(
         [
             seeds[1:],
@@ -73,15 +75,25 @@ def test_crowds_chains_and_near_misses_equal_all_pairs(spark, no_broadcast, monk
 def test_a_crowd_of_near_copies_is_counted_and_not_paired(spark):
     """Its 12,000 vectors have 72 million links."""
     rng = np.random.default_rng(3)
-    crowd = at_cosine(np.repeat(unit_rows(rng.standard_normal((1, 32))), 12_000, axis=0), 0.999, rng)
+    crowd = at_cosine(
+        np.repeat(unit_rows(rng.standard_normal((1, 32))), 12_000, axis=0), 0.999, rng
+    )
     found = near_duplicate_vectors(small_table(spark, list(enumerate(crowd.tolist())), EMBEDDINGS))
     assert_rows(found.groupBy("n_links", "component_id").count(), [(11_999, 0, 12_000)])
 
 
 def test_odd_vectors_and_ids(spark):
-    lonely = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    lonely = [
+        None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0],
+        [1.0, 0.0, 0.0],
+    ]
     rows = list(enumerate(lonely, 10)) + [
-        (5, [1.0, 0.0]), (5, [1.0, 0.0]), (None, [1e300, 1e298]), (None, [0.0, -1e-300]), (7, [2.0]), (8, [3.0])
+        (5, [1.0, 0.0]),
+        (5, [1.0, 0.0]),
+        (None, [1e300, 1e298]),
+        (None, [0.0, -1e-300]),
+        (7, [2.0]),
+        (8, [3.0])
     ]
     found = near_duplicate_vectors(with_clashing_columns(small_table(spark, rows, EMBEDDINGS)))
     assert_rows(

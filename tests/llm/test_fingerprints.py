@@ -34,7 +34,10 @@ def test_phrases_nest_and_cover_the_text(spark):
         assert {start for start, _, _ in spans} <= below and 2 * len(spans) <= max(2, len(below))
         below = {start for start, _, _ in spans}
         for start, end, name in spans:
-            assert content.setdefault((level, name), text.encode()[start:end]) == text.encode()[start:end]
+            assert (
+                content.setdefault((level, name), text.encode()[start:end])
+                == text.encode()[start:end]
+            )
     assert below == {0}
 
 
@@ -51,11 +54,20 @@ def test_a_shared_passage_has_the_same_interior_at_any_offset(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(3, 3_000), prose(4, 3_000).upper()
-    pairs = [(share, text, other[: int((1 - share) * len(text))] + text[: int(share * len(text))]) for share in (0.0, 0.5, 0.9, 1.0)]
-    frame = small_table(spark, [*pairs, (1.0, None, ""), (0.0, "", "x")], "share double, a string, b string")
-    for share, found in rows_of(frame.select("share", likeness(fingerprint("a"), fingerprint("b")))):
+    pairs = [
+        (share, text, other[: int((1 - share) * len(text))] + text[: int(share * len(text))])
+        for share in (0.0, 0.5, 0.9, 1.0)
+    ]
+    frame = small_table(
+        spark, [*pairs, (1.0, None, ""), (0.0, "", "x")], "share double, a string, b string"
+    )
+    for share, found in rows_of(
+        frame.select("share", likeness(fingerprint("a"), fingerprint("b")))
+    ):
         assert abs(found - share / (2 - share)) <= (0.2 if 0 < share < 1 else 0.02)
-    assert_rows(spark.range(1).select(likeness(F.lit(None).cast("string"), F.lit("0" * 272))), [(None,)])
+    assert_rows(
+        spark.range(1).select(likeness(F.lit(None).cast("string"), F.lit("0" * 272))), [(None,)]
+    )
 
 
 def test_an_empty_table(spark):

@@ -44,12 +44,16 @@ def test_thresholds_equal_a_sort_and_budgets_nest(spark, no_broadcast):
         "id as doc_id", "'' as text", "if(id % 3 = 0, 'b', 'a') as source", "id % 50 as tokens"
     )
     corpus = Corpus.of(frame, size=F.col("tokens"))
-    weights = small_table(spark, [("a", 1.0), ("b", 1.0), ("b", 2.0)], "source string, weight double")
+    weights = small_table(
+        spark, [("a", 1.0), ("b", 1.0), ("b", 2.0)], "source string, weight double"
+    )
     small, large = (mix.decisions().toPandas() for mix in mix_sources(corpus, weights, [0.1, 0.9]))
     assert (small.set_index("id").copies <= large.set_index("id").copies.loc[small.id]).all()
     draws = corpus.ledger.toPandas().set_index("id").draw
     for mix, share in ((small, 0.1), (large, 0.9)):
-        for source, own in mix.assign(draw=draws.loc[mix.id].values).sort_values("draw").groupby("source"):
+        for source, own in mix.assign(
+            draw=draws.loc[mix.id].values
+        ).sort_values("draw").groupby("source"):
             target = share * mix["size"].sum() * {"a": 0.25, "b": 0.75}[source]
             epochs, rest = divmod(target, own["size"].sum())
             sized = own[own["size"] > 0]
@@ -58,7 +62,9 @@ def test_thresholds_equal_a_sort_and_budgets_nest(spark, no_broadcast):
 
 
 def test_odd_rows_and_limits(spark):
-    rows = [(1, "a b", "Z"), (1, "a b", "Z"), (None, None, "a"), (2, " \t", "a"), (3, "x\u00a0y", "é")]
+    rows = [
+        (1, "a b", "Z"), (1, "a b", "Z"), (None, None, "a"), (2, " \t", "a"), (3, "x\u00a0y", "é")
+    ]
     rows += [(n, "w " * 10, None) for n in range(10, 20)]
     frame = with_clashing_columns(documents(spark, rows))
     corpus = Corpus.of(frame)
@@ -78,7 +84,9 @@ def test_odd_rows_and_limits(spark):
 
 def test_a_budget_beyond_all_limits_and_sources_without_weight(spark):
     corpus = Corpus.of(documents(spark, [(1, "a b", "x"), (2, "c", "y"), (3, "d", "z")]))
-    weights = small_table(spark, [("x", 1.0), ("y", -1.0), ("q", 9.0)], "source string, weight double")
+    weights = small_table(
+        spark, [("x", 1.0), ("y", -1.0), ("q", 9.0)], "source string, weight double"
+    )
     (mix,) = mix_sources(corpus, weights, [100.0], max_epochs=2)
     assert_rows(mix.decisions().select("id", "copies"), [(1, 2), (2, 0), (3, 0)])
 

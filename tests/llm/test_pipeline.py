@@ -10,7 +10,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 def write_tables(folder, docs, labels: list[tuple]) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(docs.sparkSession, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    small_table(docs.sparkSession, labels, "doc_id bigint, quality int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 
@@ -20,7 +22,9 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     junk = [(100 + n, prose(n, 99).upper().replace(" ", "$$$ "), "a") for n in range(30)]
     planted = [(200, good[3][1], "a"), (201, prose(77, 150) + " ann@example.org", "a")]
     labels = [(n, 1) for n in range(45)] + [(n, 0) for n in range(100, 120)]
-    tables, output = write_tables(tmp_path, documents(spark, good + junk + planted), labels), f"{tmp_path}/out"
+    tables, output = write_tables(
+        tmp_path, documents(spark, good + junk + planted), labels
+    ), f"{tmp_path}/out"
 
     def stop(*_):
         raise InterruptedError("stopped by the test")
@@ -29,10 +33,14 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("mixing", stop)])
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, tables, output)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:3]] + stages[3:])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:3]] + stages[3:]
+    )
     pieces = corpus_pipeline.run(spark, tables, output).collect()
 
-    kept, unique, masked, mixed = (spark.read.parquet(f"{output}/{name}").collect() for name, _ in stages[:4])
+    kept, unique, masked, mixed = (
+        spark.read.parquet(f"{output}/{name}").collect() for name, _ in stages[:4]
+    )
     assert sorted(row.doc_id for row in kept) == [*range(60), 200, 201]
     assert sorted(row.doc_id for row in unique) == [*range(60), 201]
     (changed,) = set(masked) - set(unique)
@@ -48,10 +56,14 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, rows))
     tables = write_tables(tmp_path, docs, [(None, 0), (3, None)])
     assert corpus_pipeline.run(spark, tables, f"{tmp_path}/out").count() > 0
-    stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stored)
     assert [stage.count() for stage in stored[:3]] == [10, 7, 7]
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, []), []))) == []
+    assert rows_of(
+        corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, []), []))
+    ) == []

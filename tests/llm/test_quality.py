@@ -17,7 +17,8 @@ LABELS = "doc_id bigint, quality int"
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = attention.initial_weights(5, rng) | {"output": rng.standard_normal(attention.HIDDEN)}
-    features, counts, targets = rng.standard_normal((9, 5)), np.array([1, 5, 3]), np.array([1, 0, 0.5])
+    features = rng.standard_normal((9, 5))
+    counts, targets = np.array([1, 5, 3]), np.array([1, 0, 0.5])
 
     def loss(changed: dict) -> float:
         scores, _ = attention.GatedAttention(weights | changed).apply(features, counts)
@@ -47,9 +48,13 @@ def test_one_bad_passage_anywhere_is_found_and_attended_to(spark):
         return " ".join(parts)
 
     frame = documents(spark, [(n, text(n)) for n in range(240)])
-    model = quality.fit_quality(frame, small_table(spark, [(n, 1 - n % 2) for n in range(160)], LABELS))
+    model = quality.fit_quality(
+        frame, small_table(spark, [(n, 1 - n % 2) for n in range(160)], LABELS)
+    )
     unseen = frame.where("doc_id >= 160")
-    for n, score, weights in rows_of(unseen.select("doc_id", model.score("text"), model.attention("text"))):
+    for n, score, weights in rows_of(
+        unseen.select("doc_id", model.score("text"), model.attention("text"))
+    ):
         assert (score < 0.3) == bool(n % 2) and sum(weights) == pytest.approx(1)
         assert not n % 2 or np.argmax(weights) == n % 12
     reloaded = quality.QualityModel(attention.GatedAttention.from_json(model.network.to_json()))
@@ -58,7 +63,9 @@ def test_one_bad_passage_anywhere_is_found_and_attended_to(spark):
 
 def test_the_sample_for_fitting_is_bounded(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(quality, "fit_attention", lambda _, counts, *__: seen.append(counts.tolist()))
+    monkeypatch.setattr(
+        quality, "fit_attention", lambda _, counts, *__: seen.append(counts.tolist())
+    )
     frame = documents(spark, [(n, prose(n, 300)) for n in range(30)] + [(0, prose(0, 300))] * 50)
     labels = small_table(spark, [(n, 1) for n in range(500)], LABELS)
     quality.fit_quality(frame, labels, max_documents=10)
@@ -69,11 +76,15 @@ def test_the_sample_for_fitting_is_bounded(spark, monkeypatch):
 def test_odd_rows_get_a_score(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (3, "one"), (50, prose(0, 200_000))]
     frame = with_clashing_columns(documents(spark, rows))
-    labels = small_table(spark, [(0, 0), (3, 1), (3, 0), (4, None), (5, 7), (None, 1), (6, 1)], LABELS)
+    labels = small_table(
+        spark, [(0, 0), (3, 1), (3, 0), (4, None), (5, 7), (None, 1), (6, 1)], LABELS
+    )
     model = quality.fit_quality(frame, with_clashing_columns(labels))
     scores = rows_of(frame.select("doc_id", model.score("text")))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[0] == pytest.approx(dict(scores)[1]) and dict(scores)[3] == pytest.approx(0.5, abs=0.1)
+    assert dict(scores)[0] == pytest.approx(dict(scores)[1]) and dict(scores)[3] == pytest.approx(
+        0.5, abs=0.1
+    )
     assert model.keep(frame, 0.3).dtypes == frame.dtypes
 
 
@@ -86,5 +97,7 @@ def test_held_out_documents_of_the_sample_are_judged_rightly(spark, sample_dir,
     labels = {row["doc_id"]: row["quality"] for row in sample("labels")}
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    right = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert len(rows) == len(sample("documents")) and np.mean(right) >= 0.97

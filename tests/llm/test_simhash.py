@@ -20,12 +20,16 @@ def plain_simhash(text: str | None) -> int:
     shingles = Counter(" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words))))
     hashes = [(xxhash.xxh64_intdigest(s.encode(), 42), n) for s, n in shingles.items()]
     total = shingles.total()
-    return sum(1 << bit for bit in range(64) if 2 * sum(n for h, n in hashes if h >> bit & 1) > total)
+    return sum(
+        1 << bit for bit in range(64) if 2 * sum(n for h, n in hashes if h >> bit & 1) > total
+    )
 
 
 def plain_groups(rows: list[tuple]) -> list[tuple]:
     ids, prints = [row[0] for row in rows], [plain_simhash(row[1]) for row in rows]
-    close = [(a, b) for a, x in enumerate(prints) for b in range(a) if (x ^ prints[b]).bit_count() <= 2]
+    close = [
+        (a, b) for a, x in enumerate(prints) for b in range(a) if (x ^ prints[b]).bit_count() <= 2
+    ]
     return list(zip(ids, prints, smallest_reachable(len(rows), close, ids)))
 
 
@@ -71,7 +75,9 @@ def odd_rows() -> list[tuple]:
 
 def test_odd_rows_are_grouped_like_any_other(spark):
     found = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, odd_rows())))
-    assert_rows(found, [(i, int(np.uint64(p).view(np.int64)), c) for i, p, c in plain_groups(odd_rows())])
+    assert_rows(
+        found, [(i, int(np.uint64(p).view(np.int64)), c) for i, p, c in plain_groups(odd_rows())]
+    )
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
@@ -91,4 +97,6 @@ def test_an_empty_table(spark):
 def test_the_sample_equals_all_pairs(spark, sample_dir, sample):
     expected = plain_groups([(row["doc_id"], row["text"]) for row in sample("documents")])
     assert any(doc_id != leader for doc_id, _, leader in expected)
-    assert_rows(queries.simhash_duplicates(spark, sample_dir), [(i, f"{p:016x}", c) for i, p, c in expected])
+    assert_rows(
+        queries.simhash_duplicates(spark, sample_dir), [(i, f"{p:016x}", c) for i, p, c in expected]
+    )

@@ -30,7 +30,17 @@ def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
 def test_the_fast_path_gives_the_plain_ids(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizer, "CHUNK_BYTES", 20_000)
     rng = random.Random(0)
-    parts = [*"    \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.-0a", "'s", "'ll", "the", "É", "я", "漢", "😀", "<|endoftext|>"]
+    parts = [
+        *"    \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.-0a",
+        "'s",
+        "'ll",
+        "the",
+        "É",
+        "я",
+        "漢",
+        "😀",
+        "<|endoftext|>",
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(6_000)]
     texts += [f"x {c}{c}a {c}1 a{c} {c}  .{c}" for c in map(chr, range(0x520))]
     texts += [*ODD_TEXTS, " " * 30_000 + "x", prose(1, 9_000)]
@@ -42,13 +52,17 @@ def test_another_kind_of_vocabulary_is_used_as_it_is():
     vocabulary = Vocabulary.load("word_bpe_49k.json")
     plain = tokenizers.Tokenizer.from_str(vocabulary.definition)
     texts = ["Hello  World", "", prose(2, 200)]
-    assert encoded(vocabulary, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoded(vocabulary, texts) == [
+        plain.encode(t, add_special_tokens=False).ids for t in texts
+    ]
 
 
 def test_the_histogram_answers_like_the_lengths_themselves(spark, vocabulary, plain_ids):
     rows = ODD_ROWS + [(n, prose(n, n * n % 700)) for n in range(60)]
     lengths = sorted(len(plain_ids(text)) for _, text in rows)
-    histogram = token_counts.length_histogram(with_clashing_columns(documents(spark, rows)), vocabulary)
+    histogram = token_counts.length_histogram(
+        with_clashing_columns(documents(spark, rows)), vocabulary
+    )
 
     def kept(limit: int) -> int:
         return sum(min(n, limit) for n in lengths)
@@ -56,7 +70,8 @@ def test_the_histogram_answers_like_the_lengths_themselves(spark, vocabulary, pl
     def row(length: int) -> tuple:
         longer = [n for n in lengths if n >= length]
         no_longer = sum(n <= length for n in lengths) / len(rows)
-        return length, lengths.count(length), len(longer), sum(longer), len(rows), sum(lengths), no_longer, kept(length)
+        sums = len(longer), sum(longer), len(rows), sum(lengths)
+        return length, lengths.count(length), *sums, no_longer, kept(length)
 
     assert_rows(histogram, [row(length) for length in set(lengths)])
     limits, shares = [0, 1, lengths[30], lengths[30] + 1, 10**9], [0.0, 0.25, 0.5, 0.99, 1.0]
@@ -110,10 +125,16 @@ def test_odd_rows_are_packed_whole(spark, vocabulary, plain_ids):
     pieces = pack_documents(frame, vocabulary, 16, end_id=7, open_bins=4).cache()
     assert_rows(
         pieces.select("doc_id", "piece", "start", "length", "ids"),
-        [(doc_id, *piece) for doc_id, text in rows for piece in plain_pieces(plain_ids(text) + [7], 16)],
+        [
+            (doc_id, *piece)
+            for doc_id, text in rows
+            for piece in plain_pieces(plain_ids(text) + [7], 16)
+        ],
     )
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
-    assert assert_gapless(rows_of(pieces.select("sequence_id", "offset", "length")), 16) == len(sequences)
+    assert assert_gapless(
+        rows_of(pieces.select("sequence_id", "offset", "length")), 16
+    ) == len(sequences)
     for row in pieces.collect():
         assert row.offset in sequences[row.sequence_id].offsets
         assert sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids)
@@ -129,7 +150,9 @@ def test_the_sample_is_packed_tightly(spark, sample_dir, sample, plain_ids):
     assert sorted(row[:5] for row in found) == sorted(expected)
     tokens = sum(row[3] for row in found)
     assert assert_gapless([(*row[5:], row[3]) for row in found], 2048) <= 1.005 * tokens / 2048 + 1
-    assert queries.token_lengths(spark, sample_dir).first().total_tokens == tokens - len(sample("documents"))
+    assert queries.token_lengths(spark, sample_dir).first().total_tokens == tokens - len(
+        sample("documents")
+    )
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -52,12 +52,19 @@ def test_odd_urls_and_rules(spark):
     # All of these addresses are made up.
     urls = [
         None, "", "example.com/en/", "://", "x://WWW.Example.COM/en/?a#b", "x://example.com",
-        "x://example.com?/en/", "x://notexample.com/en/", "x://example.com:80/en/", "x://É.net/es/\n",
+        "x://example.com?/en/",
+        "x://notexample.com/en/",
+        "x://example.com:80/en/",
+        "x://É.net/es/\n",
         "x://example.com/EN/", "a://net/fr/b://com/", "x://example.com/en/" + "x" * 200_000, None,
     ]
-    ignored = [(None, "/", "block"), ("", "", "block"), ("com", "/#", "block"), ("com", "/en", None)]
+    ignored = [
+        (None, "/", "block"), ("", "", "block"), ("com", "/#", "block"), ("com", "/en", None)
+    ]
     pages = with_clashing_columns(small_table(spark, [(None, url) for url in urls], PAGES))
-    judged = judge_urls(pages.withColumn("Host", F.lit(1)), rule_table(spark, [*queries.URL_RULES, *ignored]))
+    judged = judge_urls(
+        pages.withColumn("Host", F.lit(1)), rule_table(spark, [*queries.URL_RULES, *ignored])
+    )
     assert judged.columns == [*pages.columns, "host", "path", "rule", "verdict"]
     assert_rows(
         judged.select("key", "host", "path", "rule", "verdict"),
@@ -67,7 +74,10 @@ def test_odd_urls_and_rules(spark):
 
 def test_no_rules_or_no_pages(spark):
     pages, no_pages = (small_table(spark, rows, PAGES) for rows in ([(1, "x://a/b")], []))
-    assert_rows(judge_urls(pages, rule_table(spark, []), "block"), [(1, "x://a/b", "a", "/b", None, "block")])
+    assert_rows(
+        judge_urls(pages, rule_table(spark, []), "block"),
+        [(1, "x://a/b", "a", "/b", None, "block")],
+    )
     assert rows_of(judge_urls(no_pages, rule_table(spark, queries.URL_RULES))) == []
 
 

@@ -28,7 +28,12 @@ def plain_records(pages: list[tuple]) -> list[tuple]:
     for page_id, _, html in sorted(pages):
         first.setdefault(html, page_id)
     return [
-        (i, len(html.encode()), digest(html), *(("response", None) if first[html] == i else ("revisit", first[html])))
+        (
+            i,
+            len(html.encode()),
+            digest(html),
+            *(("response", None) if first[html] == i else ("revisit", first[html])),
+        )
         for i, _, html in pages
     ]
 
@@ -39,7 +44,9 @@ def files(folder: Path) -> dict[str, bytes]:
 
 def test_files_roll_are_listed_and_do_not_depend_on_the_input_order(spark, tmp_path):
     manifest = write_archive(small_table(spark, CRAWL, PAGES), str(tmp_path / "a b"), ROLLING, 5)
-    write_archive(small_table(spark, CRAWL[::-1], PAGES).repartition(7), str(tmp_path / "c"), ROLLING, 5)
+    write_archive(
+        small_table(spark, CRAWL[::-1], PAGES).repartition(7), str(tmp_path / "c"), ROLLING, 5
+    )
     written = files(tmp_path / "a b")
     assert written == files(tmp_path / "c") and len(written) > 10
     assert max(map(len, written.values())) <= 4_000 and not list(tmp_path.rglob("*.open"))
@@ -49,14 +56,19 @@ def test_files_roll_are_listed_and_do_not_depend_on_the_input_order(spark, tmp_p
     )
     stored = read_archive(spark, str(tmp_path / "a b"))
     assert_rows(
-        stored.selectExpr("bigint(id)", "payload_bytes", "payload_digest", "record_type", "bigint(refers_to)"),
+        stored.selectExpr(
+            "bigint(id)", "payload_bytes", "payload_digest", "record_type", "bigint(refers_to)"
+        ),
         plain_records(CRAWL),
     )
     ids = {row.id: row.record_id for row in stored.collect()}
     everything = b"".join(map(gzip.decompress, written.values()))
     assert everything.count(f"WARC-Refers-To: {ids['4']}\r\n".encode()) == 48
     first_member = zlib.decompressobj(31).decompress(written["part-00000-00000.warc.gz"])
-    assert first_member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") and first_member.count(b"WARC/") == 1
+    assert (
+        first_member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
+        and first_member.count(b"WARC/") == 1
+    )
 
 
 def test_odd_pages_come_back(spark, tmp_path):
@@ -83,8 +95,12 @@ def test_odd_pages_come_back(spark, tmp_path):
 
 def test_small_payloads_can_always_be_stored(spark, tmp_path):
     pages = [(n, "x://a", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
-    write_archive(small_table(spark, pages, PAGES), str(tmp_path), ArchiveFormat(min_revisit_bytes=3))
-    assert_rows(read_archive(spark, str(tmp_path)).where("record_type = 'revisit'").select("id"), [("3",)])
+    write_archive(
+        small_table(spark, pages, PAGES), str(tmp_path), ArchiveFormat(min_revisit_bytes=3)
+    )
+    assert_rows(
+        read_archive(spark, str(tmp_path)).where("record_type = 'revisit'").select("id"), [("3",)]
+    )
 
 
 def test_only_a_committed_and_intact_archive_is_read(spark, tmp_path):
