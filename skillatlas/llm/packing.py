@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ _PIECE_SCHEMA = (
     "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 )
 _ID_TYPE = np.dtype("<u4")
-_SEQUENCE_BITS_PER_TASK = 36
+_SEQUENCE_BITS_PER_PARTITION = 36
 _PIECES_PER_BATCH = 1024
 
 
@@ -86,8 +85,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, bins = Encoder(vocabulary), OpenBins(sequence_length, open_bins)
-        first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
         for batch in batches:
+            first_sequence = batch.column(2)[0].as_py() << _SEQUENCE_BITS_PER_PARTITION
             for chunk, ids, bounds in encoder.encode(batch.column(1)):
                 ids = np.insert(ids.astype(_ID_TYPE, copy=False), bounds[1:], end_id)
                 texts, numbers, starts, lengths = _cut(np.diff(bounds) + 1, sequence_length)
@@ -108,7 +107,9 @@ def pack_documents(
                 )
                 yield from pieces.to_batches(_PIECES_PER_BATCH)
 
-    texts = documents.select(id_column, encodable(text_column))
+    texts = documents.select(
+        id_column, encodable(text_column).alias("_text"), F.spark_partition_id().alias("_part")
+    )
     return texts.mapInArrow(
         pack, T.StructType([texts.schema[0], *T.StructType.fromDDL(_PIECE_SCHEMA)])
     )

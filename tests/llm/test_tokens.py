@@ -122,7 +122,7 @@ def plain_pieces(ids: list[int], capacity: int) -> list[tuple]:
 def test_odd_rows_are_packed_whole(spark, vocabulary, plain_ids):
     rows = ODD_ROWS + [(20 + n, "a" + " a" * n) for n in (13, 14, 15, 30)]
     frame = with_clashing_columns(documents(spark, rows)).repartition(2)
-    pieces = pack_documents(frame, vocabulary, 16, end_id=7, open_bins=4).cache()
+    pieces = pack_documents(frame, vocabulary, 16, end_id=7, open_bins=4).coalesce(1).cache()
     assert_rows(
         pieces.select("doc_id", "piece", "start", "length", "ids"),
         [
