@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 MAX_ERROR = 0.01
 FIRST_LANDMARKS = 4_096
 
-# What the driver may hold. Only points that fill very many dimensions evenly need this many.
+# A bound on what is collected. Only points that fill very many dimensions evenly need this many.
 MAX_LANDMARKS = 1 << 18
 
 _SEED = 42

@@ -1,16 +1,24 @@
-"""Merging the CSV files that sites send in into the processed table."""
+"""Merging the CSV files that sites send in into the processed table.
 
-from pyspark.sql import DataFrame
+The first merge lays the table out in hash buckets of its key. Each later one reads and replaces
+only the buckets that its rows fall in.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.operators.cleaning import clean_records
 from skillatlas.operators.deliveries import triage, upsert
-from skillatlas.plans.lineage import materialize_as_table
-from skillatlas.schemas import CLEAN, CLEAN_COLUMNS, PROCESSED_TABLE
+from skillatlas.plans.joins import task_count
+from skillatlas.plans.lineage import materialize_as_table, measure
+from skillatlas.schemas import BUCKET_COLUMN, CLAIM_KEY, CLEAN, CLEAN_COLUMNS, PROCESSED_TABLE
 from skillatlas.sources.folders import is_complete, is_within, replacing
-from skillatlas.sources.tables import register_table
+from skillatlas.sources.tables import register_table, small_table
 from skillatlas.sources.text_files import write_json
 
+# How many buckets the table has, and which a merge touches: null for a table that has none yet.
+_SCOPE = "buckets int, touched array<int>"
+
 
 def merge_delivery(
     lines: DataFrame, table_path: str, delivery_folder: str, table: str = PROCESSED_TABLE
@@ -20,8 +28,8 @@ def merge_delivery(
     ``delivery_folder`` belongs to this delivery alone, and receives in turn:
 
     * ``quarantine``: rejected files and set-aside records, with file, line and reason;
-    * ``merged``: the new table, complete before the old one is touched;
-    * ``report``: the number of rows per outcome, once the table has been replaced.
+    * ``scope`` and ``merged``: the new buckets, complete before the old ones are touched;
+    * ``report``: the number of rows per outcome, once they have been replaced.
 
     Run again with the same folder after a stop, the job goes on from the last complete step.
     """
@@ -29,19 +37,61 @@ def merge_delivery(
     if is_within(spark, delivery_folder, table_path):
         raise ValueError("The delivery's folder must lie outside the table that it replaces.")
     merged_path, report_path = f"{delivery_folder}/merged", f"{delivery_folder}/report"
-
     if not is_complete(spark, merged_path):
-        records = materialize_as_table(triage(lines))
-        set_aside = records.where(F.isnotnull("reason"))
-        quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
-        replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
-        incoming = materialize_as_table(clean_records(records.where(F.isnull("reason"))))
-        stored = spark.read.schema(CLEAN).parquet(table_path)
-        replacing(upsert(stored, incoming)).parquet(merged_path)
+        _stage(lines, table_path, delivery_folder)
 
+    scope = spark.read.parquet(f"{delivery_folder}/scope")
+    buckets, touched = scope.first()
     merged = spark.read.schema(f"{CLEAN}, outcome string").parquet(merged_path)
-    if not is_complete(spark, report_path):
-        replacing(merged.select(*CLEAN_COLUMNS)).parquet(table_path)
+    is_reported = is_complete(spark, report_path)
+    if not is_reported and not merged.isEmpty():
+        placed = merged.drop("outcome").withColumn(BUCKET_COLUMN, _bucket(buckets))
+        writer = replacing(placed.hint("rebalance", BUCKET_COLUMN)).partitionBy(BUCKET_COLUMN)
+        if touched is None:
+            writer.parquet(table_path)
+            replacing(scope).parquet(_layout_path(table_path))
+        else:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(table_path)
+    if touched is not None:
+        others = _stored(spark, table_path).where(~F.col(BUCKET_COLUMN).isin(touched))
+        merged = merged.union(others.select(*CLEAN_COLUMNS, F.lit("kept")))
+    if not is_reported:
         write_json(merged.groupBy("outcome").count(), report_path)
     register_table(spark, table, table_path)
     return merged
+
+
+def _stage(lines: DataFrame, table_path: str, delivery_folder: str) -> None:
+    """Write the quarantine, the scope and the merged buckets, leaving the table as it is."""
+    spark = lines.sparkSession
+    records = materialize_as_table(triage(lines))
+    set_aside = records.where(F.isnotnull("reason"))
+    quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
+    replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
+
+    layout = _layout_path(table_path)
+    has_buckets = is_complete(spark, layout)
+    buckets = spark.read.parquet(layout).first().buckets if has_buckets else task_count(lines)
+    incoming = measure(
+        clean_records(records.where(F.isnull("reason"))), touched=F.collect_set(_bucket(buckets))
+    )
+    touched = incoming.totals["touched"] if has_buckets else None
+    scope = small_table(spark, [(buckets, touched)], _SCOPE)
+    replacing(scope).parquet(f"{delivery_folder}/scope")
+    stored = _stored(spark, table_path)
+    if has_buckets:
+        stored = stored.where(F.col(BUCKET_COLUMN).isin(touched))
+    replacing(upsert(stored, incoming.frame)).parquet(f"{delivery_folder}/merged")
+
+
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(f"{CLEAN}, {BUCKET_COLUMN} int").parquet(table_path)
+
+
+def _layout_path(table_path: str) -> str:
+    """Readers of the table skip this folder, and replacing the table removes it."""
+    return f"{table_path}/_layout"
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*CLAIM_KEY), F.lit(buckets)).cast("int")

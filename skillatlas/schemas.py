@@ -4,6 +4,9 @@ RECORD_COLUMNS = ("employee_id", "name", "department", "skill", "proficiency", "
 CLEAN_COLUMNS = (*RECORD_COLUMNS, "proficiency_score")
 CLAIM_KEY = ("employee_id", "skill")
 
+# The folders of a table that is stored in hash buckets. It is no part of the data.
+BUCKET_COLUMN = "_bucket"
+
 RECORDS = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 UPLOADS = f"file_name string, uploaded_at timestamp_ntz, {RECORDS}"
 UPDATES = (

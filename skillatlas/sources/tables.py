@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skillatlas.schemas import INPUT_TABLES
+from skillatlas.schemas import BUCKET_COLUMN, INPUT_TABLES
 from skillatlas.sources.folders import replacing
 
 
@@ -41,7 +41,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     A plain name becomes a view for this session. ``database.table`` becomes an external table in
     the catalog, where other sessions find it.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).drop(BUCKET_COLUMN)
     database, _, _ = name.rpartition(".")
     if not database:
         table.createOrReplaceTempView(name)

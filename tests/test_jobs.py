@@ -272,6 +272,27 @@ def test_a_delivery_survives_a_stop_while_the_table_is_replaced(spark, tmp_path,
     assert_rows(spark.table("skills_data"), stored)
 
 
+def test_a_later_delivery_replaces_only_its_own_bucket(spark, tmp_path):
+    table = tmp_path / "processed"
+    publish_processed(input_table(spark, "skill_records", STAFF), str(table))
+
+    def deliver(name: str, *records: tuple):
+        texts = map(csv_line, [RECORD_COLUMNS, *records])
+        lines = input_table(spark, "skill_csv_lines", [(name, *line) for line in enumerate(texts)])
+        return deliveries.merge_delivery(lines, str(table), str(tmp_path / name))
+
+    deliver("first", claim("new", "Go"))
+    before = set(table.glob("_bucket=*/part-*"))
+    merged = deliver("second", claim("new", "Go", 4))
+    assert len(before) > 4 and len(before - set(table.glob("_bucket=*/part-*"))) == 1
+    assert_rows(merged.groupBy("outcome").count(), [("kept", len(STAFF)), ("replaced", 1)])
+    assert_rows(deliver("empty").groupBy("outcome").count(), [("kept", len(STAFF) + 1)])
+    assert_rows(
+        spark.table("skills_data").where("skill = 'GO'"),
+        [(*claim("new", "GO")[:4], "EXPERT", 1, 4)],
+    )
+
+
 def test_the_chain_resumes_from_the_last_stored_stage(spark, tmp_path, monkeypatch):
     uploads = uploads_of(spark, {"20240131": STAFF[:3], "20240229": STAFF})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
