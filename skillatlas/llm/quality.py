@@ -68,8 +68,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on whole labelled documents, taken in the order of a hash of their id.
 
-    The sample ends at ``max_documents`` or ``max_passages``, whichever comes first, so the driver
-    holds at most that many passages of about 400 bytes. Only labels 0 and 1 of documents that
+    The sample ends at ``max_documents`` or ``max_passages``, whichever comes first, so at most
+    that many passages of about 400 bytes are collected. Only labels 0 and 1 of documents that
     exist count; null ids match nothing, and several labels of one id are averaged. Without any
     label every text scores a half. Other columns are ignored.
     """
