@@ -73,7 +73,8 @@ def near_duplicate_groups(
     blank texts link like any other; repeated rows each keep their row. Other columns are ignored.
     """
     signed = _signed(documents, shingle_words, id_column, text_column)
-    leaders = _leaders(signed, max_distance).drop("identity")
+    # Stored, the leaders are shuffled anew, and Spark can then split the rows of a hot fingerprint.
+    leaders = measure(_leaders(signed, max_distance).drop("identity"), as_table=True)
     return attach(signed, leaders, "node").select(
         F.col("identity.id").alias(id_column),
         F.col("node").alias("fingerprint"),
