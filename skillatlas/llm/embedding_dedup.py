@@ -27,7 +27,7 @@ from skillatlas.plans.ranking import top_per_group
 # Vectors are compared in blocks of about this many, and a cell with more is crowded.
 BLOCK_SIZE = 128
 
-_DECODED_AT_ONCE = 512
+_DECODED_AT_ONCE = 256
 _VECTORS_PER_CENTRE = 32
 # Rounding in an angle stays far below this, in radians. Closer calls are verified pair by pair.
 _ANGLE_MARGIN = 1e-6

@@ -15,7 +15,7 @@ from skillatlas.llm.arrays import scramble, unroll
 # Independent codes. Many that each find some pairs need fewer filters than one that finds all.
 CODES = 32
 
-_MAX_BITS_PER_BLOCK = 8
+_MAX_BITS_PER_BLOCK = 10
 _MAX_BITS = 48
 _TRIAL_PAIRS = 2000
 # Checking a pair moves two vectors, and costs about as much as this many filter entries.
@@ -38,7 +38,10 @@ class ProductCode:
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         """Inner products by block, vector and word."""
-        return np.stack([vectors @ axes.T @ words.T for axes, words in self._blocks])
+        scores = np.empty((len(self._blocks), len(vectors), self.words))
+        for block, (axes, words) in zip(scores, self._blocks):
+            np.matmul(vectors @ axes.T, words.T, out=block)
+        return scores
 
     def nearest(self, scores: np.ndarray) -> np.ndarray:
         """The number of each vector's closest direction."""
@@ -55,7 +58,7 @@ class ProductCode:
         owners = np.flatnonzero(slack >= 0)
         directions, spare = np.zeros(len(owners), np.int64), slack[owners]
         for block, top in zip(scores, best):
-            vectors, words = np.nonzero(block >= (top - slack)[:, None])
+            vectors, words = np.divmod(np.flatnonzero(block >= (top - slack)[:, None]), self.words)
             losses = top[vectors] - block[vectors, words]
             # Losses are at most 2, so this sorts the words by vector and then by loss.
             keys = 4.0 * vectors + losses
