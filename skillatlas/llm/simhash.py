@@ -97,9 +97,11 @@ def drop_near_duplicates(
     signed = _signed(documents, shingle_words, id_column, text_column)
     staying = _leaders(signed, max_distance).where(F.col("identity") == F.col("leader"))
     others = F.struct("*").dropFields(text_column).cast("string")
-    rows = packed(documents, identity=_identity(id_column, text_column), others=others)
-    once = top_per_group(rows, "identity", ["others"], 1)
-    return unpacked(once.join(staying.select("identity"), "identity", "semi"))
+    # As text, the key has one type on both sides, so the join reuses the window's shuffle.
+    key = _identity(id_column, text_column).cast("string")
+    once = top_per_group(packed(documents, key=key, others=others), "key", ["others"], 1)
+    keys = staying.select(F.col("identity").cast("string").alias("key"))
+    return unpacked(once.join(keys, "key", "semi"))
 
 
 def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
