@@ -24,7 +24,7 @@ from skillatlas.llm.arrays import (
 from skillatlas.llm.columns import text_or_empty
 
 # Each distinct word of a chunk is encoded once, so larger chunks save time and cost memory.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
 
 # How byte-level BPE splits a text before it merges.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,6 +75,8 @@ class Encoder:
                 encoded = self._distinct_words(words.dictionary).take(words.indices)
                 firsts = np.searchsorted(cuts, chunk.bounds)
             yield chunk, encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[firsts]
+        # Spark reuses the worker, which would otherwise hold on to this memory in later stages.
+        pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
