@@ -1,10 +1,10 @@
 """Writing pages as sharded WARC archives, the same bytes on every run, and reading them back.
 
 Records are range-sorted by payload digest and id. Equal payloads are then neighbours, so the first
-becomes the response and the rest revisit it without a join, however many shards they fill. A task
-writes each file under a temporary name and renames it when it is complete. A task that is run
-again renames the same bytes into place. The archive exists once its manifest is committed, and
-consists of just the files listed there.
+becomes the response and the rest revisit it without a join, however many shards they fill; only
+the first of those shards is sent the payload. A task writes each file under a temporary name and
+renames it when it is complete. A task that is run again renames the same bytes into place. The
+archive exists once its manifest is committed, and consists of just the files listed there.
 
 Tasks open files with ``pyarrow.fs``, so the folder must be a shared mount, HDFS, S3 or GCS.
 """
@@ -26,7 +26,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skillatlas.llm.columns import text_or_empty
 from skillatlas.llm.ranges import KeyRanges, even_ranges
-from skillatlas.llm.warc_records import Capture, file_info, gzip_member, page_record, read_pages
+from skillatlas.llm.warc_records import (
+    Capture,
+    file_info,
+    gzip_member,
+    read_pages,
+    response,
+    revisit,
+)
 from skillatlas.plans.joins import task_count
 from skillatlas.plans.lineage import measure
 from skillatlas.sources.first_lines import locate
@@ -91,9 +98,9 @@ def write_archive(
     ranges = even_ranges(keys.frame, keys.rows, shards or task_count(pages))
     originals = _originals_at_fences(keys.frame, ranges)
     ordered = (
-        ranges.deal(records.withColumn("shard", ranges.number(F.col("key"))), "shard")
+        ranges.deal(_addressed(records, ranges, archive_format.min_revisit_bytes), "shard")
         .sortWithinPartitions("key.sha1", "key")
-        .select("shard", *_capture_columns(), "payload")
+        .select("shard", *_capture_columns(), "size", "payload")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +157,16 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     )
 
 
+def _addressed(records: DataFrame, ranges: KeyRanges, min_revisit_bytes: int) -> DataFrame:
+    """Add each record's ``shard`` and ``size``, and drop payloads that an earlier shard stores."""
+    size = F.octet_length("payload")
+    ends_shard_before = F.get(ranges.fences, F.col("shard") - 1)["sha1"] == F.col("key.sha1")
+    is_stored = ends_shard_before & (size >= min_revisit_bytes)
+    return records.withColumn("shard", ranges.number(F.col("key"))).withColumns(
+        {"size": size, "payload": F.when(is_stored, None).otherwise(F.col("payload"))}
+    )
+
+
 def _originals_at_fences(keys: DataFrame, ranges: KeyRanges) -> dict[str, Capture]:
     """The response for each payload that may span shards. There is at most one for each shard."""
     sha1 = F.col("key.sha1")
@@ -167,14 +184,16 @@ def _members(
 ) -> Iterator[bytes]:
     """The compressed records for the sorted rows of one shard."""
     previous = original = None
-    for _, *key, payload in rows:
+    for _, *key, size, payload in rows:
         capture = Capture(*key)
         if previous and previous[:3] == capture[:3]:
             capture = capture._replace(repeat=previous.repeat + 1)
         if not previous or previous.sha1 != capture.sha1:
             original = originals.get(capture.sha1, capture)
-        revisits = capture != original and len(payload) >= archive_format.min_revisit_bytes
-        record = page_record(capture, payload, archive_format.date, original if revisits else None)
+        if capture != original and size >= archive_format.min_revisit_bytes:
+            record = revisit(capture, size, archive_format.date, original)
+        else:
+            record = response(capture, payload, archive_format.date)
         yield gzip_member(record, archive_format.gzip_level)
         previous = capture
 

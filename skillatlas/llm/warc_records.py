@@ -47,28 +47,22 @@ def file_info(name: str, date: str) -> bytes:
     return _record("warcinfo", _record_id([name, date]), date, fields, block)
 
 
-def page_record(capture: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:
-    """A response with the payload, or a revisit of ``original`` with only the HTTP headers."""
-    block = (
-        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        b"Content-Length: %d\r\n\r\n" % len(payload)
-    )
-    fields = {
-        "WARC-Target-URI": _escaped(capture.url or NO_URL),
-        "WARC-Source-ID": capture.id and quote(capture.id),
-        "WARC-Payload-Digest": f"sha1:{_base32(bytes.fromhex(capture.sha1))}",
-        "Content-Type": "application/http; msgtype=response",
-    }
-    if original is None:
-        return _record("response", _record_id(capture), date, fields, block + payload)
-    fields |= {
+def response(capture: Capture, payload: bytes, date: str) -> bytes:
+    """A record with the HTTP headers and the payload."""
+    block = _http_headers(len(payload)) + payload
+    return _record("response", _record_id(capture), date, _page_fields(capture), block)
+
+
+def revisit(capture: Capture, payload_bytes: int, date: str, original: Capture) -> bytes:
+    """A record with only the HTTP headers, which points to ``original`` for its payload."""
+    fields = _page_fields(capture) | {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original),
         "WARC-Refers-To-Target-URI": _escaped(original.url or NO_URL),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Source-ID": original.id and quote(original.id),
     }
-    return _record("revisit", _record_id(capture), date, fields, block)
+    return _record("revisit", _record_id(capture), date, fields, _http_headers(payload_bytes))
 
 
 def gzip_member(record: bytes, level: int) -> bytes:
@@ -105,6 +99,22 @@ def read_pages(stream: BinaryIO) -> Iterator[StoredPage]:
         )
 
 
+def _http_headers(payload_bytes: int) -> bytes:
+    return (
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        b"Content-Length: %d\r\n\r\n" % payload_bytes
+    )
+
+
+def _page_fields(capture: Capture) -> dict[str, str | None]:
+    return {
+        "WARC-Target-URI": _escaped(capture.url or NO_URL),
+        "WARC-Source-ID": capture.id and quote(capture.id),
+        "WARC-Payload-Digest": f"sha1:{_base32(bytes.fromhex(capture.sha1))}",
+        "Content-Type": "application/http; msgtype=response",
+    }
+
+
 def _record(kind: str, record_id: str, date: str, fields: dict, block: bytes) -> bytes:
     fields = {
         "WARC-Type": kind,

@@ -103,6 +103,18 @@ def test_small_payloads_can_always_be_stored(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("min_revisit_bytes, stored", [(4, 1), (5, 60)])
+def test_one_payload_may_fill_every_shard(spark, tmp_path, min_revisit_bytes, stored):
+    pages = small_table(spark, [(n, "x://a", "same") for n in range(60)], PAGES)
+    archive_format = ArchiveFormat(min_revisit_bytes=min_revisit_bytes)
+    assert write_archive(pages, str(tmp_path), archive_format, shards=6).count() == 6
+    found = read_archive(spark, str(tmp_path))
+    assert_rows(
+        found.selectExpr("string(payload)", "payload_bytes", "refers_to"),
+        [("same", 4, None)] * stored + [(None, 4, "0")] * (60 - stored),
+    )
+
+
 def test_only_a_committed_and_intact_archive_is_read(spark, tmp_path):
     pages = small_table(spark, CRAWL, PAGES)
     write_archive(pages, str(tmp_path), shards=3)
