@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Effort:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -29,3 +30,4 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
     for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
         spent.rows_read += stage.inputRecords()
         spent.rows_shuffled += stage.shuffleWriteRecords()
+        spent.bytes_shuffled += stage.shuffleWriteBytes()
