@@ -77,7 +77,10 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows with all their columns, each as often as the mix takes it."""
+        """The input rows with all their columns, each as often as the mix takes it.
+
+        Nothing is reordered, so the copies of a row are neighbours.
+        """
         rows = packed(self.corpus.documents, source=self.corpus.source, draw=self.corpus.draw)
         planned = attach(rows, self.plan, "source")
         return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))))
@@ -160,7 +163,7 @@ def _thresholds(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
         histogram = inside.groupBy("source", "prefix", bucket.alias("bucket")).agg(
             F.sum("size").alias("size"),
             F.min("draw").alias("lowest"),
-            F.max("draw").alias("highest")
+            F.max("draw").alias("highest"),
         )
         through = F.sum("size").over(Window.partitionBy("source", "budget").orderBy("bucket"))
         single = F.col("lowest") == F.col("highest")

@@ -126,7 +126,7 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     tree_columns = [f"{name} array<bigint>" for name in BKTrees._fields]
     built = measure(
         parts.mapInArrow(_with_trees, ", ".join([parts.schema.toDDL(), *tree_columns])),
-        as_table=True
+        as_table=True,
     )
     later_parts = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
     probes = built.frame.select("shard", later_parts, "bucket", "node")

@@ -61,7 +61,7 @@ def length_histogram(
     downward = Window.orderBy(F.desc("band"))
     above = bands.select(
         "band",
-        *[(F.sum(name).over(downward) - F.col(name)).alias(f"{name}_above") for name in amounts]
+        *[(F.sum(name).over(downward) - F.col(name)).alias(f"{name}_above") for name in amounts],
     )
     within = Window.partitionBy("band").orderBy(length.desc())
     summed = attach(counted.frame, above, "band").select(

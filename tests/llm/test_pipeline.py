@@ -22,9 +22,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     junk = [(100 + n, prose(n, 99).upper().replace(" ", "$$$ "), "a") for n in range(30)]
     planted = [(200, good[3][1], "a"), (201, prose(77, 150) + " ann@example.org", "a")]
     labels = [(n, 1) for n in range(45)] + [(n, 0) for n in range(100, 120)]
-    tables, output = write_tables(
-        tmp_path, documents(spark, good + junk + planted), labels
-    ), f"{tmp_path}/out"
+    tables = write_tables(tmp_path, documents(spark, good + junk + planted), labels)
+    output = f"{tmp_path}/out"
 
     def stop(*_):
         raise InterruptedError("stopped by the test")

@@ -10,6 +10,7 @@ from skillatlas.llm import queries
 from skillatlas.llm.warc import ArchiveFormat, read_archive, write_archive
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
+from tests.effort import effort
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -115,6 +116,16 @@ def test_one_payload_may_fill_every_shard(spark, tmp_path, min_revisit_bytes, st
     )
 
 
+def test_a_hot_payload_is_shuffled_to_its_first_shard_only(spark, tmp_path):
+    html = prose(0, 20_000)
+    pages = small_table(spark, [(n, "x://a", html) for n in range(60)], PAGES)
+    with effort(spark) as revisiting:
+        write_archive(pages, str(tmp_path / "a"), shards=6)
+    with effort(spark) as storing:
+        write_archive(pages, str(tmp_path / "b"), ArchiveFormat(min_revisit_bytes=1 << 30), 6)
+    assert 0 < revisiting.bytes_shuffled < storing.bytes_shuffled / 4
+
+
 def test_only_a_committed_and_intact_archive_is_read(spark, tmp_path):
     pages = small_table(spark, CRAWL, PAGES)
     write_archive(pages, str(tmp_path), shards=3)
