@@ -1,14 +1,17 @@
 """The operators with their production settings, applied to a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.llm import mixing, packing, pii, quality, simhash, token_counts, url_filter, warc
+from skillatlas.llm.collocations import collocations
 from skillatlas.llm.embedding_dedup import near_duplicate_vectors
+from skillatlas.llm.hard_negatives import mine_hard_negatives
+from skillatlas.llm.sentence_pieces import PieceModel
 from skillatlas.llm.tokenizer import Vocabulary
 from skillatlas.plans.lineage import new_folder
 
@@ -21,6 +24,7 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIN_QUALITY = 0.3
 FOLDS = 5
+IDS_PER_ANCHOR = 50
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 URL_RULES = (
     ("com", "/", "allow"),
@@ -61,6 +65,11 @@ def checksummed_pieces(documents: DataFrame) -> DataFrame:
     )
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Up to three hard negatives for each of the five positives of every fiftieth id."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % IDS_PER_ANCHOR == 0)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near copies, its group, and whether it stands for the group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
@@ -149,3 +158,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of those and of their decoding."""
+    model, documents = PieceModel.load(), read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", model.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+    )
