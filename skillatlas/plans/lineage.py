@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import urlparse
 
@@ -9,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillatlas.sources.folders import locate, qualified
+
 _FIELD_OVERHEAD_BYTES = 16
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -35,23 +39,52 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` for what only this block needs. It is removed when the block ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several later steps to read."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize_as_table(
+    frame: DataFrame, partition_by: str | None = None, within: str | None = None
+) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that Spark learns the frame's true size.
 
     Loops need this, because a checkpoint inherits an estimate that compounds with every join.
     Readers also get column pruning and filter pushdown, and skip the partitions they do not need.
+    The table lies ``within`` a ``scratch_folder`` if one is given, and else stays in the shared one.
     """
-    path = new_folder(frame.sparkSession, "table")
+    path = f"{within or shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_buckets(frame: DataFrame, key: str, buckets: int, within: str) -> DataFrame:
+    """Like ``materialize_as_table``, but later steps on ``key`` find the rows already in place.
+
+    Only a catalog table can say so. It is an external one, and is dropped once it has been opened.
+    """
+    spark, name = frame.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=f"{qualified(spark, within)}/{name}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialized frame with its row count, its size in memory and any further totals."""
@@ -87,7 +120,9 @@ class Measured:
         return self.size_bytes <= int(number) * _UNIT_BYTES[unit]
 
 
-def measure(frame: DataFrame, as_table: bool = False, **totals: Column) -> Measured:
+def measure(
+    frame: DataFrame, as_table: bool = False, within: str | None = None, **totals: Column
+) -> Measured:
     """Materialize a frame, taking its rows, bytes and the named aggregates in the same pass."""
     fixed_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(frame.columns)).cast("bigint")
     lengths = [_content_bytes(field) for field in frame.schema]
@@ -100,7 +135,8 @@ def measure(frame: DataFrame, as_table: bool = False, **totals: Column) -> Measu
     wanted = sizes | totals
     observation = Observation()
     observed = frame.observe(observation, *[total.alias(name) for name, total in wanted.items()])
-    kept = materialize_as_table(observed) if as_table else materialize(observed)
+    is_table = as_table or within is not None
+    kept = materialize_as_table(observed, within=within) if is_table else materialize(observed)
     found = dict(observation.get)
     return Measured(kept, *[found.pop(name) or 0 for name in sizes], found)
 

@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that the session has for a path, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def _as_pattern(path: str) -> str:
+def as_pattern(path: str) -> str:
     """A glob pattern that matches just this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as Spark would resolve it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
@@ -45,7 +46,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[list[str]]:
     """The paths below ``parent`` that match a glob pattern, each as the names of its levels."""
-    file_system, location = _locate(spark, f"{_as_pattern(parent)}/{pattern}")
+    file_system, location = locate(spark, f"{as_pattern(parent)}/{pattern}")
     found = file_system.globStatus(location) or []
     return [status.getPath().toString().split("/")[-1 - pattern.count("/") :] for status in found]
 

@@ -9,7 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skillatlas.operators.cleaning import clean_records
 from skillatlas.schemas import CLEAN, INPUT_TABLES, RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 
@@ -90,6 +92,13 @@ def csv_line(cells, quote_all: bool = False) -> str:
     return text.getvalue()
 
 
+def workforce(spark: SparkSession, people: int) -> DataFrame:
+    """The clean rows of the people e0, e1 and so on, who all hold one skill at the score 2."""
+    ids = F.explode(F.sequence(F.lit(0), F.lit(people - 1)))
+    rows = clean_records(input_table(spark, "skill_records", [claim("e", "Go")])).withColumn("n", ids)
+    return rows.withColumn("employee_id", F.concat("employee_id", "n")).drop("n")
+
+
 def write_records_csv(path: Path, records: list[tuple], header=RECORD_COLUMNS) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{csv_line(row)}\n" for row in [header, *records]), encoding="utf-8")

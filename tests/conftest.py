@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 
 import pytest
@@ -72,3 +73,13 @@ def as_if_large(no_broadcast, monkeypatch):
     monkeypatch.setattr(learning, "STEPS_PER_WORD", 2)
     monkeypatch.setattr(snapshots, "UPLOADS_PER_CONDITION", 1)
     monkeypatch.setattr(points, "PARTIAL_SUMS", 0)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only the session's own mount table resolves."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/data"
+    spark.conf.unset(link)

@@ -1,4 +1,4 @@
-"""What the jobs of a block of code read and shuffled, checkpoints and all."""
+"""What the jobs of a block of code read, shuffled and wrote, checkpoints and all."""
 
 import uuid
 from collections.abc import Iterator
@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
+    jobs: int = 0
     rows_read: int = 0
+    bytes_read: int = 0
+    rows_written: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
 
@@ -26,8 +29,11 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    spent.jobs = len(jobs)
     for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
         spent.rows_read += stage.inputRecords()
+        spent.bytes_read += stage.inputBytes()
+        spent.rows_written += stage.outputRecords()
         spent.rows_shuffled += stage.shuffleWriteRecords()
         spent.bytes_shuffled += stage.shuffleWriteBytes()
