@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillatlas.operators.cleaning import clean_records
 from skillatlas.schemas import PROCESSED_TABLE
 from skillatlas.sources.folders import is_within
+from skillatlas.sources.headers import naming_unreadable_files
 from skillatlas.sources.tables import register_table, write_parquet
 from skillatlas.sources.text_files import read_records_csv
 
@@ -29,12 +30,14 @@ def run_etl(
 ) -> EtlReport:
     """Clean the CSV files at ``source``, replace the Parquet folder ``output`` and register it.
 
-    Every header is checked before anything is written. The result depends on the input alone, so
-    the job can simply be run again after a stop.
+    The files may lie in any store and have any compression that the session can read. Every header
+    is checked before anything is written, and a damaged file raises ``UnreadableFileError``. The
+    result depends on the input alone, so the job can simply be run again after a stop.
     """
     if is_within(spark, source, output):
         raise ValueError(f"Replacing {output} would delete the input {source}.")
-    return publish_processed(read_records_csv(spark, source, multi_line), output, table)
+    with naming_unreadable_files():
+        return publish_processed(read_records_csv(spark, source, multi_line), output, table)
 
 
 def publish_processed(records: DataFrame, output: str, table: str = PROCESSED_TABLE) -> EtlReport:

@@ -15,6 +15,7 @@ from skillatlas.operators.cleaning import clean_records
 from skillatlas.operators.profiles import skill_profile_by_rows
 from skillatlas.plans.lineage import materialize
 from skillatlas.sources.folders import replacing
+from skillatlas.sources.headers import naming_unreadable_files
 from skillatlas.sources.text_files import RecordFiles, read_csv_typed
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,8 @@ def run_training(
     spark: SparkSession, data_path: str, output_path: str, ks=TRAINING_KS, multi_line: bool = False
 ) -> TrainingRun:
     """Train on the CSV files at ``data_path`` and save the best model under ``output_path``."""
-    return train(load_training_rows(spark, data_path, multi_line), output_path, ks)
+    with naming_unreadable_files():
+        return train(load_training_rows(spark, data_path, multi_line), output_path, ks)
 
 
 def train(scored: DataFrame, output_path: str, ks=TRAINING_KS) -> TrainingRun:

@@ -1,49 +1,125 @@
 """Folders in which uploads and edits arrive, read at once or as a stream."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.functions.csv_cells import split_cells
 from skillatlas.functions.fields import empty_as_null
-from skillatlas.schemas import RECORD_COLUMNS
-from skillatlas.sources.first_lines import column_positions, first_line
+from skillatlas.plans.lineage import measure
+from skillatlas.schemas import INPUT_TABLES, RECORD_COLUMNS, UPLOADS
 from skillatlas.sources.folders import is_file
+from skillatlas.sources.headers import (
+    STRICT,
+    Paths,
+    file_headers,
+    is_filled,
+    lacks_columns,
+    with_headers,
+)
 
-_TEXT = "value string"
+log = logging.getLogger(__name__)
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV uploads below the folder, tagged with their file's name and time.
 
-    Each file's columns are found by the names in its own header. A file that lacks one gives no
-    rows and disturbs no other; the landing table lists it with the reason. Malformed lines and
-    repeated headers are skipped.
+class UploadFiles:
+    """The CSV uploads at or below ``paths``. Each header is looked up once and joined to its lines.
+
+    Reading is strict: a damaged file fails the job that reads it, and the error names the file.
     """
-    return _records(spark.read.text(folder, recursiveFileLookup=True))
+
+    def __init__(self, spark: SparkSession, paths: Paths):
+        self._text = spark.read.options(recursiveFileLookup=True, **STRICT).text(paths)
+        self._headers = measure(
+            file_headers(spark, paths, recursive=True).drop("header"),
+            rejected=F.count_if(lacks_columns()),
+            example=F.min(F.when(lacks_columns(), F.col("file_path"))),
+        )
+        if count := self._headers.totals["rejected"]:
+            example = unquote(self._headers.totals["example"])
+            log.warning("%d uploads lack a column and give no records, such as %s", count, example)
+
+    def rejected(self) -> DataFrame:
+        """``(file_name, reason)`` for each file that lacks a column."""
+        reason = F.concat(F.lit("missing columns: "), F.array_join("missing", ", "))
+        files = self._headers.frame.where(lacks_columns())
+        return files.select(F.col("file_path").alias("file_name"), reason.alias("reason"))
+
+    def records(self) -> DataFrame:
+        """The records of the other files, tagged with their file's name and time.
+
+        Malformed lines and repeated headers are skipped.
+        """
+        modified = F.col("file_modification_time").cast("timestamp_ntz")
+        cells = split_cells(F.regexp_replace("value", "\\A\ufeff", ""))
+        # As a generator's output, the cells are split once and not again for each filter on them.
+        parsed = self._headed_lines().where(~lacks_columns()).select(
+            "file_name",
+            F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
+            "positions",
+            F.explode(F.array(cells)).alias("cells"),
+        )
+        fields = [
+            empty_as_null(F.get("cells", F.col("positions")[at])).alias(name)
+            for at, name in enumerate(RECORD_COLUMNS)
+        ]
+        records = parsed.dropna(subset="cells").select("file_name", "uploaded_at", *fields)
+        return records.where(F.array(*RECORD_COLUMNS) != F.lit(list(RECORD_COLUMNS)))
+
+    def lines(self) -> DataFrame:
+        """The unparsed lines of all files, as ``(file_name, line_no, line_text)``.
+
+        Counting across splits would take another pass, so the header is line 1 and all others 2.
+        """
+        headers = self._headers.frame.dropna(subset="line").select("file_path", F.lit(1), "line")
+        others = self._headed_lines().where(F.col("value") != F.col("line"))
+        numbered = others.select("file_path", F.lit(2).cast("bigint"), "value").union(headers)
+        return numbered.toDF("file_name", "line_no", "line_text")
+
+    def _headed_lines(self) -> DataFrame:
+        filled = self._text.where(is_filled("value")).select("_metadata.*", "value")
+        return with_headers(filled, self._headers)
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """A stream of the names of arriving files, for ``Follower.follow``.
+
+    The stream opens no file. Each batch is ``read`` as a table with the columns ``schema``.
+    """
+
+    names: DataFrame
+    read: Callable[[UploadFiles], DataFrame]
+    schema: str
 
 
-def stream_upload_files(spark: SparkSession, folder: str, files_per_batch: int | None = None):
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``UploadFiles.records`` of a folder. Files that lack a column are logged as a warning."""
+    return UploadFiles(spark, folder).records()
+
+
+def stream_upload_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> FileFeed:
     """``read_upload_files`` as a stream.
 
     A stream reads each path once, so a corrected upload must arrive under a new path, such as the
     same file name in another subfolder.
     """
-    reader = _stream_reader(spark, _TEXT, files_per_batch)
-    return _records(reader.text(folder, recursiveFileLookup=True))
+    return FileFeed(_arriving(spark, folder, files_per_batch), UploadFiles.records, UPLOADS)
 
 
-def stream_upload_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None):
-    """The unparsed lines of arriving files, as ``(file_name, line_no, line_text)``.
-
-    A stream cannot count lines across splits, so the header is line 1 and all others are line 2.
-    """
-    lines = _stream_reader(spark, _TEXT, files_per_batch).text(folder, recursiveFileLookup=True)
-    is_header = F.col("value") == first_line("_metadata.file_path")
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.when(is_header, 1).otherwise(2).cast("bigint").alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+def stream_upload_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> FileFeed:
+    """The ``UploadFiles.lines`` of a folder as a stream."""
+    schema = INPUT_TABLES["skill_csv_lines"]
+    return FileFeed(_arriving(spark, folder, files_per_batch), UploadFiles.lines, schema)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None):
@@ -61,19 +137,7 @@ def _stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    parsed = lines.where(F.trim("value") != "").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
-        column_positions("_metadata.file_path").alias("positions"),
-        split_cells(F.regexp_replace("value", "\\A\ufeff", "")).alias("cells"),
-    )
-    fields = [
-        empty_as_null(F.get("cells", F.col("positions")[at])).alias(name)
-        for at, name in enumerate(RECORD_COLUMNS)
-    ]
-    records = parsed.dropna(subset=["positions", "cells"]).select(
-        "file_name", "uploaded_at", *fields
-    )
-    return records.where(F.array(*RECORD_COLUMNS) != F.lit(list(RECORD_COLUMNS)))
+def _arriving(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """Each file's URI, by which errors name it, and its plain ``path``."""
+    reader = _stream_reader(spark, _LISTING, files_per_batch).option("recursiveFileLookup", True)
+    return reader.load(folder, "binaryFile").select("_metadata.file_path", "path")

@@ -11,8 +11,14 @@ from skillatlas.functions.csv_cells import header_layout
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, measure
 from skillatlas.schemas import RECORD_COLUMNS
-from skillatlas.sources.first_lines import first_line
 from skillatlas.sources.folders import replacing
+from skillatlas.sources.headers import (
+    STRICT,
+    file_headers,
+    lacks_columns,
+    naming_unreadable_files,
+    with_headers,
+)
 
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -112,14 +118,14 @@ def read_csv(
 
 def read_csv_typed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files, inferring each column's type from all of its values."""
-    return spark.read.csv(
+    return spark.read.options(**STRICT).csv(
         path, inferSchema=True, multiLine=multi_line, nullValue=_NO_NULL_MARKER, **CSV_DIALECT
     )
 
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Replace the folder with one JSON object per line, null fields included."""
-    replacing(frame).json(path, ignoreNullFields=False)
+    replacing(frame).options(**_TIME_FORMATS).json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: str | T.StructType) -> DataFrame:
@@ -129,18 +135,19 @@ def read_json(spark: SparkSession, path: str | list[str], schema: str | T.Struct
 class RecordFiles:
     """The CSV files of skill records under ``path``, each with its own header.
 
-    Tasks share the list of files and read one line of each. The headers stay in a table, so the
-    number of files does not matter.
+    The headers are looked up once and stay in a table, so the number of files does not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, recursive: bool = False):
         self.spark = spark
         self.path = path
+        self.recursive = recursive
         self._layouts = measure(
-            _first_lines(spark, path).select("file_path", header_layout(F.col("line"))),
-            fault=F.min(F.when(F.size("missing") > 0, F.struct("file_path", "missing"))),
+            file_headers(spark, path, recursive),
+            headed=F.count("line"),
+            fault=F.min(F.when(lacks_columns(), F.struct("file_path", "missing"))),
             is_scored=F.bool_or(F.array_contains("header", "proficiency_score")),
-            is_uniform=F.min("header") == F.max("header"),
+            is_uniform=F.min(F.when(F.isnotnull("line"), F.col("header"))) == F.max("header"),
             some_positions=F.min("positions"),
             width=F.max(F.size("header")),
         )
@@ -158,31 +165,39 @@ class RecordFiles:
     def read(self, multi_line: bool = False) -> DataFrame:
         """The records as six text columns, found by name.
 
-        Raises ``MissingColumnsError`` at once if a file lacks one. ``multi_line`` allows line
-        breaks inside quoted cells, at the price that a file can no longer be split between tasks.
+        Raises ``MissingColumnsError`` at once if a file lacks one. A damaged file fails the job
+        that reads the records. ``multi_line`` allows line breaks inside quoted cells, at the price
+        that a file can no longer be split between tasks.
         """
         found = self._layouts.totals
-        if self._layouts.rows == 0:
+        if not found["headed"]:
+            with naming_unreadable_files():
+                self._cells(**STRICT).isEmpty()
             raise MissingColumnsError(f"{self.path} holds no CSV header.")
         if fault := found["fault"]:
             missing = ", ".join(fault.missing)
             raise MissingColumnsError(f"{unquote(fault.file_path)} lacks the columns {missing}.")
-
-        names = [f"cell_{position}" for position in range(found["width"])]
-        by_position = ", ".join(f"{name} string" for name in names)
-        cells = self.spark.read.csv(self.path, by_position, multiLine=multi_line, **CSV_DIALECT)
-        if self.is_uniform:
-            return cells.select([names[at] for at in found["some_positions"]]).toDF(*RECORD_COLUMNS)
-        rows = cells.select("_metadata.file_path", F.array(*names).alias("cells"))
-        return attach(rows, self._layouts.select("file_path", "positions"), "file_path").select(
-            [F.get("cells", F.col("positions")[n]).alias(c) for n, c in enumerate(RECORD_COLUMNS)]
+        if not self.is_uniform or found["headed"] < self._layouts.rows:
+            return self.read_by_file(multiLine=multi_line, **STRICT).drop("file_path")
+        cells = self._cells(multiLine=multi_line, **STRICT)
+        return cells.select([cells[at] for at in found["some_positions"]]).toDF(*RECORD_COLUMNS)
+
+    def read_by_file(self, **options) -> DataFrame:
+        """``file_path`` and the records of the files that have all columns, under CSV options."""
+        cells = self._cells(**options)
+        rows = cells.select("_metadata.file_path", F.array(*self._names).alias("cells"))
+        return with_headers(rows, self._layouts).where(~lacks_columns()).select(
+            "file_path",
+            *[F.get("cells", F.col("positions")[n]).alias(c) for n, c in enumerate(RECORD_COLUMNS)],
         )
 
+    @property
+    def _names(self) -> list[str]:
+        return [f"cell_{position}" for position in range(self._layouts.totals["width"] or 1)]
 
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The first ``line`` that is not blank of each file that has one."""
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return files.withColumn("line", first_line("file_path")).dropna()
+    def _cells(self, **options) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=self.recursive, **CSV_DIALECT, **options)
+        return reader.csv(self.path, ", ".join(f"{name} string" for name in self._names))
 
 
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -198,7 +213,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["file_name", "split_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.options(**STRICT).text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),

@@ -4,12 +4,24 @@ They keep their state in that table and not in Spark's state store. No edit is e
 them, so there is no watermark by which such state could be dropped, and it would grow without end.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skillatlas.sources.versions import Versions
+from skillatlas.sources.arrivals import FileFeed, UploadFiles
+from skillatlas.sources.folders import as_pattern, replacing
+from skillatlas.sources.headers import UnreadableFileError, naming_unreadable_files
+from skillatlas.sources.tables import small_table
+from skillatlas.sources.versions import Versions, version_folder
+
+log = logging.getLogger(__name__)
+
+UNREADABLE = "unreadable"
+
+_REJECTED = "file_name string, reason string"
 
 
 class Follower(ABC):
@@ -22,6 +34,7 @@ class Follower(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._rejected = self._versions("rejected", _REJECTED)
 
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
@@ -31,15 +44,19 @@ class Follower(ABC):
     def views(self) -> dict[str, DataFrame]:
         """The stored tables as they stand, by the names under which they are registered."""
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, stream: DataFrame | FileFeed, every: str | None = None) -> StreamingQuery:
         """Absorb all that has arrived and stop, or keep running ``every`` '5 minutes' or so."""
+        is_files = isinstance(stream, FileFeed)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(batch, batch_id + 1)
+            if is_files:
+                self._absorb_files(stream, dict(batch.collect()), batch_id + 1)
+            else:
+                self.absorb(batch, batch_id + 1)
             if every:
                 self.register()
 
-        writer = stream.writeStream.foreachBatch(handle)
+        writer = (stream.names if is_files else stream).writeStream.foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.path}/progress")
         if every:
             self.register()
@@ -53,5 +70,32 @@ class Follower(ABC):
         for name, table in self.views().items():
             table.createOrReplaceTempView(name)
 
+    def rejected_files(self) -> DataFrame:
+        """``(file_name, reason)`` for each arrived file that lacked a column or was unreadable."""
+        return self._rejected.read(self._rejected.numbers())
+
+    def _absorb_files(self, feed: FileFeed, paths: dict[str, str], version: int) -> None:
+        """Absorb the files of one batch, whose names Spark's file source holds in memory anyway.
+
+        A file that turns out to be damaged is put on record, and the batch starts over without it.
+        """
+        earlier = self._rejected.read([version] if self._rejected.has(version) else [])
+        damaged = {name for name, _ in earlier.where(F.col("reason") == UNREADABLE).collect()}
+        while True:
+            rejected = small_table(self.spark, [(name, UNREADABLE) for name in damaged], _REJECTED)
+            batch = small_table(self.spark, [], feed.schema)
+            if others := [as_pattern(path) for name, path in paths.items() if name not in damaged]:
+                files = UploadFiles(self.spark, others)
+                rejected, batch = rejected.union(files.rejected()), feed.read(files)
+            replacing(rejected).parquet(version_folder(self._rejected.path, version))
+            try:
+                with naming_unreadable_files():
+                    return self.absorb(batch, version)
+            except UnreadableFileError as error:
+                if error.file_path not in paths.keys() - damaged:
+                    raise
+                log.warning("%s The other files go on without it.", error)
+                damaged.add(error.file_path)
+
     def _versions(self, name: str, schema: str) -> Versions:
         return Versions(self.spark, f"{self.path}/{name}", schema)
