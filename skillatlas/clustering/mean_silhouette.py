@@ -1,23 +1,27 @@
-"""The mean silhouettes of fitted groupings, to within a computed error, in linear time.
-
-Points are gathered into cells around landmarks, and every point is measured against the cells'
-summaries. Its mean distance to a cell's members is at least the distance to their centroid, and at
-most the root of that squared plus their variance. This brackets each silhouette, and landmarks are
-added until the bracket of the mean is narrow enough. A cell of one point has no variance.
+"""The mean silhouettes of fitted groupings, at a fixed number of distances for each point.
+
+Every point is scored, against a reference set drawn from each cluster. Points far from their centre
+are drawn more often and count for less (Bachem, Lucic and Krause, 2018), which bounds the relative
+variance of a mean distance whatever the size and the dimension of the data. The mean *squared*
+distance to a cluster is known exactly, and a regression on it removes most of the error that is
+left. A jackknife over the references measures the rest. A small cluster is its own reference set,
+and its distances are then exact.
 """
 
 import logging
+import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 from skillatlas.clustering.kmeans import KMeansModel
-from skillatlas.clustering.points import Points, lottery_number, nearest
+from skillatlas.clustering.points import Points, lottery_number
 from skillatlas.functions.vectors import (
-    as_lists,
     as_matrix,
     distances,
     nearest_centres,
@@ -26,109 +30,200 @@ from skillatlas.functions.vectors import (
     sums_by_label,
 )
 
+# Tasks carry these helpers with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
 MAX_ERROR = 0.01
-FIRST_LANDMARKS = 4_096
 
-# A bound on what is collected. Only points that fill very many dimensions evenly need this many.
-MAX_LANDMARKS = 1 << 18
+# For ``MAX_ERROR``, the clusters of a grouping share this many references by their sizes, and each
+# gets at least an eighth. Half the error takes four times as many.
+REFERENCES = 4_096
 
-_SEED = 42
+_LEAST_SHARE = 1 / 8
+_FOLDS = 12
+_STANDARD_ERRORS = 4
+_SEED = 1987
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """``members[cell, cluster]`` counts points, with all groupings' clusters side by side."""
+class Estimate(NamedTuple):
+    """A mean silhouette, four times its standard error, and the distances taken for each point."""
 
-    centroids: np.ndarray
-    variances: np.ndarray
-    members: np.ndarray
+    score: float | None = None
+    error: float | None = None
+    references: int = 0
 
 
 def mean_silhouettes(
     points: Points, models: Sequence[KMeansModel], max_error: float = MAX_ERROR
-) -> list[float | None]:
-    """The mean silhouette of each model's grouping, off by at most ``max_error``.
+) -> list[Estimate]:
+    """The mean silhouette of each model's grouping, with an error of at most ``max_error``.
 
-    A grouping of fewer than two clusters has none. All groupings share one set of distances.
+    A grouping of fewer than two clusters has none. All groupings share one set of distances. Should
+    the measured error be too large, the references are drawn again in the number that it calls for.
     """
+    if max_error <= 0:
+        raise ValueError("max_error must be positive.")
     scored = [model for model in models if model.k > 1]
     if not scored:
-        return [None] * len(models)
-    groupings = [np.array(model.centres) for model in scored]
-    landmarks, _ = points.top(F.col("weight") / lottery_number(_SEED), FIRST_LANDMARKS)
+        return [Estimate()] * len(models)
+    clusters = _Clusters.of(points, [np.array(model.centres) for model in scored])
+    wanted = REFERENCES * (MAX_ERROR / max_error) ** 2
     while True:
-        lowest, highest = _bracket(points, groupings, _summarize(points, groupings, landmarks))
-        error = (highest - lowest).max() / 2
-        log.info("%d landmarks give silhouettes to within %.2g", len(landmarks), error)
-        if error <= max_error or len(landmarks) >= points.distinct:
-            break
-        if len(landmarks) >= MAX_LANDMARKS:
-            raise ValueError(f"The silhouettes are known only to within {error:.2g}; allow more.")
-        cost = F.col("weight") * F.pow(nearest(landmarks)["distance"], 2)
-        more, _ = points.top(cost / lottery_number(_SEED + len(landmarks)), len(landmarks))
-        landmarks = np.vstack([landmarks, more])
-    # Rounding removes the digits that depend on the order of summation.
-    means = dict(zip(scored, (np.round((lowest + highest) / 2, 11) + 0.0).tolist()))
-    return [means.get(model) for model in models]
-
-
-def _summarize(points: Points, groupings: list[np.ndarray], landmarks: np.ndarray) -> _Cells:
-    """A cell is the points of one landmark that share their cluster in every grouping."""
-
-    def tally(batches):
-        for batch in batches:
-            some, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
-            closest, squared = nearest_centres(some, landmarks)
-            labels = [nearest_centres(some, centres)[0] for centres in groupings]
-            keys, cells = np.unique(np.c_[closest, *labels], axis=0, return_inverse=True)
-            moments = np.c_[np.ones(len(some)), squared, some - landmarks[closest]]
-            sums = sums_by_label(moments * weights[:, None], cells, len(keys))
-            yield pa.record_batch({"key": as_lists(keys), "sums": as_lists(sums)})
-
-    added = ", ".join(f"sum(sums[{at}])" for at in range(2 + landmarks.shape[1]))
-    cells = (
-        points.frame.mapInArrow(tally, "key array<int>, sums array<double>")
-        .groupBy("key")
-        .agg(F.expr(f"array({added})").alias("sums"))
-        .toArrow()
-    )
-    keys, sums = as_matrix(cells["key"]), as_matrix(cells["sums"])
-    sizes, offsets = sums[:, :1], sums[:, 2:] / sums[:, :1]
-    members = [np.eye(len(centres))[keys[:, at]] for at, centres in enumerate(groupings, 1)]
-    return _Cells(
-        landmarks[keys[:, 0]] + offsets,
-        np.maximum(sums[:, 1] / sizes[:, 0] - squared_norms(offsets), 0),
-        np.hstack(members) * sizes,
-    )
-
-
-def _bracket(points: Points, groupings: list[np.ndarray], cells: _Cells) -> np.ndarray:
-    """The lowest and the highest mean silhouette that each grouping can have, as two rows."""
-    centroids, variances, members = cells.centroids, cells.variances, cells.members
-    ends = np.cumsum([len(centres) for centres in groupings])[:-1]
-    sizes = np.split(members.sum(axis=0), ends)
-
-    def silhouettes(own, counts, inner_sums, outer_sums) -> np.ndarray:
-        is_own = own[:, None] == np.arange(len(counts))
-        inner = inner_sums[is_own] / np.maximum(counts[own] - 1, 1)
-        outer = np.where(is_own | (counts == 0), np.inf, outer_sums / np.maximum(counts, 1)).min(1)
-        larger = np.maximum(inner, outer)
-        counted = (counts[own] > 1) & (larger > 0) & np.isfinite(larger)
-        return np.divide(outer - inner, larger, out=np.zeros(len(own)), where=counted)
-
-    def tally(batch: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        least, most = np.empty((2, len(batch), members.shape[1]))
-        for rows in row_slices(len(batch), len(centroids)):
-            apart = distances(batch[rows], centroids)
-            least[rows], most[rows] = apart @ members, np.sqrt(apart**2 + variances) @ members
-        totals = []
-        sums = zip(np.split(least, ends, axis=1), np.split(most, ends, axis=1))
-        for centres, counts, (low, high) in zip(groupings, sizes, sums):
-            own = nearest_centres(batch, centres)[0]
-            extremes = silhouettes(own, counts, high, low), silhouettes(own, counts, low, high)
-            totals.append(np.array(extremes) @ weights)
-        return np.array(totals).T
-
-    return points.add_up(tally, (2, len(groupings))) / points.total
+        references = _References.draw(points, clusters, wanted)
+        totals = points.add_up(references.tally, (1 + _FOLDS, len(scored)))
+        scores, replicates = totals[0] / points.total, totals[1:] / points.total
+        errors = _STANDARD_ERRORS * math.sqrt(_FOLDS - 1) * replicates.std(axis=0)
+        # Rounding removes the digits that depend on the order of summation.
+        scores, errors = (np.round([scores, errors], 11) + 0.0).tolist()
+        log.info("%d references give silhouettes to within %.2g", len(references), max(errors))
+        if max(errors) <= max_error:
+            found = {m: Estimate(*e, len(references)) for m, *e in zip(scored, scores, errors)}
+            return [found.get(model, Estimate()) for model in models]
+        wanted *= 1.5 * min(max(errors) / max_error, 2) ** 2
+
+
+@dataclass(frozen=True)
+class _Clusters:
+    """Exact figures for the clusters of all groupings, which stand side by side in slots.
+
+    ``radii`` and ``squares`` are the mean distance and squared distance to the cluster's centre.
+    """
+
+    groupings: list[np.ndarray]
+    distinct: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    squares: np.ndarray
+    centroids: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def of(cls, points: Points, groupings: list[np.ndarray]) -> "_Clusters":
+        centres = np.vstack(groupings)
+
+        def tally(batch: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            totals = 0
+            for slots, squared in _placings(batch, groupings):
+                moments = np.c_[1 / weights, np.ones(len(batch)), squared**0.5, squared]
+                values = np.c_[moments, batch - centres[slots]] * weights[:, None]
+                totals += sums_by_label(values, slots, len(centres))
+            return totals
+
+        sums = points.add_up(tally, (len(centres), 4 + centres.shape[1]))
+        means = sums[:, 2:] / np.maximum(sums[:, 1:2], 1)
+        (radii, squares), offsets = means[:, :2].T, means[:, 2:]
+        variances = np.maximum(squares - squared_norms(offsets), 0)
+        return cls(groupings, *sums[:, :2].round().T, radii, squares, centres + offsets, variances)
+
+    def chances(self, batch: np.ndarray, weights: np.ndarray, wanted: float) -> np.ndarray:
+        """By point and slot, the chance of being drawn for that cluster; 0 for other clusters."""
+        shares = self.distinct / (self.distinct.sum() / len(self.groupings))
+        quotas = np.ceil(wanted * np.maximum(shares, _LEAST_SHARE))
+        chances = np.zeros((len(batch), len(self.sizes)))
+        for slots, squared in _placings(batch, self.groupings):
+            far = _ratio(squared**0.5, self.radii[slots]) + _ratio(squared, self.squares[slots])
+            chance = np.minimum(quotas[slots] * weights / self.sizes[slots] * (2 + far) / 4, 1)
+            is_whole = (self.distinct <= quotas)[slots]
+            chances[np.arange(len(batch)), slots] = np.where(is_whole, 1, chance)
+        return chances
+
+
+@dataclass(frozen=True)
+class _References:
+    """The drawn ``places`` of each fold, and for how many points of each slot they ``count``.
+
+    The last fold has those that were sure to be drawn, and is never left out.
+    """
+
+    clusters: _Clusters
+    places: list[np.ndarray]
+    counts: list[np.ndarray]
+
+    @classmethod
+    def draw(cls, points: Points, clusters: _Clusters, wanted: float) -> "_References":
+        """A point has one lot for all groupings, so their references mostly coincide."""
+
+        def winners(batches):
+            for batch in batches:
+                places, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
+                best = clusters.chances(places, weights, wanted).max(axis=1)
+                yield batch.filter(pa.array(batch["lot"].to_numpy() <= best))
+
+        entrants = points.frame.withColumns(
+            {"lot": lottery_number(_SEED), "fold": (lottery_number(_SEED + 1) * _FOLDS).cast("int")}
+        )
+        drawn = entrants.mapInArrow(winners, entrants.schema).toArrow().sort_by("lot")
+        places = as_matrix(drawn["features"])
+        weights, lots, folds = (drawn[name].to_numpy()[:, None] for name in ("weight", "lot", "fold"))
+        chances = clusters.chances(places, weights[:, 0], wanted)
+        counts = _ratio(weights * (lots <= chances), chances)
+        folds = np.where(chances == 1, _FOLDS, folds % _FOLDS)
+        by_fold = [counts * (folds == fold) for fold in range(_FOLDS + 1)]
+        return cls(
+            clusters,
+            [places[own.any(axis=1)] for own in by_fold],
+            [own[own.any(axis=1)] for own in by_fold],
+        )
+
+    def __len__(self) -> int:
+        return sum(map(len, self.places))
+
+    def tally(self, batch: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each grouping's sum of silhouettes by all references, and without each fold in turn."""
+        totals = np.zeros((1 + _FOLDS, len(self.clusters.groupings)))
+        for rows in row_slices(len(batch), len(self) // 4 + _FOLDS * len(self.clusters.sizes)):
+            means, first = self._mean_distances(batch[rows]), 0
+            for number, centres in enumerate(self.clusters.groupings):
+                slots, first = slice(first, first + len(centres)), first + len(centres)
+                own = nearest_centres(batch[rows], centres)[0]
+                scores = _silhouettes(own, self.clusters.sizes[slots], means[..., slots])
+                totals[:, number] += scores @ weights[rows]
+        return totals
+
+    def _mean_distances(self, batch: np.ndarray) -> np.ndarray:
+        """By replicate, point and slot. If nothing was left to chance, there is one replicate."""
+        if not any(map(len, self.places[:_FOLDS])):
+            totals = distances(batch, self.places[-1]) @ self.counts[-1]
+            return _ratio(totals, self.clusters.sizes)[None]
+
+        sums = np.zeros((5, _FOLDS + 1, len(batch), len(self.clusters.sizes)))
+        for fold, (places, counts) in enumerate(zip(self.places, self.counts)):
+            if len(places):
+                sums[0, fold], apart, power = counts.sum(axis=0), distances(batch, places), 1
+                for exponent in range(1, 5):
+                    power = power * apart
+                    sums[exponent, fold] = power @ counts
+        sure, drawn = sums[:, _FOLDS:], sums[:, :_FOLDS].sum(axis=1, keepdims=True)
+        without_one = (drawn - sums[:, :_FOLDS]) * (_FOLDS / (_FOLDS - 1))
+        count, *powers = sure + np.concatenate([drawn, without_one], axis=1)
+        mean, square, cube, fourth = (_ratio(total, count) for total in powers)
+
+        exact = distances(batch, self.clusters.centroids) ** 2 + self.clusters.variances
+        slope = np.clip(_ratio(cube - mean * square, fourth - square**2), 0, _ratio(1, mean))
+        estimate = np.clip(mean + slope * (exact - square), 0, np.sqrt(exact))
+        return np.where(count > 0, estimate, np.sqrt(exact))
+
+
+def _placings(batch: np.ndarray, groupings: list[np.ndarray]):
+    """For each grouping, the points' slots and their squared distances to their centres."""
+    first = 0
+    for centres in groupings:
+        labels, squared = nearest_centres(batch, centres)
+        yield first + labels, squared
+        first += len(centres)
+
+
+def _silhouettes(own: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """From each point's ``own`` cluster and its mean distances to all, itself included."""
+    is_own = own[:, None] == np.arange(len(sizes))
+    inner = means[:, is_own] * _ratio(sizes[own], sizes[own] - 1)
+    outer = np.where(is_own | (sizes == 0), np.inf, means).min(axis=2)
+    is_scored = (sizes[own] > 1) & np.isfinite(outer)
+    return _ratio(outer - inner, np.where(is_scored, np.maximum(inner, outer), 0))
+
+
+def _ratio(above, below: np.ndarray) -> np.ndarray:
+    """The quotient, or 0 where the divisor is not positive."""
+    return np.divide(above, below, out=np.zeros(np.broadcast(above, below).shape), where=below > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.clustering.kmeans import KMeansModel, KMeansSettings, fit_kmeans
-from skillatlas.clustering.mean_silhouette import mean_silhouettes
+from skillatlas.clustering.mean_silhouette import MAX_ERROR, mean_silhouettes
 from skillatlas.clustering.points import Points
 from skillatlas.sources.tables import small_table
 
@@ -21,10 +21,14 @@ TRAINING_KS = range(3, 10)
 
 @dataclass(frozen=True)
 class Grouping:
-    """A fitted model with its mean silhouette. Without a model, all points form cluster 0."""
+    """A fitted model, its mean silhouette and how far that may be off.
+
+    Without a model, all points form cluster 0.
+    """
 
     model: KMeansModel | None = None
     silhouette: float | None = None
+    silhouette_error: float | None = None
 
     @property
     def num_clusters(self) -> int:
@@ -52,15 +56,22 @@ class CurvePoint:
 
 
 def silhouette_sweep(
-    points: Points, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
+    points: Points,
+    ks: Iterable[int],
+    settings: KMeansSettings = KMeansSettings(),
+    max_error: float = MAX_ERROR,
 ) -> dict[int, Grouping]:
     """Fit and score each k for which the points have a silhouette, in ascending order."""
     feasible = sorted(k for k in set(ks) if 2 <= k <= points.distinct and k < points.total)
     models = fit_kmeans(points, feasible, settings)
-    scores = mean_silhouettes(points, list(models.values()))
-    for k, score in zip(models, scores):
-        log.info("k=%d has silhouette %s", k, score)
-    return {k: Grouping(models[k], score) for k, score in zip(models, scores) if score is not None}
+    estimates = dict(zip(models, mean_silhouettes(points, list(models.values()), max_error)))
+    for k, (score, error, _) in estimates.items():
+        log.info("k=%d has silhouette %s, to within %s", k, score, error)
+    return {
+        k: Grouping(models[k], score, error)
+        for k, (score, error, _) in estimates.items()
+        if score is not None
+    }
 
 
 def best_k(sweep: dict[int, Grouping]) -> int | None:
@@ -69,9 +80,12 @@ def best_k(sweep: dict[int, Grouping]) -> int | None:
 
 
 def choose_by_silhouette(
-    points: Points, ks: Iterable[int] = JOB_KS, settings: KMeansSettings = KMeansSettings()
+    points: Points,
+    ks: Iterable[int] = JOB_KS,
+    settings: KMeansSettings = KMeansSettings(),
+    max_error: float = MAX_ERROR,
 ) -> Grouping:
-    sweep = silhouette_sweep(points, ks, settings)
+    sweep = silhouette_sweep(points, ks, settings, max_error)
     return sweep.get(best_k(sweep), Grouping())
 
 
@@ -99,11 +113,15 @@ def curve_table(spark: SparkSession, curve: list[CurvePoint]) -> DataFrame:
 
 
 def choose_by_elbow(
-    points: Points, ks: Iterable[int] = TRAINING_KS, settings: KMeansSettings = KMeansSettings()
+    points: Points,
+    ks: Iterable[int] = TRAINING_KS,
+    settings: KMeansSettings = KMeansSettings(),
+    max_error: float = MAX_ERROR,
 ) -> Grouping:
     """The grouping at the elbow, or at the smallest k if the curve is too short to have one."""
     curve = inertia_curve(points, ks, settings)
     if not curve:
         return Grouping()
     model = next((each for each in curve if each.is_elbow), curve[0]).model
-    return Grouping(model, *mean_silhouettes(points, [model]))
+    (estimate,) = mean_silhouettes(points, [model], max_error)
+    return Grouping(model, estimate.score, estimate.error)

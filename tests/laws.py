@@ -16,6 +16,23 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores
 
 
+def mean_silhouettes(points: np.ndarray, groupings: list[np.ndarray]) -> list[float]:
+    """The mean of ``silhouettes`` for several groupings of many points, from all their pairs."""
+    members = [np.eye(labels.max() + 1)[labels] for labels in groupings]
+    norms, parts = (points**2).sum(axis=1), []
+    for some in np.array_split(np.arange(len(points)), len(points) // 200 + 1):
+        squared = norms[some, None] + norms - 2 * points[some] @ points.T
+        parts.append(np.sqrt(np.maximum(squared, 0)) @ np.hstack(members))
+    totals = np.split(np.vstack(parts), np.cumsum([own.shape[1] for own in members]), axis=1)
+    means = []
+    for own, total in zip(members, totals):
+        others = own @ own.sum(axis=0) - 1
+        inner = (total * own).sum(axis=1) / np.maximum(others, 1)
+        outer = np.where(own, np.inf, total / own.sum(axis=0)).min(axis=1)
+        means.append(((outer - inner) / np.maximum(inner, outer) * (others > 0)).mean())
+    return means
+
+
 def distances_to(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.linalg.norm(points - centre, axis=1) for centre in centres], axis=1)
 
