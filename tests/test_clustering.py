@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillatlas.clustering import employees, kmeans, mean_silhouette, silhouette
+from skillatlas.clustering import employees, kmeans, mean_silhouette, segments, silhouette
 from skillatlas.clustering.density import dbscan
 from skillatlas.clustering.kmeans import KMeansSettings, fit_from_centres, fit_kmeans
 from skillatlas.clustering.model import SkillModel
@@ -25,6 +25,7 @@ from skillatlas.sources.tables import small_table
 from tests import laws
 from tests.builders import clean_table, input_table
 from tests.compare import assert_rows, rows_of
+from tests.effort import effort
 
 
 def frame_of(spark, points, labels=None):
@@ -210,15 +211,39 @@ def test_sampled_silhouettes_are_close_and_repeatable(spark):
 
 
 def test_every_point_counts_in_the_mean_silhouette_of_many(spark, monkeypatch):
-    """Too few landmarks at first, so the cells must be refined until the bound holds."""
-    monkeypatch.setattr(mean_silhouette, "FIRST_LANDMARKS", 64)
+    """Too few references at first, so more must be drawn until the error is small enough."""
+    monkeypatch.setattr(mean_silhouette, "REFERENCES", 64)
     points = np.vstack([blobs([(0, 0), (3, 0)], 8_300, 1), np.full((400, 2), 1.2), [(90, 0)]])
     frame = frame_of(spark, points)
     model = kmeans.KMeansModel(((0.0, 0.0), (3.0, 0.0), (90.0, 0.0)), 0.0)
     truth = laws.silhouettes(points, np.array(column_of(model.transform(frame), "cluster_id")))
     lone = kmeans.KMeansModel(((0.0, 0.0),), 0.0)
     found = mean_silhouette.mean_silhouettes(Points.of(frame), [lone, model])
-    assert found == [None, pytest.approx(truth.mean(), abs=0.01)]
+    assert [each.score for each in found] == [None, pytest.approx(truth.mean(), abs=0.01)]
+    assert found[1].error <= 0.01 and 100 < found[1].references < len(points) / 2
+
+
+def named_points(count: int) -> np.ndarray:
+    """Three z-scores, the first with a long tail, and two of fifty terms."""
+    rng = np.random.default_rng(count)
+    numbers = laws.z_scores(np.c_[rng.pareto(1.5, count), rng.normal(size=(count, 2))])
+    terms = (rng.random((count, 50)).argsort(axis=1) < 2) / 2**0.5
+    return np.c_[numbers, terms]
+
+
+def test_mean_silhouettes_of_many_dimensions_take_a_flat_number_of_distances(spark):
+    points = named_points(24_000)
+    placed = Points.of(frame_of(spark, points))
+    models = list(fit_kmeans(placed, [3, 5, 7], KMeansSettings(starts=2)).values())
+    found = mean_silhouette.mean_silhouettes(placed, models)
+    labels = [laws.distances_to(points, np.array(m.centres)).argmin(axis=1) for m in models]
+    for estimate, truth in zip(found, laws.mean_silhouettes(points, labels)):
+        assert abs(estimate.score - truth) <= estimate.error <= 0.01
+
+    doubled = Points.of(frame_of(spark, np.vstack([points, named_points(24_001)])))
+    of_doubled = mean_silhouette.mean_silhouettes(doubled, models)[0].references
+    rough = mean_silhouette.mean_silhouettes(placed, models, max_error=0.04)[0].references
+    assert of_doubled < 1.15 * found[0].references < 8_000 and rough < 600
 
 
 def _facing_cells() -> np.ndarray:
@@ -280,12 +305,34 @@ def test_segments_use_every_skill(spark):
         assert n_skills == len(people[employee])
 
 
-@pytest.mark.parametrize("k, segments", [(5, 5), (7, 5)])
-def test_one_rare_skill_is_enough_to_tell_segments_apart(spark, no_broadcast, k, segments):
+@pytest.mark.parametrize("k, filled", [(5, 5), (7, 5)])
+def test_one_rare_skill_is_enough_to_tell_segments_apart(spark, no_broadcast, k, filled):
     common = {f"COMMON {n}": 3 for n in range(24)}
     people = {f"e{n}": common | {f"NICHE {(0, 211, 1, 2, 3)[n % 5]}": 4} for n in range(50)}
     found = skill_segments(clean_table(spark, people), k).groupBy("cluster_id", "distance").count()
-    assert_rows(found, [(cluster, 0.0, 10) for cluster in range(segments)])
+    assert_rows(found, [(cluster, 0.0, 10) for cluster in range(filled)])
+
+
+def test_segments_in_many_blocks_refill_an_emptied_cluster(spark, no_broadcast, monkeypatch):
+    """The two founders of cluster 0 leave it at once, each for the cluster of their twin."""
+    people = {f"e{n:02}": {f"S{n % 3}": 4, "COMMON": 1} for n in range(60)}
+    founders = [{"e00": 0, "e01": 0, "e03": 1, "e04": 2, "e02": 2, "e07": 2}]
+    monkeypatch.setattr(segments, "draw_founders", lambda *_: founders)
+    monkeypatch.setattr(segments, "SCORES_PER_BLOCK", 10)
+    found = skill_segments(clean_table(spark, people), 3).groupBy("cluster_id", "distance").count()
+    assert_rows(found, [(cluster, 0.0, 20) for cluster in range(3)])
+
+
+def test_the_scores_are_not_shuffled_again_in_each_pass_of_the_segmentation(spark):
+    rng = np.random.default_rng(1)
+    people = {f"e{n}": {f"S{s}": int(rng.integers(1, 5)) for s in range(20)} for n in range(1_500)}
+    spent = {}
+    for passes in (1, 6):
+        with effort(spark) as spent[passes]:
+            settings = KMeansSettings(max_iterations=passes, max_moved_share=0)
+            skill_segments(clean_table(spark, people), settings=settings)
+    assert 0 < spent[6].rows_shuffled - spent[1].rows_shuffled < len(people)
+    assert 0 < spent[6].jobs - spent[1].jobs <= 5 * 3
 
 
 def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
