@@ -3,13 +3,13 @@
 Employees are never compared pairwise. Equal skill sets are found by fingerprint, and from then on
 count as one. Every set, whatever its size, then gives off MinHash bands (Broder, 1997) and is
 compared exactly with a fixed number of leaders of each band, so the work is linear however many
-people share their skills.
+people share their skills. The exact search instead lets all sets meet that share a rare skill.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillatlas.plans.joins import attach
+from skillatlas.plans.joins import attach, tiled_join
 from skillatlas.plans.lineage import Measured, materialize, measure
 from skillatlas.plans.ranking import number_rows
 
@@ -22,12 +22,20 @@ _CANDIDATE = ("set", "partner", "partner_size")
 
 
 def employee_backups(
-    clean: DataFrame, min_similarity: float = 0.6, minhashes: int = MINHASHES
+    clean: DataFrame,
+    min_similarity: float = 0.6,
+    minhashes: int = MINHASHES,
+    leaders: int = 2,
+    exact: bool = False,
 ) -> DataFrame:
     """``(employee_id, backup_id, shared_skills, similarity)``, by exact Jaccard similarity.
 
-    More ``minhashes`` make it likelier that each person's best partner is among the candidates.
+    More ``minhashes`` and more ``leaders`` for each band make it likelier that a person's best partner
+    is among the candidates. With ``exact`` it always is, but the work then grows with the square of
+    the number of different sets that hold only common skills.
     """
+    if leaders < 1 or not 0 < min_similarity <= 1:
+        raise ValueError("A band needs a leader, and min_similarity must be above 0 and at most 1.")
     holdings = materialize(clean.select("employee_id", "skill"))
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(lane), "skill")) for lane in (1, 2)])
     people = materialize(
@@ -51,7 +59,12 @@ def employee_backups(
 
     first_holders = sets.select(F.col("first").alias("employee_id"), "set", "size")
     contents = measure(attach(holdings, first_holders, "employee_id").drop("employee_id"))
-    candidates = _likely_partners(contents.frame, min_similarity, minhashes)
+    if exact:
+        met = _possible_partners(contents.frame, min_similarity)
+    else:
+        met = _likely_partners(contents.frame, minhashes, leaders)
+    could_match = _similarity(F.least("size", "partner_size")) >= min_similarity
+    candidates = met.where((F.col("set") != F.col("partner")) & could_match).select(*_CANDIDATE)
     best = _best_partners(_verified(candidates.distinct(), contents, min_similarity))
     loners = sets.frame.where(~has_twin).select("set", F.col("first").alias("employee_id"))
     backups = sets.select(F.col("set").alias("partner"), F.col("first").alias("backup_id"))
@@ -82,8 +95,24 @@ def _best_partners(pairs: DataFrame) -> DataFrame:
     return best.select("set", "match.*")
 
 
-def _likely_partners(contents: DataFrame, min_similarity: float, minhashes: int) -> DataFrame:
-    """Each set with the leaders of its bands: one drawn by lot, and the smallest set."""
+def _possible_partners(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set with all smaller ones that could be similar enough (Xiao et al., 2008).
+
+    Two sets that share ``n`` skills share one that is not among the ``n - 1`` commonest of either.
+    """
+    holders = contents.groupBy("skill").agg(F.count("*").alias("holders"))
+    ranked = number_rows(attach(contents, holders, "skill"), "set", [F.desc("holders"), "skill"])
+
+    def rarest(shared_at_least: float) -> DataFrame:
+        kept = ranked.where(F.col("rank") >= F.col("size") * (shared_at_least - 1e-9))
+        return materialize(kept.select("skill", "set", "size"))
+
+    smaller = rarest(2 * min_similarity / (1 + min_similarity)).toDF("skill", *_CANDIDATE[1:])
+    return tiled_join(rarest(min_similarity), smaller, "skill").where("partner < set")
+
+
+def _likely_partners(contents: DataFrame, minhashes: int, count: int) -> DataFrame:
+    """Each set with ``count`` leaders of each of its bands: the smallest set, and others by lot."""
     minima = ", ".join(f"min(xxhash64(hash, {number}))" for number in range(minhashes))
     bands = ", ".join(
         f"xxhash64(slice(minima, {start + 1}, {width}))"
@@ -100,19 +129,17 @@ def _likely_partners(contents: DataFrame, min_similarity: float, minhashes: int)
     def leader(number: Column, size: Column) -> Column:
         return F.struct(number.alias("partner"), size.alias("partner_size"))
 
-    lot = F.xxhash64("signature", "set")
-    drawn = leader(F.min_by("set", lot), F.min_by("size", lot))
+    lots = [F.xxhash64("signature", "set", *[F.lit(0)] * draw) for draw in range(count - 1)]
+    drawn = [leader(F.min_by("set", lot), F.min_by("size", lot)) for lot in lots]
     leaders = (
         signatures.groupBy("signature")
         .agg(
-            F.array(drawn, leader(F.min("set"), F.min("size"))).alias("leaders"),
+            F.array(*drawn, leader(F.min("set"), F.min("size"))).alias("leaders"),
             F.count("*").alias("sets"),
         )
         .where(F.col("sets") > 1)
     )
-    met = attach(signatures, leaders, "signature").select("set", "size", F.inline("leaders"))
-    could_match = _similarity(F.least("size", "partner_size")) >= min_similarity
-    return met.where((F.col("set") != F.col("partner")) & could_match).select(*_CANDIDATE)
+    return attach(signatures, leaders, "signature").select("set", "size", F.inline("leaders"))
 
 
 def _verified(candidates: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:

@@ -84,13 +84,11 @@ def learning_paths(
     # A goal further down than this on a skill's list is outranked by enough that are not held.
     depth = goals + F.count("gap")
     people = measure(
-        attach(held, gaps, "skill", "left").groupBy("employee_id").agg(depth.alias("depth")),
-        deepest=F.max("depth"),
+        attach(held, gaps, "skill", "left").groupBy("employee_id").agg(depth.alias("depth"))
     )
-    routes = _routes_to_gaps(
-        learning_steps(history, dates), gaps, max_steps, people.totals["deepest"] or 1
-    )
-    offered = leading_options(attach(held, people, "employee_id"), routes)
+    asking = attach(held, people, "employee_id")
+    routes = routes_to_gaps(learning_steps(history, dates), gaps, asking, max_steps)
+    offered = leading_options(asking, routes)
     routed = materialize(_chosen_routes(held, offered, goals))
     unrouted = attach(held, routed.select("employee_id").distinct(), "employee_id", "anti")
     plans = routed.unionByName(_straight_to_widest_gap(unrouted, gaps), allowMissingColumns=True)
@@ -139,11 +137,12 @@ def _by_promise() -> list[Column]:
     return [(F.col("likelihood") * F.log1p("gap")).desc(), F.size("path").asc(), F.asc("path")]
 
 
-def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, depth: int) -> DataFrame:
-    """Per starting skill, the best route to each of its first ``depth`` goals, with its ``place``.
+def routes_to_gaps(steps: DataFrame, gaps: DataFrame, asked: DataFrame, max_steps: int) -> DataFrame:
+    """For each ``asked`` (skill, depth), the best route to each of that many goals, with its place.
 
     Routes grow backwards from the goals, by one join per step. A goal that is not among the first
-    of a skill on the way cannot be among the first of the starting skill by that way.
+    of a skill on the way cannot be among the first of the starting skill by that way. So each skill
+    keeps only as many goals as the skills that lead to it ask for.
     """
     share = F.col("employees") / (F.col("could_have") + DOUBT)
     steps = materialize(
@@ -157,9 +156,9 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, depth: in
         F.lit(1.0).alias("likelihood"),
     )
     routes = goals.limit(0).withColumn("place", F.lit(0))
-    for _ in range(max_steps):
+    for leg in reversed(_legs(steps, asked, max_steps)):
         longer = (
-            attach(steps, goals.unionByName(routes.drop("place")), "skill")
+            attach(leg, goals.unionByName(routes.drop("place")), "skill")
             .where(~F.array_contains("path", F.col("from_skill")))
             .select(
                 F.col("from_skill").alias("skill"),
@@ -167,8 +166,20 @@ def _routes_to_gaps(steps: DataFrame, gaps: DataFrame, max_steps: int, depth: in
                 "gap",
                 F.array_prepend("path", F.col("from_skill")).alias("path"),
                 (F.col("likelihood") * F.col("share")).alias("likelihood"),
+                "depth",
             )
         )
         per_goal = top_per_group(longer, ["skill", "goal"], _by_promise(), 1).drop("rank")
-        routes = top_per_group(per_goal, "skill", _by_promise(), depth, "place")
+        place = F.row_number().over(Window.partitionBy("skill").orderBy(*_by_promise()))
+        routes = per_goal.withColumn("place", place).where("place <= depth").drop("depth")
     return routes
+
+
+def _legs(steps: DataFrame, asked: DataFrame, count: int) -> list[DataFrame]:
+    """The steps that can be a route's first, second and so on, each with the ``depth`` it serves."""
+    legs = []
+    for _ in range(count):
+        deepest = asked.groupBy(F.col("skill").alias("from_skill")).agg(F.max("depth").alias("depth"))
+        asked = materialize_as_table(attach(steps, deepest, "from_skill"))
+        legs.append(asked)
+    return legs

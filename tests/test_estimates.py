@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillatlas.functions.edit_patterns import patterns
 from skillatlas.operators.backups import employee_backups
 from skillatlas.operators.classification import classify_skills
-from skillatlas.operators.learning import learning_paths
+from skillatlas.operators.learning import learning_paths, routes_to_gaps
 from skillatlas.operators.profiles import experience_quantiles
 from skillatlas.operators.recommendations import recommend_skills
 from skillatlas.operators.spelling import spelling_variants
@@ -119,6 +119,24 @@ def test_backups_among_long_lists_and_many_twins(spark, no_broadcast):
     assert_backups(rows_of(employee_backups(clean_table(spark, people))), people)
 
 
+def test_exact_backups_equal_all_pairs_and_more_leaders_come_closer(spark):
+    rng = random.Random(9)
+    people = {f"e{n}": {f"S{s}" for s in rng.sample(range(18), rng.randint(3, 9))} for n in range(500)}
+    best = {
+        name: max(len(own & other) / len(own | other) for to, other in people.items() if to != name)
+        for name, own in people.items()
+    }
+    expected = [(name, similarity) for name, similarity in best.items() if similarity >= 0.6]
+
+    def found(**settings) -> list[tuple]:
+        backups = employee_backups(clean_table(spark, people), **settings)
+        return rows_of(backups.select("employee_id", "similarity"))
+
+    assert sorted(found(exact=True)) == sorted(expected)
+    few, many = (len({*found(minhashes=6, leaders=n)} & {*expected}) for n in (1, 8))
+    assert few < many
+
+
 def one_edit_apart(one: str, other: str) -> bool:
     shorter, longer = sorted([one, other], key=len)
     if len(shorter) == len(longer):
@@ -267,6 +285,18 @@ def test_a_plan_follows_the_steps_that_colleagues_made(spark):
     )
 
 
+def test_one_broad_holder_does_not_deepen_the_routes_of_other_skills(spark):
+    starts, goals = [f"S{n}" for n in range(30)], [f"G{n}" for n in range(2_000)]
+    links = [(start, "HUB", 3, 9) for start in starts] + [("HUB", goal, 3, 9) for goal in goals]
+    routes = routes_to_gaps(
+        small_table(spark, links, "from_skill string, to_skill string, employees int, could_have int"),
+        small_table(spark, [(goal, 1) for goal in goals], "skill string, gap bigint"),
+        small_table(spark, [(s, 2) for s in starts] + [("S0", 1_500)], "skill string, depth bigint"),
+        max_steps=3,
+    )
+    assert_rows(routes.groupBy("skill").count(), [("S0", 1_500)] + [(s, 2) for s in starts[1:]])
+
+
 def test_held_goals_do_not_crowd_out_the_one_still_open(spark):
     goals = [f"G{n}" for n in range(1, 7)]
     learners = {f"{goal}-{n}": goal for goal in goals for n in range(3 if goal == "G6" else 5)}
