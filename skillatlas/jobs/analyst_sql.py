@@ -8,7 +8,8 @@ from skillatlas.operators.clusters import attach_clusters, cluster_report
 from skillatlas.operators.profiles import METRICS, parse_metrics, skill_profile
 from skillatlas.plans.lineage import materialize
 from skillatlas.schemas import CLUSTER_TABLE, PROCESSED_TABLE, WIDE_TABLE
-from skillatlas.sources.tables import publish_table, register_table
+from skillatlas.sources.processed import ProcessedTable
+from skillatlas.sources.tables import publish_table
 from skillatlas.sources.text_files import read_csv, stored_schema, write_csv
 
 
@@ -25,7 +26,7 @@ def publish_analyst_tables(
     ``cluster_id`` from K-Means on its scores.
     """
     prefix = f"{database}." if database else ""
-    clean = register_table(labels.sparkSession, prefix + PROCESSED_TABLE, processed_path)
+    clean = ProcessedTable(labels.sparkSession, processed_path).register(prefix + PROCESSED_TABLE)
     wide = employee_matrix(clean)
     if employee_clusters:
         wide = cluster_employees(materialize(wide), k=employee_clusters).drop("centre")

@@ -1,97 +1,95 @@
 """Merging the CSV files that sites send in into the processed table.
 
-The first merge lays the table out in hash buckets of its key. Each later one reads and replaces
-only the buckets that its rows fall in.
+A delivery writes its own rows and no others. Once the waiting rows reach a share of the table, they
+are folded into it, so the rows written stay in proportion to the rows delivered.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.operators.cleaning import clean_records
-from skillatlas.operators.deliveries import triage, upsert
-from skillatlas.plans.joins import task_count
-from skillatlas.plans.lineage import materialize_as_table, measure
-from skillatlas.schemas import BUCKET_COLUMN, CLAIM_KEY, CLEAN, CLEAN_COLUMNS, PROCESSED_TABLE
-from skillatlas.sources.folders import is_complete, is_within, replacing
-from skillatlas.sources.tables import register_table, small_table
+from skillatlas.operators.deliveries import triage, upsert, with_outcomes
+from skillatlas.plans.lineage import materialize_as_table, scratch_folder
+from skillatlas.schemas import CLEAN, PROCESSED_TABLE
+from skillatlas.sources.folders import is_complete, is_within, qualified, replacing
+from skillatlas.sources.processed import ProcessedTable
 from skillatlas.sources.text_files import write_json
 
-# How many buckets the table has, and which a merge touches: null for a table that has none yet.
-_SCOPE = "buckets int, touched array<int>"
+FOLD_SHARE = 0.1
 
 
 def merge_delivery(
-    lines: DataFrame, table_path: str, delivery_folder: str, table: str = PROCESSED_TABLE
+    lines: DataFrame,
+    table_path: str,
+    delivery_folder: str,
+    table: str = PROCESSED_TABLE,
+    fold_share: float = FOLD_SHARE,
 ) -> DataFrame:
     """Upsert one delivery of files into the table, and return its rows with their ``outcome``.
 
     ``delivery_folder`` belongs to this delivery alone, and receives in turn:
 
     * ``quarantine``: rejected files and set-aside records, with file, line and reason;
-    * ``scope`` and ``merged``: the new buckets, complete before the old ones are touched;
-    * ``report``: the number of rows per outcome, once they have been replaced.
+    * ``accepted``: the clean rows, each 'inserted' or 'replaced';
+    * ``merged``, if a fold is due: the whole new table, complete before the old one is touched;
+    * ``report``: the number of delivered rows per outcome, once the table has them.
 
-    Run again with the same folder after a stop, the job goes on from the last complete step.
+    Run again with the same folder after a stop, the job goes on from the last complete step. A table
+    in the catalog is always folded, and a ``fold_share`` of 0 does the same for other readers.
     """
     spark = lines.sparkSession
-    if is_within(spark, delivery_folder, table_path):
-        raise ValueError("The delivery's folder must lie outside the table that it replaces.")
-    merged_path, report_path = f"{delivery_folder}/merged", f"{delivery_folder}/report"
-    if not is_complete(spark, merged_path):
-        _stage(lines, table_path, delivery_folder)
-
-    scope = spark.read.parquet(f"{delivery_folder}/scope")
-    buckets, touched = scope.first()
-    merged = spark.read.schema(f"{CLEAN}, outcome string").parquet(merged_path)
-    is_reported = is_complete(spark, report_path)
-    if not is_reported and not merged.isEmpty():
-        placed = merged.drop("outcome").withColumn(BUCKET_COLUMN, _bucket(buckets))
-        writer = replacing(placed.hint("rebalance", BUCKET_COLUMN)).partitionBy(BUCKET_COLUMN)
-        if touched is None:
-            writer.parquet(table_path)
-            replacing(scope).parquet(_layout_path(table_path))
+    stored = _open(spark, table_path, delivery_folder)
+    accepted_path, report_path = f"{delivery_folder}/accepted", f"{delivery_folder}/report"
+    if not is_complete(spark, accepted_path):
+        _stage(lines, stored, delivery_folder)
+    accepted = spark.read.schema(f"{CLEAN}, outcome string").parquet(accepted_path)
+
+    if not is_complete(spark, report_path):
+        is_due = (
+            "." in table
+            or is_complete(spark, f"{delivery_folder}/merged")
+            or accepted.count() + stored.changes().count() > fold_share * stored.folded().count()
+        )
+        if is_due:
+            _fold(stored, delivery_folder, accepted)
         else:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(table_path)
-    if touched is not None:
-        others = _stored(spark, table_path).where(~F.col(BUCKET_COLUMN).isin(touched))
-        merged = merged.union(others.select(*CLEAN_COLUMNS, F.lit("kept")))
-    if not is_reported:
-        write_json(merged.groupBy("outcome").count(), report_path)
-    register_table(spark, table, table_path)
-    return merged
-
-
-def _stage(lines: DataFrame, table_path: str, delivery_folder: str) -> None:
-    """Write the quarantine, the scope and the merged buckets, leaving the table as it is."""
-    spark = lines.sparkSession
-    records = materialize_as_table(triage(lines))
-    set_aside = records.where(F.isnotnull("reason"))
-    quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
-    replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
-
-    layout = _layout_path(table_path)
-    has_buckets = is_complete(spark, layout)
-    buckets = spark.read.parquet(layout).first().buckets if has_buckets else task_count(lines)
-    incoming = measure(
-        clean_records(records.where(F.isnull("reason"))), touched=F.collect_set(_bucket(buckets))
-    )
-    touched = incoming.totals["touched"] if has_buckets else None
-    scope = small_table(spark, [(buckets, touched)], _SCOPE)
-    replacing(scope).parquet(f"{delivery_folder}/scope")
-    stored = _stored(spark, table_path)
-    if has_buckets:
-        stored = stored.where(F.col(BUCKET_COLUMN).isin(touched))
-    replacing(upsert(stored, incoming.frame)).parquet(f"{delivery_folder}/merged")
+            stored.add(accepted, qualified(spark, delivery_folder))
+        write_json(accepted.groupBy("outcome").count(), report_path)
+    return upsert(stored.register(table), accepted)
 
 
-def _stored(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(f"{CLEAN}, {BUCKET_COLUMN} int").parquet(table_path)
+def fold_deliveries(spark: SparkSession, table_path: str, folder: str) -> DataFrame:
+    """Fold the waiting deliveries into the table now, and return it.
 
-
-def _layout_path(table_path: str) -> str:
-    """Readers of the table skip this folder, and replacing the table removes it."""
-    return f"{table_path}/_layout"
+    ``folder`` belongs to this fold alone. Run again with it after a stop, the job goes on.
+    """
+    stored = _open(spark, table_path, folder)
+    if not is_complete(spark, f"{folder}/report"):
+        _fold(stored, folder)
+        write_json(stored.folded().groupBy().count(), f"{folder}/report")
+    return stored.register()
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*CLAIM_KEY), F.lit(buckets)).cast("int")
+def _open(spark: SparkSession, table_path: str, folder: str) -> ProcessedTable:
+    if is_within(spark, folder, table_path):
+        raise ValueError("The delivery's folder must lie outside the table that it replaces.")
+    return ProcessedTable(spark, table_path)
+
+
+def _stage(lines: DataFrame, stored: ProcessedTable, delivery_folder: str) -> None:
+    """Write the quarantine and the accepted rows, leaving the table as it is."""
+    with scratch_folder(lines.sparkSession, "triage") as scratch:
+        records = materialize_as_table(triage(lines), within=scratch)
+        set_aside = records.where(F.isnotnull("reason"))
+        quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
+        replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
+        clean = materialize_as_table(clean_records(records.where(F.isnull("reason"))), within=scratch)
+        replacing(with_outcomes(clean, stored.read())).parquet(f"{delivery_folder}/accepted")
+
+
+def _fold(stored: ProcessedTable, folder: str, accepted: DataFrame | None = None) -> None:
+    merged_path = f"{folder}/merged"
+    if not is_complete(stored.spark, merged_path):
+        rows = stored.read() if accepted is None else upsert(stored.read(), accepted)
+        replacing(rows.drop("outcome")).parquet(merged_path)
+    replacing(stored.spark.read.schema(CLEAN).parquet(merged_path)).parquet(stored.path)

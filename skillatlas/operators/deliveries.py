@@ -129,24 +129,23 @@ def land(lines: DataFrame) -> DataFrame:
     return accepted.unionByName(quarantined, allowMissingColumns=True)
 
 
+def with_outcomes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each incoming row the ``outcome`` that it will have: 'inserted' or 'replaced'.
+
+    Only the keys of the stored rows are read, and only those that may be replaced are shuffled.
+    """
+    suspects = with_suspects(stored.select(*CLAIM_KEY), incoming, CLAIM_KEY).where("is_suspect")
+    outcome = F.when(F.isnull("is_suspect"), "inserted").otherwise("replaced")
+    matched = incoming.join(suspects, list(CLAIM_KEY), "left")
+    return matched.select(*CLEAN_COLUMNS, outcome.alias("outcome"))
+
+
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two tables of clean rows; an incoming row replaces the stored one completely.
+    """The incoming rows ``with_outcomes``, and as 'kept' the stored ones that they do not replace.
 
-    ``outcome`` tells whether a row was 'inserted', 'replaced' or 'kept'. Both tables are read
-    twice, but stored rows that no incoming one can replace are never shuffled.
+    Both tables are read twice, but stored rows that no incoming one can replace are never shuffled.
     """
-    details = [column for column in CLEAN_COLUMNS if column not in CLAIM_KEY]
     marked = with_suspects(stored, incoming, CLAIM_KEY)
-    untouched = marked.where(~F.col("is_suspect")).select(*CLEAN_COLUMNS, F.lit("kept"))
-    old = marked.where("is_suspect").select(*CLAIM_KEY, F.struct(*details).alias("old"))
-    new = incoming.select(*CLAIM_KEY, F.struct(*details).alias("new"))
-    outcome = (
-        F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
-    )
-    return (
-        old.join(new, list(CLAIM_KEY), "full")
-        .select(*CLAIM_KEY, F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-        .select(*CLAIM_KEY, "row.*", "outcome")
-        .select(*CLEAN_COLUMNS, "outcome")
-        .union(untouched)
-    )
+    spared = marked.where("is_suspect").join(incoming, list(CLAIM_KEY), "anti")
+    kept = marked.where(~F.col("is_suspect")).unionByName(spared)
+    return incoming.union(kept.select(*CLEAN_COLUMNS, F.lit("kept")))

@@ -4,9 +4,6 @@ RECORD_COLUMNS = ("employee_id", "name", "department", "skill", "proficiency", "
 CLEAN_COLUMNS = (*RECORD_COLUMNS, "proficiency_score")
 CLAIM_KEY = ("employee_id", "skill")
 
-# The folders of a table that is stored in hash buckets. It is no part of the data.
-BUCKET_COLUMN = "_bucket"
-
 RECORDS = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 UPLOADS = f"file_name string, uploaded_at timestamp_ntz, {RECORDS}"
 UPDATES = (
@@ -34,6 +31,11 @@ CLEAN = (
     "years_experience int, proficiency_score int"
 )
 HISTORY = f"snapshot_date date, {CLEAN}"
+ERASED_TOTALS = (
+    "snapshot_date date, skill string, rows bigint, score_sum bigint, years_sum bigint, "
+    "years_count bigint, uploaded_at timestamp_ntz"
+)
+PURGE_REPORT = "erased_rows bigint, rewritten_dates int"
 PROFILE = "skill string, employee_count bigint, avg_proficiency double, avg_experience double"
 ASSIGNMENTS = f"{PROFILE}, cluster_id int"
 CLUSTER_STATS = (

@@ -1,50 +1,64 @@
-"""A large table kept in hash buckets of its key, so that an update rewrites only its own."""
+"""A large table kept in hash buckets of its key, so that an update opens only its own."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillatlas.plans.lineage import measure, scratch_folder
 from skillatlas.sources.folders import matching_paths, replacing
 from skillatlas.sources.tables import small_table
 from skillatlas.sources.versions import Versions, version_folder
 
+# The size of a bucket's rows in memory; its file takes about a tenth of that.
+BUCKET_BYTES = 1 << 28
+
 
 @dataclass(frozen=True)
 class BucketedVersions:
     """Folders ``<path>/v<number>/bucket=<n>``, each written once.
 
-    A version holds only the buckets that it replaces, and none of them may become empty. The number
-    of buckets is stored with the first version and never changes.
+    A version holds only the buckets that it replaces, and none of them may become empty. One that
+    is laid out anew holds them all, and comes with a number of buckets that fits its size.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-
-    def create(self, rows: DataFrame, buckets: int) -> None:
-        """Store version 0, unless an earlier attempt already did."""
-        self._layout.write_once(0, lambda: small_table(self.spark, [(buckets,)], "buckets int"))
-        if not self.numbers():
-            self.write(0, rows)
+    bucket_bytes: int = BUCKET_BYTES
 
     def numbers(self, before: int | None = None) -> list[int]:
         return Versions(self.spark, self.path, self.schema).numbers(before)
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self._buckets)).cast("int")
+    def layout(self, before: int | None = None) -> tuple[int, int]:
+        """The number of buckets, and the number of rows that they are meant for."""
+        return self._layouts.read([self._laid_out(before)]).first()
+
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
 
-    def write(self, number: int, rows: DataFrame) -> None:
+    def lay_out(self, number: int, rows: DataFrame) -> None:
+        """Replace the whole table by the rows, in as many buckets as their bytes call for."""
+        with scratch_folder(self.spark, "layout") as scratch:
+            table = measure(rows, within=scratch)
+            buckets = max(1, math.ceil(table.size_bytes / self.bucket_bytes))
+            capacity = buckets * self.bucket_bytes * table.rows // max(1, table.size_bytes)
+            layout = small_table(self.spark, [(buckets, capacity)], self._layouts.schema)
+            replacing(layout).parquet(version_folder(self._layouts.path, number))
+            self.write(number, table.frame, buckets)
+
+    def write(self, number: int, rows: DataFrame, buckets: int) -> None:
         """Replace each bucket that occurs in ``rows`` by those rows."""
-        placed = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        placed = rows.withColumn("bucket", self.bucket(buckets)).hint("rebalance", "bucket")
         replacing(placed).parquet(version_folder(self.path, number), partitionBy="bucket")
 
     def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """The newest content of the given buckets, or of all. No other bucket is opened."""
-        complete = set(self.numbers(before))
+        since = self._laid_out(before)
+        complete = {number for number in self.numbers(before) if number >= since}
         newest = {
             int(bucket.removeprefix("bucket=")): f"{self.path}/{version}/{bucket}"
             for version, bucket in sorted(matching_paths(self.spark, self.path, "v*/bucket=*"))
@@ -55,10 +69,9 @@ class BucketedVersions:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    @property
-    def _layout(self) -> Versions:
-        return Versions(self.spark, f"{self.path}/layout", "buckets int")
+    def _laid_out(self, before: int | None) -> int:
+        return max({*self._layouts.numbers(before)} & {*self.numbers(before)}, default=0)
 
-    @cached_property
-    def _buckets(self) -> int:
-        return self._layout.latest().first().buckets
+    @property
+    def _layouts(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/layout", "buckets int, capacity bigint")

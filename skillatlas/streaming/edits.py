@@ -4,6 +4,8 @@ Edits may come late, out of order or twice. For each employee and skill the one
 ``changed_at`` decides, then the greatest ``update_id``, and any edit outranks the starting row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,10 @@ from skillatlas import schemas
 from skillatlas.operators.cleaning import drop_null_keys, scored_records
 from skillatlas.operators.gaps import PRIORITIES, rate_gaps, required_totals
 from skillatlas.operators.profiles import METRICS
-from skillatlas.plans.joins import task_count
 from skillatlas.plans.lineage import measure
 from skillatlas.plans.sieve import with_suspects
 from skillatlas.schemas import CLAIM_KEY, CLEAN_COLUMNS
-from skillatlas.sources.buckets import BucketedVersions
+from skillatlas.sources.buckets import BUCKET_BYTES, BucketedVersions
 from skillatlas.streaming.follower import Follower
 
 _KEY = list(CLAIM_KEY)
@@ -31,6 +32,17 @@ _MONITOR = (
 )
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """Every ``every`` batches the changes are gathered in one table. Once they pass ``fold_share``
+    of the buckets that they touch, they are folded into those instead.
+    """
+
+    every: int = 32
+    fold_share: float = 0.1
+    bucket_bytes: int = BUCKET_BYTES
+
+
 def _deciding(entries: DataFrame) -> DataFrame:
     """The highest-ranking entry of each key. A much-edited key collapses before the shuffle."""
     others = [column for column in entries.columns if column not in (*_KEY, *_RANK)]
@@ -59,30 +71,28 @@ def edits_as_entries(updates: DataFrame) -> DataFrame:
 class EditedTable(Follower):
     """The processed table under a stream of upserts and deletes.
 
-    The rows are stored in hash buckets of their key. A batch opens only the buckets of its own
+    The rows are stored in hash buckets of a fixed size. A batch opens only the buckets of its own
     keys, sets the other rows aside without shuffling them, and writes only the rows it changes,
-    each with the values it replaces. Every ``fold_every`` batches the changes are folded into the
-    buckets that they touch. Deletes stay on record, so an older upsert cannot bring a row back.
+    each with the values it replaces. Buckets are rewritten only for changes in proportion to them.
+    Deletes stay on record, so an older upsert cannot bring a row back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()):
         super().__init__(spark, path)
-        self.fold_every = fold_every
-        self._bases = BucketedVersions(spark, f"{path}/base", _ENTRY, CLAIM_KEY)
+        self.upkeep = upkeep
+        self._bases = BucketedVersions(spark, f"{path}/base", _ENTRY, CLAIM_KEY, upkeep.bucket_bytes)
+        self._gathered = self._versions("gathered", _ENTRY)
         self._changes = self._versions("changes", _CHANGE)
 
-    def start_from(self, clean: DataFrame, buckets: int | None = None):
-        """Store the starting rows, unless the table already has them, and return the table.
-
-        There are as many ``buckets`` as shuffle partitions, unless given.
-        """
+    def start_from(self, clean: DataFrame):
+        """Store the starting rows, unless the table already has them, and return the table."""
         unedited = {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "last_update_id": F.lit(None).cast("bigint"),
             "is_deleted": F.lit(False),
         }
-        rows = clean.select(*CLEAN_COLUMNS).withColumns(unedited)
-        self._bases.create(rows, buckets or task_count(clean))
+        if not self._bases.numbers():
+            self._bases.lay_out(0, clean.select(*CLEAN_COLUMNS).withColumns(unedited))
         return self
 
     def read(self) -> DataFrame:
@@ -97,20 +107,33 @@ class EditedTable(Follower):
         if not self._bases.numbers():
             raise RuntimeError(f"{self.path} has no starting rows yet; call start_from first.")
         self._changes.write_once(version, lambda: self._accepted(batch, version))
-        if version % self.fold_every == 0 and version not in self._bases.numbers():
-            changes = self._unfolded(version + 1)
-            touched = changes.agg(F.collect_set(self._bases.bucket())).first()[0]
-            self._bases.write(version, _overlaid(self._bases.read(version, set(touched)), changes))
+        if version % self.upkeep.every == 0 and version not in self._bases.numbers():
+            self._gathered.write_once(version, lambda: _deciding(self._unfolded(version + 1)))
+            self._fold_if_due(self._gathered.read([version]), version)
+
+    def _fold_if_due(self, changes: DataFrame, version: int) -> None:
+        """A table that has outgrown its buckets is laid out anew."""
+        buckets, capacity = self._bases.layout(version)
+        count, touched = changes.agg(F.count("*"), F.collect_set(self._bases.bucket(buckets))).first()
+        base = self._bases.read(version, set(touched))
+        stored = base.count()
+        if count <= self.upkeep.fold_share * stored:
+            return
+        if (stored + count) * buckets > 2 * (capacity or 0) * len(touched):
+            self._bases.lay_out(version, _overlaid(self._bases.read(version), changes))
+        else:
+            self._bases.write(version, _overlaid(base, changes), buckets)
 
     def _unfolded(self, before: int | None = None) -> DataFrame:
         """The changes made since the last fold."""
         folded = max(self._bases.numbers(before), default=0)
-        later = [number for number in self._changes.numbers(before) if number > folded]
-        return self._changes.read(later).select(*_ENTRY_COLUMNS)
+        gathered = [number for number in self._gathered.numbers(before)[-1:] if number > folded]
+        later = [n for n in self._changes.numbers(before) if n > max([folded, *gathered])]
+        return self._gathered.read(gathered).union(self._changes.read(later).select(*_ENTRY_COLUMNS))
 
     def _accepted(self, batch: DataFrame, version: int) -> DataFrame:
         """The batch's edits that outrank what is stored, with the score and years they replace."""
-        touched = F.collect_set(self._bases.bucket())
+        touched = F.collect_set(self._bases.bucket(self._bases.layout(version)[0]))
         incoming = measure(_deciding(edits_as_entries(batch)), buckets=touched)
         alive = ~F.col("is_deleted")
         base = self._bases.read(version, set(incoming.totals["buckets"]))
@@ -134,12 +157,12 @@ class EditedTable(Follower):
 class EditedProfile(EditedTable):
     """Also keeps the profile, by adding each change's new values and taking back its old ones."""
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 32):
-        super().__init__(spark, path, fold_every)
+    def __init__(self, spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()):
+        super().__init__(spark, path, upkeep)
         self._profiles = self._versions("profile", _PROFILE)
 
-    def start_from(self, clean: DataFrame, buckets: int | None = None):
-        super().start_from(clean, buckets)
+    def start_from(self, clean: DataFrame):
+        super().start_from(clean)
         self._profiles.write_once(0, lambda: _total(_counted(self._bases.read(before=1), 1)))
         return self
 
@@ -162,14 +185,14 @@ class GapMonitor(EditedProfile):
     """Also keeps the gap table, flagging the skills whose priority is higher than at the start."""
 
     def __init__(
-        self, spark: SparkSession, path: str, requirements: DataFrame, fold_every: int = 32
+        self, spark: SparkSession, path: str, requirements: DataFrame, upkeep: Upkeep = Upkeep()
     ):
-        super().__init__(spark, path, fold_every)
+        super().__init__(spark, path, upkeep)
         self._requirements = requirements
         self._gaps = self._versions("gaps", _MONITOR)
 
-    def start_from(self, clean: DataFrame, buckets: int | None = None):
-        super().start_from(clean, buckets)
+    def start_from(self, clean: DataFrame):
+        super().start_from(clean)
         rated = self._rate(required_totals(self._requirements), 0)
         at_start = rated.withColumns(
             {"start_gap": F.col("gap"), "start_priority": F.col("priority")}

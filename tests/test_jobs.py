@@ -25,8 +25,9 @@ from skillatlas.operators.snapshots import build_history
 from skillatlas.queries import gaps_sql, inputs, records_sql, topics_sql
 from skillatlas.schemas import CLEAN_COLUMNS, RECORD_COLUMNS
 from skillatlas.sources.text_files import MissingColumnsError, write_csv, write_json
-from tests.builders import claim, csv_line, input_table, odd_tables, write_records_csv
+from tests.builders import claim, csv_line, input_table, odd_tables, workforce, write_records_csv
 from tests.compare import assert_matches_sql, assert_rows, assert_same_rows, rows_of, sql_rows
+from tests.effort import effort
 
 # Twelve skills that differ in reach, score and years.
 STAFF = [
@@ -272,25 +273,40 @@ def test_a_delivery_survives_a_stop_while_the_table_is_replaced(spark, tmp_path,
     assert_rows(spark.table("skills_data"), stored)
 
 
-def test_a_later_delivery_replaces_only_its_own_bucket(spark, tmp_path):
+def test_a_small_delivery_writes_only_its_own_rows_until_a_fold_is_due(spark, tmp_path, monkeypatch):
     table = tmp_path / "processed"
-    publish_processed(input_table(spark, "skill_records", STAFF), str(table))
+    workforce(spark, 50_000).write.parquet(str(table))
+    before = parts(table)
 
-    def deliver(name: str, *records: tuple):
-        texts = map(csv_line, [RECORD_COLUMNS, *records])
+    def deliver(name: str, numbers, score: int):
+        texts = map(csv_line, [RECORD_COLUMNS, *(claim(f"e{n}", "Go", score) for n in numbers)])
         lines = input_table(spark, "skill_csv_lines", [(name, *line) for line in enumerate(texts)])
-        return deliveries.merge_delivery(lines, str(table), str(tmp_path / name))
-
-    deliver("first", claim("new", "Go"))
-    before = set(table.glob("_bucket=*/part-*"))
-    merged = deliver("second", claim("new", "Go", 4))
-    assert len(before) > 4 and len(before - set(table.glob("_bucket=*/part-*"))) == 1
-    assert_rows(merged.groupBy("outcome").count(), [("kept", len(STAFF)), ("replaced", 1)])
-    assert_rows(deliver("empty").groupBy("outcome").count(), [("kept", len(STAFF) + 1)])
-    assert_rows(
-        spark.table("skills_data").where("skill = 'GO'"),
-        [(*claim("new", "GO")[:4], "EXPERT", 1, 4)],
-    )
+        merged = deliveries.merge_delivery(lines, str(table), str(tmp_path / name))
+        return merged.groupBy("outcome").count()
+
+    def scores(frame):
+        return frame.groupBy("proficiency_score").count()
+
+    with effort(spark) as spent:
+        outcomes = deliver("scattered", range(25, 50_001, 25), 3)
+    assert spent.rows_written < 5 * 2_000
+    assert_rows(outcomes, [("kept", 48_001), ("replaced", 1_999), ("inserted", 1)])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "write_json", stop)
+        deliver("stopped", [50_000], 1)
+    assert_rows(deliver("later", [50_000], 4), [("kept", 50_000), ("replaced", 1)])
+    deliver("stopped", [50_000], 1)
+    assert_rows(deliver("empty", [], 1), [("kept", 50_001)])
+    assert parts(table) == before
+    assert_rows(scores(spark.table("skills_data")), [(2, 48_001), (3, 1_999), (4, 1)])
+
+    deliver("large", range(60_000, 64_000), 1)
+    folded = [(1, 4_000), (2, 48_001), (3, 1_999), (4, 1)]
+    assert_rows(scores(spark.read.parquet(str(table))), folded)
+    deliver("last", [70_000], 4)
+    deliveries.fold_deliveries(spark, str(table), str(tmp_path / "fold"))
+    assert_rows(scores(spark.read.parquet(str(table))), [*folded[:3], (4, 2)])
 
 
 def test_the_chain_resumes_from_the_last_stored_stage(spark, tmp_path, monkeypatch):
