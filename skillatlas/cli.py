@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skillatlas import schemas
 from skillatlas.jobs.analyst_sql import publish_analyst_tables, run_sql
+from skillatlas.jobs.archive import COMPRESSIONS, archive_uploads, restore_uploads
 from skillatlas.jobs.clustering import Results, run_clustering, run_for_every_date
 from skillatlas.jobs.dashboard import (
     current_publication,
@@ -19,13 +20,14 @@ from skillatlas.jobs.dashboard import (
     publish_dashboard,
     read_gap_export,
 )
-from skillatlas.jobs.deliveries import merge_delivery
+from skillatlas.jobs.deliveries import FOLD_SHARE, fold_deliveries, merge_delivery
 from skillatlas.jobs.etl import run_etl
 from skillatlas.jobs.history_tables import (
     publish_intervals,
     reach_from_sketches,
     store_holder_sketches,
 )
+from skillatlas.jobs.retention import purge_leavers, skill_figures
 from skillatlas.jobs.training import run_scoring, run_training
 from skillatlas.jobs.upload_report import STAGES, run_upload_report
 from skillatlas.operators.deliveries import check_format
@@ -38,12 +40,14 @@ from skillatlas.queries import inputs
 from skillatlas.queries.catalogue import REPORTS
 from skillatlas.session import build_session
 from skillatlas.sources.arrivals import (
+    FileFeed,
     read_upload_files,
     stream_parquet,
     stream_upload_files,
     stream_upload_lines,
 )
-from skillatlas.sources.tables import register_table, write_parquet
+from skillatlas.sources.processed import ProcessedTable
+from skillatlas.sources.tables import write_parquet
 from skillatlas.sources.text_files import read_lines, write_json
 from skillatlas.streaming.activity import ActivityTable
 from skillatlas.streaming.audit import UploadLog
@@ -69,6 +73,8 @@ _ARGUMENTS = {
     "feed": {"help": "folder in which Parquet files of edits arrive"},
     "store": {"help": "folder of the stored table and of the stream's progress"},
     "history": {"help": "the folder that the refresh command keeps"},
+    "rows": {"help": "Parquet table of the uploads' rows, with file_name and uploaded_at"},
+    "location": {"help": "folder of the archive, in any store that Spark can reach"},
     "sketches": {"help": "folder that keeps a summary of the holders per date and skill"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
@@ -82,17 +88,25 @@ _ARGUMENTS = {
     "--redo-from": {"choices": STAGES, "help": "run this stage and the later ones again"},
     "--requirements": {"help": "Parquet table of staffing needs, to watch the gaps too"},
     "--date": {"type": date.fromisoformat, "help": "summarize only this date, as yyyy-MM-dd"},
+    "--fold-share": {
+        "type": float,
+        "default": FOLD_SHARE,
+        "help": "rewrite the table once the delivered rows pass this share of it",
+    },
+    "--compression": {"choices": COMPRESSIONS, "default": "gzip"},
+    "--salvage": {"action": "store_true", "help": "succeed with the intact files if some are not"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
 
 def _processed(spark: SparkSession, path: str) -> DataFrame:
-    return register_table(spark, schemas.PROCESSED_TABLE, path)
+    return ProcessedTable(spark, path).register()
 
 
-def _follow(table: Follower, stream: DataFrame, every: str | None) -> dict:
+def _follow(table: Follower, stream: DataFrame | FileFeed, every: str | None) -> dict:
     table.follow(stream, every).awaitTermination()
-    return {name: view.count() for name, view in table.views().items()}
+    tables = table.views() | {"rejected_files": table.rejected_files()}
+    return {name: view.count() for name, view in tables.items()}
 
 
 def etl(spark, args) -> dict:
@@ -121,7 +135,8 @@ def score(spark, args) -> dict:
 def sql(spark, args) -> dict:
     """Run SQL on named Parquet folders and store the result as CSV."""
     for table in args.table:
-        register_table(spark, *table.split("=", 1))
+        name, path = table.split("=", 1)
+        ProcessedTable(spark, path).register(name)
     result = run_sql(spark, args.statement, args.output)
     return {"rows": result.count(), "columns": result.columns}
 
@@ -164,10 +179,16 @@ def check_files(spark, args) -> dict:
 
 def merge_files(spark, args) -> dict:
     """Merge delivered CSV files into the processed table."""
-    merged = merge_delivery(read_lines(spark, args.files), args.processed, args.delivery)
+    lines = read_lines(spark, args.files)
+    merged = merge_delivery(lines, args.processed, args.delivery, fold_share=args.fold_share)
     return dict(merged.groupBy("outcome").count().collect())
 
 
+def fold(spark, args) -> dict:
+    """Fold the waiting deliveries into the processed table's own files."""
+    return {"rows": fold_deliveries(spark, args.processed, args.output).count()}
+
+
 def upload_report(spark, args) -> dict:
     """Take the newest upload through cleaning and clustering to the cluster table."""
     table = run_upload_report(read_upload_files(spark, args.uploads), args.output, args.redo_from)
@@ -205,6 +226,31 @@ def reach(spark, args) -> dict:
     return {"num_skills": write_parquet(reach_from_sketches(spark, args.sketches), args.output)}
 
 
+def purge(spark, args) -> dict:
+    """Erase from the history everybody who is neither on its last date nor in the processed table."""
+    table = HistoryTable(spark, args.history)
+    return asdict(purge_leavers(table, _processed(spark, args.processed)))
+
+
+def figures(spark, args) -> dict:
+    """Write each skill's figures on every date of the history, erased people included."""
+    return {"rows": write_parquet(skill_figures(HistoryTable(spark, args.history)), args.output)}
+
+
+def archive(spark, args) -> dict:
+    """Archive a table of uploads as compressed CSV files with a manifest."""
+    manifest = archive_uploads(spark.read.parquet(args.rows), args.location, args.compression)
+    totals = F.count("*").alias("files"), F.sum("n_records").alias("records")
+    return manifest.agg(*totals).first().asDict()
+
+
+def restore(spark, args) -> dict:
+    """Restore the records of an archive, and account for each of its files."""
+    restored = restore_uploads(spark, args.location, args.output, args.salvage)
+    files = dict(restored.files().groupBy("status").count().collect())
+    return {"records": restored.records().count(), "files": files}
+
+
 def audit(spark, args) -> dict:
     """Add newly arrived uploads to the upload log."""
     uploads = stream_upload_files(spark, args.uploads)
@@ -217,7 +263,7 @@ def edits(spark, args) -> dict:
         table = GapMonitor(spark, args.store, spark.read.parquet(args.requirements))
     else:
         table = EditedProfile(spark, args.store)
-    table.start_from(spark.read.parquet(args.processed))
+    table.start_from(_processed(spark, args.processed))
     return _follow(table, stream_parquet(spark, args.feed, schemas.UPDATES), args.every)
 
 
@@ -243,13 +289,18 @@ _COMMANDS = {
     tables: ("processed", "results", "output", "--database", "--employee-clusters"),
     dashboard: ("processed", "data_dir", "output", "--results"),
     check_files: ("files", "output"),
-    merge_files: ("files", "processed", "delivery"),
+    merge_files: ("files", "processed", "delivery", "--fold-share"),
+    fold: ("processed", "output"),
     upload_report: ("uploads", "output", "--redo-from"),
     intake: ("uploads", "store", "--every"),
     refresh: ("uploads", "store", "--every"),
     cluster_history: ("history", "results"),
     intervals: ("history", "output"),
     reach: ("history", "sketches", "output", "--date"),
+    purge: ("history", "processed"),
+    figures: ("history", "output"),
+    archive: ("rows", "location", "--compression"),
+    restore: ("location", "output", "--salvage"),
     audit: ("uploads", "store", "--every"),
     edits: ("processed", "feed", "store", "--requirements", "--every"),
     activity: ("feed", "store", "--every"),

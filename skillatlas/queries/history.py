@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillatlas.jobs import archive, retention
 from skillatlas.jobs.history_tables import (
     publish_intervals,
     reach_from_sketches,
@@ -10,6 +11,7 @@ from skillatlas.jobs.history_tables import (
 from skillatlas.operators import changes, learning, recommendations, snapshots, trends
 from skillatlas.plans.lineage import new_folder
 from skillatlas.queries import inputs
+from skillatlas.streaming.history import HistoryTable
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,18 @@ def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     past, dates = inputs.history_and_dates(spark, data_dir, with_repeats=True)
     clean, needs = inputs.clean(spark, data_dir), inputs.requirements(spark, data_dir)
     return learning.learning_paths(clean, past, needs, dates=dates)
+
+
+def leaver_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's figures on every date, from a stored history whose leavers have been erased."""
+    table = HistoryTable(spark, new_folder(spark, "history"))
+    table.absorb(inputs.uploads(spark, data_dir), version=1)
+    retention.purge_leavers(table, inputs.clean(spark, data_dir))
+    return retention.skill_figures(table)
+
+
+def upload_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What comes back of each upload from an archive that uses all compressions in turn."""
+    folder, compression = new_folder(spark, "uploads"), archive.in_turn(archive.COMPRESSIONS)
+    archive.archive_uploads(inputs.uploads(spark, data_dir), f"{folder}/archive", compression)
+    return archive.restore_uploads(spark, f"{folder}/archive", f"{folder}/restored").uploads()

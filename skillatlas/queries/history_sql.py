@@ -1,6 +1,6 @@
 """The results of ``history`` in DuckDB SQL."""
 
-from skillatlas.queries.inputs_sql import HISTORY, METRICS, REQUIRED, SNAPSHOTS, priority
+from skillatlas.queries.inputs_sql import CLEAN, HISTORY, METRICS, REQUIRED, SNAPSHOTS, priority
 from skillatlas.schemas import RECORD_COLUMNS
 
 _BY_SKILL = "(PARTITION BY skill ORDER BY snapshot_date)"
@@ -129,3 +129,24 @@ SELECT from_skill,
         AS step_rank,
     to_skill, employees
 FROM steps QUALIFY step_rank <= 3"""
+
+FIGURES_WITHOUT_LEAVERS = f"""
+WITH {HISTORY}, {CLEAN},
+staying AS (
+    SELECT employee_id FROM history JOIN dates USING (snapshot_date) WHERE next_date IS NULL
+    UNION SELECT employee_id FROM clean
+)
+SELECT snapshot_date, skill, count(staying.employee_id) AS kept_rows,
+    count(*) - kept_rows AS erased_rows,
+    avg(proficiency_score) AS avg_proficiency, avg(years_experience) AS avg_experience
+FROM history LEFT JOIN staying ON history.employee_id = staying.employee_id
+GROUP BY snapshot_date, skill"""
+
+RESTORED_UPLOADS = f"""
+SELECT file_name, uploaded_at,
+    ['gzip', 'bzip2', 'deflate', 'snappy', 'lz4', 'none'][
+        (row_number() OVER (ORDER BY uploaded_at, file_name) - 1) % 6 + 1] AS compression,
+    count(*) AS n_records,
+    {" + ".join(f"count(nullif({column}, ''))" for column in RECORD_COLUMNS)} AS n_cells,
+    sum(length(concat({", ".join(RECORD_COLUMNS)})))::BIGINT AS n_characters
+FROM skill_uploads GROUP BY file_name, uploaded_at"""

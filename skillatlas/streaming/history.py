@@ -1,14 +1,26 @@
 """The history table, kept current as dated uploads arrive."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skillatlas.operators.cleaning import keep_best_claims
-from skillatlas.operators.snapshots import is_on, latest_uploads, scored_snapshots
-from skillatlas.schemas import CLEAN, CLEAN_COLUMNS, HISTORY, HISTORY_TABLE, PROCESSED_TABLE
-from skillatlas.sources.folders import exists, replacing
+from skillatlas.functions.fields import date_in_file_name
+from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims
+from skillatlas.operators.snapshots import is_on, scored_snapshots
+from skillatlas.plans.lineage import scratch_folder
+from skillatlas.schemas import (
+    CLEAN,
+    CLEAN_COLUMNS,
+    ERASED_TOTALS,
+    HISTORY,
+    HISTORY_TABLE,
+    PROCESSED_TABLE,
+    PURGE_REPORT,
+    UPLOADS,
+)
+from skillatlas.sources.folders import exists, matching_paths, replacing
 from skillatlas.sources.tables import replace_dates, small_table
 from skillatlas.streaming.follower import Follower
 
@@ -20,11 +32,16 @@ class HistoryTable(Follower):
 
     A ledger with a row per date records which upload each date shows. A later upload replaces the
     date, an earlier one is ignored, and further rows of the same upload are merged in.
+
+    Each purge of leavers adds a version to ``erased`` before it changes a row, and one to
+    ``purges`` when it is done. In between, the table takes no uploads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.rows_path = f"{path}/history"
+        self.erased = self._versions("erased", ERASED_TOTALS)
+        self.purges = self._versions("purges", PURGE_REPORT)
         self._ledger = self._versions("ledger", _LEDGER)
         self._carried = self._versions("carried", HISTORY)
 
@@ -34,10 +51,14 @@ class HistoryTable(Follower):
         stored = self.spark.read.schema(HISTORY).parquet(self.rows_path)
         return stored.select("snapshot_date", *CLEAN_COLUMNS)
 
+    def uploads(self) -> dict[date, datetime]:
+        """For each date that had clean rows, oldest first, the time of the upload that it shows."""
+        entries = sorted(self._ledger.latest().collect())
+        return {day: uploaded_at for day, uploaded_at, has_rows in entries if has_rows}
+
     def current(self) -> DataFrame:
         """The clean rows of the greatest date."""
-        dates = sorted(row.snapshot_date for row in self._ledger.latest().collect() if row.has_rows)
-        return self.read().where(is_on(*dates[-1:])).drop("snapshot_date")
+        return self.read().where(is_on(*list(self.uploads())[-1:])).drop("snapshot_date")
 
     def views(self) -> dict[str, DataFrame]:
         return {HISTORY_TABLE: self.read(), PROCESSED_TABLE: self.current()}
@@ -45,23 +66,44 @@ class HistoryTable(Follower):
     def absorb(self, batch: DataFrame, version: int) -> None:
         if self._ledger.has(version):
             return
+        if self.erased.numbers() != self.purges.numbers():
+            raise RuntimeError(f"A purge of {self.path} has stopped halfway; run it again first.")
         ledger = {row.snapshot_date: row for row in self._ledger.latest(before=version).collect()}
         shown = {day: row.uploaded_at for day, row in ledger.items()}
-        affected = {
-            day: uploaded_at
-            for day, uploaded_at in latest_uploads(batch).items()
-            if uploaded_at >= shown.get(day, uploaded_at)
-        }
-        if affected:
-            continued = [day for day in affected if affected[day] == shown.get(day)]
-            filled = self._rewrite(batch, affected, continued, version)
-            for day in (affected.keys() & shown.keys()) - filled:
-                no_rows = small_table(self.spark, [], CLEAN)
-                replacing(no_rows).parquet(f"{self.rows_path}/snapshot_date={day.isoformat()}")
-            ledger |= {day: (day, moment, day in filled) for day, moment in affected.items()}
+        with scratch_folder(self.spark, "uploads") as staged:
+            affected = {
+                day: uploaded_at
+                for day, uploaded_at in _stage(batch, staged).items()
+                if uploaded_at >= shown.get(day, uploaded_at)
+            }
+            if affected:
+                continued = [day for day in affected if affected[day] == shown.get(day)]
+                arrived = self.spark.read.schema(UPLOADS).parquet(staged)
+                filled = self._rewrite(arrived, affected, continued, version)
+                self.empty_dates((affected.keys() & shown.keys()) - filled)
+                ledger |= {day: (day, moment, day in filled) for day, moment in affected.items()}
         entries = small_table(self.spark, list(ledger.values()), _LEDGER)
         self._ledger.write_once(version, lambda: entries.coalesce(1))
 
+    def write_dates(self, rows: DataFrame) -> set[date]:
+        """Replace the dates that occur in the clean rows, and return them."""
+        written = Observation()
+        observed = rows.observe(written, F.collect_set("snapshot_date").alias("dates"))
+        replace_dates(observed, self.rows_path)
+        return set(written.get["dates"])
+
+    def empty_dates(self, dates: Iterable[date]) -> None:
+        for day in dates:
+            no_rows = small_table(self.spark, [], CLEAN)
+            replacing(no_rows).parquet(f"{self.rows_path}/snapshot_date={day.isoformat()}")
+
+    def empty_spare_copies(self) -> None:
+        """Give up the rows that batches put aside, which only an unfinished batch still needs."""
+        if not {*self._carried.numbers()} <= {*self._ledger.numbers()}:
+            raise RuntimeError(f"A refresh of {self.path} has stopped halfway; run it again first.")
+        for (folder,) in matching_paths(self.spark, self._carried.path, "v*"):
+            replacing(small_table(self.spark, [], HISTORY)).parquet(f"{self._carried.path}/{folder}")
+
     def _rewrite(
         self, batch: DataFrame, uploads: dict, continued: list[date], version: int
     ) -> set[date]:
@@ -71,9 +113,18 @@ class HistoryTable(Follower):
             # The rows so far are put aside first, so a stop during the rewrite cannot lose them.
             self._carried.write_once(version, lambda: self.read().where(is_on(*continued)))
             rows = rows.unionByName(self._carried.read([version]))
-        written = Observation()
-        clean = keep_best_claims(rows, by=["snapshot_date"])
-        replace_dates(
-            clean.observe(written, F.collect_set("snapshot_date").alias("dates")), self.rows_path
-        )
-        return set(written.get["dates"])
+        return self.write_dates(keep_best_claims(rows, by=["snapshot_date"]))
+
+
+def _stage(batch: DataFrame, folder: str) -> dict[date, datetime]:
+    """Store the usable rows of dated uploads, and learn each date's last upload in the same pass.
+
+    Spark can prune neither the columns nor the rows of a micro-batch, so this is its only reader.
+    """
+    seen = Observation()
+    dated = batch.withColumn("snapshot_date", date_in_file_name("file_name"))
+    is_dated = F.isnotnull("snapshot_date")
+    uploads = F.collect_set(F.when(is_dated, F.struct("snapshot_date", "uploaded_at")))
+    usable = drop_null_keys(dated.observe(seen, uploads.alias("uploads")).where(is_dated))
+    usable.drop("snapshot_date").write.parquet(folder)
+    return dict(sorted(seen.get["uploads"]))

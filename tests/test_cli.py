@@ -60,6 +60,8 @@ def test_from_a_csv_file_to_every_batch_result(run, tmp_path):
         "status": "succeeded", "files": 2, "valid": 1
     }
     assert run("merge-files", tmp_path / "sites", processed, tmp_path / "delivery")["inserted"] == 1
+    assert run("sql", "TABLE t", tmp_path / "sql", "--table", f"t={processed}")["rows"] == 22
+    assert run("fold", processed, tmp_path / "fold")["rows"] == 22
 
 
 def test_uploads_and_edits_are_followed(run, tmp_path):
@@ -83,6 +85,21 @@ def test_uploads_and_edits_are_followed(run, tmp_path):
     )["skills_data"] == 4
 
 
+def test_uploads_are_archived_and_leavers_purged(run, tmp_path):
+    rows = [("s.csv", datetime(2025, 1, 1), *record) for record in STAFF]
+    write_rows(tmp_path / "rows.parquet", "skill_uploads", rows)
+    archived = run("archive", tmp_path / "rows.parquet", tmp_path / "vault", "--compression=lz4")
+    restored = run("restore", tmp_path / "vault", tmp_path / "back")
+    assert (archived["records"], restored["records"], restored["files"]) == (21, 21, {"restored": 1})
+
+    write_records_csv(tmp_path / "in" / "s_20240331.csv", STAFF[:3])
+    write_records_csv(tmp_path / "in" / "s_20240930.csv", [], ["employee_id"])
+    run("etl", write_records_csv(tmp_path / "in" / "s_20240630.csv", STAFF[:1]), tmp_path / "now")
+    assert run("refresh", tmp_path / "in", tmp_path / "history")["rejected_files"] == 1
+    assert run("purge", tmp_path / "history", tmp_path / "now")["erased_rows"] == 1
+    assert run("figures", tmp_path / "history", tmp_path / "figures")["rows"] == 3
+
+
 def test_a_failure_is_reported_with_its_error(run, tmp_path):
     outcome = run("cluster", tmp_path / "nowhere", tmp_path / "results")
     assert outcome["status"] == "failed" and "PATH_NOT_FOUND" in outcome["error"]

@@ -73,6 +73,8 @@ STATEMENTS = {
     history.proficiency_transitions: history_sql.PROFICIENCY_TRANSITIONS,
     history.department_turnover: history_sql.DEPARTMENT_TURNOVER,
     history.next_skill_paths: history_sql.NEXT_SKILLS,
+    history.leaver_purge: history_sql.FIGURES_WITHOUT_LEAVERS,
+    history.upload_archive_restore: history_sql.RESTORED_UPLOADS,
     topics.attach_clusters: topics_sql.CURATED_ASSIGNMENTS,
     topics.cluster_stats: topics_sql.CLUSTER_STATS,
     topics.label_clusters: topics_sql.CLUSTER_LABELS,

@@ -3,22 +3,24 @@
 import os
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skillatlas.operators.cleaning import clean_records
 from skillatlas.operators.deliveries import land
+from skillatlas.plans.lineage import shared_folder
 from skillatlas.queries import inputs, streams_sql
 from skillatlas.schemas import INPUT_TABLES, RECORD_COLUMNS
 from skillatlas.sources.arrivals import stream_parquet, stream_upload_files, stream_upload_lines
 from skillatlas.sources.versions import Versions
 from skillatlas.streaming.activity import ActivityTable
 from skillatlas.streaming.audit import UploadLog
-from skillatlas.streaming.edits import EditedProfile, EditedTable, GapMonitor
+from skillatlas.streaming.edits import EditedProfile, EditedTable, GapMonitor, Upkeep
 from skillatlas.streaming.history import HistoryTable
 from skillatlas.streaming.intake import LandingTable
-from tests.builders import claim, input_table, odd_tables, write_records_csv, write_rows
+from tests.builders import claim, input_table, odd_tables, workforce, write_records_csv, write_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.effort import effort
 
@@ -114,6 +116,22 @@ def test_a_late_or_repeated_file_touches_only_its_own_date(spark, tmp_path):
     assert table.read().count() == 1
 
 
+def test_a_refresh_reads_its_batch_once_and_leaves_no_staged_copy(spark, tmp_path, sample_dir):
+    uploads, passed = inputs.uploads(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("uploads-*"))
+    with effort(spark) as spent:
+        HistoryTable(spark, str(tmp_path)).absorb(uploads.mapInArrow(counting, uploads.schema), 1)
+    assert passed.value == uploads.count() and spent.rows_read < 2 * passed.value
+    assert set(shared.glob("uploads-*")) == before
+
+
 def test_the_upload_log_survives_split_uploads_and_a_stop(spark, tmp_path, monkeypatch, odd_dir):
     follow_with_a_stop(
         spark,
@@ -129,7 +147,7 @@ def test_the_upload_log_survives_split_uploads_and_a_stop(spark, tmp_path, monke
 def test_edits_survive_disorder_folding_and_a_stop(spark, tmp_path, monkeypatch, odd_dir):
     def open_monitor() -> GapMonitor:
         monitor = GapMonitor(
-            spark, str(tmp_path / "store"), inputs.requirements(spark, odd_dir), fold_every=2
+            spark, str(tmp_path / "store"), inputs.requirements(spark, odd_dir), Upkeep(2, 0, 4_000)
         )
         return monitor.start_from(inputs.clean(spark, odd_dir))
 
@@ -145,8 +163,8 @@ def test_a_small_batch_opens_its_own_buckets_and_shuffles_no_other_row(
     spark, tmp_path, no_broadcast
 ):
     staff = [claim(f"e{n}", "Go") for n in range(8_000)]
-    table = EditedTable(spark, str(tmp_path), fold_every=2)
-    table.start_from(clean_records(input_table(spark, "skill_records", staff)), buckets=20)
+    table = EditedTable(spark, str(tmp_path), Upkeep(every=2, fold_share=0, bucket_bytes=75_000))
+    table.start_from(clean_records(input_table(spark, "skill_records", staff)))
     edit = (1, datetime(2025, 1, 1), datetime(2025, 1, 1), "upsert", *claim("e7", "Go", 4))
     with effort(spark) as spent:
         table.absorb(input_table(spark, "skill_updates", [edit]), 1)
@@ -157,6 +175,30 @@ def test_a_small_batch_opens_its_own_buckets_and_shuffles_no_other_row(
     assert_rows(table.read().groupBy("proficiency_score").count(), [(2, 7_999), (4, 1)])
 
 
+def upserts(spark, numbers, score: int):
+    day = datetime(2025, 1, score)
+    rows = [(n, day, day, "upsert", *claim(f"e{n}", "Go", score)) for n in numbers]
+    return input_table(spark, "skill_updates", rows)
+
+
+def test_scattered_edits_write_in_proportion_to_their_number(spark, tmp_path):
+    table = EditedTable(spark, str(tmp_path), Upkeep(every=1)).start_from(workforce(spark, 100_000))
+    with effort(spark) as spent:
+        table.absorb(upserts(spark, range(0, 100_000, 50), 3), 1)
+    assert spent.rows_written == 2 * 2_000
+    table.absorb(upserts(spark, range(0, 100_000, 100), 4), 2)
+    scores = table.read().groupBy("proficiency_score").count()
+    assert_rows(scores, [(2, 98_000), (3, 1_000), (4, 1_000)])
+
+
+def test_a_growing_table_gets_more_buckets_of_the_same_size(spark, tmp_path):
+    table = EditedTable(spark, str(tmp_path), Upkeep(every=1, bucket_bytes=100_000))
+    table.start_from(workforce(spark, 1_000)).absorb(upserts(spark, range(500, 6_000), 3), 1)
+    assert [len(list(tmp_path.glob(f"base/v*{n}/bucket=*"))) for n in (0, 1)] == [2, 11]
+    table.absorb(upserts(spark, range(700), 4), 2)
+    assert_rows(table.read().groupBy("proficiency_score").count(), [(3, 5_300), (4, 700)])
+
+
 def test_a_small_batch_recounts_only_its_own_day(spark, tmp_path):
     def edits(numbers):
         moments = {n: datetime(2025, 1, 1 + n % 20) for n in numbers}
@@ -198,11 +240,12 @@ def test_a_reordered_file_is_taken_and_one_lacking_a_column_is_quarantined(spark
     )
 
 
-def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path, no_broadcast):
+@pytest.mark.parametrize("fold_share", [0, 9])
+def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path, no_broadcast, fold_share):
     def edit(update_id: int, day: int, action: str, *record) -> tuple:
         return (update_id, datetime(2025, 1, day), datetime(2025, 2, 1), action, *claim(*record))
 
-    table = EditedProfile(spark, str(tmp_path / "store"), fold_every=1)
+    table = EditedProfile(spark, str(tmp_path / "store"), Upkeep(1, fold_share))
     table.start_from(
         clean_records(input_table(spark, "skill_records", [claim("e1", "Go"), claim("e2", "R")]))
     )
