@@ -21,7 +21,10 @@ LENGTHS_PER_BAND = 256
 
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The number of ids of a whole text, without special tokens. A null text has none."""
+    """The number of ids of a whole text, with none added before or after it. A null text has none.
+
+    A very long text is encoded by one task, and needs about fifteen times its size in memory.
+    """
 
     @F.arrow_udf("bigint")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,7 +47,7 @@ def length_histogram(
     - ``truncated_tokens``, what is left if every document is cut to that length.
 
     Every row counts, repeated or not, and null texts have length 0. Other columns are ignored. An
-    empty table gives no rows.
+    empty table gives no rows. A very long text costs what ``token_count`` says, and one row.
     """
     length = F.col("length")
     counted = measure(

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,14 +39,21 @@ _SLOW_PATH_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a vocabulary file. It travels with the tasks, so executors need no copy."""
+    """The content of a vocabulary file. It travels with the tasks, so executors need no copy.
+
+    The string of a special token in a text gets that token's id, unless ``special_as_text`` is set.
+    """
 
     definition: str
+    special_as_text: bool = False
 
     @classmethod
-    def load(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "Vocabulary":
+    def load(
+        cls, name: str = "byte_bpe_50k.json", folder: str | None = None, special_as_text: bool = False
+    ) -> "Vocabulary":
         """Read the file from ``folder``, or else from the folder in ``TOKENIZER_DIR``."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+        file = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        return cls(file.read_text(encoding="utf-8"), special_as_text)
 
 
 def encodable(text: Column | str) -> Column:
@@ -54,7 +62,7 @@ def encodable(text: Column | str) -> Column:
 
 
 class Encoder:
-    """Gives exactly the ids of ``tokenizers``, without added or special tokens, but faster.
+    """Gives exactly the ids of ``tokenizers`` with ``add_special_tokens=False``, but faster.
 
     In byte-level BPE no token reaches across a space that starts a word. So a chunk is cut into
     words, its distinct plain words are merged by ``tiktoken`` with the same ranks, and the others
@@ -63,6 +71,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._definition = vocabulary.definition
+        self._special_as_text = vocabulary.special_as_text
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray]]:
         """For each chunk of the texts: itself, all its ids, and where each text's ids begin."""
@@ -70,7 +79,7 @@ class Encoder:
             if self._merger is None:
                 encoded, firsts = self._slowly(binary_array(chunk.data, chunk.bounds)), slice(None)
             else:
-                cuts = _word_cuts(chunk)
+                cuts = _word_cuts(chunk, self._special_spans(chunk.data))
                 words = binary_array(chunk.data, cuts).dictionary_encode()
                 encoded = self._distinct_words(words.dictionary).take(words.indices)
                 firsts = np.searchsorted(cuts, chunk.bounds)
@@ -81,7 +90,7 @@ class Encoder:
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         tokenizer = tokenizers.Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -99,12 +108,19 @@ class Encoder:
         )
         return merger, spans
 
+    def _special_spans(self, data: np.ndarray) -> list[tuple[int, int]]:
+        """Where the strings of special tokens stand. Their words are left to ``tokenizers``."""
+        tokens = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        return [found.span() for token in tokens for found in re.finditer(re.escape(token), data)]
+
     def _distinct_words(self, words: pa.Array) -> pa.LargeListArray:
         data, bounds = bytes_and_bounds(words)
         starts, lengths = bounds[:-1], np.diff(bounds)
         plain = (lengths > 1) & (lengths <= _PLAIN_WORD_BYTES)
         plain &= np.maximum.reduceat(data, starts) <= _LAST_PLAIN_BYTE
         plain &= (data[starts] == 0x20) & _VISIBLE[data.take(starts + 1, mode="clip")]
+        specials = [start for start, _ in self._special_spans(data)]
+        plain[np.searchsorted(bounds, specials, "right") - 1] = False
         encoded = pa.concat_arrays(
             [self._quickly(words.filter(plain)), self._slowly(words.filter(~plain))]
         )
@@ -129,11 +145,16 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
-def _word_cuts(chunk: Chunk) -> np.ndarray:
-    """The ends of the texts, and each space that a visible character of its own text follows."""
+def _word_cuts(chunk: Chunk, special_spans: list[tuple[int, int]]) -> np.ndarray:
+    """The ends of the texts, and each space that a visible character of its own text follows.
+
+    The space before a special token does not start a word, but ends the white space before it.
+    """
     spaces = np.flatnonzero(chunk.data[:-1] == 0x20)
     cuts = np.zeros(len(chunk.data) + 1, bool)
     cuts[spaces] = _VISIBLE[chunk.data[spaces + 1]]
+    for start, end in special_spans:
+        cuts[max(start - 1, 0) : end] = False
     cuts[chunk.bounds - 1] = False
     cuts[chunk.bounds] = True
     return np.flatnonzero(cuts)
@@ -143,13 +164,14 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The tokens as bytes, for plain byte-level BPE whose ids rise in the order of its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    edges = ("lstrip", "rstrip", "single_word")
     if (
         (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
         or definition["normalizer"]
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in options)
-        or not all(token["special"] for token in definition["added_tokens"])
+        or any(token[edge] for token in definition["added_tokens"] for edge in edges)
     ):
         return None
     # Printable bytes stand for themselves, and the others for the code points from 256 on.

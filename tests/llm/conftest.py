@@ -14,9 +14,8 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture(scope="session")
 def plain_ids(vocabulary):
-    """A text's ids straight from the ``tokenizers`` library."""
+    """A text's ids straight from the ``tokenizers`` library, with its default settings."""
     tokenizer = tokenizers.Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

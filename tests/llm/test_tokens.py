@@ -17,6 +17,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(0, 3_000)), (9, "same row"), (9, "same row")]
+ODD_ROWS += [(10, "one <|endoftext|> two")]
 
 
 def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
@@ -48,6 +49,16 @@ def test_the_fast_path_gives_the_plain_ids(vocabulary, plain_ids, monkeypatch):
     assert encoded(vocabulary, [None, ""]) == [[], []]
 
 
+def test_the_string_of_a_special_token_gets_its_id_unless_it_is_meant_as_text(vocabulary):
+    texts = ["a <|endoftext|> b", "a\n\n <|endoftext|><|endoftext|>b <|endof", "text|>"]
+    assert encoded(vocabulary, texts)[0] == [64, 220, 50256, 275]
+    plain = tokenizers.Tokenizer.from_str(vocabulary.definition)
+    for as_text in (False, True):
+        plain.encode_special_tokens = as_text
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoded(Vocabulary.load(special_as_text=as_text), texts) == expected
+
+
 def test_another_kind_of_vocabulary_is_used_as_it_is():
     vocabulary = Vocabulary.load("word_bpe_49k.json")
     plain = tokenizers.Tokenizer.from_str(vocabulary.definition)
