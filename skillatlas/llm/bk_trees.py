@@ -9,19 +9,17 @@ from skillatlas.llm.arrays import unroll
 
 _DISTANCES = 65
 
-# At worst every probe visits every node; this many such visits may be in memory at once.
-VISITS_AT_ONCE = 1 << 20
+# A step of a search that would visit more nodes than this is split, which bounds its memory.
+VISITS_AT_ONCE = 1 << 16
 
 
-class BKTrees(NamedTuple):
-    """One tree for each bucket, in flat arrays.
+class BKTree(NamedTuple):
+    """One tree in flat arrays. Node ``i`` holds ``fingerprints[i]``, and node 0 is the root.
 
-    Node ``i`` holds ``fingerprints[i]``. The first nodes are the roots of the sorted ``buckets``.
-    Each later one has an entry in the sorted ``edges``: its parent times 65 plus its Hamming
+    Each later node has an entry in the sorted ``edges``: its parent times 65 plus its Hamming
     distance to that parent. No two children of a node have the same distance.
     """
 
-    buckets: np.ndarray
     fingerprints: np.ndarray
     edges: np.ndarray
 
@@ -30,40 +28,48 @@ def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
 
-def build_trees(buckets: np.ndarray, fingerprints: np.ndarray) -> BKTrees:
+def build_tree(fingerprints: np.ndarray) -> BKTree:
     """Insert all fingerprints side by side: the first to take an edge becomes the child there."""
-    levels, keys, placed = [], [], 0
-    wanted, waiting = buckets, fingerprints
+    levels, edges, placed = [fingerprints[:1]], [np.empty(0, np.int64)], 1
+    waiting = fingerprints[1:]
+    wanted = hamming(waiting, levels[0])
     while len(waiting):
         taken, winners, slots = np.unique(wanted, return_index=True, return_inverse=True)
-        keys.append(taken)
+        edges.append(taken)
         levels.append(waiting[winners])
         wanted = (placed + slots) * _DISTANCES + hamming(waiting, levels[-1][slots])
         wanted, waiting = np.delete(wanted, winners), np.delete(waiting, winners)
         placed += len(taken)
-    none = np.empty(0, np.int64)
-    roots, *edges = keys or [none]
-    return BKTrees(roots, np.concatenate([none, *levels]), np.concatenate([none, *edges]))
+    return BKTree(np.concatenate(levels), np.concatenate(edges))
 
 
-def search_trees(
-    trees: BKTrees, buckets: np.ndarray, fingerprints: np.ndarray, radius: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of (probe, node) for every node of a probe's bucket within ``radius`` bits of it.
+def visits(tree: BKTree, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (probe, node, distance) for the nodes that a search within ``radius`` must look at.
 
     By the triangle inequality, a match lies below an edge only if the edge's distance is within
     ``radius`` of the probe's own distance to the parent. No other edge is followed.
     """
-    known = np.flatnonzero(np.isin(buckets, trees.buckets))
-    step = max(1, VISITS_AT_ONCE // max(1, len(trees.edges)))
-    for start in range(0, len(known), step):
-        probes = known[start : start + step]
-        nodes = np.searchsorted(trees.buckets, buckets[probes])
-        while len(probes):
-            distance = hamming(fingerprints[probes], trees.fingerprints[nodes])
-            yield probes[distance <= radius], nodes[distance <= radius]
-            nearest = nodes * _DISTANCES + np.maximum(distance - radius, 0)
-            farthest = nodes * _DISTANCES + np.minimum(distance + radius, _DISTANCES - 1)
-            first = np.searchsorted(trees.edges, nearest)
-            parents, offsets = unroll(np.searchsorted(trees.edges, farthest, "right") - first)
-            probes, nodes = probes[parents], len(trees.buckets) + first[parents] + offsets
+    edges_before = np.zeros(len(tree.fingerprints) * _DISTANCES + 1, np.int32)
+    edges_before[tree.edges + 1] = 1
+    np.cumsum(edges_before, out=edges_before)
+    everyone = np.arange(len(fingerprints) if len(tree.fingerprints) else 0)
+    pending = [(everyone, np.zeros_like(everyone))]
+    while pending:
+        probes, nodes = pending.pop()
+        if len(probes) > VISITS_AT_ONCE:
+            pending += zip(np.array_split(probes, 2), np.array_split(nodes, 2))
+        elif len(probes):
+            distance = hamming(fingerprints[probes], tree.fingerprints[nodes])
+            yield probes, nodes, distance
+            first = edges_before[nodes * _DISTANCES + np.maximum(distance - radius, 0)]
+            end = edges_before[nodes * _DISTANCES + np.minimum(distance + radius + 1, _DISTANCES)]
+            parents, offsets = unroll(end - first)
+            pending.append((probes[parents], 1 + first[parents] + offsets))
+
+
+def search_tree(
+    tree: BKTree, fingerprints: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of (probe, node) for every node within ``radius`` bits of a probe."""
+    for probes, nodes, distance in visits(tree, fingerprints, radius):
+        yield probes[distance <= radius], nodes[distance <= radius]

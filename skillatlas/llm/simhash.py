@@ -1,12 +1,14 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), searched in BK-trees.
 
 Equal fingerprints are collapsed first, so a group of copies is one node. The rest are dealt to
-shards such that any two within the distance share a bucket in one. Each shard's trees are built
-once and sent to the fingerprints that probe them: by broadcast while their measured size allows,
-and by a join on the shard beyond that. A crowded shard is cut into parts with trees of their own.
+shards such that any two within the distance meet in one, with as few copies as their number allows.
+One tree spans all fingerprints of a shard, and only its search compares any. The trees are sent to
+the fingerprints that probe them: by broadcast while their measured size allows, and by a join on
+the shard beyond that. A crowded shard is cut into parts with a tree each.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -16,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillatlas.llm.bk_trees import BKTrees, build_trees, search_trees
+from skillatlas.llm.bk_trees import BKTree, build_tree, search_tree
 from skillatlas.llm.columns import packed, unpacked
 from skillatlas.llm.groups import Forest, with_leaders
 from skillatlas.plans.joins import attach
@@ -28,7 +30,8 @@ HASH_SEED = 42
 # A shard is cut into parts of about this many fingerprints.
 PART_SIZE = 4096
 
-_SHINGLES_AT_ONCE = 1 << 16
+_STRETCH_BYTES = 1 << 18
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -36,19 +39,18 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     A to Z are lower-cased and words end at ASCII white space. A bit is set if it is set in more
     than half of the XXH64 hashes of the space-joined shingles, repeats included. A text with fewer
-    words than a shingle is one shingle; a null or blank text has the fingerprint 0.
+    words than a shingle is one shingle; a null or blank text has the fingerprint 0. A very long text
+    is read in overlapping stretches, so it needs little memory beyond its own.
     """
 
     def of_text(data: bytes | None) -> int:
-        words = (data or b"").lower().split()
-        shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
-        hashed = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
-        hashes = np.fromiter(hashed, "<u8")
-        votes = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        return np.packbits(2 * votes > len(hashes)).view("<i8")[0]
+        votes, total = np.zeros(64, np.int64), 0
+        for words in _stretches(data or b"", shingle_words):
+            shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
+            hashed = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+            bits = np.unpackbits(np.fromiter(hashed, "<u8").view(np.uint8)).reshape(-1, 64)
+            votes, total = votes + bits.sum(axis=0, dtype=np.int32), total + len(bits)
+        return np.packbits(2 * votes > total).view("<i8")[0]
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -106,11 +108,11 @@ def drop_near_duplicates(
 
 def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct values in ``node`` as all close pairs would."""
-    masks = _bucket_masks(max_distance)
+    masks = routing_masks(fingerprints.rows, max_distance)
     shards = max(1, math.ceil(2 * fingerprints.rows * len(masks) / PART_SIZE))
-    buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
-    placed = fingerprints.frame.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    placed = placed.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+    routes = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
+    own_shards = F.array_distinct(F.array(*[F.pmod(route, F.lit(shards)) for route in routes]))
+    placed = fingerprints.frame.select("node", F.explode(own_shards).alias("shard"))
     crowded = measure(
         placed.groupBy("shard")
         .agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
@@ -120,28 +122,22 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
         attach(placed, crowded, "shard", "left")
         .fillna({"parts": 1})
         .groupBy("shard", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("bucket", "node")).alias("members"))
-        .select("shard", "parts", "part", "members.bucket", "members.node")
-    )
-    tree_columns = [f"{name} array<bigint>" for name in BKTrees._fields]
-    built = measure(
-        parts.mapInArrow(_with_trees, ", ".join([parts.schema.toDDL(), *tree_columns])),
-        as_table=True,
+        .agg(F.sort_array(F.collect_list("node")).alias("members"))
     )
+    schema = "shard bigint, parts bigint, part bigint, fingerprints array<bigint>, edges array<bigint>"
+    built = measure(parts.mapInArrow(_as_trees, schema), as_table=True)
     later_parts = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
-    probes = built.frame.select("shard", later_parts, "bucket", "node")
-    meetings = attach(probes, built.select("shard", "part", *BKTrees._fields), ["shard", "part"])
+    probes = built.frame.select("shard", later_parts, F.col("fingerprints").alias("probes"))
+    meetings = attach(probes, built.select("shard", "part", *BKTree._fields), ["shard", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                trees = BKTrees(*(_numbers(batch, name, row) for name in BKTrees._fields))
-                buckets, probing = _numbers(batch, "bucket", row), _numbers(batch, "node", row)
-                known, slots = np.unique(
-                    np.append(probing, trees.fingerprints), return_inverse=True
-                )
+                tree = BKTree(*(_numbers(batch, name, row) for name in BKTree._fields))
+                probing = _numbers(batch, "probes", row)
+                known, slots = np.unique(np.append(probing, tree.fingerprints), return_inverse=True)
                 forest = Forest(len(known))
-                for probe, node in search_trees(trees, buckets, probing, max_distance):
+                for probe, node in search_tree(tree, probing, max_distance):
                     forest.link(slots[probe], slots[len(probing) + node])
                 linked = forest.roots != np.arange(len(known))
                 yield pa.record_batch({"a": known[linked], "b": known[forest.roots[linked]]})
@@ -149,6 +145,23 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     return meetings.mapInArrow(search, "a bigint, b bigint")
 
 
+def routing_masks(fingerprints: int, max_distance: int) -> list[int]:
+    """Masks such that two close fingerprints agree under one. They choose shards and nothing else.
+
+    Of ``max_distance + n`` blocks of bits, close fingerprints agree on ``n``. Each further one costs
+    more copies, so it is taken only if the masks would otherwise leave too many in one shard.
+    """
+    if not 0 <= max_distance <= 62:
+        raise ValueError("max_distance must be from 0 to 62.")
+    needed_bits = math.log2(max(1, 2 * fingerprints / PART_SIZE))
+    if not needed_bits:
+        return [0]
+    agreeing = 1 if 64 // (max_distance + 1) >= needed_bits else 2
+    count = max_distance + agreeing
+    blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
+    return [int(np.uint64(sum(some)).view(np.int64)) for some in combinations(blocks, agreeing)]
+
+
 def _identity(id_column: str, text_column: str) -> Column:
     """What orders the rows of a group, and tells rows with a null or repeated id apart."""
     return F.struct(
@@ -177,25 +190,23 @@ def _leaders(signed: DataFrame, max_distance: int) -> DataFrame:
     return with_leaders(nodes.frame, close_links(nodes, max_distance), "identity")
 
 
-def _bucket_masks(max_distance: int) -> list[int]:
-    """Of ``max_distance + 2`` blocks of bits, close fingerprints agree on two: a mask per pair."""
-    if not 0 <= max_distance <= 62:
-        raise ValueError("max_distance must be from 0 to 62.")
-    count = max_distance + 2
-    blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-    return [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(blocks, 2)]
+def _stretches(data: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The text's words in overlapping runs, such that each shingle lies in exactly one."""
+    words, start = [], 0
+    while cut := _WHITE_SPACE.search(data, start + _STRETCH_BYTES):
+        words, start = words + data[start : cut.start()].lower().split(), cut.start()
+        if len(words) > shingle_words:
+            yield words[:-1]
+            words = words[-shingle_words:]
+    yield words + data[start:].lower().split()
 
 
-def _with_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        built = [
-            build_trees(_numbers(batch, "bucket", row), _numbers(batch, "node", row))
-            for row in range(batch.num_rows)
-        ]
-        for name in BKTrees._fields:
-            arrays = [getattr(trees, name) for trees in built]
+        built = [build_tree(_numbers(batch, "members", row)) for row in range(batch.num_rows)]
+        for name, arrays in zip(BKTree._fields, zip(*built)):
             batch = batch.append_column(name, pa.array(arrays, pa.list_(pa.int64())))
-        yield batch
+        yield batch.drop_columns("members")
 
 
 def _numbers(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:

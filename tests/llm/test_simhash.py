@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from skillatlas.llm import queries, simhash
-from skillatlas.llm.bk_trees import build_trees, hamming, search_trees
+from skillatlas.llm.bk_trees import build_tree, hamming, search_tree, visits
 from skillatlas.llm.groups import with_leaders
 from skillatlas.plans.lineage import measure
 from skillatlas.sources.tables import small_table
@@ -43,17 +43,53 @@ def clustered_prints(count: int) -> np.ndarray:
 @pytest.mark.parametrize("radius", [0, 2, 5])
 def test_a_tree_search_equals_a_scan(radius):
     prints = clustered_prints(600)
-    buckets = prints % 3
-    trees = build_trees(buckets, prints)
+    tree = build_tree(prints)
     found = [
-        (probe, int(trees.fingerprints[node]))
-        for probes, nodes in search_trees(trees, buckets, prints, radius)
+        (probe, int(tree.fingerprints[node]))
+        for probes, nodes in search_tree(tree, prints, radius)
         for probe, node in zip(probes.tolist(), nodes)
     ]
-    close = (hamming(prints[:, None], prints) <= radius) & (buckets[:, None] == buckets)
+    close = hamming(prints[:, None], prints) <= radius
     assert sorted(found) == sorted((a, int(prints[b])) for a, b in np.argwhere(close).tolist())
 
 
+def test_a_shard_is_one_deep_tree_of_which_a_probe_sees_little(spark, monkeypatch):
+    rng, stored = np.random.default_rng(1), []
+    lone = rng.integers(-(2**63), 2**63, 10_000)
+    twins = lone[:2_000] ^ np.bitwise_or.reduce(1 << rng.integers(0, 64, (2, 2_000)))
+
+    def keeping(*arguments, **options):
+        stored.append(measure(*arguments, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(simhash, "measure", keeping)
+    nodes = measure(small_table(spark, list(zip([*lone.tolist(), *twins.tolist()])), "node bigint"))
+    links = {frozenset(link) for link in rows_of(simhash.close_links(nodes, 2))}
+    assert links == set(map(frozenset, zip(lone.tolist(), twins.tolist())))
+
+    for row in rows_of(stored[-1].frame.select(*simhash.BKTree._fields)):
+        tree, depths = simhash.BKTree(*map(np.array, row)), [0]
+        for edge in tree.edges:
+            depths.append(depths[edge // 65] + 1)
+        seen = sum(len(probes) for probes, _, _ in visits(tree, tree.fingerprints, 2))
+        assert len(depths) == len(tree.fingerprints) > 1_500 and max(depths) >= 4
+        assert seen < 0.1 * len(depths) ** 2
+
+
+@pytest.mark.parametrize("count, copies", [(100, 1), (10**6, 3), (10**11, 6)])
+def test_any_two_flipped_bits_spare_a_routing_mask(count, copies):
+    masks = simhash.routing_masks(count, 2)
+    flips = [1 << a | 1 << b for a in range(64) for b in range(a)]
+    assert len(masks) == copies and all(any(not flip & mask for mask in masks) for flip in flips)
+
+
+def test_stretches_of_a_long_text_give_the_fingerprint_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", 7)
+    rows = [(n, prose(n, n) + " " * n + prose(n, n % 3)) for n in range(30)]
+    found = rows_of(documents(spark, rows).select("doc_id", simhash.simhash("text")))
+    assert {n: p % 2**64 for n, p in found} == {n: plain_simhash(text) for n, text in rows}
+
+
 def test_crowded_shards_lose_no_link(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(simhash, "PART_SIZE", 24)
     prints = clustered_prints(500)
