@@ -19,6 +19,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,6 @@ from skillatlas.llm.warc_records import (
 )
 from skillatlas.plans.joins import task_count
 from skillatlas.plans.lineage import measure
-from skillatlas.sources.first_lines import locate
 from skillatlas.sources.folders import complete_folders, qualified
 
 MANIFEST_SCHEMA = "file string, records bigint, bytes bigint, sha256 string"
@@ -128,16 +128,17 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     The columns are ``id`` and ``refers_to`` as text, ``url``, ``record_id``, ``record_type``,
     ``payload_bytes``, ``payload_digest`` (base32 SHA-1), ``payload`` and ``file``. The payload is
     null for revisits, or for all without ``payloads``. Every block digest and each file's number of
-    pages are checked, and the read fails on any damage.
+    pages and SHA-256 are checked, and the read fails on any damage.
     """
     folder = qualified(spark, folder)
     schema = to_arrow_schema(T.StructType.fromDDL(_PAGE_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = locate(folder)
-        for name, expected in _rows(batches):
+        store, path = _locate(folder)
+        for name, expected, sha256 in _rows(batches):
             rows, held, found = [], 0, 0
-            with store.open_input_stream(f"{path}/{name}", None, _BUFFER_BYTES) as packed:
+            with store.open_input_stream(f"{path}/{name}", None, _BUFFER_BYTES) as file:
+                packed = _Digesting(file)
                 for page in read_pages(io.BufferedReader(gzip.open(packed), _BUFFER_BYTES)):
                     rows.append(
                         page._asdict() | {"file": name} | ({} if payloads else {"payload": None})
@@ -148,15 +149,36 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                         rows, held = [], 0
             if found != expected:
                 raise ValueError(f"{name} holds {found} pages instead of {expected}.")
+            if packed.digest.hexdigest() != sha256:
+                raise ValueError(f"{name} is not the file that the manifest lists.")
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = read_manifest(spark, folder).select("file", "records")
+    files = read_manifest(spark, folder).select("file", "records", "sha256")
     spread = files.repartition(task_count(files), "file")
     return spread.mapInArrow(read, _PAGE_SCHEMA).withColumns(
         {name: F.url_decode(name) for name in ("id", "refers_to")}
     )
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it, for a fully qualified path as Spark names it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+class _Digesting:
+    """A file that keeps the SHA-256 of all that has been read from it."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.digest = file, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._file.read(size)
+        self.digest.update(data)
+        return data
+
+
 def _addressed(records: DataFrame, ranges: KeyRanges, min_revisit_bytes: int) -> DataFrame:
     """Add each record's ``shard`` and ``size``, and drop payloads that an earlier shard stores."""
     size = F.octet_length("payload")
@@ -202,7 +224,7 @@ def _write_files(
     folder: str, shard: int, members: Iterator[bytes], archive_format: ArchiveFormat
 ) -> list[dict]:
     """Fill one file after another up to the compressed size, giving their manifest entries."""
-    store, path = locate(folder)
+    store, path = _locate(folder)
     store.create_dir(path)
     entries, member = [], next(members, None)
     while member is not None:

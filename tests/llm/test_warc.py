@@ -139,6 +139,9 @@ def test_only_a_committed_and_intact_archive_is_read(spark, tmp_path):
     assert read_archive(spark, str(tmp_path)).count() == len(CRAWL)
 
     only = tmp_path / "part-00000-00000.warc.gz"
+    only.write_bytes(gzip.compress(gzip.decompress(only.read_bytes()).replace(b"1970", b"1971")))
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path)).count()
     only.write_bytes(gzip.compress(gzip.decompress(only.read_bytes()).replace(b"same", b"sane")))
     with pytest.raises(Exception, match="is damaged"):
         read_archive(spark, str(tmp_path)).count()
