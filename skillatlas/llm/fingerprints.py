@@ -7,6 +7,7 @@ share yields the same names in both, except near its ends, whatever its offsets.
 """
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -37,15 +38,23 @@ _EMPTY_BIN = "0000"
 
 
 class Level(NamedTuple):
-    """The phrases of one level, for all texts of a chunk: names and the bytes they start at."""
+    """Consecutive phrases of one level: their names and the bytes they start at."""
 
     names: np.ndarray
     starts: np.ndarray
     opens_text: np.ndarray
 
-    def only(self, chosen: np.ndarray) -> "Level":
+    @classmethod
+    def inside(cls, names: np.ndarray, starts: np.ndarray) -> "Level":
+        """Phrases from within one text."""
+        return cls(names.astype(np.uint64), starts, np.zeros(len(names), bool))
+
+    def only(self, chosen: np.ndarray | slice) -> "Level":
         return Level(*(values[chosen] for values in self))
 
+    def then(self, later: "Level") -> "Level":
+        return Level(*map(np.concatenate, zip(self, later)))
+
     def is_whole_text(self) -> np.ndarray:
         return self.opens_text & np.append(self.opens_text[1:], True)
 
@@ -55,17 +64,23 @@ def fingerprint(text: Column | str) -> Column:
 
     Equal texts have equal fingerprints, and a null text is empty. The sketch keeps the lowest hash
     in each of 64 bins (Li, Owen and Zhang, 2012), so it has one size however long the text is.
+    A very long text is parsed in windows, and needs about four times its size in memory.
     """
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        hasher = SliceHasher()
-        parts = [_fingerprints(chunk, hasher) for chunk in text_chunks(texts, _CHUNK_BYTES)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
+        return fingerprint_batch(texts)
 
     return fingerprints(text)
 
 
+def fingerprint_batch(texts: pa.Array) -> pa.Array:
+    """What a task does for ``fingerprint``."""
+    hasher = SliceHasher()
+    parts = [_fingerprints(chunk, hasher) for chunk in text_chunks(texts, _CHUNK_BYTES)]
+    return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+
 def likeness(a: Column | str, b: Column | str) -> Column:
     """The share of their phrases that two texts have in common, estimated from fingerprints.
 
@@ -99,11 +114,11 @@ def phrases(
         hasher = SliceHasher()
         for batch in batches:
             for chunk in text_chunks(batch.column(1), _CHUNK_BYTES):
-                for number, level in enumerate(_parse(chunk, hasher), start=1):
+                for number, level, end in parse(chunk, hasher):
                     if number < min_level:
                         continue
                     texts = chunk.texts_at(level.starts)
-                    following = np.append(level.starts[1:], len(chunk.data))
+                    following = np.append(level.starts[1:], end)
                     ends = np.minimum(following, chunk.bounds[texts + 1])
                     yield pa.record_batch(
                         {
@@ -120,31 +135,95 @@ def phrases(
     return texts.mapInArrow(parse_all, T.StructType([texts.schema[0], *found]))
 
 
-def _parse(chunk: Chunk, hasher: SliceHasher) -> Iterator[Level]:
-    """The levels from 1 up. A text takes part until it has become a single phrase."""
+def parse(chunk: Chunk, hasher: SliceHasher) -> Iterator[tuple[int, Level, int]]:
+    """Runs of phrases, each with the number of its level, from 1, and the byte at which it ends.
+
+    A text takes part until it has become a single phrase. A chunk beyond the usual size is one long
+    text, which gets the same phrases a window at a time.
+    """
+    return (_parse_at_once if len(chunk.data) <= _CHUNK_BYTES else _parse_in_windows)(chunk, hasher)
+
+
+def _parse_at_once(chunk: Chunk, hasher: SliceHasher) -> Iterator[tuple[int, Level, int]]:
     opens_text = np.zeros(len(chunk.data) + 1, bool)
     opens_text[chunk.bounds] = True
     level = Level(chunk.data.astype(np.uint64), np.arange(len(chunk.data)), opens_text[:-1])
-    while len(level.names):
-        level = _merge_runs(level)
+    for number in count(1):
+        if not len(level.names):
+            return
+        level = _merge_runs(level)[0]
         heads = np.flatnonzero(_landmarks(level))
         names = hasher(level.names, heads, np.append(heads[1:], len(level.names)))
         level = Level(names, level.starts[heads], level.opens_text[heads])
-        yield level
+        yield number, level, len(chunk.data)
         if (finished := level.is_whole_text()).any():
             level = level.only(~finished)
 
 
-def _merge_runs(level: Level) -> Level:
-    """Name each run of equal neighbours as one, since coin tossing needs neighbours to differ."""
+def _parse_in_windows(chunk: Chunk, hasher: SliceHasher) -> Iterator[tuple[int, Level, int]]:
+    size, parsers = len(chunk.data), []
+    for start in range(0, size, _CHUNK_BYTES):
+        end = min(start + _CHUNK_BYTES, size)
+        level = Level.inside(chunk.data[start:end], np.arange(start, end))
+        for number in count(1):
+            if number > len(parsers):
+                parsers.append(_RunningLevel(hasher))
+            parser = parsers[number - 1]
+            level = parser.feed(level, is_last=end == size)
+            if end == size and parser.phrases == 1:
+                yield number, level._replace(opens_text=np.ones(1, bool)), size
+                return
+            if not len(level.names):
+                break
+            yield number, level, size if end == size else parser.open_since
+
+
+class _RunningLevel:
+    """Groups one level of a long text into the next as it goes by.
+
+    It keeps the last run, which may go on, and the open phrase with the neighbours that its tosses
+    look back at.
+    """
+
+    def __init__(self, hasher: SliceHasher):
+        self._hasher = hasher
+        self._held = self._run = Level.inside(np.empty(0), np.empty(0, np.int64))
+        self._hidden = self._context = self.phrases = self.open_since = 0
+
+    def feed(self, parts: Level, is_last: bool) -> Level:
+        """The phrases that these further parts complete."""
+        parts = self._run.then(parts)
+        merged, last_length = _merge_runs(parts, self._hidden)
+        if not is_last:
+            self._run = Level.inside(parts.names[-1:], merged.starts[-1:])
+            merged, self._hidden = merged.only(slice(-1)), last_length - 1
+        level = self._held.then(merged)
+        if not len(level.names):
+            return level
+        level.opens_text[0] = True
+        later = np.flatnonzero(_landmarks(level)[self._context + 1 :]) + self._context + 1
+        heads = np.concatenate([[self._context], later, np.full(int(is_last), len(level.names))])
+        if not is_last:
+            self._context, self.open_since = min(heads[-1], _TOSSES), level.starts[heads[-1]]
+            self._held = level.only(slice(heads[-1] - self._context, None))
+        self.phrases += len(heads) - 1
+        return Level.inside(self._hasher(level.names, heads[:-1], heads[1:]), level.starts[heads[:-1]])
+
+
+def _merge_runs(level: Level, hidden: int = 0) -> tuple[Level, int]:
+    """Name each run of equal neighbours as one, since coin tossing needs neighbours to differ.
+
+    The first run has ``hidden`` more members before these. The length of the last is returned too.
+    """
     differs = level.opens_text.copy()
-    differs[1:] |= level.names[1:] != level.names[:-1]
+    differs[0], differs[1:] = True, differs[1:] | (level.names[1:] != level.names[:-1])
     heads = np.flatnonzero(differs)
     lengths = np.diff(heads, append=len(differs))
+    lengths[0] += hidden
     merged = level.only(heads)
     runs = np.flatnonzero(lengths > 1)
     merged.names[runs] = scramble(scramble(merged.names[runs]) + lengths[runs].astype(np.uint64))
-    return merged
+    return merged, lengths[-1]
 
 
 def _landmarks(level: Level) -> np.ndarray:
@@ -165,22 +244,26 @@ def _landmarks(level: Level) -> np.ndarray:
 
 def _fingerprints(chunk: Chunk, hasher: SliceHasher) -> pa.Array:
     roots = np.zeros(len(chunk), ">u8")
-    found = [np.empty(0, np.uint64)]
-    for number, level in enumerate(_parse(chunk, hasher), start=1):
+    gathered = bytearray()
+    for number, level, _ in parse(chunk, hasher):
         whole = level.is_whole_text()
         roots[chunk.texts_at(level.starts[whole])] = level.names[whole]
         sketched = level if number >= SKETCHED_FROM_LEVEL else level.only(whole)
         texts = chunk.texts_at(sketched.starts).astype(np.uint64)
-        found.append(texts << _NAME_BITS | sketched.names >> (64 - _NAME_BITS))
+        gathered += (texts << _NAME_BITS | sketched.names >> (64 - _NAME_BITS)).tobytes()
 
     # Each repeat of a phrase is a member of its own, so the sketch weighs phrases by their counts.
-    entries = np.sort(np.concatenate(found))
-    repeats = occurrence_numbers(entries).astype(np.uint64)
-    hashes = scramble(scramble(entries << (64 - _NAME_BITS)) + repeats)
-    slots = (entries >> _NAME_BITS) * SKETCH_BINS + hashes % SKETCH_BINS
+    found = np.frombuffer(gathered, np.uint64)
+    found.sort()
     unset = np.iinfo(np.uint64).max
     lowest = np.full(len(chunk) * SKETCH_BINS, unset, np.uint64)
-    np.minimum.at(lowest, slots.view(np.int64), hashes)
+    for start in range(0, len(found), _CHUNK_BYTES):
+        entries = found[start : start + _CHUNK_BYTES]
+        repeats = occurrence_numbers(entries)
+        repeats[entries == entries[0]] += start - np.searchsorted(found, entries[0])
+        hashes = scramble(scramble(entries << (64 - _NAME_BITS)) + repeats.astype(np.uint64))
+        slots = (entries >> _NAME_BITS) * SKETCH_BINS + hashes % SKETCH_BINS
+        np.minimum.at(lowest, slots.view(np.int64), hashes)
     sketch = np.where(lowest == unset, 0, (lowest >> 8) % 0xFFFF + 1).astype(">u2")
 
     rows = np.hstack([part.view(np.uint8).reshape(len(chunk), -1) for part in (roots, sketch)])

@@ -1,11 +1,76 @@
 import random
+from collections import Counter
+from itertools import groupby
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from skillatlas.llm import fingerprints
 from skillatlas.llm.fingerprints import fingerprint, likeness, phrases
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.plain import peak_bytes, plain_hash, plain_scramble
+
+
+def plain_levels(text: str) -> list[list[tuple]]:
+    """The (start, end, name) of the phrases of each level, one symbol at a time."""
+    levels, symbols = [], [(at, at + 1, byte) for at, byte in enumerate(text.encode())]
+    while len(symbols) > bool(levels):
+        parts = []
+        for name, equal in groupby(symbols, lambda symbol: symbol[2]):
+            run = list(equal)
+            name = plain_scramble(plain_scramble(name) + len(run)) if len(run) > 1 else name
+            parts.append((run[0][0], run[-1][1], name))
+        labels = [name for _, _, name in parts]
+        for _ in range(4):
+            differences = [1] + [a ^ b for a, b in zip(labels, labels[1:])]
+            bits = [(difference & -difference).bit_length() - 1 for difference in differences]
+            labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
+        peaks = [at for at in range(2, len(parts) - 1) if labels[at - 1] < labels[at] > labels[at + 1]]
+        groups = [parts[a:b] for a, b in zip([0, *peaks], [*peaks, None])]
+        symbols = [(g[0][0], g[-1][1], plain_hash([name for _, _, name in g])) for g in groups]
+        levels.append(symbols)
+    return levels
+
+
+def plain_fingerprint(text: str) -> str:
+    levels = plain_levels(text)
+    names = Counter(name >> 16 for level in levels[1:] or levels for _, _, name in level)
+    hashes = [
+        plain_scramble(plain_scramble(name << 16) + repeat)
+        for name, times in names.items()
+        for repeat in range(times)
+    ]
+    lowest = {value % 64: (value >> 8) % 0xFFFF + 1 for value in sorted(hashes, reverse=True)}
+    root = levels[-1][0][2] if levels else 0
+    return f"{root:016x}" + "".join(f"{lowest.get(slot, 0):04x}" for slot in range(64))
+
+
+@pytest.mark.parametrize("window", [3, 50, 1 << 17])
+def test_phrases_and_fingerprints_equal_a_plain_parser(spark, monkeypatch, window):
+    monkeypatch.setattr(fingerprints, "_CHUNK_BYTES", window)
+    texts = [*ODD_TEXTS[1:], prose(5, 300), "ab" * 400 + "c" + "abc" * 99, "x" + " " * 200 + "y"]
+    texts += ["".join(random.Random(n).choices("aab", k=n)) for n in range(70)]
+    frame = documents(spark, list(enumerate(texts)))
+    assert_rows(
+        frame.select("doc_id", fingerprint("text")), list(enumerate(map(plain_fingerprint, texts)))
+    )
+    assert_rows(
+        phrases(frame, min_level=1),
+        [
+            (at, number, *phrase)
+            for at, text in enumerate(texts)
+            for number, level in enumerate(plain_levels(text), 1)
+            for phrase in level
+        ],
+    )
+
+
+def test_a_very_long_text_needs_only_a_few_times_its_size():
+    texts = pa.array([prose(6, 100_000) * 30])
+    assert peak_bytes(lambda: fingerprints.fingerprint_batch(texts)) < 4 * texts.nbytes
 
 
 def test_a_fingerprint_depends_on_its_whole_text_and_nothing_else(spark):
