@@ -8,8 +8,8 @@ import pyarrow as pa
 from skillatlas.llm.arrays import Chunk, SliceHasher, running_bounds, scramble, text_chunks, unroll
 
 PASSAGE_WORDS = 128
+SECTION_BYTES = 1 << 19
 
-_CHUNK_BYTES = 1 << 19
 _WORD_BUCKETS = 96
 _WORD_LENGTHS = 16
 _RUNS = (1, 2, 4)
@@ -44,10 +44,27 @@ def passage_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     A text is cut evenly into passages of at most ``PASSAGE_WORDS`` words. A null or blank text is
     one passage. The features are the shares of byte classes, word lengths and hashed words, the
     shares of words that repeat an earlier run of the text, and the passage's size.
+
+    A text of more than ``SECTION_BYTES`` is described section by section, each as a text of its own,
+    and has the passages of all of them.
     """
     hasher = SliceHasher()
-    for chunk in text_chunks(texts, _CHUNK_BYTES):
-        yield _describe(chunk, hasher)
+    for chunk in text_chunks(texts, SECTION_BYTES):
+        if len(chunk.data) <= SECTION_BYTES:
+            yield _describe(chunk, hasher)
+        else:
+            features = np.vstack([_describe(part, hasher)[0] for part in _sections(chunk.data)])
+            yield features, np.array([len(features)])
+
+
+def _sections(data: np.ndarray) -> Iterator[Chunk]:
+    """Parts of about equal size, each ending with its last white space if it has any."""
+    while len(data):
+        end = len(data) // -(-len(data) // SECTION_BYTES)
+        if end < len(data):
+            end -= np.argmin(_IN_WORD[data[end - 1 :: -1]])
+        yield Chunk(0, data[:end], np.array([0, end]))
+        data = data[end:]
 
 
 def _describe(chunk: Chunk, hasher: SliceHasher) -> tuple[np.ndarray, np.ndarray]:

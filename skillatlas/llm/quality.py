@@ -27,7 +27,10 @@ class QualityModel:
     network: GatedAttention
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, higher where label 1 is likelier. A null text scores as an empty one."""
+        """From 0 to 1, higher where label 1 is likelier. A null text scores as an empty one.
+
+        Every passage of a very long text counts, which takes about five times its size in memory.
+        """
         network = self.network
 
         @F.arrow_udf("double")

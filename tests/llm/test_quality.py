@@ -1,19 +1,96 @@
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from skillatlas.llm import attention, quality, queries
+from skillatlas.llm import attention, passages, quality, queries
 from skillatlas.llm.passages import FEATURES, PASSAGE_WORDS, passage_features
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.plain import peak_bytes, plain_hash
 
 LABELS = "doc_id bigint, quality int"
 
 
+def plain_features(text: str | None) -> list[list[float]]:
+    data = (text or "").encode()
+    found = list(re.finditer(rb"\S+", data))
+    words, count = [word[0] for word in found], max(1, math.ceil(len(found) / PASSAGE_WORDS))
+    firsts = [number * len(words) // count for number in range(count + 1)]
+    cuts = [0, *(found[first].start() for first in firsts[1:-1]), len(data)]
+    runs = [[tuple(words[max(0, at + 1 - n) : at + 1]) for at in range(len(words))] for n in (1, 2, 4)]
+
+    def roots(values: list[int], width: int) -> list[float]:
+        return [math.sqrt(values.count(value) / max(1, len(values))) for value in range(width)]
+
+    def describe(places: range, content: bytes) -> list[float]:
+        own = [words[at] for at in places]
+        return [
+            *roots([passages._BYTE_CLASS[byte] for byte in content], passages._BYTE_CLASSES),
+            *roots([min(len(word), 16) - 1 for word in own], 16),
+            *roots([plain_hash(word) % 96 for word in own], 96),
+            *(sum(run[at] in run[:at] for at in places) / max(1, len(own)) for run in runs),
+            math.log1p(len(own)) / 8,
+            math.log1p(len(content)) / 8,
+        ]
+
+    return [describe(range(*firsts[n : n + 2]), data[cuts[n] : cuts[n + 1]]) for n in range(count)]
+
+
+def plain_score(weights: dict, text: str | None) -> float:
+    total, pooled = 0.0, 0.0
+    for passage in np.array(plain_features(text), np.float16):
+        hidden = np.tanh((passage - weights["centre"]) @ weights["encoder"] + weights["encoder_bias"])
+        gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
+        weight = math.exp(gated @ weights["attention"])
+        total, pooled = total + weight, pooled + weight * hidden
+    return 1 / (1 + math.exp(-(pooled / total) @ weights["output"] - weights["output_bias"][0]))
+
+
+def random_network() -> attention.GatedAttention:
+    rng = np.random.default_rng(3)
+    shapes = attention.initial_weights(FEATURES, rng)
+    return attention.GatedAttention({k: rng.normal(0, 0.4, v.shape) for k, v in shapes.items()})
+
+
+def test_scores_equal_a_plain_pass_over_the_passages(spark):
+    texts = [*ODD_TEXTS, prose(1, 129), " " + prose(2, 700) + "\n", "la LA 1. " * 200]
+    frame, network = documents(spark, list(enumerate(texts))), random_network()
+    assert_rows(
+        frame.select("doc_id", quality.QualityModel(network).score("text")),
+        [(at, plain_score(network.weights, text)) for at, text in enumerate(texts)],
+    )
+
+
+def test_a_very_long_text_is_read_whole_in_a_few_times_its_size():
+    text = (prose(6, 100_000) + " ") * 30 + "x" * 1_200_000
+    texts, network = pa.array([text]), random_network()
+    assert peak_bytes(lambda: network.apply(*next(passage_features(texts)))) < 6 * texts.nbytes
+    ((features, counts),) = passage_features(texts)
+    assert counts.tolist() == [len(features)]
+    covered = np.expm1(8 * features[:, -2:].astype(float)).sum(axis=0)
+    assert covered == pytest.approx([3_000_000, len(text.encode())], rel=0.003)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    frame = documents(spark, [(n, prose(n, 40) + "$" * (n % 2 * 50)) for n in range(80)])
+    labels = small_table(spark, [(n, n % 2) for n in range(80)], LABELS)
+    flipped = labels.withColumn("quality", F.abs(F.col("quality") - queries.held_out().cast("int")))
+    scores = []
+    for name, table in {"true": labels, "flipped": flipped}.items():
+        frame.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        table.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scores.append(queries.quality_scores(spark, f"{tmp_path}/{name}"))
+    assert rows_of(labels) != rows_of(flipped)
+    assert_rows(scores[0], rows_of(scores[1]))
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = attention.initial_weights(5, rng) | {"output": rng.standard_normal(attention.HIDDEN)}
