@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from skillatlas.functions.vectors import as_matrix
 from skillatlas.llm.arrays import list_array
+from skillatlas.llm.filter_banks import Decoded, FilterBank
 from skillatlas.llm.groups import Forest, with_leaders
-from skillatlas.llm.product_codes import CapFilters, design_filters, unit_rows
+from skillatlas.llm.product_codes import unit_rows
 from skillatlas.plans.joins import attach, task_count, tiled_join
 from skillatlas.plans.lineage import Measured, materialize_as_table, measure
 from skillatlas.plans.ranking import top_per_group
@@ -27,6 +28,10 @@ from skillatlas.plans.ranking import top_per_group
 # Vectors are compared in blocks of about this many, and a cell with more is crowded.
 BLOCK_SIZE = 128
 
+# The filters of a length are fitted on at most so many of its vectors, and so many numbers in all.
+SAMPLE_VECTORS = 1_024
+SAMPLE_NUMBERS = 1 << 21
+
 _DECODED_AT_ONCE = 256
 _VECTORS_PER_CENTRE = 32
 # Rounding in an angle stays far below this, in radians. Closer calls are verified pair by pair.
@@ -51,6 +56,9 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and so do two of different lengths. A repeated row is a vector of its own. A null id is the
     component only where a group has no other id. Other columns are ignored.
+
+    Memory is linear in the length of the vectors. Those of a length that fills no more than a block
+    are compared directly. For the others a bounded sample is collected, which only lowers the cost.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1.")
@@ -66,13 +74,14 @@ def near_duplicate_vectors(
         ),
         as_table=True,
     )
-    filters = {
-        length: design_filters(length, count, min_cosine, recall, seed)
-        for length, count in rows.frame.groupBy("length").count().dropna().collect()
-        if count > 1
+    lengths = rows.frame.groupBy("length").count().dropna().where(F.col("count") > BLOCK_SIZE)
+    banks = {
+        length: FilterBank.fit(_sample(rows.frame, length, count), count, min_cosine, recall, seed)
+        for length, count in lengths.collect()
     }
-    decoded = _decode(rows.frame.where(F.col("length").isin(list(filters))), filters)
-    found = materialize_as_table(_find_links(decoded, min_cosine))
+    decoded = _decode(rows.frame.dropna(subset="length"), banks)
+    has_visits = any(bank.axis is not None for bank in banks.values())
+    found = materialize_as_table(_find_links(decoded, min_cosine, has_visits))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -85,34 +94,59 @@ def near_duplicate_vectors(
     )
 
 
-def _decode(vectors: DataFrame, filters: dict[int, CapFilters]) -> DataFrame:
+def _units(vectors: pa.Array) -> np.ndarray:
+    """Scaling down first keeps the squares of huge and of tiny numbers within range."""
+    raw = as_matrix(vectors)
+    return unit_rows(raw / np.abs(raw).max(axis=1, keepdims=True, initial=0))
+
+
+def _sample(rows: DataFrame, length: int, count: int) -> np.ndarray:
+    """Some distinct unit vectors of a length, chosen by their hash."""
+    wanted, turn = min(SAMPLE_VECTORS, SAMPLE_NUMBERS // length), F.xxhash64("vector")
+    some = rows.where((F.col("length") == length) & (F.pmod(turn, F.lit(count)) < wanted))
+    chosen = some.select("vector").distinct().orderBy(turn).limit(wanted)
+    return _units(chosen.toArrow()["vector"]).reshape(-1, length)
+
+
+def _decode(vectors: DataFrame, banks: dict[int, FilterBank]) -> DataFrame:
+    """Vectors of a length without filters share one cell, within which all are compared."""
+
+    def per_vector(entries: np.ndarray, count: int) -> pa.ListArray:
+        owners, filters = entries
+        in_order = filters[np.argsort(owners, kind="stable")]
+        return list_array(in_order, np.bincount(owners, minlength=count))
+
+    def decode_alike(some: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        units, count = _units(some["vector"]), some.num_rows
+        found = banks[length].decode(units) if length in banks else Decoded.into(length, count)
+        return pa.record_batch(
+            {
+                "node": some["node"],
+                "unit": list_array(units.ravel(), np.full(count, length)),
+                "cell": found.cells,
+                "is_host": found.is_host,
+                "filters": per_vector(found.passes, count),
+                "visits": per_vector(found.visits, count),
+            }
+        )
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = {length: bank.codes() for length, bank in filters.items()}
         for batch in batches:
             for length in pc.unique(batch["length"]).to_pylist():
                 alike = batch.filter(pc.equal(batch["length"], length))
                 for start in range(0, alike.num_rows, _DECODED_AT_ONCE):
-                    some = alike.slice(start, _DECODED_AT_ONCE)
-                    raw = as_matrix(some["vector"])
-                    units = unit_rows(raw / np.abs(raw).max(axis=1, keepdims=True))
-                    cells, owners, passed = filters[length].decode(codes[length], units)
-                    by_owner = passed[np.argsort(owners, kind="stable")]
-                    yield pa.record_batch(
-                        {
-                            "node": some["node"],
-                            "unit": list_array(units.ravel(), np.full(len(units), length)),
-                            "cell": cells,
-                            "filters": list_array(by_owner, np.bincount(owners)),
-                        }
-                    )
-
-    schema = "node bigint, unit array<double>, cell bigint, filters array<bigint>"
+                    yield decode_alike(alike.slice(start, _DECODED_AT_ONCE), length)
+
+    schema = (
+        "node bigint, unit array<double>, cell bigint, is_host boolean, "
+        "filters array<bigint>, visits array<bigint>"
+    )
     return materialize_as_table(
         vectors.select("node", "vector", "length").mapInArrow(decode, schema)
     )
 
 
-def _find_links(decoded: DataFrame, min_cosine: float) -> DataFrame:
+def _find_links(decoded: DataFrame, min_cosine: float, has_visits: bool) -> DataFrame:
     """Rows ``(node, links, root)``: some of a node's links, counted, and a node that they reach."""
     reach = math.acos(min_cosine) - _ANGLE_MARGIN
     centres = _crowded_centres(decoded)
@@ -129,7 +163,7 @@ def _find_links(decoded: DataFrame, min_cosine: float) -> DataFrame:
     )
     cores = measure(attach(groups.frame.where("core"), centres, "cell"))
 
-    pairs = _groups_that_meet(members, groups.frame)
+    pairs = _groups_that_meet(members, groups.frame, has_visits)
     for side in "ab":
         described = _as_side(cores, side, "centre", "radius", "size", "root")
         pairs = attach(pairs, described, f"group_{side}", "left")
@@ -156,7 +190,7 @@ def _crowded_centres(decoded: DataFrame) -> Measured:
     return measure(units.select("cell", total.alias("centre")))
 
 
-def _groups_that_meet(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _groups_that_meet(members: DataFrame, groups: DataFrame, has_visits: bool) -> DataFrame:
     """Each pair of groups that share a filter, once, and each group of several with itself."""
     passed = members.select("group", F.explode("filters").alias("filter"), "angle")
     # Only crowded cells, which have angles, repeat their filters often enough to collapse first.
@@ -168,7 +202,25 @@ def _groups_that_meet(members: DataFrame, groups: DataFrame) -> DataFrame:
     left, right = (entries.withColumnRenamed("group", f"group_{side}") for side in "ab")
     between = tiled_join(left, right, "filter").where("group_a < group_b")
     within = groups.where("size > 1").selectExpr("group as group_a", "group as group_b")
-    return between.select("group_a", "group_b").distinct().unionByName(within)
+    met = between.select("group_a", "group_b")
+    if has_visits:
+        met = met.union(_visited_groups(members))
+    return met.distinct().unionByName(within)
+
+
+def _visited_groups(members: DataFrame) -> DataFrame:
+    """The pairs of a group near the axis and one that visits any of its filters."""
+    hosts, guests = (
+        materialize_as_table(
+            some.select(F.col("group").alias(role), F.explode(filters).alias("filter")).distinct()
+        )
+        for some, role, filters in [
+            (members.where("is_host"), "host", "filters"),
+            (members, "guest", "visits"),
+        ]
+    )
+    met = tiled_join(hosts, guests, "filter")
+    return met.select(F.least("host", "guest"), F.greatest("host", "guest"))
 
 
 def _count_whole_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:

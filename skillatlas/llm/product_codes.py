@@ -3,6 +3,9 @@
 A filter is a direction, and a unit vector passes it if their inner product reaches a level. The
 directions are all concatenations of one random word for each block of coordinates, so the few that
 a vector passes can be listed without looking at the millions that it does not.
+
+A long vector is first turned by sign flips and Hadamard transforms (Ailon and Chazelle, 2009), after
+which any few of its coordinates stand for all. So the size of a code does not grow with the vectors.
 """
 
 import math
@@ -15,17 +18,26 @@ from skillatlas.llm.arrays import scramble, unroll
 # Independent codes. Many that each find some pairs need fewer filters than one that finds all.
 CODES = 32
 
+# A code looks at no more coordinates than this.
+WORKING_DIMENSION = 128
+
 _MAX_BITS_PER_BLOCK = 10
 _MAX_BITS = 48
 _TRIAL_PAIRS = 2000
+_TRIAL_DIMENSION = 16 * WORKING_DIMENSION
+_TRIAL_COSINES = 5
 # Checking a pair moves two vectors, and costs about as much as this many filter entries.
 _COST_OF_A_PAIR = 10
 
 
 class ProductCode:
-    """About ``2 ** bits`` unit directions, in a randomly rotated space."""
+    """About ``2 ** bits`` unit directions, in a randomly rotated space of some of the coordinates."""
 
     def __init__(self, dimension: int, bits: int, rng: np.random.Generator):
+        self._picked = None
+        if dimension > WORKING_DIMENSION:
+            self._picked = rng.choice(dimension, WORKING_DIMENSION, replace=False)
+            dimension = WORKING_DIMENSION
         blocks = min(dimension, math.ceil(bits / _MAX_BITS_PER_BLOCK))
         self.words = round(2 ** (bits / blocks))
         rotation = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
@@ -38,6 +50,8 @@ class ProductCode:
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         """Inner products by block, vector and word."""
+        if self._picked is not None:
+            vectors = unit_rows(vectors[:, self._picked])
         scores = np.empty((len(self._blocks), len(vectors), self.words))
         for block, (axes, words) in zip(scores, self._blocks):
             np.matmul(vectors @ axes.T, words.T, out=block)
@@ -47,8 +61,8 @@ class ProductCode:
         """The number of each vector's closest direction."""
         return np.ravel_multi_index(scores.argmax(axis=2), [self.words] * len(scores))
 
-    def list_decode(self, scores: np.ndarray, level: float) -> tuple[np.ndarray, np.ndarray]:
-        """Every (vector, direction) whose inner product reaches ``level``.
+    def list_decode(self, scores: np.ndarray, level: float | np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every (vector, direction) whose inner product reaches the vector's ``level``.
 
         Block by block, a partial direction is extended by just those words with which the best
         words of the remaining blocks would still take it to the level.
@@ -74,73 +88,114 @@ class ProductCode:
 
 @dataclass(frozen=True)
 class CapFilters:
-    """The filters for vectors of one length. Every task derives the same codes from the seed."""
+    """The filters for vectors of one length. Every task derives the same codes from the seed.
+
+    Pairs at each of the ascending ``cosines`` are found as often as was asked at its own level.
+    """
 
     dimension: int
     bits: int
-    level: float
+    cosines: tuple[float, ...]
+    levels: tuple[float, ...]
     seed: int
 
     def codes(self) -> list[ProductCode]:
         rng = np.random.default_rng(self.seed)
-        return [ProductCode(self.dimension, self.bits, rng) for _ in range(CODES)]
+        return [ProductCode(_spread_width(self.dimension), self.bits, rng) for _ in range(CODES)]
 
-    def decode(self, codes: list[ProductCode], vectors: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each unit vector's cell, and every (vector, filter) that passes.
+    def decode(
+        self, codes: list[ProductCode], vectors: np.ndarray, cosines: float | np.ndarray = 1.0
+    ) -> tuple[np.ndarray, ...]:
+        """Each unit vector's cell, and every (vector, filter) that passes at its cosine's level.
 
         The cell is the closest direction of the first code. It counts as passed, so equal vectors
         always meet.
         """
+        vectors, level = spread(vectors, self.seed), np.interp(cosines, self.cosines, self.levels)
         owners, filters = [], []
         for number, code in enumerate(codes):
             scores = code.scores(vectors)
             if number == 0:
                 owners.append(np.arange(len(vectors)))
                 filters.append(self._keys(len(codes), code.nearest(scores)))
-            passing, directions = code.list_decode(scores, self.level)
+            passing, directions = code.list_decode(scores, level)
             owners.append(passing)
             filters.append(self._keys(number, directions))
         return filters[0], np.concatenate(owners), np.concatenate(filters)
 
     def _keys(self, code: int, directions: np.ndarray) -> np.ndarray:
-        family = scramble(np.array([self.dimension * (CODES + 1) + code], np.uint64))
+        kind = self.dimension * _TRIAL_COSINES + len(self.cosines)
+        family = scramble(np.array([kind * (CODES + 1) + code], np.uint64))
         return (directions.astype(np.uint64) + family).view(np.int64)
 
 
 def design_filters(
-    dimension: int, vectors: int, min_cosine: float, recall: float, seed: int
+    dimension: int,
+    vectors: int,
+    min_cosine: float,
+    recall: float,
+    seed: int,
+    down_to: float | None = None,
+    typical: float = 1.0,
 ) -> CapFilters:
     """The cheapest filters that find a pair at exactly ``min_cosine`` with probability ``recall``.
 
     As the codes are rotated at random, any pair fares like a random pair at its angle. So the level
     is set on simulated pairs, and holds for any data. Larger codes give fewer chance meetings but
     more filters per vector; the number of vectors decides between the two.
+
+    They can also be given levels for the cosines ``down_to`` a lower one, and are then the cheapest
+    for vectors that are decoded at the ``typical`` one.
     """
-    rng = np.random.default_rng(seed)
-    left = unit_rows(rng.standard_normal((_TRIAL_PAIRS, dimension)))
+    rng, width = np.random.default_rng(seed), min(_spread_width(dimension), _TRIAL_DIMENSION)
+    cosines = (min_cosine,) if down_to is None else np.linspace(down_to, min_cosine, _TRIAL_COSINES)
+    left = unit_rows(rng.standard_normal((_TRIAL_PAIRS, width)))
     aside = rng.standard_normal(left.shape)
-    aside -= left * (aside * left).sum(axis=1, keepdims=True)
-    right = left
-    if dimension > 1:
-        right = min_cosine * left + math.sqrt(1 - min_cosine**2) * unit_rows(aside)
+    aside = unit_rows(aside - left * (aside * left).sum(axis=1, keepdims=True))
+
+    def level_for(cosine: float, code: ProductCode, scores: np.ndarray) -> float:
+        right = unit_rows(cosine * left + math.sqrt(1 - cosine**2) * aside)
+        shared = _best_shared_level(scores, code.scores(right))
+        return float(np.quantile(shared, (1 - recall) ** (1 / CODES))) - 1e-9
 
     cheapest, least_cost = None, math.inf
     for bits in range(4, _MAX_BITS + 1, 2):
-        code = ProductCode(dimension, bits, rng)
+        code = ProductCode(width, bits, rng)
         scores = code.scores(left)
-        shared = _best_shared_level(scores, code.scores(right))
-        level = float(np.quantile(shared, (1 - recall) ** (1 / CODES))) - 1e-9
-        passed = len(code.list_decode(scores, level)[0]) / _TRIAL_PAIRS
+        levels = tuple(level_for(cosine, code, scores) for cosine in cosines)
+        passed = len(code.list_decode(scores, np.interp(typical, cosines, levels))[0]) / _TRIAL_PAIRS
         cost = (1 + passed) * (1 + _COST_OF_A_PAIR * vectors * passed / code.size / 2)
         if cost < least_cost:
-            cheapest, least_cost = CapFilters(dimension, bits, level, seed), cost
+            cheapest, least_cost = CapFilters(dimension, bits, tuple(cosines), levels, seed), cost
         if 1 + passed > least_cost:
             break
     return cheapest
 
 
+def spread(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """Turn vectors that are longer than a code's view, keeping their angles, with no matrix."""
+    count, dimension = vectors.shape
+    if dimension <= WORKING_DIMENSION:
+        return vectors
+    width = _spread_width(dimension)
+    turned = np.zeros((width, count))
+    turned[:dimension] = vectors.T
+    for signs in np.random.default_rng([seed, width]).choice([-1.0, 1.0], (3, width, 1)):
+        turned *= signs / math.sqrt(width)
+        for step in range(width.bit_length() - 1):
+            low, high = turned.reshape(width >> step + 1, 2, count << step).swapaxes(0, 1)
+            low[:], high[:] = low + high, low - high
+    return turned.T
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    """The rows at length 1. A row of zeros stays as it is."""
+    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(lengths > 0, lengths, 1)
+
+
+def _spread_width(dimension: int) -> int:
+    return dimension if dimension <= WORKING_DIMENSION else 1 << (dimension - 1).bit_length()
 
 
 def _best_shared_level(left: np.ndarray, right: np.ndarray) -> np.ndarray:

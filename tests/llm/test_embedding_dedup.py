@@ -6,10 +6,12 @@ import pytest
 
 from skillatlas.llm import embedding_dedup, queries
 from skillatlas.llm.embedding_dedup import near_duplicate_vectors
-from skillatlas.llm.product_codes import ProductCode, design_filters, unit_rows
+from skillatlas.llm.filter_banks import FilterBank
+from skillatlas.llm.product_codes import ProductCode, design_filters, spread, unit_rows
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
+from tests.llm.plain import peak_bytes
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -37,7 +39,7 @@ def test_list_decoding_finds_exactly_the_directions_that_pass():
     assert code.nearest(scores)[0] == every.argmax()
 
 
-@pytest.mark.parametrize("dimension, count", [(64, 50_000), (3, 100), (256, 1_000)])
+@pytest.mark.parametrize("dimension, count", [(64, 50_000), (3, 100), (256, 1_000), (4_096, 1_000)])
 def test_pairs_at_the_threshold_share_a_filter_as_often_as_asked(dimension, count):
     rng = np.random.default_rng(1)
     filters = design_filters(dimension, count, 0.9, 0.99, seed=0)
@@ -49,6 +51,52 @@ def test_pairs_at_the_threshold_share_a_filter_as_often_as_asked(dimension, coun
     assert len({owner for owner, _ in passed[0] & passed[1]}) >= 0.975 * len(left)
 
 
+def test_long_vectors_keep_their_angles_and_need_little_memory():
+    sparse = unit_rows(np.eye(64, 3_000) + np.eye(64, 3_000, 1))
+    turned = spread(sparse, seed=0)
+    assert turned @ turned.T == pytest.approx(sparse @ sparse.T) and np.abs(turned).max() < 0.1
+    filters = design_filters(3_000, 10**6, 0.9, 0.99, seed=0)
+    assert peak_bytes(lambda: filters.decode(filters.codes(), sparse)) < 80e6
+
+
+def leaning(count: int, rng) -> np.ndarray:
+    """Unit vectors with a mean cosine of 0.7, and thus hardly any link."""
+    return unit_rows(np.eye(1, 64) * 0.7**0.5 + rng.standard_normal((count, 64)) * (0.3 / 64) ** 0.5)
+
+
+def test_vectors_that_share_a_direction_seldom_meet_by_chance():
+    def filters_and_meetings(count: int) -> np.ndarray:
+        units = leaning(count, np.random.default_rng(count))
+        bank = FilterBank.fit(units[:1_000], count, 0.9, 0.99, seed=0)
+        passed = np.hstack([bank.decode(some).passes[1] for some in np.split(units, count // 250)])
+        sizes = np.unique(passed, return_counts=True)[1]
+        return np.array([len(passed), (sizes * (sizes - 1)).sum() / 2])
+
+    fewer, more = filters_and_meetings(2_000), filters_and_meetings(8_000)
+    assert fewer[1] < 0.02 * math.comb(2_000, 2) and more[1] < 0.01 * math.comb(8_000, 2)
+    assert more.sum() < 4**1.4 * fewer.sum()
+
+
+def test_planted_pairs_are_found_however_near_the_shared_direction_they_lie(spark):
+    rng = np.random.default_rng(5)
+    axis = np.repeat(np.eye(1, 64), 12, axis=0)
+    odd_ones = [at_cosine(axis, cosine, rng) for cosine in (-1, -0.92, 0, 0.92, 0.94)]
+    seeds = np.vstack([leaning(500, rng), axis[:1], *odd_ones])
+    units = np.vstack([seeds, at_cosine(seeds[300:], 0.9001, rng)])
+    frame = small_table(spark, list(enumerate(units.tolist())), EMBEDDINGS)
+    found = np.array(sorted(rows_of(near_duplicate_vectors(frame))))[:, 1]
+    truth = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert (found <= truth).all()
+    for part in (slice(500), slice(500, len(seeds)), slice(len(seeds), None)):
+        assert found[part].sum() >= 0.97 * truth[part].sum() > 0
+
+
+def test_stray_vectors_of_great_length_are_compared_directly(spark):
+    rows = [(0, [1.0] * 50_000), (1, [2.0] * 50_000), (2, [1.0, -1.0] * 25_000)]
+    found = near_duplicate_vectors(small_table(spark, rows, EMBEDDINGS))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_crowds_chains_and_near_misses_equal_all_pairs(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_SIZE", 16)
     rng = np.random.default_rng(2)
