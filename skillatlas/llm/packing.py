@@ -115,6 +115,15 @@ def pack_documents(
     )
 
 
+def spread_repeats(documents: DataFrame, most_copies: int) -> DataFrame:
+    """The same rows, with the equal ones of a partition dealt to different partitions.
+
+    Sequences never span partitions, so none then holds a piece twice. Spark sorts the rows before it
+    deals them out in turn, which also makes the result the same when a task is run again.
+    """
+    return documents.repartition(max(most_copies, documents.rdd.getNumPartitions()))
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids`` without padding, and the ``offsets`` of its pieces."""
     held = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("held")

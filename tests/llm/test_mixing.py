@@ -93,3 +93,9 @@ def test_a_budget_beyond_all_limits_and_sources_without_weight(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(queries.weighted_mix(documents(spark, [])).documents()) == []
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    rows = [(0, "word " * 1_000_000, "a"), (1, "word " * 400_000, "b")]
+    decisions = queries.weighted_mix(documents(spark, rows)).decisions()
+    assert_rows(decisions.select("size", "copies"), [(1_000_000, 1), (400_000, 1)])

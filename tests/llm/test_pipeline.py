@@ -1,8 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from skillatlas.llm import queries
 from skillatlas.sources.tables import small_table
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -50,6 +52,43 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     )
 
 
+def test_a_stage_is_done_again_if_its_tables_or_settings_have_changed(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def noting(name: str):
+        def stage(_, docs, __):
+            ran.append(name)
+            return docs
+
+        return name, stage
+
+    def rerun() -> tuple[list[str], int]:
+        ran.clear()
+        return ran, corpus_pipeline.run(spark, tables, f"{tmp_path}/out").count()
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(noting, names)))
+    tables = write_tables(tmp_path, documents(spark, [(1, "one")]), [])
+    assert rerun() == (names, 1)
+    assert rerun() == ([], 1)
+    monkeypatch.setattr(queries, "SOURCE_WEIGHTS", (1, 1))
+    assert rerun() == (["mixing", "packing"], 1)
+    documents(spark, [(2, "two")]).write.parquet(f"{tables}/documents.parquet", "append")
+    assert rerun() == (names, 2)
+    labels = small_table(spark, [(2, 0)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{tables}/labels.parquet", "append")
+    assert rerun() == (names, 2)
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_no_sequence_holds_a_repeated_document_twice(spark, tmp_path, files):
+    docs = documents(spark, [(n, prose(n, 5 + n % 40)) for n in range(300)]).repartition(files)
+    thrice = docs.withColumn("copy", F.explode(F.lit([1, 2, 3]))).drop("copy")
+    thrice.write.parquet(f"{tmp_path}/mixed")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert len(set(rows_of(pieces.select("doc_id", "sequence_id")))) == 900
+
+
 def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 30_000), None), (9, "twice"), (9, "twice")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -10,6 +10,10 @@ from skillatlas.llm import queries
 from tests.outages import losing_shuffles
 
 
+def training_triples(spark, tables: str):
+    return queries.training_triples(queries.read_table(spark, tables, "embeddings"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -17,6 +21,8 @@ from tests.outages import losing_shuffles
         queries.url_verdicts,
         queries.archived_pages,
         queries.token_lengths,
+        queries.top_collocations,
+        training_triples,
         corpus_pipeline.run,
     ],
 )
