@@ -7,22 +7,25 @@ so a lost executor never costs more than part of one stage.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillatlas.llm import queries
-from skillatlas.llm.pii import mask_personal_data
+from skillatlas.llm import pii, queries
+from skillatlas.llm.packing import spread_repeats
 from skillatlas.llm.simhash import drop_near_duplicates
+from skillatlas.llm.stages import Stage, digest, run_stages
+from skillatlas.llm.tokenizer import Vocabulary
 from skillatlas.plans.lineage import new_folder
 from skillatlas.session import build_session
-from skillatlas.sources.folders import is_complete, replacing
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the ``labels`` table, rejects.
 
-    A null text is judged as an empty one, and without any labels all documents stay.
+    A null text is judged as an empty one, a very long one by all its passages, and repeated rows
+    alike. Without any labels all documents stay. Extra columns stay too, and no rows give none.
     """
     return queries.fit_quality_model(docs, sf_dir).keep(docs, queries.MIN_QUALITY)
 
@@ -30,7 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, null ids last.
 
-    Null and blank texts form one group, and of repeated rows one stays.
+    Null and blank texts form one group, and of repeated rows one stays. All shingles of a very long
+    text count. Extra columns stay, and no rows give none.
     """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
@@ -38,25 +42,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays.
 
-    A null text stays null and has no length.
+    A null text stays null and has no length, and a very long one is searched to its end. Extra
+    columns stay, and no rows give none.
     """
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents, under their own ids, until each source has its share of the words.
 
-    Null sources are one source, and a source without any words gives nothing.
+    Null sources are one source, and a source without any words gives nothing. A very long text is
+    taken whole or not at all, and repeated rows alike. Extra columns stay, and no rows give none.
     """
     return queries.weighted_mix(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, repeats included, its token ids and its place in a sequence.
+    """Give each piece of each row its token ids and its place in a sequence.
 
-    A null or empty text is just the end-of-document id.
+    The repeats of a document go to different sequences. A null or empty text is just the end id, and
+    a very long one fills many sequences. Extra columns are left out, and no rows give none.
     """
-    return queries.checksummed_pieces(docs)
+    return queries.checksummed_pieces(spread_repeats(docs, queries.MAX_EPOCHS))
 
 
 STAGES = [
@@ -68,22 +75,41 @@ STAGES = [
 ]
 
 
+def stage_settings() -> dict[str, dict]:
+    """What each stage's result depends on, besides its tables."""
+    return {
+        "quality": {"min_score": queries.MIN_QUALITY, "folds": queries.FOLDS},
+        "near_duplicates": {"words": queries.SHINGLE_WORDS, "bits": queries.MAX_BIT_DISTANCE},
+        "personal_data": {
+            "min_score": pii.MIN_SCORE,
+            "patterns": [recognizer.pattern for recognizer in pii.RECOGNIZERS],
+        },
+        "mixing": {"weights": queries.SOURCE_WEIGHTS, "max_epochs": queries.MAX_EPOCHS},
+        "packing": {
+            "length": queries.SEQUENCE_LENGTH,
+            "end_id": queries.END_OF_DOCUMENT,
+            "vocabulary": digest(Vocabulary.load().definition),
+        },
+    }
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the packed pieces.
 
     Each stage is stored under its name in ``output``, by default a new folder in the shared one.
-    Given the output of a run that stopped, the stages that it completed are not done again.
+    Given the output of an earlier run, a stage is reused if its tables and settings are unchanged.
     """
-    output = output or new_folder(spark, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
-    resuming = True
-    for name, stage in STAGES:
-        folder = f"{output}/{name}"
-        resuming = resuming and is_complete(spark, folder)
-        if not resuming:
-            replacing(stage(spark, docs, sf_dir)).parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+    settings, tables = stage_settings(), {"quality": [f"{sf_dir}/labels.parquet"]}
+
+    def apply(function, docs: DataFrame) -> DataFrame:
+        return function(spark, docs, sf_dir)
+
+    stages = [
+        Stage(name, partial(apply, function), settings.get(name, {}), tables.get(name, []))
+        for name, function in STAGES
+    ]
+    source = f"{sf_dir}/documents.parquet"
+    return run_stages(spark, source, stages, output or new_folder(spark, "corpus"))
 
 
 if __name__ == "__main__":
