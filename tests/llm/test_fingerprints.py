@@ -60,10 +60,10 @@ def test_phrases_and_fingerprints_equal_a_plain_parser(spark, monkeypatch, windo
     assert_rows(
         phrases(frame, min_level=1),
         [
-            (at, number, *phrase)
+            (at, number, start, end, (name + 2**63) % 2**64 - 2**63)
             for at, text in enumerate(texts)
             for number, level in enumerate(plain_levels(text), 1)
-            for phrase in level
+            for start, end, name in level
         ],
     )
 
