@@ -35,7 +35,7 @@ from skillatlas.operators.gaps import gap_table
 from skillatlas.operators.profiles import skill_profile
 from skillatlas.operators.snapshots import is_on
 from skillatlas.operators.themes import theme_names
-from skillatlas.plans.lineage import measure
+from skillatlas.plans.lineage import measure, release_tables
 from skillatlas.queries import inputs
 from skillatlas.queries.catalogue import REPORTS
 from skillatlas.session import build_session
@@ -321,12 +321,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command, print its figures or its error with a ``status``, and return the exit code."""
+    """Run a command, print its figures or its error with a ``status``, and return the exit code.
+
+    A command that succeeds in a session of its own leaves no working tables behind.
+    """
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skillatlas").setLevel(logging.INFO)
     try:
-        outcome = {"status": "succeeded", **args.job(spark or build_session(), args)}
+        session = spark or build_session()
+        outcome = {"status": "succeeded", **args.job(session, args)}
+        if spark is None:
+            release_tables(session)
     except Exception as error:
         log.exception("The job failed")
         outcome = {"status": "failed", "error": str(error)}

@@ -1,4 +1,8 @@
-"""Cutting lineage in shared storage, so that a lost executor costs only its running tasks."""
+"""Cutting lineage in shared storage, so that a lost executor costs only its running tasks.
+
+All tables of one process lie in a folder of its own. They are needed as long as a frame that was
+built on them is in use, and ``release_tables`` removes them after that.
+"""
 
 import re
 import uuid
@@ -13,6 +17,7 @@ from pyspark.sql import types as T
 
 from skillatlas.sources.folders import locate, qualified
 
+_RUN = f"run-{uuid.uuid4().hex}"
 _FIELD_OVERHEAD_BYTES = 16
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -34,9 +39,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_RUN}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh path in this process's part of the shared folder."""
+    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def release_tables(spark: SparkSession) -> None:
+    """Remove every ``new_folder`` of this process. Frames that were built on one stop working."""
+    _remove(spark, run_folder(spark))
 
 
 @contextmanager
@@ -46,8 +60,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = locate(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def materialize_as_table(
     Readers also get column pruning and filter pushdown, and skip the partitions they do not need.
     The table lies ``within`` a ``scratch_folder`` if one is given, and else stays in the shared one.
     """
-    path = f"{within or shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = f"{within or run_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -141,6 +154,11 @@ def measure(
     return Measured(kept, *[found.pop(name) or 0 for name in sizes], found)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _content_bytes(field: T.StructField) -> Column | None:
     """The bytes that a value takes beyond its slot in the row, or None for a fixed-size type."""
     kind = field.dataType

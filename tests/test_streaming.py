@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from skillatlas.operators.cleaning import clean_records
 from skillatlas.operators.deliveries import land
-from skillatlas.plans.lineage import shared_folder
+from skillatlas.plans.lineage import run_folder
 from skillatlas.queries import inputs, streams_sql
 from skillatlas.schemas import INPUT_TABLES, RECORD_COLUMNS
 from skillatlas.sources.arrivals import stream_parquet, stream_upload_files, stream_upload_lines
@@ -124,7 +124,7 @@ def test_a_refresh_reads_its_batch_once_and_leaves_no_staged_copy(spark, tmp_pat
             passed.add(batch.num_rows)
             yield batch
 
-    shared = Path(shared_folder(spark))
+    shared = Path(run_folder(spark))
     before = set(shared.glob("uploads-*"))
     with effort(spark) as spent:
         HistoryTable(spark, str(tmp_path)).absorb(uploads.mapInArrow(counting, uploads.schema), 1)
