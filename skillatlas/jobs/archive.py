@@ -20,16 +20,19 @@ from skillatlas.schemas import RECORD_COLUMNS, RECORDS, UPLOADS
 from skillatlas.sources.folders import exists, is_complete, is_within, replacing
 from skillatlas.sources.headers import LENIENT, file_listing
 from skillatlas.sources.tables import small_table
-from skillatlas.sources.text_files import CSV_DIALECT, RecordFiles, read_json, write_json
+from skillatlas.sources.text_files import (
+    CSV_DIALECT,
+    RECORDS_PER_FILE,
+    RecordFiles,
+    read_json,
+    write_json,
+)
 
 log = logging.getLogger(__name__)
 
 COMPRESSIONS = ("gzip", "bzip2", "deflate", "snappy", "lz4", "none")
 RESTORED = "restored"
 
-# A file is read by one task, so a large upload fills many.
-RECORDS_PER_FILE = 1_000_000
-
 _UPLOAD = ["file_name", "uploaded_at"]
 _LISTED = "file string, file_name string, uploaded_at timestamp_ntz, compression string"
 _MANIFEST = f"{_LISTED}, bytes bigint, n_records bigint, checksum decimal(38,0)"
@@ -145,11 +148,14 @@ def _proof() -> list[Column]:
 
 def _write_files(placed: DataFrame, compressions: list[str], location: str) -> None:
     """A write has one compression. For several, the rows are sorted out first and read just once."""
-    with scratch_folder(placed.sparkSession, "archive") as staged:
+    spark = placed.sparkSession
+    with scratch_folder(spark, "archive") as staged:
         if len(compressions) > 1:
             placed.write.parquet(staged, partitionBy="compression")
-            placed = placed.sparkSession.read.schema(placed.schema).parquet(staged)
-        for compression in compressions:
+            placed = spark.read.schema(placed.schema).parquet(staged)
+        # Writing no rows clears what a stopped attempt left under another compression.
+        begun = [name for name in COMPRESSIONS if exists(spark, f"{location}/files/{name}")]
+        for compression in sorted({*compressions, *begun}):
             own = placed.where(F.col("compression") == compression).select("upload", *RECORD_COLUMNS)
             writer = replacing(own.hint("rebalance", "upload")).partitionBy("upload")
             writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(

@@ -25,6 +25,7 @@ from skillatlas.sources.headers import (
 log = logging.getLogger(__name__)
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_COMPRESSION_ENDING = r"\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd)\z"
 
 
 class UploadFiles:
@@ -53,13 +54,14 @@ class UploadFiles:
     def records(self) -> DataFrame:
         """The records of the other files, tagged with their file's name and time.
 
+        The name has no ending such as ``.gz``, so a compressed snapshot is dated like any other.
         Malformed lines and repeated headers are skipped.
         """
         modified = F.col("file_modification_time").cast("timestamp_ntz")
         cells = split_cells(F.regexp_replace("value", "\\A\ufeff", ""))
         # As a generator's output, the cells are split once and not again for each filter on them.
         parsed = self._headed_lines().where(~lacks_columns()).select(
-            "file_name",
+            F.regexp_replace("file_name", _COMPRESSION_ENDING, "").alias("file_name"),
             F.convert_timezone(None, F.lit("UTC"), modified).alias("uploaded_at"),
             "positions",
             F.explode(F.array(cells)).alias("cells"),

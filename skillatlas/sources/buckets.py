@@ -59,15 +59,15 @@ class BucketedVersions:
         """The newest content of the given buckets, or of all. No other bucket is opened."""
         since = self._laid_out(before)
         complete = {number for number in self.numbers(before) if number >= since}
+        wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
         newest = {
-            int(bucket.removeprefix("bucket=")): f"{self.path}/{version}/{bucket}"
-            for version, bucket in sorted(matching_paths(self.spark, self.path, "v*/bucket=*"))
+            bucket: f"{self.path}/{version}/{bucket}"
+            for version, bucket in sorted(matching_paths(self.spark, self.path, f"v*/bucket={wanted}"))
             if int(version[1:]) in complete
         }
-        folders = [path for bucket, path in newest.items() if buckets is None or bucket in buckets]
-        if not folders:
+        if not newest:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*newest.values())
 
     def _laid_out(self, before: int | None) -> int:
         return max({*self._layouts.numbers(before)} & {*self.numbers(before)}, default=0)

@@ -23,6 +23,10 @@ from skillatlas.sources.headers import (
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
+# A file that is compressed or may have line breaks in its cells is read by one task, so none is
+# written with more records than this.
+RECORDS_PER_FILE = 1_000_000
+
 # Reading with a null marker that never occurs keeps "" (empty text) apart from a missing cell.
 _NO_NULL_MARKER = "\x00\x00"
 
@@ -51,7 +55,8 @@ def write_csv(frame: DataFrame, path: str) -> None:
     cells = _as_cells(frame)
     if _is_lone_text(cells.schema):
         cells = _rewritten(cells, r"\A(\\+N)\z", r"\\$1")
-    replacing(cells).options(**_TIME_FORMATS).csv(
+    per_file = int(frame.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    replacing(cells).options(maxRecordsPerFile=per_file or RECORDS_PER_FILE, **_TIME_FORMATS).csv(
         path,
         nullValue=_LONE_NULL_MARKER if len(frame.columns) == 1 else "",
         ignoreLeadingWhiteSpace=False,

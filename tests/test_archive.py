@@ -93,7 +93,7 @@ def test_a_stopped_archive_is_written_again_and_a_complete_one_never(spark, tmp_
         archive_uploads(source, location, "rar")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(archive, "write_json", stop)
-        archive_uploads(source, location)
+        archive_uploads(source, location, "lz4")
     with pytest.raises(FileNotFoundError):
         restore_uploads(spark, location, f"{tmp_path}/back")
     archive_uploads(source, location)

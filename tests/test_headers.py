@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skillatlas.jobs.etl import run_etl
 from skillatlas.jobs.training import load_training_rows, run_training
+from skillatlas.operators.snapshots import build_history
 from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.sources import arrivals, headers, text_files
 from skillatlas.sources.arrivals import read_upload_files, stream_upload_files, stream_upload_lines
@@ -53,6 +54,12 @@ def test_every_compression_is_read_through_the_sessions_mount_table(
     assert_rows(landing.read().select("employee_id", "skill"), keys)
 
 
+def test_a_compressed_snapshot_keeps_its_date(spark, tmp_path):
+    (tmp_path / "s_20240331.csv.gz").write_bytes(gzip.compress(csv_bytes(1)))
+    history = build_history(read_upload_files(spark, str(tmp_path)))
+    assert_rows(history.select("snapshot_date", "skill"), [(date(2024, 3, 31), "GO")])
+
+
 def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, setting, tmp_path):
     body = ("x" * 999 + "\n") * 60_000
     (tmp_path / "a.csv").write_text(f"\n \n{HEADER}\n{body}")
