@@ -79,6 +79,17 @@ def best_k(sweep: dict[int, Grouping]) -> int | None:
     return max(sorted(sweep), key=lambda k: sweep[k].silhouette, default=None)
 
 
+def margin_table(spark: SparkSession, sweep: dict[int, Grouping]) -> DataFrame:
+    """Each k's score and error. It ``could_be_best`` unless another is ahead by both their errors."""
+    assured = max((each.silhouette - each.silhouette_error for each in sweep.values()), default=0)
+    rows = [
+        (k, each.silhouette, each.silhouette_error, each.silhouette + each.silhouette_error >= assured)
+        for k, each in sweep.items()
+    ]
+    schema = "k int, silhouette_score double, silhouette_error double, could_be_best boolean"
+    return small_table(spark, rows, schema)
+
+
 def choose_by_silhouette(
     points: Points,
     ks: Iterable[int] = JOB_KS,

@@ -159,6 +159,13 @@ def combined_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouping.label(rows).select(*_GROUPED)
 
 
+def silhouette_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each k's silhouette on figures and names, its error, and whether it could be the best."""
+    combined = names.combined_features(inputs.profile_once(spark, data_dir))
+    sweep = selection.silhouette_sweep(Points.of(combined), selection.TRAINING_KS)
+    return selection.margin_table(spark, sweep)
+
+
 def cluster_theme_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short thematic name for each cluster that the clustering job would find."""
     scaled = _scaled(spark, data_dir)

@@ -1,5 +1,7 @@
 """How people, skills and gaps change from one dated upload to the next."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skillatlas.jobs import archive, retention
@@ -89,6 +91,12 @@ def learning_path_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.learning_paths(clean, past, needs, dates=dates)
 
 
+def leaver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom a purge would erase, with the first and last date on which each occurs."""
+    rows, dates = inputs.history_and_dates(spark, data_dir, with_repeats=True)
+    return retention.find_leavers(rows, inputs.clean(spark, data_dir), max(dates, default=date.min))
+
+
 def leaver_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's figures on every date, from a stored history whose leavers have been erased."""
     table = HistoryTable(spark, new_folder(spark, "history"))

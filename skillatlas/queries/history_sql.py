@@ -130,12 +130,19 @@ SELECT from_skill,
     to_skill, employees
 FROM steps QUALIFY step_rank <= 3"""
 
-FIGURES_WITHOUT_LEAVERS = f"""
-WITH {HISTORY}, {CLEAN},
+_STAYING = f"""{HISTORY}, {CLEAN},
 staying AS (
     SELECT employee_id FROM history JOIN dates USING (snapshot_date) WHERE next_date IS NULL
     UNION SELECT employee_id FROM clean
-)
+)"""
+
+LEAVERS = f"""
+WITH {_STAYING}
+SELECT employee_id, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
+FROM history ANTI JOIN staying USING (employee_id) GROUP BY employee_id"""
+
+FIGURES_WITHOUT_LEAVERS = f"""
+WITH {_STAYING}
 SELECT snapshot_date, skill, count(staying.employee_id) AS kept_rows,
     count(*) - kept_rows AS erased_rows,
     avg(proficiency_score) AS avg_proficiency, avg(years_experience) AS avg_experience

@@ -23,6 +23,11 @@ def skill_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(materialize(holders))
 
 
+def employee_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very best stand-in for each employee who has a colleague with nearly the same skills."""
+    return backups.employee_backups(inputs.clean(spark, data_dir), exact=True)
+
+
 def approx_employee_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for each employee who has a colleague with nearly the same skills."""
     return backups.employee_backups(inputs.clean(spark, data_dir))

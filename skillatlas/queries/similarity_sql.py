@@ -1,6 +1,6 @@
 """The results of ``similarity`` in DuckDB SQL, by comparing all pairs."""
 
-from skillatlas.queries.inputs_sql import PROFILE
+from skillatlas.queries.inputs_sql import CLEAN, PROFILE
 
 _PAIRS = f"""{PROFILE},
 shared AS (
@@ -47,3 +47,21 @@ WHERE left(skill, kept) = left(suggested_skill, kept)
     AND substr(skill, kept + 1 + (size_a >= size_b)::INTEGER)
         = substr(suggested_skill, kept + 1 + (size_b >= size_a)::INTEGER)
 QUALIFY row_number() OVER (PARTITION BY skill ORDER BY suggested_count DESC, suggested_skill) = 1"""
+
+BEST_BACKUPS = f"""
+WITH {CLEAN},
+held AS (SELECT employee_id, list(skill ORDER BY skill) AS skills FROM clean GROUP BY employee_id),
+people AS (
+    SELECT employee_id, len(skills) AS size, min(employee_id) OVER alike AS first,
+        max(employee_id) OVER alike AS last
+    FROM held WINDOW alike AS (PARTITION BY skills)
+), shared AS (
+    SELECT a.employee_id, b.employee_id AS backup_id, count(*) AS shared_skills
+    FROM clean a JOIN clean b ON a.skill = b.skill AND a.employee_id <> b.employee_id GROUP BY ALL
+)
+SELECT a.employee_id, backup_id, shared_skills,
+    shared_skills / (a.size + b.size - shared_skills) AS similarity
+FROM shared JOIN people a USING (employee_id) JOIN people b ON b.employee_id = backup_id
+WHERE similarity >= 0.6 AND backup_id = if(a.employee_id = b.first, b.last, b.first)
+QUALIFY row_number() OVER (
+    PARTITION BY a.employee_id ORDER BY similarity DESC, shared_skills DESC, backup_id DESC) = 1"""

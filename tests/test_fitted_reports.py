@@ -246,6 +246,15 @@ def test_assessed_employees_form_two_clusters(spark, data_dir):
     )
 
 
+def test_the_chosen_k_is_among_those_that_could_be_best(spark, odd_dir):
+    chosen = clustering.combined_feature_clusters(spark, odd_dir).first()
+    margins = clustering.silhouette_margins(spark, odd_dir)
+    assert margins.count() == 7
+    assert_rows(
+        margins.where("could_be_best"), [(chosen.num_clusters, chosen.silhouette_score, 0.0, True)]
+    )
+
+
 def test_all_employees_form_five_segments(spark, odd_dir):
     scores = defaultdict(dict)
     for employee, skill, score in sql_rows(
@@ -290,6 +299,7 @@ def test_every_fitted_cluster_gets_its_own_name(spark, data_dir):
         clustering.cluster_drift,
         clustering.skill_text_clusters,
         clustering.combined_feature_clusters,
+        clustering.silhouette_margins,
         clustering.cluster_theme_names,
         clustering.cluster_employees,
         clustering.employee_skill_segments,

@@ -73,6 +73,7 @@ STATEMENTS = {
     history.proficiency_transitions: history_sql.PROFICIENCY_TRANSITIONS,
     history.department_turnover: history_sql.DEPARTMENT_TURNOVER,
     history.next_skill_paths: history_sql.NEXT_SKILLS,
+    history.leaver_preview: history_sql.LEAVERS,
     history.leaver_purge: history_sql.FIGURES_WITHOUT_LEAVERS,
     history.upload_archive_restore: history_sql.RESTORED_UPLOADS,
     topics.attach_clusters: topics_sql.CURATED_ASSIGNMENTS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     similarity.skill_cooccurrence: similarity_sql.COOCCURRENCE,
     similarity.skill_communities: similarity_sql.COMMUNITIES,
     similarity.skill_spelling_variants: similarity_sql.SPELLING_VARIANTS,
+    similarity.employee_backups: similarity_sql.BEST_BACKUPS,
     clustering.assemble_features: clustering_sql.UNSCALED_FEATURES,
     clustering.standardized_features: clustering_sql.Z_SCORES,
     clustering.skill_name_tfidf: clustering_sql.NAME_WEIGHTS,
