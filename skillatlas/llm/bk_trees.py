@@ -44,7 +44,7 @@ def build_tree(fingerprints: np.ndarray) -> BKTree:
 
 
 def visits(tree: BKTree, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (probe, node, distance) for the nodes that a search within ``radius`` must look at.
+    """Batches of (probe, node, distance) for each node that a search within ``radius`` visits.
 
     By the triangle inequality, a match lies below an edge only if the edge's distance is within
     ``radius`` of the probe's own distance to the parent. No other edge is followed.

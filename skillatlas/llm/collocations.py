@@ -73,7 +73,8 @@ def with_contexts(counts: DataFrame) -> DataFrame:
     """Add to the rows of ``frequent_phrases`` the counts of their parts and of their extensions.
 
     ``beginnings[k]`` and ``endings[k]`` count the first and the last ``k`` words of the phrase.
-    ``extension`` counts the commonest frequent phrase with one more word, and is 0 if there is none.
+    ``extension`` counts the commonest frequent phrase with one more word, and is 0 if there is
+    none.
     """
     stream = measure(counts.withColumn("extension", F.lit(0).cast("bigint")), as_table=True)
     in_prefix_order = _merge_streams(stream.frame, stream.rows, F.col("words"), "beginnings")
@@ -108,7 +109,7 @@ def lockstep(batches: Iterable[pa.RecordBatch], parts: str) -> Iterator[pa.Recor
 
 
 def _merge_streams(phrases: DataFrame, rows: int, words: Column, parts: str) -> DataFrame:
-    """Sort by ``words``, add the counts of their beginnings as ``parts`` and raise ``extension``."""
+    """Sort by ``words``, add their beginnings' counts as ``parts`` and raise ``extension``."""
     stem = F.array_join(F.array_prepend(words, F.hex("group")), " ")
     # A phrase and its extensions, and nothing else, lie from its key up to the same with "!".
     key, beyond = F.concat(stem, F.lit(" ")), F.concat(stem, F.lit("!"))

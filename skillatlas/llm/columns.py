@@ -13,6 +13,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def encodable(text: Column | str) -> Column:
+    """The text as an encoder needs it: null is empty, and invalid UTF-8 is replaced."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs between ASCII white space. A null text has none."""
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("bigint")

@@ -1,9 +1,9 @@
 """Spherical-cap filters fitted to the spread of the vectors themselves.
 
 Real embeddings often lean toward one axis, and would then all pass the same filters. So only the
-part of a vector that stands aside from the axis is decoded. Those parts of two linked vectors have a
-cosine that follows from their lengths, and each vector is decoded at the level for its own. The few
-with almost nothing aside use plain filters, where the others that might be linked visit them.
+part of a vector that stands aside from the axis is decoded. Those parts of two linked vectors have
+a cosine that follows from their lengths, and each vector is decoded at the level for its own. The
+few with almost nothing aside use plain filters, where the others that might be linked visit them.
 """
 
 import math
@@ -22,7 +22,7 @@ _LOWEST_COSINE = 0.3
 
 
 class Decoded(NamedTuple):
-    """Each vector's cell, whether it takes visits, and two rows of (vector, filter) of each kind."""
+    """Each vector's cell, whether it takes visits, and (vector, filter) pairs as two rows."""
 
     cells: np.ndarray
     is_host: np.ndarray

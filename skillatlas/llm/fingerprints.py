@@ -207,7 +207,8 @@ class _RunningLevel:
             self._context, self.open_since = min(heads[-1], _TOSSES), level.starts[heads[-1]]
             self._held = level.only(slice(heads[-1] - self._context, None))
         self.phrases += len(heads) - 1
-        return Level.inside(self._hasher(level.names, heads[:-1], heads[1:]), level.starts[heads[:-1]])
+        names = self._hasher(level.names, heads[:-1], heads[1:])
+        return Level.inside(names, level.starts[heads[:-1]])
 
 
 def _merge_runs(level: Level, hidden: int = 0) -> tuple[Level, int]:

@@ -81,7 +81,7 @@ def mine_hard_negatives(
 
 
 def integer_scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """All inner products of whole numbers given as doubles, or the least integer for too large ones.
+    """All inner products of whole numbers given as doubles. One beyond 64 bits is no score.
 
     Doubles add whole numbers exactly up to 2⁵³. Pairs that might pass that use Python's integers.
     """
@@ -110,9 +110,10 @@ def _by_limits(anchors: pa.Table, scores: np.ndarray, same_label: np.ndarray):
 
 
 def _windows(positives: DataFrame, lowest: int, highest: int) -> DataFrame:
-    """Per anchor ``row``: its positives' ``windows``, and the descending ``limits`` of its slots."""
+    """Per anchor ``row``: its ``windows``, and the descending ``limits`` of its slots."""
     percent = F.col("score").cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")
-    lower, upper = F.ceil(percent * lowest).cast("bigint"), F.floor(percent * highest).cast("bigint")
+    lower = F.ceil(percent * lowest).cast("bigint")
+    upper = F.floor(percent * highest).cast("bigint")
     uppers = F.sort_array(F.collect_set("upper"), asc=False)
     return (
         positives.withColumns({"lower": lower, "upper": upper})
@@ -215,7 +216,7 @@ def _best_of_tile(
             waiting = np.where(admitted, scores, _NO_SCORE)
             for _ in range(count):
                 best = waiting.argmax(axis=1)
-                found.append([some.start + each, np.full_like(each, slot), waiting[each, best], best])
+                found.append([some.start + each, [slot] * len(each), waiting[each, best], best])
                 waiting[each, best] = _NO_SCORE
     found = np.hstack(found)
     anchor, slot, score, row = found[:, found[2] != _NO_SCORE]

@@ -28,8 +28,8 @@ class Corpus:
     """Documents with their ids, sources, sizes and draws, which are worked out once and stored.
 
     The size is the number of words unless given, and 0 where it is null or negative. Documents
-    without a source form a source of their own. Rows with the same id and text have the same
-    draw, and are taken equally often. A very long text is counted and hashed where it lies and never
+    without a source form a source of their own. Rows with the same id and text have the same draw,
+    and are taken equally often. A very long text is counted and hashed where it lies and never
     shuffled; it is taken whole or not at all.
     """
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skillatlas.llm.arrays import binary_array, running_bounds, unroll
-from skillatlas.llm.tokenizer import Encoder, Vocabulary, encodable
+from skillatlas.llm.columns import encodable
+from skillatlas.llm.tokenizer import Encoder, Vocabulary
 
 _PIECE_SCHEMA = (
     "piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
@@ -118,8 +119,8 @@ def pack_documents(
 def spread_repeats(documents: DataFrame, most_copies: int) -> DataFrame:
     """The same rows, with the equal ones of a partition dealt to different partitions.
 
-    Sequences never span partitions, so none then holds a piece twice. Spark sorts the rows before it
-    deals them out in turn, which also makes the result the same when a task is run again.
+    Sequences never span partitions, so none then holds a piece twice. Spark sorts the rows before
+    it deals them out in turn, which also makes the result the same when a task is run again.
     """
     return documents.repartition(max(most_copies, documents.rdd.getNumPartitions()))
 

@@ -45,8 +45,8 @@ def passage_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     one passage. The features are the shares of byte classes, word lengths and hashed words, the
     shares of words that repeat an earlier run of the text, and the passage's size.
 
-    A text of more than ``SECTION_BYTES`` is described section by section, each as a text of its own,
-    and has the passages of all of them.
+    A text of more than ``SECTION_BYTES`` is described section by section, each as a text of its
+    own, and has the passages of all of them.
     """
     hasher = SliceHasher()
     for chunk in text_chunks(texts, SECTION_BYTES):

@@ -171,12 +171,12 @@ def personal_spans(
 ) -> Column:
     """An array of (kind, start, end, score), by start and then in the order of the recognizers.
 
-    Offsets count code points and the end is exclusive. Each kind takes its leftmost matches that
-    do not overlap, and a match that fails its check is dropped, not tried again shorter. Spans of
+    Offsets count code points and the end is exclusive. Each kind takes its leftmost matches that do
+    not overlap, and a match that fails its check is dropped, not tried again shorter. Spans of
     different kinds may overlap. At the default score, context never removes an email, IP address,
     card, international phone number or IBAN; the other kinds need a supporting word. A null or
-    empty text has no spans. A very long text is searched whole by one task, which holds a few copies
-    of it and all its matches.
+    empty text has no spans. A very long text is searched whole by one task, which holds a few
+    copies of it and all its matches.
     """
     none = F.array().cast(_SPANS)
 

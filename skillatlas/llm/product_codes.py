@@ -4,8 +4,9 @@ A filter is a direction, and a unit vector passes it if their inner product reac
 directions are all concatenations of one random word for each block of coordinates, so the few that
 a vector passes can be listed without looking at the millions that it does not.
 
-A long vector is first turned by sign flips and Hadamard transforms (Ailon and Chazelle, 2009), after
-which any few of its coordinates stand for all. So the size of a code does not grow with the vectors.
+A long vector is first turned by sign flips and Hadamard transforms (Ailon and Chazelle, 2009),
+after which any few of its coordinates stand for all. So the size of a code does not grow with the
+vectors.
 """
 
 import math
@@ -31,7 +32,7 @@ _COST_OF_A_PAIR = 10
 
 
 class ProductCode:
-    """About ``2 ** bits`` unit directions, in a randomly rotated space of some of the coordinates."""
+    """About ``2 ** bits`` unit directions, in a randomly rotated space of some coordinates."""
 
     def __init__(self, dimension: int, bits: int, rng: np.random.Generator):
         self._picked = None
@@ -163,7 +164,8 @@ def design_filters(
         code = ProductCode(width, bits, rng)
         scores = code.scores(left)
         levels = tuple(level_for(cosine, code, scores) for cosine in cosines)
-        passed = len(code.list_decode(scores, np.interp(typical, cosines, levels))[0]) / _TRIAL_PAIRS
+        usual = np.interp(typical, cosines, levels)
+        passed = len(code.list_decode(scores, usual)[0]) / _TRIAL_PAIRS
         cost = (1 + passed) * (1 + _COST_OF_A_PAIR * vectors * passed / code.size / 2)
         if cost < least_cost:
             cheapest, least_cost = CapFilters(dimension, bits, tuple(cosines), levels, seed), cost

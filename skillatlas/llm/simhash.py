@@ -30,6 +30,7 @@ HASH_SEED = 42
 # A shard is cut into parts of about this many fingerprints.
 PART_SIZE = 4096
 
+_TREES = "shard bigint, parts bigint, part bigint, fingerprints array<bigint>, edges array<bigint>"
 _STRETCH_BYTES = 1 << 18
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -39,8 +40,8 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     A to Z are lower-cased and words end at ASCII white space. A bit is set if it is set in more
     than half of the XXH64 hashes of the space-joined shingles, repeats included. A text with fewer
-    words than a shingle is one shingle; a null or blank text has the fingerprint 0. A very long text
-    is read in overlapping stretches, so it needs little memory beyond its own.
+    words than a shingle is one shingle; a null or blank text has the fingerprint 0. A very long
+    text is read in overlapping stretches, so it needs little memory beyond its own.
     """
 
     def of_text(data: bytes | None) -> int:
@@ -124,8 +125,7 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
         .groupBy("shard", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
         .agg(F.sort_array(F.collect_list("node")).alias("members"))
     )
-    schema = "shard bigint, parts bigint, part bigint, fingerprints array<bigint>, edges array<bigint>"
-    built = measure(parts.mapInArrow(_as_trees, schema), as_table=True)
+    built = measure(parts.mapInArrow(_as_trees, _TREES), as_table=True)
     later_parts = F.explode(F.sequence("part", F.col("parts") - 1)).alias("part")
     probes = built.frame.select("shard", later_parts, F.col("fingerprints").alias("probes"))
     meetings = attach(probes, built.select("shard", "part", *BKTree._fields), ["shard", "part"])
@@ -148,8 +148,8 @@ def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:
 def routing_masks(fingerprints: int, max_distance: int) -> list[int]:
     """Masks such that two close fingerprints agree under one. They choose shards and nothing else.
 
-    Of ``max_distance + n`` blocks of bits, close fingerprints agree on ``n``. Each further one costs
-    more copies, so it is taken only if the masks would otherwise leave too many in one shard.
+    Of ``max_distance + n`` blocks of bits, close fingerprints agree on ``n``. Each further one
+    costs more copies, so it is taken only if the masks would otherwise leave too many in one shard.
     """
     if not 0 <= max_distance <= 62:
         raise ValueError("max_distance must be from 0 to 62.")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.functions.literals import array_literal
-from skillatlas.llm.tokenizer import Encoder, Vocabulary, encodable
+from skillatlas.llm.columns import encodable
+from skillatlas.llm.tokenizer import Encoder, Vocabulary
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, measure
 

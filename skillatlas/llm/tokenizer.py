@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import tokenizers
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from skillatlas.llm.arrays import (
     Chunk,
@@ -22,7 +20,6 @@ from skillatlas.llm.arrays import (
     running_bounds,
     text_chunks,
 )
-from skillatlas.llm.columns import text_or_empty
 
 # Each distinct word of a chunk is encoded once, so larger chunks save time and cost memory.
 CHUNK_BYTES = 1 << 22
@@ -49,18 +46,16 @@ class Vocabulary:
 
     @classmethod
     def load(
-        cls, name: str = "byte_bpe_50k.json", folder: str | None = None, special_as_text: bool = False
+        cls,
+        name: str = "byte_bpe_50k.json",
+        folder: str | None = None,
+        special_as_text: bool = False,
     ) -> "Vocabulary":
         """Read the file from ``folder``, or else from the folder in ``TOKENIZER_DIR``."""
         file = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(file.read_text(encoding="utf-8"), special_as_text)
 
 
-def encodable(text: Column | str) -> Column:
-    """The text as the encoder needs it: null is empty, and invalid UTF-8 is replaced."""
-    return F.make_valid_utf8(text_or_empty(text))
-
-
 class Encoder:
     """Gives exactly the ids of ``tokenizers`` with ``add_special_tokens=False``, but faster.
 

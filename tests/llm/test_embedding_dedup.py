@@ -61,7 +61,7 @@ def test_long_vectors_keep_their_angles_and_need_little_memory():
 
 def leaning(count: int, rng) -> np.ndarray:
     """Unit vectors with a mean cosine of 0.7, and thus hardly any link."""
-    return unit_rows(np.eye(1, 64) * 0.7**0.5 + rng.standard_normal((count, 64)) * (0.3 / 64) ** 0.5)
+    return unit_rows(rng.normal(np.eye(1, 64) * 0.7**0.5, (0.3 / 64) ** 0.5, (count, 64)))
 
 
 def test_vectors_that_share_a_direction_seldom_meet_by_chance():

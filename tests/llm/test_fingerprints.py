@@ -28,7 +28,7 @@ def plain_levels(text: str) -> list[list[tuple]]:
             differences = [1] + [a ^ b for a, b in zip(labels, labels[1:])]
             bits = [(difference & -difference).bit_length() - 1 for difference in differences]
             labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
-        peaks = [at for at in range(2, len(parts) - 1) if labels[at - 1] < labels[at] > labels[at + 1]]
+        peaks = [i for i in range(2, len(parts) - 1) if labels[i - 1] < labels[i] > labels[i + 1]]
         groups = [parts[a:b] for a, b in zip([0, *peaks], [*peaks, None])]
         symbols = [(g[0][0], g[-1][1], plain_hash([name for _, _, name in g])) for g in groups]
         levels.append(symbols)

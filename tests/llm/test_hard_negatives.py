@@ -31,7 +31,8 @@ def plain_triples(rows, every, positives=5, negatives=3, window_percent=(50, 95)
         ]
         scored = sorted((s for s in scored if abs(s[0]) < 2**63), key=lambda s: (-s[0], s[1]))
         for best, positive, _ in [s for s in scored if s[2]][:positives]:
-            inside = [s for s in scored if not s[2] and lowest * best <= 100 * s[0] <= highest * best]
+            others = [s for s in scored if not s[2]]
+            inside = [s for s in others if lowest * best <= 100 * s[0] <= highest * best]
             triples += [
                 (anchor[0], positive, rank, negative, best, score)
                 for rank, (score, negative, _) in enumerate(inside[:negatives], 1)
@@ -43,7 +44,7 @@ def coarse_vectors(count: int) -> list[tuple]:
     """Few distinct components, so that scores tie and fall on the ends of the windows."""
     rng = random.Random(count)
     return [
-        (n - 20, [rng.randint(-5, 5) / 256 + 0.001 for _ in range(3)], rng.choice([0, 0, 1, n % 40]))
+        (n - 20, [rng.randint(-5, 5) / 256 + 1e-3 for _ in range(3)], rng.choice([0, 0, 1, n % 40]))
         for n in range(count)
     ]
 

@@ -24,7 +24,7 @@ def plain_features(text: str | None) -> list[list[float]]:
     words, count = [word[0] for word in found], max(1, math.ceil(len(found) / PASSAGE_WORDS))
     firsts = [number * len(words) // count for number in range(count + 1)]
     cuts = [0, *(found[first].start() for first in firsts[1:-1]), len(data)]
-    runs = [[tuple(words[max(0, at + 1 - n) : at + 1]) for at in range(len(words))] for n in (1, 2, 4)]
+    runs = [[words[max(0, at + 1 - n) : at + 1] for at in range(len(words))] for n in (1, 2, 4)]
 
     def roots(values: list[int], width: int) -> list[float]:
         return [math.sqrt(values.count(value) / max(1, len(values))) for value in range(width)]
@@ -46,7 +46,8 @@ def plain_features(text: str | None) -> list[list[float]]:
 def plain_score(weights: dict, text: str | None) -> float:
     total, pooled = 0.0, 0.0
     for passage in np.array(plain_features(text), np.float16):
-        hidden = np.tanh((passage - weights["centre"]) @ weights["encoder"] + weights["encoder_bias"])
+        centred = passage - weights["centre"]
+        hidden = np.tanh(centred @ weights["encoder"] + weights["encoder_bias"])
         gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
         weight = math.exp(gated @ weights["attention"])
         total, pooled = total + weight, pooled + weight * hidden
