@@ -60,8 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its token ids and its place in a sequence.
 
-    The repeats of a document go to different sequences. A null or empty text is just the end id, and
-    a very long one fills many sequences. Extra columns are left out, and no rows give none.
+    The repeats of a document go to different sequences. A null or empty text is just the end id,
+    and a very long one fills many sequences. Extra columns are left out, and no rows give none.
     """
     return queries.checksummed_pieces(spread_repeats(docs, queries.MAX_EPOCHS))
 
