@@ -227,7 +227,7 @@ def reach(spark, args) -> dict:
 
 
 def purge(spark, args) -> dict:
-    """Erase from the history everybody who is neither on its last date nor in the processed table."""
+    """Erase from the history whoever is neither on its last date nor in the processed table."""
     table = HistoryTable(spark, args.history)
     return asdict(purge_leavers(table, _processed(spark, args.processed)))
 

@@ -156,10 +156,10 @@ class _References:
         )
         drawn = entrants.mapInArrow(winners, entrants.schema).toArrow().sort_by("lot")
         places = as_matrix(drawn["features"])
-        weights, lots, folds = (drawn[name].to_numpy()[:, None] for name in ("weight", "lot", "fold"))
-        chances = clusters.chances(places, weights[:, 0], wanted)
-        counts = _ratio(weights * (lots <= chances), chances)
-        folds = np.where(chances == 1, _FOLDS, folds % _FOLDS)
+        weights, lots, folds = (drawn[name].to_numpy() for name in ("weight", "lot", "fold"))
+        chances = clusters.chances(places, weights, wanted)
+        counts = _ratio(weights[:, None] * (lots[:, None] <= chances), chances)
+        folds = np.where(chances == 1, _FOLDS, folds[:, None] % _FOLDS)
         by_fold = [counts * (folds == fold) for fold in range(_FOLDS + 1)]
         return cls(
             clusters,

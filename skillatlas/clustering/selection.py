@@ -80,12 +80,10 @@ def best_k(sweep: dict[int, Grouping]) -> int | None:
 
 
 def margin_table(spark: SparkSession, sweep: dict[int, Grouping]) -> DataFrame:
-    """Each k's score and error. It ``could_be_best`` unless another is ahead by both their errors."""
-    assured = max((each.silhouette - each.silhouette_error for each in sweep.values()), default=0)
-    rows = [
-        (k, each.silhouette, each.silhouette_error, each.silhouette + each.silhouette_error >= assured)
-        for k, each in sweep.items()
-    ]
+    """Each k's score and error. It ``could_be_best`` unless another is ahead by both errors."""
+    scores = [(k, each.silhouette, each.silhouette_error) for k, each in sweep.items()]
+    assured = max((score - error for _, score, error in scores), default=0)
+    rows = [(k, score, error, score + error >= assured) for k, score, error in scores]
     schema = "k int, silhouette_score double, silhouette_error double, could_be_best boolean"
     return small_table(spark, rows, schema)
 

@@ -77,7 +77,9 @@ def in_turn(compressions: Sequence[str]) -> Column:
     return F.get(F.lit(list(compressions)), ((F.col("upload") - 1) % len(compressions)).cast("int"))
 
 
-def archive_uploads(uploads: DataFrame, location: str, compression: Column | str = "gzip") -> DataFrame:
+def archive_uploads(
+    uploads: DataFrame, location: str, compression: Column | str = "gzip"
+) -> DataFrame:
     """Write every upload as headed CSV, prove it by reading it back, and return the manifest.
 
     ``compression`` is one of ``COMPRESSIONS``, or a column that chooses one by ``file_name``,
@@ -128,12 +130,12 @@ def restore_uploads(
 
     written = spark.read.schema(labelled.schema).parquet(records_path)
     replacing(_reconciled(manifest.frame, present, written)).parquet(f"{output}/report")
-    damaged = measure(restoration.files().where(F.col("status") != RESTORED).select("file", "status"))
+    damaged = measure(restoration.files().where(F.col("status") != RESTORED))
     if damaged.rows:
         replacing(attach(labelled, damaged, "file", "anti")).parquet(records_path)
         first = damaged.frame.orderBy("file").take(_NAMED_IN_AN_ERROR)
-        named = ", ".join(f"{file} is {status}" for file, status in first)
-        message = f"{damaged.rows} files of {location} gave no records, see {output}/report: {named}"
+        named = ", ".join(f"{row.file} is {row.status}" for row in first)
+        message = f"{damaged.rows} files gave no records, see {output}/report: {named}"
         if not salvage:
             raise DamagedArchiveError(message)
         log.warning(message)
@@ -147,7 +149,7 @@ def _proof() -> list[Column]:
 
 
 def _write_files(placed: DataFrame, compressions: list[str], location: str) -> None:
-    """A write has one compression. For several, the rows are sorted out first and read just once."""
+    """A write has one compression. For several, the rows are first sorted out in one pass."""
     spark = placed.sparkSession
     with scratch_folder(spark, "archive") as staged:
         if len(compressions) > 1:
@@ -156,7 +158,7 @@ def _write_files(placed: DataFrame, compressions: list[str], location: str) -> N
         # Writing no rows clears what a stopped attempt left under another compression.
         begun = [name for name in COMPRESSIONS if exists(spark, f"{location}/files/{name}")]
         for compression in sorted({*compressions, *begun}):
-            own = placed.where(F.col("compression") == compression).select("upload", *RECORD_COLUMNS)
+            own = placed.where(F.col("compression") == compression).drop("compression")
             writer = replacing(own.hint("rebalance", "upload")).partitionBy("upload")
             writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
                 f"{location}/files/{compression}",
@@ -168,13 +170,14 @@ def _write_files(placed: DataFrame, compressions: list[str], location: str) -> N
 
 
 def _read_files(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Each ``file`` that is present with its ``bytes``, and as many of its records as can be read."""
+    """Each present ``file`` with its ``bytes``, and as many of its records as can be read."""
     folder = f"{location}/files"
     if not exists(spark, folder):
         nothing = small_table(spark, [], f"file string, bytes bigint, {RECORDS}")
         return nothing.select("file", "bytes"), nothing.drop("bytes")
     file = F.substring_index("file_path", "/", -3).alias("file")
-    present = file_listing(spark, folder, recursive=True).select(file, F.col("file_size").alias("bytes"))
+    listing = file_listing(spark, folder, recursive=True)
+    present = listing.select(file, F.col("file_size").alias("bytes"))
     rows = RecordFiles(spark, folder, recursive=True).read_by_file(multiLine=True, **LENIENT)
     return present, rows.select(file, *RECORD_COLUMNS)
 
@@ -190,7 +193,7 @@ def _verified_files(spark: SparkSession, location: str, plan: Measured) -> DataF
     files = measure(attach(counted, plan.select(*_UPLOAD, *places), list(places))).frame
     found = files.groupBy(*_UPLOAD).agg(F.sum("n_records"), F.sum("checksum"))
     if lost := plan.frame.select(*_UPLOAD, "n_records", "checksum").subtract(found).first():
-        raise DamagedArchiveError(f"{lost.file_name} of {lost.uploaded_at} does not read back whole.")
+        raise DamagedArchiveError(f"{lost.file_name} of {lost.uploaded_at} does not read back.")
     return files.select("file", *_UPLOAD, "compression", "bytes", "n_records", "checksum")
 
 

@@ -34,8 +34,9 @@ def merge_delivery(
     * ``merged``, if a fold is due: the whole new table, complete before the old one is touched;
     * ``report``: the number of delivered rows per outcome, once the table has them.
 
-    Run again with the same folder after a stop, the job goes on from the last complete step. A table
-    in the catalog is always folded, and a ``fold_share`` of 0 does the same for other readers.
+    Run again with the same folder after a stop, the job goes on from the last complete step. A
+    table in the catalog is always folded, and a ``fold_share`` of 0 does the same for other
+    readers.
     """
     spark = lines.sparkSession
     stored = _open(spark, table_path, delivery_folder)
@@ -83,7 +84,8 @@ def _stage(lines: DataFrame, stored: ProcessedTable, delivery_folder: str) -> No
         set_aside = records.where(F.isnotnull("reason"))
         quarantine = set_aside.select("file_name", "line_no", "line_text", "reason")
         replacing(quarantine).parquet(f"{delivery_folder}/quarantine")
-        clean = materialize_as_table(clean_records(records.where(F.isnull("reason"))), within=scratch)
+        valid = records.where(F.isnull("reason"))
+        clean = materialize_as_table(clean_records(valid), within=scratch)
         replacing(with_outcomes(clean, stored.read())).parquet(f"{delivery_folder}/accepted")
 
 

@@ -66,7 +66,8 @@ def purge_leavers(history: HistoryTable, current: DataFrame) -> PurgeReport:
         kept = pending.where(F.isnotnull("employee_id") & is_on(*dates))
         history.empty_dates({*dates} - history.write_dates(kept))
         report = PurgeReport(rows, len(dates))
-        history.purges.write_once(number, lambda: small_table(spark, [astuple(report)], PURGE_REPORT))
+        record = small_table(spark, [astuple(report)], PURGE_REPORT)
+        history.purges.write_once(number, lambda: record)
         log.info("Erased %d rows from %d dates of %s", rows, len(dates), history.path)
     replacing(small_table(spark, [], HISTORY)).parquet(pending_path)
     return report

@@ -30,9 +30,9 @@ def employee_backups(
 ) -> DataFrame:
     """``(employee_id, backup_id, shared_skills, similarity)``, by exact Jaccard similarity.
 
-    More ``minhashes`` and more ``leaders`` for each band make it likelier that a person's best partner
-    is among the candidates. With ``exact`` it always is, but the work then grows with the square of
-    the number of different sets that hold only common skills.
+    More ``minhashes`` and more ``leaders`` for each band make it likelier that a person's best
+    partner is among the candidates. With ``exact`` it always is, but the work then grows with the
+    square of the number of different sets that hold only common skills.
     """
     if leaders < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A band needs a leader, and min_similarity must be above 0 and at most 1.")

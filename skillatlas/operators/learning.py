@@ -137,7 +137,9 @@ def _by_promise() -> list[Column]:
     return [(F.col("likelihood") * F.log1p("gap")).desc(), F.size("path").asc(), F.asc("path")]
 
 
-def routes_to_gaps(steps: DataFrame, gaps: DataFrame, asked: DataFrame, max_steps: int) -> DataFrame:
+def routes_to_gaps(
+    steps: DataFrame, gaps: DataFrame, asked: DataFrame, max_steps: int
+) -> DataFrame:
     """For each ``asked`` (skill, depth), the best route to each of that many goals, with its place.
 
     Routes grow backwards from the goals, by one join per step. A goal that is not among the first
@@ -176,10 +178,10 @@ def routes_to_gaps(steps: DataFrame, gaps: DataFrame, asked: DataFrame, max_step
 
 
 def _legs(steps: DataFrame, asked: DataFrame, count: int) -> list[DataFrame]:
-    """The steps that can be a route's first, second and so on, each with the ``depth`` it serves."""
+    """The steps that can be a route's first, second and so on, with the ``depth`` they serve."""
     legs = []
     for _ in range(count):
-        deepest = asked.groupBy(F.col("skill").alias("from_skill")).agg(F.max("depth").alias("depth"))
+        deepest = asked.groupBy("skill").max("depth").toDF("from_skill", "depth")
         asked = materialize_as_table(attach(steps, deepest, "from_skill"))
         legs.append(asked)
     return legs

@@ -76,7 +76,8 @@ def materialize_as_table(
 
     Loops need this, because a checkpoint inherits an estimate that compounds with every join.
     Readers also get column pruning and filter pushdown, and skip the partitions they do not need.
-    The table lies ``within`` a ``scratch_folder`` if one is given, and else stays in the shared one.
+    The table lies ``within`` a ``scratch_folder`` if one is given, and else stays in the shared
+    one.
     """
     path = f"{within or run_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path, partitionBy=partition_by)

@@ -60,9 +60,10 @@ class BucketedVersions:
         since = self._laid_out(before)
         complete = {number for number in self.numbers(before) if number >= since}
         wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+        found = matching_paths(self.spark, self.path, f"v*/bucket={wanted}")
         newest = {
             bucket: f"{self.path}/{version}/{bucket}"
-            for version, bucket in sorted(matching_paths(self.spark, self.path, f"v*/bucket={wanted}"))
+            for version, bucket in sorted(found)
             if int(version[1:]) in complete
         }
         if not newest:

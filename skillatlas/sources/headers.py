@@ -22,7 +22,7 @@ from skillatlas.sources.tables import small_table
 # Smaller files share tasks and are read through. A larger one gets a task that stops at its header.
 LARGE_FILE_BYTES = 1 << 24
 
-# Whatever the session's defaults: a strict read fails on a damaged file, a lenient one ends it there.
+# Whatever the session's defaults, a strict read fails at damage and a lenient one ends the file.
 STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 LENIENT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
@@ -57,7 +57,7 @@ def naming_unreadable_files() -> Iterator[None]:
 
 
 def file_listing(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """Spark's file metadata, such as ``file_path`` and ``file_size``, of each file that has bytes."""
+    """Spark's file metadata, such as ``file_path`` and ``file_size``, of each file with bytes."""
     return _reader(spark, recursive).load(paths, "binaryFile").select("_metadata.*")
 
 

@@ -37,7 +37,8 @@ class ProcessedTable:
         changes, key = self.changes(), list(CLAIM_KEY)
         marked = with_suspects(self.folded(), changes, key)
         contested = changes.unionByName(marked.where("is_suspect"), allowMissingColumns=True)
-        latest = contested.groupBy(*key).agg(F.max(F.struct("version", *CLEAN_COLUMNS)).alias("row"))
+        newest = F.max(F.struct("version", *CLEAN_COLUMNS))
+        latest = contested.groupBy(*key).agg(newest.alias("row"))
         untouched = marked.where(~F.col("is_suspect")).select(*CLEAN_COLUMNS)
         return untouched.union(latest.select("row.*").drop("version"))
 
@@ -49,7 +50,7 @@ class ProcessedTable:
             self._changes.write_once(version, lambda: rows.select(*CLEAN_COLUMNS, *tags))
 
     def register(self, name: str = PROCESSED_TABLE) -> DataFrame:
-        """Like ``register_table``. A catalog knows only the folder, so changes must be folded first."""
+        """Like ``register_table``. A catalog knows only the folder, and takes no changes."""
         if not self._changes.numbers():
             return register_table(self.spark, name, self.path)
         if "." in name:
@@ -59,4 +60,5 @@ class ProcessedTable:
 
     @property
     def _changes(self) -> Versions:
-        return Versions(self.spark, f"{self.path}/_changes", f"{CLEAN}, version int, delivery string")
+        schema = f"{CLEAN}, version int, delivery string"
+        return Versions(self.spark, f"{self.path}/_changes", schema)

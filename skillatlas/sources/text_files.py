@@ -201,8 +201,9 @@ class RecordFiles:
         return [f"cell_{position}" for position in range(self._layouts.totals["width"] or 1)]
 
     def _cells(self, **options) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=self.recursive, **CSV_DIALECT, **options)
-        return reader.csv(self.path, ", ".join(f"{name} string" for name in self._names))
+        reader = self.spark.read.options(recursiveFileLookup=self.recursive, **options)
+        by_position = ", ".join(f"{name} string" for name in self._names)
+        return reader.csv(self.path, by_position, **CSV_DIALECT)
 
 
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -80,7 +80,9 @@ class EditedTable(Follower):
     def __init__(self, spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()):
         super().__init__(spark, path)
         self.upkeep = upkeep
-        self._bases = BucketedVersions(spark, f"{path}/base", _ENTRY, CLAIM_KEY, upkeep.bucket_bytes)
+        self._bases = BucketedVersions(
+            spark, f"{path}/base", _ENTRY, CLAIM_KEY, upkeep.bucket_bytes
+        )
         self._gathered = self._versions("gathered", _ENTRY)
         self._changes = self._versions("changes", _CHANGE)
 
@@ -114,12 +116,13 @@ class EditedTable(Follower):
     def _fold_if_due(self, changes: DataFrame, version: int) -> None:
         """A table that has outgrown its buckets is laid out anew."""
         buckets, capacity = self._bases.layout(version)
-        count, touched = changes.agg(F.count("*"), F.collect_set(self._bases.bucket(buckets))).first()
+        bucket = self._bases.bucket(buckets)
+        count, touched = changes.agg(F.count("*"), F.collect_set(bucket)).first()
         base = self._bases.read(version, set(touched))
         stored = base.count()
         if count <= self.upkeep.fold_share * stored:
             return
-        if (stored + count) * buckets > 2 * (capacity or 0) * len(touched):
+        if (stored + count) * buckets > 2 * capacity * len(touched):
             self._bases.lay_out(version, _overlaid(self._bases.read(version), changes))
         else:
             self._bases.write(version, _overlaid(base, changes), buckets)
@@ -129,7 +132,8 @@ class EditedTable(Follower):
         folded = max(self._bases.numbers(before), default=0)
         gathered = [number for number in self._gathered.numbers(before)[-1:] if number > folded]
         later = [n for n in self._changes.numbers(before) if n > max([folded, *gathered])]
-        return self._gathered.read(gathered).union(self._changes.read(later).select(*_ENTRY_COLUMNS))
+        since = self._changes.read(later).select(*_ENTRY_COLUMNS)
+        return self._gathered.read(gathered).union(since)
 
     def _accepted(self, batch: DataFrame, version: int) -> DataFrame:
         """The batch's edits that outrank what is stored, with the score and years they replace."""

@@ -102,7 +102,8 @@ class HistoryTable(Follower):
         if not {*self._carried.numbers()} <= {*self._ledger.numbers()}:
             raise RuntimeError(f"A refresh of {self.path} has stopped halfway; run it again first.")
         for (folder,) in matching_paths(self.spark, self._carried.path, "v*"):
-            replacing(small_table(self.spark, [], HISTORY)).parquet(f"{self._carried.path}/{folder}")
+            no_rows = small_table(self.spark, [], HISTORY)
+            replacing(no_rows).parquet(f"{self._carried.path}/{folder}")
 
     def _rewrite(
         self, batch: DataFrame, uploads: dict, continued: list[date], version: int

@@ -90,7 +90,7 @@ def test_uploads_are_archived_and_leavers_purged(run, tmp_path):
     write_rows(tmp_path / "rows.parquet", "skill_uploads", rows)
     archived = run("archive", tmp_path / "rows.parquet", tmp_path / "vault", "--compression=lz4")
     restored = run("restore", tmp_path / "vault", tmp_path / "back")
-    assert (archived["records"], restored["records"], restored["files"]) == (21, 21, {"restored": 1})
+    assert archived["records"] == restored["records"] == 21 and restored["files"] == {"restored": 1}
 
     write_records_csv(tmp_path / "in" / "s_20240331.csv", STAFF[:3])
     write_records_csv(tmp_path / "in" / "s_20240930.csv", [], ["employee_id"])

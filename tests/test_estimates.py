@@ -121,7 +121,8 @@ def test_backups_among_long_lists_and_many_twins(spark, no_broadcast):
 
 def test_exact_backups_equal_all_pairs_and_more_leaders_come_closer(spark):
     rng = random.Random(9)
-    people = {f"e{n}": {f"S{s}" for s in rng.sample(range(18), rng.randint(3, 9))} for n in range(500)}
+    skills = [f"S{n}" for n in range(18)]
+    people = {f"e{n}": set(rng.sample(skills, rng.randint(3, 9))) for n in range(500)}
     best = {
         name: max(len(own & other) / len(own | other) for to, other in people.items() if to != name)
         for name, own in people.items()
@@ -288,10 +289,11 @@ def test_a_plan_follows_the_steps_that_colleagues_made(spark):
 def test_one_broad_holder_does_not_deepen_the_routes_of_other_skills(spark):
     starts, goals = [f"S{n}" for n in range(30)], [f"G{n}" for n in range(2_000)]
     links = [(start, "HUB", 3, 9) for start in starts] + [("HUB", goal, 3, 9) for goal in goals]
+    steps = "from_skill string, to_skill string, employees int, could_have int"
     routes = routes_to_gaps(
-        small_table(spark, links, "from_skill string, to_skill string, employees int, could_have int"),
+        small_table(spark, links, steps),
         small_table(spark, [(goal, 1) for goal in goals], "skill string, gap bigint"),
-        small_table(spark, [(s, 2) for s in starts] + [("S0", 1_500)], "skill string, depth bigint"),
+        small_table(spark, [(s, 2) for s in starts] + [("S0", 1_500)], "skill string, depth int"),
         max_steps=3,
     )
     assert_rows(routes.groupBy("skill").count(), [("S0", 1_500)] + [(s, 2) for s in starts[1:]])

@@ -273,7 +273,7 @@ def test_a_delivery_survives_a_stop_while_the_table_is_replaced(spark, tmp_path,
     assert_rows(spark.table("skills_data"), stored)
 
 
-def test_a_small_delivery_writes_only_its_own_rows_until_a_fold_is_due(spark, tmp_path, monkeypatch):
+def test_a_small_delivery_writes_only_its_own_rows_until_a_fold(spark, tmp_path, monkeypatch):
     table = tmp_path / "processed"
     workforce(spark, 50_000).write.parquet(str(table))
     before = parts(table)
