@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillatlas.functions.csv_cells import header_layout
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, measure
 from skillatlas.schemas import RECORD_COLUMNS

@@ -96,7 +96,8 @@ def workforce(spark: SparkSession, people: int) -> DataFrame:
     """The clean rows of the people e0, e1 and so on, who all hold one skill at the score 2."""
     ids = F.explode(F.sequence(F.lit(0), F.lit(people - 1)))
     row = clean_records(input_table(spark, "skill_records", [claim("e", "Go")]))
-    return row.withColumn("n", ids).withColumn("employee_id", F.concat("employee_id", "n")).drop("n")
+    numbered = row.withColumn("n", ids)
+    return numbered.withColumn("employee_id", F.concat("employee_id", "n")).drop("n")
 
 
 def write_records_csv(path: Path, records: list[tuple], header=RECORD_COLUMNS) -> str:
