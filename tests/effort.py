@@ -31,7 +31,9 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
     spent.jobs = len(jobs)
-    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    for stage in map(store.lastStageAttempt, known):
         spent.rows_read += stage.inputRecords()
         spent.bytes_read += stage.inputBytes()
         spent.rows_written += stage.outputRecords()

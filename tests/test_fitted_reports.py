@@ -19,7 +19,7 @@ from skillatlas.queries import (
 )
 from skillatlas.queries.inputs_sql import CLEAN, HISTORY, METRICS, PROFILE
 from tests import laws
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_rows, assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
