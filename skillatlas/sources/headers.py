@@ -30,7 +30,6 @@ _A_TASK_FOR_EACH_FILE = {
     "spark.sql.files.maxPartitionBytes": str(1 << 38),
     "spark.sql.files.openCostInBytes": str(1 << 38),
     "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
 }
 _FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S*] Encountered error while reading file (\S+)\. ")
 

@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from skillatlas.queries import gaps, similarity, streams
+from skillatlas.queries import clustering, gaps, history, similarity, streams
 from tests.compare import assert_rows, rows_of
 from tests.outages import losing_shuffles
 
@@ -30,7 +30,13 @@ def test_a_loss_makes_spark_compute_a_stage_again(spark):
 
 @pytest.mark.parametrize(
     "report",
-    [gaps.training_candidates, similarity.skill_communities, streams.incremental_refresh],
+    [
+        gaps.training_candidates,
+        similarity.skill_communities,
+        streams.incremental_refresh,
+        history.leaver_purge,
+        clustering.employee_skill_segments,
+    ],
 )
 def test_lost_shuffle_files_change_no_report(spark, odd_dir, no_broadcast, report):
     undisturbed = rows_of(report(spark, odd_dir))
