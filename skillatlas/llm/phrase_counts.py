@@ -1,8 +1,8 @@
 """Exact counts of all frequent phrases of a corpus, in one shuffle.
 
 Nearly all phrases are rare, and a row for each would cost many times the text. So a task counts a
-chunk of text by sorting, and sends its distinct phrases on in one row for each cell. Phrases are
-dealt to the cells by their whole content, so the phrases of a very common word do not crowd one.
+chunk of text by sorting, and sends its distinct phrases on in one compressed row for each cell.
+Phrases are dealt to the cells by their whole content, so those of a very common word crowd none.
 """
 
 import math
@@ -23,7 +23,7 @@ from skillatlas.llm.arrays import (
     running_bounds,
     scramble,
 )
-from skillatlas.llm.columns import text_or_empty
+from skillatlas.llm.columns import encodable, text_or_empty
 from skillatlas.plans.joins import task_count
 
 # A task counts this much text at a time, and there is a cell for so many bytes of the corpus.
@@ -41,6 +41,7 @@ _AS_SEPARATORS = bytes.maketrans(
 _SEPARATOR = re.compile(b"[ \n]")
 _CELLS_PER_TASK = 64
 _UNSUMMED_BYTES = 1 << 25
+_WORTH_COMPRESSING_BYTES = 512
 
 
 class _Stretch(NamedTuple):
@@ -64,7 +65,7 @@ def frequent_phrases(
     """
     texts = documents.select(
         F.hex(text_or_empty(group.cast("string"))).alias("group"),
-        F.make_valid_utf8(text_or_empty(text_column)).alias("text"),
+        encodable(text_column).alias("text"),
     )
     size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     cells = max(task_count(texts), math.ceil(size / CELL_BYTES))
@@ -74,6 +75,8 @@ def frequent_phrases(
         for chunk in _chunks(_stretches(batches, max_words - 1)):
             for keys, counts, hashes in _count_chunk(chunk, max_words, hasher):
                 yield _by_cell(keys, counts, (hashes % cells).astype(np.int32))
+        # Spark reuses the worker, which would otherwise hold on to this memory in later stages.
+        pa.default_memory_pool().release_unused()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _add_up(batches)
@@ -82,10 +85,10 @@ def frequent_phrases(
             {"key": keys.filter(frequent).cast(pa.string()), "count": counts[frequent]}
         )
 
-    fields = F.split("key", " ")
+    fields, tasks = F.split("key", " "), max(task_count(texts), cells // _CELLS_PER_TASK)
     return (
-        texts.mapInArrow(count_chunks, "cell int, keys binary, counts array<int>")
-        .repartition(max(task_count(texts), cells // _CELLS_PER_TASK), "cell")
+        texts.mapInArrow(count_chunks, "cell int, keys binary, size bigint, counts array<int>")
+        .repartitionById(tasks, "cell")
         .groupBy("cell")
         .applyInArrow(add_up, "key string, count bigint")
         .select(
@@ -183,13 +186,20 @@ def _split(chunk: list[_Stretch]) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
 
 
 def _by_cell(keys: pa.Array, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """A row for each cell. Its ``size`` is that of its keys, or null if they are not compressed."""
     order = np.argsort(cells, kind="stable")
     filled, sizes = np.unique(cells, return_counts=True)
     data, bounds = bytes_and_bounds(keys.take(order))
+    cuts = bounds[running_bounds(sizes)]
+    joined, plain_sizes = binary_array(data, cuts), pa.nulls(len(filled), pa.int64())
+    if len(data) >= _WORTH_COMPRESSING_BYTES * len(filled):
+        joined = pa.array([pa.compress(part.as_buffer(), "zstd", asbytes=True) for part in joined])
+        plain_sizes = np.diff(cuts)
     return pa.record_batch(
         {
             "cell": filled,
-            "keys": binary_array(data, bounds[running_bounds(sizes)]).cast(pa.binary()),
+            "keys": joined.cast(pa.binary()),
+            "size": plain_sizes,
             "counts": list_array(counts[order].astype(np.int32), sizes),
         }
     )
@@ -207,7 +217,9 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
 
     parts, unsummed = [], 0
     for batch in batches:
-        data, _ = bytes_and_bounds(batch["keys"])
+        rows = zip(batch["keys"].to_pylist(), batch["size"].to_pylist())
+        plain = [pa.decompress(keys, size, "zstd") if size else keys for keys, size in rows]
+        data = np.frombuffer(b"".join(plain), np.uint8)
         keys = binary_array(data, np.append(0, np.flatnonzero(data == _LINE_END) + 1))
         parts.append((keys, batch["counts"].flatten().to_numpy()))
         unsummed += len(data)
