@@ -168,9 +168,10 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of those and of their decoding."""
     model, documents = PieceModel.load(), read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", model.encode("text").alias("ids")).select(
+    trips = documents.select("doc_id", model.round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

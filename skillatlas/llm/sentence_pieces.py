@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skillatlas.llm.arrays import binary_array, bytes_and_bounds, text_chunks
-from skillatlas.llm.columns import text_or_empty
+from skillatlas.llm.columns import encodable
 
 MARKER = "▁"
 
@@ -61,7 +61,7 @@ class PieceModel:
             for texts in batches:
                 yield from codec.encode(texts)
 
-        return encode_pieces(F.make_valid_utf8(text_or_empty(text)))
+        return encode_pieces(encodable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library decodes from any ids, control and stray byte ids included.
@@ -78,6 +78,19 @@ class PieceModel:
 
         return decode_pieces(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of ``encode`` and the ``text`` that they decode to, from one worker."""
+
+        @F.arrow_udf("ids array<int>, text string")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(self)
+            for texts in batches:
+                for ids in codec.encode(texts):
+                    decoded = pa.concat_arrays(list(codec.decode(ids)))
+                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        return encode_and_decode(encodable(text))
+
 
 class ChunkTable:
     """Distinct chunks of bytes, each with what ``translate`` makes of it, within a bounded size."""
@@ -88,7 +101,7 @@ class ChunkTable:
         self.translated = 0
 
     def join(self, chunks: pa.Array) -> pa.Array:
-        """The translation for each position. Only chunks that are new to the table are worked on."""
+        """The translation for each position. Only chunks that the table lacks are worked on."""
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
         fresh = coded.dictionary[known:]

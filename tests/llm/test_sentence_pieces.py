@@ -54,7 +54,8 @@ def test_ids_and_texts_are_those_of_the_library(model, monkeypatch, variant):
     assert listed(codec.encode(pa.array(texts))) == plain.encode(texts)
 
     rng = random.Random(2)
-    pool = [0, 1, 2, 35, 229, 153, 132, 198, 172, *plain.piece_to_id(["▁", "▁▁", "▁a", "a", "▁the"])]
+    pool = [0, 1, 2, 35, 229, 153, 132, 198, 172]
+    pool += plain.piece_to_id(["▁", "▁▁", "▁a", "a", "▁the"])
     lists = plain.encode(texts) + [rng.choices(pool, k=rng.randint(0, 9)) for _ in range(6000)]
     decoded = listed(codec.decode(pa.array(lists, pa.list_(pa.int32()))))
     assert decoded == [plain.decode(ids) for ids in lists]
@@ -71,10 +72,9 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
     texts = [*ODD_TEXTS, "twice", "twice", prose(1, 100_000), " " * 3000]
     frame = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     encoded = frame.withColumn("ids", model.encode("text"))
-    assert_rows(
-        encoded.select("ids", model.decode("ids")),
-        [(library.encode(text or ""), text or "") for text in texts],
-    )
+    expected = [(library.encode(text or ""), text or "") for text in texts]
+    assert_rows(encoded.select("ids", model.decode("ids")), expected)
+    assert_rows(frame.select(model.round_trip("text").alias("trip")).select("trip.*"), expected)
 
 
 def test_null_and_foreign_ids_have_a_defined_text(spark, model, library):
@@ -103,4 +103,4 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample, sample_dir, li
         ],
     )
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode_pieces") == 1 and "Exchange" not in plan
+    assert plan.count("encode_and_decode") == 1 and "Exchange" not in plan
