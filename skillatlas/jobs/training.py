@@ -65,6 +65,7 @@ def load_training_rows(spark: SparkSession, path: str, multi_line: bool = False)
         return clean_records(files.read(multi_line))
     if not files.is_uniform:
         raise ValueError(f"The scored files under {path} do not all have the same header.")
+    files.refuse_mute_files()
     typed = read_csv_typed(spark, path, multi_line)
     return typed.withColumn("skill", F.col("skill").cast("string"))
 

@@ -16,7 +16,9 @@ from skillatlas.sources.folders import is_file
 from skillatlas.sources.headers import (
     STRICT,
     Paths,
+    UnreadableFileError,
     file_headers,
+    first_mute_file,
     is_filled,
     lacks_columns,
     with_headers,
@@ -38,9 +40,12 @@ class UploadFiles:
         self._text = spark.read.options(recursiveFileLookup=True, **STRICT).text(paths)
         self._headers = measure(
             file_headers(spark, paths, recursive=True).drop("header"),
+            mute=first_mute_file(),
             rejected=F.count_if(lacks_columns()),
             example=F.min(F.when(lacks_columns(), F.col("file_path"))),
         )
+        if mute := self._headers.totals["mute"]:
+            raise UnreadableFileError(mute)
         if count := self._headers.totals["rejected"]:
             example = unquote(self._headers.totals["example"])
             log.warning("%d uploads lack a column and give no records, such as %s", count, example)

@@ -61,7 +61,7 @@ def file_listing(spark: SparkSession, paths: Paths, recursive: bool = False) ->
 
 
 def file_headers(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """``file_path``, the header ``line`` and its ``header_layout`` for each file that has bytes.
+    """``file_path``, ``file_size``, header ``line`` and ``header_layout`` of each file with bytes.
 
     The header is the first line that is not blank. It is '' if it names none of the record columns,
     and null if no line could be read. A strict read then tells a blank file from a damaged one.
@@ -78,8 +78,8 @@ def file_headers(spark: SparkSession, paths: Paths, recursive: bool = False) ->
         .groupBy("file_path")
         .agg(F.min_by("line", F.struct("file_block_start", "serial")).alias("line"))
     )
-    found = files.select("file_path").join(first, "file_path", "left")
-    return found.select("file_path", "line", header_layout(F.col("line")))
+    found = files.select("file_path", "file_size").join(first, "file_path", "left")
+    return found.select("*", header_layout(F.col("line")))
 
 
 def lacks_columns() -> Column:
@@ -87,18 +87,28 @@ def lacks_columns() -> Column:
     return F.isnotnull("line") & (F.size("missing") > 0)
 
 
+def first_mute_file() -> Column:
+    """Aggregate on ``file_headers``: a file whose damage even a strict read would take for its end.
+
+    Snappy and lz4 stop silently at a broken block. Empty, their files have four bytes.
+    """
+    has_blocks = F.col("file_path").rlike(r"\.(snappy|lz4)\z") & (F.col("file_size") > 4)
+    return F.min(F.when(has_blocks & F.isnull("line"), F.col("file_path")))
+
+
 def is_filled(text: str) -> Column:
     """Whether a line holds more than spaces and byte order marks."""
     return F.ltrim(text, F.lit(" \ufeff")) != ""
 
 
 def with_headers(rows: DataFrame, headers: Measured) -> DataFrame:
-    """Give each row the columns of ``file_headers`` for its ``file_path``.
+    """Give each row the ``line``, ``positions`` and ``missing`` of its ``file_path``'s header.
 
     If a passing fault kept a file's header from being read, its rows fail the job and are not lost.
     """
     lost = F.raise_error(F.concat(F.lit("Could not read the header of "), "file_path"))
-    return attach(rows, headers, "file_path").where(F.when(F.isnull("line"), lost).otherwise(True))
+    layouts = headers.select("file_path", "line", "positions", "missing")
+    return attach(rows, layouts, "file_path").where(F.when(F.isnull("line"), lost).otherwise(True))
 
 
 def _reader(spark: SparkSession, recursive: bool) -> DataFrameReader:

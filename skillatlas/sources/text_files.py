@@ -13,7 +13,9 @@ from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.sources.folders import replacing
 from skillatlas.sources.headers import (
     STRICT,
+    UnreadableFileError,
     file_headers,
+    first_mute_file,
     lacks_columns,
     naming_unreadable_files,
     with_headers,
@@ -149,6 +151,7 @@ class RecordFiles:
         self._layouts = measure(
             file_headers(spark, path, recursive),
             headed=F.count("line"),
+            mute=first_mute_file(),
             fault=F.min(F.when(lacks_columns(), F.struct("file_path", "missing"))),
             is_scored=F.bool_or(F.array_contains("header", "proficiency_score")),
             is_uniform=F.min(F.when(F.isnotnull("line"), F.col("header"))) == F.max("header"),
@@ -166,6 +169,11 @@ class RecordFiles:
         """Whether all files have the same header."""
         return bool(self._layouts.totals["is_uniform"])
 
+    def refuse_mute_files(self) -> None:
+        """Raise ``UnreadableFileError`` for a damaged file that a read would silently skip."""
+        if mute := self._layouts.totals["mute"]:
+            raise UnreadableFileError(mute)
+
     def read(self, multi_line: bool = False) -> DataFrame:
         """The records as six text columns, found by name.
 
@@ -173,6 +181,7 @@ class RecordFiles:
         that reads the records. ``multi_line`` allows line breaks inside quoted cells, at the price
         that a file can no longer be split between tasks.
         """
+        self.refuse_mute_files()
         found = self._layouts.totals
         if not found["headed"]:
             with naming_unreadable_files():

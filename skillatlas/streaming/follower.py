@@ -84,11 +84,12 @@ class Follower(ABC):
         while True:
             rejected = small_table(self.spark, [(name, UNREADABLE) for name in damaged], _REJECTED)
             batch = small_table(self.spark, [], feed.schema)
-            if others := [as_pattern(path) for name, path in paths.items() if name not in damaged]:
-                files = UploadFiles(self.spark, others)
-                rejected, batch = rejected.union(files.rejected()), feed.read(files)
-            replacing(rejected).parquet(version_folder(self._rejected.path, version))
+            others = [as_pattern(path) for name, path in paths.items() if name not in damaged]
             try:
+                if others:
+                    files = UploadFiles(self.spark, others)
+                    rejected, batch = rejected.union(files.rejected()), feed.read(files)
+                replacing(rejected).parquet(version_folder(self._rejected.path, version))
                 with naming_unreadable_files():
                     return self.absorb(batch, version)
             except UnreadableFileError as error:

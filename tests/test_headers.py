@@ -88,6 +88,18 @@ def test_a_damaged_file_is_named_and_leaves_the_table_alone(spark, setting, tmp_
     assert spark.read.parquet(output).count() == 1
 
 
+@pytest.mark.parametrize("compression", COMPRESSIONS[1:])
+def test_half_a_compressed_file_is_never_taken_for_an_empty_one(spark, tmp_path, compression):
+    records = input_table(spark, "skill_records", [claim(f"e{n * n}", "Go") for n in range(50)])
+    records.coalesce(1).write.csv(f"{tmp_path}/whole", compression=compression, header=True)
+    (whole,) = (tmp_path / "whole").glob("part-*")
+    write_records_csv(tmp_path / "in" / "good.csv", [claim("e1", "Go")])
+    (tmp_path / "in" / whole.name).write_bytes(whole.read_bytes()[: whole.stat().st_size // 2])
+    for read in (text_files.read_records_csv, read_upload_files):
+        with pytest.raises(UnreadableFileError, match=whole.name), naming_unreadable_files():
+            read(spark, f"{tmp_path}/in").count()
+
+
 def test_empty_and_blank_files_are_no_fault(spark, tmp_path):
     write_records_csv(tmp_path / "good.csv", [claim("e1", "Go")])
     for name, content in {"a.csv": b"", "b.csv": b"\n  \n", "c.csv.gz": gzip.compress(b"")}.items():
@@ -100,7 +112,7 @@ def test_a_header_lost_to_a_passing_fault_fails_the_read(spark, tmp_path, monkey
     def faulty(*arguments, **options):
         found = file_headers(*arguments, **options)
         line = F.when(~F.col("file_path").endswith("b.csv"), F.col("line")).alias("line")
-        return found.select("file_path", line, headers.header_layout(line))
+        return found.select("file_path", "file_size", line, headers.header_layout(line))
 
     for module, name in [(arrivals, "a.csv"), (text_files, "b.csv")]:
         monkeypatch.setattr(module, "file_headers", faulty)
