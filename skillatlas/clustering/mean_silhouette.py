@@ -68,10 +68,10 @@ def mean_silhouettes(
     scored = [model for model in models if model.k > 1]
     if not scored:
         return [Estimate()] * len(models)
-    clusters = _Clusters.of(points, [np.array(model.centres) for model in scored])
+    clusters = _summarize(points, [np.array(model.centres) for model in scored])
     wanted = REFERENCES * (MAX_ERROR / max_error) ** 2
     while True:
-        references = _References.draw(points, clusters, wanted)
+        references = _draw_references(points, clusters, wanted)
         totals = points.add_up(references.tally, (1 + _FOLDS, len(scored)))
         scores, replicates = totals[0] / points.total, totals[1:] / points.total
         errors = _STANDARD_ERRORS * math.sqrt(_FOLDS - 1) * replicates.std(axis=0)
@@ -99,24 +99,6 @@ class _Clusters:
     centroids: np.ndarray
     variances: np.ndarray
 
-    @classmethod
-    def of(cls, points: Points, groupings: list[np.ndarray]) -> "_Clusters":
-        centres = np.vstack(groupings)
-
-        def tally(batch: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            totals = 0
-            for slots, squared in _placings(batch, groupings):
-                moments = np.c_[1 / weights, np.ones(len(batch)), squared**0.5, squared]
-                values = np.c_[moments, batch - centres[slots]] * weights[:, None]
-                totals += sums_by_label(values, slots, len(centres))
-            return totals
-
-        sums = points.add_up(tally, (len(centres), 4 + centres.shape[1]))
-        means = sums[:, 2:] / np.maximum(sums[:, 1:2], 1)
-        (radii, squares), offsets = means[:, :2].T, means[:, 2:]
-        variances = np.maximum(squares - squared_norms(offsets), 0)
-        return cls(groupings, *sums[:, :2].round().T, radii, squares, centres + offsets, variances)
-
     def chances(self, batch: np.ndarray, weights: np.ndarray, wanted: float) -> np.ndarray:
         """By point and slot, the chance of being drawn for that cluster; 0 for other clusters."""
         shares = self.distinct / (self.distinct.sum() / len(self.groupings))
@@ -141,32 +123,6 @@ class _References:
     places: list[np.ndarray]
     counts: list[np.ndarray]
 
-    @classmethod
-    def draw(cls, points: Points, clusters: _Clusters, wanted: float) -> "_References":
-        """A point has one lot for all groupings, so their references mostly coincide."""
-
-        def winners(batches):
-            for batch in batches:
-                places, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
-                best = clusters.chances(places, weights, wanted).max(axis=1)
-                yield batch.filter(pa.array(batch["lot"].to_numpy() <= best))
-
-        entrants = points.frame.withColumns(
-            {"lot": lottery_number(_SEED), "fold": (lottery_number(_SEED + 1) * _FOLDS).cast("int")}
-        )
-        drawn = entrants.mapInArrow(winners, entrants.schema).toArrow().sort_by("lot")
-        places = as_matrix(drawn["features"])
-        weights, lots, folds = (drawn[name].to_numpy() for name in ("weight", "lot", "fold"))
-        chances = clusters.chances(places, weights, wanted)
-        counts = _ratio(weights[:, None] * (lots[:, None] <= chances), chances)
-        folds = np.where(chances == 1, _FOLDS, folds[:, None] % _FOLDS)
-        by_fold = [counts * (folds == fold) for fold in range(_FOLDS + 1)]
-        return cls(
-            clusters,
-            [places[own.any(axis=1)] for own in by_fold],
-            [own[own.any(axis=1)] for own in by_fold],
-        )
-
     def __len__(self) -> int:
         return sum(map(len, self.places))
 
@@ -206,6 +162,51 @@ class _References:
         return np.where(count > 0, estimate, np.sqrt(exact))
 
 
+def _summarize(points: Points, groupings: list[np.ndarray]) -> _Clusters:
+    centres = np.vstack(groupings)
+
+    def tally(batch: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        totals = 0
+        for slots, squared in _placings(batch, groupings):
+            moments = np.c_[1 / weights, np.ones(len(batch)), squared**0.5, squared]
+            values = np.c_[moments, batch - centres[slots]] * weights[:, None]
+            totals += sums_by_label(values, slots, len(centres))
+        return totals
+
+    sums = points.add_up(tally, (len(centres), 4 + centres.shape[1]))
+    means = sums[:, 2:] / np.maximum(sums[:, 1:2], 1)
+    (radii, squares), offsets = means[:, :2].T, means[:, 2:]
+    variances = np.maximum(squares - squared_norms(offsets), 0)
+    distinct, sizes = sums[:, :2].round().T
+    return _Clusters(groupings, distinct, sizes, radii, squares, centres + offsets, variances)
+
+
+def _draw_references(points: Points, clusters: _Clusters, wanted: float) -> _References:
+    """A point has one lot for all groupings, so their references mostly coincide."""
+
+    def winners(batches):
+        for batch in batches:
+            places, weights = as_matrix(batch["features"]), batch["weight"].to_numpy()
+            best = clusters.chances(places, weights, wanted).max(axis=1)
+            yield batch.filter(pa.array(batch["lot"].to_numpy() <= best))
+
+    entrants = points.frame.withColumns(
+        {"lot": lottery_number(_SEED), "fold": (lottery_number(_SEED + 1) * _FOLDS).cast("int")}
+    )
+    drawn = entrants.mapInArrow(winners, entrants.schema).toArrow().sort_by("lot")
+    places = as_matrix(drawn["features"])
+    weights, lots, folds = (drawn[name].to_numpy() for name in ("weight", "lot", "fold"))
+    chances = clusters.chances(places, weights, wanted)
+    counts = _ratio(weights[:, None] * (lots[:, None] <= chances), chances)
+    folds = np.where(chances == 1, _FOLDS, folds[:, None] % _FOLDS)
+    by_fold = [counts * (folds == fold) for fold in range(_FOLDS + 1)]
+    return _References(
+        clusters,
+        [places[own.any(axis=1)] for own in by_fold],
+        [own[own.any(axis=1)] for own in by_fold],
+    )
+
+
 def _placings(batch: np.ndarray, groupings: list[np.ndarray]):
     """For each grouping, the points' slots and their squared distances to their centres."""
     first = 0

@@ -5,6 +5,7 @@ import time
 import pytest
 
 from skillatlas.queries import clustering, gaps, history, similarity, streams
+from tests.bare_workers import assert_run_on_bare_workers
 from tests.compare import assert_rows, rows_of
 from tests.outages import losing_shuffles
 
@@ -43,3 +44,8 @@ def test_lost_shuffle_files_change_no_report(spark, odd_dir, no_broadcast, repor
     with losing_shuffles(spark) as struck:
         assert_rows(report(spark, odd_dir), undisturbed)
     assert struck and undisturbed
+
+
+def test_a_fresh_executor_needs_no_copy_of_the_library(tmp_path, odd_dir):
+    reports = ("silhouette_margins", "employee_skill_segments")
+    assert_run_on_bare_workers(tmp_path, odd_dir, clustering.__name__, *reports)
