@@ -24,6 +24,7 @@ from skillatlas.llm.groups import Forest, with_leaders
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import Measured, materialize_as_table, measure
 from skillatlas.plans.ranking import top_per_group
+from skillatlas.plans.sieve import with_suspects
 
 HASH_SEED = 42
 
@@ -95,16 +96,23 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     The smallest id stays, and a null id only for want of another. Rows with the same id are told
-    apart by their content, so the choice does not depend on the order of the input.
+    apart by their content, so the choice does not depend on the order of the input. Rows that are
+    sure to stay are not shuffled.
     """
     signed = _signed(documents, shingle_words, id_column, text_column)
     staying = _leaders(signed, max_distance).where(F.col("identity") == F.col("leader"))
+    in_doubt = materialize_as_table(
+        attach(signed.groupBy("identity").count(), staying, "identity", "left")
+        .where(F.isnull("leader") | (F.col("count") > 1))
+        .select(F.col("identity").cast("string").alias("key"), F.isnull("leader").alias("goes"))
+    )
     others = F.struct("*").dropFields(text_column).cast("string")
     # As text, the key has one type on both sides, so the join reuses the window's shuffle.
     key = _identity(id_column, text_column).cast("string")
-    once = top_per_group(packed(documents, key=key, others=others), "key", ["others"], 1)
-    keys = staying.select(F.col("identity").cast("string").alias("key"))
-    return unpacked(once.join(keys, "key", "semi"))
+    marked = with_suspects(packed(documents, key=key, others=others), in_doubt, ["key"])
+    once = top_per_group(marked.where("is_suspect"), "key", ["others"], 1)
+    cleared = once.join(in_doubt.where("goes"), "key", "anti")
+    return unpacked(marked.where(~F.col("is_suspect")).select("row").union(cleared.select("row")))
 
 
 def close_links(fingerprints: Measured, max_distance: int) -> DataFrame:

@@ -11,6 +11,7 @@ from skillatlas.llm.groups import with_leaders
 from skillatlas.plans.lineage import measure
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
+from tests.effort import effort
 from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
 
 
@@ -126,6 +127,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
+def test_rows_that_stay_are_not_shuffled(spark):
+    rows = [(n, prose(n % 190, 3_000)) for n in range(200)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    with effort(spark) as spent:
+        assert_rows(kept.select("doc_id", "text"), rows[:190])
+    assert spent.bytes_shuffled < 0.1 * sum(len(text) for _, text in rows)
+
+
 def test_an_empty_table(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
 
