@@ -84,14 +84,18 @@ def materialize_as_table(
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_in_buckets(frame: DataFrame, key: str, buckets: int, within: str) -> DataFrame:
+def materialize_in_buckets(
+    frame: DataFrame, key: str, buckets: int, within: str, shuffle: bool = True
+) -> DataFrame:
     """Like ``materialize_as_table``, but later steps on ``key`` find the rows already in place.
 
     Only a catalog table can say so. It is an external one, and is dropped once it has been opened.
+    Without ``shuffle`` each task writes a file to each of its buckets, which suits few large rows.
     """
     spark, name = frame.sparkSession, f"buckets_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    placed = frame.repartition(buckets, key) if shuffle else frame
+    writer = placed.write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=f"{qualified(spark, within)}/{name}")
     try:
         return spark.table(name)
