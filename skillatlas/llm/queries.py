@@ -13,6 +13,7 @@ from skillatlas.llm.embedding_dedup import near_duplicate_vectors
 from skillatlas.llm.hard_negatives import mine_hard_negatives
 from skillatlas.llm.sentence_pieces import PieceModel
 from skillatlas.llm.tokenizer import Vocabulary
+from skillatlas.llm.word_table import encode_documents
 from skillatlas.plans.lineage import new_folder
 
 MIN_COSINE = 0.9
@@ -168,10 +169,9 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of those and of their decoding."""
     model, documents = PieceModel.load(), read_table(spark, data_dir, "documents")
-    trips = documents.select("doc_id", model.round_trip("text").alias("trip"))
-    return trips.select("doc_id", "trip.*").select(
+    return encode_documents(documents, model, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

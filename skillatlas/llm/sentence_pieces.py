@@ -4,8 +4,8 @@ A model marks white space with "▁". If none of its pieces reaches from a word
 it, a text's ids are those of its marked words in turn. So each distinct word is segmented once, and
 its ids are joined back to all its positions. Decoding does the same with each word's run of ids.
 
-The table belongs to the task. One for the whole corpus would have to shuffle every position there
-and back, which costs more than the segmenting that it saves. So nothing is shuffled at all.
+The column expressions here keep a table in each task, so they shuffle nothing and suit streams.
+``word_table.encode_documents`` keeps one table for a whole corpus.
 """
 
 import os
@@ -28,7 +28,7 @@ MARKER = "▁"
 CHUNK_BYTES = 1 << 22
 TABLE_BYTES = 1 << 24
 
-_ID = np.dtype(np.int32)
+ID = np.dtype(np.int32)
 _TRANSLATED_AT_ONCE = 1 << 17
 
 # Protocol buffer fields that override a model's normalizer when appended to it: no character map,
@@ -78,25 +78,12 @@ class PieceModel:
 
         return decode_pieces(ids)
 
-    def round_trip(self, text: Column | str) -> Column:
-        """The ``ids`` of ``encode`` and the ``text`` that they decode to, from one worker."""
-
-        @F.arrow_udf("ids array<int>, text string")
-        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = Codec(self)
-            for texts in batches:
-                for ids in codec.encode(texts):
-                    decoded = pa.concat_arrays(list(codec.decode(ids)))
-                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
-
-        return encode_and_decode(encodable(text))
-
 
 class ChunkTable:
     """Distinct chunks of bytes, each with what ``translate`` makes of it, within a bounded size."""
 
-    def __init__(self, translate: Callable[[pa.Array], pa.Array]):
-        self._translate = translate
+    def __init__(self, translate: Callable[[pa.Array], pa.Array], max_bytes: int):
+        self._translate, self._limit = translate, max_bytes
         self._chunks = self._translations = pa.array([], pa.large_binary())
         self.translated = 0
 
@@ -114,7 +101,7 @@ class ChunkTable:
         self._translations = pa.concat_arrays([self._translations, *parts])
         joined = self._translations.take(coded.indices[known:])
         # Frequent words turn up early, so the older entries are the ones worth keeping.
-        while len(self._chunks) and self._chunks.nbytes + self._translations.nbytes > TABLE_BYTES:
+        while len(self._chunks) and self._chunks.nbytes + self._translations.nbytes > self._limit:
             half = len(self._chunks) // 2
             self._chunks, self._translations = self._chunks[:half], self._translations[:half]
         return joined
@@ -137,30 +124,42 @@ class Codec:
         self._is_visible[self._model.unk_id()] = False
         # Decoding drops the space that opens a text, so inner runs are decoded behind this piece.
         self._lead = int(np.flatnonzero(self._is_visible & ~np.array(self._model.is_byte(ids)))[0])
-        self.words, self.runs = ChunkTable(self._segment), ChunkTable(self._spell)
+        self.words = ChunkTable(self.segment, TABLE_BYTES)
+        self.runs = ChunkTable(self._spell, TABLE_BYTES)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The lists of ids for the texts, some at a time."""
         for chunk in text_chunks(texts, CHUNK_BYTES):
-            plain = binary_array(chunk.data, chunk.bounds).to_pylist()
-            marked = pa.array(map(self._model.normalize, plain), pa.large_binary())
-            data, bounds = bytes_and_bounds(marked)
-            cuts = _with_bounds(self._word_starts(data), bounds)
-            ids, ends = bytes_and_bounds(self.words.join(binary_array(data, cuts)))
-            yield _id_lists(binary_array(ids, ends[np.searchsorted(cuts, bounds)]))
+            words, firsts = self.marked_words(binary_array(chunk.data, chunk.bounds))
+            ids, ends = bytes_and_bounds(self.words.join(words))
+            yield id_lists(binary_array(ids, ends[firsts]))
 
     def decode(self, lists: pa.ListArray) -> Iterator[pa.StringArray]:
         """The texts for the lists of ids, some at a time."""
         for chunk in text_chunks(self._known_ids(lists), CHUNK_BYTES):
-            ids, bounds = chunk.data.view(_ID), chunk.bounds // _ID.itemsize
+            ids, bounds = chunk.data.view(ID), chunk.bounds // ID.itemsize
             starts = np.flatnonzero(self._opens_word[ids[1:]] & self._is_visible[ids[:-1]]) + 1
             cuts = _with_bounds(starts, bounds)
             # The sign tells the run that opens a text from an equal one inside a text.
             signed = ids.copy()
             signed[bounds[:-1][np.diff(bounds) > 0]] ^= -1
-            text, ends = bytes_and_bounds(self.runs.join(binary_array(signed, cuts * _ID.itemsize)))
+            text, ends = bytes_and_bounds(self.runs.join(binary_array(signed, cuts * ID.itemsize)))
             yield binary_array(text, ends[np.searchsorted(cuts, bounds)]).cast(pa.string())
 
+    def marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of the normalized texts in a row, and the bounds of each text among them."""
+        plain = texts.cast(pa.large_binary()).to_pylist()
+        marked = pa.array(map(self._model.normalize, plain), pa.large_binary())
+        data, bounds = bytes_and_bounds(marked)
+        cuts = _with_bounds(self._word_starts(data), bounds)
+        return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+    def segment(self, words: pa.Array) -> pa.Array:
+        """The ids of each marked word, as bytes."""
+        ids = self._bare.encode(words.to_pylist(), num_threads=1)
+        lists = pa.array(ids, pa.large_list(pa.int32()))
+        return binary_array(lists.flatten().to_numpy(), lists.offsets.to_numpy() * ID.itemsize)
+
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The first marker of each run of markers, since pieces may span such a run."""
         marker = MARKER.encode()
@@ -169,13 +168,8 @@ class Codec:
             found = found[data[found + offset] == marker[offset]]
         return found[np.diff(found, prepend=found[:1]) != len(marker)]
 
-    def _segment(self, words: pa.Array) -> pa.Array:
-        ids = self._bare.encode(words.to_pylist(), num_threads=1)
-        lists = pa.array(ids, pa.large_list(pa.int32()))
-        return binary_array(lists.flatten().to_numpy(), lists.offsets.to_numpy() * _ID.itemsize)
-
     def _spell(self, runs: pa.Array) -> pa.Array:
-        signed = _id_lists(runs).to_pylist()
+        signed = id_lists(runs).to_pylist()
         whole = [[~run[0], *run[1:]] if run[0] < 0 else [self._lead, *run] for run in signed]
         lead, *texts = self._model.decode([[self._lead], *whole], num_threads=1)
         own = [text if run[0] < 0 else text[len(lead) :] for run, text in zip(signed, texts)]
@@ -189,7 +183,7 @@ class Codec:
             bounds -= np.searchsorted(np.flatnonzero(values.is_null()), bounds)
         ids = values.drop_null().to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._opens_word)), ids, self._model.unk_id())
-        return binary_array(ids.astype(_ID, copy=False), bounds * _ID.itemsize)
+        return binary_array(ids.astype(ID, copy=False), bounds * ID.itemsize)
 
 
 def _with_bounds(starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -198,6 +192,7 @@ def _with_bounds(starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _id_lists(packed: pa.Array) -> pa.ListArray:
+def id_lists(packed: pa.Array) -> pa.ListArray:
+    """Lists of ids from their bytes, without a copy."""
     data, bounds = bytes_and_bounds(packed)
-    return pa.ListArray.from_arrays((bounds // _ID.itemsize).astype(np.int32), data.view(_ID))
+    return pa.ListArray.from_arrays((bounds // ID.itemsize).astype(np.int32), data.view(ID))

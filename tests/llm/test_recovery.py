@@ -22,6 +22,7 @@ def training_triples(spark, tables: str):
         queries.archived_pages,
         queries.token_lengths,
         queries.top_collocations,
+        queries.piece_round_trips,
         training_triples,
         corpus_pipeline.run,
     ],

@@ -2,11 +2,13 @@ import hashlib
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from skillatlas.llm import queries, sentence_pieces
-from skillatlas.llm.sentence_pieces import Codec, PieceModel
+from skillatlas.llm import queries, sentence_pieces, word_table
+from skillatlas.llm.sentence_pieces import ChunkTable, Codec, PieceModel
+from skillatlas.llm.word_table import answer_cell, encode_documents, index_blocks, join_positions
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -68,13 +70,48 @@ def test_each_distinct_word_is_segmented_once_across_batches(model):
     assert codec.words.translated == 4
 
 
+def through_word_table(codec: Codec, texts: list[str], table_bytes: int):
+    """The three steps without Spark: the ids, each cell's segmented words and the block count."""
+    serials = pa.array(range(len(texts)))
+    rows = pa.record_batch({"serial": serials, "id": serials, "text": texts})
+    blocks = pa.Table.from_batches(index_blocks([rows[:100], rows[100:]], codec, cells=7))
+    owners = blocks["block"].take(pc.list_parent_indices(blocks["requests"]))
+    requests = pa.Table.from_struct_array(pc.list_flatten(blocks["requests"]))
+    requests = requests.append_column("block", owners)
+    tables, answered = [ChunkTable(codec.segment, table_bytes) for _ in range(7)], []
+    for cell, table in enumerate(tables):
+        answered += answer_cell(requests.filter(pc.field("cell") == cell).to_batches(9), table)
+    answers, found = pa.Table.from_batches(answered[::-1]), []
+    for n, block in enumerate(blocks["block"]):
+        for part in join_positions(blocks[n : n + 1], answers.filter(pc.field("block") == block)):
+            found += part["ids"].to_pylist()
+    return found, [table.translated for table in tables], len(blocks)
+
+
+@pytest.mark.parametrize("table_bytes", [300, 1 << 20])
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_the_word_table_gives_the_ids_of_the_library(model, monkeypatch, variant, table_bytes):
+    monkeypatch.setattr(word_table, "BLOCK_BYTES", 2000)
+    definition, texts = model.definition + VARIANTS[variant], hostile_texts(4000)
+    found, _, blocks = through_word_table(Codec(PieceModel(definition)), texts, table_bytes)
+    assert blocks > 20
+    assert found == SentencePieceProcessor(model_proto=definition).encode(texts)
+
+
+def test_each_distinct_word_is_segmented_once_in_the_corpus(model, monkeypatch):
+    monkeypatch.setattr(word_table, "BLOCK_BYTES", 2000)
+    texts = [f"the w{n % 700} the w{n * 3 % 700}" for n in range(5000)]
+    _, segmented, blocks = through_word_table(Codec(model), texts, 1 << 20)
+    assert blocks > 20 and sum(segmented) == 701 and max(segmented) < 150
+
+
 def test_odd_rows_make_the_round_trip(spark, model, library):
     texts = [*ODD_TEXTS, "twice", "twice", prose(1, 100_000), " " * 3000]
     frame = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     encoded = frame.withColumn("ids", model.encode("text"))
     expected = [(library.encode(text or ""), text or "") for text in texts]
     assert_rows(encoded.select("ids", model.decode("ids")), expected)
-    assert_rows(frame.select(model.round_trip("text").alias("trip")).select("trip.*"), expected)
+    assert_rows(encode_documents(frame, model, decode=True).drop("doc_id"), expected)
 
 
 def test_null_and_foreign_ids_have_a_defined_text(spark, model, library):
@@ -87,6 +124,13 @@ def test_null_and_foreign_ids_have_a_defined_text(spark, model, library):
 
 def test_an_empty_table_gives_no_rows(spark, model):
     assert_rows(documents(spark, []).select(model.decode(model.encode("text"))), [])
+    assert_rows(encode_documents(documents(spark, []), model, decode=True), [])
+
+
+def test_a_table_without_any_word_keeps_its_rows(spark, model):
+    frame = small_table(spark, [("a", None), ("b", ""), (None, "")], "ids string, body string")
+    found = encode_documents(frame.withColumnRenamed("ids", "id"), model, False, "id", "body")
+    assert_rows(found, [("a", []), ("b", []), (None, [])])
 
 
 def test_the_sample_has_the_digests_of_the_library(spark, sample, sample_dir, library):
@@ -102,5 +146,11 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample, sample_dir, li
             for doc_id, ids in encoded.items()
         ],
     )
+
+
+def test_only_words_and_their_ids_are_shuffled(spark, model, library):
+    texts = [prose(n % 50, 200) for n in range(400)]
+    found = encode_documents(documents(spark, list(enumerate(texts))).repartition(5), model)
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode_and_decode") == 1 and "Exchange" not in plan
+    assert plan.count("Exchange") == 2 and "Bucketed: false" not in plan
+    assert_rows(found, list(enumerate(library.encode(texts))))
