@@ -3,7 +3,7 @@
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from skillatlas.sources.headers import (
     naming_unreadable_files,
     with_headers,
 )
+from skillatlas.sources.long_files import is_long, split_records
 
 # Comma-separated text with a header, in which a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -152,6 +153,7 @@ class RecordFiles:
             file_headers(spark, path, recursive),
             headed=F.count("line"),
             mute=first_mute_file(),
+            has_long_files=F.bool_or(is_long()),
             fault=F.min(F.when(lacks_columns(), F.struct("file_path", "missing"))),
             is_scored=F.bool_or(F.array_contains("header", "proficiency_score")),
             is_uniform=F.min(F.when(F.isnotnull("line"), F.col("header"))) == F.max("header"),
@@ -178,8 +180,8 @@ class RecordFiles:
         """The records as six text columns, found by name.
 
         Raises ``MissingColumnsError`` at once if a file lacks one. A damaged file fails the job
-        that reads the records. ``multi_line`` allows line breaks inside quoted cells, at the price
-        that a file can no longer be split between tasks.
+        that reads the records. ``multi_line`` allows line breaks inside quoted cells. A file is
+        then one task, unless it is long enough for ``split_records``.
         """
         self.refuse_mute_files()
         found = self._layouts.totals
@@ -190,6 +192,8 @@ class RecordFiles:
         if fault := found["fault"]:
             missing = ", ".join(fault.missing)
             raise MissingColumnsError(f"{unquote(fault.file_path)} lacks the columns {missing}.")
+        if multi_line and found["has_long_files"]:
+            return self._by_name(self._cells_of_split_files()).drop("file_path")
         if not self.is_uniform or found["headed"] < self._layouts.rows:
             return self.read_by_file(multiLine=multi_line, **STRICT).drop("file_path")
         cells = self._cells(multiLine=multi_line, **STRICT)
@@ -197,8 +201,23 @@ class RecordFiles:
 
     def read_by_file(self, **options) -> DataFrame:
         """``file_path`` and the records of the files that have all columns, under CSV options."""
-        cells = self._cells(**options)
-        rows = cells.select("_metadata.file_path", F.array(*self._names).alias("cells"))
+        return self._by_name(self._in_arrays(self._cells(**options), "_metadata.file_path"))
+
+    def _cells_of_split_files(self) -> DataFrame:
+        split = split_records(self._reader(**STRICT), self.path)
+        parsed = F.from_csv("text", self._by_position, {"escape": CSV_DIALECT["escape"]})
+        cells = split.records.select("file_path", parsed.alias("row")).select("file_path", "row.*")
+        is_irregular = F.col("_metadata.file_path").isin(split.irregular)
+        is_whole = is_irregular | ~is_long("_metadata.file_path", "_metadata.file_size")
+        whole = self._cells(multiLine=True, **STRICT).where(is_whole)
+        return self._in_arrays(cells, "file_path").union(
+            self._in_arrays(whole, "_metadata.file_path")
+        )
+
+    def _in_arrays(self, cells: DataFrame, file_path: str) -> DataFrame:
+        return cells.select(file_path, F.array(*self._names).alias("cells"))
+
+    def _by_name(self, rows: DataFrame) -> DataFrame:
         return with_headers(rows, self._layouts).where(~lacks_columns()).select(
             "file_path",
             *[F.get("cells", F.col("positions")[n]).alias(c) for n, c in enumerate(RECORD_COLUMNS)],
@@ -208,10 +227,15 @@ class RecordFiles:
     def _names(self) -> list[str]:
         return [f"cell_{position}" for position in range(self._layouts.totals["width"] or 1)]
 
+    @property
+    def _by_position(self) -> str:
+        return ", ".join(f"{name} string" for name in self._names)
+
+    def _reader(self, **options) -> DataFrameReader:
+        return self.spark.read.options(recursiveFileLookup=self.recursive, **options)
+
     def _cells(self, **options) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=self.recursive, **options)
-        by_position = ", ".join(f"{name} string" for name in self._names)
-        return reader.csv(self.path, by_position, **CSV_DIALECT)
+        return self._reader(**options).csv(self.path, self._by_position, **CSV_DIALECT)
 
 
 def read_records_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
