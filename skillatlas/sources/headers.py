@@ -19,8 +19,10 @@ from skillatlas.plans.lineage import Measured
 from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 
-# Smaller files share tasks and are read through. A larger one gets a task that stops at its header.
-LARGE_FILE_BYTES = 1 << 24
+# A large file, and each of a few, gets a task that stops at its header. Many small files share
+# tasks and are read through, which costs less than starting a task for each.
+LARGE_FILE_BYTES = 1 << 20
+FEW_FILES = 32
 
 # Whatever the session's defaults, a strict read fails at damage and a lenient one ends the file.
 STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -30,6 +32,8 @@ _A_TASK_FOR_EACH_FILE = {
     "spark.sql.files.maxPartitionBytes": str(1 << 38),
     "spark.sql.files.openCostInBytes": str(1 << 38),
     "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
+    # If no file had a line, adaptive execution would drop the scan and its observation with it.
+    "spark.sql.adaptive.enabled": "false",
 }
 _FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S*] Encountered error while reading file (\S+)\. ")
 
@@ -66,19 +70,14 @@ def file_headers(spark: SparkSession, paths: Paths, recursive: bool = False) ->
     The header is the first line that is not blank. It is '' if it names none of the record columns,
     and null if no line could be read. A strict read then tells a blank file from a damaged one.
     """
-    files = file_listing(spark, paths, recursive)
-    lines = _filled_lines(spark, paths, recursive, of_large_files=False)
-    if not files.where(F.col("file_size") > LARGE_FILE_BYTES).isEmpty():
-        lines = lines.union(_openings_of_large_files(spark, paths, recursive))
-
-    # Collapsing equal lines first leaves a few of each file, where ``min_by`` would sort them all.
-    first = (
-        lines.groupBy("file_path", "file_block_start", "line")
-        .agg(F.min("serial").alias("serial"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", F.struct("file_block_start", "serial")).alias("line"))
-    )
-    found = files.select("file_path", "file_size").join(first, "file_path", "left")
+    files = file_listing(spark, paths, recursive).select("file_path", "file_size")
+    some = files.head(FEW_FILES + 1)
+    if len(some) > FEW_FILES:
+        found = files.join(_first_lines(files, paths, recursive), "file_path", "left")
+    else:
+        lines = _openings(spark, paths, recursive, _is_above(0)) if some else {}
+        rows = [(file_path, size, lines.get(file_path)) for file_path, size in some]
+        found = small_table(spark, rows, "file_path string, file_size bigint, line string")
     return found.select("*", header_layout(F.col("line")))
 
 
@@ -115,13 +114,33 @@ def _reader(spark: SparkSession, recursive: bool) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=recursive, **LENIENT)
 
 
-def _filled_lines(spark: SparkSession, paths: Paths, recursive: bool, of_large_files: bool):
+def _is_above(size: int) -> Column:
+    return F.col("_metadata.file_size") > size
+
+
+def _first_lines(files: DataFrame, paths: Paths, recursive: bool) -> DataFrame:
+    """``file_path`` and first ``line`` for any number of files."""
+    spark, is_large = files.sparkSession, _is_above(LARGE_FILE_BYTES)
+    # Collapsing equal lines first leaves a few of each file, where ``min_by`` would sort them all.
+    of_small_files = (
+        _filled_lines(spark, paths, recursive, ~is_large)
+        .groupBy("file_path", "file_block_start", "line")
+        .agg(F.min("serial").alias("serial"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", F.struct("file_block_start", "serial")).alias("line"))
+    )
+    if files.where(F.col("file_size") > LARGE_FILE_BYTES).isEmpty():
+        return of_small_files
+    openings = list(_openings(spark, paths, recursive, is_large).items())
+    return of_small_files.union(small_table(spark, openings, "file_path string, line string"))
+
+
+def _filled_lines(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column):
     """Each ``line`` with its place. One that names no column is '', so most lines are alike.
 
-    The test on the size is applied to the list of files, so the other files are never opened.
+    ``is_wanted`` is applied to the list of files, so the other files are never opened.
     """
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    text = _reader(spark, recursive).text(paths).where(is_large if of_large_files else ~is_large)
+    text = _reader(spark, recursive).text(paths).where(is_wanted)
     names_a_column = reduce(or_, [F.col("value").contains(name) for name in RECORD_COLUMNS])
     return text.where(is_filled("value")).select(
         "_metadata.file_path",
@@ -131,8 +150,8 @@ def _filled_lines(spark: SparkSession, paths: Paths, recursive: bool, of_large_f
     )
 
 
-def _openings_of_large_files(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
-    """One line of each, so no more rows than Spark's own list of these files has.
+def _openings(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column) -> dict:
+    """The first line of each wanted file, so no more entries than Spark's own list of files has.
 
     In a copy of the session, each file is one task. The limit ends every task at its first line,
     and that is observed on its way to the limit.
@@ -140,8 +159,7 @@ def _openings_of_large_files(spark: SparkSession, paths: Paths, recursive: bool)
     session, settings = spark.newSession(), spark.conf.getAll | _A_TASK_FOR_EACH_FILE
     for key, value in settings.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    lines, seen = _filled_lines(session, paths, recursive, of_large_files=True), Observation()
+    lines, seen = _filled_lines(session, paths, recursive, is_wanted), Observation()
     observed = lines.observe(seen, F.collect_set(F.struct("file_path", "line")).alias("lines"))
     observed.limit(1).write.format("noop").mode("append").save()
-    openings = [(file_path, 0, 0, line) for file_path, line in seen.get["lines"]]
-    return small_table(spark, openings, lines.schema.toDDL())
+    return dict(seen.get["lines"])

@@ -32,10 +32,13 @@ def csv_bytes(count: int) -> bytes:
 DAMAGED = {"garbage": b"this is not compressed", "cut": gzip.compress(csv_bytes(50_000))[:-500]}
 
 
-@pytest.mark.parametrize("large_file_bytes", [headers.LARGE_FILE_BYTES, 0])
+@pytest.mark.parametrize(
+    "few_files, large_file_bytes", [(0, headers.LARGE_FILE_BYTES), (0, 0), (headers.FEW_FILES, 0)]
+)
 def test_every_compression_is_read_through_the_sessions_mount_table(
-    spark, mounted, tmp_path, monkeypatch, large_file_bytes
+    spark, mounted, tmp_path, monkeypatch, few_files, large_file_bytes
 ):
+    monkeypatch.setattr(headers, "FEW_FILES", few_files)
     monkeypatch.setattr(headers, "LARGE_FILE_BYTES", large_file_bytes)
     records = [claim(f"e{n}", f'Say "{n}", twice') for n in range(60)]
     for at, compression in enumerate(COMPRESSIONS):
@@ -60,7 +63,30 @@ def test_a_compressed_snapshot_keeps_its_date(spark, tmp_path):
     assert_rows(history.select("snapshot_date", "skill"), [(date(2024, 3, 31), "GO")])
 
 
-def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, setting, tmp_path):
+def test_few_and_many_files_get_the_same_headers(spark, tmp_path, monkeypatch):
+    files = {
+        "a 100%.csv": csv_bytes(9),
+        "blank.csv": b"\n \n",
+        "empty.csv": b"",
+        "foreign.csv": b"x,y\nskill,name\n",
+        "large.csv": b"\n" + csv_bytes(900),
+        **{f"{damage}.csv.gz": content for damage, content in DAMAGED.items()},
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    with effort(spark) as spent:
+        of_few = rows_of(file_headers(spark, str(tmp_path)))
+    assert len(of_few) == len(files) - 1 and spent.rows_shuffled <= len(files)
+    monkeypatch.setattr(headers, "FEW_FILES", 3)
+    monkeypatch.setattr(headers, "LARGE_FILE_BYTES", 1000)
+    assert_rows(file_headers(spark, str(tmp_path)), of_few)
+
+
+@pytest.mark.parametrize("few_files", [0, headers.FEW_FILES])
+def test_only_the_start_of_a_large_file_is_read_for_its_header(
+    spark, setting, tmp_path, monkeypatch, few_files
+):
+    monkeypatch.setattr(headers, "FEW_FILES", few_files)
     body = ("x" * 999 + "\n") * 60_000
     (tmp_path / "a.csv").write_text(f"\n \n{HEADER}\n{body}")
     (tmp_path / "b.csv").write_text(f"skill,name\n{body}")
