@@ -2,7 +2,8 @@
 
 Each vector is decoded to the filters it passes and to its cell, the closest direction. Vectors
 travel in groups, one for each cell, and two groups that share a filter are compared once, block by
-block. In a crowded cell the vectors near the centre form a group of their own, a core. Where the
+block. Most share one by chance, and their sketches part them within the join, before any vector is
+fetched. In a crowded cell the vectors near the centre form a group of their own, a core. Where the
 triangle inequality shows that all vectors of two cores are linked, they are counted and never
 paired, so a large set of near copies costs time in proportion to its size.
 """
@@ -21,6 +22,7 @@ from skillatlas.llm.arrays import list_array
 from skillatlas.llm.filter_banks import Decoded, FilterBank
 from skillatlas.llm.groups import Forest, with_leaders
 from skillatlas.llm.product_codes import unit_rows
+from skillatlas.llm.sign_sketches import WORDS, may_link, outline, sketch
 from skillatlas.plans.joins import attach, task_count, tiled_join
 from skillatlas.plans.lineage import Measured, materialize_as_table, measure
 from skillatlas.plans.ranking import top_per_group
@@ -34,6 +36,8 @@ SAMPLE_NUMBERS = 1 << 21
 
 _DECODED_AT_ONCE = 256
 _VECTORS_PER_CENTRE = 32
+# Of the pairs that may be missed, this share is left to the sketches and the rest to the filters.
+_MISSED_BY_SKETCHES = 0.05
 # Rounding in an angle stays far below this, in radians. Closer calls are verified pair by pair.
 _ANGLE_MARGIN = 1e-6
 
@@ -75,13 +79,15 @@ def near_duplicate_vectors(
         as_table=True,
     )
     lengths = rows.frame.groupBy("length").count().dropna().where(F.col("count") > BLOCK_SIZE)
+    miss = _MISSED_BY_SKETCHES * (1 - recall)
+    aims = (min_cosine, recall + miss, seed)
     banks = {
-        length: FilterBank.fit(_sample(rows.frame, length, count), count, min_cosine, recall, seed)
+        length: FilterBank.fit(_sample(rows.frame, length, count), count, *aims)
         for length, count in lengths.collect()
     }
-    decoded = _decode(rows.frame.dropna(subset="length"), banks)
+    decoded = _decode(rows.frame.dropna(subset="length"), banks, seed)
     has_visits = any(bank.axis is not None for bank in banks.values())
-    found = materialize_as_table(_find_links(decoded, min_cosine, has_visits))
+    found = materialize_as_table(_find_links(decoded, min_cosine, miss, has_visits))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -108,7 +114,7 @@ def _sample(rows: DataFrame, length: int, count: int) -> np.ndarray:
     return _units(chosen.toArrow()["vector"]).reshape(-1, length)
 
 
-def _decode(vectors: DataFrame, banks: dict[int, FilterBank]) -> DataFrame:
+def _decode(vectors: DataFrame, banks: dict[int, FilterBank], seed: int) -> DataFrame:
     """Vectors of a length without filters share one cell, within which all are compared."""
 
     def per_vector(entries: np.ndarray, count: int) -> pa.ListArray:
@@ -118,7 +124,12 @@ def _decode(vectors: DataFrame, banks: dict[int, FilterBank]) -> DataFrame:
 
     def decode_alike(some: pa.RecordBatch, length: int) -> pa.RecordBatch:
         units, count = _units(some["vector"]), some.num_rows
-        found = banks[length].decode(units) if length in banks else Decoded.into(length, count)
+        if bank := banks.get(length):
+            found, (tilts, aside) = bank.decode(units), bank.split(units)
+            sketches = sketch(aside, seed)
+        else:
+            found, tilts = Decoded.into(length, count), np.zeros(count)
+            sketches = np.zeros((count, WORDS), np.int64)
         return pa.record_batch(
             {
                 "node": some["node"],
@@ -127,6 +138,8 @@ def _decode(vectors: DataFrame, banks: dict[int, FilterBank]) -> DataFrame:
                 "is_host": found.is_host,
                 "filters": per_vector(found.passes, count),
                 "visits": per_vector(found.visits, count),
+                "sketch": list_array(sketches.ravel(), np.full(count, WORDS)),
+                "tilt": tilts,
             }
         )
 
@@ -139,14 +152,14 @@ def _decode(vectors: DataFrame, banks: dict[int, FilterBank]) -> DataFrame:
 
     schema = (
         "node bigint, unit array<double>, cell bigint, is_host boolean, "
-        "filters array<bigint>, visits array<bigint>"
+        "filters array<bigint>, visits array<bigint>, sketch array<bigint>, tilt double"
     )
     return materialize_as_table(
         vectors.select("node", "vector", "length").mapInArrow(decode, schema)
     )
 
 
-def _find_links(decoded: DataFrame, min_cosine: float, has_visits: bool) -> DataFrame:
+def _find_links(decoded: DataFrame, min_cosine: float, miss: float, has_visits: bool) -> DataFrame:
     """Rows ``(node, links, root)``: some of a node's links, counted, and a node that they reach."""
     reach = math.acos(min_cosine) - _ANGLE_MARGIN
     centres = _crowded_centres(decoded)
@@ -157,13 +170,17 @@ def _find_links(decoded: DataFrame, min_cosine: float, has_visits: bool) -> Data
         members = materialize_as_table(members.drop("centre"))
     groups = measure(
         members.groupBy("group", "cell", "core").agg(
-            F.count("*").alias("size"), F.min("node").alias("root"), F.max("angle").alias("radius")
+            F.count("*").alias("size"),
+            F.min("node").alias("root"),
+            F.max("angle").alias("radius"),
+            outline("sketch", "tilt").alias("outline"),
         ),
         as_table=True,
     )
-    cores = measure(attach(groups.frame.where("core"), centres, "cell"))
+    cores = measure(attach(groups.frame.where("core").drop("outline"), centres, "cell"))
 
-    pairs = _groups_that_meet(members, groups.frame, has_visits)
+    is_like = may_link("outline_a", "outline_b", min_cosine, miss)
+    pairs = _groups_that_meet(members, groups.frame, is_like, has_visits)
     for side in "ab":
         described = _as_side(cores, side, "centre", "radius", "size", "root")
         pairs = attach(pairs, described, f"group_{side}", "left")
@@ -190,37 +207,50 @@ def _crowded_centres(decoded: DataFrame) -> Measured:
     return measure(units.select("cell", total.alias("centre")))
 
 
-def _groups_that_meet(members: DataFrame, groups: DataFrame, has_visits: bool) -> DataFrame:
-    """Each pair of groups that share a filter, once, and each group of several with itself."""
+def _groups_that_meet(
+    members: DataFrame, groups: DataFrame, is_like: Column, has_visits: bool
+) -> DataFrame:
+    """Each pair of like groups that share a filter, once, and each group of several with itself.
+
+    Only the entries of shared filters are given their group's outline, since most have no company.
+    """
     passed = members.select("group", F.explode("filters").alias("filter"), "angle")
     # Only crowded cells, which have angles, repeat their filters often enough to collapse first.
     crowded, plain = (passed.where(f"angle is {no} null").drop("angle") for no in ("not", ""))
     passing = Window.partitionBy("filter")
     is_shared = F.min("group").over(passing) < F.max("group").over(passing)
     marked = plain.union(crowded.distinct()).withColumn("is_shared", is_shared)
-    entries = materialize_as_table(marked.where("is_shared").drop("is_shared").distinct())
-    left, right = (entries.withColumnRenamed("group", f"group_{side}") for side in "ab")
-    between = tiled_join(left, right, "filter").where("group_a < group_b")
+    entries = _outlined(marked.where("is_shared"), groups)
+    met = _meetings(entries, entries, (F.col("group_a") < F.col("group_b")) & is_like)
     within = groups.where("size > 1").selectExpr("group as group_a", "group as group_b")
-    met = between.select("group_a", "group_b")
     if has_visits:
-        met = met.union(_visited_groups(members))
+        met = met.union(_visited_groups(members, groups, is_like))
     return met.distinct().unionByName(within)
 
 
-def _visited_groups(members: DataFrame) -> DataFrame:
-    """The pairs of a group near the axis and one that visits any of its filters."""
-    hosts, guests = (
-        materialize_as_table(
-            some.select(F.col("group").alias(role), F.explode(filters).alias("filter")).distinct()
-        )
-        for some, role, filters in [
-            (members.where("is_host"), "host", "filters"),
-            (members, "guest", "visits"),
-        ]
-    )
-    met = tiled_join(hosts, guests, "filter")
-    return met.select(F.least("host", "guest"), F.greatest("host", "guest"))
+def _visited_groups(members: DataFrame, groups: DataFrame, is_like: Column) -> DataFrame:
+    """The pairs of a group near the axis and a like one that visits any of its filters."""
+    passed = members.where("is_host").select("group", F.explode("filters").alias("filter"))
+    hosts = _outlined(passed, groups)
+    visits = members.select("group", F.explode("visits").alias("filter"))
+    guests = _outlined(attach(visits, hosts.select("filter").distinct(), "filter", "semi"), groups)
+    met = _meetings(hosts, guests, is_like)
+    return met.select(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
+
+
+def _outlined(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct entries of a ``filter`` and a ``group``, stored with the group's ``outline``."""
+    distinct = entries.select("filter", "group").distinct()
+    return materialize_as_table(attach(distinct, groups.select("group", "outline"), "group"))
+
+
+def _meetings(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+    """Pairs of groups under one filter. Those that fail the condition never leave the join."""
+    sides = [
+        entries.withColumnsRenamed({"group": f"group_{side}", "outline": f"outline_{side}"})
+        for side, entries in zip("ab", (left, right))
+    ]
+    return tiled_join(*sides, "filter").where(condition).select("group_a", "group_b")
 
 
 def _count_whole_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -79,6 +79,13 @@ class FilterBank:
         _, visits = self._plainly(units, far[within_reach])
         return Decoded(cells, is_host, np.hstack([passes, [far[owners], filters]]), visits)
 
+    def split(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit vector's angle to the axis, and its part aside. Without an axis that is all."""
+        axis = np.zeros(units.shape[1]) if self.axis is None else self.axis
+        along = units @ axis
+        aside = units - np.outer(along, axis)
+        return np.arctan2(np.linalg.norm(aside, axis=1), along), aside
+
     def _plainly(self, units: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells, owners, filters = self.plain.decode(self._plain_codes, units[chosen])
         return cells, np.stack([chosen[owners], filters])

@@ -27,7 +27,7 @@ _MAX_BITS = 48
 _TRIAL_PAIRS = 2000
 _TRIAL_DIMENSION = 16 * WORKING_DIMENSION
 _TRIAL_COSINES = 5
-# Checking a pair moves two vectors, and costs about as much as this many filter entries.
+# A meeting moves two sketches, and costs about as much as this many filter entries.
 _COST_OF_A_PAIR = 10
 
 

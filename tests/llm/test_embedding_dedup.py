@@ -3,11 +3,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillatlas.llm import embedding_dedup, queries
 from skillatlas.llm.embedding_dedup import near_duplicate_vectors
 from skillatlas.llm.filter_banks import FilterBank
 from skillatlas.llm.product_codes import ProductCode, design_filters, spread, unit_rows
+from skillatlas.llm.sign_sketches import BITS, may_link, outline, sketch, tolerance
 from skillatlas.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
@@ -77,6 +79,66 @@ def test_vectors_that_share_a_direction_seldom_meet_by_chance():
     assert more.sum() < 4**1.4 * fewer.sum()
 
 
+@pytest.mark.parametrize("dimension", [64, 512, 1_500])
+@pytest.mark.parametrize("cosine", [0.3, 0.9])
+def test_sketches_differ_as_often_as_their_angle_says(dimension, cosine):
+    rng = np.random.default_rng(6)
+    sparse = np.eye(dimension)[rng.integers(dimension, size=500)]
+    left = np.vstack([sparse, unit_rows(rng.standard_normal((500, dimension)))])
+    differing = sketch(left, 0) ^ sketch(at_cosine(left, cosine, rng), 0)
+    apart = np.bitwise_count(differing.view(np.uint64)).sum(axis=1)
+    chance = math.acos(cosine) / math.pi
+    assert apart.mean() == pytest.approx(BITS * chance, abs=2)
+    assert apart.std() < 1.1 * math.sqrt(BITS * chance * (1 - chance))
+
+
+def test_the_tolerance_is_just_above_the_binomial_quantile(spark):
+    def beyond(bits: float, chance: float) -> float:
+        more = range(math.floor(bits) + 1, BITS + 1)
+        return sum(math.comb(BITS, k) * chance**k * (1 - chance) ** (BITS - k) for k in more)
+
+    rows = [(cosine,) for cosine in (-7.0, -0.9, 0.0, 0.3, 0.67, 0.9, 0.99, 0.9999)]
+    cosines = small_table(spark, rows, "cosine double")
+    for cosine, bits in rows_of(cosines.select("cosine", tolerance(F.col("cosine"), 0.0005))):
+        chance = math.acos(max(cosine, -1)) / math.pi
+        assert beyond(bits, chance) <= 0.0005 < beyond(bits - 6, chance)
+
+
+def test_outlines_keep_linked_groups_whatever_their_tilts(spark):
+    rng = np.random.default_rng(7)
+    axis = np.eye(1, 64)
+    tilted = [at_cosine(axis, cosine, rng) for cosine in (1, -1, 0.99, 0.93, 0, -0.8)]
+    seeds = np.vstack([leaning(60, rng), *tilted])
+    seeds = np.vstack([seeds, at_cosine(seeds, 0.9001, rng)])
+    units = np.vstack([seeds, at_cosine(seeds[:20], 0.999, rng)])
+    owners = np.append(np.arange(len(seeds)), np.arange(20))
+    tilts, aside = FilterBank(0.9, None, axis[0]).split(units)
+    rows = list(zip(owners.tolist(), sketch(aside, 0).tolist(), tilts.tolist()))
+    members = small_table(spark, rows, "owner int, sketch array<bigint>, tilt double")
+    outlines = members.groupBy("owner").agg(outline("sketch", "tilt"))
+    is_like = may_link("of_a", "of_b", 0.9, 1e-5)
+    pairs = outlines.toDF("a", "of_a").join(outlines.toDF("b", "of_b"), is_like)
+    kept = set(rows_of(pairs.select("a", "b")))
+    assert {*map(tuple, owners[np.argwhere(units @ units.T >= 0.9)].tolist())} <= kept
+    assert len(kept) < len(seeds) ** 2 / 5
+
+
+def test_the_pairs_to_verify_follow_the_links_and_not_the_chance_meetings(spark, monkeypatch):
+    verified, verify = [], embedding_dedup._verify
+
+    def counting(members, groups, pairs, min_cosine):
+        verified.append(pairs.count())
+        return verify(members, groups, pairs, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", counting)
+    rng = np.random.default_rng(8)
+    seeds = leaning(3_800, rng)
+    units = np.vstack([seeds, at_cosine(seeds[:200], 0.9001, rng)])
+    frame = small_table(spark, list(enumerate(units.tolist())), EMBEDDINGS)
+    planted = near_duplicate_vectors(frame).where("vec_id >= 3800 and n_links > 0")
+    assert planted.count() >= 194 and verified[0] < len(units)
+
+
 def test_planted_pairs_are_found_however_near_the_shared_direction_they_lie(spark):
     rng = np.random.default_rng(5)
     axis = np.repeat(np.eye(1, 64), 12, axis=0)
