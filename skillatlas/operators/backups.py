@@ -3,22 +3,35 @@
 Employees are never compared pairwise. Equal skill sets are found by fingerprint, and from then on
 count as one. Every set, whatever its size, then gives off MinHash bands (Broder, 1997) and is
 compared exactly with a fixed number of leaders of each band, so the work is linear however many
-people share their skills. The exact search instead lets all sets meet that share a rare skill.
+people share their skills. The exact search instead lets all sets meet that share a rare skill, and
+compares just once all those that are alike in size and in their common skills.
+
+A set travels with two words: a bit for each of the commonest skills, and a sketch of the others.
+They rule out most pairs where these meet (Sandes et al., 2020), so few pairs are ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.plans.joins import attach, tiled_join
-from skillatlas.plans.lineage import Measured, materialize, measure
-from skillatlas.plans.ranking import number_rows
+from skillatlas.plans.lineage import Measured, materialize, materialize_as_table, measure
+from skillatlas.plans.ranking import number_rows, top_per_group
+from skillatlas.plans.sizing import in_tasks
 
 # 32 bands of three hashes bring two sets of similarity 0.6 together 99.96% of the time. The wider
 # bands single out close partners where the narrow ones are crowded.
 MINHASHES = 96
 BAND_WIDTHS = (3, 4, 6, 12)
 
-_CANDIDATE = ("set", "partner", "partner_size")
+# So many of the most widely held skills have a bit of their own, in one 64-bit word.
+COMMON_SKILLS = 64
+
+# A pair costs only a few instructions, so tiles can be large and their rows are copied less often.
+_TILE_ROWS = 4_096
+
+_SET = ("set", "size", "common", "sketch")
+_PARTNER = ("partner", "partner_size", "partner_common", "partner_sketch")
+_PAIR = ("set", "size", "partner", "partner_size")
 
 
 def employee_backups(
@@ -32,13 +45,13 @@ def employee_backups(
 
     More ``minhashes`` and more ``leaders`` for each band make it likelier that a person's best
     partner is among the candidates. With ``exact`` it always is, but the work then grows with the
-    square of the number of different sets that hold only common skills.
+    square of the number of different combinations of common skills, and of a rare skill's holders.
     """
     if leaders < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A band needs a leader, and min_similarity must be above 0 and at most 1.")
-    holdings = materialize(clean.select("employee_id", "skill"))
+    holdings = materialize_as_table(clean.select("employee_id", "skill"))
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(lane), "skill")) for lane in (1, 2)])
-    people = materialize(
+    people = materialize_as_table(
         holdings.groupBy("employee_id")
         .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
     )
@@ -46,7 +59,7 @@ def employee_backups(
         F.min("employee_id").alias("first"), F.max("employee_id").alias("last")
     )
     # Sets are numbered by size, so the lowest number under a signature is its smallest set.
-    sets = measure(number_rows(alike, [], ["size", "first"], "set"))
+    sets = measure(number_rows(alike, [], ["size", "first"], "set"), as_table=True)
     has_twin = F.col("first") != F.col("last")
 
     twin = F.when(F.col("employee_id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
@@ -58,14 +71,15 @@ def employee_backups(
     )
 
     first_holders = sets.select(F.col("first").alias("employee_id"), "set", "size")
-    contents = measure(attach(holdings, first_holders, "employee_id").drop("employee_id"))
+    contents = _described(attach(holdings, first_holders, "employee_id").drop("employee_id"))
     if exact:
-        met = _possible_partners(contents.frame, min_similarity)
+        met = _meetings(contents.frame.where(_is_rare()), min_similarity)
+        pairs = _verified(met, contents, min_similarity)
+        pairs = pairs.unionByName(_best_by_common_skills(contents.frame, min_similarity))
     else:
         met = _likely_partners(contents.frame, minhashes, leaders)
-    could_match = _similarity(F.least("size", "partner_size")) >= min_similarity
-    candidates = met.where((F.col("set") != F.col("partner")) & could_match).select(*_CANDIDATE)
-    best = _best_partners(_verified(candidates.distinct(), contents, min_similarity))
+        pairs = _verified(met, contents, min_similarity)
+    best = _best_partners(pairs)
     loners = sets.frame.where(~has_twin).select("set", F.col("first").alias("employee_id"))
     backups = sets.select(F.col("set").alias("partner"), F.col("first").alias("backup_id"))
     others = attach(best.join(loners, "set"), backups, "partner")
@@ -95,20 +109,99 @@ def _best_partners(pairs: DataFrame) -> DataFrame:
     return best.select("set", "match.*")
 
 
-def _possible_partners(contents: DataFrame, min_similarity: float) -> DataFrame:
-    """Each set with all smaller ones that could be similar enough (Xiao et al., 2008).
+def _described(contents: DataFrame) -> Measured:
+    """Each skill by its ``number`` and its ``rank`` in the set, both from the most widely held.
+
+    Every row also has the skill's ``hash`` and the two words of its set, ``common`` and ``sketch``.
+    """
+    rows = measure(contents, as_table=True)
+    holders = rows.frame.groupBy("skill").agg(F.count("*").alias("holders"))
+    numbers = number_rows(holders, [], [F.desc("holders"), "skill"], "number").drop("holders")
+    numbered = attach(rows.frame, numbers, "skill").select(
+        "set", "size", "number", F.xxhash64("skill").alias("hash")
+    )
+    in_order = Window.partitionBy("set").orderBy("number")
+    whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def word(is_included: Column, place: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, 64).cast("int"))
+        return F.bit_or(F.when(is_included, bit).otherwise(0)).over(whole_set)
+
+    described = in_tasks(numbered, rows.rows, "set").select(
+        "*",
+        F.row_number().over(in_order).alias("rank"),
+        word(~_is_rare(), F.col("number") - 1).alias("common"),
+        word(_is_rare(), F.col("hash")).alias("sketch"),
+    )
+    return measure(described, as_table=True)
+
+
+def _is_rare() -> Column:
+    return F.col("number") > COMMON_SKILLS
+
+
+def _shared_common() -> Column:
+    return F.bit_count(F.col("common").bitwiseAND(F.col("partner_common"))).cast("bigint")
+
+
+def _meetings(rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set with all up to its own number that could be similar enough (Xiao et al., 2008).
 
     Two sets that share ``n`` skills share one that is not among the ``n - 1`` commonest of either.
     """
-    holders = contents.groupBy("skill").agg(F.count("*").alias("holders"))
-    ranked = number_rows(attach(contents, holders, "skill"), "set", [F.desc("holders"), "skill"])
 
     def rarest(shared_at_least: float) -> DataFrame:
-        kept = ranked.where(F.col("rank") >= F.col("size") * (shared_at_least - 1e-9))
-        return materialize(kept.select("skill", "set", "size"))
+        return rows.where(F.col("rank") >= F.col("size") * (shared_at_least - 1e-9))
+
+    larger = rarest(min_similarity).select("number", *_SET)
+    smaller = rarest(2 * min_similarity / (1 + min_similarity)).select("number", *_as_partner())
+    return tiled_join(larger, smaller, "number", _TILE_ROWS).where("partner <= set")
 
-    smaller = rarest(2 * min_similarity / (1 + min_similarity)).toDF("skill", *_CANDIDATE[1:])
-    return tiled_join(rarest(min_similarity), smaller, "skill").where("partner < set")
+
+def _best_by_common_skills(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """Each set's best partner if only common skills counted as shared.
+
+    Sets of one size with the same common skills are of one kind, for which the last of them stands.
+    A pair that also shares a rare skill is underrated here, and so yields to its exact count.
+    """
+    may_match = F.bit_count("common") >= F.col("size") * (min_similarity - 1e-9)
+    eligible = contents.where(may_match & ~_is_rare())
+    members = eligible.where("rank = 1").select("set", "size", "common")
+    last_two = top_per_group(members, ["size", "common"], [F.desc("set")], 2)
+    kinds = materialize_as_table(
+        last_two.groupBy("size", "common").agg(
+            F.max("set").alias("last"), F.min("set").alias("second")
+        )
+    )
+    examples = eligible.join(kinds.select(F.col("last").alias("set")), "set", "semi")
+    met = _meetings(materialize_as_table(examples), min_similarity).where("partner < set")
+    is_similar = _similarity(F.col("shared_skills")) >= min_similarity
+    across = met.select(*_PAIR, _shared_common().alias("shared_skills")).where(is_similar)
+    # A kind can have thousands of matches. They collapse in a hash table, and are never sorted.
+    own, other = _PAIR[:2], _PAIR[2:]
+    turned = F.struct(*[F.col(old).alias(new) for old, new in zip(other + own, _PAIR)])
+    best = _best_partners(
+        across.select(F.inline(F.array(F.struct(*_PAIR), turned)), "shared_skills")
+        .groupBy(*own, "partner_size", "shared_skills")
+        .agg(F.max("partner").alias("partner"))
+    )
+    offers = kinds.join(best.withColumnRenamed("set", "last"), "last", "left")
+
+    def offer(partner: Column, size: str, shared: Column) -> Column:
+        sizes = F.col(size).alias("partner_size"), shared.alias("shared_skills")
+        return F.struct(partner.alias("partner"), *sizes)
+
+    own_kind = F.when(F.col("set") == F.col("last"), F.col("second")).otherwise(F.col("last"))
+    both = F.array(
+        offer(F.col("partner"), "partner_size", F.col("shared_skills")),
+        offer(own_kind, "size", F.bit_count("common").cast("bigint")),
+    )
+    pairs = attach(members, offers, ["size", "common"]).select("set", "size", F.inline(both))
+    return pairs.where((F.col("set") != F.col("partner")) & is_similar)
+
+
+def _as_partner() -> list[Column]:
+    return [F.col(own).alias(other) for own, other in zip(_SET, _PARTNER)]
 
 
 def _likely_partners(contents: DataFrame, minhashes: int, count: int) -> DataFrame:
@@ -120,35 +213,50 @@ def _likely_partners(contents: DataFrame, minhashes: int, count: int) -> DataFra
         for start in range(0, minhashes - width + 1, width)
     )
     signatures = materialize(
-        contents.withColumn("hash", F.xxhash64("skill"))
-        .groupBy("set", "size")
+        contents.groupBy(*_SET)
         .agg(F.expr(f"array({minima})").alias("minima"))
-        .select("set", "size", F.expr(f"array({bands})").alias("signatures"))
-    ).select("set", "size", F.explode("signatures").alias("signature"))
-
-    def leader(number: Column, size: Column) -> Column:
-        return F.struct(number.alias("partner"), size.alias("partner_size"))
+        .select(*_SET, F.expr(f"array({bands})").alias("signatures"))
+    ).select(*_SET, F.explode("signatures").alias("signature"))
 
     lots = [F.xxhash64("signature", "set", *[F.lit(0)] * draw) for draw in range(count - 1)]
-    drawn = [leader(F.min_by("set", lot), F.min_by("size", lot)) for lot in lots]
+    drawn = [F.min_by(F.struct(*_as_partner()), lot) for lot in [*lots, F.col("set")]]
     leaders = (
         signatures.groupBy("signature")
         .agg(
-            F.array(*drawn, leader(F.min("set"), F.min("size"))).alias("leaders"),
+            F.array(*drawn).alias("leaders"),
             F.count("*").alias("sets"),
         )
         .where(F.col("sets") > 1)
     )
-    return attach(signatures, leaders, "signature").select("set", "size", F.inline("leaders"))
+    return attach(signatures, leaders, "signature").select(*_SET, F.inline("leaders"))
 
 
-def _verified(candidates: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:
-    """The candidate pairs that are similar enough, counted on the skills and not on hashes."""
-    own_skills = attach(contents.frame, candidates, "set")
-    partner_skills = contents.select(F.col("set").alias("partner"), "skill")
+def _verified(met: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:
+    """The pairs that are similar enough, counted on the skills and not on hashes.
+
+    Each bit in which two sets differ stands for a skill that only one of them holds. Rare skills
+    are looked up only for the pairs that this leaves, and only if their sketches overlap.
+    """
+    differing = F.expr("bit_count(common ^ partner_common) + bit_count(sketch ^ partner_sketch)")
+    in_both = F.shiftright(F.col("size") + F.col("partner_size") - differing, 1)
+    at_most = F.least(in_both, "size", "partner_size")
+    candidates = materialize_as_table(
+        met.where((F.col("set") != F.col("partner")) & (_similarity(at_most) >= min_similarity))
+        .select(
+            *_PAIR,
+            _shared_common().alias("shared_skills"),
+            F.expr("(sketch & partner_sketch) != 0").alias("overlaps"),
+        )
+        .distinct()
+    )
+    rare = contents.where(_is_rare()).select("set", "number")
+    own_skills = attach(rare.frame, candidates.where("overlaps"), "set")
+    partner_skills = rare.select(F.col("set").alias("partner"), "number")
+    shared_rare = attach(own_skills, partner_skills, ["partner", "number"], "semi")
     return (
-        attach(own_skills, partner_skills, ["partner", "skill"], "semi")
-        .groupBy(*_CANDIDATE, "size")
-        .agg(F.count("*").alias("shared_skills"))
+        candidates.select(*_PAIR, "shared_skills")
+        .unionByName(shared_rare.select(*_PAIR, F.lit(1).alias("shared_skills")))
+        .groupBy(*_PAIR)
+        .agg(F.sum("shared_skills").alias("shared_skills"))
         .where(_similarity(F.col("shared_skills")) >= min_similarity)
     )
