@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skillatlas.operators.affinity import holdings_of
 from skillatlas.operators.profiles import holder_counts
-from skillatlas.operators.snapshots import Dates, is_on, snapshot_dates
+from skillatlas.operators.snapshots import Dates, by_claim, is_on, snapshot_dates
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import materialize, materialize_as_table, measure
 from skillatlas.plans.pairs import shared_holders
-from skillatlas.plans.ranking import number_rows, top_per_group
+from skillatlas.plans.ranking import Order, number_rows, top_per_group
+from skillatlas.plans.sizing import in_tasks
 from skillatlas.schemas import CLAIM_KEY
 
 # A share is taken as if this many more people had not followed, which discounts rare skills.
@@ -18,6 +19,12 @@ DOUBT = 5
 # How strongly a suggestion is discounted for being popular anyway.
 _POPULARITY_EXPONENT = 0.25
 
+# A skill's options travel together in lists of this length.
+OPTIONS_PER_PAGE = 16
+
+# Somebody who asks for more options of each skill than this is served by several tasks.
+BROAD_DEPTH = 512
+
 
 def recommend_skills(clean: DataFrame, k: int = 5, past: DataFrame | None = None) -> DataFrame:
     """``k`` skills for each employee: those that one of their own skills speaks for most strongly.
@@ -34,21 +41,82 @@ def recommend_skills(clean: DataFrame, k: int = 5, past: DataFrame | None = None
     ranked = number_rows(neighbours, "skill", [F.desc("vote"), "other"], "place")
     # Among this many neighbours of any skill are k that the person lacks, if there are so many.
     depths = held.groupBy("employee_id").agg((F.count("*") + k - 1).alias("depth"))
-    tallies = (
-        leading_options(attach(held, depths, "employee_id"), ranked)
-        .select("employee_id", F.col("other").alias("skill"), "vote")
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(*CLAIM_KEY)
-        .agg(F.max("vote").alias("votes"), F.bool_or(F.isnull("vote")).alias("is_held"))
-        .where(~F.col("is_held"))
-    )
-    best = top_per_group(tallies, "employee_id", [F.desc("votes"), "skill"], k)
-    voted = materialize(best.select(*CLAIM_KEY, "rank"))
+    asking = attach(held, depths, "employee_id")
+    best = best_options(asking, ranked, "other", [F.desc("vote"), "other"], k)
+    voted = materialize_as_table(best.select("employee_id", F.col("other").alias("skill"), "rank"))
     return _topped_up(voted, held, k).select(
         "employee_id", F.col("rank").alias("recommendation_rank"), "skill"
     )
 
 
+def best_options(
+    held: DataFrame, options: DataFrame, target: str, order: Order, k: int
+) -> DataFrame:
+    """Each employee's first ``k`` options in ``order``, for different skills that they lack.
+
+    Each held ``skill`` offers its options from ``place`` 1 to the employee's ``depth``, and each
+    option names a skill as its ``target``. An employee's offers meet in one shuffle, whose tasks
+    are sized by the number of offers. The result has their ``rank``.
+    """
+    is_broad = F.col("depth") > BROAD_DEPTH
+    asking = measure(
+        held.select(*CLAIM_KEY, "depth"),
+        as_table=True,
+        offers=F.sum(F.when(~is_broad, F.col("depth") + 1)),
+        broad=F.count_if(is_broad),
+    )
+    details = [column for column in options.columns if column not in ("skill", "place")]
+    pages = materialize_as_table(
+        options.groupBy("skill", _page_of("place").alias("page")).agg(
+            F.sort_array(F.collect_list(F.struct("place", *details))).alias("options")
+        )
+    )
+    # Employee ids tend to begin alike, so that they sort much faster behind their hash.
+    person = ["id_hash", "employee_id"]
+
+    def best_of(offered: DataFrame) -> DataFrame:
+        # The null option stands for the held skill itself, and outranks all that name it.
+        listed = F.concat(F.coalesce("options", F.array()), F.array(F.lit(None)))
+        rows = offered.select(*person, "skill", F.explode(listed).alias("option")).select(
+            *person,
+            F.isnull("option").alias("is_held"),
+            F.coalesce(f"option.{target}", "skill").alias(target),
+            *[f"option.{column}" for column in details if column != target],
+        )
+        firsts = top_per_group(rows, [*person, target], [F.desc("is_held"), *order], 1)
+        best = top_per_group(firsts.where(~F.col("is_held")), person, order, k)
+        return best.select("employee_id", *details, "rank")
+
+    offered = _leading_pages(asking.frame.where(~is_broad), pages)
+    best = best_of(in_tasks(offered, asking.totals["offers"] or 0, "id_hash"))
+    if asking.totals["broad"]:
+        best = best.unionByName(best_of(_leading_pages(asking.frame.where(is_broad), pages)))
+    return best
+
+
+def _page_of(place: str) -> Column:
+    return F.floor((F.col(place) - 1) / OPTIONS_PER_PAGE)
+
+
+def _leading_pages(held: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each held ``skill`` with its ``options`` up to the row's ``depth``, a page in each row.
+
+    The join is on the page too, so the many holders of a popular skill never meet all its options.
+    """
+    is_deep = F.col("depth") > OPTIONS_PER_PAGE
+    lengths = pages.where("page > 0").groupBy("skill").agg(F.max("page").alias("last"))
+    later = F.explode(F.sequence(F.lit(1), F.least(_page_of("depth"), "last")))
+    asked = held.withColumn("page", F.lit(0)).unionByName(
+        attach(held.where(is_deep), lengths, "skill").withColumn("page", later).drop("last")
+    )
+    wanted = F.least(F.col("depth") - F.col("page") * OPTIONS_PER_PAGE, F.lit(OPTIONS_PER_PAGE))
+    return attach(asked, pages.hint("merge"), ["skill", "page"], "left").select(
+        F.xxhash64("employee_id").alias("id_hash"),
+        *CLAIM_KEY,
+        F.slice("options", 1, wanted.cast("int")).alias("options"),
+    )
+
+
 def leading_options(held: DataFrame, options: DataFrame) -> DataFrame:
     """Join each held ``skill`` to its options from ``place`` 1 to the row's own ``depth``.
 
@@ -119,7 +187,7 @@ def backtest_recommendations(history: DataFrame, dates: Dates = None, k: int = 5
     """
     dates = snapshot_dates(history, dates)
     claims = materialize_as_table(
-        history.groupBy(*CLAIM_KEY).agg(
+        by_claim(history).groupBy(*CLAIM_KEY).agg(
             F.bool_or(is_on(*dates[:-1])).alias("is_past"),
             F.bool_or(is_on(*dates[-2:-1])).alias("is_base"),
             F.bool_or(is_on(*dates[-1:])).alias("acquired"),

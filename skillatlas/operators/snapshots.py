@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from skillatlas.functions.fields import compact_date, date_in_file_name, empty_as_null
 from skillatlas.functions.literals import array_literal
 from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims, scored_records
-from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.plans.sizing import in_tasks
+from skillatlas.schemas import CLAIM_KEY, RECORD_COLUMNS
 from skillatlas.sources.tables import small_table
 
 # Up to this many uploads are picked out by a plain condition, and more by a join.
@@ -124,6 +125,14 @@ def snapshot_dates(history: DataFrame, known: Dates = None) -> list[date]:
     return sorted(day for (day,) in history.select("snapshot_date").distinct().collect())
 
 
+def by_claim(history: DataFrame) -> DataFrame:
+    """Employee, skill and date of each row, with all dates of a claim in one task of bounded size.
+
+    A claim hardly repeats within an upload, so aggregating before the shuffle would save nothing.
+    """
+    return in_tasks(history.select("snapshot_date", *CLAIM_KEY), history.count(), *CLAIM_KEY)
+
+
 def _date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 

@@ -6,12 +6,15 @@ prefix filtering (Chaudhuri et al., 2006): among the holders that share a pair,
 held back without losing a pair, and are looked up afterwards for just the pairs that were found.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillatlas.plans.joins import attach, tiled_join
 from skillatlas.plans.lineage import Measured, materialize, measure
 from skillatlas.plans.ranking import top_per_group
+from skillatlas.plans.sizing import in_tasks
 
 # A holder with more rows than this is not paired up in full.
 LARGE_HOLDER_ROWS = 512
@@ -47,8 +50,14 @@ def shared_holders_across(
 
 
 def _large_holders(rows: DataFrame) -> Measured:
-    sizes = rows.groupBy("holder").agg(F.count("*").alias("bulk"))
-    return measure(sizes.where(F.col("bulk") > LARGE_HOLDER_ROWS))
+    """The large holders, with a bound on the ``pairs`` that all the others make as its total."""
+    is_large = F.col("bulk") > LARGE_HOLDER_ROWS
+    sizes = measure(
+        rows.groupBy("holder").agg(F.count("*").alias("bulk")),
+        as_table=True,
+        pairs=F.sum(F.when(~is_large, F.expr("bulk * (bulk + 1) div 2"))),
+    )
+    return replace(measure(sizes.frame.where(is_large)), totals=sizes.totals)
 
 
 def _with_frequent_items(rows: DataFrame, large: Measured, min_shared: int) -> DataFrame:
@@ -72,7 +81,12 @@ def _count_pairs(
     left: DataFrame, right: DataFrame, large: Measured, min_shared: int, keep: Column
 ) -> DataFrame:
     shared, is_ordinary = F.count("*").alias("shared"), F.isnull("bulk")
-    met = _side(left.where(is_ordinary), "a").join(_side(right.where(is_ordinary), "b"), "holder")
+    # A task counts its pairs in memory, so it is they that decide how many holders it gets.
+    ordinary_a, ordinary_b = (
+        in_tasks(rows.where(is_ordinary), large.totals["pairs"] or 0, "holder")
+        for rows in (left, right)
+    )
+    met = _side(ordinary_a, "a").join(_side(ordinary_b, "b"), "holder")
     if large.rows == 0:
         return met.where(keep).groupBy(*_PAIR).agg(shared).where(F.col("shared") >= min_shared)
 

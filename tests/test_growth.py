@@ -2,9 +2,10 @@
 
 import random
 
+from skillatlas.operators import recommendations
 from skillatlas.operators.backups import employee_backups
 from tests.builders import clean_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.effort import effort
 
 
@@ -34,3 +35,20 @@ def test_exact_backups_shuffle_no_pairs_of_common_skills(spark, no_broadcast):
             [(name, *match) for name, match in best.items() if match[0] >= 0.6],
         )
     assert spent.rows_shuffled < 150 * len(people)
+
+
+def test_recommendations_shuffle_lists_of_neighbours_and_miss_none(
+    spark, no_broadcast, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "BROAD_DEPTH", 40)
+    rng, skills = random.Random(5), [f"S{n}" for n in range(50)]
+    people = {f"e{n}": set(rng.sample(skills, 30 if n else 44)) for n in range(200)}
+    clean = clean_table(spark, people)
+    model = sorted(rows_of(recommendations.skill_neighbours(clean)), key=lambda v: (-v[2], v[1]))
+    expected = []
+    for name, own in people.items():
+        lacking = dict.fromkeys(to for skill, to, _ in model if skill in own and to not in own)
+        expected += [(name, rank, skill) for rank, skill in enumerate([*lacking][:5], 1)]
+    with effort(spark) as spent:
+        assert_rows(recommendations.recommend_skills(clean), expected)
+    assert spent.rows_shuffled < sum(len(own) ** 2 for own in people.values())
