@@ -26,6 +26,9 @@ BAND_WIDTHS = (3, 4, 6, 12)
 # So many of the most widely held skills have a bit of their own, in one 64-bit word.
 COMMON_SKILLS = 64
 
+# A band is crowded if it holds more than this many out of an even sample of the sets.
+CROWD, SAMPLED_SETS = 16, 4_096
+
 # A pair costs only a few instructions, so tiles can be large and their rows are copied less often.
 _TILE_ROWS = 4_096
 
@@ -77,7 +80,7 @@ def employee_backups(
         pairs = _verified(met, contents, min_similarity)
         pairs = pairs.unionByName(_best_by_common_skills(contents.frame, min_similarity))
     else:
-        met = _likely_partners(contents.frame, minhashes, leaders)
+        met = _likely_partners(contents.frame, sets.rows, minhashes, leaders)
         pairs = _verified(met, contents, min_similarity)
     best = _best_partners(pairs)
     loners = sets.frame.where(~has_twin).select("set", F.col("first").alias("employee_id"))
@@ -204,31 +207,41 @@ def _as_partner() -> list[Column]:
     return [F.col(own).alias(other) for own, other in zip(_SET, _PARTNER)]
 
 
-def _likely_partners(contents: DataFrame, minhashes: int, count: int) -> DataFrame:
-    """Each set with ``count`` leaders of each of its bands: the smallest set, and others by lot."""
+def _likely_partners(contents: DataFrame, sets: int, minhashes: int, count: int) -> DataFrame:
+    """Each set with ``count`` leaders of each of its bands: the smallest set, and others by lot.
+
+    Most bands hold a few sets, and find their leaders in a single shuffle. The leaders of crowded
+    bands are broadcast instead: the sample bounds their number, and their sets stay where they are.
+    """
     minima = ", ".join(f"min(xxhash64(hash, {number}))" for number in range(minhashes))
-    bands = ", ".join(
+    bands = [
         f"xxhash64(slice(minima, {start + 1}, {width}))"
         for width in BAND_WIDTHS
         for start in range(0, minhashes - width + 1, width)
-    )
+    ]
     signatures = materialize(
-        contents.groupBy(*_SET)
+        in_tasks(contents.select(*_SET, "hash"), sets * len(bands), "set")
+        .groupBy(*_SET)
         .agg(F.expr(f"array({minima})").alias("minima"))
-        .select(*_SET, F.expr(f"array({bands})").alias("signatures"))
+        .select(*_SET, F.expr(f"array({', '.join(bands)})").alias("signatures"))
     ).select(*_SET, F.explode("signatures").alias("signature"))
 
     lots = [F.xxhash64("signature", "set", *[F.lit(0)] * draw) for draw in range(count - 1)]
     drawn = [F.min_by(F.struct(*_as_partner()), lot) for lot in [*lots, F.col("set")]]
-    leaders = (
-        signatures.groupBy("signature")
-        .agg(
-            F.array(*drawn).alias("leaders"),
-            F.count("*").alias("sets"),
-        )
-        .where(F.col("sets") > 1)
+    sample = signatures.where(F.col("set") % max(1, sets // SAMPLED_SETS) == 0)
+    crowded = sample.groupBy("signature").count().where(F.col("count") > CROWD)
+    known = materialize(
+        signatures.join(F.broadcast(crowded), "signature", "semi")
+        .groupBy("signature")
+        .agg(F.array(*drawn).alias("leaders"))
+    )
+    others = signatures.join(F.broadcast(known.select("signature")), "signature", "anti")
+    band = Window.partitionBy("signature")
+    led = in_tasks(others, sets * len(bands), "signature").withColumn(
+        "leaders", F.array(*[leader.over(band) for leader in drawn])
     )
-    return attach(signatures, leaders, "signature").select(*_SET, F.inline("leaders"))
+    met = led.unionByName(signatures.join(F.broadcast(known), "signature"))
+    return met.select(*_SET, F.inline("leaders"))
 
 
 def _verified(met: DataFrame, contents: Measured, min_similarity: float) -> DataFrame:

@@ -52,3 +52,11 @@ def test_recommendations_shuffle_lists_of_neighbours_and_miss_none(
     with effort(spark) as spent:
         assert_rows(recommendations.recommend_skills(clean), expected)
     assert spent.rows_shuffled < sum(len(own) ** 2 for own in people.values())
+
+
+def test_likely_backups_shuffle_each_band_at_most_once(spark, no_broadcast):
+    people = similar_people(1_000)
+    with effort(spark) as spent:
+        found = rows_of(employee_backups(clean_table(spark, people)))
+    assert len(found) > 800 and spent.rows_shuffled < 200 * len(people)
+    assert all(shared == len(people[one] & people[other]) for one, other, shared, _ in found)
