@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skillatlas.operators.snapshots import is_on
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import measure, scratch_folder
+from skillatlas.plans.lineage import Measured, measure, scratch_folder
+from skillatlas.plans.sieve import with_suspects
 from skillatlas.schemas import HISTORY, PURGE_REPORT
 from skillatlas.sources.folders import replacing
 from skillatlas.sources.tables import small_table
@@ -105,12 +106,21 @@ def _stage(history: HistoryTable, current: DataFrame, path: str) -> bool:
         if not leavers.rows:
             return False
         spanned = [day for day in dates if leavers.totals["first"] <= day <= leavers.totals["last"]]
-        marked = attach(rows.where(is_on(*spanned)), leavers, "employee_id", "left")
+        marked = _with_last_dates(rows.where(is_on(*spanned)), leavers)
         nameless = {column: F.when(F.isnull("last_date"), F.col(column)) for column in _PERSONAL}
         replacing(marked.withColumns(nameless).select(*rows.columns)).parquet(path)
     return True
 
 
+def _with_last_dates(rows: DataFrame, leavers: Measured) -> DataFrame:
+    """Give the leavers' rows their ``last_date``. Hardly any of the other rows are shuffled."""
+    if leavers.fits_broadcast:
+        return attach(rows, leavers, "employee_id", "left")
+    sieved = with_suspects(rows, leavers.frame, ["employee_id"])
+    suspects = attach(sieved.where("is_suspect"), leavers, "employee_id", "left")
+    return suspects.unionByName(sieved.where(~F.col("is_suspect")), allowMissingColumns=True)
+
+
 def _totals(rows: DataFrame) -> DataFrame:
     years = "years_experience"
     sums = (F.count("*"), F.sum("proficiency_score"), F.sum(years), F.count(years))

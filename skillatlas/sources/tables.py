@@ -64,8 +64,11 @@ def publish_table(frame: DataFrame, name: str, path: str) -> DataFrame:
     return register_table(frame.sparkSession, name, path)
 
 
-def replace_dates(frame: DataFrame, path: str) -> None:
-    """In a table stored by ``snapshot_date``, replace just the dates that occur in the frame."""
-    by_date = frame.hint("rebalance", "snapshot_date")
+def replace_dates(frame: DataFrame, path: str, shuffle: bool = True) -> None:
+    """In a table stored by ``snapshot_date``, replace just the dates that occur in the frame.
+
+    Without ``shuffle`` each task writes a file to each of its dates, so it should hold few.
+    """
+    by_date = frame.hint("rebalance", "snapshot_date") if shuffle else frame
     writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(path)

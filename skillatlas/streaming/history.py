@@ -1,7 +1,9 @@
 """The history table, kept current as dated uploads arrive."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from skillatlas.functions.fields import date_in_file_name
 from skillatlas.operators.cleaning import drop_null_keys, keep_best_claims
 from skillatlas.operators.snapshots import is_on, scored_snapshots
+from skillatlas.plans import sizing
 from skillatlas.plans.lineage import scratch_folder
 from skillatlas.schemas import (
     CLEAN,
@@ -26,6 +29,9 @@ from skillatlas.streaming.follower import Follower
 
 _LEDGER = "snapshot_date date, uploaded_at timestamp_ntz, has_rows boolean"
 
+# The size of each upload is estimated from one in this many rows.
+SAMPLE_STEP = 10_007
+
 
 class HistoryTable(Follower):
     """Clean rows in ``<path>/history``, partitioned by date. A batch rewrites only its own dates.
@@ -71,25 +77,26 @@ class HistoryTable(Follower):
         ledger = {row.snapshot_date: row for row in self._ledger.latest(before=version).collect()}
         shown = {day: row.uploaded_at for day, row in ledger.items()}
         with scratch_folder(self.spark, "uploads") as staged:
+            sizes = _stage(batch, staged)
             affected = {
                 day: uploaded_at
-                for day, uploaded_at in _stage(batch, staged).items()
+                for day, uploaded_at in dict(sorted(sizes)).items()
                 if uploaded_at >= shown.get(day, uploaded_at)
             }
             if affected:
                 continued = [day for day in affected if affected[day] == shown.get(day)]
                 arrived = self.spark.read.schema(UPLOADS).parquet(staged)
-                filled = self._rewrite(arrived, affected, continued, version)
+                filled = self._rewrite(arrived, affected, sizes, continued, version)
                 self.empty_dates((affected.keys() & shown.keys()) - filled)
                 ledger |= {day: (day, moment, day in filled) for day, moment in affected.items()}
         entries = small_table(self.spark, list(ledger.values()), _LEDGER)
         self._ledger.write_once(version, lambda: entries.coalesce(1))
 
-    def write_dates(self, rows: DataFrame) -> set[date]:
+    def write_dates(self, rows: DataFrame, shuffle: bool = True) -> set[date]:
         """Replace the dates that occur in the clean rows, and return them."""
         written = Observation()
         observed = rows.observe(written, F.collect_set("snapshot_date").alias("dates"))
-        replace_dates(observed, self.rows_path)
+        replace_dates(observed, self.rows_path, shuffle)
         return set(written.get["dates"])
 
     def empty_dates(self, dates: Iterable[date]) -> None:
@@ -106,26 +113,48 @@ class HistoryTable(Follower):
             replacing(no_rows).parquet(f"{self._carried.path}/{folder}")
 
     def _rewrite(
-        self, batch: DataFrame, uploads: dict, continued: list[date], version: int
+        self, batch: DataFrame, uploads: dict, sizes: dict, continued: list[date], version: int
     ) -> set[date]:
         """Write the dates of ``uploads``, and return those that have clean rows."""
         rows = scored_snapshots(batch, uploads)
+        per_date = Counter({day: sizes[day, uploaded_at] for day, uploaded_at in uploads.items()})
         if continued:
             # The rows so far are put aside first, so a stop during the rewrite cannot lose them.
             self._carried.write_once(version, lambda: self.read().where(is_on(*continued)))
-            rows = rows.unionByName(self._carried.read([version]))
-        return self.write_dates(keep_best_claims(rows, by=["snapshot_date"]))
+            carried = self._carried.read([version])
+            per_date.update(dict(carried.groupBy("snapshot_date").count().collect()))
+            rows = rows.unionByName(carried)
+        clean = keep_best_claims(_in_lots(rows, per_date), by=["snapshot_date", "lot"])
+        return self.write_dates(clean.drop("lot"), shuffle=False)
+
+
+def _in_lots(rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Deal each date's employees to as many tasks of its own as its rows need, named by ``lot``.
+
+    A task can then both clean its rows and write them as one file, with no further shuffle.
+    """
+    counts = [size // sizing.ROWS_PER_TASK + 1 for size in sizes.values()]
+    spans = list(zip(sizes, accumulate(counts, initial=0), counts))
+    lots = small_table(rows.sparkSession, spans, "snapshot_date date, first int, count int")
+    lot = (F.col("first") + F.pmod(F.xxhash64("employee_id"), F.col("count"))).cast("int")
+    placed = rows.join(F.broadcast(lots), "snapshot_date").select(*rows.columns, lot.alias("lot"))
+    return placed.repartitionById(sum(counts), "lot")
 
 
-def _stage(batch: DataFrame, folder: str) -> dict[date, datetime]:
-    """Store the usable rows of dated uploads, and learn each date's last upload in the same pass.
+def _stage(batch: DataFrame, folder: str) -> dict[tuple[date, datetime], int]:
+    """Store the usable rows of dated uploads, and learn each upload's rough size in the same pass.
 
     Spark can prune neither the columns nor the rows of a micro-batch, so this is its only reader.
     """
     seen = Observation()
     dated = batch.withColumn("snapshot_date", date_in_file_name("file_name"))
     is_dated = F.isnotnull("snapshot_date")
-    uploads = F.collect_set(F.when(is_dated, F.struct("snapshot_date", "uploaded_at")))
-    usable = drop_null_keys(dated.observe(seen, uploads.alias("uploads")).where(is_dated))
-    usable.drop("snapshot_date").write.parquet(folder)
-    return dict(sorted(seen.get["uploads"]))
+    upload = F.when(is_dated, F.struct("snapshot_date", "uploaded_at"))
+    observed = dated.withColumn("serial", F.monotonically_increasing_id()).observe(
+        seen,
+        F.collect_set(upload).alias("uploads"),
+        F.collect_list(F.when(F.col("serial") % SAMPLE_STEP == 0, upload)).alias("sample"),
+    )
+    drop_null_keys(observed.where(is_dated)).drop("snapshot_date", "serial").write.parquet(folder)
+    sample = Counter(map(tuple, seen.get["sample"]))
+    return {found: sample[found] * SAMPLE_STEP for found in map(tuple, seen.get["uploads"])}

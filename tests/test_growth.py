@@ -1,10 +1,14 @@
 """Costly steps move and hold only what they must, and still give the plain results."""
 
 import random
+from datetime import datetime
 
+from skillatlas.jobs.retention import PurgeReport, purge_leavers
 from skillatlas.operators import recommendations
 from skillatlas.operators.backups import employee_backups
-from tests.builders import clean_table
+from skillatlas.plans import sizing
+from skillatlas.streaming import history
+from tests.builders import claim, clean_table, input_table
 from tests.compare import assert_rows, rows_of
 from tests.effort import effort
 
@@ -60,3 +64,27 @@ def test_likely_backups_shuffle_each_band_at_most_once(spark, no_broadcast):
         found = rows_of(employee_backups(clean_table(spark, people)))
     assert len(found) > 800 and spent.rows_shuffled < 200 * len(people)
     assert all(shared == len(people[one] & people[other]) for one, other, shared, _ in found)
+
+
+def snapshots(spark, headcounts: dict[str, int], skills: int):
+    rows = [
+        (f"s_{day}.csv", datetime(2025, 1, 1), *claim(f"e{person}", f"S{skill}"))
+        for day, headcount in headcounts.items()
+        for person in range(headcount)
+        for skill in range(skills)
+    ]
+    return input_table(spark, "skill_uploads", rows)
+
+
+def test_storing_and_purging_each_shuffle_a_row_once(spark, tmp_path, no_broadcast, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 800)
+    monkeypatch.setattr(history, "SAMPLE_STEP", 7)
+    table = history.HistoryTable(spark, str(tmp_path))
+    with effort(spark) as spent:
+        table.absorb(snapshots(spark, {"20240101": 51, "20240201": 50}, 40), 1)
+    assert spent.rows_shuffled < 1.1 * 101 * 40
+    assert len(list(tmp_path.glob("history/*2024-01-01/*.parquet"))) == 3
+    with effort(spark) as spent:
+        assert purge_leavers(table, clean_table(spark, {"e0": "A"})) == PurgeReport(40, 1)
+    assert spent.rows_shuffled < 1.5 * 51 * 40
+    assert table.read().count() == 100 * 40
