@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +26,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with some other settings. The session itself stays as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # Joining a running session can leave settings in it that only the context may hold.
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
+    return session

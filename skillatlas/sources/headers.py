@@ -17,6 +17,7 @@ from skillatlas.functions.csv_cells import header_layout
 from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import Measured
 from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.session import session_with
 from skillatlas.sources.tables import small_table
 
 # A large file, and each of a few, gets a task that stops at its header. Many small files share
@@ -156,9 +157,7 @@ def _openings(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Col
     In a copy of the session, each file is one task. The limit ends every task at its first line,
     and that is observed on its way to the limit.
     """
-    session, settings = spark.newSession(), spark.conf.getAll | _A_TASK_FOR_EACH_FILE
-    for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    session = session_with(spark, _A_TASK_FOR_EACH_FILE)
     lines, seen = _filled_lines(session, paths, recursive, is_wanted), Observation()
     observed = lines.observe(seen, F.collect_set(F.struct("file_path", "line")).alias("lines"))
     observed.limit(1).write.format("noop").mode("append").save()
