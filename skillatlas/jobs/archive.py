@@ -7,8 +7,10 @@ writing is Spark's, so it may lie in any store that the session is configured fo
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import Measured, measure, scratch_folder
 from skillatlas.plans.ranking import number_rows
 from skillatlas.schemas import RECORD_COLUMNS, RECORDS, UPLOADS
+from skillatlas.session import session_with
 from skillatlas.sources.folders import exists, is_complete, is_within, replacing
 from skillatlas.sources.headers import LENIENT, file_listing
 from skillatlas.sources.tables import small_table
@@ -43,6 +46,14 @@ _REPORT = (
 _COUNTS = ("n_records", "n_cells", "n_characters")
 _NAMED_IN_AN_ERROR = 20
 
+# Spark fills tasks by bytes, and would give one task a dozen of the files that are compressed best
+# and take longest. With these settings a full file is a task, and only small ones share one.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 class DamagedArchiveError(OSError):
     """The files of an archive do not hold the records that they should."""
@@ -149,24 +160,37 @@ def _proof() -> list[Column]:
 
 
 def _write_files(placed: DataFrame, compressions: list[str], location: str) -> None:
-    """A write has one compression. For several, the rows are first sorted out in one pass."""
+    """A write has one compression. For several, the rows are first sorted out in one pass.
+
+    The writes run side by side, so that no core waits for the last task of a slow compression.
+    """
     spark = placed.sparkSession
+
+    def write(compression: str) -> None:
+        own = placed.where(F.col("compression") == compression).drop("compression")
+        writer = replacing(own.hint("rebalance", "upload")).partitionBy("upload")
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
+            f"{location}/files/{compression}",
+            compression=compression,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            **CSV_DIALECT,
+        )
+
     with scratch_folder(spark, "archive") as staged:
         if len(compressions) > 1:
-            placed.write.parquet(staged, partitionBy="compression")
-            placed = spark.read.schema(placed.schema).parquet(staged)
+            writer = placed.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+            writer.parquet(staged, partitionBy="compression")
+            placed = session_with(spark, _SMALL_TASKS).read.schema(placed.schema).parquet(staged)
         # Writing no rows clears what a stopped attempt left under another compression.
         begun = [name for name in COMPRESSIONS if exists(spark, f"{location}/files/{name}")]
-        for compression in sorted({*compressions, *begun}):
-            own = placed.where(F.col("compression") == compression).drop("compression")
-            writer = replacing(own.hint("rebalance", "upload")).partitionBy("upload")
-            writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-                f"{location}/files/{compression}",
-                compression=compression,
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-                **CSV_DIALECT,
-            )
+        with ThreadPoolExecutor(len(COMPRESSIONS)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(spark)(write), compression)
+                for compression in sorted({*compressions, *begun})
+            ]
+        for finished in writes:
+            finished.result()
 
 
 def _read_files(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
@@ -178,7 +202,8 @@ def _read_files(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
     file = F.substring_index("file_path", "/", -3).alias("file")
     listing = file_listing(spark, folder, recursive=True)
     present = listing.select(file, F.col("file_size").alias("bytes"))
-    rows = RecordFiles(spark, folder, recursive=True).read_by_file(multiLine=True, **LENIENT)
+    files = RecordFiles(session_with(spark, _SMALL_TASKS), folder, recursive=True)
+    rows = files.read_by_file(multiLine=True, **LENIENT)
     return present, rows.select(file, *RECORD_COLUMNS)
 
 

@@ -3,12 +3,16 @@
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from skillatlas.jobs import archive
 from skillatlas.jobs.retention import PurgeReport, purge_leavers
 from skillatlas.operators import recommendations
 from skillatlas.operators.backups import employee_backups
 from skillatlas.plans import sizing
+from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.streaming import history
-from tests.builders import claim, clean_table, input_table
+from tests.builders import claim, clean_table, csv_line, input_table
 from tests.compare import assert_rows, rows_of
 from tests.effort import effort
 
@@ -88,3 +92,19 @@ def test_storing_and_purging_each_shuffle_a_row_once(spark, tmp_path, no_broadca
         assert purge_leavers(table, clean_table(spark, {"e0": "A"})) == PurgeReport(40, 1)
     assert spent.rows_shuffled < 1.5 * 51 * 40
     assert table.read().count() == 100 * 40
+
+
+def test_full_files_of_an_archive_do_not_share_a_task(spark, tmp_path):
+    folder = tmp_path / "files" / "none" / "upload=1"
+    folder.mkdir(parents=True)
+    lines = map(csv_line, [RECORD_COLUMNS, *[claim("e1", "x" * 50_000)] * 90])
+    text = "\n".join(lines)
+    for part in range(3):
+        (folder / f"part-{part}.csv").write_text(text)
+    # As if there were many more files than cores.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        _, rows = archive._read_files(spark, str(tmp_path))
+        assert_rows(rows.groupBy(F.spark_partition_id()).count().select("count"), [(90,)] * 3)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
