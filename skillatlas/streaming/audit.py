@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import date_in_file_name, normalized
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize
+from skillatlas.plans.lineage import materialize, measure, scratch_folder
+from skillatlas.plans.sizing import in_tasks
 from skillatlas.schemas import CLAIM_KEY, UPLOAD_LOG_TABLE
 from skillatlas.streaming.follower import Follower
 
@@ -19,14 +20,32 @@ _LOG = (
 )
 
 
-def upload_claims(uploads: DataFrame) -> DataFrame:
-    """Each upload's distinct claims with their ``copies``; unusable rows share one null claim."""
+def upload_claims(uploads: DataFrame, scratch: str) -> DataFrame:
+    """Each upload's distinct claims with their ``copies``; unusable rows share one null claim.
+
+    The uploads are read once, and their claims wait in the folder ``scratch`` to be merged.
+    """
     is_usable = (F.col("employee_id") != "") & (F.col("skill") != "")
-    return uploads.groupBy(
+    claims = uploads.select(
         *_UPLOAD,
         F.when(is_usable, F.col("employee_id")).alias("employee_id"),
         F.when(is_usable, normalized("skill")).alias("skill"),
-    ).agg(F.count("*").alias("copies"))
+        F.lit(1).cast("bigint").alias("copies"),
+    )
+    staged = measure(claims, within=scratch)
+    return _merged(staged.frame, staged.rows)
+
+
+def _merged(claims: DataFrame, rows: int) -> DataFrame:
+    """Add up the copies of each claim, in tasks of bounded size.
+
+    Claims hardly repeat, so they are shuffled as they are. Null claims, of which a broken upload
+    may consist entirely, are added up before their shuffle.
+    """
+    key, copies = [*_UPLOAD, *CLAIM_KEY], F.sum("copies").alias("copies")
+    usable = in_tasks(claims.where(F.isnotnull("skill")), rows, *_UPLOAD, "employee_id")
+    unusable = claims.where(F.isnull("skill"))
+    return usable.groupBy(*key).agg(copies).unionByName(unusable.groupBy(*key).agg(copies))
 
 
 def upload_sizes(claims: DataFrame) -> DataFrame:
@@ -76,7 +95,8 @@ class UploadLog(Follower):
         return {UPLOAD_LOG_TABLE: self.read()}
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._claims.write_once(version, lambda: upload_claims(batch))
+        with scratch_folder(self.spark, "claims") as scratch:
+            self._claims.write_once(version, lambda: upload_claims(batch, scratch))
         self._log.write_once(version, lambda: with_status(materialize(self._entries(version))))
 
     def _entries(self, version: int) -> DataFrame:
@@ -85,9 +105,7 @@ class UploadLog(Follower):
         arrived = materialize(claims.select(*_UPLOAD).distinct())
         since = logged.join(arrived, _UPLOAD, "semi").agg(F.min("first_version")).first()[0]
         if since is not None:
-            in_parts = attach(
-                self._claims.read(range(since, version + 1)), arrived, _UPLOAD, "semi"
-            )
-            claims = in_parts.groupBy(*_UPLOAD, *CLAIM_KEY).agg(F.sum("copies").alias("copies"))
+            stored = self._claims.read(range(since, version + 1))
+            claims = _merged(attach(stored, arrived, _UPLOAD, "semi"), stored.count())
         recounted = upload_sizes(claims).withColumn("first_version", F.lit(since or version))
         return logged.join(arrived, _UPLOAD, "anti").unionByName(recounted)

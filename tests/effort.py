@@ -16,6 +16,7 @@ class Effort:
     rows_written: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    rows_per_task: float = 0
 
 
 @contextmanager
@@ -39,3 +40,5 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
         spent.rows_written += stage.outputRecords()
         spent.rows_shuffled += stage.shuffleWriteRecords()
         spent.bytes_shuffled += stage.shuffleWriteBytes()
+        per_task = stage.shuffleReadRecords() / max(1, stage.numTasks())
+        spent.rows_per_task = max(spent.rows_per_task, per_task)

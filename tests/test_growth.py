@@ -12,6 +12,7 @@ from skillatlas.operators.backups import employee_backups
 from skillatlas.plans import sizing
 from skillatlas.schemas import RECORD_COLUMNS
 from skillatlas.streaming import history
+from skillatlas.streaming.audit import UploadLog
 from tests.builders import claim, clean_table, csv_line, input_table
 from tests.compare import assert_rows, rows_of
 from tests.effort import effort
@@ -108,3 +109,12 @@ def test_full_files_of_an_archive_do_not_share_a_task(spark, tmp_path):
         assert_rows(rows.groupBy(F.spark_partition_id()).count().select("count"), [(90,)] * 3)
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_the_upload_log_counts_claims_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    log = UploadLog(spark, str(tmp_path))
+    with effort(spark) as spent:
+        log.absorb(snapshots(spark, {"20240101": 100}, 40), 1)
+    assert spent.rows_per_task <= 500
+    assert_rows(log.read().select("raw_rows", "clean_rows", "employees"), [(4_000, 4_000, 100)])
