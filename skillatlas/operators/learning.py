@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillatlas.operators.gaps import gap_table
-from skillatlas.operators.recommendations import DOUBT, first_lacking, leading_options
-from skillatlas.operators.snapshots import Dates, dates_literal, snapshot_dates
+from skillatlas.operators.recommendations import DOUBT, best_options, first_lacking
+from skillatlas.operators.snapshots import Dates, by_claim, dates_literal, snapshot_dates
 from skillatlas.plans.joins import attach
-from skillatlas.plans.lineage import materialize, materialize_as_table, measure
+from skillatlas.plans.lineage import materialize, materialize_as_table
 from skillatlas.plans.pairs import shared_holders_across
 from skillatlas.plans.ranking import number_rows, top_per_group
 from skillatlas.schemas import CLAIM_KEY
@@ -15,6 +15,9 @@ from skillatlas.schemas import CLAIM_KEY
 # The steps from date to date that fit one positive 64-bit integer.
 STEPS_PER_WORD = 63
 
+# Products of the same shares differ by far less than this when they are taken in another order.
+_ROUNDING = 1e-9
+
 
 def learning_steps(history: DataFrame, dates: Dates = None, min_employees: int = 3) -> DataFrame:
     """Steps from a skill held on one date to a skill gained by the next.
@@ -36,9 +39,9 @@ def learning_steps(history: DataFrame, dates: Dates = None, min_employees: int =
     held = [as_bits(date_no, first) for first in firsts]
     gained = [as_bits(date_no - 1, f).bitwiseAND(F.bitwise_not(h)) for f, h in zip(firsts, held)]
     skills = materialize_as_table(
-        history.groupBy(F.col("employee_id").alias("holder"), F.col("skill").alias("item")).agg(
-            F.array(*held).alias("held"), F.array(*gained).alias("gained")
-        )
+        by_claim(history)
+        .groupBy(F.col("employee_id").alias("holder"), F.col("skill").alias("item"))
+        .agg(F.array(*held).alias("held"), F.array(*gained).alias("gained"))
     )
 
     def ever(kind: str) -> DataFrame:
@@ -79,17 +82,15 @@ def learning_paths(
     route is pointed straight at the widest gap they lack. ``fills_gap`` marks the likeliest people
     for each goal, as many as its gap needs.
     """
-    held = materialize(clean.select(*CLAIM_KEY))
+    held = materialize_as_table(clean.select(*CLAIM_KEY))
     gaps = materialize(gap_table(held, requirements).where(F.col("gap") > 0).select("skill", "gap"))
     # A goal further down than this on a skill's list is outranked by enough that are not held.
     depth = goals + F.count("gap")
-    people = measure(
-        attach(held, gaps, "skill", "left").groupBy("employee_id").agg(depth.alias("depth"))
-    )
-    asking = attach(held, people, "employee_id")
+    people = attach(held, gaps, "skill", "left").groupBy("employee_id").agg(depth.alias("depth"))
+    asking = materialize_as_table(attach(held, people, "employee_id"))
     routes = routes_to_gaps(learning_steps(history, dates), gaps, asking, max_steps)
-    offered = leading_options(asking, routes)
-    routed = materialize(_chosen_routes(held, offered, goals))
+    chosen = best_options(asking, routes, "goal", _by_promise(), goals)
+    routed = materialize_as_table(chosen.withColumnRenamed("rank", "goal_no"))
     unrouted = attach(held, routed.select("employee_id").distinct(), "employee_id", "anti")
     plans = routed.unionByName(_straight_to_widest_gap(unrouted, gaps), allowMissingColumns=True)
     queued = number_rows(plans, "goal", [F.desc_nulls_last("likelihood"), "employee_id"], "turn")
@@ -111,16 +112,6 @@ def learning_paths(
     )
 
 
-def _chosen_routes(held: DataFrame, offered: DataFrame, goals: int) -> DataFrame:
-    """Each employee's most promising routes, to different goals that they do not hold yet."""
-    aim = ["employee_id", "goal"]
-    per_goal = top_per_group(offered, aim, _by_promise(), 1)
-    reached = held.select("employee_id", F.col("skill").alias("goal"), F.lit(True).alias("is_held"))
-    still_open = per_goal.join(reached, aim, "left").where(F.isnull("is_held"))
-    chosen = top_per_group(still_open, "employee_id", _by_promise(), goals, "goal_no")
-    return chosen.select(*aim, "gap", "path", "likelihood", "goal_no")
-
-
 def _straight_to_widest_gap(held: DataFrame, gaps: DataFrame) -> DataFrame:
     """A route of one step, which builds on nothing, for each employee in ``held``."""
     by_gap = number_rows(gaps, [], [F.desc("gap"), "skill"], "place")
@@ -133,8 +124,12 @@ def _straight_to_widest_gap(held: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
+def _promise() -> Column:
+    return F.col("likelihood") * F.log1p("gap")
+
+
 def _by_promise() -> list[Column]:
-    return [(F.col("likelihood") * F.log1p("gap")).desc(), F.size("path").asc(), F.asc("path")]
+    return [_promise().desc(), F.size("path").asc(), F.asc("path")]
 
 
 def routes_to_gaps(
@@ -159,24 +154,49 @@ def routes_to_gaps(
     )
     routes = goals.limit(0).withColumn("place", F.lit(0))
     for leg in reversed(_legs(steps, asked, max_steps)):
-        longer = (
-            attach(leg, goals.unionByName(routes.drop("place")), "skill")
-            .where(~F.array_contains("path", F.col("from_skill")))
-            .select(
-                F.col("from_skill").alias("skill"),
-                "goal",
-                "gap",
-                F.array_prepend("path", F.col("from_skill")).alias("path"),
-                (F.col("likelihood") * F.col("share")).alias("likelihood"),
-                "depth",
-            )
-        )
+        direct = _prepended(attach(leg, goals, "skill"))
+        longer = direct.unionByName(_prepended(_contenders(leg, direct, routes)))
         per_goal = top_per_group(longer, ["skill", "goal"], _by_promise(), 1).drop("rank")
         place = F.row_number().over(Window.partitionBy("skill").orderBy(*_by_promise()))
         routes = per_goal.withColumn("place", place).where("place <= depth").drop("depth")
     return routes
 
 
+def _prepended(joined: DataFrame) -> DataFrame:
+    """Routes that begin one step earlier, at ``from_skill``, unless they would return to it."""
+    return joined.where(~F.array_contains("path", F.col("from_skill"))).select(
+        F.col("from_skill").alias("skill"),
+        "goal",
+        "gap",
+        F.array_prepend("path", F.col("from_skill")).alias("path"),
+        (F.col("likelihood") * F.col("share")).alias("likelihood"),
+        "depth",
+    )
+
+
+def _contenders(leg: DataFrame, direct: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each step with those onward routes that can be among the first ``depth`` of its start.
+
+    That many different goals set a bar, whether they are reached directly or all by this one step.
+    Routes below it are dropped where they meet the step, and are never sorted or shuffled.
+    """
+    place = F.row_number().over(Window.partitionBy("skill").orderBy(*_by_promise()))
+    bars = direct.withColumn("place", place).where("place = depth")
+    bars = bars.select(F.col("skill").alias("from_skill"), _promise().alias("bar"))
+    route = F.struct("place", _promise().alias("promise"), "goal", "gap", "path", "likelihood")
+    onward = routes.groupBy("skill").agg(F.sort_array(F.collect_list(route)).alias("routes"))
+    met = attach(attach(leg, bars, "from_skill", "left"), onward, "skill").withColumn(
+        "routes", F.filter("routes", lambda one: ~F.array_contains(one.path, F.col("from_skill")))
+    )
+    last_needed = F.get("routes", (F.col("depth") - 1).cast("int"))
+    bar = F.greatest("bar", last_needed.promise * F.col("share"), F.lit(0.0))
+    return (
+        met.withColumn("bar", bar * (1 - _ROUNDING))
+        .select("from_skill", "share", "depth", "bar", F.inline("routes"))
+        .where(F.col("promise") * F.col("share") >= F.col("bar"))
+    )
+
+
 def _legs(steps: DataFrame, asked: DataFrame, count: int) -> list[DataFrame]:
     """The steps that can be a route's first, second and so on, with the ``depth`` they serve."""
     legs = []

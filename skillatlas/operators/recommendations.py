@@ -117,18 +117,6 @@ def _leading_pages(held: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def leading_options(held: DataFrame, options: DataFrame) -> DataFrame:
-    """Join each held ``skill`` to its options from ``place`` 1 to the row's own ``depth``.
-
-    The join is on the place too, so the many holders of a popular skill never meet all its options.
-    """
-    listed = measure(options.withColumn("place", F.col("place").cast("bigint")), as_table=True)
-    lengths = listed.frame.groupBy("skill").agg(F.max("place").alias("length"))
-    places = F.explode(F.sequence(F.lit(1), F.least("depth", "length")))
-    asked = attach(held, measure(lengths), "skill").withColumn("place", places)
-    return attach(asked, listed, ["skill", "place"]).drop("depth", "length", "place")
-
-
 def skill_neighbours(clean: DataFrame, min_shared: int = 3) -> DataFrame:
     """The model: for each ``skill``, a ``vote`` for each ``other`` that its holders also have."""
 

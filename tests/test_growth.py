@@ -9,8 +9,10 @@ from skillatlas.jobs import archive
 from skillatlas.jobs.retention import PurgeReport, purge_leavers
 from skillatlas.operators import recommendations
 from skillatlas.operators.backups import employee_backups
+from skillatlas.operators.learning import routes_to_gaps
 from skillatlas.plans import sizing
 from skillatlas.schemas import RECORD_COLUMNS
+from skillatlas.sources.tables import small_table
 from skillatlas.streaming import history
 from skillatlas.streaming.audit import UploadLog
 from tests.builders import claim, clean_table, csv_line, input_table
@@ -118,3 +120,23 @@ def test_the_upload_log_counts_claims_in_tasks_of_bounded_size(spark, tmp_path,
         log.absorb(snapshots(spark, {"20240101": 100}, 40), 1)
     assert spent.rows_per_task <= 500
     assert_rows(log.read().select("raw_rows", "clean_rows", "employees"), [(4_000, 4_000, 100)])
+
+
+def test_routes_that_cannot_be_among_the_first_are_not_shuffled(spark, no_broadcast):
+    starts, goals = [f"S{n}" for n in range(200)], [f"G{n}" for n in range(300)]
+    links = [(start, "HUB", 3, 9) for start in starts] + [("HUB", goal, 3, 9) for goal in goals]
+    steps = "from_skill string, to_skill string, employees int, could_have int"
+    gaps = [(goal, 1_000 - n) for n, goal in enumerate(goals)]
+    depths = dict.fromkeys(starts, 2) | {"S0": 300}
+    with effort(spark) as spent:
+        routes = routes_to_gaps(
+            small_table(spark, links, steps),
+            small_table(spark, gaps, "skill string, gap bigint"),
+            small_table(spark, list(depths.items()), "skill string, depth int"),
+            max_steps=2,
+        )
+        assert_rows(
+            routes.select("skill", "place", "goal"),
+            [(start, n + 1, goals[n]) for start in starts for n in range(depths[start])],
+        )
+    assert spent.rows_shuffled < len(starts) * len(goals) / 4
