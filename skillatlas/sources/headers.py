@@ -10,7 +10,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.functions.csv_cells import header_layout
@@ -76,7 +76,7 @@ def file_headers(spark: SparkSession, paths: Paths, recursive: bool = False) ->
     if len(some) > FEW_FILES:
         found = files.join(_first_lines(files, paths, recursive), "file_path", "left")
     else:
-        lines = _openings(spark, paths, recursive, _is_above(0)) if some else {}
+        lines = _openings(spark, paths, recursive, _is_above(0), some) if some else {}
         rows = [(file_path, size, lines.get(file_path)) for file_path, size in some]
         found = small_table(spark, rows, "file_path string, file_size bigint, line string")
     return found.select("*", header_layout(F.col("line")))
@@ -122,18 +122,24 @@ def _is_above(size: int) -> Column:
 def _first_lines(files: DataFrame, paths: Paths, recursive: bool) -> DataFrame:
     """``file_path`` and first ``line`` for any number of files."""
     spark, is_large = files.sparkSession, _is_above(LARGE_FILE_BYTES)
+    of_small_files = _read_through(spark, paths, recursive, ~is_large)
+    large = files.where(F.col("file_size") > LARGE_FILE_BYTES).collect()
+    if not large:
+        return of_small_files
+    openings = list(_openings(spark, paths, recursive, is_large, large).items())
+    return of_small_files.union(small_table(spark, openings, "file_path string, line string"))
+
+
+def _read_through(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column):
+    """``file_path`` and first ``line`` of the wanted files, however they are dealt to tasks."""
     # Collapsing equal lines first leaves a few of each file, where ``min_by`` would sort them all.
-    of_small_files = (
-        _filled_lines(spark, paths, recursive, ~is_large)
+    return (
+        _filled_lines(spark, paths, recursive, is_wanted)
         .groupBy("file_path", "file_block_start", "line")
         .agg(F.min("serial").alias("serial"))
         .groupBy("file_path")
         .agg(F.min_by("line", F.struct("file_block_start", "serial")).alias("line"))
     )
-    if files.where(F.col("file_size") > LARGE_FILE_BYTES).isEmpty():
-        return of_small_files
-    openings = list(_openings(spark, paths, recursive, is_large).items())
-    return of_small_files.union(small_table(spark, openings, "file_path string, line string"))
 
 
 def _filled_lines(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column):
@@ -151,14 +157,22 @@ def _filled_lines(spark: SparkSession, paths: Paths, recursive: bool, is_wanted:
     )
 
 
-def _openings(spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column) -> dict:
+def _openings(
+    spark: SparkSession, paths: Paths, recursive: bool, is_wanted: Column, wanted: list[Row]
+) -> dict:
     """The first line of each wanted file, so no more entries than Spark's own list of files has.
 
     In a copy of the session, each file is one task. The limit ends every task at its first line,
-    and that is observed on its way to the limit.
+    and that is observed on its way to the limit. Where a platform fixes the size of tasks, files
+    are split or share one all the same, so those of ``wanted`` that gave no line are read through.
     """
     session = session_with(spark, _A_TASK_FOR_EACH_FILE)
     lines, seen = _filled_lines(session, paths, recursive, is_wanted), Observation()
-    observed = lines.observe(seen, F.collect_set(F.struct("file_path", "line")).alias("lines"))
+    opening = F.when(F.col("file_block_start") == 0, F.struct("file_path", "line"))
+    observed = lines.observe(seen, F.collect_set(opening).alias("lines"))
     observed.limit(1).write.format("noop").mode("append").save()
-    return dict(seen.get["lines"])
+    found = dict(seen.get["lines"])
+    if missed := [file.file_path for file in wanted if file.file_path not in found]:
+        is_missed = F.col("_metadata.file_path").isin(missed)
+        found.update(_read_through(spark, paths, recursive, is_missed).collect())
+    return found

@@ -174,3 +174,22 @@ def test_a_stream_records_its_damaged_files_and_goes_on(spark, tmp_path, monkeyp
         ("garbage%20file.csv.gz", "unreadable"),
         ("s_20240630.csv", "missing columns: employee_id"),
     ]
+
+
+@pytest.mark.parametrize("few_files", [0, headers.FEW_FILES])
+def test_headers_are_found_where_files_are_split_or_share_a_task(
+    spark, tmp_path, monkeypatch, few_files
+):
+    fixed_sizes = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    monkeypatch.setattr(
+        headers, "_A_TASK_FOR_EACH_FILE", headers._A_TASK_FOR_EACH_FILE | fixed_sizes
+    )
+    monkeypatch.setattr(headers, "FEW_FILES", few_files)
+    monkeypatch.setattr(headers, "LARGE_FILE_BYTES", 0)
+    for number, records in enumerate([1, 2, 3, 1_000]):
+        (tmp_path / f"site {number}%.csv").write_text(HEADER + "\ne1,n,d,s,p,1" * records)
+    (tmp_path / "blank.csv").write_text("\n")
+    assert_rows(file_headers(spark, str(tmp_path)).select("line"), [(HEADER,)] * 4 + [(None,)])
