@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.functions.fields import empty_as_null
@@ -21,7 +21,7 @@ from skillatlas.plans.ranking import number_rows
 from skillatlas.schemas import RECORD_COLUMNS, RECORDS, UPLOADS
 from skillatlas.session import session_with
 from skillatlas.sources.folders import exists, is_complete, is_within, replacing
-from skillatlas.sources.headers import LENIENT, file_listing
+from skillatlas.sources.headers import LENIENT
 from skillatlas.sources.tables import small_table
 from skillatlas.sources.text_files import (
     CSV_DIALECT,
@@ -54,6 +54,16 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# A task that holds only a few uploads writes them as they come, without sorting its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# Without a shuffle, each task that holds a piece of an upload makes a file of it. Pieces that
+# average fewer records than this are not worth a file each, and are gathered first.
+RECORDS_PER_PIECE = 20_000
+
+# A staged file is compressed by one task, which is slow work with bzip2.
+_RECORDS_PER_WRITE = 500_000
+
 
 class DamagedArchiveError(OSError):
     """The files of an archive do not hold the records that they should."""
@@ -102,15 +112,16 @@ def archive_uploads(
     if is_complete(spark, f"{location}/manifest"):
         raise FileExistsError(f"{location} already holds an archive.")
     rows = uploads.select(*_UPLOAD, *[empty_as_null(name).alias(name) for name in RECORD_COLUMNS])
-    numbered = number_rows(rows.groupBy(*_UPLOAD).agg(*_proof()), [], _UPLOAD[::-1], "upload")
+    numbered = number_rows(_tallied(rows), [], _UPLOAD[::-1], "upload")
     plan = measure(
         numbered.withColumn("compression", F.coalesce(F.lit(compression), F.lit("null"))),
         compressions=F.collect_set("compression"),
+        is_scattered=F.sum("n_records") < F.sum("pieces") * RECORDS_PER_PIECE,
     )
     if unknown := sorted({*plan.totals["compressions"]} - {*COMPRESSIONS}):
         raise ValueError(f"The compression must be one of {COMPRESSIONS}, not {unknown}.")
     placed = attach(rows, plan.select(*_UPLOAD, "upload", "compression"), _UPLOAD).drop(*_UPLOAD)
-    _write_files(placed, plan.totals["compressions"], location)
+    _write_files(placed, plan.totals["compressions"], plan.totals["is_scattered"], location)
     write_json(_verified_files(spark, location, plan), f"{location}/manifest")
     log.info("Archived %d uploads in %s", plan.rows, location)
     return read_manifest(spark, location)
@@ -140,9 +151,12 @@ def restore_uploads(
     replacing(labelled).parquet(records_path)
 
     written = spark.read.schema(labelled.schema).parquet(records_path)
-    replacing(_reconciled(manifest.frame, present, written)).parquet(f"{output}/report")
-    damaged = measure(restoration.files().where(F.col("status") != RESTORED))
-    if damaged.rows:
+    is_damaged, seen = F.col("status") != RESTORED, Observation()
+    report = _reconciled(manifest.frame, present, written)
+    observed = report.observe(seen, F.count_if(is_damaged).alias("damaged"))
+    replacing(observed).parquet(f"{output}/report")
+    if seen.get["damaged"]:
+        damaged = measure(restoration.files().where(is_damaged))
         replacing(attach(labelled, damaged, "file", "anti")).parquet(records_path)
         first = damaged.frame.orderBy("file").take(_NAMED_IN_AN_ERROR)
         named = ", ".join(f"{row.file} is {row.status}" for row in first)
@@ -159,16 +173,27 @@ def _proof() -> list[Column]:
     return [F.count("*").alias("n_records"), F.sum(content.cast("decimal(28,0)")).alias("checksum")]
 
 
-def _write_files(placed: DataFrame, compressions: list[str], location: str) -> None:
+def _tallied(rows: DataFrame) -> DataFrame:
+    """Each upload's ``_proof``, and in how many ``pieces`` the tasks hold it."""
+    by_upload = rows.withColumn("task", F.spark_partition_id()).groupBy(*_UPLOAD)
+    return by_upload.agg(*_proof(), F.count_distinct("task").alias("pieces"))
+
+
+def _write_files(
+    placed: DataFrame, compressions: list[str], is_scattered: bool, location: str
+) -> None:
     """A write has one compression. For several, the rows are first sorted out in one pass.
 
+    That pass leaves files of bounded size, so only scattered uploads need a shuffle as well.
     The writes run side by side, so that no core waits for the last task of a slow compression.
     """
-    spark = placed.sparkSession
+    spark, is_staged = placed.sparkSession, len(compressions) > 1
 
     def write(compression: str) -> None:
         own = placed.where(F.col("compression") == compression).drop("compression")
-        writer = replacing(own.hint("rebalance", "upload")).partitionBy("upload")
+        if is_scattered or not is_staged:
+            own = own.hint("rebalance", "upload")
+        writer = replacing(own).partitionBy("upload")
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
             f"{location}/files/{compression}",
             compression=compression,
@@ -178,10 +203,12 @@ def _write_files(placed: DataFrame, compressions: list[str], location: str) -> N
         )
 
     with scratch_folder(spark, "archive") as staged:
-        if len(compressions) > 1:
-            writer = placed.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        if is_staged:
+            ordered = placed.sortWithinPartitions("compression", "upload")
+            writer = ordered.write.option("maxRecordsPerFile", _RECORDS_PER_WRITE)
             writer.parquet(staged, partitionBy="compression")
-            placed = session_with(spark, _SMALL_TASKS).read.schema(placed.schema).parquet(staged)
+            session = session_with(spark, _SMALL_TASKS | _UNSORTED_WRITES)
+            placed = session.read.schema(placed.schema).parquet(staged)
         # Writing no rows clears what a stopped attempt left under another compression.
         begun = [name for name in COMPRESSIONS if exists(spark, f"{location}/files/{name}")]
         with ThreadPoolExecutor(len(COMPRESSIONS)) as pool:
@@ -200,9 +227,8 @@ def _read_files(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
         nothing = small_table(spark, [], f"file string, bytes bigint, {RECORDS}")
         return nothing.select("file", "bytes"), nothing.drop("bytes")
     file = F.substring_index("file_path", "/", -3).alias("file")
-    listing = file_listing(spark, folder, recursive=True)
-    present = listing.select(file, F.col("file_size").alias("bytes"))
     files = RecordFiles(session_with(spark, _SMALL_TASKS), folder, recursive=True)
+    present = files.listing.select(file, F.col("file_size").alias("bytes"))
     rows = files.read_by_file(multiLine=True, **LENIENT)
     return present, rows.select(file, *RECORD_COLUMNS)
 

@@ -72,7 +72,7 @@ def file_headers(spark: SparkSession, paths: Paths, recursive: bool = False) ->
     and null if no line could be read. A strict read then tells a blank file from a damaged one.
     """
     files = file_listing(spark, paths, recursive).select("file_path", "file_size")
-    some = files.head(FEW_FILES + 1)
+    some = files.coalesce(1).head(FEW_FILES + 1)
     if len(some) > FEW_FILES:
         found = files.join(_first_lines(files, paths, recursive), "file_path", "left")
     else:

@@ -171,6 +171,11 @@ class RecordFiles:
         """Whether all files have the same header."""
         return bool(self._layouts.totals["is_uniform"])
 
+    @property
+    def listing(self) -> DataFrame:
+        """``file_path`` and ``file_size`` of each file with bytes, as found with the headers."""
+        return self._layouts.frame.select("file_path", "file_size")
+
     def refuse_mute_files(self) -> None:
         """Raise ``UnreadableFileError`` for a damaged file that a read would silently skip."""
         if mute := self._layouts.totals["mute"]:

@@ -20,6 +20,7 @@ from skillatlas.jobs.archive import (
 from skillatlas.schemas import RECORD_COLUMNS
 from tests.builders import claim, csv_line, input_table
 from tests.compare import assert_rows, rows_of
+from tests.effort import effort
 from tests.test_sources import AWKWARD
 
 MOMENT = datetime(2025, 5, 6, 7, 8, 9, 123_456)
@@ -102,3 +103,30 @@ def test_a_stopped_archive_is_written_again_and_a_complete_one_never(spark, tmp_
     with pytest.raises(ValueError, match="folders of their own"):
         restore_uploads(spark, location, str(tmp_path))
     assert_rows(restore_uploads(spark, location, f"{tmp_path}/back").records(), rows_of(source))
+
+
+def uploads_in_tasks(spark, rows: int, upload: str):
+    """Rows in four tasks, many of them repeated, partly null or wholly empty."""
+    cell = F.expr("case id % 5 when 0 then null when 1 then '' else concat('v', id % 7) end")
+    return spark.range(0, rows, numPartitions=4).select(
+        F.expr(f"concat({upload}, '.csv')").alias("file_name"),
+        F.lit(MOMENT.isoformat()).cast("timestamp_ntz").alias("uploaded_at"),
+        *[F.when(F.col("id") % 11 != n, cell).alias(name) for n, name in enumerate(RECORD_COLUMNS)],
+    )
+
+
+def test_uploads_that_lie_together_are_archived_without_a_shuffle(spark, tmp_path):
+    source = uploads_in_tasks(spark, 100_000, "nullif(id div 25000, 0)")
+    with effort(spark) as spent:
+        archive_uploads(source, f"{tmp_path}/vault", in_turn(["gzip", "none"]))
+    assert spent.rows_shuffled < 500
+    restored = restore_uploads(spark, f"{tmp_path}/vault", f"{tmp_path}/back")
+    assert_rows(restored.files().select("n_records"), [(25_000,)] * 4)
+    expected = source.replace("", None).groupBy(*source.columns).count()
+    assert_rows(restored.records().groupBy(*source.columns).count(), rows_of(expected))
+
+
+def test_scattered_uploads_are_still_gathered_into_few_files(spark, tmp_path):
+    source = uploads_in_tasks(spark, 6_000, "id % 12")
+    manifest = archive_uploads(source, f"{tmp_path}/vault", in_turn(["gzip", "none"]))
+    assert_rows(manifest.select("n_records"), [(500,)] * 12)
