@@ -2,9 +2,9 @@
 
 import logging
 from dataclasses import astuple, dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillatlas.operators.snapshots import is_on
@@ -12,6 +12,7 @@ from skillatlas.plans.joins import attach
 from skillatlas.plans.lineage import Measured, measure, scratch_folder
 from skillatlas.plans.sieve import with_suspects
 from skillatlas.schemas import HISTORY, PURGE_REPORT
+from skillatlas.session import session_with
 from skillatlas.sources.folders import replacing
 from skillatlas.sources.tables import small_table
 from skillatlas.streaming.history import HistoryTable
@@ -22,6 +23,13 @@ _KEY = ("snapshot_date", "skill")
 _SUMS = ("rows", "score_sum", "years_sum", "years_count")
 _PERSONAL = ("employee_id", "name", "department", "proficiency")
 
+# Stored rows already lie by date. With these settings a task reads only a few files, and writes
+# their rows to its few folders as they come, with neither a shuffle nor a sort.
+_PLAIN_COPIES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 @dataclass(frozen=True)
 class PurgeReport:
@@ -53,19 +61,20 @@ def purge_leavers(history: HistoryTable, current: DataFrame) -> PurgeReport:
     Run again after a stop, it finishes what it had committed, so no row is lost or counted twice.
     An upload that replaces a date brings its leavers back until the next purge.
     """
-    spark, pending_path = history.spark, f"{history.path}/pending"
+    spark, pending_path = session_with(history.spark, _PLAIN_COPIES), f"{history.path}/pending"
     number = max(history.purges.numbers(), default=0) + 1
     history.empty_spare_copies()
-    report = PurgeReport(0, 0)
-    if history.erased.has(number) or _stage(history, current, pending_path):
-        pending = spark.read.schema(HISTORY).parquet(pending_path)
-        totals = _totals(pending.where(F.isnull("employee_id")))
-        history.erased.write_once(number, lambda: totals.join(_shown(history), "snapshot_date"))
+    report, uploads = PurgeReport(0, 0), history.uploads()
+    if history.erased.has(number) or _stage(spark, history, list(uploads), current, pending_path):
+        pending = spark.read.schema(HISTORY).parquet(pending_path, recursiveFileLookup=True)
+        totals, shown = _totals(pending.where(F.isnull("employee_id"))), _shown(spark, uploads)
+        history.erased.write_once(number, lambda: totals.join(shown, "snapshot_date"))
 
         erased = history.erased.read([number])
         rows, dates = erased.agg(F.sum("rows"), F.collect_set("snapshot_date")).first()
         kept = pending.where(F.isnotnull("employee_id") & is_on(*dates))
-        history.empty_dates({*dates} - history.write_dates(kept))
+        # Each pending file holds few dates, so the rows go back without a shuffle.
+        history.empty_dates({*dates} - history.write_dates(kept, False))
         report = PurgeReport(rows, len(dates))
         record = small_table(spark, [astuple(report)], PURGE_REPORT)
         history.purges.write_once(number, lambda: record)
@@ -82,7 +91,8 @@ def skill_figures(history: HistoryTable) -> DataFrame:
     if history.erased.numbers() != history.purges.numbers():
         raise RuntimeError(f"A purge of {history.path} has stopped halfway; run it again first.")
     erased = history.erased.read(history.purges.numbers())
-    parts = erased.join(_shown(history), ["snapshot_date", "uploaded_at"], "semi").unionByName(
+    shown = _shown(history.spark, history.uploads())
+    parts = erased.join(shown, ["snapshot_date", "uploaded_at"], "semi").unionByName(
         _totals(history.read()), allowMissingColumns=True
     )
     erased_rows = F.sum(F.when(F.isnotnull("uploaded_at"), F.col("rows")).otherwise(0))
@@ -94,31 +104,49 @@ def skill_figures(history: HistoryTable) -> DataFrame:
     )
 
 
-def _stage(history: HistoryTable, current: DataFrame, path: str) -> bool:
+def _stage(
+    spark: SparkSession, history: HistoryTable, dates: list[date], current: DataFrame, path: str
+) -> bool:
     """Store the dates that may hold leavers, with those made nameless. False if there are none."""
-    dates = list(history.uploads())
     if not dates:
         return False
-    rows = history.read()
     span = {"first": F.min("first_date"), "last": F.max("last_date")}
     with scratch_folder(history.spark, "leavers") as folder:
-        leavers = measure(find_leavers(rows, current, dates[-1]), within=folder, **span)
+        leavers = measure(find_leavers(history.read(), current, dates[-1]), within=folder, **span)
         if not leavers.rows:
             return False
         spanned = [day for day in dates if leavers.totals["first"] <= day <= leavers.totals["last"]]
-        marked = _with_last_dates(rows.where(is_on(*spanned)), leavers)
-        nameless = {column: F.when(F.isnull("last_date"), F.col(column)) for column in _PERSONAL}
-        replacing(marked.withColumns(nameless).select(*rows.columns)).parquet(path)
+        _store_apart(HistoryTable(spark, history.path).read().where(is_on(*spanned)), leavers, path)
     return True
 
 
-def _with_last_dates(rows: DataFrame, leavers: Measured) -> DataFrame:
-    """Give the leavers' rows their ``last_date``. Hardly any of the other rows are shuffled."""
+def _store_apart(rows: DataFrame, leavers: Measured, path: str) -> None:
+    """Read the rows once, and store the leavers' nameless in files apart from most of the others.
+
+    Their totals then skip the other files. If the leavers are too many to broadcast, a sieve sets
+    aside the rows that may be theirs, and only those are read again and shuffled.
+    """
+
+    def store(frame: DataFrame, part: str, is_in_part: Column) -> None:
+        place = F.when(is_in_part, part).otherwise("kept").alias("part")
+        replacing(frame.select(*rows.columns, place)).parquet(path, partitionBy="part")
+
     if leavers.fits_broadcast:
-        return attach(rows, leavers, "employee_id", "left")
-    sieved = with_suspects(rows, leavers.frame, ["employee_id"])
-    suspects = attach(sieved.where("is_suspect"), leavers, "employee_id", "left")
-    return suspects.unionByName(sieved.where(~F.col("is_suspect")), allowMissingColumns=True)
+        store(_without_names(rows, leavers), "checked", F.isnull("employee_id"))
+        return
+    store(with_suspects(rows, leavers.frame, ["employee_id"]), "suspects", F.col("is_suspect"))
+    stored = rows.sparkSession.read.schema(f"{HISTORY}, part string").parquet(path)
+    checked = _without_names(stored.where(F.col("part") == "suspects").drop("part"), leavers)
+    # The join scatters the dates, and the suspects who stay would go back in many small files.
+    replacing(checked.hint("rebalance", "snapshot_date")).parquet(f"{path}/part=checked")
+    replacing(small_table(rows.sparkSession, [], HISTORY)).parquet(f"{path}/part=suspects")
+
+
+def _without_names(rows: DataFrame, leavers: Measured) -> DataFrame:
+    """The rows, those of the leavers without anything that names them."""
+    marked = attach(rows, leavers, "employee_id", "left")
+    nameless = {column: F.when(F.isnull("last_date"), F.col(column)) for column in _PERSONAL}
+    return marked.withColumns(nameless).select(*rows.columns)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -127,7 +155,7 @@ def _totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_KEY).agg(*[total.alias(name) for total, name in zip(sums, _SUMS)])
 
 
-def _shown(history: HistoryTable) -> DataFrame:
+def _shown(spark: SparkSession, uploads: dict[date, datetime]) -> DataFrame:
     """The upload that each date shows. The calendar bounds its size."""
     schema = "snapshot_date date, uploaded_at timestamp_ntz"
-    return F.broadcast(small_table(history.spark, list(history.uploads().items()), schema))
+    return F.broadcast(small_table(spark, list(uploads.items()), schema))

@@ -4,13 +4,16 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skillatlas.jobs import retention
 from skillatlas.jobs.retention import PurgeReport, purge_leavers, skill_figures
 from skillatlas.operators.cleaning import clean_records
 from skillatlas.sources.versions import Versions
 from skillatlas.streaming.history import HistoryTable
 from tests.builders import claim, input_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
+from tests.effort import effort
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 
@@ -100,3 +103,42 @@ def test_later_purges_add_up_and_a_replaced_date_drops_its_totals(spark, table,
             (may, "R", 1, 0, 2.0, 1.0),
         ],
     )
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_purge_reads_the_rows_once_for_each_copy(
+    spark, current, tmp_path, setting, broadcast_limit
+):
+    claims = [claim(f"e{person}", f"S{skill}") for person in range(100) for skill in range(40)]
+    table = HistoryTable(spark, str(tmp_path))
+    table.absorb(upload(spark, {JANUARY: claims, FEBRUARY: claims[40::40]}), 1)
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit), effort(spark) as spent:
+        assert purge_leavers(table, current) == PurgeReport(40, 1)
+    # One pass finds the leavers, one puts the rows aside and one brings them back.
+    assert spent.rows_read < 3.2 * len(claims)
+    assert spent.rows_shuffled < 0.2 * len(claims)
+
+
+def test_wrong_suspects_and_odd_rows_survive_a_stopped_purge(
+    spark, current, tmp_path, no_broadcast, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(
+        retention, "with_suspects", lambda rows, *_: rows.withColumn("is_suspect", F.lit(True))
+    )
+    bare = [(who, None, "", "Go", None, None) for who in ("gone", "stays", "stays ", "", None)]
+    table = HistoryTable(spark, str(tmp_path))
+    table.absorb(upload(spark, {JANUARY: bare * 2, FEBRUARY: [claim("stays", "Go")]}), 1)
+    kept = rows_of(table.read().where("employee_id = 'stays'"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(retention, "attach", stop)
+        purge_leavers(table, current)
+    assert purge_leavers(table, current) == PurgeReport(2, 1)
+    assert_rows(table.read(), kept)
+    assert_rows(
+        skill_figures(table), [(JANUARY, "GO", 1, 2, 2.0, None), (FEBRUARY, "GO", 1, 0, 2.0, 1.0)]
+    )
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert "gone" not in str(stored)
