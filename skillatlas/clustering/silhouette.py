silhouette_scores: skip clusters that cannot be a skill's nearest

Symptom: Every skill was measured against every cluster, and all points were copied once for each 4,096 skills, so both costs grew with the square of the skills.
Evidence: Ten times the records took 23 times the Python CPU (0.23 to 5.2 s) and sent 258,228 rows to the distance tiles for 28,692 points.
Fix: Bound each mean distance by small cells of the cluster, and work out exact distances only for a skill's own cluster and those that may be nearest, in square tiles for each cluster.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 698 -> 451 s, shuffle 0.84 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4874 -> 1756 s, shuffle 7.54 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 776 -> 346 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -4,6 +4,9 @@ A point's silhouette needs its mean distance to every cluster. Pairs never becom
 probes meet blocks of points in tiles of bounded size, and a tile yields one sum per probe and
 cluster. With all points as probes the result is exact and the work quadratic. With a fixed number
 of probes, each still measured against every point, the work is linear.
+
+Only a probe's own cluster and the nearest other one enter its silhouette. Where clusters are large,
+it is not sent to those that ``near_clusters`` proves to be farther, which changes no result.
 """
 
 import math
@@ -13,15 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillatlas.clustering.near_clusters import cluster_cells, near_clusters
 from skillatlas.clustering.points import lottery_number
 from skillatlas.functions.vectors import as_matrix, distances, row_slices
 from skillatlas.plans.joins import attach, task_count
 from skillatlas.plans.lineage import Measured, materialize, measure
+from skillatlas.sources.tables import small_table
 
 PROBES_PER_TILE = 4_096
 POINTS_PER_TILE = 65_536
 SUMS_PER_TILE = 1 << 22
 
+# Bounds are tight and cheap only if the average cluster has dozens of cells and far more points.
+MOST_BOUNDED_CLUSTERS = 256
+LARGE_CLUSTER_POINTS = 1_024
+
 # Silhouettes scatter by about 0.25, so these sample sizes give standard errors of about 0.002
 # for a whole grouping and 0.005 for one cluster.
 PROBES = 16_384
@@ -30,6 +39,8 @@ PROBES_PER_CLUSTER = 2_500
 _FEW_PROBES = 128
 _SEED = 42
 _NOISE = 1e-9
+_PROBE = ("point", "counts_for")
+_GRIDS = "cluster bigint, first_tile bigint, probe_blocks int, point_blocks int"
 _TILE_SUMS = (
     "point bigint, counts_for double, is_own boolean, cluster bigint, total double, members double"
 )
@@ -110,51 +121,107 @@ def _weighted_mean(score: str = "silhouette", weight: str = "counts_for") -> Col
 
 def _silhouettes(probes: DataFrame, probe_count: int, points: Measured) -> DataFrame:
     """Each probe's ``cluster_id`` and ``silhouette``."""
+    kinds = points.totals["kinds"]
+    if 2 < kinds <= MOST_BOUNDED_CLUSTERS and points.rows >= kinds * LARGE_CLUSTER_POINTS:
+        sums = _sums_to_near_clusters(probes, probe_count, points)
+    else:
+        sums = _sums_to_all_clusters(probes, probe_count, points)
+
+    is_own, inner, outer = F.col("is_own"), F.col("inner"), F.col("outer")
+    means = sums.groupBy(*_PROBE).agg(
+        F.max(F.when(is_own, F.col("cluster"))).alias("cluster_id"),
+        F.max(F.when(is_own, F.try_divide("total", F.col("members") - 1))).alias("inner"),
+        F.min(F.when(~is_own, F.col("total") / F.col("members"))).alias("outer"),
+    )
+    score = F.coalesce(F.try_divide(outer - inner, F.greatest(inner, outer)), F.lit(0.0))
+    return means.select(*_PROBE, "cluster_id", F.when(outer.isNotNull(), score).alias("silhouette"))
+
+
+def _sums_to_all_clusters(probes: DataFrame, probe_count: int, points: Measured) -> DataFrame:
+    """One grid of tiles, in which every probe meets every point."""
     point_blocks = max(1, math.ceil(points.rows / POINTS_PER_TILE))
     cores = probes.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(cores // point_blocks, probe_count // _FEW_PROBES)
     kinds = min(POINTS_PER_TILE, max(1, points.totals["kinds"]))
     probes_per_tile = min(PROBES_PER_TILE, SUMS_PER_TILE // kinds)
     probe_blocks = max(1, to_fill_cores, math.ceil(probe_count / probes_per_tile))
+    grid = {
+        "first_tile": F.lit(0),
+        "probe_blocks": F.lit(probe_blocks),
+        "point_blocks": F.lit(point_blocks),
+    }
+    sides = probes.withColumns(grid), points.frame.withColumns(grid)
+    return _tile_sums(*sides, probe_blocks * point_blocks, [point_blocks])
+
+
+def _sums_to_near_clusters(probes: DataFrame, probe_count: int, points: Measured) -> DataFrame:
+    """A grid for each cluster, which gets only its own probes and those it may be the nearest to.
+
+    A tile then yields a single sum per probe and can be square, which copies the fewest rows.
+    """
+    spark, edge = probes.sparkSession, (PROBES_PER_TILE + POINTS_PER_TILE) // 2
+    sizes = dict(sorted(points.frame.groupBy("cluster_id").count().collect()))
+    point_blocks = {cluster: math.ceil(size / edge) for cluster, size in sizes.items()}
+    layout, tiles = [], 0
+    for cluster, size in sizes.items():
+        own_cores = spark.sparkContext.defaultParallelism * size / points.rows
+        to_fill_cores = min(own_cores / point_blocks[cluster], probe_count // _FEW_PROBES)
+        probe_blocks = math.ceil(max(1, to_fill_cores, probe_count / edge))
+        layout.append((cluster, tiles, probe_blocks, point_blocks[cluster]))
+        tiles += probe_blocks * point_blocks[cluster]
+    grids = F.broadcast(small_table(spark, layout, _GRIDS))
+
+    members = attach(points.frame.withColumn("cluster", F.col("cluster_id")), grids, "cluster")
+    cells = cluster_cells(members, _block("point_blocks"), sum(point_blocks.values()))
+    # Spark sizes tasks by bytes; none should work out more bounds than a full tile has distances.
+    tasks = math.ceil(2 * probe_count * len(cells) / (PROBES_PER_TILE * POINTS_PER_TILE))
+    if tasks > 1:
+        probes = probes.repartition(tasks, "point")
+    visitors = probes.withColumn("cluster", F.explode(near_clusters(cells)))
+    return _tile_sums(attach(visitors, grids, "cluster"), members, tiles, [*point_blocks.values()])
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("point"), F.col(blocks))
+
+
+def _tile_sums(
+    probes: DataFrame, points: DataFrame, tiles: int, point_blocks: list[int]
+) -> DataFrame:
+    """The ``_TILE_SUMS`` of rows that carry their grid's shape. ``point_blocks`` is per grid."""
 
     def side(frame: DataFrame, mass: str, is_probe: bool) -> DataFrame:
         """A probe goes to one row of tiles, and a point to one column."""
-        own, across = (probe_blocks, point_blocks) if is_probe else (point_blocks, probe_blocks)
-        dealt, copy = F.pmod(F.xxhash64("point"), F.lit(own)), F.col("copy")
+        blocks = ("probe_blocks", "point_blocks")
+        own, across = blocks if is_probe else blocks[::-1]
+        dealt, copy = _block(own), F.col("copy")
         row, column = (dealt, copy) if is_probe else (copy, dealt)
-        return frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))).select(
+        tile = F.col("first_tile") + row.cast("bigint") * F.col("point_blocks") + column
+        return frame.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(across) - 1))).select(
             "point",
             "features",
             F.col("cluster_id").cast("bigint"),
             F.col(mass).cast("double").alias("mass"),
             F.lit(is_probe).alias("is_probe"),
-            (row.cast("bigint") * point_blocks + column).alias("tile"),
+            tile.alias("tile"),
         )
 
     # Tiles are small to read but costly to work out, so they are dealt to the tasks in turn.
-    tasks = min(probe_blocks * point_blocks, max(cores, task_count(probes), point_blocks))
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tiles, max(cores, task_count(probes), sum(point_blocks)))
     sums = (
         side(probes, "counts_for", True)
-        .union(side(points.frame, "weight", False))
+        .union(side(points, "weight", False))
         .withColumn("task", (F.col("tile") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "tile")
         .applyInArrow(_tile_kernel(), _TILE_SUMS)
     )
-    probe = ["point", "counts_for"]
-    if point_blocks > 1:
-        sums = sums.groupBy(*probe, "is_own", "cluster").agg(
-            F.sum("total").alias("total"), F.sum("members").alias("members")
-        )
-
-    is_own, inner, outer = F.col("is_own"), F.col("inner"), F.col("outer")
-    means = sums.groupBy(*probe).agg(
-        F.max(F.when(is_own, F.col("cluster"))).alias("cluster_id"),
-        F.max(F.when(is_own, F.try_divide("total", F.col("members") - 1))).alias("inner"),
-        F.min(F.when(~is_own, F.col("total") / F.col("members"))).alias("outer"),
+    if max(point_blocks) == 1:
+        return sums
+    return sums.groupBy(*_PROBE, "is_own", "cluster").agg(
+        F.sum("total").alias("total"), F.sum("members").alias("members")
     )
-    score = F.coalesce(F.try_divide(outer - inner, F.greatest(inner, outer)), F.lit(0.0))
-    return means.select(*probe, "cluster_id", F.when(outer.isNotNull(), score).alias("silhouette"))
 
 
 def _tile_kernel():

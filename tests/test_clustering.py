@@ -193,6 +193,34 @@ def test_tiles_add_up_to_the_exact_silhouettes(spark, monkeypatch):
     )
 
 
+def test_exact_silhouettes_send_no_point_to_far_clusters(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PROBES_PER_TILE", 256)
+    monkeypatch.setattr(silhouette, "POINTS_PER_TILE", 4_096)
+    points = blobs([(0, 0), (3, 0), (0, 5), (9, 9), (20, 0)], 1_100, 1)
+    labels = np.repeat(range(5), 1_100)
+    with effort(spark) as spent:
+        scores = rows_of(silhouette.exact_silhouettes(frame_of(spark, points, labels)))
+    assert spent.rows_shuffled < 20 * len(points)
+    assert [score for _, _, score, _ in sorted(scores)] == pytest.approx(
+        laws.silhouettes(points, labels), abs=1e-9
+    )
+
+
+def test_bounds_lose_no_nearest_cluster_among_ties_copies_and_lone_points(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "LARGE_CLUSTER_POINTS", 1)
+    monkeypatch.setattr(silhouette, "PROBES_PER_TILE", 100)
+    monkeypatch.setattr(silhouette, "POINTS_PER_TILE", 100)
+    rng = np.random.default_rng(6)
+    cloud, spot = rng.normal(size=(150, 3)), np.full((7, 3), 1000.1)
+    clusters = [cloud, cloud, rng.normal(size=(300, 3)).round(), spot, spot[:3], cloud[:1] + 9]
+    points = np.vstack(clusters)
+    labels = np.repeat([-1, 0, 7, 8, 9, 2**40], [len(cluster) for cluster in clusters])
+    scores = silhouette.exact_silhouettes(frame_of(spark, points, labels))
+    assert column_of(scores, "silhouette") == pytest.approx(
+        laws.silhouettes(points, labels), abs=1e-9
+    )
+
+
 def test_sampled_silhouettes_are_close_and_repeatable(spark):
     points = np.vstack(
         [blobs([(0, 0), (3, 0)], 2_500, 1), np.full((2_000, 2), 1.2), blobs([(0, 4)], 40, 1)]
